@@ -18,7 +18,7 @@ def cross_source_matches(from_a: DataFrame, from_b: DataFrame) -> DataFrame:
     """
 
     def keyed(customers: DataFrame) -> DataFrame:
-        text = name_key(F.col("company")).alias("text")
+        text = name_key("company").alias("text")
         return customers.select("customer_id", F.col("city").alias("block"), text).dropna()
 
     left, right = keyed(from_a), keyed(from_b)
@@ -36,9 +36,9 @@ def duplicate_groups(customers: DataFrame) -> DataFrame:
     Members are linked by name and city, or by phone, directly or through others. Those who share a value
     are each linked to the smallest of them, not to one another, so the links stay as few as the members.
     """
-    name, city = name_key(F.col("company")), F.col("city")
+    name, city = name_key("company"), F.col("city")
     name_and_city = F.concat(F.length(city).cast("string"), F.lit(":"), city, name)
-    keyed = stage(customers.select("customer_id", name_and_city.alias("place"), phone_key(F.col("phone")).alias("phone")))
+    keyed = stage(customers.select("customer_id", name_and_city.alias("place"), phone_key("phone").alias("phone")))
     traits = keyed.selectExpr("customer_id", "explode(array(place, phone)) AS trait").where("trait IS NOT NULL")
     shared = traits.groupBy("trait").agg(F.min("customer_id").alias("smallest"), F.count("*").alias("members"))
     links = traits.join(shared.where("members > 1"), "trait").select("customer_id", "smallest")

@@ -36,7 +36,7 @@ def ordered_and_realised_revenue(sales: FactView) -> DataFrame:
     revenue, delivered = F.col("total_revenue"), F.col("delivered")
     per_key = (
         sales.with_attributes("year", "calendar_date")
-        .withColumn("delivered", is_delivered(F.col("order_status")) == 1)
+        .withColumn("delivered", is_delivered("order_status") == 1)
         .groupBy("customer_key", "year")
         .agg(
             total(F.when(delivered, revenue)).alias("realised_revenue"),
@@ -92,7 +92,7 @@ def freight_per_order_and_line(lines: DataFrame) -> DataFrame:
 
     `lines` are sales lines that still have their `source_system` and `order_id`.
     """
-    freight = F.col("freight_cost")
+    freight, tax = F.col("freight_cost"), freight_tax("freight_cost")
     orders = lines.groupBy("source_system", "order_id", F.year("order_date").alias("year"), freight).agg(
         F.count("*").alias("lines"), total("total_revenue").alias("revenue")
     )
@@ -101,7 +101,7 @@ def freight_per_order_and_line(lines: DataFrame) -> DataFrame:
         F.count("*").alias("order_count"),
         total(freight * F.col("lines")).alias("freight_by_line"),
         total(freight).alias("freight_by_order"),
-        total(freight_tax(freight) * F.col("lines"), TAX_TOTAL).alias("tax_by_line"),
-        total(freight_tax(freight), TAX_TOTAL).alias("tax_by_order"),
+        total(tax * F.col("lines"), TAX_TOTAL).alias("tax_by_line"),
+        total(tax, TAX_TOTAL).alias("tax_by_order"),
         safe_ratio(F.sum("revenue"), F.count("*")).alias("revenue_per_order"),
     )

@@ -10,6 +10,8 @@ SELECT
     customer_id, revenue, rank, through::DECIMAL(28,4) AS cumulative_revenue,
     (100 * through)::DOUBLE / whole::DOUBLE AS cumulative_pct,
     CASE
-        WHEN 100 * (through - revenue) < 80 * whole THEN 'A' WHEN 100 * (through - revenue) < 95 * whole THEN 'B' ELSE 'C'
+        WHEN 100 * (through - revenue) < 80 * whole THEN 'A'
+        WHEN 100 * (through - revenue) < 95 * whole THEN 'B'
+        ELSE 'C'
     END AS abc_class
 FROM ranked

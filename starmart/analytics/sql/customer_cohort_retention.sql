@@ -1,5 +1,6 @@
 WITH lines AS (
-    SELECT *, date_trunc('month', min(order_date) OVER (PARTITION BY customer_key))::DATE AS cohort_month FROM fact_sales
+    SELECT *, date_trunc('month', min(order_date) OVER (PARTITION BY customer_key))::DATE AS cohort_month
+    FROM fact_sales
 ),
 cohorts AS (SELECT cohort_month, count(DISTINCT customer_key) AS cohort_size FROM lines GROUP BY cohort_month)
 SELECT

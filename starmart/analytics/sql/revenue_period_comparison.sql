@@ -1,9 +1,9 @@
 WITH sold AS (
     SELECT category, make_date(year, month, 1) AS month_start, sum(total_revenue) AS amount FROM sales_view GROUP BY ALL
 ),
+calendar AS (SELECT generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH) FROM sold),
 grid AS (
-    SELECT category, unnest((SELECT generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH) FROM sold))::DATE
-        AS month_start
+    SELECT category, unnest((SELECT * FROM calendar))::DATE AS month_start
     FROM (SELECT DISTINCT category FROM sold WHERE category IS NOT NULL)
 ),
 months AS (

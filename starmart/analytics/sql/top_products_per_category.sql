@@ -8,6 +8,7 @@ WITH products AS (
 SELECT
     year, category, row_number() OVER (PARTITION BY year, category ORDER BY revenue DESC, product_id)::INTEGER AS rank,
     product_id, product_name, revenue,
-    coalesce((100 * revenue)::DOUBLE / nullif(sum(revenue) OVER (PARTITION BY year, category), 0)::DOUBLE, 0) AS share_pct
+    coalesce((100 * revenue)::DOUBLE / nullif(sum(revenue) OVER (PARTITION BY year, category), 0)::DOUBLE, 0)
+        AS share_pct
 FROM products
 QUALIFY rank <= 5

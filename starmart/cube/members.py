@@ -40,7 +40,7 @@ class StarWithUnknowns:
 
     def fact(self, fact: Fact) -> DataFrame:
         keys = (dimension.foreign_key for dimension in fact.dimensions)
-        return self._star.fact(fact).withColumns({key: fill_default(F.col(key), UNKNOWN_KEY) for key in keys})
+        return self._star.fact(fact).withColumns({key: fill_default(key, UNKNOWN_KEY) for key in keys})
 
 
 def dimension_members(star: Star, dimensions: Iterable[Dimension] = DIMENSIONS) -> DataFrame:

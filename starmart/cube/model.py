@@ -32,6 +32,11 @@ class MeasureGroup:
     def name(self) -> str:
         return self.fact.role
 
+    @property
+    def plain_measures(self) -> list[str]:
+        """The line count and the sums of the fact's columns."""
+        return [name for name in self.measures if name != "order_count"]
+
     @property
     def keys(self) -> list[str]:
         return [dimension.foreign_key for dimension in self.fact.dimensions]
@@ -47,7 +52,7 @@ class Calculation:
     """A figure worked out from one additive measure after a cell has been added up."""
 
     base: str
-    formula: Callable[[Column], Column]
+    formula: Callable[[str], Column]
 
 
 def _rate_total(rate: str) -> Column:
@@ -55,6 +60,10 @@ def _rate_total(rate: str) -> Column:
     return (total(F.rint(F.col(rate) * 10_000), "decimal(28,0)") * F.expr("0.0001")).cast(MONEY_TOTAL)
 
 
+def _as_double(measure: str) -> Column:
+    return F.col(measure).cast("double")
+
+
 SALES = MeasureGroup(
     FACT_SALES,
     {
@@ -91,6 +100,6 @@ CALCULATIONS = {
     "freight_with_tax": Calculation(
         "freight_cost", lambda freight: freight_tax_amounts(freight, TAX_TOTAL)["freight_with_tax"]
     ),
-    "sum_discount": Calculation("sum_discount", lambda exact: exact.cast("double")),
-    "sum_tax_rate": Calculation("sum_tax_rate", lambda exact: exact.cast("double")),
+    "sum_discount": Calculation("sum_discount", _as_double),
+    "sum_tax_rate": Calculation("sum_tax_rate", _as_double),
 }

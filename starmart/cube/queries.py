@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.cube import calendar, members
-from starmart.cube.model import MEASURE_GROUPS, PURCHASES
+from starmart.cube.model import MEASURE_GROUPS, PURCHASES, SALES
 from starmart.cube.processing import process_cube
-from starmart.cube.requests import Cube, CubeRequest, all_levels, rollup_levels
+from starmart.cube.requests import Cube, CubeRequest, rollup_levels
 from starmart.operators.conform import union_all
 from starmart.plans.star import landed_star
 from starmart.schema import FACT_SALES
@@ -22,8 +22,6 @@ SAMPLE_REQUEST = CubeRequest(
     levels=rollup_levels(("year", "category", "job_title")),
 )
 
-_SALES_SUMS = "sales_lines sold_quantity sum_unit_price sum_discount sum_tax_rate total_revenue freight_cost".split()
-
 # Column titles for results that show one measure group only.
 _SALES_TITLES = {"sales_lines": "line_count", "sold_quantity": "quantity", "customer_country": "country_region"}
 _PURCHASE_TITLES = {"purchase_lines": "line_count", "purchased_quantity": "quantity"}
@@ -48,15 +46,14 @@ def dim_date(spark: SparkSession, landing: str) -> DataFrame:
 def cube_sales_slice(spark: SparkSession, landing: str) -> DataFrame:
     """Fourth-quarter sales of cordials and flatbreads by year, customer country and job title."""
     where = {"quarter_of_year": [4], "category": ["Cordials", "Flatbreads"]}
-    request = CubeRequest(_SALES_SUMS, ["year", "customer_country", "job_title"], where)
-    return _cube(spark, landing).answer(request).withColumnsRenamed(_SALES_TITLES)
+    cells = _cube(spark, landing).group_measures(SALES, ["year", "customer_country", "job_title"], where)
+    return cells.withColumnsRenamed(_SALES_TITLES)
 
 
 def cube_purchase_measures(spark: SparkSession, landing: str) -> DataFrame:
     """The purchase measures by supplier, product category and year."""
-    request = CubeRequest(list(PURCHASES.measures), ["supplier_key", "category", "year", "supplier_company"])
-    titles = {**_PURCHASE_TITLES, "supplier_key": "supplier_id", "supplier_company": "company"}
-    return _cube(spark, landing).answer(request).withColumnsRenamed(titles)
+    cells = _cube(spark, landing).group_measures(PURCHASES, ["supplier_key", "category", "year", "supplier_company"])
+    return cells.withColumnsRenamed({**_PURCHASE_TITLES, "supplier_key": "supplier_id", "supplier_company": "company"})
 
 
 def cube_calendar_rollup(spark: SparkSession, landing: str) -> DataFrame:
@@ -72,9 +69,8 @@ def cube_calendar_rollup(spark: SparkSession, landing: str) -> DataFrame:
 
 def cube_cells(spark: SparkSession, landing: str) -> DataFrame:
     """The sales measures for all sixteen combinations of year, category, country and job title."""
-    by = ["year", "category", "customer_country", "job_title"]
-    request = CubeRequest(_SALES_SUMS, by, levels=all_levels(by))
-    return _cube(spark, landing).answer(request).withColumnsRenamed(_SALES_TITLES)
+    cells = _cube(spark, landing).cells(SALES, ["year", "category", "customer_country", "job_title"])
+    return cells.withColumnsRenamed(_SALES_TITLES)
 
 
 def cube_dimension_members(spark: SparkSession, landing: str) -> DataFrame:
@@ -84,9 +80,8 @@ def cube_dimension_members(spark: SparkSession, landing: str) -> DataFrame:
 
 def cube_unknown_member(spark: SparkSession, landing: str) -> DataFrame:
     """Sales per employee, with the lines that have none under the Unknown member."""
-    request = CubeRequest(_SALES_SUMS, ["employee_key", "employee_last_name"])
-    titles = {**_SALES_TITLES, "employee_key": "employee_id", "employee_last_name": "caption"}
-    return _cube(spark, landing).answer(request).withColumnsRenamed(titles)
+    cells = _cube(spark, landing).group_measures(SALES, ["employee_key", "employee_last_name"])
+    return cells.withColumnsRenamed({**_SALES_TITLES, "employee_key": "employee_id", "employee_last_name": "caption"})
 
 
 def cube_sales_line_members(spark: SparkSession, landing: str) -> DataFrame:
@@ -96,9 +91,8 @@ def cube_sales_line_members(spark: SparkSession, landing: str) -> DataFrame:
 
 def cube_drill_across(spark: SparkSession, landing: str) -> DataFrame:
     """Sales and purchases side by side per product, job title and year."""
-    measures = [name for g in MEASURE_GROUPS for name in (g.line_count, g.quantity, g.fact.amount)]
-    request = CubeRequest(measures, ["product_key", "job_title", "year", "product_name"])
-    return _cube(spark, landing).answer(request).withColumnRenamed("product_key", "product_id")
+    cells = _cube(spark, landing).drill_across(["product_key", "job_title", "year", "product_name"])
+    return cells.withColumnRenamed("product_key", "product_id")
 
 
 def cube_calculated_measures(spark: SparkSession, landing: str) -> DataFrame:

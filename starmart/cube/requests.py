@@ -70,12 +70,26 @@ class Cube:
         dtypes = dict(cells.dtypes)
         sums = [F.sum(name).cast(dtypes[name]).alias(name) for names in wanted.values() for name in names]
         if request.levels is not None:
-            cells = cells.groupingSets(request.levels, *by).agg(F.grouping_id().cast("int").alias("all_mask"), *sums)
+            mask = F.grouping_id().cast("int").alias("all_mask")
+            cells = cells.groupingSets(request.levels, *by).agg(mask, *sums)
             by.insert(0, "all_mask")
         elif len(wanted) > 1:
             cells = cells.groupBy(*by).agg(*sums)
         return cells.select(*by, *map(_finished, request.measures))
 
+    def group_measures(self, group: MeasureGroup, by: Sequence[str], where: Slices | None = None) -> DataFrame:
+        """The line count and all plain sums of one measure group."""
+        return self.answer(CubeRequest(group.plain_measures, by, where or {}))
+
+    def cells(self, group: MeasureGroup, attributes: Sequence[str]) -> DataFrame:
+        """A group's plain measures for every way to keep or roll up the attributes."""
+        return self.answer(CubeRequest(group.plain_measures, attributes, levels=all_levels(attributes)))
+
+    def drill_across(self, by: Sequence[str], where: Slices | None = None) -> DataFrame:
+        """Lines, quantity and amount of sales and of purchases, side by side on attributes that both have."""
+        measures = [name for group in MEASURE_GROUPS for name in (group.line_count, group.quantity, group.fact.amount)]
+        return self.answer(CubeRequest(measures, by, where or {}))
+
     def calendar_rollup(
         self, measures: Sequence[str], levels: Sequence[str] = tuple(HIERARCHY), within: Sequence[str] = ()
     ) -> DataFrame:
@@ -86,12 +100,12 @@ class Cube:
         return cells.withColumns(periods).select(*within, *periods, *measures)
 
     def _totals(self, group: MeasureGroup, names: Sequence[str], request: CubeRequest) -> DataFrame:
-        view, aggregates = self._cells(group, names)
+        view, aggregates = self._ingredients(group, names)
         for attribute, values in request.where.items():
             view = view.slice(attribute, values)
         return view.totals(request.by, aggregates)
 
-    def _cells(self, group: MeasureGroup, names: Sequence[str]) -> tuple[FactView, dict[str, Column]]:
+    def _ingredients(self, group: MeasureGroup, names: Sequence[str]) -> tuple[FactView, dict[str, Column]]:
         """The rows that a group's cells are made of, and the aggregates that make the named measures."""
         return FactView.of(self.star, group.fact), {name: group.measures[name]() for name in names}
 
@@ -103,14 +117,14 @@ class LeafCellCube(Cube):
         super().__init__(dimensions)
         self._leaf_cells = leaf_cells
 
-    def _cells(self, group: MeasureGroup, names: Sequence[str]) -> tuple[FactView, dict[str, Column]]:
+    def _ingredients(self, group: MeasureGroup, names: Sequence[str]) -> tuple[FactView, dict[str, Column]]:
         cells = self._leaf_cells[group]
         return FactView(self.star, cells, HIERARCHY["date"]), dict(zip(names, sums_of(cells, names)))
 
 
 def _finished(measure: str) -> Column | str:
     calculation = CALCULATIONS.get(measure)
-    return calculation.formula(F.col(calculation.base)).alias(measure) if calculation else measure
+    return calculation.formula(calculation.base).alias(measure) if calculation else measure
 
 
 def _measures_by_group(request: CubeRequest) -> dict[MeasureGroup, list[str]]:

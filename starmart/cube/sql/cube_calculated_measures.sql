@@ -1,6 +1,9 @@
-WITH cells AS (
+WITH lines AS (
+    SELECT *, unnest([strftime(order_date, '%Y-%m'), strftime(order_date, '%Y'), 'All']) AS period FROM fact_sales
+),
+cells AS (
     SELECT customer_key, period, count(total_revenue) AS order_count, coalesce(sum(freight_cost), 0) AS freight
-    FROM (SELECT *, unnest([strftime(order_date, '%Y-%m'), strftime(order_date, '%Y'), 'All']) AS period FROM fact_sales)
+    FROM lines
     GROUP BY ALL
 )
 SELECT

@@ -29,7 +29,7 @@ def filter_category(view: FactView, category: str) -> FactView:
 
 def filter_high_freight(view: FactView, threshold: float = FREIGHT_TAX_THRESHOLD) -> FactView:
     """Keep the lines whose freight is at or above the threshold."""
-    return view.over(view.rows.where(is_high_freight(F.col("freight_cost"), threshold)))
+    return view.over(view.rows.where(is_high_freight("freight_cost", threshold)))
 
 
 def default_years(view: FactView, count: int = DEFAULT_YEAR_COUNT) -> list[int]:

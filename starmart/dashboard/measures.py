@@ -17,16 +17,15 @@ from starmart.schema import TAX_TOTAL
 
 
 def _taxed_freight() -> Column:
-    freight = F.col("freight_cost")
-    return total(F.when(is_high_freight(freight), freight))
+    return total(F.when(is_high_freight("freight_cost"), F.col("freight_cost")))
 
 
 _MEASURES: dict[str, Callable[[], Column]] = {
     "revenue": lambda: total("total_revenue"),
     "quantity_sold": lambda: total("quantity", "bigint"),
     "orders": lambda: F.count("*"),
-    "delivered_orders": lambda: total(is_delivered(F.col("order_status")), "bigint"),
-    "high_freight_orders": lambda: F.count_if(is_high_freight(F.col("freight_cost"))),
+    "delivered_orders": lambda: total(is_delivered("order_status"), "bigint"),
+    "high_freight_orders": lambda: F.count_if(is_high_freight("freight_cost")),
     "freight_without_tax": _taxed_freight,
     "freight_tax": lambda: (_taxed_freight() * F.lit(FREIGHT_TAX_RATE)).cast(TAX_TOTAL),
 }

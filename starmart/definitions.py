@@ -56,4 +56,4 @@ def self_contained(statement: str) -> str:
 
 
 def _selected_from(statement: str) -> list[str]:
-    return sorted(set(re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", statement)) & _statements().keys())
+    return sorted(set(re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", statement, re.IGNORECASE)) & _statements().keys())

@@ -10,8 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.csv_text import field_value, is_well_quoted, split_records, unquote
-from starmart.operators.conform import Field
+from starmart.functions.csv_text import field_value, split_records, unquote_all
+from starmart.operators.conform import Field, evaluated_once
 from starmart.sources.layouts import Export
 
 # The columns that identify a delivered record. Of two changes, the one that is greater in them is the newer.
@@ -27,25 +27,15 @@ def files_of(files: DataFrame, export: Export) -> DataFrame:
 
 
 def parse_files(files: DataFrame) -> DataFrame:
-    """Add each file's `status`, `had_index`, `column_names` and `records`; the last three are null unless ok.
-
-    The split text comes out of a generator, which Spark evaluates once. As a plain column it would be
-    inlined, and the file split again, in every filter that refers to it.
-    """
-    content = F.col("content")
-    split = F.explode(F.array(F.when(is_well_quoted(content), split_records(content))))
-    checked = files.withColumn("lines", split).withColumn(
-        "status",
-        F.expr(
-            """CASE
-                WHEN content IS NULL THEN 'missing'
-                WHEN size(lines) > 0 AND forall(lines, line -> size(line) <= size(lines[0])) THEN 'ok'
-                ELSE 'unreadable'
-            END"""
-        ),
-    )
-    header = F.transform(F.expr("if(status = 'ok', lines[0], NULL)"), unquote)
-    return checked.withColumn("header", header).selectExpr(
+    """Add each file's `status` and, if that is `ok`, `had_index`, `column_names` and `records`."""
+    split = evaluated_once(files.withColumn("lines", split_records("content")), "lines")
+    status = """CASE
+        WHEN content IS NULL THEN 'missing'
+        WHEN size(lines) > 0 AND forall(lines, line -> array_size(line) <= array_size(lines[0])) THEN 'ok'
+        ELSE 'unreadable'
+    END"""
+    judged = split.withColumn("status", F.expr(status))
+    return judged.withColumn("header", unquote_all("if(status = 'ok', lines[0], NULL)")).selectExpr(
         "* EXCEPT (content, lines, header)",
         "header[0] = '' AS had_index",
         "slice(header, if(header[0] = '', 2, 1), size(header)) AS column_names",
@@ -77,7 +67,7 @@ def staged_fields(files: DataFrame) -> DataFrame:
         "record_no",
         F.expr("place + 1 AS column_no"),
         F.expr("cell.column_names AS column_name"),
-        field_value(F.col("cell.fields")).alias("field_value"),
+        field_value("cell.fields").alias("field_value"),
     )
 
 
@@ -93,16 +83,16 @@ def conformed_records(files: DataFrame, export: Export, names: Sequence[str] = (
     parsed = parse_files(files_of(files, export)).withColumns(
         {**places, "records": F.when(complete, F.col("records"))}
     )
-    texts = (field_value(F.try_element_at("fields", place)) for place in places)
-    records = _records(parsed, "exported_at", "file_id", *places).select(
-        *RECORD_VERSION, *places, F.stack(F.lit(1), *texts).alias(*(field.name for field in fields))
-    )
+    texts = {field.name: field_value(f"try_element_at(fields, {place})") for field, place in zip(fields, places)}
+    records = evaluated_once(_records(parsed, "exported_at", "file_id", *places).withColumns(texts), *texts)
 
     def typed(field: Field, place: str) -> Column:
-        read = field.reading.parse(F.col(field.name))
-        return read if field.required else F.when(F.isnull(place), field.default_value()).otherwise(read)
+        value = field.reading.parse(field.name)
+        if not field.required:
+            value = F.when(F.isnull(place), field.default_value()).otherwise(value)
+        return value.alias(field.name)
 
-    return records.select(*RECORD_VERSION, *(typed(*each).alias(each[0].name) for each in zip(fields, places)))
+    return records.select(*RECORD_VERSION, *map(typed, fields, places))
 
 
 def incomplete_files(files: DataFrame, export: Export) -> DataFrame:
@@ -114,8 +104,8 @@ def incomplete_files(files: DataFrame, export: Export) -> DataFrame:
 
 def _place(field: Field) -> Column:
     """Where the field's first matching header stands in `column_names`, from 1; null if there is none."""
-    places = (F.nullifzero(F.array_position("column_names", header)) for header in field.headers)
-    return F.coalesce(*places).cast("int")
+    places = ", ".join(f"nullif(array_position(column_names, '{header}'), 0)" for header in field.headers)
+    return F.expr(f"int(coalesce({places}))")
 
 
 def _missing_headers(export: Export) -> Column:

@@ -20,6 +20,6 @@ def order_records(files: DataFrame) -> DataFrame:
         F.expr("employee_key AS employee_id"),
         "order_date",
         "freight_cost",
-        freight_tax_rate(F.col("freight_cost")).alias("tax_rate"),
+        freight_tax_rate("freight_cost").alias("tax_rate"),
         "order_status",
     )

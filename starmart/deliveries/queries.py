@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.deliveries import customers, extract, orders, products
 from starmart.plans.star import landed_star
 from starmart.schema import DIM_CUSTOMER
+from starmart.session import spread
 from starmart.sources.landing import landing_sources, read_landing_table
 from starmart.sources.layouts import A_PRODUCTS
 from starmart.sources.store import open_store
@@ -70,7 +71,7 @@ def customer_dimension_upsert(spark: SparkSession, landing: str, location: str |
 
 
 def _files(spark: SparkSession, landing: str) -> DataFrame:
-    return read_landing_table(spark, landing, "export_files")
+    return spread(read_landing_table(spark, landing, "export_files"), "file_id")
 
 
 def _product_records(spark: SparkSession, landing: str) -> DataFrame:

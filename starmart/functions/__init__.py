@@ -1 +1,4 @@
-"""Column expressions. All are made of Spark's built-in functions, so they run inside the JVM."""
+"""Column expressions, all made of Spark's built-in functions, so that they run inside the JVM.
+
+Arguments typed `str` are column names as they would be written in SQL.
+"""

@@ -6,41 +6,41 @@ records. Every repetition in the patterns is possessive, so they run in linear t
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Field texts that stand for a missing value.
 NULL_MARKERS = ("", "NA", "N/A", "n/a", "NULL", "NaN")
 
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_PLAIN = r'(?!")(?:[^,\r\n]++|\r(?!\n))*+'
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+_PLAIN = r'(?!")[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+'
 _FIELD = f"(?:{_QUOTED}|{_PLAIN})"
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
-_FILE = rf"\A{_FIELD}(?:(?:,|\r?\n){_FIELD})*+\z"
+_LINE_END = r"\r?\n|\z"
+# A record, tried first as a line without quotes. Where none fits, the rest of the text is an empty match.
+_RECORD = rf'(?!{_LINE_END})(?:([^"\r\n]++|{_FIELD}(?:,{_FIELD})*+)(?={_LINE_END})|(?s:.++))'
+
 
+def split_records(content: str) -> Column:
+    """The records of a file, each an array of its still quoted fields. Empty lines are skipped.
 
-def is_well_quoted(content: Column) -> Column:
-    """Whether every quoted field closes, with nothing after its closing quote."""
-    return content.rlike(_FILE)
+    From a quoted field that never closes or has text after its closing quote, the rest is one null record.
+    """
+    return F.expr(f"""transform(regexp_extract_all({content}, r'{_RECORD}'), record -> CASE
+        WHEN contains(record, '"') THEN regexp_extract_all(concat(',', record), r',({_FIELD})')
+        WHEN record <> '' THEN split(record, ',')
+    END)""")
 
 
-def split_records(content: Column) -> Column:
-    """The records of well-quoted text, each an array of its still quoted fields. Empty lines are skipped."""
-    records = F.regexp_extract_all(content, F.lit(_RECORD), 0)
-    return F.transform(
-        records, lambda record: F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    )
+def _unquoted(field: str) -> str:
+    return f"""if(startswith({field}, '"'), replace(substr({field}, 2, length({field}) - 2), '""', '"'), {field})"""
 
 
-def unquote(field: Column) -> Column:
-    """A field without its enclosing quotes and with doubled quotes made single."""
-    inside = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+def unquote_all(fields: str) -> Column:
+    """An array of fields without their enclosing quotes and with doubled quotes made single."""
+    return F.expr(f"transform({fields}, field -> {_unquoted('field')})")
 
 
-def field_value(field: Column, null_markers: Sequence[str] = NULL_MARKERS) -> Column:
-    """The text of a field, or null if it is a null marker, quoted or not."""
-    spellings = [*null_markers, *(f'"{marker}"' for marker in null_markers)]
-    return F.when(~field.isin(spellings), unquote(field))
+def field_value(field: str) -> Column:
+    """The unquoted text of a field, or null if it is a null marker, quoted or not."""
+    spellings = ", ".join(f"""'{marker}', '"{marker}"'""" for marker in NULL_MARKERS)
+    return F.expr(f"if({field} IN ({spellings}), NULL, {_unquoted(field)})")

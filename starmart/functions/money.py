@@ -7,7 +7,6 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starmart.functions.parsing import fill_default
 from starmart.schema import MONEY, TAX
 
 # Freight at or above the threshold bears tax at this rate.
@@ -15,44 +14,44 @@ FREIGHT_TAX_THRESHOLD = 500
 FREIGHT_TAX_RATE = Decimal("0.10")
 
 
-def line_revenue(price: Column, quantity: Column, discount: Column) -> Column:
+def line_revenue(price: str, quantity: str, discount: str) -> Column:
     """price * quantity * (1 - discount), rounded once to money. Null if it overflows.
 
     A null discount counts as none. The net price is narrowed before the second product, because Spark
     would otherwise give up decimals to fit 38 digits and the result would be rounded twice. A net price
     too large for that overflows with every quantity but 0.
     """
-    net_price = (price * (1 - fill_default(discount, 0))).try_cast("decimal(22,8)")
-    return (F.when(quantity == 0, price).otherwise(net_price) * quantity).try_cast(MONEY)
+    net_price = f"try_cast({price} * (1 - coalesce({discount}, 0)) AS decimal(22,8))"
+    return F.expr(f"try_cast(if({quantity} = 0, {price}, {net_price}) * {quantity} AS {MONEY})")
 
 
-def purchase_cost(unit_cost: Column, quantity: Column) -> Column:
+def purchase_cost(unit_cost: str, quantity: str) -> Column:
     """unit_cost * quantity. Null if it overflows."""
-    return (unit_cost * quantity).try_cast(MONEY)
+    return F.expr(f"try_cast({unit_cost} * {quantity} AS {MONEY})")
 
 
-def is_high_freight(freight: Column, threshold: float = FREIGHT_TAX_THRESHOLD) -> Column:
-    return freight >= threshold
+def is_high_freight(freight: str, threshold: Decimal | int = FREIGHT_TAX_THRESHOLD) -> Column:
+    return F.expr(f"{freight} >= {threshold}")
 
 
 def freight_tax_rate(
-    freight: Column, threshold: float = FREIGHT_TAX_THRESHOLD, rate: Decimal = FREIGHT_TAX_RATE
+    freight: str, threshold: Decimal | int = FREIGHT_TAX_THRESHOLD, rate: Decimal = FREIGHT_TAX_RATE
 ) -> Column:
     """The rate that the freight bears: 0 below the threshold and for unknown freight."""
-    return F.when(is_high_freight(freight, threshold), float(rate)).otherwise(0.0)
+    return F.expr(f"if({freight} >= {threshold}, double({rate}), 0D)")
 
 
 def freight_tax(
-    freight: Column,
-    threshold: float = FREIGHT_TAX_THRESHOLD,
+    freight: str,
+    threshold: Decimal | int = FREIGHT_TAX_THRESHOLD,
     rate: Decimal = FREIGHT_TAX_RATE,
     dtype: str = TAX,
 ) -> Column:
     """The tax that the freight bears: 0 below the threshold and for unknown freight."""
-    return F.when(is_high_freight(freight, threshold), freight * F.lit(rate)).otherwise(0).cast(dtype)
+    return F.expr(f"CAST(if({freight} >= {threshold}, {freight} * {rate}, 0) AS {dtype})")
 
 
-def freight_tax_amounts(freight: Column, dtype: str = TAX) -> dict[str, Column]:
+def freight_tax_amounts(freight: str, dtype: str = TAX) -> dict[str, Column]:
     """The columns `freight_tax` and `freight_with_tax`. The latter is null for unknown freight."""
     tax = freight_tax(freight, dtype=dtype)
-    return {"freight_tax": tax, "freight_with_tax": (freight + tax).cast(dtype)}
+    return {"freight_tax": tax, "freight_with_tax": (F.expr(freight) + tax).cast(dtype)}

@@ -1,7 +1,8 @@
 """Lenient readers for exported text: whatever does not fit becomes null instead of failing the job.
 
 Spark's casts accept more than an export may mean (tabs, other scripts' digits, `NaN`, partial dates), so
-each cast sits behind a pattern. Only plain spaces around a value are ignored.
+each cast sits behind a pattern. Only plain spaces around a value are ignored. Each reader takes the text
+column as it would be written in SQL.
 """
 
 from __future__ import annotations
@@ -34,33 +35,33 @@ WHOLE_SCIENTIFIC = _whole_text(f"(?!{_OVER_19_DIGITS}){_SCIENTIFIC}")
 MOMENT = _whole_text(rf"{_YEAR_FROM_1753}-\d\d-\d\d(?: \d\d:\d\d:\d\d)?+")
 
 
-def lenient_number(text: Column, dtype: str = MONEY) -> Column:
+def lenient_number(text: str, dtype: str = MONEY) -> Column:
     """Read digits with optional sign, point and exponent. Decimals are rounded half away from zero."""
-    return F.coalesce(
-        F.when(text.rlike(NUMBER), text.try_cast(dtype)),
-        F.when(text.rlike(NUMBER_NEAR_ZERO), F.expr(f"CAST(0 AS {dtype})")),
-    )
+    return F.expr(f"""coalesce(
+        if({text} RLIKE r'{NUMBER}', try_cast({text} AS {dtype}), NULL),
+        if({text} RLIKE r'{NUMBER_NEAR_ZERO}', CAST(0 AS {dtype}), NULL)
+    )""")
 
 
-def lenient_integer(text: Column, dtype: str = "bigint") -> Column:
+def lenient_integer(text: str, dtype: str = "bigint") -> Column:
     """Read a number that has no fraction, however it is written: `12`, `12.0`, `0012` or `1.2e1`."""
-    written_out = text.try_cast("decimal(38,19)").cast("string")
-    digits = (
-        F.when(text.rlike(WHOLE_PLAIN), F.substring_index(text, ".", 1))
-        .when(text.rlike(WHOLE_ZERO), "0")
-        .when(text.rlike(WHOLE_SCIENTIFIC), F.regexp_extract(written_out, r"^(-?[1-9]\d*)\.0+$", 1))
-    )
-    return digits.try_cast(dtype)
+    written_out = f"string(try_cast({text} AS decimal(38,19)))"
+    return F.expr(f"""try_cast(CASE
+        WHEN {text} RLIKE r'{WHOLE_PLAIN}' THEN substring_index({text}, '.', 1)
+        WHEN {text} RLIKE r'{WHOLE_ZERO}' THEN '0'
+        WHEN {text} RLIKE r'{WHOLE_SCIENTIFIC}' THEN regexp_extract({written_out}, '^(-?[1-9][0-9]*)[.]0+$')
+    END AS {dtype})""")
 
 
-def lenient_timestamp(text: Column, formats: Sequence[str] = ()) -> Column:
+def lenient_timestamp(text: str, formats: Sequence[str] = ()) -> Column:
     """Read `yyyy-MM-dd` or `yyyy-MM-dd HH:mm:ss` in the years 1753 to 9999, or else one of `formats`."""
-    moment = F.when(text.rlike(MOMENT), text.try_cast("timestamp_ntz"))
+    moment = F.expr(f"if({text} RLIKE r'{MOMENT}', try_cast({text} AS timestamp_ntz), NULL)")
     for layout in map(F.lit, formats):
-        fits = F.try_to_timestamp(F.trim(text), layout).isNotNull()
-        moment = moment.when(fits, F.to_timestamp_ntz(F.trim(text), layout))
+        trimmed = F.expr(f"trim({text})")
+        fits = F.try_to_timestamp(trimmed, layout).isNotNull()
+        moment = F.coalesce(moment, F.when(fits, F.to_timestamp_ntz(trimmed, layout)))
     return moment
 
 
-def fill_default(value: Column, default: object) -> Column:
+def fill_default(value: Column | str, default: object) -> Column:
     return F.coalesce(value, F.lit(default))

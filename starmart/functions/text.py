@@ -10,48 +10,48 @@ DELIVERED_PATTERN = "shipped|complete|delivered"
 MIN_PHONE_DIGITS = 10
 
 
-def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(r"(?U)\S+"), 0)
+def _word(text: str, place: int) -> Column:
+    return F.expr(rf"try_element_at(regexp_extract_all({text}, r'(?U)\S+', 0), {place})")
 
 
-def first_word(text: Column) -> Column:
+def first_word(text: str) -> Column:
     """The first word between Unicode white space; null if there is none."""
-    return F.try_element_at(_words(text), F.lit(1))
+    return _word(text, 1)
 
 
-def last_word(text: Column) -> Column:
+def last_word(text: str) -> Column:
     """The last word between Unicode white space; null if there is none."""
-    return F.try_element_at(_words(text), F.lit(-1))
+    return _word(text, -1)
 
 
-def split_contact_name(name: Column) -> dict[str, Column]:
+def split_contact_name(name: str) -> dict[str, Column]:
     """The columns `first_name` and `last_name`. Middle words are lost and a single word fills both."""
     return {"first_name": first_word(name), "last_name": last_word(name)}
 
 
-def full_name(first: Column | str, last: Column | str) -> Column:
+def full_name(first: str, last: str) -> Column:
     """Both names with a space between them; null if either is null."""
-    return F.concat(first, F.lit(" "), last)
+    return F.expr(f"concat({first}, ' ', {last})")
 
 
-def is_delivered(status: Column, pattern: str = DELIVERED_PATTERN) -> Column:
+def is_delivered(status: str, pattern: str = DELIVERED_PATTERN) -> Column:
     """1 or 0. The match is on any part of the status, so `Not Shipped` counts as delivered too."""
-    return F.when(status.rlike(f"(?i){pattern}"), 1).otherwise(0)
+    return F.when(F.expr(status).rlike(f"(?i){pattern}"), 1).otherwise(0)
 
 
-def delivery_status(status: Column, pattern: str = DELIVERED_PATTERN) -> dict[str, Column]:
+def delivery_status(status: str, pattern: str = DELIVERED_PATTERN) -> dict[str, Column]:
     """The columns `is_delivered` and its label `delivery_status`."""
     flag = is_delivered(status, pattern)
     label = F.when(flag == 1, "Delivered").otherwise("Not Delivered")
     return {"is_delivered": flag, "delivery_status": label}
 
 
-def name_key(company: Column) -> Column:
+def name_key(company: str) -> Column:
     """A firm's name without differences of case and spacing; null if nothing is left."""
-    return F.when(F.trim(company) != "", F.regexp_replace(F.lower(F.trim(company)), " {2,}", " "))
+    return F.expr(f"if(trim({company}) = '', NULL, regexp_replace(lower(trim({company})), '  +', ' '))")
 
 
-def phone_key(phone: Column) -> Column:
+def phone_key(phone: str) -> Column:
     """The digits of a phone number; null if they are too few to identify anyone."""
-    digits = F.regexp_replace(phone, "[^0-9]+", "")
-    return F.when(F.length(digits) >= MIN_PHONE_DIGITS, digits)
+    digits = f"regexp_replace({phone}, '[^0-9]+', '')"
+    return F.expr(f"if(length({digits}) >= {MIN_PHONE_DIGITS}, {digits}, NULL)")

@@ -25,7 +25,7 @@ def delivery_probabilities(orders: DataFrame, held_out: Column) -> DataFrame:
     The model is a logistic regression on categories and bands. Orders that agree in all of them are
     counted into one weighted row first, so fitting iterates over those rows and not over the orders.
     """
-    labelled = orders.withColumn("is_delivered", is_delivered(F.col("order_status")))
+    labelled = orders.withColumn("is_delivered", is_delivered("order_status"))
     training, scoring = labelled.where(~held_out), labelled.where(held_out)
     today, share = training.agg(
         F.percentile_approx(F.to_date("order_date"), TODAY_QUANTILE), F.avg("is_delivered")

@@ -1,21 +1,18 @@
-"""Forecast each category's monthly revenue as a straight trend times a seasonal factor.
+"""Forecast each category's monthly revenue as its own straight trend times its own seasonal factor.
 
-All categories are fitted at once by grouped aggregates over their monthly totals; no model leaves Spark.
+All categories are fitted at once, in closed form, by windows over their monthly totals.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from starmart.functions.aggregates import ratio
+from starmart.functions.aggregates import ratio, safe_ratio
 from starmart.functions.dates import month_number
-from starmart.session import checkpoint
 
 HORIZON_MONTHS = 12
 HISTORY_MONTHS = 60
-# With this many lines in a calendar month, a category's own season weighs as much as that of all categories.
-LINES_FOR_OWN_SEASON = 2_000
 
 
 def backtest_forecast(months: DataFrame) -> DataFrame:
@@ -24,49 +21,43 @@ def backtest_forecast(months: DataFrame) -> DataFrame:
     `months` has `revenue` and `line_count` for every `category` and `month_start`, without gaps. Categories
     with no line before the last twelve months are left out.
     """
-    category = Window.partitionBy("category")
-    time = month_number("month_start") - F.max(month_number("month_start")).over(category) + HORIZON_MONTHS - 1
-    year_before = F.coalesce(F.lag("revenue", 12).over(category.orderBy("month_start")), F.lit(0))
-    timed = months.withColumns({"time": time, "revenue_year_before": year_before})
-    first_sale = F.min(F.when(F.col("line_count") > 0, F.col("time"))).over(category)
-    series = timed.withColumn("first_sale", first_sale).where(
-        f"first_sale < 0 AND time >= greatest(first_sale, -{HISTORY_MONTHS})"
+    category, same_month = _windows()
+    month = month_number("month_start")
+    timed = months.withColumns(
+        {
+            "time": month - F.max(month).over(category) + HORIZON_MONTHS - 1,
+            "revenue_year_before": F.lag("revenue", 12, 0).over(category.orderBy("month_start")),
+        }
     )
-    trended = checkpoint(_with_trend(series))
-
-    history = trended.where("time < 0").withColumn("month", F.month("month_start"))
-    season = ratio(F.sum("revenue"), F.sum("trend"))
-    overall = history.groupBy("month").agg(season.alias("overall_season"))
-    own = history.groupBy("category", "month").agg(season.alias("own_season"), F.sum("line_count").alias("lines"))
-    fallback = F.coalesce("overall_season", F.lit(1.0))
-    trust = F.col("lines") / (F.col("lines") + LINES_FOR_OWN_SEASON)
-    factor = F.coalesce(trust * F.col("own_season") + (1 - trust) * fallback, fallback)
+    first_sale = F.min(F.expr("if(line_count > 0, time, NULL)")).over(category)
+    in_use = f"first_sale < 0 AND time >= greatest(first_sale, -{HISTORY_MONTHS})"
+    trended = _with_trend(timed.withColumn("first_sale", first_sale).where(in_use))
+
+    season = ratio(F.sum(_past("revenue")).over(same_month), F.sum(_past("trend")).over(same_month))
     return (
-        trended.where("time >= 0")
-        .withColumn("month", F.month("month_start"))
-        .join(overall, "month", "left")
-        .join(own, ["category", "month"], "left")
-        .select(
-            "category",
-            "month_start",
-            F.col("revenue").alias("actual_revenue"),
-            "revenue_year_before",
-            (F.col("trend") * factor).alias("forecast_revenue"),
-        )
+        trended.withColumn("forecast_revenue", F.col("trend") * F.coalesce(season, F.lit(1.0)))
+        .where("time >= 0")
+        .selectExpr("category", "month_start", "revenue AS actual_revenue", "revenue_year_before", "forecast_revenue")
     )
 
 
 def _with_trend(series: DataFrame) -> DataFrame:
-    """Add the `trend`, fitted to the months whose `time` is below 0 and never negative.
+    """Add the fitted `trend`, which is never negative.
 
     The slope compares each calendar month only with itself in other years, so the season cannot tilt it.
     """
-    category = Window.partitionBy("category")
-    same_month = Window.partitionBy("category", F.month("month_start"))
-    past = F.when(F.col("time") < 0, F.col("time"))
-    known = F.when(F.col("time") < 0, F.col("revenue").cast("double"))
-    offset = F.col("offset")
-    slope = F.coalesce(ratio(F.sum(offset * known).over(category), F.sum(offset * offset).over(category)), F.lit(0.0))
-    trend = F.avg(known).over(category) + slope * (F.col("time") - F.avg(past).over(category))
-    centred = series.withColumn("offset", past - F.avg(past).over(same_month))
+    category, same_month = _windows()
+    time, revenue, offset = _past("time"), _past("revenue"), F.col("offset")
+    slope = safe_ratio(F.sum(offset * revenue).over(category), F.sum(offset * offset).over(category))
+    trend = F.avg(revenue).over(category) + slope * (F.col("time") - F.avg(time).over(category))
+    centred = series.withColumn("offset", time - F.avg(time).over(same_month))
     return centred.withColumn("trend", F.greatest(trend, F.lit(0.0)))
+
+
+def _past(name: str) -> Column:
+    """A value as the model may see it: null from the first forecast month on, whose `time` is 0."""
+    return F.expr(f"if(time < 0, double({name}), NULL)")
+
+
+def _windows() -> tuple[WindowSpec, WindowSpec]:
+    return Window.partitionBy("category"), Window.partitionBy("category", F.month("month_start"))

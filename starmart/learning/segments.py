@@ -36,5 +36,6 @@ def customer_segments(sales: DataFrame, segments: int = 5, seed: int = 1) -> Dat
     customers = customers.withColumn("logarithms", array_to_vector(F.array(*logarithms)))
     scaler = StandardScaler(inputCol="logarithms", outputCol="features", withMean=True)
     features = scaler.fit(customers).transform(customers)
-    model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, predictionCol="segment").fit(features)
+    # Only the row solver copes with fewer distinct customers than segments.
+    model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, solver="row", predictionCol="segment").fit(features)
     return model.transform(features).select("customer_id", *FIGURES, "segment")

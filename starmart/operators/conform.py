@@ -18,10 +18,10 @@ class MissingColumnError(ValueError):
 
 @dataclass(frozen=True)
 class Reading:
-    """How exported text becomes a value of type `dtype`."""
+    """How exported text becomes a value of type `dtype`. `parse` takes the text as a SQL expression."""
 
     dtype: str
-    parse: Callable[[Column], Column]
+    parse: Callable[[str], Column]
 
 
 @dataclass(frozen=True)
@@ -50,9 +50,9 @@ class Field:
         return F.lit(self.default).cast(self.reading.dtype)
 
 
-def column(name: str) -> Column:
-    """The column with exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+def quoted(name: str) -> str:
+    """A column name as SQL, even if it holds spaces, dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def select_renamed(frame: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
@@ -60,7 +60,7 @@ def select_renamed(frame: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     missing = [name for name in mapping if name not in frame.columns]
     if missing:
         raise MissingColumnError(f"Missing columns: {', '.join(missing)}")
-    return frame.select(*(column(old).alias(new) for old, new in mapping.items()))
+    return frame.selectExpr(*(f"{quoted(old)} AS {quoted(new)}" for old, new in mapping.items()))
 
 
 def resolve_column(dtypes: Mapping[str, str], field: Field) -> Column:
@@ -74,10 +74,10 @@ def resolve_column(dtypes: Mapping[str, str], field: Field) -> Column:
             raise MissingColumnError(f"None of the columns {field.headers} is among {list(dtypes)}")
         return field.default_value()
     if dtypes[found] == "string":
-        return field.reading.parse(column(found))
+        return field.reading.parse(quoted(found))
     if dtypes[found] == field.reading.dtype:
-        return column(found)
-    return field.reading.parse(column(found).cast("string"))
+        return F.expr(quoted(found))
+    return field.reading.parse(f"string({quoted(found)})")
 
 
 def resolve_columns(frame: DataFrame, fields: Iterable[Field]) -> DataFrame:
@@ -86,6 +86,16 @@ def resolve_columns(frame: DataFrame, fields: Iterable[Field]) -> DataFrame:
     return frame.select(*(resolve_column(dtypes, field).alias(field.name) for field in fields))
 
 
+def evaluated_once(frame: DataFrame, *names: str) -> DataFrame:
+    """Keep Spark from computing the named columns again in each later filter and join condition.
+
+    Filters are pushed down by inlining the expression behind a column, however costly. What comes out of a
+    generator is not inlined, so the columns pass through one that gives exactly one row.
+    """
+    listed = ", ".join(names)
+    return frame.selectExpr(f"* EXCEPT ({listed})", f"stack(1, {listed}) AS ({listed})")
+
+
 def drop_incomplete(frame: DataFrame, required: Sequence[str]) -> DataFrame:
     """The rows that have a value in every required column."""
     return frame.where(" AND ".join(f"{name} IS NOT NULL" for name in required))
@@ -97,6 +107,9 @@ def join_lines_to_headers(
     """Each line with its order's header. Lines without a header go, and a repeated header repeats its lines.
 
     Other columns that both sides have get the suffixes `_detail` and `_order`.
+
+    Both sides grow with sales and compress so well that Spark's estimate would have it broadcast one of
+    them. They are merged instead, which spills to disk and lets Spark split a hot order on either side.
     """
     if header_key:
         headers = headers.withColumnRenamed(header_key, key)
@@ -104,7 +117,7 @@ def join_lines_to_headers(
     if clashing:
         lines = lines.withColumnsRenamed({name: f"{name}_detail" for name in clashing})
         headers = headers.withColumnsRenamed({name: f"{name}_order" for name in clashing})
-    return lines.join(headers, key)
+    return lines.join(headers.hint("merge"), key)
 
 
 def lookup_label(frame: DataFrame, labels: DataFrame, code: str) -> DataFrame:
@@ -115,7 +128,7 @@ def lookup_label(frame: DataFrame, labels: DataFrame, code: str) -> DataFrame:
 def shift_keys(frame: DataFrame, offsets: Mapping[str, int]) -> DataFrame:
     """Add each offset to the key column of that name, if `frame` has it. A key that overflows is null."""
     present = frame.columns
-    shifted = {key: F.try_add(key, F.lit(by)) for key, by in offsets.items() if by and key in present}
+    shifted = {key: F.expr(f"try_add({key}, {by:d})") for key, by in offsets.items() if by and key in present}
     return frame.withColumns(shifted) if shifted else frame
 
 

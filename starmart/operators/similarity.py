@@ -22,7 +22,9 @@ def within_one_edit(left: DataFrame, right: DataFrame, max_cuts: int = MAX_CUTS)
     right_cuts = _cuts(right, max_cuts).toDF("cut", "block", "right_text")
     # The cuts are many times larger than Spark estimates, so they must not be left to a broadcast.
     candidates = left_cuts.join(right_cuts.hint("merge"), ["cut", "block"]).drop("cut").distinct()
-    return candidates.withColumn("distance", F.levenshtein("left_text", "right_text", 1)).where("distance >= 0")
+    # Given a threshold, `levenshtein` is -1 beyond it.
+    matches = candidates.where("left_text = right_text OR levenshtein(left_text, right_text, 1) = 1")
+    return matches.withColumn("distance", F.expr("int(left_text <> right_text)"))
 
 
 def _cuts(texts: DataFrame, max_cuts: int) -> DataFrame:

@@ -53,10 +53,10 @@ def order_headers(sources: Sources, feed: Feed) -> DataFrame:
     """
     headers = sources.read(feed.headers)
     if feed.fact is FACT_PURCHASES:
-        return headers.withColumn("employee_key", fill_default(F.col("employee_key"), NO_CREATOR))
+        return headers.withColumn("employee_key", fill_default("employee_key", NO_CREATOR))
     if feed is SALES_A:
         headers = lookup_order_status(headers, sources)
-    return headers.withColumn("tax_rate", freight_tax_rate(F.col("freight_cost")))
+    return headers.withColumn("tax_rate", freight_tax_rate("freight_cost"))
 
 
 def lookup_order_status(headers: DataFrame, sources: Sources) -> DataFrame:
@@ -67,13 +67,7 @@ def lookup_order_status(headers: DataFrame, sources: Sources) -> DataFrame:
 def order_details(sources: Sources, feed: Feed, extra: Iterable[Field] = ()) -> DataFrame:
     """A feed's typed details under their system's own keys, with the amount of each line."""
     details = sources.read(feed.details, extra=extra)
-    quantity = F.col("quantity")
     if feed.fact is FACT_PURCHASES:
-        return details.withColumn("total_purchase_cost", purchase_cost(F.col("unit_cost"), quantity))
-    discount = F.col("discount")
-    return details.withColumns(
-        {
-            "total_revenue": line_revenue(F.col("unit_price"), quantity, discount),
-            "discount": fill_default(discount.cast("double"), 0.0),
-        }
-    )
+        return details.withColumn("total_purchase_cost", purchase_cost("unit_cost", "quantity"))
+    revenue = line_revenue("unit_price", "quantity", "discount")
+    return details.withColumns({"total_revenue": revenue, "discount": F.expr("coalesce(double(discount), 0)")})

@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.conform import drop_incomplete, join_lines_to_headers, shift_keys, union_all
+from starmart.operators.conform import (
+    drop_incomplete,
+    evaluated_once,
+    join_lines_to_headers,
+    shift_keys,
+    union_all,
+)
 from starmart.operators.integrity import drop_orphans
 from starmart.plans import dimensions
 from starmart.plans.dimensions import KeyOffsets
@@ -42,6 +49,7 @@ class StarPlan:
         self.spark = sources.spark
         self._given_offsets = offsets
         self._keys: dict[Dimension, DataFrame] = {}
+        self._headers: dict[Feed, DataFrame] = {}
 
     @cached_property
     def offsets(self) -> KeyOffsets:
@@ -60,10 +68,16 @@ class StarPlan:
     def dimension(self, dimension: Dimension) -> DataFrame:
         """The members, plus a placeholder for every unlisted employee of any line, even a rejected one."""
         members = self.members(dimension)
-        if dimension is not DIM_EMPLOYEE:
-            return members
-        named = union_all(self.lines(feed).select(dimension.foreign_key) for feed in FEEDS)
-        return members.unionByName(dimensions.placeholder_employees(self.member_keys(dimension), named))
+        return members.unionByName(self.placeholders(FEEDS)) if dimension is DIM_EMPLOYEE else members
+
+    def placeholders(self, feeds: Iterable[Feed]) -> DataFrame:
+        """A member for each unlisted employee of the feeds' orders. An order without lines names nobody."""
+
+        def named_by(feed: Feed) -> DataFrame:
+            with_lines = self.sources.read(feed.details, "order_id").distinct()
+            return join_lines_to_headers(with_lines, self.headers(feed), "order_id").selectExpr("employee_key")
+
+        return dimensions.placeholder_employees(self.member_keys(DIM_EMPLOYEE), union_all(map(named_by, feeds)))
 
     def with_warehouse_keys(self, frame: DataFrame, feed: Feed) -> DataFrame:
         """Move the foreign keys of B's rows by the same offsets as B's members."""
@@ -72,7 +86,9 @@ class StarPlan:
         return shift_keys(frame, {each.foreign_key: self.offsets[each.role] for each in feed.fact.dimensions})
 
     def headers(self, feed: Feed) -> DataFrame:
-        return self.with_warehouse_keys(order_headers(self.sources, feed), feed)
+        if feed not in self._headers:
+            self._headers[feed] = self.with_warehouse_keys(order_headers(self.sources, feed), feed)
+        return self._headers[feed]
 
     def details(self, feed: Feed) -> DataFrame:
         return self.with_warehouse_keys(order_details(self.sources, feed), feed)
@@ -86,8 +102,9 @@ class StarPlan:
 
         Date and party are checked on the headers, where there are fewer rows to check.
         """
-        dated = drop_incomplete(self.headers(feed), [feed.fact.date_column])
-        headers = self._with_known(feed.fact.party, dated)
+        date, party = feed.fact.date_column, feed.fact.party
+        parsed = evaluated_once(self.headers(feed), date, party.foreign_key)
+        headers = self._with_known(party, drop_incomplete(parsed, [date]))
         return _joined(self._with_known(DIM_PRODUCT, self.details(feed)), headers, feed)
 
     def unrepaired(self, fact: Fact) -> DataFrame:

@@ -87,9 +87,9 @@ class FactView:
             rows = _look_up(rows, dimension, self.star.members(dimension))
         derived = date_parts(F.col(self.date_column), [n for n in missing if n in CALENDAR_ATTRIBUTES])
         if {"is_delivered", "delivery_status"}.intersection(missing):
-            derived |= delivery_status(F.col("order_status"))
+            derived |= delivery_status("order_status")
         if {"freight_tax", "freight_with_tax"}.intersection(missing):
-            derived |= freight_tax_amounts(F.col("freight_cost"))
+            derived |= freight_tax_amounts("freight_cost")
         return rows.withColumns(derived) if derived else rows
 
     def select(self, *names: str) -> DataFrame:
@@ -171,19 +171,22 @@ def add_up(frame: DataFrame, by: Sequence[str], measures: Sequence[str]) -> Data
     return frame.groupBy(*by).agg(*sums_of(frame, measures))
 
 
-def sales_view(star: Star) -> DataFrame:
+def sales_view(star: Star, newest_first: bool = False) -> DataFrame:
     """Every sales line with its customer, product, employee, calendar, delivery and freight tax columns."""
-    return _numbered(star, FACT_SALES).select(*SALES_VIEW_COLUMNS)
+    return _full_view(star, FACT_SALES, SALES_VIEW_COLUMNS, newest_first)
 
 
-def purchases_view(star: Star) -> DataFrame:
+def purchases_view(star: Star, newest_first: bool = False) -> DataFrame:
     """Every purchase line with its supplier, product, employee and calendar columns."""
-    return _numbered(star, FACT_PURCHASES).select(*PURCHASES_VIEW_COLUMNS)
+    return _full_view(star, FACT_PURCHASES, PURCHASES_VIEW_COLUMNS, newest_first)
 
 
-def _numbered(star: Star, fact: Fact) -> FactView:
+def _full_view(star: Star, fact: Fact, columns: Sequence[str], newest_first: bool) -> DataFrame:
     view = FactView.of(star, fact)
-    return view if fact.key in view.rows.columns else view.over(assign_surrogate_keys(view.rows, fact.key))
+    if fact.key not in view.rows.columns:
+        view = view.over(assign_surrogate_keys(view.rows, fact.key))
+    rows = view.select(*columns)
+    return rows.orderBy(F.desc(fact.date_column), fact.key) if newest_first else rows
 
 
 def _dimensions_of(attributes: Iterable[str]) -> list[Dimension]:

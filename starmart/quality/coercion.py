@@ -64,5 +64,5 @@ def _verdict(name: str, reading: Reading) -> Column:
     return F.struct(
         F.lit(name).alias("column_name"),
         text.isNull().alias("is_null"),
-        F.when(reading.parse(text).isNull(), text).alias("unreadable"),
+        F.when(reading.parse(name).isNull(), text).alias("unreadable"),
     )

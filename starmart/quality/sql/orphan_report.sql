@@ -8,7 +8,9 @@ added_for_sales AS (
 seen (fact_name, key_column, orphan, dropped) AS (
     SELECT
         fact_name, 'employee_key',
-        if(unknown_employee AND (fact_name = 'sales' OR employee_key NOT IN (FROM added_for_sales)), employee_key, NULL),
+        CASE WHEN unknown_employee AND (fact_name = 'sales' OR employee_key NOT IN (FROM added_for_sales))
+            THEN employee_key
+        END,
         false
     FROM judged_order_lines
     UNION ALL

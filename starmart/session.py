@@ -22,8 +22,12 @@ Result = TypeVar("Result")
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
 
-# Without this, Spark leaves a hot join key in one task whenever splitting it would cost another shuffle.
-SKEW_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+# Split a hot join key even where that costs another shuffle. Spark spots it by compressed size, and rows that
+# share a key compress well, so the usual factor of 5 over the median would miss it.
+SKEW_SETTINGS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+}
 
 # Settings that only take effect when the application starts.
 STARTUP_SETTINGS = {
@@ -90,6 +94,15 @@ def stage(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def spread(scan: DataFrame, key: str) -> DataFrame:
+    """Share a table among all cores if it is stored in too few pieces to keep them busy.
+
+    Meant for rows that cost far more to process than to move. A large table is left as it is.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() <= cores else scan
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A few literal rows as a local relation, which needs no Python worker to be read."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -9,10 +9,10 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.files import Folder
-from starmart.operators.conform import column
+from starmart.operators.conform import quoted
 from starmart.session import in_parallel, stage
 from starmart.sources.exports import Sources
-from starmart.sources.layouts import A_ORDER_DETAILS, A_PURCHASE_DETAILS, B_ORDER_DETAILS, EXPORTS, Export
+from starmart.sources.layouts import EXPORTS, Export
 
 log = logging.getLogger(__name__)
 
@@ -20,10 +20,6 @@ log = logging.getLogger(__name__)
 _CHARSETS = {"iso8859-1": "ISO-8859-1", "ascii": "US-ASCII", "utf-16-le": "UTF-16LE", "utf-16-be": "UTF-16BE"}
 _UNNAMED_FIRST_COLUMN = "_c0"
 
-# The largest exports hold only ids, numbers and dates. Where they are known to have no quoted line breaks,
-# pass them as `single_line`, so that many tasks can share one large file.
-LINE_EXPORTS = (A_ORDER_DETAILS, A_PURCHASE_DETAILS, B_ORDER_DETAILS)
-
 
 def read_source_csv(
     spark: SparkSession,
@@ -58,12 +54,17 @@ def csv_sources(
     single_line: Iterable[Export] = (),
     null_markers: Sequence[str] = (),
 ) -> Sources:
-    """The exports in the two systems' folders. The rows read from each are logged.
+    """The exports in the two systems' folders, where None stands for a system that delivers nothing.
 
     A load reads most exports several times, so the columns that it uses are parsed once into Parquet.
+    The rows read from each are logged. Exports known to have no line breaks inside quotes can be named in
+    `single_line`, so that many tasks share one large file.
     """
     folders = {"A": folder_a, "B": folder_b}
     splittable = set(single_line)
+    for folder in filter(None, folders.values()):
+        if not Folder(spark, folder).exists():
+            raise FileNotFoundError(f"There is no export folder {folder}")
 
     def land(export: Export) -> DataFrame | None:
         if folders[export.system] is None:
@@ -74,7 +75,7 @@ def csv_sources(
             return None
         known = {header for field in export.fields for header in field.headers}
         used = [name for name in frame.columns if name in known] or frame.columns
-        landed = stage(frame.select(*map(column, used)))
+        landed = stage(frame.selectExpr(*map(quoted, used)))
         if log.isEnabledFor(logging.INFO):
             log.info("Read %d rows from %s.", landed.count(), path)
         return landed

@@ -19,7 +19,7 @@ from starmart.schema import MONEY
 # System B does not say whom its employees work for.
 OWN_COMPANY = "Example Trading"
 
-TEXT = Reading("string", lambda text: text)
+TEXT = Reading("string", F.expr)
 ID = Reading("bigint", lenient_integer)
 COUNT = Reading("int", lambda text: lenient_integer(text, "int"))
 NUMBER = Reading(MONEY, lenient_number)

@@ -99,8 +99,10 @@ class Transaction(Snapshot):
         path = f"{self.location}/{name}/{folder}"
         typed = rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) {f.name}" for f in schema))
         typed.write.parquet(path, partitionBy=table["partition_by"])
-        table["folders"].append(folder)
-        return self.spark.read.schema(schema).parquet(path)
+        written = self.spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
+        if not table["folders"] or not written.isEmpty():
+            table["folders"].append(folder)
+        return written
 
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Make `rows` the table's whole content. They may be computed from its present content."""
@@ -120,6 +122,8 @@ class TableStore:
         self.spark = spark
         self.location = location.rstrip("/")
         self._versions = Folder(spark, f"{self.location}/_versions")
+        numbers = (name.removesuffix(".json") for name in self._versions.names())
+        self._last_seen = max((int(number) for number in numbers if number.isdigit()), default=0)
 
     def snapshot(self) -> Snapshot:
         return Snapshot(self.spark, self.location, self._latest()[1])
@@ -140,7 +144,7 @@ class TableStore:
         yield Transaction(self.spark, self.location, after)
         if after != before:
             try:
-                self._versions.create_text(f"{version + 1:010d}.json", json.dumps(after, indent=1))
+                self._versions.create_text(_version_file(version + 1), json.dumps(after, indent=1))
             except FileExistsError:
                 raise ConcurrentWriteError(f"{self.location} changed meanwhile; run the job again.") from None
 
@@ -154,10 +158,15 @@ class TableStore:
         return unused
 
     def _latest(self) -> tuple[int, dict[str, Any]]:
-        names = [name for name in self._versions.names() if name.endswith(".json")]
-        if not names:
-            return 0, {}
-        return int(names[-1].removesuffix(".json")), json.loads(self._versions.read_text(names[-1]))
+        version = self._last_seen
+        while self._versions.has(_version_file(version + 1)):
+            version += 1
+        self._last_seen = version
+        return version, json.loads(self._versions.read_text(_version_file(version))) if version else {}
+
+
+def _version_file(version: int) -> str:
+    return f"{version:010d}.json"
 
 
 def open_store(spark: SparkSession, location: str | None = None) -> TableStore:

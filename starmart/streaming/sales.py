@@ -15,6 +15,7 @@ from starmart.dashboard.measures import measures
 from starmart.functions.aggregates import total
 from starmart.operators.conform import resolve_columns, union_all
 from starmart.plans.dimensions import key_offsets
+from starmart.plans.feeds import Feed, feeds_of
 from starmart.plans.star import StarPlan
 from starmart.plans.views import FactView, add_up
 from starmart.schema import FACT_SALES
@@ -36,7 +37,11 @@ def keep_sales_fact_current(
 
     `sources` has the order headers. The store must hold the customer, employee and product dimensions.
     """
-    return apply_arrivals(details, sources, store, FACT_SALES.name, append_sales, every)
+
+    def append_lines(transaction: Transaction, arrived: Sources) -> None:
+        append_sales(transaction, _with_relevant_headers(arrived))
+
+    return apply_arrivals(details, sources, store, FACT_SALES.name, append_lines, every)
 
 
 def keep_monthly_kpis_current(
@@ -47,7 +52,8 @@ def keep_monthly_kpis_current(
     by, figures = ["month_start", "category"], ["revenue", "orders", "delivered_orders", "freight_tax"]
 
     def add_lines(transaction: Transaction, arrived: Sources) -> None:
-        totals = FactView.of(StarPlan(arrived, offsets), FACT_SALES).totals(by, measures(*figures))
+        plan = StarPlan(_with_relevant_headers(arrived), offsets)
+        totals = FactView.of(plan, FACT_SALES).totals(by, measures(*figures))
         if transaction.has(MONTHLY_KPIS):
             totals = add_up(totals.unionByName(transaction.read(MONTHLY_KPIS)), by, figures)
         transaction.replace(MONTHLY_KPIS, totals)
@@ -55,6 +61,17 @@ def keep_monthly_kpis_current(
     return apply_arrivals(details, sources, store, MONTHLY_KPIS, add_lines, every)
 
 
+def _with_relevant_headers(arrived: Sources) -> Sources:
+    """Keep only the headers of the orders in a batch, so that the others are neither parsed nor shuffled."""
+
+    def relevant(feed: Feed) -> DataFrame:
+        orders = arrived.read(feed.details, "order_id").toDF("_in_batch").distinct()
+        in_batch = arrived.field(feed.headers, "order_id") == F.col("_in_batch")
+        return arrived.raw(feed.headers).join(orders, in_batch, "left_semi")
+
+    return arrived.replacing({feed.headers: relevant(feed) for feed in feeds_of(FACT_SALES)})
+
+
 def keep_daily_freight_tax_current(
     headers: Mapping[Export, DataFrame], store: TableStore, every: str | None = None
 ) -> StreamingQuery:

@@ -1,19 +1,21 @@
 """Extend the stored sales fact by new orders, without a full reload.
 
-New orders are told by their id and not by their date, because orders are entered up to a year late.
+New orders are told by their id and not by their date, because orders may be entered more than a year late.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.aggregates import total
-from starmart.plans.dimensions import placeholder_employees
+from starmart.plans.dimensions import key_offsets
 from starmart.plans.feeds import feeds_of
 from starmart.plans.star import StarPlan
 from starmart.plans.views import add_up
-from starmart.schema import DIM_EMPLOYEE, FACT_SALES, Dimension
+from starmart.schema import DIM_EMPLOYEE, FACT_SALES, Dimension, Table
 from starmart.session import in_parallel
 from starmart.sources.exports import Sources
 from starmart.sources.store import Snapshot, TableStore, Transaction
@@ -23,6 +25,10 @@ from starmart.warehouse.tables import create_table, last_fact_key, load_table
 MONTHLY_SALES = "monthly_sales"
 
 
+class KeyRangeError(RuntimeError):
+    """System A's ids have grown into the range that the stored warehouse gives to B's members."""
+
+
 class IncrementPlan(StarPlan):
     """Conforms new sales lines against the stored dimensions, with the key offsets that those were built on.
 
@@ -38,35 +44,49 @@ class IncrementPlan(StarPlan):
         return self._stored_keys[dimension]
 
 
-def append_sales(transaction: Transaction, sources: Sources) -> None:
-    """Append all sales lines of `sources` to the fact, and a placeholder for each employee not yet stored."""
+def append_new_members(transaction: Transaction, sources: Sources) -> None:
+    """Append the customers, employees and products that `sources` list and the warehouse lacks."""
     plan = IncrementPlan(sources, transaction)
+    for role, first_free_key in key_offsets(sources, FACT_SALES.dimensions, gap=1).items():
+        if first_free_key > plan.offsets[role]:
+            raise KeyRangeError(f"A's {role} ids have reached B's keys; the warehouse needs a full refresh.")
     additions = {
-        DIM_EMPLOYEE: placeholder_employees(plan.member_keys(DIM_EMPLOYEE), plan.unrepaired(FACT_SALES)),
-        FACT_SALES: plan.fact(FACT_SALES),
+        each: plan.members(each).join(plan.member_keys(each), each.key, "left_anti") for each in FACT_SALES.dimensions
     }
-    in_parallel(
-        transaction.spark, lambda table: load_table(transaction, table, additions[table], append=True), additions
-    )
+    _append_all(transaction, additions)
+
+
+def append_sales(transaction: Transaction, sources: Sources) -> None:
+    """Append all sales lines of `sources` to the fact, and a placeholder for each employee not yet stored."""
+    plan = IncrementPlan(sources, transaction)
+    _append_all(transaction, {DIM_EMPLOYEE: plan.placeholders(feeds_of(FACT_SALES)), FACT_SALES: plan.fact(FACT_SALES)})
+
+
+def _append_all(transaction: Transaction, additions: Mapping[Table, DataFrame]) -> None:
+    def append(table: Table) -> None:
+        load_table(transaction, table, additions[table], append=True)
+
+    in_parallel(transaction.spark, append, additions)
 
 
 def load_new_orders(sources: Sources, store: TableStore) -> DataFrame:
-    """Load the orders above each system's highest loaded id, and return the stored monthly totals.
+    """Load new members and the orders above each system's highest loaded id. Returns the monthly totals.
 
-    The customer, employee and product dimensions must be stored already. Lines, totals and the new highest
-    ids are published together, so repeating a run, finished or not, adds nothing twice.
+    The customer, employee and product dimensions must have been built before. Lines, totals and the new
+    highest ids are published together, so repeating a run, finished or not, adds nothing twice.
     """
     with store.transaction() as transaction:
         if not transaction.has(FACT_SALES.name):
             create_table(transaction, FACT_SALES)
         loaded = transaction.marks(FACT_SALES.name).setdefault("last_order_ids", {})
         offered = last_order_ids(sources)
-        advanced = {system: id_ for system, id_ in offered.items() if id_ > loaded.get(system, id_ - 1)}
+        advanced = {system: last for system, last in offered.items() if system not in loaded or last > loaded[system]}
         if advanced:
+            append_new_members(transaction, sources)
             append_sales(transaction, _orders_after(sources, loaded))
             loaded.update(advanced)
         _update_monthly_totals(transaction)
-    return store.read(MONTHLY_SALES)
+    return transaction.read(MONTHLY_SALES)
 
 
 def _orders_after(sources: Sources, loaded: dict[str, int]) -> Sources:
