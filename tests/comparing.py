@@ -9,6 +9,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from starmart.definitions import self_contained
 from starmart.sources.landing import LANDING_SCHEMAS
 
 _SPARK_TYPES = {
@@ -31,15 +32,18 @@ def duckdb_over(landing: str) -> duckdb.DuckDBPyConnection:
 
 
 def rows(frame: DataFrame) -> list[tuple]:
-    """The rows as plain tuples in a fixed order."""
+    """The rows as sorted plain tuples, nulls last."""
     return _in_order(frame.collect())
 
 
-def _in_order(found: Iterable[Sequence]) -> list[tuple]:
-    def key(row: tuple) -> str:
-        return repr([float(f"{value + 0:.9g}") if isinstance(value, float) else value for value in row])
+def exact(landing: str, statement: str) -> list[tuple]:
+    """The rows of a DuckDB statement that may select from the SQL definitions, ordered like `rows`."""
+    with duckdb_over(landing) as connection:
+        return _in_order(connection.sql(self_contained(statement)).fetchall())
 
-    return sorted(map(tuple, found), key=key)
+
+def _in_order(found: Iterable[Sequence]) -> list[tuple]:
+    return sorted(map(tuple, found), key=lambda row: [(value is None, value) for value in row])
 
 
 def _equal(one: object, other: object) -> bool:
