@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starmart.functions.text import name_key, phone_key
 from starmart.operators.graph import connected_components
 from starmart.operators.similarity import within_one_edit
+from starmart.operators.skew import splittable
 from starmart.session import stage
 
 
@@ -41,12 +42,13 @@ def duplicate_groups(customers: DataFrame) -> DataFrame:
     keyed = stage(customers.select("customer_id", name_and_city.alias("place"), phone_key("phone").alias("phone")))
     traits = keyed.selectExpr("customer_id", "explode(array(place, phone)) AS trait").where("trait IS NOT NULL")
     shared = traits.groupBy("trait").agg(F.min("customer_id").alias("smallest"), F.count("*").alias("members"))
-    links = traits.join(shared.where("members > 1"), "trait").select("customer_id", "smallest")
+    links = traits.join(splittable(shared.where("members > 1"), "trait"), "trait").select("customer_id", "smallest")
 
     components = stage(connected_components(links).toDF("customer_id", "component"))
     groups = components.groupBy("component").agg(
         F.min("customer_id").alias("group_id"), F.count("*").alias("group_size")
     )
-    return keyed.join(components.join(groups, "component"), "customer_id", "left").selectExpr(
+    grouped = components.join(splittable(groups, "component"), "component")
+    return keyed.join(grouped, "customer_id", "left").selectExpr(
         "customer_id", "coalesce(group_id, customer_id) AS group_id", "coalesce(group_size, 1) AS group_size"
     )

@@ -9,6 +9,7 @@ from starmart.functions.aggregates import safe_ratio, total
 from starmart.operators.conform import union_all
 from starmart.operators.pairs import frequent_pairs
 from starmart.operators.ranking import top_n_per_group
+from starmart.operators.skew import splittable
 from starmart.plans.star import Star
 from starmart.plans.views import FactView
 from starmart.schema import FACT_PURCHASES, FACT_SALES, MONEY_TOTAL
@@ -133,7 +134,7 @@ def products_bought_together(lines: DataFrame, min_orders: int = 3) -> DataFrame
     distinct = lines.select("source_system", "order_id", "product_key").distinct()
     contents = stage(distinct.selectExpr("concat(source_system, order_id) AS basket", "product_key AS item"))
     all_orders = contents.select("basket").distinct().count()
-    per_product = contents.groupBy("item").count()
+    per_product = splittable(contents.groupBy("item").count(), "item").select("item", "count")
     return (
         frequent_pairs(contents, min_orders)
         .toDF("product_a", "product_b", "pair_orders")

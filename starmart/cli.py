@@ -15,11 +15,14 @@ from starmart.cube.processing import open_cube, process_cube
 from starmart.cube.requests import CubeRequest, all_levels, rollup_levels
 from starmart.dashboard.filters import ALL_CATEGORIES
 from starmart.dashboard.refresh import Dashboard
+from starmart.schema import FACT_SALES
 from starmart.session import build_session
 from starmart.sources.csv_folders import csv_sources
 from starmart.sources.exports import Sources
 from starmart.sources.landing import landing_sources
 from starmart.sources.store import TableStore
+from starmart.streaming import products, purchases, sales
+from starmart.streaming.batches import Inbox
 from starmart.warehouse.incremental import load_new_orders
 from starmart.warehouse.publish import publish_warehouse
 from starmart.warehouse.refresh import closing_summary, refresh_warehouse
@@ -28,10 +31,20 @@ from starmart.warehouse.tables import reset_warehouse, stored_star
 Job = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
 _SUBTOTALS = {"rollup": rollup_levels, "all": all_levels}
+# Each stream's start function, the table that it keeps, and whether it also reads landing tables.
+_STREAMS = {
+    "sales-fact": (sales.keep_sales_fact_current, FACT_SALES.name, True),
+    "monthly-kpis": (sales.keep_monthly_kpis_current, sales.MONTHLY_KPIS, True),
+    "daily-freight-tax": (sales.keep_daily_freight_tax_current, sales.DAILY_FREIGHT_TAX, False),
+    "unique-order-lines": (sales.drop_repeated_lines, sales.UNIQUE_ORDER_LINES, False),
+    "purchase-lines": (purchases.match_purchase_lines, purchases.MATCHED_LINES, False),
+    "product-master": (products.keep_product_master_current, products.PRODUCT_MASTER, True),
+}
 _LOCATIONS = {
     "warehouse": "folder of the stored warehouse",
     "reports": "folder of the stored reports",
     "cube": "folder of the stored cube",
+    "tables": "folder of the stored tables",
 }
 
 
@@ -82,6 +95,17 @@ def ask(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return open_cube(TableStore(spark, args.cube)).answer(CubeRequest(args.measures, args.by, slices, levels))
 
 
+def stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Apply the files that have arrived in an inbox to the stored tables, resuming where it left off."""
+    start, table, needs_landing = _STREAMS[args.name]
+    if needs_landing and not args.landing:
+        raise SystemExit(f"The {args.name} stream needs --landing for the tables that are not streamed.")
+    store, inbox = TableStore(spark, args.tables), Inbox(spark, args.inbox, args.files_per_batch, args.every)
+    running = start(inbox, store, landing_sources(spark, args.landing)) if needs_landing else start(inbox, store)
+    running.awaitTermination()
+    return store.read(table)
+
+
 def sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run Spark SQL over the tables stored in a warehouse, reports or cube folder."""
     TableStore(spark, args.tables).snapshot().create_views()
@@ -90,7 +114,12 @@ def sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run one ready-made query straight from the landing tables."""
-    return ready_made_queries()[args.name](spark, args.landing)
+    run = ready_made_queries()[args.name]
+    if not args.location:
+        return run(spark, args.landing)
+    if "location" not in inspect.signature(run).parameters:
+        raise SystemExit(f"{args.name} stores no tables; use --output to keep its result.")
+    return run(spark, args.landing, location=args.location)
 
 
 def _sources(spark: SparkSession, args: argparse.Namespace) -> Sources:
@@ -133,9 +162,14 @@ def _parser() -> argparse.ArgumentParser:
     request.add_argument("--where", nargs="+", default=[], metavar="ATTRIBUTE=VALUE")
     request.add_argument("--subtotals", choices=_SUBTOTALS)
 
-    statement = command(sql)
-    statement.add_argument("statement")
-    statement.add_argument("--tables", required=True, help="folder of the stored tables")
+    arrivals = command(stream, "tables")
+    arrivals.add_argument("name", choices=_STREAMS)
+    arrivals.add_argument("--inbox", required=True, help="folder with one subfolder of files per landing table")
+    arrivals.add_argument("--landing", help="folder of the landing tables that are not streamed")
+    arrivals.add_argument("--files-per-batch", type=int, default=Inbox.files_per_batch)
+    arrivals.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+
+    command(sql, "tables").add_argument("statement")
 
     queries = ready_made_queries()
     ready_made = command(query)
@@ -143,6 +177,7 @@ def _parser() -> argparse.ArgumentParser:
     ready_made.epilog = "\n".join(f"{name}: {inspect.getdoc(run).splitlines()[0]}" for name, run in queries.items())
     ready_made.add_argument("name", choices=queries, metavar="name", help="one of the queries listed below")
     ready_made.add_argument("--landing", required=True, help="folder of Parquet landing tables")
+    ready_made.add_argument("--location", help="where a query that stores tables keeps them")
     return parser
 
 

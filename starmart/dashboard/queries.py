@@ -5,6 +5,8 @@ Unless it says otherwise, each covers the default choice: the latest three years
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.dashboard import delivery, filters, freight, kpis, revenue
@@ -23,10 +25,16 @@ SAMPLE_CHOICES = {
 }
 
 
-def dashboard_refresh(spark: SparkSession, landing: str, location: str | None = None) -> DataFrame:
+def dashboard_refresh(
+    spark: SparkSession,
+    landing: str,
+    location: str | None = None,
+    years: Sequence[int] | None = None,
+    category: str = ALL_CATEGORIES,
+) -> DataFrame:
     """Store the sales star and all fourteen reports on it; return each report's size and control total."""
     store = rebuild_tables(landed_star(spark, landing), open_store(spark, location), SALES_STAR)
-    return Dashboard(warehouse=store, reports=store).refresh()
+    return Dashboard(warehouse=store, reports=store).refresh(years, category)
 
 
 def filter_options(spark: SparkSession, landing: str) -> DataFrame:

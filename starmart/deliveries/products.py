@@ -75,21 +75,53 @@ def load_clean_files(records: DataFrame, store: TableStore) -> DataFrame:
 def price_history(records: DataFrame) -> DataFrame:
     """One row per version of a product's list price, valid from its export until the next version's.
 
-    Repeats of a price are dropped within each day first. So a product that is exported again and again
-    brings only its price changes, and one row a day, into the window over its whole history.
+    Prices are compared within each day. What a day needs to know of the others comes from one summary row
+    per day, so even a product that is in every file never has its whole history in one window.
     """
-    priced = records.where("list_price IS NOT NULL")
-    prices = first_per_key(priced, [*PRODUCT_KEY, "exported_at"], newest_first())
-    whole_history = Window.partitionBy(*PRODUCT_KEY).orderBy("exported_at")
-    one_day = Window.partitionBy(*PRODUCT_KEY, F.to_date("exported_at")).orderBy("exported_at")
-    for span in (one_day, whole_history):
-        prices = prices.withColumn("before", F.lag("list_price").over(span)).where("NOT list_price <=> before")
-    return prices.select(
-        *PRODUCT_KEY,
-        F.row_number().over(whole_history).alias("version_no"),
-        "list_price",
-        F.col("exported_at").alias("valid_from"),
-        F.lead("exported_at").over(whole_history).alias("valid_to"),
+    day_key = [*PRODUCT_KEY, "day"]
+    in_day = Window.partitionBy(*day_key).orderBy("exported_at")
+    prices = first_per_key(records.where("list_price IS NOT NULL"), [*PRODUCT_KEY, "exported_at"], newest_first())
+    steps = checkpoint(
+        prices.selectExpr(*PRODUCT_KEY, "date(exported_at) AS day", "exported_at", "list_price")
+        .withColumn("before", F.lag("list_price").over(in_day))
+        .where("NOT list_price <=> before")
+        .withColumns({"step": F.row_number().over(in_day), "next_step_at": F.lead("exported_at").over(in_day)})
+    )
+    return (
+        steps.join(_price_days(steps), day_key)
+        .where("step > carried_over")
+        .selectExpr(
+            *PRODUCT_KEY,
+            "int(earlier_versions + step - carried_over) AS version_no",
+            "list_price",
+            "exported_at AS valid_from",
+            "coalesce(next_step_at, next_version_at) AS valid_to",
+        )
+    )
+
+
+def _price_days(steps: DataFrame) -> DataFrame:
+    """Per product and day: the `earlier_versions`, and when the first version of a later day begins.
+
+    `carried_over` is 1 if the day's first price only repeats the last one before it, and else 0.
+    """
+    by_day = Window.partitionBy(*PRODUCT_KEY).orderBy("day")
+    days = steps.groupBy(*PRODUCT_KEY, "day").agg(
+        F.count("*").alias("steps"),
+        F.min_by("list_price", "step").alias("opening_price"),
+        F.max_by("list_price", "step").alias("closing_price"),
+        F.min("exported_at").alias("first_step_at"),
+        F.min("next_step_at").alias("second_step_at"),
+    )
+    carried_over = F.lag("closing_price").over(by_day).eqNullSafe(F.col("opening_price")).cast("int")
+    versions = F.expr("steps - carried_over")
+    first_version_at = F.expr("if(carried_over = 1, second_step_at, first_step_at)")
+    later_days = Window.partitionBy(*PRODUCT_KEY).orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    return days.withColumn("carried_over", carried_over).withColumns(
+        {
+            "earlier_versions": F.sum(versions).over(by_day) - versions,
+            "next_version_at": F.min(first_version_at).over(later_days),
+        }
     )
 
 

@@ -41,8 +41,9 @@ def conform_order_exports(spark: SparkSession, landing: str) -> DataFrame:
 def conform_product_exports(spark: SparkSession, landing: str, location: str | None = None) -> DataFrame:
     """Both systems' product files in the dimension's shape. Files of A that lack a column are stored aside."""
     store = open_store(spark, location)
-    store.replace(INCOMPLETE_FILES, incomplete_product_exports(spark, landing))
-    log.info("Product files skipped for missing columns are listed in %s/%s.", store.location, INCOMPLETE_FILES)
+    skipped = store.replace(INCOMPLETE_FILES, incomplete_product_exports(spark, landing)).count()
+    if skipped:
+        log.warning("%d product files lack columns; see %s in %s.", skipped, INCOMPLETE_FILES, store.location)
     return _product_records(spark, landing).drop("exported_at")
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.skew import splittable
 from starmart.session import checkpoint
 
 SMOOTHING = 0.1
@@ -46,4 +47,4 @@ def predict_categories(training: DataFrame, products: DataFrame) -> DataFrame:
     )
     fallback = F.lit(commonest.category if commonest else None).cast("string")
     predicted = F.coalesce("best", fallback).alias("predicted_category")
-    return named.join(best, "name", "left").select(*products.columns, predicted)
+    return named.join(splittable(best, "name"), "name", "left").select(*products.columns, predicted)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.skew import splittable
 from starmart.session import stage
 
 
@@ -20,14 +21,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     This is randomised contraction (Bögeholz, Brand and Todor, 2020).
     """
     edges = stage(_undirected(links.toDF("node", "neighbour")))
-    mergers = []
+    mergers: list[DataFrame] = []
     while not mergers or not edges.isEmpty():
-        lowest = f"if(xxhash64({len(mergers)}, node) < xxhash64({len(mergers)}, neighbour), node, neighbour)"
-        merger = (
-            edges.selectExpr("node", f"{lowest} AS lowest")
-            .groupBy("node")
-            .agg(F.expr(f"min_by(lowest, xxhash64({len(mergers)}, lowest)) AS component"))
-        )
+        merger = _merger(edges, seed=len(mergers))
         mergers.append(merger)
         merged = edges.join(merger, "node").join(merger.toDF("neighbour", "other"), "neighbour")
         edges = stage(merged.where("component <> other").selectExpr("component node", "other neighbour").distinct())
@@ -39,6 +35,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     return labels
 
 
+def _merger(edges: DataFrame, seed: int) -> DataFrame:
+    """For each `node`, the `component` that it merges into: itself or a neighbour, whichever hashes lowest."""
+    lower_end = f"if(xxhash64({seed}, node) < xxhash64({seed}, neighbour), node, neighbour) AS lower_end"
+    lowest = F.expr(f"min_by(lower_end, xxhash64({seed}, lower_end)) AS component")
+    chosen = edges.selectExpr("node", lower_end).groupBy("node").agg(lowest)
+    return splittable(chosen, "node").select("node", "component")
+
+
 def _undirected(edges: DataFrame) -> DataFrame:
     both_ways = "stack(2, node, neighbour, neighbour, node) AS (node, neighbour)"
     return edges.where("node <> neighbour").selectExpr(both_ways)
@@ -73,8 +77,8 @@ def hierarchy_totals(nodes: DataFrame) -> DataFrame:
         .groupBy("loop")
         .agg(F.count("*").alias("basin_size"), F.sum("value").alias("basin_total"))
     )
-    on_loops = state.where("is_ancestor").join(basins, "loop").select("node", "basin_size", "basin_total")
-    return settled.join(on_loops, "node", "left").selectExpr(
+    on_loops = state.where("is_ancestor").join(splittable(basins, "loop"), "loop")
+    return settled.join(on_loops.select("node", "basin_size", "basin_total"), "node", "left").selectExpr(
         *nodes.columns,
         "int(if(ancestor IS NULL, depth, NULL)) AS depth",
         "coalesce(basin_size, team_size) AS team_size",

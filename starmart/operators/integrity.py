@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.conform import union_all
+from starmart.operators.skew import splittable
 
 
 def _keys(members: DataFrame, primary_key: str, name: str) -> DataFrame:
@@ -29,7 +30,7 @@ def flag_orphans(
     fact: DataFrame, foreign_key: str, members: DataFrame, primary_key: str, flag: str
 ) -> DataFrame:
     """Add a boolean column `flag` that marks the rows with an orphan."""
-    known = _keys(members, primary_key, "_member").distinct()
+    known = splittable(_keys(members, primary_key, "_member").distinct(), "_member")
     matched = fact.join(known, F.expr(f"{foreign_key} = _member"), "left")
     return matched.withColumn(flag, F.expr(f"{foreign_key} IS NOT NULL AND _member IS NULL")).drop("_member")
 

@@ -9,14 +9,9 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.conform import (
-    drop_incomplete,
-    evaluated_once,
-    join_lines_to_headers,
-    shift_keys,
-    union_all,
-)
+from starmart.operators.conform import drop_incomplete, evaluated_once, join_lines_to_headers, shift_keys, union_all
 from starmart.operators.integrity import drop_orphans
+from starmart.operators.skew import splittable
 from starmart.plans import dimensions
 from starmart.plans.dimensions import KeyOffsets
 from starmart.plans.feeds import FEEDS, Feed, feeds_of, order_details, order_headers
@@ -74,7 +69,7 @@ class StarPlan:
         """A member for each unlisted employee of the feeds' orders. An order without lines names nobody."""
 
         def named_by(feed: Feed) -> DataFrame:
-            with_lines = self.sources.read(feed.details, "order_id").distinct()
+            with_lines = splittable(self.sources.read(feed.details, "order_id").distinct(), "order_id")
             return join_lines_to_headers(with_lines, self.headers(feed), "order_id").selectExpr("employee_key")
 
         return dimensions.placeholder_employees(self.member_keys(DIM_EMPLOYEE), union_all(map(named_by, feeds)))

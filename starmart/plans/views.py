@@ -7,7 +7,7 @@ after the fact has been added up per key. A hot customer or product is then a fe
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -128,12 +128,11 @@ class FactView:
             return self.select(*by, *measures)
         return add_up(self.with_attributes(*by), by, measures)
 
-    def condense_each(self, attributes: Iterable[str], measures: Mapping[str, Column]) -> FactView:
+    def condense_each(self, attributes: Collection[str], measures: Mapping[str, Column]) -> FactView:
         """Yearly totals per key of each attribute's dimension, from one pass and computed right away."""
         keys = [dimension.foreign_key for dimension in _dimensions_of(attributes)]
-        per_key = self.with_attributes("year").groupingSets(
-            [["year"], *(["year", key] for key in keys)], "year", *keys
-        )
+        grains = [["year", key] for key in keys] + ([["year"]] if "year" in attributes else [])
+        per_key = self.with_attributes("year").groupingSets(grains, "year", *keys)
         kept_key = F.coalesce(*(F.when(F.grouping(key) == 0, key) for key in keys), F.lit("none"))
         aggregates = [measure.alias(name) for name, measure in measures.items()]
         return self.over(checkpoint(per_key.agg(kept_key.alias("_kept_key"), *aggregates)))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.aggregates import total
 from starmart.operators.conform import Field, union_all
+from starmart.operators.skew import splittable
 from starmart.plans.feeds import FEEDS, Feed, order_details
 from starmart.plans.star import StarPlan
 from starmart.quality.orphans import with_orphan_flag
@@ -43,7 +44,7 @@ def judged_lines(plan: StarPlan, feed: Feed) -> DataFrame:
     )
     details = plan.with_warehouse_keys(order_details(plan.sources, feed, _raw_fields(feed)), feed)
     lines = with_orphan_flag(plan, details, DIM_PRODUCT, "unknown_product")
-    return lines.join(orders, "order_id", "left").withColumn("reason", F.expr(_REASON))
+    return lines.join(splittable(orders, "order_id"), "order_id", "left").withColumn("reason", F.expr(_REASON))
 
 
 def _raw_fields(feed: Feed) -> list[Field]:

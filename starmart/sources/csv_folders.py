@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import codecs
-import logging
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +13,6 @@ from starmart.session import in_parallel, stage
 from starmart.sources.exports import Sources
 from starmart.sources.layouts import EXPORTS, Export
 
-log = logging.getLogger(__name__)
-
 # Spark's spelling of the encodings for which Python's canonical name differs.
 _CHARSETS = {"iso8859-1": "ISO-8859-1", "ascii": "US-ASCII", "utf-16-le": "UTF-16LE", "utf-16-be": "UTF-16BE"}
 _UNNAMED_FIRST_COLUMN = "_c0"
@@ -57,8 +54,8 @@ def csv_sources(
     """The exports in the two systems' folders, where None stands for a system that delivers nothing.
 
     A load reads most exports several times, so the columns that it uses are parsed once into Parquet.
-    The rows read from each are logged. Exports known to have no line breaks inside quotes can be named in
-    `single_line`, so that many tasks share one large file.
+    Exports known to have no line breaks inside quotes can be named in `single_line`, so that many tasks
+    share one large file.
     """
     folders = {"A": folder_a, "B": folder_b}
     splittable = set(single_line)
@@ -75,9 +72,6 @@ def csv_sources(
             return None
         known = {header for field in export.fields for header in field.headers}
         used = [name for name in frame.columns if name in known] or frame.columns
-        landed = stage(frame.selectExpr(*map(quoted, used)))
-        if log.isEnabledFor(logging.INFO):
-            log.info("Read %d rows from %s.", landed.count(), path)
-        return landed
+        return stage(frame.selectExpr(*map(quoted, used)))
 
     return Sources(spark, dict(zip(EXPORTS, in_parallel(spark, land, EXPORTS))).get)

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -23,10 +24,23 @@ STATE_SETTINGS = {
 }
 
 
-def read_inbox(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
-    """The Parquet files that arrive in `folder` as a stream with the schema of the landing table `table`."""
-    reader = spark.readStream.schema(LANDING_SCHEMAS[table])
-    return reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).parquet(folder)
+@dataclass(frozen=True)
+class Inbox:
+    """A folder in which Parquet files arrive, in one subfolder per landing table.
+
+    `every`, such as `1 minute`, keeps streams running; without it they end once they have caught up.
+    """
+
+    spark: SparkSession
+    folder: str
+    files_per_batch: int = 1000
+    every: str | None = None
+
+    def stream(self, table: str) -> DataFrame:
+        """The rows of one landing table as they arrive, with its declared schema."""
+        reader = self.spark.readStream.schema(LANDING_SCHEMAS[table])
+        reader = reader.options(maxFilesPerTrigger=self.files_per_batch, recursiveFileLookup=True)
+        return reader.parquet(f"{self.folder}/{table}")
 
 
 def apply_batches(
@@ -60,26 +74,26 @@ def apply_batches(
 
 
 def apply_arrivals(
-    streams: Mapping[Export, DataFrame],
+    inbox: Inbox,
+    exports: Iterable[Export],
     sources: Sources,
     store: TableStore,
     table: str,
     apply: Callable[[Transaction, Sources], object],
-    every: str | None = None,
 ) -> StreamingQuery:
     """Like `apply_batches` for several streamed exports, which advance together.
 
     `apply` gets `sources` with each streamed export replaced by its newly arrived rows, so it can use the
     same plans as a batch job.
     """
-    tags = {export: f"{export.system}_{export.title}".replace(" ", "_") for export in streams}
-    tagged = union_all(streams[export].selectExpr(f"struct(*) AS {tag}") for export, tag in tags.items())
+    tags = {export: export.landing_table for export in exports}
+    tagged = union_all(inbox.stream(tag).selectExpr(f"struct(*) AS {tag}") for tag in tags.values())
 
     def unpack(transaction: Transaction, batch: DataFrame) -> None:
         arrived = {export: batch.where(f"{tag} IS NOT NULL").select(f"{tag}.*") for export, tag in tags.items()}
         apply(transaction, sources.replacing(arrived))
 
-    return apply_batches(tagged, store, table, unpack, every)
+    return apply_batches(tagged, store, table, unpack, inbox.every)
 
 
 @contextmanager

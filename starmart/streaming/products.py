@@ -5,20 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart.deliveries.products import (
-    PRODUCT_MASTER,
-    merge_into_master,
-    product_records,
-    start_product_master,
-)
+from starmart.deliveries.products import PRODUCT_MASTER, merge_into_master, product_records, start_product_master
 from starmart.sources.exports import Sources
 from starmart.sources.store import TableStore, Transaction
-from starmart.streaming.batches import apply_batches
+from starmart.streaming.batches import Inbox, apply_batches
 
 
-def keep_product_master_current(
-    files: DataFrame, sources: Sources, store: TableStore, every: str | None = None
-) -> StreamingQuery:
+def keep_product_master_current(inbox: Inbox, store: TableStore, sources: Sources) -> StreamingQuery:
     """Start merging arriving product files into the master, which begins as the catalogues of `sources`.
 
     Unreadable files are skipped, and a file that arrives late never overwrites newer values.
@@ -29,4 +22,4 @@ def keep_product_master_current(
     def merge(transaction: Transaction, arrived: DataFrame) -> None:
         merge_into_master(transaction, product_records(arrived, sources))
 
-    return apply_batches(files, store, PRODUCT_MASTER, merge, every)
+    return apply_batches(inbox.stream("export_files"), store, PRODUCT_MASTER, merge, inbox.every)

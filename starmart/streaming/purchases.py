@@ -7,7 +7,6 @@ matched, and each batch is an ordinary join whose hot keys Spark splits.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.operators.conform import drop_incomplete, join_lines_to_headers
@@ -15,19 +14,17 @@ from starmart.plans.feeds import PURCHASES, order_details, order_headers
 from starmart.schema import FACT_PURCHASES
 from starmart.sources.exports import Sources
 from starmart.sources.store import TableStore, Transaction
-from starmart.streaming.batches import apply_arrivals
+from starmart.streaming.batches import Inbox, apply_arrivals
 
 MATCHED_LINES = "matched_purchase_lines"
 WAITING_LINES = "waiting_purchase_lines"
 SEEN_HEADERS = "purchase_headers"
 
 
-def match_purchase_lines(
-    headers: DataFrame, details: DataFrame, store: TableStore, every: str | None = None
-) -> StreamingQuery:
+def match_purchase_lines(inbox: Inbox, store: TableStore) -> StreamingQuery:
     """Start appending each conformed purchase line to the stored table as soon as its header is there."""
-    streams = {PURCHASES.headers: headers, PURCHASES.details: details}
-    return apply_arrivals(streams, Sources(store.spark, {}.get), store, MATCHED_LINES, _match, every)
+    nothing_else = Sources(store.spark, lambda export: None)
+    return apply_arrivals(inbox, [PURCHASES.headers, PURCHASES.details], nothing_else, store, MATCHED_LINES, _match)
 
 
 def _match(transaction: Transaction, arrived: Sources) -> None:

@@ -1,12 +1,7 @@
-"""Streams of sales orders and their lines.
-
-Each function starts a stream and returns it. `every` is the trigger interval of `apply_batches`.
-"""
+"""Streams of sales orders and their lines. Each public function starts a stream and returns it."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,25 +9,27 @@ from pyspark.sql.streaming import StreamingQuery
 from starmart.dashboard.measures import measures
 from starmart.functions.aggregates import total
 from starmart.operators.conform import resolve_columns, union_all
+from starmart.operators.skew import first_copies, splittable
 from starmart.plans.dimensions import key_offsets
-from starmart.plans.feeds import Feed, feeds_of
+from starmart.plans.feeds import SALES_A, Feed, feeds_of
 from starmart.plans.star import StarPlan
 from starmart.plans.views import FactView, add_up
 from starmart.schema import FACT_SALES
 from starmart.sources.exports import Sources
 from starmart.sources.layouts import Export
 from starmart.sources.store import TableStore, Transaction
-from starmart.streaming.batches import apply_arrivals, apply_batches
+from starmart.streaming.batches import Inbox, apply_arrivals, apply_batches
 from starmart.warehouse.incremental import append_sales
 
 MONTHLY_KPIS = "monthly_kpis"
 DAILY_FREIGHT_TAX = "daily_freight_tax"
 UNIQUE_ORDER_LINES = "unique_order_lines"
 
+_DETAILS = [feed.details for feed in feeds_of(FACT_SALES)]
+_HEADERS = [feed.headers for feed in feeds_of(FACT_SALES)]
 
-def keep_sales_fact_current(
-    details: Mapping[Export, DataFrame], sources: Sources, store: TableStore, every: str | None = None
-) -> StreamingQuery:
+
+def keep_sales_fact_current(inbox: Inbox, store: TableStore, sources: Sources) -> StreamingQuery:
     """Conform, repair and append arriving order lines to the stored fact, adding placeholder employees.
 
     `sources` has the order headers. The store must hold the customer, employee and product dimensions.
@@ -41,13 +38,14 @@ def keep_sales_fact_current(
     def append_lines(transaction: Transaction, arrived: Sources) -> None:
         append_sales(transaction, _with_relevant_headers(arrived))
 
-    return apply_arrivals(details, sources, store, FACT_SALES.name, append_lines, every)
+    return apply_arrivals(inbox, _DETAILS, sources, store, FACT_SALES.name, append_lines)
+
 
+def keep_monthly_kpis_current(inbox: Inbox, store: TableStore, sources: Sources) -> StreamingQuery:
+    """Add arriving order lines to the stored revenue, delivery and freight tax of their month and category.
 
-def keep_monthly_kpis_current(
-    details: Mapping[Export, DataFrame], sources: Sources, store: TableStore, every: str | None = None
-) -> StreamingQuery:
-    """Add arriving order lines to the stored revenue, delivery and freight tax of their month and category."""
+    `sources` has the order headers and the members.
+    """
     offsets = key_offsets(sources)
     by, figures = ["month_start", "category"], ["revenue", "orders", "delivered_orders", "freight_tax"]
 
@@ -58,38 +56,40 @@ def keep_monthly_kpis_current(
             totals = add_up(totals.unionByName(transaction.read(MONTHLY_KPIS)), by, figures)
         transaction.replace(MONTHLY_KPIS, totals)
 
-    return apply_arrivals(details, sources, store, MONTHLY_KPIS, add_lines, every)
+    return apply_arrivals(inbox, _DETAILS, sources, store, MONTHLY_KPIS, add_lines)
 
 
 def _with_relevant_headers(arrived: Sources) -> Sources:
     """Keep only the headers of the orders in a batch, so that the others are neither parsed nor shuffled."""
 
     def relevant(feed: Feed) -> DataFrame:
-        orders = arrived.read(feed.details, "order_id").toDF("_in_batch").distinct()
+        orders = splittable(arrived.read(feed.details, "order_id").toDF("_in_batch").distinct(), "_in_batch")
         in_batch = arrived.field(feed.headers, "order_id") == F.col("_in_batch")
         return arrived.raw(feed.headers).join(orders, in_batch, "left_semi")
 
     return arrived.replacing({feed.headers: relevant(feed) for feed in feeds_of(FACT_SALES)})
 
 
-def keep_daily_freight_tax_current(
-    headers: Mapping[Export, DataFrame], store: TableStore, every: str | None = None
-) -> StreamingQuery:
+def keep_daily_freight_tax_current(inbox: Inbox, store: TableStore) -> StreamingQuery:
     """Track orders, freight and freight tax per system and order day, counting each order once.
 
     There is no watermark, because orders are back-dated by more than a year. The state is one key per order
     and one row per day.
     """
-    orders = union_all(
-        resolve_columns(stream, map(export.field, ("order_id", "order_date", "freight_cost"))).selectExpr(
+
+    def orders_of(export: Export) -> DataFrame:
+        fields = map(export.field, ("order_id", "order_date", "freight_cost"))
+        return resolve_columns(inbox.stream(export.landing_table), fields).selectExpr(
             f"'{export.system}' AS source_system", "order_id", "date(order_date) AS order_day", "freight_cost"
         )
-        for export, stream in headers.items()
-    )
+
+    def replace_days(transaction: Transaction, all_days: DataFrame) -> None:
+        transaction.replace(DAILY_FREIGHT_TAX, all_days)
+
+    dated = union_all(map(orders_of, _HEADERS)).where("order_day IS NOT NULL")
     taxed_orders, tax = measures("high_freight_orders", "freight_tax").values()
     days = (
-        orders.where("order_day IS NOT NULL")
-        .dropDuplicates(["source_system", "order_id"])
+        first_copies(dated, ["source_system", "order_id"])
         .groupBy("source_system", "order_day")
         .agg(
             F.count("*").alias("order_count"),
@@ -98,17 +98,14 @@ def keep_daily_freight_tax_current(
             tax.alias("freight_tax"),
         )
     )
-
-    def replace_days(transaction: Transaction, all_days: DataFrame) -> None:
-        transaction.replace(DAILY_FREIGHT_TAX, all_days)
-
-    return apply_batches(days, store, DAILY_FREIGHT_TAX, replace_days, every, output_mode="complete")
+    return apply_batches(days, store, DAILY_FREIGHT_TAX, replace_days, inbox.every, output_mode="complete")
 
 
-def drop_repeated_lines(lines: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
-    """Append the first copy of each line `id` to the stored table, however far apart the copies arrive."""
+def drop_repeated_lines(inbox: Inbox, store: TableStore) -> StreamingQuery:
+    """Append the first copy of each of A's order lines to the stored table, raw as it came."""
 
-    def append_lines(transaction: Transaction, first_copies: DataFrame) -> None:
-        transaction.append(UNIQUE_ORDER_LINES, first_copies)
+    def append_lines(transaction: Transaction, new_lines: DataFrame) -> None:
+        transaction.append(UNIQUE_ORDER_LINES, new_lines)
 
-    return apply_batches(lines.dropDuplicates(["id"]), store, UNIQUE_ORDER_LINES, append_lines, every)
+    lines = first_copies(inbox.stream(SALES_A.details.landing_table), ["id"])
+    return apply_batches(lines, store, UNIQUE_ORDER_LINES, append_lines, inbox.every)

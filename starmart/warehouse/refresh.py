@@ -60,9 +60,11 @@ def refresh_warehouse(sources: Sources, store: TableStore) -> RefreshReport:
 
     checks, inventory = audit(prepared), sources.inventory()
     findings, exports = in_parallel(spark, lambda frame: frame.collect(), [checks, inventory])
+    for export in exports:
+        log.info("Export %(source_system)s/%(export_name)s: %(status)s, %(row_count)d rows.", export.asDict())
     broken = [finding for finding in findings if finding.violations]
     for finding in broken:
-        log.warning("Refresh blocked by %s", finding)
+        log.warning("Refresh blocked: %(violations)d rows break %(rule)s on %(column_name)s.", finding.asDict())
     if not broken:
         with store.transaction() as transaction:
             for group in (DIMENSIONS, FACTS):
@@ -94,7 +96,10 @@ def refresh_from_csv(
     encoding: str = "UTF-8",
     single_line: Iterable[Export] = (),
 ) -> DataFrame:
-    """Refresh the warehouse at `location` from the systems' CSV folders and return the closing summary."""
+    """Refresh the warehouse at `location` from the systems' CSV folders and return the closing summary.
+
+    Missing exports and the rows read from the others are logged.
+    """
     store = TableStore(spark, location)
     report = refresh_warehouse(csv_sources(spark, folder_a, folder_b, encoding, single_line), store)
     return closing_summary(store, report)

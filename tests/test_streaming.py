@@ -10,17 +10,14 @@ from starmart.files import Folder
 from starmart.plans.feeds import FEEDS
 from starmart.plans.star import StarPlan
 from starmart.schema import DIM_EMPLOYEE, FACT_SALES
-from starmart.sources import layouts
 from starmart.sources.landing import landing_sources
 from starmart.streaming import products, purchases, sales
-from starmart.streaming.batches import read_inbox
+from starmart.streaming.batches import Inbox
 from starmart.warehouse.refresh import rebuild_tables
 from tests.comparing import assert_matches_sql, exact, rows
 from tests.landings import awkward_tables, delivery, write_table
 from tests.stopping import stopping_at
 
-LINE_EXPORTS = (layouts.A_ORDER_DETAILS, layouts.B_ORDER_DETAILS)
-
 
 @pytest.fixture
 def run_with_stops(spark, tmp_path):
@@ -30,7 +27,7 @@ def run_with_stops(spark, tmp_path):
         def deliver_and_catch_up(part: int) -> None:
             for table, records in parts.items():
                 write_table(tmp_path / table / f"{part}.parquet", table, records[part])
-            start(*(read_inbox(spark, str(tmp_path / table), table, 1) for table in parts)).awaitTermination()
+            start(Inbox(spark, str(tmp_path), files_per_batch=1)).awaitTermination()
 
         with pytest.raises(StreamingQueryException, match="Stop"), stopping_at(Folder, "create_text"):
             deliver_and_catch_up(0)
@@ -51,7 +48,7 @@ def test_the_streamed_fact_equals_the_loaded_one(spark, awkward, store, run_with
     sources = landing_sources(spark, awkward)
     rebuild_tables(StarPlan(sources.replacing({feed.details: None for feed in FEEDS})), store, FACT_SALES.dimensions)
     run_with_stops(
-        lambda *lines: sales.keep_sales_fact_current(dict(zip(LINE_EXPORTS, lines)), sources, store),
+        lambda inbox: sales.keep_sales_fact_current(inbox, store, sources),
         shuffled_thirds("a_order_details", "b_order_details"),
     )
     fact = store.read(FACT_SALES.name)
@@ -65,7 +62,7 @@ def test_the_streamed_fact_equals_the_loaded_one(spark, awkward, store, run_with
 def test_monthly_kpis(spark, awkward, store, run_with_stops):
     sources = landing_sources(spark, awkward)
     run_with_stops(
-        lambda *lines: sales.keep_monthly_kpis_current(dict(zip(LINE_EXPORTS, lines)), sources, store),
+        lambda inbox: sales.keep_monthly_kpis_current(inbox, store, sources),
         shuffled_thirds("a_order_details", "b_order_details"),
     )
     expected = """SELECT make_date(year, month, 1), category, coalesce(sum(total_revenue), 0), count(*),
@@ -75,7 +72,7 @@ def test_monthly_kpis(spark, awkward, store, run_with_stops):
 
 def test_daily_freight_tax_counts_each_order_once(awkward, store, run_with_stops):
     run_with_stops(
-        lambda a, b: sales.keep_daily_freight_tax_current({layouts.A_ORDERS: a, layouts.B_ORDERS: b}, store),
+        lambda inbox: sales.keep_daily_freight_tax_current(inbox, store),
         shuffled_thirds("a_orders", "b_orders"),
     )
     expected = """SELECT system, day, count(*), count(*) FILTER (freight >= 500), coalesce(sum(freight), 0),
@@ -89,13 +86,13 @@ def test_daily_freight_tax_counts_each_order_once(awkward, store, run_with_stops
 
 
 def test_copies_are_recognised_across_stops(awkward, store, run_with_stops):
-    run_with_stops(lambda lines: sales.drop_repeated_lines(lines, store), shuffled_thirds("a_order_details"))
+    run_with_stops(lambda inbox: sales.drop_repeated_lines(inbox, store), shuffled_thirds("a_order_details"))
     assert_matches_sql(store.read(sales.UNIQUE_ORDER_LINES), "SELECT DISTINCT * FROM a_order_details", awkward)
 
 
 def test_lines_and_headers_match_whichever_comes_first(awkward, store, run_with_stops):
     run_with_stops(
-        lambda headers, lines: purchases.match_purchase_lines(headers, lines, store),
+        lambda inbox: purchases.match_purchase_lines(inbox, store),
         shuffled_thirds("a_purchase_orders", "a_purchase_details"),
     )
     assert_matches_sql(store.read(purchases.MATCHED_LINES), sql_definition("identified_purchase_lines"), awkward)
@@ -105,13 +102,12 @@ def test_lines_and_headers_match_whichever_comes_first(awkward, store, run_with_
 
 
 def test_a_late_file_does_not_overwrite_newer_values(spark, shop, store, tmp_path):
-    sources, inbox = landing_sources(spark, shop()), tmp_path / "inbox"
+    sources = landing_sources(spark, shop())
 
     def deliver(file_id: int, records: str, day: int) -> None:
         file = delivery(file_id, f"ProductID,ProductName\n{records}", day=day)
-        write_table(inbox / f"{file_id}.parquet", "export_files", [file])
-        files = read_inbox(spark, str(inbox), "export_files", 1)
-        products.keep_product_master_current(files, sources, store).awaitTermination()
+        write_table(tmp_path / "export_files" / f"{file_id}.parquet", "export_files", [file])
+        products.keep_product_master_current(Inbox(spark, str(tmp_path), 1), store, sources).awaitTermination()
 
     deliver(1, "1,NULL", day=9)
     with pytest.raises(StreamingQueryException, match="Stop"), stopping_at(Folder, "create_text", after=True):
