@@ -15,6 +15,7 @@ from starmart.cube.processing import open_cube, process_cube
 from starmart.cube.requests import CubeRequest, all_levels, rollup_levels
 from starmart.dashboard.filters import ALL_CATEGORIES
 from starmart.dashboard.refresh import Dashboard
+from starmart.errors import StarmartError
 from starmart.schema import FACT_SALES
 from starmart.session import build_session
 from starmart.sources.csv_folders import csv_sources
@@ -185,7 +186,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("starmart").setLevel(logging.INFO)
-    result = args.job(build_session(), args)
+    try:
+        result = args.job(build_session(), args)
+    except (StarmartError, FileNotFoundError) as error:
+        raise SystemExit(str(error)) from error
     if args.output:
         result.write.parquet(args.output)
     else:

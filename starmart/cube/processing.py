@@ -9,6 +9,7 @@ from starmart.cube.calendar import DIM_DATE, HIERARCHY, dim_date, fact_days
 from starmart.cube.members import UNKNOWN_KEY, StarWithUnknowns
 from starmart.cube.model import MEASURE_GROUPS, MeasureGroup
 from starmart.cube.requests import LeafCellCube
+from starmart.errors import StarmartError
 from starmart.functions.aggregates import total
 from starmart.operators.conform import union_all
 from starmart.plans.star import Star
@@ -20,7 +21,7 @@ from starmart.sources.store import Snapshot, TableStore
 from starmart.warehouse.tables import StoredStar
 
 
-class CubeKeyError(RuntimeError):
+class CubeKeyError(StarmartError):
     """A dimension key is null, duplicated or missing, so the cube's totals would be wrong."""
 
 

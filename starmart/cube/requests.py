@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from starmart.cube.calendar import HIERARCHY, period_columns
 from starmart.cube.members import StarWithUnknowns
 from starmart.cube.model import CALCULATIONS, MEASURE_GROUPS, MeasureGroup
+from starmart.errors import StarmartError
 from starmart.operators.conform import union_all
 from starmart.plans.star import Star
 from starmart.plans.views import FactView, sums_of
@@ -24,7 +25,7 @@ Levels = Sequence[Sequence[str]]
 Slices = Mapping[str, Sequence[object]]
 
 
-class CubeRequestError(ValueError):
+class CubeRequestError(StarmartError):
     """The request names something that the model lacks or does not relate."""
 
 

@@ -79,7 +79,7 @@ def conformed_records(files: DataFrame, export: Export, names: Sequence[str] = (
     """
     fields = [export.field(name) for name in names] or export.fields
     places = {f"_place_of_{field.name}": _place(field) for field in fields}
-    complete = F.size(_missing_headers(export)) == 0
+    complete = (F.size("column_names") > 0) & (F.size(_missing_headers(export)) == 0)
     parsed = parse_files(files_of(files, export)).withColumns(
         {**places, "records": F.when(complete, F.col("records"))}
     )

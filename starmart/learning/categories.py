@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from starmart.operators.skew import splittable
 from starmart.session import checkpoint
 
-SMOOTHING = 0.1
+# The chance of a word in a category is (its count + SMOOTHING) / (the category's examples + PRIOR_EXAMPLES).
+SMOOTHING = 0.5
+PRIOR_EXAMPLES = 10
 
 _NAME = "lower(coalesce(product_name, '')) AS name"
 _WORDS = r"array_distinct(regexp_extract_all(name, '[\\p{L}\\p{M}\\p{N}]+', 0))"
@@ -33,13 +35,14 @@ def predict_categories(training: DataFrame, products: DataFrame) -> DataFrame:
     named = products.selectExpr("*", _NAME)
     words = named.select("name").distinct().selectExpr("name", f"explode({_WORDS}) AS word")
     known = words.join(model, "word", "left_semi").groupBy("name").agg(F.count("*").alias("known_words"))
+    # Added up as decimals, so that the order of the words cannot decide a tie.
     evidence = (
         words.join(model, "word")
         .groupBy("name", "category", "examples")
         .agg(F.sum(F.log1p(F.col("count") / SMOOTHING).cast("decimal(18,12)")).alias("evidence"))
     )
     size = F.col("examples")
-    score = F.log(size) + F.col("evidence") - F.col("known_words") * F.log(size + 1 / SMOOTHING)
+    score = F.log(size) + F.col("evidence") - F.col("known_words") * F.log(size + PRIOR_EXAMPLES)
     best = (
         evidence.join(known, "name")
         .groupBy("name")

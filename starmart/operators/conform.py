@@ -9,10 +9,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.errors import StarmartError
+
 REQUIRED = object()
 
 
-class MissingColumnError(ValueError):
+class MissingColumnError(StarmartError):
     """A table lacks a column that has no default."""
 
 

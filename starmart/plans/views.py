@@ -7,6 +7,7 @@ after the fact has been added up per key. A hot customer or product is then a fe
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -189,7 +190,9 @@ def _full_view(star: Star, fact: Fact, columns: Sequence[str], newest_first: boo
 
 
 def _dimensions_of(attributes: Iterable[str]) -> list[Dimension]:
-    return list(dict.fromkeys(DIMENSION_OF[name] for name in attributes if name in DIMENSION_OF))
+    """Those with the fewest attributes come first, which keeps rows narrow through the earlier joins."""
+    asked = Counter(DIMENSION_OF[name] for name in attributes if name in DIMENSION_OF)
+    return sorted(asked, key=asked.get)
 
 
 def _look_up(rows: DataFrame, dimension: Dimension, members: DataFrame) -> DataFrame:

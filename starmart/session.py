@@ -77,9 +77,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute `frame` once into the shared folder. Its partitions and row order survive lost executors."""
+    """Compute `frame` once into the shared folder. Its partitions and row order survive lost executors.
+
+    Spark would leave the checkpoint behind when the application ends, so it is marked for removal then.
+    """
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    settled = frame.checkpoint()
+    just_written = settled._jdf.logicalPlan().rdd().getCheckpointFile().get()
+    Folder(frame.sparkSession, just_written).remove_on_exit()
+    return settled
 
 
 def stage(frame: DataFrame) -> DataFrame:

@@ -33,9 +33,8 @@ def read_source_csv(
     if not Folder(spark, path).exists():
         return None
     charset = codecs.lookup(encoding).name
-    frame = spark.read.csv(
-        path, header=True, escape='"', multiLine=multi_line, encoding=_CHARSETS.get(charset, charset)
-    )
+    reader = spark.read.options(header=True, escape='"', charToEscapeQuoteEscaping='"')
+    frame = reader.csv(path, multiLine=multi_line, encoding=_CHARSETS.get(charset, charset))
     if not frame.columns:
         return None
     if frame.columns[0] == _UNNAMED_FIRST_COLUMN:

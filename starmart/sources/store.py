@@ -24,15 +24,16 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from starmart.errors import StarmartError
 from starmart.files import Folder
 from starmart.session import scratch_folder, small_table, split_skewed_joins
 
 
-class MissingTableError(LookupError):
+class MissingTableError(StarmartError):
     """The store has no table of that name."""
 
 
-class ConcurrentWriteError(RuntimeError):
+class ConcurrentWriteError(StarmartError):
     """Another job changed the store while a transaction was open."""
 
 

@@ -10,6 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.errors import StarmartError
 from starmart.functions.aggregates import total
 from starmart.plans.dimensions import key_offsets
 from starmart.plans.feeds import feeds_of
@@ -25,7 +26,7 @@ from starmart.warehouse.tables import create_table, last_fact_key, load_table
 MONTHLY_SALES = "monthly_sales"
 
 
-class KeyRangeError(RuntimeError):
+class KeyRangeError(StarmartError):
     """System A's ids have grown into the range that the stored warehouse gives to B's members."""
 
 
@@ -37,7 +38,10 @@ class IncrementPlan(StarPlan):
 
     def __init__(self, sources: Sources, warehouse: Snapshot) -> None:
         related = FACT_SALES.dimensions
-        super().__init__(sources, {each.role: warehouse.marks(each.name)["key_offset"] for each in related})
+        offsets = {each.role: warehouse.marks(each.name).get("key_offset") for each in related}
+        if None in offsets.values():
+            raise StarmartError(f"The dimensions in {warehouse.location} are not loaded; run a full refresh first.")
+        super().__init__(sources, offsets)
         self._stored_keys = {each: warehouse.read(each.name).select(each.key) for each in related}
 
     def member_keys(self, dimension: Dimension) -> DataFrame:
@@ -78,7 +82,10 @@ def load_new_orders(sources: Sources, store: TableStore) -> DataFrame:
     with store.transaction() as transaction:
         if not transaction.has(FACT_SALES.name):
             create_table(transaction, FACT_SALES)
-        loaded = transaction.marks(FACT_SALES.name).setdefault("last_order_ids", {})
+        marks = transaction.marks(FACT_SALES.name)
+        if "last_batch" in marks:
+            raise StarmartError("A stream feeds this sales fact; loading by order id too would double its lines.")
+        loaded = marks.setdefault("last_order_ids", {})
         offered = last_order_ids(sources)
         advanced = {system: last for system, last in offered.items() if system not in loaded or last > loaded[system]}
         if advanced:

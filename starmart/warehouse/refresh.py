@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.errors import StarmartError
 from starmart.operators.conform import union_all
 from starmart.operators.numbering import assign_surrogate_keys
 from starmart.plans.dimensions import MEMBER_EXPORTS
@@ -19,7 +20,7 @@ from starmart.schema import DIMENSIONS, FACT_PURCHASES, FACT_SALES, FACTS, TABLE
 from starmart.session import checkpoint, in_parallel, small_table
 from starmart.sources.csv_folders import csv_sources
 from starmart.sources.exports import Sources
-from starmart.sources.layouts import Export
+from starmart.sources.layouts import EXPORTS, Export
 from starmart.sources.store import TableStore, Transaction
 from starmart.warehouse.tables import ensure_warehouse, load_table, row_counts, sales_load_summary
 
@@ -53,6 +54,8 @@ def refresh_warehouse(sources: Sources, store: TableStore) -> RefreshReport:
 
     The tables are published together, so a run that stops anywhere can simply be started again.
     """
+    if not any(map(sources.has, EXPORTS)):
+        raise StarmartError("Not one export was found, so the warehouse is left as it is.")
     spark, plan = sources.spark, StarPlan(sources)
     ensure_warehouse(store)
     planned = {table: _planned(plan, table) for table in TABLES}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +24,8 @@ class StoredStar:
     def dimension(self, dimension: Dimension) -> DataFrame:
         return self._read(dimension.name)
 
-    members = dimension
+    def members(self, dimension: Dimension) -> DataFrame:
+        return self._read(dimension.name)
 
     def fact(self, fact: Fact) -> DataFrame:
         return self._read(fact.name)
@@ -101,11 +102,12 @@ def _largest_key(rows: DataFrame, table: Table) -> int:
     return rows.agg(F.max(table.key)).collect()[0][0] or 0
 
 
-def table_counts(snapshot: Snapshot, tables: Sequence[Table] = TABLES) -> DataFrame:
-    """The `row_count` of each stored table by `table_name`."""
-    names = union_all(snapshot.read(t.name).selectExpr(f"'{t.name}' AS table_name", "1 AS one") for t in tables)
-    every_table = small_table(snapshot.spark, [(table.name, 0) for table in tables], names.schema)
-    return names.union(every_table).groupBy("table_name").agg(F.sum("one").alias("row_count"))
+def table_counts(snapshot: Snapshot) -> DataFrame:
+    """The `row_count` of each of the six tables by `table_name`. No column is read for it."""
+    return union_all(
+        snapshot.read(table.name).selectExpr(f"'{table.name}' AS table_name", "count(*) AS row_count")
+        for table in TABLES
+    )
 
 
 def row_counts(snapshot: Snapshot) -> dict[str, int]:

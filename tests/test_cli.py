@@ -4,7 +4,7 @@ import pytest
 
 from starmart.cli import main
 from tests.comparing import rows
-from tests.landings import line
+from tests.landings import line, write_table
 
 
 def test_from_landing_tables_to_reports_and_cube(spark, shop, tmp_path):
@@ -29,6 +29,18 @@ def test_a_ready_made_query_is_shown(spark, shop, capsys):
     assert "Alder" in capsys.readouterr().out
 
 
+def test_a_folder_without_any_export_does_not_empty_the_warehouse(spark, tmp_path):
+    with pytest.raises(SystemExit, match="Not one export"):
+        main(["refresh", "--landing", str(tmp_path), "--warehouse", str(tmp_path / "warehouse")])
+    assert not (tmp_path / "warehouse").exists()
+
+
+def test_a_stream_catches_up_and_shows_its_table(spark, tmp_path, capsys):
+    write_table(tmp_path / "a_order_details" / "first.parquet", "a_order_details", [line(1, 4711)] * 2)
+    main(["stream", "unique-order-lines", "--inbox", str(tmp_path), "--tables", str(tmp_path / "live")])
+    assert capsys.readouterr().out.count("4711") == 1
+
+
 def test_a_blocked_refresh_fails_the_command(spark, shop, tmp_path, capsys):
     landing = shop(a_order_details=[line(1, 1, unit_price=None)])
     with pytest.raises(SystemExit, match="blocked"):

@@ -1,7 +1,9 @@
 """CSV folders, landing tables, the table store and SQL databases. All file contents are made up."""
 
+import csv
 from datetime import datetime
 from decimal import Decimal
+from itertools import product
 
 import pytest
 
@@ -26,6 +28,14 @@ def test_csv_text_survives_and_the_index_column_goes(spark, tmp_path):
     assert rows(read_source_csv(spark, str(path), null_markers=["NA"]))[1:3] == [("2", " NA "), ("3", None)]
 
 
+def test_any_text_that_a_csv_writer_quotes_comes_back_exactly(spark, tmp_path):
+    pieces = ["a", " ", "\r", "\n", '"', ",", "\\", "#", "\0", "\t", "\U0001f600"]
+    records = [(f"{n:04d}", "".join(text)) for n, text in enumerate(product(pieces, repeat=3))]
+    with open(tmp_path / "texts.csv", "w", newline="", encoding="utf-8") as file:
+        csv.writer(file, quoting=csv.QUOTE_ALL, lineterminator="\n").writerows([("ID", "Text"), *records])
+    assert rows(read_source_csv(spark, str(tmp_path / "texts.csv"))) == records
+
+
 def test_csv_in_another_encoding(spark, tmp_path):
     path = tmp_path / "old.csv"
     path.write_text("Name\r\nZoë\r\n", encoding="latin1", newline="")
