@@ -8,18 +8,17 @@ from pyspark.sql import functions as F
 from starmart.functions.aggregates import safe_ratio, total
 from starmart.functions.dates import month_number
 from starmart.operators.numbering import with_running_total
+from starmart.plans.measures import REVENUE
+from starmart.plans.views import FactView
 
 # A customer is in the first class whose percentage of all revenue those ranked before it have not reached.
 ABC_LIMITS = {"A": 80, "B": 95}
 
 
-def customer_abc_classes(sales: DataFrame) -> DataFrame:
+def customer_abc_classes(sales: FactView) -> DataFrame:
     """Customers with revenue above 0, ranked, with their cumulative revenue and class A, B or C."""
-    customers = (
-        sales.groupBy(F.col("customer_key").alias("customer_id"))
-        .agg(total("total_revenue").alias("revenue"))
-        .where("revenue > 0")
-    )
+    totals = sales.totals(["customer_key"], {"revenue": REVENUE})
+    customers = totals.where("revenue > 0").withColumnRenamed("customer_key", "customer_id")
     ranked = with_running_total(customers, "revenue", [F.desc("revenue"), "customer_id"])
     through, whole = F.col("running_total"), F.col("grand_total")
     before = through - F.col("revenue")
@@ -34,16 +33,13 @@ def customer_abc_classes(sales: DataFrame) -> DataFrame:
     )
 
 
-def customer_cohort_retention(sales: DataFrame) -> DataFrame:
+def customer_cohort_retention(sales: FactView) -> DataFrame:
     """Per month of first sale and `months_since`: the cohort's size, its active customers and their revenue.
 
     Lines are added up per customer and month first, so each window holds at most one row per month.
     """
-    active = (
-        sales.groupBy("customer_key", F.trunc("order_date", "month").alias("month_start"))
-        .agg(total("total_revenue").alias("revenue"))
-        .withColumn("cohort_month", F.min("month_start").over(Window.partitionBy("customer_key")))
-    )
+    months = sales.totals(["customer_key", "month_start"], {"revenue": REVENUE})
+    active = months.withColumn("cohort_month", F.min("month_start").over(Window.partitionBy("customer_key")))
     months_since = (month_number("month_start") - month_number("cohort_month")).alias("months_since")
     cohorts = (
         active.groupBy("cohort_month", months_since)

@@ -11,7 +11,6 @@ from starmart.cube.calendar import period_columns
 from starmart.cube.requests import rollup_levels
 from starmart.functions.aggregates import total
 from starmart.operators.conform import union_all
-from starmart.operators.integrity import stack_foreign_keys
 from starmart.operators.ranking import top_n_per_group
 from starmart.operators.sampling import repeatable_sample
 from starmart.plans.views import FactView
@@ -78,27 +77,29 @@ def frequent_keys(
     One sketch per column replaces a shuffle of all keys. It reports only keys that stand out from its own
     error, so a column for which it names fewer than `n` is counted exactly instead.
     """
-    keys = stack_foreign_keys(lines, key_columns).where("key_value IS NOT NULL")
-    sketches = keys.groupBy("key_column").agg(F.expr(f"approx_top_k(key_value, {n:d}, {tracked:d}) AS top"))
+
+    def values_of(columns: Sequence[str]) -> DataFrame:
+        return lines.unpivot([], list(columns), "key_column", "key_value").dropna()
+
+    top_k = F.expr(f"approx_top_k(key_value, {n:d}, {tracked:d}) AS top")
+    sketches = values_of(key_columns).groupBy("key_column").agg(top_k)
     complete = {row.key_column: row.top for row in sketches.collect() if len(row.top) == n}
     found = [(column, *estimate) for column, top in complete.items() for estimate in top]
     counts = small_table(lines.sparkSession, found, "key_column string, key_value bigint, estimated_lines bigint")
     remaining = [column for column in key_columns if column not in complete]
     if remaining:
-        keys = stack_foreign_keys(lines, remaining).where("key_value IS NOT NULL")
-        counts = counts.union(keys.groupBy("key_column", "key_value").count())
+        counts = counts.union(values_of(remaining).groupBy("key_column", "key_value").count())
     ranked = top_n_per_group(counts, n, ["key_column"], [F.desc("estimated_lines"), "key_value"])
     return ranked.select("key_column", "rank", "key_value", "estimated_lines")
 
 
-def revenue_preview(sales: DataFrame, store: TableStore, one_in: int = 10, seed: int = 0) -> DataFrame:
+def revenue_preview(sales: FactView, store: TableStore, one_in: int = 10, seed: int = 0) -> DataFrame:
     """Store a repeatable sample of the sales lines and estimate every year's revenue from it."""
     lines = sales.select(*FACT_SALES.value_names)
     sample = store.replace(SALES_SAMPLE, repeatable_sample(lines, 1 / one_in, seed))
-    year = F.year("order_date").alias("year")
-    sampled = sample.select(year, "total_revenue", F.lit(True).alias("is_sampled"))
+    sampled = sample.selectExpr("year(order_date) AS year", "total_revenue", "true AS is_sampled")
     return (
-        union_all([sampled, lines.select(year)])
+        union_all([sampled, sales.contributions(["year"], {})])
         .groupBy("year")
         .agg(
             F.count("is_sampled").alias("sample_lines"),

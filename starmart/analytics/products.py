@@ -10,8 +10,9 @@ from starmart.operators.conform import union_all
 from starmart.operators.pairs import frequent_pairs
 from starmart.operators.ranking import top_n_per_group
 from starmart.operators.skew import splittable
-from starmart.plans.star import Star
-from starmart.plans.views import FactView
+from starmart.plans.feed_view import FeedView
+from starmart.plans.measures import QUANTITY, REVENUE
+from starmart.plans.views import FactView, Star, TableView
 from starmart.schema import FACT_PURCHASES, FACT_SALES, MONEY_TOTAL
 from starmart.session import checkpoint, stage
 
@@ -19,7 +20,7 @@ from starmart.session import checkpoint, stage
 def top_products_per_category(sales: FactView, n: int = 5) -> DataFrame:
     """The best-selling products of each year and non-null category, with their share of its revenue."""
     group = ["year", "category"]
-    totals = sales.totals([*group, "product_key", "product_name"], {"revenue": total("total_revenue")})
+    totals = sales.totals([*group, "product_key", "product_name"], {"revenue": REVENUE})
     products = checkpoint(totals.where("category IS NOT NULL"))
     categories = products.groupBy(*group).agg(F.sum("revenue").alias("category_revenue"))
     best = top_n_per_group(products, n, group, [F.desc("revenue"), "product_key"]).join(categories, group)
@@ -30,9 +31,7 @@ def top_products_per_category(sales: FactView, n: int = 5) -> DataFrame:
 def stock_balance_by_month(star: Star) -> DataFrame:
     """Per product and month with movements: units purchased and sold, the balance, and `needs_reorder`."""
     movements = union_all(
-        star.fact(fact).selectExpr(
-            "product_key", f"trunc({fact.date_column}, 'month') AS month_start", f"quantity AS {direction}"
-        )
+        star.view(fact).contributions(["product_key", "month_start"], {direction: QUANTITY})
         for fact, direction in ((FACT_PURCHASES, "purchased"), (FACT_SALES, "sold"))
     )
     months = movements.groupBy("product_key", "month_start").agg(
@@ -41,7 +40,7 @@ def stock_balance_by_month(star: Star) -> DataFrame:
     so_far = Window.partitionBy("product_key").orderBy("month_start")
     balances = months.withColumn("balance", F.sum(F.col("purchased") - F.col("sold")).over(so_far))
     return (
-        FactView(star, balances, "month_start")
+        TableView(star, balances, "month_start")
         .with_attributes("reorder_level")
         .selectExpr(
             "product_key AS product_id",
@@ -65,7 +64,7 @@ def product_margin_at_last_cost(star: Star) -> DataFrame:
     months = _costed_within_months(star).withColumn(
         "opening_cost", F.last("closing_cost", ignorenulls=True).over(earlier_months)
     )
-    with_standard_cost = FactView(star, months, "month").with_attributes("standard_cost")
+    with_standard_cost = TableView(star, months, "month").with_attributes("standard_cost")
     early_cost = F.expr("coalesce(opening_cost, if(standard_cost > 0, standard_cost, NULL))")
 
     def sum_of(value: str, dtype: str = MONEY_TOTAL):
@@ -126,12 +125,9 @@ def _costed_within_months(star: Star) -> DataFrame:
     )
 
 
-def products_bought_together(lines: DataFrame, min_orders: int = 3) -> DataFrame:
-    """The pairs of products that share at least `min_orders` orders, with each one's orders and the lift.
-
-    `lines` are sales lines that still have their `source_system` and `order_id`.
-    """
-    distinct = lines.select("source_system", "order_id", "product_key").distinct()
+def products_bought_together(sales: FeedView, min_orders: int = 3) -> DataFrame:
+    """The pairs of products that share at least `min_orders` orders, with each one's orders and the lift."""
+    distinct = sales.select("source_system", "order_id", "product_key").distinct()
     contents = stage(distinct.selectExpr("concat(source_system, order_id) AS basket", "product_key AS item"))
     all_orders = contents.select("basket").distinct().count()
     per_product = splittable(contents.groupBy("item").count(), "item").select("item", "count")

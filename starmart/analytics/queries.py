@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.analytics import customers, duplicates, estimates, products, revenue, teams
 from starmart.operators.conform import shift_keys
 from starmart.plans.dimensions import members_of_b, merged_dimension
-from starmart.plans.star import landed_star
-from starmart.plans.views import landed_sales
+from starmart.plans.star import landed_sales, landed_star
 from starmart.schema import DIM_CUSTOMER, DIM_EMPLOYEE, FACT_SALES
 from starmart.sources.layouts import A_CUSTOMERS
 from starmart.sources.store import open_store
@@ -31,17 +30,17 @@ def revenue_period_comparison(spark: SparkSession, landing: str) -> DataFrame:
 
 def freight_per_order_and_line(spark: SparkSession, landing: str) -> DataFrame:
     """How far counting by line overstates orders, freight and freight tax."""
-    return revenue.freight_per_order_and_line(landed_star(spark, landing).fact_by_order(FACT_SALES))
+    return revenue.freight_per_order_and_line(landed_sales(spark, landing))
 
 
 def customer_abc_classes(spark: SparkSession, landing: str) -> DataFrame:
     """All customers ranked by revenue and classed by their cumulative share."""
-    return customers.customer_abc_classes(landed_sales(spark, landing).rows)
+    return customers.customer_abc_classes(landed_sales(spark, landing))
 
 
 def customer_cohort_retention(spark: SparkSession, landing: str) -> DataFrame:
     """How many customers of each starting month buy again in each later month, and for how much."""
-    return customers.customer_cohort_retention(landed_sales(spark, landing).rows)
+    return customers.customer_cohort_retention(landed_sales(spark, landing))
 
 
 def top_products_per_category(spark: SparkSession, landing: str) -> DataFrame:
@@ -61,29 +60,30 @@ def stock_balance_by_month(spark: SparkSession, landing: str) -> DataFrame:
 
 def products_bought_together(spark: SparkSession, landing: str) -> DataFrame:
     """The pairs of products that share at least three orders, with their lift, for cross-selling."""
-    return products.products_bought_together(landed_star(spark, landing).fact_by_order(FACT_SALES))
+    return products.products_bought_together(landed_sales(spark, landing))
 
 
 def cross_source_customer_matches(spark: SparkSession, landing: str) -> DataFrame:
     """Customers that both systems list in one city under the same or nearly the same name."""
     plan, columns = landed_star(spark, landing), ["customer_id", "company", "city"]
     from_b = members_of_b(plan.sources, DIM_CUSTOMER, columns)
-    shifted = shift_keys(from_b, {"customer_id": plan.offsets[DIM_CUSTOMER.role]})
+    shifted = shift_keys(from_b, {"customer_id": plan.keys.offsets[DIM_CUSTOMER]})
     return duplicates.cross_source_matches(plan.sources.read(A_CUSTOMERS, *columns), shifted)
 
 
 def duplicate_customer_groups(spark: SparkSession, landing: str) -> DataFrame:
     """The customers that are one firm, linked directly or through others by name and city or by phone."""
     plan, columns = landed_star(spark, landing), ["customer_id", "company", "city", "phone"]
-    return duplicates.duplicate_groups(merged_dimension(plan.sources, DIM_CUSTOMER, plan.offsets, columns))
+    members = merged_dimension(plan.sources, DIM_CUSTOMER, plan.keys.offsets[DIM_CUSTOMER], columns)
+    return duplicates.duplicate_groups(members)
 
 
 def employee_hierarchy_revenue(spark: SparkSession, landing: str) -> DataFrame:
     """Revenue rolled up B's reporting lines, so that each manager sees the whole team at any depth."""
     plan, columns = landed_star(spark, landing), ["employee_id", "manager_id"]
     employees = members_of_b(plan.sources, DIM_EMPLOYEE, columns)
-    shifted = shift_keys(employees, dict.fromkeys(columns, plan.offsets[DIM_EMPLOYEE.role]))
-    return teams.employee_hierarchy_revenue(shifted, plan.fact(FACT_SALES))
+    shifted = shift_keys(employees, dict.fromkeys(columns, plan.keys.offsets[DIM_EMPLOYEE]))
+    return teams.employee_hierarchy_revenue(shifted, plan.view(FACT_SALES))
 
 
 def approx_distinct_customers(spark: SparkSession, landing: str, location: str | None = None) -> DataFrame:
@@ -104,4 +104,4 @@ def approx_frequent_keys(spark: SparkSession, landing: str) -> DataFrame:
 
 def approx_revenue_preview(spark: SparkSession, landing: str, location: str | None = None) -> DataFrame:
     """Store a repeatable tenth of the sales lines for previews and estimate yearly revenue from it."""
-    return estimates.revenue_preview(landed_sales(spark, landing).rows, open_store(spark, location))
+    return estimates.revenue_preview(landed_sales(spark, landing), open_store(spark, location))

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from starmart.functions.aggregates import ratio, safe_ratio, total
 from starmart.functions.money import freight_tax
-from starmart.functions.text import is_delivered
-from starmart.plans.views import FactView, sums_of
+from starmart.plans.feed_view import FeedView
+from starmart.plans.measures import LINES, REVENUE, sums
+from starmart.plans.views import FactView
 from starmart.schema import MONEY_TOTAL, TAX_TOTAL
 from starmart.session import checkpoint
 
@@ -23,34 +24,34 @@ STANDARD_REPORTS = {
 
 def quarterly_sales_reports(sales: FactView) -> DataFrame:
     """Per standard `report`, `member` and year: the revenue of each quarter and of the year."""
-    quarter, revenue = F.quarter(sales.date_column), F.col("total_revenue")
-    quarters = {f"q{number}": total(F.when(quarter == number, revenue)) for number in (1, 2, 3, 4)}
-    per_key = sales.condense_each(STANDARD_REPORTS.values(), quarters)
-    reports = per_key.roll_up_each(STANDARD_REPORTS, ["year"], list(quarters))
-    whole_year = F.expr(" + ".join(quarters)).cast(MONEY_TOTAL)
-    return reports.withColumnRenamed("grouping", "report").withColumn("revenue", whole_year)
+    periods = ["year", "quarter_of_year"]
+    per_key = sales.condense_each(STANDARD_REPORTS.values(), periods, {"revenue": REVENUE})
+    quarters = (total(F.expr(f"if(quarter_of_year = {n}, revenue, NULL)")).alias(f"q{n}") for n in (1, 2, 3, 4))
+    return (
+        per_key.by_each(STANDARD_REPORTS, [*periods, "revenue"])
+        .groupBy(F.col("grouping").alias("report"), "member", "year")
+        .agg(*quarters, total("revenue").alias("revenue"))
+    )
 
 
 def ordered_and_realised_revenue(sales: FactView) -> DataFrame:
     """Per customer company and year: all revenue, its delivered and open parts, and the oldest open day."""
-    revenue, delivered = F.col("total_revenue"), F.col("delivered")
-    per_key = (
-        sales.with_attributes("year", "calendar_date")
-        .withColumn("delivered", is_delivered("order_status") == 1)
-        .groupBy("customer_key", "year")
-        .agg(
-            total(F.when(delivered, revenue)).alias("realised_revenue"),
-            total(F.when(~delivered, revenue)).alias("open_revenue"),
-            F.min(F.when(~delivered, F.col("calendar_date"))).alias("oldest_open_day"),
-        )
-    )
     parts = ["realised_revenue", "open_revenue"]
+    figures = [*(total(part).alias(part) for part in parts), F.min("oldest_open_day").alias("oldest_open_day")]
+    orders = sales.contributions(["customer_key", "year", "calendar_date", "is_delivered"], {"revenue": REVENUE})
+    split = orders.selectExpr(
+        "customer_key",
+        "year",
+        "if(is_delivered = 1, revenue, NULL) AS realised_revenue",
+        "if(is_delivered = 0, revenue, NULL) AS open_revenue",
+        "if(is_delivered = 0, calendar_date, NULL) AS oldest_open_day",
+    )
     per_company = (
-        sales.over(per_key)
+        sales.over(split.groupBy("customer_key", "year").agg(*figures))
         .with_attributes("customer_company")
         .where("customer_company IS NOT NULL")
         .groupBy(F.col("customer_company").alias("customer"), "year")
-        .agg(*sums_of(per_key, parts), F.min("oldest_open_day").alias("oldest_open_day"))
+        .agg(*figures)
     )
     ordered = F.expr("realised_revenue + open_revenue").cast(MONEY_TOTAL)
     realised_pct = safe_ratio(F.col("realised_revenue"), ordered, 100).alias("realised_pct")
@@ -61,14 +62,14 @@ def ordered_and_realised_revenue(sales: FactView) -> DataFrame:
 
 def monthly_category_revenue(sales: FactView) -> DataFrame:
     """`revenue` and `line_count` of every non-null category in every month from the first sale to the last."""
-    figures = {"revenue": total("total_revenue"), "line_count": F.count("*")}
+    figures = {"revenue": REVENUE, "line_count": LINES}
     months = checkpoint(sales.totals(["category", "month_start"], figures))
     first, last = months.agg(F.min("month_start"), F.max("month_start")).collect()[0]
     calendar = F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"), F.expr("INTERVAL 1 MONTH"))
     categorised = months.where("category IS NOT NULL")
     every_month = categorised.select("category").distinct().withColumn("month_start", F.explode(calendar))
     filled = categorised.unionByName(every_month, allowMissingColumns=True).repartition("category")
-    return filled.groupBy("category", "month_start").agg(*sums_of(months, list(figures)))
+    return filled.groupBy("category", "month_start").agg(*sums(figures))
 
 
 def revenue_period_comparison(sales: FactView) -> DataFrame:
@@ -87,15 +88,10 @@ def revenue_period_comparison(sales: FactView) -> DataFrame:
     return compared.withColumn("growth_pct", ratio(revenue - year_before, year_before, 100))
 
 
-def freight_per_order_and_line(lines: DataFrame) -> DataFrame:
-    """Per system and year, counts, freight and tax by line, as the reports have them, and once per order.
-
-    `lines` are sales lines that still have their `source_system` and `order_id`.
-    """
+def freight_per_order_and_line(sales: FeedView) -> DataFrame:
+    """Per system and year, counts, freight and tax by line, as the reports have them, and once per order."""
     freight, tax = F.col("freight_cost"), freight_tax("freight_cost")
-    orders = lines.groupBy("source_system", "order_id", F.year("order_date").alias("year"), freight).agg(
-        F.count("*").alias("lines"), total("total_revenue").alias("revenue")
-    )
+    orders = sales.totals(["source_system", "order_id", "year", "freight_cost"], {"lines": LINES, "revenue": REVENUE})
     return orders.groupBy("source_system", "year").agg(
         total("lines", "bigint").alias("line_count"),
         F.count("*").alias("order_count"),

@@ -3,22 +3,23 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from starmart.functions.aggregates import total
 from starmart.operators.graph import hierarchy_totals
 from starmart.operators.integrity import flag_orphans
+from starmart.operators.keysets import KeySet
+from starmart.plans.measures import REVENUE
+from starmart.plans.views import FactView
 
 
-def employee_hierarchy_revenue(employees: DataFrame, sales: DataFrame) -> DataFrame:
+def employee_hierarchy_revenue(employees: DataFrame, sales: FactView) -> DataFrame:
     """Each employee's depth, own revenue, and the size and revenue of their whole team.
 
     `employees` has `employee_id` and `manager_id`. A manager who is not among them counts as none. Chains
     that run into a loop have no depth, and everyone is still counted once per team.
     """
-    revenue = sales.groupBy(F.col("employee_key").alias("employee_id")).agg(total("total_revenue").alias("own"))
+    revenue = sales.totals(["employee_key"], {"own": REVENUE}).withColumnRenamed("employee_key", "employee_id")
     nodes = (
-        flag_orphans(employees, "manager_id", employees, "employee_id", "manager_is_unknown")
+        flag_orphans(employees, "manager_id", KeySet(employees.select("employee_id")), "manager_is_unknown")
         .join(revenue, "employee_id", "left")
         .selectExpr(
             "employee_id AS node", "if(manager_is_unknown, NULL, manager_id) AS parent", "coalesce(own, 0) AS value"

@@ -16,7 +16,7 @@ from starmart.cube.requests import CubeRequest, all_levels, rollup_levels
 from starmart.dashboard.filters import ALL_CATEGORIES
 from starmart.dashboard.refresh import Dashboard
 from starmart.errors import StarmartError
-from starmart.schema import FACT_SALES
+from starmart.schema import FACT_SALES, FACTS
 from starmart.session import build_session
 from starmart.sources.csv_folders import csv_sources
 from starmart.sources.exports import Sources
@@ -62,8 +62,8 @@ def refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def load_new(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Add new members and new sales orders to the warehouse."""
-    return load_new_orders(_sources(spark, args), TableStore(spark, args.warehouse)).orderBy("month_start")
+    """Add new members, sales orders and purchase orders to the warehouse."""
+    return load_new_orders(_sources(spark, args), TableStore(spark, args.warehouse), FACTS).orderBy("month_start")
 
 
 def reset(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

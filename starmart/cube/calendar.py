@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_parts
 from starmart.operators.conform import union_all
-from starmart.plans.star import Star
+from starmart.plans.views import Star
 from starmart.schema import FACTS
 
 DIM_DATE = "dim_date"
@@ -27,12 +27,12 @@ def dim_date(days: DataFrame) -> DataFrame:
     day = f"CAST({days.columns[0]} AS date)"
     span = days.selectExpr(f"min({day}) AS first_day", f"max({day}) AS last_day")
     calendar = span.selectExpr("explode(sequence(first_day, last_day)) AS day")
-    return calendar.withColumns(date_parts(F.col("day"), _COLUMNS)).drop("day")
+    return calendar.withColumns(date_parts("day", _COLUMNS)).drop("day")
 
 
 def fact_days(star: Star) -> DataFrame:
-    """The date of every line of both facts."""
-    return union_all(star.fact(fact).selectExpr(f"{fact.date_column} AS moment") for fact in FACTS)
+    """The days on which either fact has lines, with repeats."""
+    return union_all(star.view(fact).contributions(["calendar_date"], {}) for fact in FACTS)
 
 
 def period_columns(*levels: str) -> dict[str, Column]:

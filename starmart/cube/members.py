@@ -11,7 +11,7 @@ from starmart.functions.parsing import fill_default
 from starmart.operators.conform import union_all
 from starmart.operators.numbering import assign_surrogate_keys
 from starmart.plans.dimensions import UNKNOWN
-from starmart.plans.star import Star
+from starmart.plans.views import FactView, Star, TableView
 from starmart.schema import DIMENSIONS, FACT_SALES, Dimension, Fact
 from starmart.session import checkpoint, small_table
 
@@ -39,8 +39,18 @@ class StarWithUnknowns:
         return with_unknown_member(self._star.members(dimension), dimension)
 
     def fact(self, fact: Fact) -> DataFrame:
-        keys = (dimension.foreign_key for dimension in fact.dimensions)
-        return self._star.fact(fact).withColumns({key: fill_default(key, UNKNOWN_KEY) for key in keys})
+        return _without_null_keys(self._star.fact(fact))
+
+    def view(self, fact: Fact) -> FactView:
+        def complete(table: TableView) -> TableView:
+            return TableView(self, _without_null_keys(table.rows), table.date_column)
+
+        return self._star.view(fact).each_table(complete)
+
+
+def _without_null_keys(rows: DataFrame) -> DataFrame:
+    keys = (dimension.foreign_key for dimension in DIMENSIONS)
+    return rows.withColumns({key: fill_default(key, UNKNOWN_KEY) for key in keys if key in rows.columns})
 
 
 def dimension_members(star: Star, dimensions: Iterable[Dimension] = DIMENSIONS) -> DataFrame:

@@ -2,28 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starmart.functions.aggregates import total
 from starmart.functions.dates import CALENDAR_ATTRIBUTES
 from starmart.functions.money import freight_tax_amounts
-from starmart.plans.views import DIMENSION_ATTRIBUTES
-from starmart.schema import FACT_PURCHASES, FACT_SALES, MONEY_TOTAL, TAX_TOTAL, Fact
+from starmart.plans.attributes import DIMENSION_ATTRIBUTES
+from starmart.plans.measures import LINES, QUANTITY, REVENUE, Measure, Measures, lines_where
+from starmart.schema import FACT_PURCHASES, FACT_SALES, TAX_TOTAL, Fact
 
 
 @dataclass(frozen=True, eq=False)
 class MeasureGroup:
-    """The additive measures of one fact, as aggregates over its lines.
+    """The additive measures of one fact.
 
     `line_count`, `quantity` and `unit_value` name the measures that play these parts in every group.
     """
 
     fact: Fact
-    measures: Mapping[str, Callable[[], Column]]
+    measures: Measures
     line_count: str
     quantity: str
     unit_value: str
@@ -55,26 +55,17 @@ class Calculation:
     formula: Callable[[str], Column]
 
 
-def _rate_total(rate: str) -> Column:
-    """The sum of rates that have four decimals. Adding whole ten-thousandths is exact in any order."""
-    return (total(F.rint(F.col(rate) * 10_000), "decimal(28,0)") * F.expr("0.0001")).cast(MONEY_TOTAL)
-
-
-def _as_double(measure: str) -> Column:
-    return F.col(measure).cast("double")
-
-
 SALES = MeasureGroup(
     FACT_SALES,
     {
-        "sales_lines": lambda: F.count("*"),
-        "sold_quantity": lambda: total("quantity", "bigint"),
-        "sum_unit_price": lambda: total("unit_price"),
-        "sum_discount": lambda: _rate_total("discount"),
-        "sum_tax_rate": lambda: _rate_total("tax_rate"),
-        "total_revenue": lambda: total("total_revenue"),
-        "freight_cost": lambda: total("freight_cost"),
-        "order_count": lambda: F.count("total_revenue"),
+        "sales_lines": LINES,
+        "sold_quantity": QUANTITY,
+        "sum_unit_price": Measure("unit_price"),
+        "sum_discount": Measure("discount", "double"),
+        "sum_tax_rate": Measure("tax_rate", "double"),
+        "total_revenue": REVENUE,
+        "freight_cost": Measure("freight_cost"),
+        "order_count": lines_where("total_revenue", F.isnotnull),
     },
     line_count="sales_lines",
     quantity="sold_quantity",
@@ -83,10 +74,10 @@ SALES = MeasureGroup(
 PURCHASES = MeasureGroup(
     FACT_PURCHASES,
     {
-        "purchase_lines": lambda: F.count("*"),
-        "purchased_quantity": lambda: total("quantity", "bigint"),
-        "sum_unit_cost": lambda: total("unit_cost"),
-        "total_purchase_cost": lambda: total("total_purchase_cost"),
+        "purchase_lines": LINES,
+        "purchased_quantity": QUANTITY,
+        "sum_unit_cost": Measure("unit_cost"),
+        "total_purchase_cost": Measure("total_purchase_cost"),
     },
     line_count="purchase_lines",
     quantity="purchased_quantity",
@@ -100,6 +91,4 @@ CALCULATIONS = {
     "freight_with_tax": Calculation(
         "freight_cost", lambda freight: freight_tax_amounts(freight, TAX_TOTAL)["freight_with_tax"]
     ),
-    "sum_discount": Calculation("sum_discount", _as_double),
-    "sum_tax_rate": Calculation("sum_tax_rate", _as_double),
 }

@@ -12,8 +12,7 @@ from starmart.cube.requests import LeafCellCube
 from starmart.errors import StarmartError
 from starmart.functions.aggregates import total
 from starmart.operators.conform import union_all
-from starmart.plans.star import Star
-from starmart.plans.views import FactView
+from starmart.plans.views import Star
 from starmart.quality.constraints import constraint_violations
 from starmart.schema import DIMENSIONS, FACTS
 from starmart.session import in_parallel
@@ -54,8 +53,7 @@ def check_keys(star: Star) -> None:
 
 def leaf_cells(star: Star, group: MeasureGroup) -> DataFrame:
     """All of a group's measures per day and combination of keys."""
-    measures = {name: measure() for name, measure in group.measures.items()}
-    return FactView.of(star, group.fact).totals([HIERARCHY["date"], *group.keys, "year"], measures)
+    return star.view(group.fact).totals([HIERARCHY["date"], *group.keys, "year"], group.measures)
 
 
 def leaf_cell_summary(cube: Snapshot) -> DataFrame:

@@ -17,9 +17,10 @@ from starmart.cube.calendar import HIERARCHY, period_columns
 from starmart.cube.members import StarWithUnknowns
 from starmart.cube.model import CALCULATIONS, MEASURE_GROUPS, MeasureGroup
 from starmart.errors import StarmartError
+from starmart.functions.aggregates import exact_sum
 from starmart.operators.conform import union_all
-from starmart.plans.star import Star
-from starmart.plans.views import FactView, sums_of
+from starmart.plans.measures import Measures, measures_in
+from starmart.plans.views import FactView, Star, TableView
 
 Levels = Sequence[Sequence[str]]
 Slices = Mapping[str, Sequence[object]]
@@ -69,7 +70,7 @@ class Cube:
         by = list(request.by)
         cells = union_all(self._totals(group, names, request) for group, names in wanted.items())
         dtypes = dict(cells.dtypes)
-        sums = [F.sum(name).cast(dtypes[name]).alias(name) for names in wanted.values() for name in names]
+        sums = [exact_sum(name, dtypes[name]).alias(name) for names in wanted.values() for name in names]
         if request.levels is not None:
             mask = F.grouping_id().cast("int").alias("all_mask")
             cells = cells.groupingSets(request.levels, *by).agg(mask, *sums)
@@ -106,9 +107,9 @@ class Cube:
             view = view.slice(attribute, values)
         return view.totals(request.by, aggregates)
 
-    def _ingredients(self, group: MeasureGroup, names: Sequence[str]) -> tuple[FactView, dict[str, Column]]:
-        """The rows that a group's cells are made of, and the aggregates that make the named measures."""
-        return FactView.of(self.star, group.fact), {name: group.measures[name]() for name in names}
+    def _ingredients(self, group: MeasureGroup, names: Sequence[str]) -> tuple[FactView, Measures]:
+        """The rows that a group's cells are made of, and how the named measures follow from them."""
+        return self.star.view(group.fact), {name: group.measures[name] for name in names}
 
 
 class LeafCellCube(Cube):
@@ -118,9 +119,9 @@ class LeafCellCube(Cube):
         super().__init__(dimensions)
         self._leaf_cells = leaf_cells
 
-    def _ingredients(self, group: MeasureGroup, names: Sequence[str]) -> tuple[FactView, dict[str, Column]]:
+    def _ingredients(self, group: MeasureGroup, names: Sequence[str]) -> tuple[FactView, Measures]:
         cells = self._leaf_cells[group]
-        return FactView(self.star, cells, HIERARCHY["date"]), dict(zip(names, sums_of(cells, names)))
+        return TableView(self.star, cells, HIERARCHY["date"]), measures_in(cells, names)
 
 
 def _finished(measure: str) -> Column | str:

@@ -3,21 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from typing import TypeVar
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.dashboard.measures import measures
 from starmart.functions.money import FREIGHT_TAX_THRESHOLD, is_high_freight
 from starmart.operators.conform import union_all
 from starmart.operators.numbering import assign_surrogate_keys
-from starmart.plans.views import FactView
+from starmart.plans.measures import add_up
+from starmart.plans.views import FactView, TableView
 from starmart.session import checkpoint, small_table
 
+View = TypeVar("View", bound=FactView)
+
 ALL_CATEGORIES = "All"
 DEFAULT_YEAR_COUNT = 3
 
 
-def filter_years(view: FactView, years: Sequence[int]) -> FactView:
+def filter_years(view: View, years: Sequence[int]) -> View:
     """Keep the given years; an empty list keeps everything. On a stored fact this prunes partitions."""
     return view.slice("year", years) if years else view
 
@@ -29,12 +34,12 @@ def filter_category(view: FactView, category: str) -> FactView:
 
 def filter_high_freight(view: FactView, threshold: float = FREIGHT_TAX_THRESHOLD) -> FactView:
     """Keep the lines whose freight is at or above the threshold."""
-    return view.over(view.rows.where(is_high_freight("freight_cost", threshold)))
+    return view.where("freight_cost", is_high_freight("freight_cost", threshold))
 
 
 def default_years(view: FactView, count: int = DEFAULT_YEAR_COUNT) -> list[int]:
     """The latest years that have any rows, consecutive or not, in ascending order."""
-    latest = view.select("year").distinct().orderBy(F.desc("year")).limit(count)
+    latest = view.contributions(["year"], {}).distinct().orderBy(F.desc("year")).limit(count)
     return sorted(row.year for row in latest.collect())
 
 
@@ -44,36 +49,46 @@ class Selection:
     `years=None` is the default choice: the latest three years with any sales, whatever the category.
     """
 
-    def __init__(
-        self, sales: FactView, years: Sequence[int] | None = None, category: str = ALL_CATEGORIES
-    ) -> None:
+    def __init__(self, sales: FactView, years: Sequence[int] | None = None, category: str = ALL_CATEGORIES) -> None:
         if years is None and category != ALL_CATEGORIES:
             years = default_years(sales)
         self._in_any_year = filter_category(sales, category)
         self._years = years
+        self._prepared: list[TableView] = []
 
     @property
     def lines(self) -> FactView:
         return self._chosen_years_of(self._in_any_year)
 
-    def totals(self, by: Sequence[str], measures: Mapping[str, Column]) -> DataFrame:
-        """Like `FactView.totals` over the selected lines.
+    def prepare(self, by: Sequence[str], figures: Sequence[str]) -> TableView:
+        """Compute totals now and keep them, so that later `totals` which follow from them read no lines.
 
-        While the default years are still unknown they are read off the totals per year, which saves a
-        second pass over the lines.
+        While the default years are still unknown they are read off these totals, which saves a pass.
         """
-        if self._years is not None:
-            return self.lines.totals(by, measures)
-        per_year = self._in_any_year.condense(["year", *by], measures)
-        return self._chosen_years_of(per_year.over(checkpoint(per_year.rows))).roll_up(by, list(measures))
-
-    def totals_by_each(self, groupings: Mapping[str, str], measures: Mapping[str, Column]) -> DataFrame:
-        """Totals for several groupings from one pass; see `FactView.roll_up_each`."""
-        lines = filter_years(self._in_any_year, self._years or ())
-        per_year = lines.condense_each(groupings.values(), measures)
-        return self._chosen_years_of(per_year).roll_up_each(groupings, [], list(measures))
-
-    def _chosen_years_of(self, view: FactView) -> FactView:
+        condensed = self._candidates().condense(["year", *by], measures(*figures))
+        prepared = self._chosen_years_of(TableView(condensed.star, checkpoint(condensed.rows), "calendar_date"))
+        self._prepared.append(prepared)
+        return prepared
+
+    def totals(self, by: Sequence[str], figures: Sequence[str]) -> DataFrame:
+        """The named measures of the selected lines, per combination of the attributes `by`."""
+        for prepared in self._prepared:
+            if all(map(prepared.knows, by)) and set(figures) <= set(prepared.rows.columns):
+                return prepared.roll_up(by, figures)
+        if self._years is None:
+            return self.prepare(by, figures).roll_up(by, figures)
+        return self.lines.totals(by, measures(*figures))
+
+    def totals_by_each(self, groupings: Mapping[str, str], figures: Sequence[str]) -> DataFrame:
+        """Totals per `grouping` and `member` for several groupings, from one pass; see `TableView.by_each`."""
+        per_year = self._candidates().condense_each(groupings.values(), ["year"], measures(*figures))
+        return add_up(self._chosen_years_of(per_year).by_each(groupings, figures), ["grouping", "member"], figures)
+
+    def _candidates(self) -> FactView:
+        """The selected lines, but of all years while the default ones are unknown."""
+        return filter_years(self._in_any_year, self._years or ())
+
+    def _chosen_years_of(self, view: View) -> View:
         if self._years is None:
             self._years = default_years(view)
         return filter_years(view, self._years)
@@ -81,7 +96,7 @@ class Selection:
 
 def filter_options(sales: FactView) -> DataFrame:
     """The years and categories on offer, each numbered from 1, with the default choice marked."""
-    occurring = checkpoint(sales.totals(["year", "category"], {"lines": F.count("*")}))
+    occurring = checkpoint(sales.totals(["year", "category"], measures("orders")))
     years = (
         occurring.select("year")
         .distinct()

@@ -5,32 +5,24 @@ The fact has no order id. So `orders` counts lines, and an order's freight count
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starmart.functions.aggregates import total
-from starmart.functions.money import FREIGHT_TAX_RATE, is_high_freight
+from starmart.functions.money import freight_tax, is_high_freight
 from starmart.functions.text import is_delivered
+from starmart.plans.measures import LINES, QUANTITY, REVENUE, Measure, lines_where
 from starmart.schema import TAX_TOTAL
 
-
-def _taxed_freight() -> Column:
-    return total(F.when(is_high_freight("freight_cost"), F.col("freight_cost")))
-
-
-_MEASURES: dict[str, Callable[[], Column]] = {
-    "revenue": lambda: total("total_revenue"),
-    "quantity_sold": lambda: total("quantity", "bigint"),
-    "orders": lambda: F.count("*"),
-    "delivered_orders": lambda: total(is_delivered("order_status"), "bigint"),
-    "high_freight_orders": lambda: F.count_if(is_high_freight("freight_cost")),
-    "freight_without_tax": _taxed_freight,
-    "freight_tax": lambda: (_taxed_freight() * F.lit(FREIGHT_TAX_RATE)).cast(TAX_TOTAL),
+_MEASURES = {
+    "revenue": REVENUE,
+    "quantity_sold": QUANTITY,
+    "orders": LINES,
+    "delivered_orders": Measure("order_status", "bigint", is_delivered),
+    "high_freight_orders": lines_where("freight_cost", is_high_freight),
+    "freight_without_tax": Measure("freight_cost", worth=lambda cost: F.when(is_high_freight(cost), F.col(cost))),
+    "freight_tax": Measure("freight_cost", TAX_TOTAL, freight_tax),
 }
 
 
-def measures(*names: str) -> dict[str, Column]:
-    """The named aggregates, in that order."""
-    return {name: _MEASURES[name]() for name in names}
+def measures(*names: str) -> dict[str, Measure]:
+    """The named measures, in that order."""
+    return {name: _MEASURES[name] for name in names}

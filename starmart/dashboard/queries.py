@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.dashboard import delivery, filters, freight, kpis, revenue
 from starmart.dashboard.filters import ALL_CATEGORIES, Selection
 from starmart.dashboard.refresh import Dashboard
-from starmart.plans.star import landed_star
-from starmart.plans.views import FactView, landed_sales
+from starmart.plans.star import landed_sales, landed_star
 from starmart.schema import FACT_PURCHASES, FACT_SALES
 from starmart.sources.store import open_store
 from starmart.warehouse.refresh import SALES_STAR, rebuild_tables
@@ -45,7 +44,7 @@ def filter_options(spark: SparkSession, landing: str) -> DataFrame:
 def data_summary(spark: SparkSession, landing: str, choices: kpis.Choices = SAMPLE_CHOICES) -> DataFrame:
     """Sales and purchase record counts and the range of order dates, under each choice of filters."""
     star = landed_star(spark, landing)
-    return kpis.data_summary(FactView.of(star, FACT_SALES), FactView.of(star, FACT_PURCHASES), choices)
+    return kpis.data_summary(star.view(FACT_SALES), star.view(FACT_PURCHASES), choices)
 
 
 def kpis_for_every_filter(spark: SparkSession, landing: str) -> DataFrame:

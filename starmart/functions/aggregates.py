@@ -7,10 +7,21 @@ from pyspark.sql import functions as F
 
 from starmart.schema import MONEY_TOTAL
 
+# The warehouse's only doubles are rates, which have four decimals.
+_STEPS_PER_UNIT = 10_000
+
+
+def exact_sum(value: Column | str, dtype: str = MONEY_TOTAL) -> Column:
+    """The sum of the non-null values, or null without any. It does not depend on the order of the rows."""
+    if dtype == "double":
+        rate = F.col(value) if isinstance(value, str) else value
+        return F.sum(F.rint(rate * _STEPS_PER_UNIT)) / _STEPS_PER_UNIT
+    return F.sum(value).cast(dtype)
+
 
 def total(value: Column | str, dtype: str = MONEY_TOTAL) -> Column:
     """The sum of the non-null values, or 0 without any."""
-    return F.coalesce(F.sum(value), F.lit(0)).cast(dtype)
+    return F.coalesce(exact_sum(value, dtype), F.lit(0))
 
 
 def ratio(numerator: Column, denominator: Column, scale: int = 1) -> Column:

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 # Field texts that stand for a missing value.
 NULL_MARKERS = ("", "NA", "N/A", "n/a", "NULL", "NaN")
 
-_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+_OPEN = r'"[^"]*+(?:""[^"]*+)*+'
+_QUOTED = f'{_OPEN}"'
 _PLAIN = r'(?!")[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+'
 _FIELD = f"(?:{_QUOTED}|{_PLAIN})"
 _LINE_END = r"\r?\n|\z"
@@ -31,6 +32,11 @@ def split_records(content: str) -> Column:
     END)""")
 
 
+def ends_inside_quotes(line: str) -> Column:
+    """Whether a line that begins a record ends in a quoted field, so that the record goes on in the next line."""
+    return F.expr(rf"""contains({line}, '"') AND {line} RLIKE r'\A(?:{_FIELD},)*+{_OPEN}\z'""")
+
+
 def _unquoted(field: str) -> str:
     return f"""if(startswith({field}, '"'), replace(substr({field}, 2, length({field}) - 2), '""', '"'), {field})"""
 

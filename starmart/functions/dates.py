@@ -2,35 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CALENDAR_ATTRIBUTES: dict[str, Callable[[Column], Column]] = {
-    "calendar_date": lambda day: day,
-    "year": F.year,
-    "month": F.month,
-    "month_name": lambda day: F.date_format(day, "MMMM"),
-    "month_year": lambda day: F.date_format(day, "MM/yyyy"),
-    "year_start": lambda day: F.trunc(day, "year"),
-    "quarter_start": lambda day: F.trunc(day, "quarter"),
-    "month_start": lambda day: F.trunc(day, "month"),
-    "day_of_year": F.dayofyear,
-    "day_of_quarter": lambda day: F.datediff(day, F.trunc(day, "quarter")) + 1,
-    "day_of_month": F.dayofmonth,
-    "month_of_year": F.month,
-    "month_of_quarter": lambda day: (F.month(day) - 1) % 3 + 1,
-    "quarter_of_year": F.quarter,
+MONTH_NAMES = "January February March April May June July August September October November December"
+
+# Each attribute as SQL over a date. Labels are not made with `date_format`, which is several times slower.
+CALENDAR_ATTRIBUTES = {
+    "calendar_date": "{day}",
+    "year": "year({day})",
+    "month": "month({day})",
+    "month_name": f"element_at(split('{MONTH_NAMES}', ' '), month({{day}}))",
+    "month_year": "concat(lpad(month({day}), 2, '0'), '/', year({day}))",
+    "year_start": "trunc({day}, 'year')",
+    "quarter_start": "trunc({day}, 'quarter')",
+    "month_start": "trunc({day}, 'month')",
+    "day_of_year": "dayofyear({day})",
+    "day_of_quarter": "datediff({day}, trunc({day}, 'quarter')) + 1",
+    "day_of_month": "dayofmonth({day})",
+    "month_of_year": "month({day})",
+    "month_of_quarter": "(month({day}) - 1) % 3 + 1",
+    "quarter_of_year": "quarter({day})",
 }
 
 
-def date_parts(
-    moment: Column, names: Iterable[str] = ("year", "month", "month_name", "month_year")
-) -> dict[str, Column]:
+def date_parts(moment: str, names: Iterable[str] = ("year", "month", "month_name", "month_year")) -> dict[str, Column]:
     """The named calendar attributes of `moment`, whose time of day is ignored."""
-    day = moment.cast("date")
-    return {name: CALENDAR_ATTRIBUTES[name](day) for name in names}
+    return {name: F.expr(CALENDAR_ATTRIBUTES[name].format(day=f"date({moment})")) for name in names}
 
 
 def month_number(day: Column | str) -> Column:

@@ -21,8 +21,8 @@ def line_revenue(price: str, quantity: str, discount: str) -> Column:
     would otherwise give up decimals to fit 38 digits and the result would be rounded twice. A net price
     too large for that overflows with every quantity but 0.
     """
-    net_price = f"try_cast({price} * (1 - coalesce({discount}, 0)) AS decimal(22,8))"
-    return F.expr(f"try_cast(if({quantity} = 0, {price}, {net_price}) * {quantity} AS {MONEY})")
+    net_price = f"try_cast({price} * (1 - {discount}) AS decimal(22,8))"
+    return F.expr(f"try_cast(if({discount} <> 0 AND {quantity} <> 0, {net_price}, {price}) * {quantity} AS {MONEY})")
 
 
 def purchase_cost(unit_cost: str, quantity: str) -> Column:

@@ -11,7 +11,7 @@ from starmart.learning.categories import predict_categories
 from starmart.learning.delivery import delivery_probabilities
 from starmart.learning.forecast import backtest_forecast
 from starmart.plans.feeds import SALES_A, order_headers
-from starmart.plans.views import landed_sales
+from starmart.plans.star import landed_sales
 from starmart.sources.landing import landing_sources
 from starmart.sources.layouts import A_PRODUCTS
 
@@ -21,7 +21,7 @@ HOLD_OUT_EVERY = 5
 
 def customer_segments(spark: SparkSession, landing: str) -> DataFrame:
     """Five customer segments learned from recency, frequency and revenue."""
-    return segments.customer_segments(landed_sales(spark, landing).rows)
+    return segments.customer_segments(landed_sales(spark, landing))
 
 
 def category_revenue_forecast(spark: SparkSession, landing: str) -> DataFrame:

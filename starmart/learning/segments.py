@@ -8,22 +8,24 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.aggregates import total
+from starmart.plans.measures import LINES, REVENUE, sums
+from starmart.plans.views import FactView
 from starmart.session import checkpoint
 
 FIGURES = ("recency_days", "line_count", "revenue")
 
 
-def customer_segments(sales: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
+def customer_segments(sales: FactView, segments: int = 5, seed: int = 1) -> DataFrame:
     """One row per customer with its three figures and a `segment` from 0, found by k-means.
 
     The figures are clustered as standardised logarithms, so that a few very large customers do not take
     all the segments for themselves.
     """
-    totals = sales.groupBy(F.col("customer_key").alias("customer_id")).agg(
-        F.max("order_date").cast("date").alias("last_day"),
-        F.count("*").alias("line_count"),
-        total("total_revenue").alias("revenue"),
+    measures = {"line_count": LINES, "revenue": REVENUE}
+    totals = (
+        sales.contributions(["customer_key", "calendar_date"], measures)
+        .groupBy(F.col("customer_key").alias("customer_id"))
+        .agg(F.max("calendar_date").alias("last_day"), *sums(measures))
     )
     # The starting centres are drawn by position, so the order is fixed to make runs repeatable.
     totals = checkpoint(totals.sortWithinPartitions("customer_id"))

@@ -1,72 +1,36 @@
-"""Find and repair foreign keys that point at no member.
-
-A key is an orphan if it is not null and no member has it. None of the joins is hinted: Spark broadcasts
-the members only while they measure small, and otherwise splits the partitions of hot keys.
-"""
+"""Find and repair orphans: foreign keys that are not null and that no member has."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.conform import union_all
-from starmart.operators.skew import splittable
-
-
-def _keys(members: DataFrame, primary_key: str, name: str) -> DataFrame:
-    return members.selectExpr(f"{primary_key} AS {name}")
+from starmart.operators.conform import drop_incomplete
+from starmart.operators.keysets import KeySet
 
 
-def orphan_keys(fact: DataFrame, foreign_key: str, members: DataFrame, primary_key: str) -> DataFrame:
-    """Each distinct orphan with its `line_count`. The fact is counted per key before it is joined."""
-    keyed = fact.where(f"{foreign_key} IS NOT NULL")
-    counts = keyed.groupBy(foreign_key).agg(F.count("*").alias("line_count"))
-    return counts.join(_keys(members, primary_key, foreign_key), foreign_key, "left_anti")
+def orphan_rows(fact: DataFrame, foreign_key: str, members: KeySet) -> DataFrame:
+    """The rows with an orphan."""
+    return members.drop(drop_incomplete(fact, [foreign_key]), foreign_key)
 
 
-def flag_orphans(
-    fact: DataFrame, foreign_key: str, members: DataFrame, primary_key: str, flag: str
-) -> DataFrame:
+def flag_orphans(fact: DataFrame, foreign_key: str, members: KeySet, flag: str) -> DataFrame:
     """Add a boolean column `flag` that marks the rows with an orphan."""
-    known = splittable(_keys(members, primary_key, "_member").distinct(), "_member")
-    matched = fact.join(known, F.expr(f"{foreign_key} = _member"), "left")
-    return matched.withColumn(flag, F.expr(f"{foreign_key} IS NOT NULL AND _member IS NULL")).drop("_member")
+    return members.flag(fact, foreign_key, flag).withColumn(flag, F.expr(f"{flag} IS FALSE"))
 
 
-def drop_orphans(
-    fact: DataFrame, foreign_key: str, members: DataFrame, primary_key: str, keep_null: bool = True
-) -> DataFrame:
+def drop_orphans(fact: DataFrame, foreign_key: str, members: KeySet, keep_null: bool = True) -> DataFrame:
     """Drop the rows with an orphan. Rows with a null key stay unless `keep_null` is false."""
     if keep_null:
-        flagged = flag_orphans(fact, foreign_key, members, primary_key, "_orphan")
-        return flagged.where("NOT _orphan").drop("_orphan")
-    return fact.join(_keys(members, primary_key, "_member"), F.expr(f"{foreign_key} = _member"), "left_semi")
+        return flag_orphans(fact, foreign_key, members, "_orphan").where("NOT _orphan").drop("_orphan")
+    return members.keep(fact, foreign_key)
 
 
 def placeholder_members(
-    members: DataFrame,
-    primary_key: str,
-    fact: DataFrame,
-    foreign_key: str,
-    template: Callable[[Column], Mapping[str, Column]],
+    orphaned: DataFrame, foreign_key: str, primary_key: str, template: Callable[[Column], Mapping[str, Column]]
 ) -> DataFrame:
-    """One new member per orphan. `template` gives the member's other columns from its key."""
-    key = F.col(foreign_key)
-    values = (value.alias(name) for name, value in template(key).items())
-    return orphan_keys(fact, foreign_key, members, primary_key).select(key.alias(primary_key), *values)
-
-
-def stack_foreign_keys(fact: DataFrame, foreign_keys: Sequence[str], *carried: str) -> DataFrame:
-    """One row per fact row and foreign key, as `key_column` and `key_value`, to check all in one pass."""
-    pairs = ", ".join(f"'{name}', {name}" for name in foreign_keys)
-    return fact.selectExpr(f"stack({len(foreign_keys)}, {pairs}) AS (key_column, key_value)", *carried)
-
-
-def stack_member_keys(members: Mapping[str, DataFrame]) -> DataFrame:
-    """The counterpart of `stack_foreign_keys`: for each foreign key, the first column of its members."""
-    return union_all(
-        keys.selectExpr(f"'{name}' AS key_column", f"{keys.columns[0]} AS key_value")
-        for name, keys in members.items()
-    )
+    """One new member per distinct key of the `orphaned` rows. `template` gives its other columns from the key."""
+    values = (value.alias(name) for name, value in template(F.col(primary_key)).items())
+    return orphaned.selectExpr(f"{foreign_key} AS {primary_key}").distinct().select(primary_key, *values)

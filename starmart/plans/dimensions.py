@@ -6,13 +6,15 @@ across the systems: a firm that both know stays two members.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.conform import drop_incomplete, lookup_label, union_all, union_with_key_offset
-from starmart.operators.integrity import placeholder_members
+from starmart.operators.conform import drop_incomplete, lookup_label, union_with_key_offset
+from starmart.operators.keysets import KeySet, key_ranges
 from starmart.operators.ranking import first_per_key
 from starmart.schema import DIM_CUSTOMER, DIM_EMPLOYEE, DIM_PRODUCT, DIM_SUPPLIER, DIMENSIONS, Dimension
 from starmart.sources import layouts
@@ -21,9 +23,6 @@ from starmart.sources.exports import Sources
 KEY_GAP = 1000
 UNKNOWN = "Unknown"
 
-# By the role of each dimension, the number that is added to B's ids.
-KeyOffsets = Mapping[str, int]
-
 MEMBER_EXPORTS = {
     DIM_PRODUCT: (layouts.A_PRODUCTS, layouts.B_PRODUCTS),
     DIM_CUSTOMER: (layouts.A_CUSTOMERS, layouts.B_CUSTOMERS),
@@ -32,28 +31,34 @@ MEMBER_EXPORTS = {
 }
 
 
-def key_offsets(
-    sources: Sources, dimensions: Iterable[Dimension] = DIMENSIONS, gap: int = KEY_GAP
-) -> KeyOffsets:
-    """A's largest id plus `gap` for each dimension, or 0 where A has no members.
+@dataclass(frozen=True)
+class MemberKeys:
+    """Per dimension, the offset that is added to B's ids and the set `of` the keys that have a member."""
+
+    offsets: Mapping[Dimension, int]
+    of: Callable[[Dimension], KeySet]
+
 
-    The numbers are fetched once, so that later plans hold constants instead of joins to a maximum.
+def listed_keys(sources: Sources, gap: int = KEY_GAP) -> MemberKeys:
+    """The keys of the members that `sources` list. An offset is A's largest id plus `gap`, or 0 if A has none.
+
+    The ids are measured once, so that later plans hold constants instead of joins to a maximum.
     """
-    keys = {dimension.role: dimension for dimension in dimensions}
-    ids = union_all(sources.read(MEMBER_EXPORTS[dimension][0], dimension.key) for dimension in keys.values())
-    offsets = (f"coalesce(max({dimension.key}) + {gap:d}, 0) AS {role}" for role, dimension in keys.items())
-    return ids.selectExpr(*offsets).collect()[0].asDict()
+    ids = {export: sources.read(export, each.key) for each in DIMENSIONS for export in MEMBER_EXPORTS[each]}
+    ranges = key_ranges(ids)
+    of_a = {each: ranges[MEMBER_EXPORTS[each][0]] for each in DIMENSIONS}
+    offsets = {each: found.highest + gap if found.count else 0 for each, found in of_a.items()}
 
+    @cache
+    def key_set(dimension: Dimension) -> KeySet:
+        a, b = MEMBER_EXPORTS[dimension]
+        keys = union_with_key_offset(ids[a], ids[b], dimension.key, offsets[dimension])
+        return KeySet(keys, [ranges[a], ranges[b]])
 
-def member_keys(sources: Sources, dimension: Dimension, offsets: KeyOffsets) -> DataFrame:
-    """Just the keys of `merged_dimension`, possibly with repeats and nulls. They need no shuffle."""
-    from_a, from_b = (sources.read(export, dimension.key) for export in MEMBER_EXPORTS[dimension])
-    return union_with_key_offset(from_a, from_b, dimension.key, offsets[dimension.role])
+    return MemberKeys(offsets, key_set)
 
 
-def merged_dimension(
-    sources: Sources, dimension: Dimension, offsets: KeyOffsets, columns: Sequence[str] = ()
-) -> DataFrame:
+def merged_dimension(sources: Sources, dimension: Dimension, offset: int, columns: Sequence[str] = ()) -> DataFrame:
     """The members from both systems, with the given fields or else the dimension's columns.
 
     Rows without a readable id are dropped.
@@ -61,7 +66,7 @@ def merged_dimension(
     names = list(columns) or dimension.column_names
     from_a = sources.read(MEMBER_EXPORTS[dimension][0], *names)
     from_b = members_of_b(sources, dimension, names)
-    merged = union_with_key_offset(from_a, from_b, dimension.key, offsets[dimension.role])
+    merged = union_with_key_offset(from_a, from_b, dimension.key, offset)
     return drop_incomplete(merged, [dimension.key])
 
 
@@ -93,10 +98,3 @@ def placeholder_employee(key: Column) -> dict[str, Column]:
     unknown = F.lit(UNKNOWN)
     last_name = F.concat(F.lit("ID_"), key.cast("string"))
     return {"company": unknown, "first_name": unknown, "last_name": last_name, "job_title": unknown}
-
-
-def placeholder_employees(employees: DataFrame, lines: DataFrame) -> DataFrame:
-    """One placeholder for each employee of `lines` who is not among `employees`."""
-    return placeholder_members(
-        employees, DIM_EMPLOYEE.key, lines, DIM_EMPLOYEE.foreign_key, placeholder_employee
-    )

@@ -25,10 +25,13 @@ NO_CREATOR = 0
 
 @dataclass(frozen=True)
 class Feed:
+    """`repeats_headers` says that the system exports some headers more than once, which repeats their lines."""
+
     name: str
     fact: Fact
     headers: Export
     details: Export
+    repeats_headers: bool = False
 
     @property
     def system(self) -> str:
@@ -36,7 +39,7 @@ class Feed:
 
 
 SALES_A = Feed("sales_a", FACT_SALES, layouts.A_ORDERS, layouts.A_ORDER_DETAILS)
-SALES_B = Feed("sales_b", FACT_SALES, layouts.B_ORDERS, layouts.B_ORDER_DETAILS)
+SALES_B = Feed("sales_b", FACT_SALES, layouts.B_ORDERS, layouts.B_ORDER_DETAILS, repeats_headers=True)
 PURCHASES = Feed("purchases", FACT_PURCHASES, layouts.A_PURCHASE_ORDERS, layouts.A_PURCHASE_DETAILS)
 FEEDS = (SALES_A, SALES_B, PURCHASES)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans import views
+from starmart.plans import flat
 from starmart.plans.feeds import PURCHASES, SALES_A, SALES_B
 from starmart.plans.star import landed_star
 
@@ -26,9 +26,9 @@ def purchase_lines(spark: SparkSession, landing: str) -> DataFrame:
 
 def sales_view(spark: SparkSession, landing: str) -> DataFrame:
     """Every sales line with the names, calendar, delivery and freight tax columns that reports use."""
-    return views.sales_view(landed_star(spark, landing))
+    return flat.sales_view(landed_star(spark, landing))
 
 
 def purchases_view(spark: SparkSession, landing: str) -> DataFrame:
     """Every purchase line with its supplier, product, employee and calendar columns."""
-    return views.purchases_view(landed_star(spark, landing))
+    return flat.purchases_view(landed_star(spark, landing))

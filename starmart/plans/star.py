@@ -4,61 +4,44 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from functools import cached_property
-from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.conform import drop_incomplete, evaluated_once, join_lines_to_headers, shift_keys, union_all
-from starmart.operators.integrity import drop_orphans
-from starmart.operators.skew import splittable
-from starmart.plans import dimensions
-from starmart.plans.dimensions import KeyOffsets
+from starmart.operators.integrity import drop_orphans, orphan_rows, placeholder_members
+from starmart.operators.keysets import KeySet
+from starmart.plans.dimensions import MemberKeys, listed_keys, merged_dimension, placeholder_employee
+from starmart.plans.feed_view import FeedTables, FeedView
 from starmart.plans.feeds import FEEDS, Feed, feeds_of, order_details, order_headers
-from starmart.schema import DIM_EMPLOYEE, DIM_PRODUCT, Dimension, Fact
+from starmart.plans.views import TableView
+from starmart.schema import DIM_EMPLOYEE, DIM_PRODUCT, FACT_SALES, Dimension, Fact
 from starmart.sources.exports import Sources
 from starmart.sources.landing import landing_sources
 
 
-class Star(Protocol):
-    """What reports need of a star schema, whether it is planned over exports or stored."""
-
-    def dimension(self, dimension: Dimension) -> DataFrame:
-        """The whole dimension."""
-
-    def members(self, dimension: Dimension) -> DataFrame:
-        """The dimension for looking up keys. It may lack the placeholders, which follow from their key."""
-
-    def fact(self, fact: Fact) -> DataFrame:
-        """The fact's rows. They may lack the surrogate key."""
-
-
 class StarPlan:
     """The warehouse that `sources` give, and the steps on the way to it.
 
-    `offsets` fixes how far B's keys are moved; by default that follows from A's members.
+    Lines are conformed against `keys`; by default these are the keys of the members that `sources` list.
     """
 
-    def __init__(self, sources: Sources, offsets: KeyOffsets | None = None) -> None:
+    def __init__(self, sources: Sources, keys: MemberKeys | None = None) -> None:
         self.sources = sources
         self.spark = sources.spark
-        self._given_offsets = offsets
-        self._keys: dict[Dimension, DataFrame] = {}
+        self._given_keys = keys
+        self._members: dict[Dimension, DataFrame] = {}
         self._headers: dict[Feed, DataFrame] = {}
 
     @cached_property
-    def offsets(self) -> KeyOffsets:
-        return self._given_offsets or dimensions.key_offsets(self.sources)
-
-    def member_keys(self, dimension: Dimension) -> DataFrame:
-        """The keys against which order lines are checked."""
-        if dimension not in self._keys:
-            self._keys[dimension] = dimensions.member_keys(self.sources, dimension, self.offsets)
-        return self._keys[dimension]
+    def keys(self) -> MemberKeys:
+        return self._given_keys or listed_keys(self.sources)
 
     def members(self, dimension: Dimension) -> DataFrame:
         """The members that the two systems list."""
-        return dimensions.merged_dimension(self.sources, dimension, self.offsets)
+        if dimension not in self._members:
+            self._members[dimension] = merged_dimension(self.sources, dimension, self.keys.offsets[dimension])
+        return self._members[dimension]
 
     def dimension(self, dimension: Dimension) -> DataFrame:
         """The members, plus a placeholder for every unlisted employee of any line, even a rejected one."""
@@ -67,18 +50,20 @@ class StarPlan:
 
     def placeholders(self, feeds: Iterable[Feed]) -> DataFrame:
         """A member for each unlisted employee of the feeds' orders. An order without lines names nobody."""
+        key = DIM_EMPLOYEE.foreign_key
 
-        def named_by(feed: Feed) -> DataFrame:
-            with_lines = splittable(self.sources.read(feed.details, "order_id").distinct(), "order_id")
-            return join_lines_to_headers(with_lines, self.headers(feed), "order_id").selectExpr("employee_key")
+        def orphaned(feed: Feed) -> DataFrame:
+            orders = evaluated_once(self.headers(feed).select("order_id", key), key)
+            with_lines = KeySet(self.sources.read(feed.details, "order_id"))
+            return with_lines.keep(orphan_rows(orders, key, self.keys.of(DIM_EMPLOYEE)), "order_id")
 
-        return dimensions.placeholder_employees(self.member_keys(DIM_EMPLOYEE), union_all(map(named_by, feeds)))
+        return placeholder_members(union_all(map(orphaned, feeds)), key, DIM_EMPLOYEE.key, placeholder_employee)
 
     def with_warehouse_keys(self, frame: DataFrame, feed: Feed) -> DataFrame:
         """Move the foreign keys of B's rows by the same offsets as B's members."""
         if feed.system == "A":
             return frame
-        return shift_keys(frame, {each.foreign_key: self.offsets[each.role] for each in feed.fact.dimensions})
+        return shift_keys(frame, {each.foreign_key: self.keys.offsets[each] for each in feed.fact.dimensions})
 
     def headers(self, feed: Feed) -> DataFrame:
         if feed not in self._headers:
@@ -90,41 +75,41 @@ class StarPlan:
 
     def lines(self, feed: Feed) -> DataFrame:
         """Every line that has a header, before any repair: `order_id` and the fact's columns."""
-        return _joined(self.details(feed), self.headers(feed), feed)
-
-    def kept_lines(self, feed: Feed) -> DataFrame:
-        """The lines that reach the fact: those with a date, a known party and a known product.
-
-        Date and party are checked on the headers, where there are fewer rows to check.
-        """
-        date, party = feed.fact.date_column, feed.fact.party
-        parsed = evaluated_once(self.headers(feed), date, party.foreign_key)
-        headers = self._with_known(party, drop_incomplete(parsed, [date]))
-        return _joined(self._with_known(DIM_PRODUCT, self.details(feed)), headers, feed)
+        joined = join_lines_to_headers(self.details(feed), self.headers(feed), "order_id")
+        return joined.selectExpr("order_id", *feed.fact.value_names)
 
     def unrepaired(self, fact: Fact) -> DataFrame:
         """The lines of all the fact's feeds, before any repair."""
         return union_all(self.lines(feed) for feed in feeds_of(fact))
 
-    def fact_by_order(self, fact: Fact) -> DataFrame:
-        """The fact's rows with the `source_system` and `order_id` that the stored fact does not keep."""
-        return union_all(
-            self.kept_lines(feed).withColumn("source_system", F.lit(feed.system)) for feed in feeds_of(fact)
-        )
+    def view(self, fact: Fact) -> FeedView:
+        """The lines that reach the fact, as yet apart from their headers."""
+        return FeedView(map(self.repaired, feeds_of(fact)))
 
     def fact(self, fact: Fact) -> DataFrame:
         """The fact's rows, not yet numbered. Repeated lines stay, and so do null and unlisted employees."""
-        return union_all(self.kept_lines(feed) for feed in feeds_of(fact)).drop("order_id")
-
-    def _with_known(self, dimension: Dimension, rows: DataFrame) -> DataFrame:
-        keys = self.member_keys(dimension)
-        return drop_orphans(rows, dimension.foreign_key, keys, dimension.key, keep_null=False)
+        return self.view(fact).select(*fact.value_names)
 
+    def repaired(self, feed: Feed) -> FeedTables:
+        """A feed's details that have a known product, and its headers that have a date and a known party."""
+        date, party = feed.fact.date_column, feed.fact.party
+        parsed = evaluated_once(self.headers(feed), date, party.foreign_key)
+        headers = self._with_known(party, drop_incomplete(parsed, [date]))
+        return FeedTables(
+            feed,
+            details=TableView(self, self._with_known(DIM_PRODUCT, self.details(feed)), date),
+            headers=TableView(self, headers.withColumn("source_system", F.lit(feed.system)), date),
+        )
 
-def _joined(details: DataFrame, headers: DataFrame, feed: Feed) -> DataFrame:
-    return join_lines_to_headers(details, headers, "order_id").selectExpr("order_id", *feed.fact.value_names)
+    def _with_known(self, dimension: Dimension, rows: DataFrame) -> DataFrame:
+        return drop_orphans(rows, dimension.foreign_key, self.keys.of(dimension), keep_null=False)
 
 
 def landed_star(spark: SparkSession, landing_folder: str) -> StarPlan:
     """The plan over the Parquet landing tables in a folder."""
     return StarPlan(landing_sources(spark, landing_folder))
+
+
+def landed_sales(spark: SparkSession, landing_folder: str) -> FeedView:
+    """All sales lines that the landing tables in a folder give."""
+    return landed_star(spark, landing_folder).view(FACT_SALES)

@@ -1,97 +1,80 @@
 """A fact seen through its dimensions and the calendar, joined only as far as a question needs.
 
 Spark cannot know that dimension keys are unique, so it would run every join of a fully joined view for
-every report. `FactView` joins a dimension only when one of its attributes is named, and where it pays, only
+every report. A `FactView` joins a dimension only when one of its attributes is named, and where it pays, only
 after the fact has been added up per key. A hot customer or product is then a few rows, not a skewed join.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Collection, Iterable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from dataclasses import dataclass
+from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.aggregates import total
 from starmart.functions.dates import CALENDAR_ATTRIBUTES, date_parts
 from starmart.functions.money import freight_tax_amounts
-from starmart.functions.text import delivery_status, full_name
+from starmart.functions.text import delivery_status
 from starmart.operators.conform import union_all
-from starmart.operators.numbering import assign_surrogate_keys
-from starmart.plans.dimensions import placeholder_employee
-from starmart.plans.star import Star, landed_star
-from starmart.schema import (
-    DIM_CUSTOMER,
-    DIM_EMPLOYEE,
-    DIM_PRODUCT,
-    DIM_SUPPLIER,
-    FACT_PURCHASES,
-    FACT_SALES,
-    Dimension,
-    Fact,
-)
+from starmart.plans.attributes import DIMENSION_OF, dimensions_of, look_up
+from starmart.plans.measures import Measures, add_up, sums
+from starmart.schema import Dimension, Fact
 from starmart.session import checkpoint
 
+# Attributes that follow from one column of a fact: that column, and the function that gives them.
+_DERIVED = {
+    "is_delivered": ("order_status", delivery_status),
+    "delivery_status": ("order_status", delivery_status),
+    "freight_tax": ("freight_cost", freight_tax_amounts),
+    "freight_with_tax": ("freight_cost", freight_tax_amounts),
+}
 
-def _person(role: str) -> dict[str, str]:
-    return {f"{role}_{column}": column for column in ("company", "first_name", "last_name", "name")}
 
+class Star(Protocol):
+    """What reports need of a star schema, whether it is planned over exports or stored."""
 
-def _firm(role: str) -> dict[str, str]:
-    return {**_person(role), f"{role}_city": "city", f"{role}_country": "country_region"}
+    def dimension(self, dimension: Dimension) -> DataFrame:
+        """The whole dimension."""
 
+    def members(self, dimension: Dimension) -> DataFrame:
+        """The dimension for looking up keys. It may lack the placeholders, which follow from their key."""
 
-# Each dimension's attributes: their names in views, and the columns behind them. `name` is the full name.
-DIMENSION_ATTRIBUTES: dict[Dimension, dict[str, str]] = {
-    DIM_PRODUCT: {column: column for column in DIM_PRODUCT.value_names},
-    DIM_CUSTOMER: _firm("customer"),
-    DIM_SUPPLIER: _firm("supplier"),
-    DIM_EMPLOYEE: {**_person("employee"), "job_title": "job_title"},
-}
-DIMENSION_OF = {name: dimension for dimension, names in DIMENSION_ATTRIBUTES.items() for name in names}
+    def fact(self, fact: Fact) -> DataFrame:
+        """The fact's rows. They may lack the surrogate key."""
 
-SALES_VIEW_COLUMNS = (
-    "sales_key order_date customer_company customer_name customer_city customer_country product_name "
-    "category employee_name quantity unit_price discount total_revenue freight_cost tax_rate order_status "
-    "year month month_name month_year is_delivered delivery_status freight_tax freight_with_tax"
-).split()
-PURCHASES_VIEW_COLUMNS = (
-    "purchase_key creation_date supplier_company supplier_country product_name category employee_name "
-    "quantity unit_cost total_purchase_cost year month month_name"
-).split()
+    def view(self, fact: Fact) -> FactView:
+        """The fact, ready to be sliced and added up by any attribute."""
 
 
-@dataclass(frozen=True)
-class FactView:
-    """Rows that carry foreign keys into `star` and are dated by `date_column`."""
+class FactView(ABC):
+    """`rows` that carry foreign keys into `star` and are dated by `date_column`."""
 
     star: Star
     rows: DataFrame
     date_column: str
 
-    @classmethod
-    def of(cls, star: Star, fact: Fact) -> FactView:
-        return cls(star, star.fact(fact), fact.date_column)
-
-    def over(self, rows: DataFrame) -> FactView:
-        """The same dimensions around other rows."""
-        return replace(self, rows=rows)
-
+    @abstractmethod
     def with_attributes(self, *names: str) -> DataFrame:
         """The rows with at least the named dimension, calendar, delivery and freight tax attributes."""
-        rows = self.rows
-        present = set(rows.columns)
-        missing = [name for name in names if name not in present]
-        for dimension in _dimensions_of(missing):
-            rows = _look_up(rows, dimension, self.star.members(dimension))
-        derived = date_parts(F.col(self.date_column), [n for n in missing if n in CALENDAR_ATTRIBUTES])
-        if {"is_delivered", "delivery_status"}.intersection(missing):
-            derived |= delivery_status("order_status")
-        if {"freight_tax", "freight_with_tax"}.intersection(missing):
-            derived |= freight_tax_amounts("freight_cost")
-        return rows.withColumns(derived) if derived else rows
+
+    @abstractmethod
+    def contributions(self, grain: Sequence[str], measures: Measures) -> DataFrame:
+        """Rows of the attributes `grain` and one column per measure, which add up to the measures' totals."""
+
+    @abstractmethod
+    def where(self, attribute: str, condition: Column, few: bool = False) -> FactView:
+        """Keep the rows that meet a condition on one attribute. `few` says that hardly any will."""
+
+    @abstractmethod
+    def each_table(self, change: Callable[[TableView], TableView]) -> FactView:
+        """Apply a row-by-row change to every table that the view is made of."""
+
+    def over(self, rows: DataFrame) -> TableView:
+        """The same dimensions around other rows."""
+        return TableView(self.star, rows, self.date_column)
 
     def select(self, *names: str) -> DataFrame:
         return self.with_attributes(*names).selectExpr(*names)
@@ -102,111 +85,93 @@ class FactView:
         condition = F.col(attribute).isin([value for value in wanted if value is not None])
         if None in wanted:
             condition |= F.isnull(attribute)
-        return self.over(self.with_attributes(attribute).where(condition))
+        return self.where(attribute, condition)
 
-    def totals(self, by: Sequence[str], measures: Mapping[str, Column]) -> DataFrame:
-        """The aggregates `measures`, which must be sums or counts, per combination of the attributes `by`."""
+    def totals(self, by: Sequence[str], measures: Measures) -> DataFrame:
+        """The measures per combination of the attributes `by` that has rows."""
         return self.condense(by, measures).roll_up(by, list(measures))
 
-    def condense(self, by: Sequence[str], measures: Mapping[str, Column]) -> FactView:
+    def condense(self, by: Sequence[str], measures: Measures) -> TableView:
         """The first half of `totals`: aggregate as far as is possible before the remaining joins.
 
         Keys stand in for their dimension's attributes if they are grouped by anyway, or if just one
         dimension is involved. Combinations of several keys are nearly as many as the lines, so adding up
         by them first would only cost a shuffle.
         """
-        present = set(self.rows.columns)
-        key_of = {name: DIMENSION_OF[name].foreign_key for name in by if name in DIMENSION_OF.keys() - present}
+        key_of = {name: DIMENSION_OF[name].foreign_key for name in by if name in DIMENSION_OF}
         keys = {*key_of.values(), *(name for name in by if name.endswith("_key"))}
         stand_in = {name: key for name, key in key_of.items() if len(keys) == 1 or key in by}
         grain = list(dict.fromkeys(stand_in.get(name, name) for name in by))
-        aggregates = [measure.alias(name) for name, measure in measures.items()]
-        return self.over(self.with_attributes(*grain).groupBy(*grain).agg(*aggregates))
+        return self.over(self.contributions(grain, measures).groupBy(*grain).agg(*sums(measures)))
 
-    def roll_up(self, by: Sequence[str], measures: Sequence[str]) -> DataFrame:
-        """The second half of `totals`: add up condensed rows per combination of the attributes `by`."""
-        if set(self.rows.columns) <= {*by, *measures}:
-            return self.select(*by, *measures)
-        return add_up(self.with_attributes(*by), by, measures)
+    def condense_each(self, attributes: Collection[str], within: Sequence[str], measures: Measures) -> TableView:
+        """Totals by each of `attributes` in turn, within calendar periods, from one pass and computed right away.
 
-    def condense_each(self, attributes: Collection[str], measures: Mapping[str, Column]) -> FactView:
-        """Yearly totals per key of each attribute's dimension, from one pass and computed right away."""
-        keys = [dimension.foreign_key for dimension in _dimensions_of(attributes)]
-        grains = [["year", key] for key in keys] + ([["year"]] if "year" in attributes else [])
-        per_key = self.with_attributes("year").groupingSets(grains, "year", *keys)
-        kept_key = F.coalesce(*(F.when(F.grouping(key) == 0, key) for key in keys), F.lit("none"))
-        aggregates = [measure.alias(name) for name, measure in measures.items()]
-        return self.over(checkpoint(per_key.agg(kept_key.alias("_kept_key"), *aggregates)))
-
-    def roll_up_each(self, groupings: Mapping[str, str], by: Sequence[str], measures: Sequence[str]) -> DataFrame:
-        """Several groupings of the rows from `condense_each`, stacked.
-
-        `groupings` maps a label to a dimension attribute or `year`. The result has the label as `grouping`,
-        the attribute's non-null values as the text column `member`, and then `by` and the measures.
+        An attribute must belong to a dimension, whose key stands in for it, or be among `within`.
         """
+        keys = [dimension.foreign_key for dimension in dimensions_of(attributes)]
+        grains = [[*within, key] for key in keys] + ([within] if set(within) & set(attributes) else [])
+        per_key = self.contributions([*within, *keys], measures).groupingSets(grains, *within, *keys)
+        kept_key = F.coalesce(*(F.when(F.grouping(key) == 0, key) for key in keys), F.lit("none"))
+        return self.over(checkpoint(per_key.agg(kept_key.alias("_kept_key"), *sums(measures))))
 
-        def members(label: str, attribute: str) -> DataFrame:
-            key = DIMENSION_OF[attribute].foreign_key if attribute in DIMENSION_OF else "none"
-            named = self.over(self.rows.where(f"_kept_key = '{key}'")).with_attributes(attribute)
-            member = F.col(attribute).cast("string").alias("member")
-            return named.select(F.lit(label).alias("grouping"), member, *by, *measures)
-
-        stacked = union_all(members(label, attribute) for label, attribute in groupings.items())
-        return add_up(stacked.where("member IS NOT NULL"), ["grouping", "member", *by], measures)
-
-
-def landed_sales(spark: SparkSession, landing_folder: str) -> FactView:
-    """All sales lines that the landing tables in a folder give."""
-    return FactView.of(landed_star(spark, landing_folder), FACT_SALES)
-
-
-def sums_of(frame: DataFrame, measures: Sequence[str]) -> list[Column]:
-    """Aggregates that add up the named totals of `frame` again, keeping their names and types."""
-    dtypes = dict(frame.dtypes)
-    return [total(name, dtypes[name]).alias(name) for name in measures]
 
+@dataclass(frozen=True)
+class TableView(FactView):
+    """A view of one table: a stored fact, or totals that still have their keys."""
 
-def add_up(frame: DataFrame, by: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """Totals at a coarser grain, from totals at a finer one."""
-    return frame.groupBy(*by).agg(*sums_of(frame, measures))
+    star: Star
+    rows: DataFrame
+    date_column: str
 
+    def knows(self, attribute: str) -> bool:
+        """Whether the rows have the attribute, or the column from which it follows."""
+        if attribute in DIMENSION_OF:
+            source = DIMENSION_OF[attribute].foreign_key
+        elif attribute in _DERIVED:
+            source = _DERIVED[attribute][0]
+        else:
+            source = self.date_column if attribute in CALENDAR_ATTRIBUTES else attribute
+        return not {attribute, source}.isdisjoint(self.rows.columns)
 
-def sales_view(star: Star, newest_first: bool = False) -> DataFrame:
-    """Every sales line with its customer, product, employee, calendar, delivery and freight tax columns."""
-    return _full_view(star, FACT_SALES, SALES_VIEW_COLUMNS, newest_first)
+    def with_attributes(self, *names: str) -> DataFrame:
+        rows = self.rows
+        missing = [name for name in names if name not in rows.columns]
+        for dimension in dimensions_of(missing):
+            rows = look_up(rows, dimension, self.star.members(dimension))
+        derived = date_parts(self.date_column, [name for name in missing if name in CALENDAR_ATTRIBUTES])
+        for source, derive in dict.fromkeys(_DERIVED[name] for name in missing if name in _DERIVED):
+            derived |= derive(source)
+        return rows.withColumns(derived) if derived else rows
 
+    def contributions(self, grain: Sequence[str], measures: Measures) -> DataFrame:
+        worths = (measure.worth(measure.column).alias(name) for name, measure in measures.items())
+        return self.with_attributes(*grain).select(*grain, *worths)
 
-def purchases_view(star: Star, newest_first: bool = False) -> DataFrame:
-    """Every purchase line with its supplier, product, employee and calendar columns."""
-    return _full_view(star, FACT_PURCHASES, PURCHASES_VIEW_COLUMNS, newest_first)
+    def where(self, attribute: str, condition: Column, few: bool = False) -> TableView:
+        return self.over(self.with_attributes(attribute).where(condition))
 
+    def each_table(self, change: Callable[[TableView], TableView]) -> TableView:
+        return change(self)
 
-def _full_view(star: Star, fact: Fact, columns: Sequence[str], newest_first: bool) -> DataFrame:
-    view = FactView.of(star, fact)
-    if fact.key not in view.rows.columns:
-        view = view.over(assign_surrogate_keys(view.rows, fact.key))
-    rows = view.select(*columns)
-    return rows.orderBy(F.desc(fact.date_column), fact.key) if newest_first else rows
+    def roll_up(self, by: Sequence[str], measures: Sequence[str]) -> DataFrame:
+        """The second half of `totals`: add up condensed rows per combination of the attributes `by`."""
+        if set(self.rows.columns) <= {*by, *measures}:
+            return self.select(*by, *measures)
+        return add_up(self.with_attributes(*by), by, measures)
 
+    def by_each(self, groupings: Mapping[str, str], columns: Sequence[str]) -> DataFrame:
+        """The `columns` of the rows from `condense_each`, ready to be added up by `grouping` and `member`.
 
-def _dimensions_of(attributes: Iterable[str]) -> list[Dimension]:
-    """Those with the fewest attributes come first, which keeps rows narrow through the earlier joins."""
-    asked = Counter(DIMENSION_OF[name] for name in attributes if name in DIMENSION_OF)
-    return sorted(asked, key=asked.get)
+        `groupings` maps a label to one of the condensed attributes. The label is the `grouping`, and the
+        attribute's value as text is the `member`. Rows in which it is null are left out.
+        """
 
+        def members(label: str, attribute: str) -> DataFrame:
+            key = DIMENSION_OF[attribute].foreign_key if attribute in DIMENSION_OF else "none"
+            named = self.over(self.rows.where(f"_kept_key = '{key}'")).with_attributes(attribute)
+            member = F.col(attribute).cast("string").alias("member")
+            return named.select(F.lit(label).alias("grouping"), member, *columns)
 
-def _look_up(rows: DataFrame, dimension: Dimension, members: DataFrame) -> DataFrame:
-    """Add all of a dimension's attributes; Spark prunes those that nobody reads."""
-    names = {column: name for name, column in DIMENSION_ATTRIBUTES[dimension].items()}
-    attributes = (f"{column} AS {names[column]}" for column in dimension.value_names)
-    renamed = members.selectExpr(f"{dimension.key} AS _member", *attributes)
-    rows = rows.join(renamed, F.expr(f"{dimension.foreign_key} = _member"), "left")
-    if dimension is DIM_EMPLOYEE:
-        unlisted = F.expr(f"_member IS NULL AND {dimension.foreign_key} IS NOT NULL")
-        stand_ins = placeholder_employee(F.col(dimension.foreign_key))
-        rows = rows.withColumns(
-            {names[c]: F.when(unlisted, value).otherwise(F.col(names[c])) for c, value in stand_ins.items()}
-        )
-    if "name" in names:
-        rows = rows.withColumn(names["name"], full_name(names["first_name"], names["last_name"]))
-    return rows.drop("_member")
+        stacked = union_all(members(label, attribute) for label, attribute in groupings.items())
+        return stacked.where("member IS NOT NULL")

@@ -1,7 +1,7 @@
 """Check the rules that a database would enforce and Parquet does not.
 
-Each table is read once. Its rows are counted per key, together with their breaches of the row rules, and
-only those counts are compared with each other or with the dimensions.
+Each fact is read once and checked against the key sets of its dimensions. Only a dimension is shuffled, to find
+repeated keys.
 """
 
 from __future__ import annotations
@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.conform import union_all
-from starmart.operators.integrity import stack_foreign_keys, stack_member_keys
-from starmart.schema import Fact, Table
+from starmart.operators.integrity import flag_orphans
+from starmart.operators.keysets import KeySet, key_sets
+from starmart.schema import Dimension, Fact, Table
 
 # By rule and column, the SQL condition under which the rule is broken.
 Rules = dict[tuple[str, str], str]
@@ -35,7 +36,15 @@ def audit(tables: Mapping[Table, DataFrame], keys_only: bool = False) -> DataFra
     checked against its dimensions, which must be among `tables`; its generated key is not checked.
     `keys_only` skips the row rules, so that nothing but key columns is read.
     """
-    return union_all(_audit_table(table, tables, {} if keys_only else row_rules(table)) for table in tables)
+    members = key_sets({each: rows.select(each.key) for each, rows in tables.items() if isinstance(each, Dimension)})
+
+    def findings(table: Table) -> DataFrame:
+        rules = {} if keys_only else row_rules(table)
+        if isinstance(table, Fact):
+            return _audit_fact(table, tables[table], rules, members)
+        return _audit_dimension(table, tables[table], rules)
+
+    return union_all(map(findings, tables))
 
 
 def constraint_violations(tables: Mapping[Table, DataFrame], keys_only: bool = False) -> DataFrame:
@@ -43,42 +52,37 @@ def constraint_violations(tables: Mapping[Table, DataFrame], keys_only: bool = F
     return audit(tables, keys_only).select("table_name", "rule", "column_name", "violations")
 
 
-def _audit_table(table: Table, tables: Mapping[Table, DataFrame], rules: Rules) -> DataFrame:
-    flags = {f"{rule}_{column}": breach for (rule, column), breach in rules.items()}
-    flags |= {"bad_rows": " OR ".join(rules.values()) or "false", "row_count": "true"}
-    flagged = tables[table].selectExpr("*", *(f"({breach}) AS {name}" for name, breach in flags.items()))
-    counts = [F.expr(f"count_if({name}) AS {name}") for name in flags]
-
-    if isinstance(table, Fact):
-        keys = [dimension.foreign_key for dimension in table.dimensions]
-        members = stack_member_keys({each.foreign_key: tables[each] for each in table.dimensions})
-        known = members.distinct().withColumn("known", F.lit(True))
-        stacked = stack_foreign_keys(flagged, keys, *flags)
-        per_key = stacked.groupBy(*members.columns).agg(*counts).join(known, members.columns, "left")
-        each_row_once = f"key_column = '{keys[0]}'"
-        key_rules = {
-            ("foreign_key", key): f"key_column = '{key}' AND key_value IS NOT NULL AND known IS NULL"
-            for key in keys
-        }
-    else:
-        per_key = flagged.groupBy(table.key).agg(*counts)
-        each_row_once = "true"
-        key_rules = {("primary_key", table.key): f"{table.key} IS NULL OR row_count > 1"}
-
-    def rows_where(counter: str, condition: str) -> str:
-        return f"coalesce(sum({counter}) FILTER (WHERE {condition}), 0)"
-
-    violations = {(rule, column): rows_where(f"{rule}_{column}", each_row_once) for rule, column in rules}
-    violations |= {check: rows_where("row_count", breach) for check, breach in key_rules.items()}
-    results = ", ".join(f"('{rule}', '{column}', {count})" for (rule, column), count in violations.items())
-    summary = per_key.selectExpr(
-        f"array({results}) AS results",
-        f"{rows_where('row_count', each_row_once)} AS row_count",
-        f"{rows_where('bad_rows', each_row_once)} AS bad_rows",
+def _audit_fact(fact: Fact, rows: DataFrame, rules: Rules, members: Mapping[Dimension, KeySet]) -> DataFrame:
+    breaches = dict(rules)
+    for dimension in fact.dimensions:
+        flag = f"unknown_{dimension.role}"
+        rows = flag_orphans(rows, dimension.foreign_key, members[dimension], flag)
+        breaches["foreign_key", dimension.foreign_key] = flag
+    violations = {check: f"count_if({breach})" for check, breach in breaches.items()}
+    return _findings(fact, rows, violations, row_count="count(*)", bad_rows=f"count_if({_any_of(rules)})")
+
+
+def _audit_dimension(dimension: Dimension, rows: DataFrame, rules: Rules) -> DataFrame:
+    counts = {f"{rule}_{column}": breach for (rule, column), breach in rules.items()}
+    counts |= {"bad": _any_of(rules), "members": "true"}
+    per_key = rows.groupBy(dimension.key).agg(*(F.expr(f"count_if({test}) AS {name}") for name, test in counts.items()))
+    violations = {(rule, column): f"sum({rule}_{column})" for rule, column in rules}
+    violations["primary_key", dimension.key] = f"sum(if({dimension.key} IS NULL OR members > 1, members, 0))"
+    return _findings(dimension, per_key, violations, row_count="sum(members)", bad_rows="sum(bad)")
+
+
+def _any_of(rules: Rules) -> str:
+    return " OR ".join(rules.values()) or "false"
+
+
+def _findings(
+    table: Table, rows: DataFrame, violations: Mapping[tuple[str, str], str], row_count: str, bad_rows: str
+) -> DataFrame:
+    """Evaluate the SQL aggregates over `rows` in one pass, and give each of the `violations` a row."""
+    results = ", ".join(f"('{rule}', '{column}', coalesce({count}, 0))" for (rule, column), count in violations.items())
+    summary = rows.selectExpr(
+        f"array({results}) AS results", f"coalesce({row_count}, 0) AS row_count", f"coalesce({bad_rows}, 0) AS bad_rows"
     )
     return summary.selectExpr(
-        f"'{table.name}' AS table_name",
-        "inline(results) AS (rule, column_name, violations)",
-        "row_count",
-        "bad_rows",
+        f"'{table.name}' AS table_name", "inline(results) AS (rule, column_name, violations)", "row_count", "bad_rows"
     )

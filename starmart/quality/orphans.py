@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.aggregates import total
 from starmart.operators.conform import join_lines_to_headers, union_all
-from starmart.operators.integrity import flag_orphans, stack_foreign_keys, stack_member_keys
+from starmart.operators.integrity import flag_orphans
 from starmart.operators.ranking import top_n_per_group
 from starmart.plans.dimensions import MEMBER_EXPORTS
 from starmart.plans.feeds import FEEDS, Feed
@@ -18,26 +18,13 @@ from starmart.session import checkpoint, small_table
 _CHECK = ("fact_name", "key_column")
 
 
-def with_orphan_flag(plan: StarPlan, rows: DataFrame, dimension: Dimension, flag: str) -> DataFrame:
-    """Add the boolean column `flag`: whether the row's key into `dimension` is an orphan."""
-    return flag_orphans(rows, dimension.foreign_key, plan.member_keys(dimension), dimension.key, flag)
-
-
 def orphan_keys(plan: StarPlan) -> DataFrame:
     """Every orphan by `fact_name`, `key_column` and `key_value`, with the `line_count` that it affects.
 
     Each key column is judged alone over all lines. Placeholders do not count as members.
     """
-    keys = union_all(
-        stack_foreign_keys(
-            plan.unrepaired(fact), [each.foreign_key for each in fact.dimensions], f"'{fact.role}' fact_name"
-        )
-        for fact in FACTS
-    )
-    counts = keys.groupBy(*_CHECK, "key_value").agg(F.count("*").alias("line_count"))
-    members = stack_member_keys({each.foreign_key: plan.member_keys(each) for each in DIMENSIONS})
-    orphans = counts.where("key_value IS NOT NULL").join(members, members.columns, "left_anti")
-    return orphans.select(*counts.columns)
+    orphans = _check_outcomes(plan).where("orphan IS NOT NULL")
+    return orphans.groupBy(*_CHECK, F.expr("orphan AS key_value")).agg(F.sum("lines").alias("line_count"))
 
 
 def orphan_report(plan: StarPlan, examples: int = 10) -> DataFrame:
@@ -47,8 +34,8 @@ def orphan_report(plan: StarPlan, examples: int = 10) -> DataFrame:
     sees only the lines kept so far. Unlisted employees drop nothing but become members, so those of sales
     are not reported again for purchases.
     """
-    outcomes = union_all(_check_outcomes(plan, feed) for feed in FEEDS)
-    tallies = outcomes.groupBy(*_CHECK, "orphan", "dropped").agg(F.count("*").alias("lines"))
+    outcomes = _check_outcomes(plan).where("reached")
+    tallies = outcomes.groupBy(*_CHECK, "orphan", "dropped").agg(F.sum("lines").alias("lines"))
     met_in_sales = F.max(F.col("fact_name") == FACT_SALES.role).over(Window.partitionBy("key_column", "orphan"))
     has_placeholder = met_in_sales & F.expr(f"NOT dropped AND fact_name <> '{FACT_SALES.role}'")
     tallies = checkpoint(tallies.withColumn("orphan", F.when(~has_placeholder, F.col("orphan"))))
@@ -68,25 +55,40 @@ def orphan_report(plan: StarPlan, examples: int = 10) -> DataFrame:
     )
 
 
-def _check_outcomes(plan: StarPlan, feed: Feed) -> DataFrame:
-    """One row per line and check that sees it: the `orphan` found, if any, and whether it is `dropped`."""
+def _check_outcomes(plan: StarPlan) -> DataFrame:
+    """What each check makes of groups of `lines`: the `orphan` found, if any, and whether they are `dropped`.
+
+    `reached` is false for lines that an earlier check of the load would have dropped.
+    """
+    orphans = union_all(_orphans_per_order(plan, feed) for feed in FEEDS)
+    alike = orphans.groupBy("fact_name", "party_column", "employee", "party", "product").agg(F.expr("sum(lines) lines"))
+    checks = """stack(3,
+        'employee_key', employee, false,               true,
+        party_column,   party,    party IS NOT NULL,   true,
+        'product_key',  product,  product IS NOT NULL, party IS NULL
+    ) AS (key_column, orphan, dropped, reached)"""
+    return alike.selectExpr("fact_name", "lines", checks)
+
+
+def _orphans_per_order(plan: StarPlan, feed: Feed) -> DataFrame:
+    """Each order's `lines` by their orphaned `employee`, `party` and `product`; a sound key is null here."""
     party = feed.fact.party
-    headers = with_orphan_flag(plan, plan.headers(feed), DIM_EMPLOYEE, "unknown_employee")
-    headers = with_orphan_flag(plan, headers, party, "unknown_party")
-    details = with_orphan_flag(plan, plan.details(feed), DIM_PRODUCT, "unknown_product")
 
-    def check(dimension: Dimension, flag: str, seen: str, dropped: str) -> str:
+    def blank_if_sound(rows: DataFrame, dimension: Dimension) -> DataFrame:
         key = dimension.foreign_key
-        return f"('{key}' AS key_column, if({flag}, {key}, NULL) AS orphan, {seen} AS seen, {dropped} AS dropped)"
-
-    checks = (
-        check(DIM_EMPLOYEE, "unknown_employee", seen="true", dropped="false"),
-        check(party, "unknown_party", seen="true", dropped="unknown_party"),
-        check(DIM_PRODUCT, "unknown_product", seen="NOT unknown_party", dropped="unknown_product"),
+        flagged = flag_orphans(rows, key, plan.keys.of(dimension), "is_orphan")
+        return flagged.withColumn(key, F.expr(f"if(is_orphan, {key}, NULL)")).drop("is_orphan")
+
+    headers = blank_if_sound(blank_if_sound(plan.headers(feed), DIM_EMPLOYEE), party)
+    details = blank_if_sound(plan.details(feed), DIM_PRODUCT).groupBy("order_id", "product_key").count()
+    return join_lines_to_headers(details, headers, "order_id").selectExpr(
+        f"'{feed.fact.role}' AS fact_name",
+        f"'{party.foreign_key}' AS party_column",
+        "employee_key AS employee",
+        f"{party.foreign_key} AS party",
+        "product_key AS product",
+        "count AS lines",
     )
-    lines = join_lines_to_headers(details, headers, "order_id")
-    outcomes = lines.selectExpr(f"'{feed.fact.role}' AS fact_name", f"inline(array({', '.join(checks)}))")
-    return outcomes.where("seen")
 
 
 def dimension_key_errors(plan: StarPlan) -> DataFrame:

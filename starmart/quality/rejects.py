@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.aggregates import total
-from starmart.operators.conform import Field, union_all
+from starmart.operators.conform import Field, join_lines_to_headers, quoted, union_all
+from starmart.operators.integrity import flag_orphans
 from starmart.operators.skew import splittable
 from starmart.plans.feeds import FEEDS, Feed, order_details
+from starmart.plans.measures import LINES, Measure
 from starmart.plans.star import StarPlan
-from starmart.quality.orphans import with_orphan_flag
 from starmart.schema import DIM_PRODUCT
 from starmart.sources.layouts import TEXT
 from starmart.sources.store import TableStore
@@ -30,11 +31,11 @@ END"""
 
 
 def judged_lines(plan: StarPlan, feed: Feed) -> DataFrame:
-    """Every raw line once, with the first `reason` to drop it, or null and its number of `usable_headers`."""
+    """Every raw line once, with the first `reason` to drop it, if there is any."""
     party, date = feed.fact.party, feed.fact.date_column
     usable = f"{date} IS NOT NULL AND {party.foreign_key} IS NOT NULL AND NOT unknown_party"
     orders = (
-        with_orphan_flag(plan, plan.headers(feed), party, "unknown_party")
+        flag_orphans(plan.headers(feed), party.foreign_key, plan.keys.of(party), "unknown_party")
         .groupBy("order_id")
         .agg(
             F.count_if(F.expr(usable)).alias("usable_headers"),
@@ -43,7 +44,7 @@ def judged_lines(plan: StarPlan, feed: Feed) -> DataFrame:
         )
     )
     details = plan.with_warehouse_keys(order_details(plan.sources, feed, _raw_fields(feed)), feed)
-    lines = with_orphan_flag(plan, details, DIM_PRODUCT, "unknown_product")
+    lines = flag_orphans(details, DIM_PRODUCT.foreign_key, plan.keys.of(DIM_PRODUCT), "unknown_product")
     return lines.join(splittable(orders, "order_id"), "order_id", "left").withColumn("reason", F.expr(_REASON))
 
 
@@ -77,7 +78,9 @@ def load_reconciliation(plan: StarPlan) -> DataFrame:
 
     `extra_rows` come from repeated headers. `repeated_lines` are exact copies, which the load keeps.
     """
-    figures = union_all(part for feed in FEEDS for part in _feed_figures(plan, feed))
+    figures = union_all(
+        count(plan, feed).withColumn("feed", F.lit(feed.name)) for feed in FEEDS for count in (_offered, _loaded)
+    )
     sums = (F.max(name).alias(name) for name in figures.columns if name != "feed")
     return (
         figures.groupBy("feed")
@@ -86,22 +89,26 @@ def load_reconciliation(plan: StarPlan) -> DataFrame:
             "feed",
             "source_lines",
             "source_lines - distinct_lines AS repeated_lines",
-            "rejected",
-            "fact_rows - (source_lines - rejected) AS extra_rows",
+            "source_lines - kept_lines AS rejected",
+            "fact_rows - kept_lines AS extra_rows",
             "fact_rows",
             "amount",
         )
     )
 
 
-def _feed_figures(plan: StarPlan, feed: Feed) -> tuple[DataFrame, DataFrame]:
-    name = F.lit(feed.name).alias("feed")
-    fact_rows = F.expr("if(reason IS NULL, usable_headers, 0)")
-    outcome = judged_lines(plan, feed).agg(
-        name,
-        F.count("*").alias("source_lines"),
-        F.count("reason").alias("rejected"),
-        total(fact_rows, "bigint").alias("fact_rows"),
-        total(fact_rows * F.col(feed.fact.amount)).alias("amount"),
+def _offered(plan: StarPlan, feed: Feed) -> DataFrame:
+    raw = plan.sources.raw(feed.details)
+    copies = raw.groupBy(*map(quoted, raw.columns)).agg(F.count("*").alias("_copies"))
+    return copies.agg(total("_copies", "bigint").alias("source_lines"), F.count("*").alias("distinct_lines"))
+
+
+def _loaded(plan: StarPlan, feed: Feed) -> DataFrame:
+    kept = plan.repaired(feed)
+    lines = kept.details.totals(["order_id"], {"lines": LINES, "amount": Measure(feed.fact.amount)})
+    headers = kept.headers.totals(["order_id"], {"headers": LINES})
+    return join_lines_to_headers(lines, headers, "order_id").agg(
+        total("lines", "bigint").alias("kept_lines"),
+        total(F.expr("lines * headers"), "bigint").alias("fact_rows"),
+        total(F.expr("amount * headers")).alias("amount"),
     )
-    return outcome, plan.sources.raw(feed.details).distinct().agg(name, F.count("*").alias("distinct_lines"))

@@ -2,39 +2,30 @@
 
 from __future__ import annotations
 
-import codecs
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from starmart.files import Folder
 from starmart.operators.conform import quoted
 from starmart.session import in_parallel, stage
+from starmart.sources.csv_files import read_csv
 from starmart.sources.exports import Sources
-from starmart.sources.layouts import EXPORTS, Export
+from starmart.sources.layouts import EXPORTS, ID, TEXT, Export
 
-# Spark's spelling of the encodings for which Python's canonical name differs.
-_CHARSETS = {"iso8859-1": "ISO-8859-1", "ascii": "US-ASCII", "utf-16-le": "UTF-16LE", "utf-16-be": "UTF-16BE"}
 _UNNAMED_FIRST_COLUMN = "_c0"
 
 
 def read_source_csv(
-    spark: SparkSession,
-    path: str,
-    encoding: str = "UTF-8",
-    multi_line: bool = True,
-    null_markers: Sequence[str] = (),
+    spark: SparkSession, path: str, encoding: str = "UTF-8", null_markers: Sequence[str] = ()
 ) -> DataFrame | None:
     """One export as text columns, without its unnamed leading index; None if it is missing or has no header.
 
-    Empty fields and `null_markers` read as null. `multi_line` allows line breaks inside quotes, at the
-    price that each file is read by one task.
+    Empty fields and `null_markers` read as null.
     """
     if not Folder(spark, path).exists():
         return None
-    charset = codecs.lookup(encoding).name
-    reader = spark.read.options(header=True, escape='"', charToEscapeQuoteEscaping='"')
-    frame = reader.csv(path, multiLine=multi_line, encoding=_CHARSETS.get(charset, charset))
+    frame = read_csv(spark, path, encoding)
     if not frame.columns:
         return None
     if frame.columns[0] == _UNNAMED_FIRST_COLUMN:
@@ -47,17 +38,13 @@ def csv_sources(
     folder_a: str | None,
     folder_b: str | None,
     encoding: str = "UTF-8",
-    single_line: Iterable[Export] = (),
     null_markers: Sequence[str] = (),
 ) -> Sources:
     """The exports in the two systems' folders, where None stands for a system that delivers nothing.
 
     A load reads most exports several times, so the columns that it uses are parsed once into Parquet.
-    Exports known to have no line breaks inside quotes can be named in `single_line`, so that many tasks
-    share one large file.
     """
     folders = {"A": folder_a, "B": folder_b}
-    splittable = set(single_line)
     for folder in filter(None, folders.values()):
         if not Folder(spark, folder).exists():
             raise FileNotFoundError(f"There is no export folder {folder}")
@@ -65,12 +52,14 @@ def csv_sources(
     def land(export: Export) -> DataFrame | None:
         if folders[export.system] is None:
             return None
-        path = f"{folders[export.system]}/{export.title}.csv"
-        frame = read_source_csv(spark, path, encoding, export not in splittable, null_markers)
-        if frame is None:
-            return None
-        known = {header for field in export.fields for header in field.headers}
-        used = [name for name in frame.columns if name in known] or frame.columns
-        return stage(frame.selectExpr(*map(quoted, used)))
+        frame = read_source_csv(spark, f"{folders[export.system]}/{export.title}.csv", encoding, null_markers)
+        return None if frame is None else stage(frame.select(_used_columns(export, frame.columns) or "*"))
 
     return Sources(spark, dict(zip(EXPORTS, in_parallel(spark, land, EXPORTS))).get)
+
+
+def _used_columns(export: Export, headers: Sequence[str]) -> list[Column]:
+    """The columns that any field reads. Ids, which every join needs, are typed; other text stays as written."""
+    readings = {header: {field.reading for field in export.fields if header in field.headers} for header in headers}
+    used = {header: ID if found == {ID} else TEXT for header, found in readings.items() if found}
+    return [reading.parse(quoted(header)).alias(header) for header, reading in used.items()]

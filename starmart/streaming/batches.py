@@ -84,14 +84,18 @@ def apply_arrivals(
     """Like `apply_batches` for several streamed exports, which advance together.
 
     `apply` gets `sources` with each streamed export replaced by its newly arrived rows, so it can use the
-    same plans as a batch job.
+    same plans as a batch job. Those read their input several times, so the rows are cached meanwhile.
     """
     tags = {export: export.landing_table for export in exports}
     tagged = union_all(inbox.stream(tag).selectExpr(f"struct(*) AS {tag}") for tag in tags.values())
 
     def unpack(transaction: Transaction, batch: DataFrame) -> None:
         arrived = {export: batch.where(f"{tag} IS NOT NULL").select(f"{tag}.*") for export, tag in tags.items()}
-        apply(transaction, sources.replacing(arrived))
+        try:
+            apply(transaction, sources.replacing({export: rows.persist() for export, rows in arrived.items()}))
+        finally:
+            for rows in arrived.values():
+                rows.unpersist()
 
     return apply_batches(tagged, store, table, unpack, inbox.every)
 

@@ -8,18 +8,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starmart.dashboard.measures import measures
 from starmart.functions.aggregates import total
+from starmart.functions.money import freight_tax, is_high_freight
 from starmart.operators.conform import resolve_columns, union_all
-from starmart.operators.skew import first_copies, splittable
-from starmart.plans.dimensions import key_offsets
+from starmart.operators.keysets import with_key_among
+from starmart.operators.skew import first_copies
+from starmart.plans.dimensions import listed_keys
 from starmart.plans.feeds import SALES_A, Feed, feeds_of
+from starmart.plans.measures import add_up
 from starmart.plans.star import StarPlan
-from starmart.plans.views import FactView, add_up
-from starmart.schema import FACT_SALES
+from starmart.schema import FACT_SALES, TAX_TOTAL
+from starmart.session import in_parallel
 from starmart.sources.exports import Sources
 from starmart.sources.layouts import Export
 from starmart.sources.store import TableStore, Transaction
 from starmart.streaming.batches import Inbox, apply_arrivals, apply_batches
-from starmart.warehouse.incremental import append_sales
+from starmart.warehouse.incremental import append_lines
 
 MONTHLY_KPIS = "monthly_kpis"
 DAILY_FREIGHT_TAX = "daily_freight_tax"
@@ -35,10 +38,10 @@ def keep_sales_fact_current(inbox: Inbox, store: TableStore, sources: Sources) -
     `sources` has the order headers. The store must hold the customer, employee and product dimensions.
     """
 
-    def append_lines(transaction: Transaction, arrived: Sources) -> None:
-        append_sales(transaction, _with_relevant_headers(arrived))
+    def append_sales(transaction: Transaction, arrived: Sources) -> None:
+        append_lines(transaction, _with_relevant_headers(arrived), FACT_SALES)
 
-    return apply_arrivals(inbox, _DETAILS, sources, store, FACT_SALES.name, append_lines)
+    return apply_arrivals(inbox, _DETAILS, sources, store, FACT_SALES.name, append_sales)
 
 
 def keep_monthly_kpis_current(inbox: Inbox, store: TableStore, sources: Sources) -> StreamingQuery:
@@ -46,12 +49,11 @@ def keep_monthly_kpis_current(inbox: Inbox, store: TableStore, sources: Sources)
 
     `sources` has the order headers and the members.
     """
-    offsets = key_offsets(sources)
+    keys = listed_keys(sources)
     by, figures = ["month_start", "category"], ["revenue", "orders", "delivered_orders", "freight_tax"]
 
     def add_lines(transaction: Transaction, arrived: Sources) -> None:
-        plan = StarPlan(_with_relevant_headers(arrived), offsets)
-        totals = FactView.of(plan, FACT_SALES).totals(by, measures(*figures))
+        totals = StarPlan(_with_relevant_headers(arrived), keys).view(FACT_SALES).totals(by, measures(*figures))
         if transaction.has(MONTHLY_KPIS):
             totals = add_up(totals.unionByName(transaction.read(MONTHLY_KPIS)), by, figures)
         transaction.replace(MONTHLY_KPIS, totals)
@@ -63,11 +65,10 @@ def _with_relevant_headers(arrived: Sources) -> Sources:
     """Keep only the headers of the orders in a batch, so that the others are neither parsed nor shuffled."""
 
     def relevant(feed: Feed) -> DataFrame:
-        orders = splittable(arrived.read(feed.details, "order_id").toDF("_in_batch").distinct(), "_in_batch")
-        in_batch = arrived.field(feed.headers, "order_id") == F.col("_in_batch")
-        return arrived.raw(feed.headers).join(orders, in_batch, "left_semi")
+        headers = arrived.raw(feed.headers).withColumn("_order", arrived.field(feed.headers, "order_id"))
+        return with_key_among(headers, "_order", arrived.read(feed.details, "order_id"))
 
-    return arrived.replacing({feed.headers: relevant(feed) for feed in feeds_of(FACT_SALES)})
+    return arrived.replacing(dict(zip(_HEADERS, in_parallel(arrived.spark, relevant, feeds_of(FACT_SALES)))))
 
 
 def keep_daily_freight_tax_current(inbox: Inbox, store: TableStore) -> StreamingQuery:
@@ -87,15 +88,14 @@ def keep_daily_freight_tax_current(inbox: Inbox, store: TableStore) -> Streaming
         transaction.replace(DAILY_FREIGHT_TAX, all_days)
 
     dated = union_all(map(orders_of, _HEADERS)).where("order_day IS NOT NULL")
-    taxed_orders, tax = measures("high_freight_orders", "freight_tax").values()
     days = (
         first_copies(dated, ["source_system", "order_id"])
         .groupBy("source_system", "order_day")
         .agg(
             F.count("*").alias("order_count"),
-            taxed_orders.alias("taxed_orders"),
+            F.count_if(is_high_freight("freight_cost")).alias("taxed_orders"),
             total("freight_cost").alias("freight_cost"),
-            tax.alias("freight_tax"),
+            total(freight_tax("freight_cost"), TAX_TOTAL).alias("freight_tax"),
         )
     )
     return apply_batches(days, store, DAILY_FREIGHT_TAX, replace_days, inbox.every, output_mode="complete")
@@ -104,8 +104,8 @@ def keep_daily_freight_tax_current(inbox: Inbox, store: TableStore) -> Streaming
 def drop_repeated_lines(inbox: Inbox, store: TableStore) -> StreamingQuery:
     """Append the first copy of each of A's order lines to the stored table, raw as it came."""
 
-    def append_lines(transaction: Transaction, new_lines: DataFrame) -> None:
+    def append_new(transaction: Transaction, new_lines: DataFrame) -> None:
         transaction.append(UNIQUE_ORDER_LINES, new_lines)
 
     lines = first_copies(inbox.stream(SALES_A.details.landing_table), ["id"])
-    return apply_batches(lines, store, UNIQUE_ORDER_LINES, append_lines, inbox.every)
+    return apply_batches(lines, store, UNIQUE_ORDER_LINES, append_new, inbox.every)

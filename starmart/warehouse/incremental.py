@@ -1,69 +1,62 @@
-"""Extend the stored sales fact by new orders, without a full reload.
+"""Extend the stored facts by new orders, without a full reload.
 
 New orders are told by their id and not by their date, because orders may be entered more than a year late.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.errors import StarmartError
-from starmart.functions.aggregates import total
-from starmart.plans.dimensions import key_offsets
+from starmart.operators.keysets import key_sets
+from starmart.plans.dimensions import MemberKeys, listed_keys
 from starmart.plans.feeds import feeds_of
+from starmart.plans.measures import LINES, REVENUE, add_up
 from starmart.plans.star import StarPlan
-from starmart.plans.views import add_up
-from starmart.schema import DIM_EMPLOYEE, FACT_SALES, Dimension, Table
+from starmart.schema import DIM_EMPLOYEE, FACT_SALES, Dimension, Fact, Table
 from starmart.session import in_parallel
 from starmart.sources.exports import Sources
 from starmart.sources.store import Snapshot, TableStore, Transaction
 from starmart.warehouse.refresh import last_order_ids
-from starmart.warehouse.tables import create_table, last_fact_key, load_table
+from starmart.warehouse.tables import StoredStar, create_table, last_fact_key, load_table
 
 MONTHLY_SALES = "monthly_sales"
 
+_MONTHLY_FIGURES = {"line_count": LINES, "revenue": REVENUE}
+
 
 class KeyRangeError(StarmartError):
     """System A's ids have grown into the range that the stored warehouse gives to B's members."""
 
 
-class IncrementPlan(StarPlan):
-    """Conforms new sales lines against the stored dimensions, with the key offsets that those were built on.
+def stored_keys(warehouse: Snapshot, dimensions: Sequence[Dimension]) -> MemberKeys:
+    """The keys of stored dimensions, with the offsets that those were built on.
 
     Offsets worked out afresh would move whenever A gains a member, and B's sales would go to the wrong ones.
     """
+    offsets = {each: warehouse.marks(each.name).get("key_offset") for each in dimensions}
+    if None in offsets.values():
+        raise StarmartError(f"The dimensions in {warehouse.location} are not loaded; run a full refresh first.")
+    return MemberKeys(offsets, key_sets({each: warehouse.read(each.name) for each in dimensions}).get)
 
-    def __init__(self, sources: Sources, warehouse: Snapshot) -> None:
-        related = FACT_SALES.dimensions
-        offsets = {each.role: warehouse.marks(each.name).get("key_offset") for each in related}
-        if None in offsets.values():
-            raise StarmartError(f"The dimensions in {warehouse.location} are not loaded; run a full refresh first.")
-        super().__init__(sources, offsets)
-        self._stored_keys = {each: warehouse.read(each.name).select(each.key) for each in related}
-
-    def member_keys(self, dimension: Dimension) -> DataFrame:
-        return self._stored_keys[dimension]
-
-
-def append_new_members(transaction: Transaction, sources: Sources) -> None:
-    """Append the customers, employees and products that `sources` list and the warehouse lacks."""
-    plan = IncrementPlan(sources, transaction)
-    for role, first_free_key in key_offsets(sources, FACT_SALES.dimensions, gap=1).items():
-        if first_free_key > plan.offsets[role]:
-            raise KeyRangeError(f"A's {role} ids have reached B's keys; the warehouse needs a full refresh.")
-    additions = {
-        each: plan.members(each).join(plan.member_keys(each), each.key, "left_anti") for each in FACT_SALES.dimensions
-    }
-    _append_all(transaction, additions)
+
+def append_new_members(transaction: Transaction, sources: Sources, dimensions: Sequence[Dimension]) -> None:
+    """Append the members that `sources` list and the stored dimensions lack."""
+    plan = StarPlan(sources, stored_keys(transaction, dimensions))
+    first_free_keys = listed_keys(sources, gap=1).offsets
+    for each in dimensions:
+        if first_free_keys[each] > plan.keys.offsets[each]:
+            raise KeyRangeError(f"A's {each.role} ids have reached B's keys; the warehouse needs a full refresh.")
+    _append_all(transaction, {each: plan.keys.of(each).drop(plan.members(each), each.key) for each in dimensions})
 
 
-def append_sales(transaction: Transaction, sources: Sources) -> None:
-    """Append all sales lines of `sources` to the fact, and a placeholder for each employee not yet stored."""
-    plan = IncrementPlan(sources, transaction)
-    _append_all(transaction, {DIM_EMPLOYEE: plan.placeholders(feeds_of(FACT_SALES)), FACT_SALES: plan.fact(FACT_SALES)})
+def append_lines(transaction: Transaction, sources: Sources, fact: Fact) -> None:
+    """Append all of a fact's lines in `sources`, and a placeholder for each employee not yet stored."""
+    plan = StarPlan(sources, stored_keys(transaction, fact.dimensions))
+    _append_all(transaction, {DIM_EMPLOYEE: plan.placeholders(feeds_of(fact)), fact: plan.fact(fact)})
 
 
 def _append_all(transaction: Transaction, additions: Mapping[Table, DataFrame]) -> None:
@@ -73,37 +66,41 @@ def _append_all(transaction: Transaction, additions: Mapping[Table, DataFrame])
     in_parallel(transaction.spark, append, additions)
 
 
-def load_new_orders(sources: Sources, store: TableStore) -> DataFrame:
-    """Load new members and the orders above each system's highest loaded id. Returns the monthly totals.
+def load_new_orders(sources: Sources, store: TableStore, facts: Sequence[Fact] = (FACT_SALES,)) -> DataFrame:
+    """Load new members and the orders above each system's highest loaded id. Returns the monthly sales totals.
 
-    The customer, employee and product dimensions must have been built before. Lines, totals and the new
-    highest ids are published together, so repeating a run, finished or not, adds nothing twice.
+    The dimensions of `facts` must have been built before. Lines, totals and the new highest ids are
+    published together, so repeating a run, finished or not, adds nothing twice.
     """
     with store.transaction() as transaction:
-        if not transaction.has(FACT_SALES.name):
-            create_table(transaction, FACT_SALES)
-        marks = transaction.marks(FACT_SALES.name)
-        if "last_batch" in marks:
-            raise StarmartError("A stream feeds this sales fact; loading by order id too would double its lines.")
-        loaded = marks.setdefault("last_order_ids", {})
-        offered = last_order_ids(sources)
-        advanced = {system: last for system, last in offered.items() if system not in loaded or last > loaded[system]}
-        if advanced:
-            append_new_members(transaction, sources)
-            append_sales(transaction, _orders_after(sources, loaded))
-            loaded.update(advanced)
+        for fact in facts:
+            _extend(transaction, sources, fact)
         _update_monthly_totals(transaction)
     return transaction.read(MONTHLY_SALES)
 
 
-def _orders_after(sources: Sources, loaded: dict[str, int]) -> Sources:
-    """The sources without loaded orders. Spark carries the filter over to the details' scan."""
+def _extend(transaction: Transaction, sources: Sources, fact: Fact) -> None:
+    if not transaction.has(fact.name):
+        create_table(transaction, fact)
+    marks = transaction.marks(fact.name)
+    if "last_batch" in marks:
+        raise StarmartError(f"A stream feeds {fact.name}; loading by order id too would double its lines.")
+    loaded = marks.setdefault("last_order_ids", {})
+    offered = last_order_ids(sources, fact)
+    advanced = {system: last for system, last in offered.items() if system not in loaded or last > loaded[system]}
+    if advanced:
+        append_new_members(transaction, sources, fact.dimensions)
+        append_lines(transaction, _orders_after(sources, fact, loaded), fact)
+        loaded.update(advanced)
+
+
+def _orders_after(sources: Sources, fact: Fact, loaded: Mapping[str, int]) -> Sources:
+    """The sources without the headers and lines of loaded orders. The filter reaches the scans."""
     newer = {
-        feed.headers: sources.raw(feed.headers).where(
-            sources.field(feed.headers, "order_id") > loaded[feed.system]
-        )
-        for feed in feeds_of(FACT_SALES)
+        export: sources.raw(export).where(sources.field(export, "order_id") > loaded[feed.system])
+        for feed in feeds_of(fact)
         if feed.system in loaded
+        for export in (feed.headers, feed.details)
     }
     return sources.replacing(newer)
 
@@ -114,14 +111,10 @@ def _update_monthly_totals(transaction: Transaction) -> None:
     totalled, last_key = marks.get("totalled_through_key"), last_fact_key(transaction, FACT_SALES)
     if totalled == last_key:
         return
-    totals = (
-        transaction.read(FACT_SALES.name)
-        .where(F.col(FACT_SALES.key) > (totalled or 0))
-        .groupBy(F.trunc("order_date", "month").alias("month_start"))
-        .agg(F.count("*").alias("line_count"), total("total_revenue").alias("revenue"))
-    )
+    sales = StoredStar(transaction.read).view(FACT_SALES)
+    new_lines = sales.where(FACT_SALES.key, F.col(FACT_SALES.key) > (totalled or 0))
+    totals = new_lines.totals(["month_start"], _MONTHLY_FIGURES)
     if totalled:
-        both = totals.unionByName(transaction.read(MONTHLY_SALES))
-        totals = add_up(both, ["month_start"], ["line_count", "revenue"])
+        totals = add_up(totals.unionByName(transaction.read(MONTHLY_SALES)), ["month_start"], list(_MONTHLY_FIGURES))
     transaction.replace(MONTHLY_SALES, totals)
     marks["totalled_through_key"] = last_key

@@ -3,21 +3,22 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.errors import StarmartError
-from starmart.operators.conform import union_all
+from starmart.operators.keysets import key_ranges
 from starmart.operators.numbering import assign_surrogate_keys
 from starmart.plans.dimensions import MEMBER_EXPORTS
 from starmart.plans.feeds import feeds_of
 from starmart.plans.star import StarPlan
 from starmart.quality.constraints import audit
-from starmart.schema import DIMENSIONS, FACT_PURCHASES, FACT_SALES, FACTS, TABLES, Dimension, Fact, Table
-from starmart.session import checkpoint, in_parallel, small_table
+from starmart.schema import DIMENSIONS, FACT_PURCHASES, FACT_SALES, FACTS, TABLES, Fact, Table
+from starmart.session import checkpoint, in_parallel, small_table, together
 from starmart.sources.csv_folders import csv_sources
 from starmart.sources.exports import Sources
 from starmart.sources.layouts import EXPORTS, Export
@@ -62,7 +63,7 @@ def refresh_warehouse(sources: Sources, store: TableStore) -> RefreshReport:
     prepared = dict(zip(TABLES, in_parallel(spark, lambda table: _settled(table, planned[table]), TABLES)))
 
     checks, inventory = audit(prepared), sources.inventory()
-    findings, exports = in_parallel(spark, lambda frame: frame.collect(), [checks, inventory])
+    findings, exports = together(spark, checks.collect, inventory.collect)
     for export in exports:
         log.info("Export %(source_system)s/%(export_name)s: %(status)s, %(row_count)d rows.", export.asDict())
     broken = [finding for finding in findings if finding.violations]
@@ -71,7 +72,7 @@ def refresh_warehouse(sources: Sources, store: TableStore) -> RefreshReport:
     if not broken:
         with store.transaction() as transaction:
             for group in (DIMENSIONS, FACTS):
-                in_parallel(spark, lambda table: _replace(transaction, plan, table, prepared[table]), group)
+                _replace(transaction, plan, {table: prepared[table] for table in group})
 
     offered = {(row.source_system, row.export_name): row.row_count for row in exports}
     audited = {finding.table_name: finding for finding in findings}
@@ -92,19 +93,14 @@ def refresh_warehouse(sources: Sources, store: TableStore) -> RefreshReport:
 
 
 def refresh_from_csv(
-    spark: SparkSession,
-    folder_a: str | None,
-    folder_b: str | None,
-    location: str,
-    encoding: str = "UTF-8",
-    single_line: Iterable[Export] = (),
+    spark: SparkSession, folder_a: str | None, folder_b: str | None, location: str, encoding: str = "UTF-8"
 ) -> DataFrame:
     """Refresh the warehouse at `location` from the systems' CSV folders and return the closing summary.
 
     Missing exports and the rows read from the others are logged.
     """
     store = TableStore(spark, location)
-    report = refresh_warehouse(csv_sources(spark, folder_a, folder_b, encoding, single_line), store)
+    report = refresh_warehouse(csv_sources(spark, folder_a, folder_b, encoding), store)
     return closing_summary(store, report)
 
 
@@ -123,17 +119,15 @@ def closing_summary(store: TableStore, report: RefreshReport) -> DataFrame:
 
 def rebuild_tables(plan: StarPlan, store: TableStore, tables: Sequence[Table] = TABLES) -> TableStore:
     """Replace the chosen tables together, without the refresh's validation. Returns `store`."""
-    planned = {table: _planned(plan, table) for table in tables}
     with store.transaction() as transaction:
-        in_parallel(store.spark, lambda table: _replace(transaction, plan, table, planned[table]), tables)
+        _replace(transaction, plan, {table: _planned(plan, table) for table in tables})
     return store
 
 
-def last_order_ids(sources: Sources) -> dict[str, int]:
-    """The highest sales order id of each system that has any."""
-    ids = union_all(sources.read(feed.headers, "order_id").toDF(feed.system) for feed in feeds_of(FACT_SALES))
-    highest = ids.agg(*(F.max(system).alias(system) for system in ids.columns)).collect()[0]
-    return {system: order_id for system, order_id in highest.asDict().items() if order_id is not None}
+def last_order_ids(sources: Sources, fact: Fact) -> dict[str, int]:
+    """The highest id among a fact's orders, for each system that has any."""
+    ranges = key_ranges({feed.system: sources.read(feed.headers, "order_id") for feed in feeds_of(fact)})
+    return {system: ids.highest for system, ids in ranges.items() if ids.count}
 
 
 def _planned(plan: StarPlan, table: Table) -> DataFrame:
@@ -145,13 +139,18 @@ def _settled(table: Table, rows: DataFrame) -> DataFrame:
     return assign_surrogate_keys(rows, table.key) if isinstance(table, Fact) else checkpoint(rows)
 
 
-def _replace(transaction: Transaction, plan: StarPlan, table: Table, rows: DataFrame) -> None:
-    """Store a table, with the marks that later incremental loads continue from."""
-    load_table(transaction, table, rows)
-    if isinstance(table, Dimension):
-        transaction.marks(table.name)["key_offset"] = plan.offsets[table.role]
-    if table is FACT_SALES:
-        transaction.marks(table.name)["last_order_ids"] = last_order_ids(plan.sources)
+def _replace(transaction: Transaction, plan: StarPlan, tables: Mapping[Table, DataFrame]) -> None:
+    """Store tables side by side, with the marks that later incremental loads continue from."""
+    writes = [partial(load_table, transaction, table, rows) for table, rows in tables.items()]
+    marks = together(plan.spark, *(partial(_marks, plan, table) for table in tables), *writes)
+    for table, found in zip(tables, marks):
+        transaction.marks(table.name).update(found)
+
+
+def _marks(plan: StarPlan, table: Table) -> dict[str, object]:
+    if isinstance(table, Fact):
+        return {"last_order_ids": last_order_ids(plan.sources, table)}
+    return {"key_offset": plan.keys.offsets[table]}
 
 
 def _raw_exports(table: Table) -> Sequence[Export]:

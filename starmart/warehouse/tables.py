@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starmart.functions.aggregates import safe_ratio, total
 from starmart.operators.conform import union_all
 from starmart.operators.numbering import assign_surrogate_keys
+from starmart.plans.views import TableView
 from starmart.schema import DIMENSIONS, FACTS, MONEY_TOTAL, TABLES, Dimension, Fact, Table
 from starmart.session import small_table
 from starmart.sources.store import Snapshot, TableStore, Transaction
@@ -30,6 +31,9 @@ class StoredStar:
     def fact(self, fact: Fact) -> DataFrame:
         return self._read(fact.name)
 
+    def view(self, fact: Fact) -> TableView:
+        return TableView(self, self.fact(fact), fact.date_column)
+
 
 def stored_star(store: TableStore) -> StoredStar:
     """The warehouse as it is now. A load that finishes later does not change it."""

@@ -129,7 +129,7 @@ def test_calendar_attributes_of_a_leap_day(check):
     names = (date(2024, 2, 29), 2024, 2, "February", "02/2024")
     starts = (date(2024, 1, 1), date(2024, 1, 1), date(2024, 2, 1))
     expected = {datetime(2024, 2, 29, 17, 3, 55): (*names, *starts, 60, 60, 29, 2, 2, 1)}
-    check(date_parts(F.col("x"), CALENDAR_ATTRIBUTES), expected, "x timestamp_ntz")
+    check(date_parts("x", CALENDAR_ATTRIBUTES), expected, "x timestamp_ntz")
 
 
 def test_ratios_take_ties_to_the_even_digit(check):

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from starmart.operators import conform, integrity
 from starmart.operators.conform import Field, MissingColumnError
 from starmart.operators.graph import connected_components, hierarchy_totals
+from starmart.operators.keysets import KeySet, key_sets, with_key_among
 from starmart.operators.numbering import assign_surrogate_keys, sort_evenly, with_running_total
 from starmart.operators.pairs import frequent_pairs
 from starmart.operators.ranking import top_n
@@ -50,11 +51,28 @@ def test_lines_join_their_headers_and_clashing_columns_get_suffixes(spark):
 
 def test_orphans_are_non_null_keys_without_a_member(spark):
     fact = small_table(spark, [(1,), (9,), (9,), (None,)], "fk bigint")
-    members = small_table(spark, [(1,), (1,), (None,)], "pk bigint")
-    assert rows(integrity.orphan_keys(fact, "fk", members, "pk")) == [(9, 2)]
-    assert rows(integrity.drop_orphans(fact, "fk", members, "pk")) == [(1,), (None,)]
-    assert rows(integrity.drop_orphans(fact, "fk", members, "pk", keep_null=False)) == [(1,)]
-    assert rows(integrity.placeholder_members(members, "pk", fact, "fk", lambda key: {"twice": key * 2})) == [(9, 18)]
+    members = KeySet(small_table(spark, [(1,), (1,), (None,)], "pk bigint"))
+    orphaned = integrity.orphan_rows(fact, "fk", members)
+    assert rows(orphaned) == [(9,), (9,)]
+    assert rows(integrity.drop_orphans(fact, "fk", members)) == [(1,), (None,)]
+    assert rows(integrity.drop_orphans(fact, "fk", members, keep_null=False)) == [(1,)]
+    assert rows(integrity.placeholder_members(orphaned, "fk", "pk", lambda key: {"twice": key * 2})) == [(9, 18)]
+
+
+@pytest.mark.parametrize("limit", ["10m", "-1"])
+def test_key_sets_are_exact_for_negative_scattered_and_extreme_keys(spark, configure, limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": limit})
+    candidates = [*range(-130, 130), -(2**63), -(2**63) + 1, 2**63 - 2, 2**63 - 1, 2**40, 2**40 + 64]
+    chosen = {*random.Random(5).sample(range(-130, 130), 130), -(2**63), 2**63 - 1, 2**40}
+    table = small_table(spark, [(key,) for key in [*candidates, None]], "key bigint")
+    wanted = small_table(spark, [(key,) for key in [*chosen, *chosen, None]], "id bigint")
+    keys = key_sets({"wanted": wanted})["wanted"]
+
+    expected = {key: key in chosen for key in candidates} | {None: None}
+    assert dict(rows(keys.flag(table, "key", "found"))) == expected
+    assert rows(keys.keep(table, "key")) == rows(with_key_among(table, "key", wanted)) == sorted(zip(chosen))
+    assert {key for (key,) in rows(keys.drop(table, "key"))} == expected.keys() - chosen
+    assert with_key_among(table, "key", wanted.where("false")).isEmpty()
 
 
 def test_a_tie_at_the_cut_goes_by_the_next_sort_key(spark):

@@ -10,9 +10,10 @@ from starmart.cube.requests import Cube, CubeRequest
 from starmart.dashboard.filters import Selection
 from starmart.dashboard.revenue import top_customers
 from starmart.deliveries.queries import conform_order_exports
+from starmart.operators.keysets import key_sets
 from starmart.plans.feeds import SALES_A, SALES_B
-from starmart.plans.star import StarPlan, landed_star
-from starmart.plans.views import FactView
+from starmart.plans.measures import REVENUE
+from starmart.plans.star import StarPlan, landed_sales, landed_star
 from starmart.schema import FACT_SALES
 from starmart.sources.landing import landing_sources
 from starmart.sources.layouts import A_ORDER_DETAILS
@@ -39,7 +40,7 @@ def warehouse(spark, sample, tmp_path_factory):
 
 
 def test_a_report_reads_only_its_years_columns_and_dimension(warehouse):
-    plan = final_plan(top_customers(Selection(FactView.of(warehouse, FACT_SALES), [2024, 2025])))
+    plan = final_plan(top_customers(Selection(warehouse.view(FACT_SALES), [2024, 2025])))
     assert re.search(r"PartitionFilters: \[year#\d+ IN \(2024,2025\)\]", plan)
     assert sorted(re.findall(r"ReadSchema: struct<(.*)>", plan)) == [
         "customer_id:bigint,company:string",
@@ -55,13 +56,37 @@ def test_lines_are_added_up_before_they_meet_their_dimension(warehouse):
 
 
 def test_the_fact_is_built_in_the_jvm_and_parses_each_key_once(spark, sample):
-    plan = final_plan(landed_star(spark, sample).kept_lines(SALES_B))
+    plan = final_plan(landed_star(spark, sample).repaired(SALES_B).with_attributes())
     assert not re.search("Python|Cartesian|NestedLoop", plan)
     assert re.search(r"SortMergeJoin \[order_id", plan)
     assert len(re.findall(r"try_cast\(order_date", plan)) == 1
     assert len(re.findall(r"substring_index\(customer_id", plan)) == 1
 
 
+def shuffle_keys(plan: str) -> set[str]:
+    """The first key of each of the plan's shuffles."""
+    return set(re.findall(r"Exchange hashpartitioning\((\w+)", plan))
+
+
+def test_lines_are_checked_without_a_shuffle_although_no_dimension_can_be_broadcast(spark, sample_data, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "2k"})
+    plan = final_plan(landed_star(spark, sample_data("sf0.01")).fact(FACT_SALES))
+    assert shuffle_keys(plan) <= {"order_id", "status_id", "_word"}
+
+
+def test_a_key_set_is_broadcast_only_if_its_size_is_proven(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "100k", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"})
+    ids = spark.range(100_000)
+    sets = key_sets({"dense": ids, "scattered": ids.selectExpr("id * 1000 AS id")})
+    assert "Broadcast" in final_plan(sets["dense"].keep(ids, "id"))
+    assert "Broadcast" not in final_plan(sets["scattered"].keep(ids, "id"))
+
+
+def test_each_order_is_added_up_before_it_meets_its_header(spark, sample):
+    plan = final_plan(landed_sales(spark, sample).slice("category", ["Cordials"]).totals(["year"], {"sum": REVENUE}))
+    assert len(re.findall(r"HashAggregate\(keys=\[order_id#\d+L\], functions=\[partial_sum", plan)) == 2
+
+
 def test_delivered_files_are_filtered_at_the_scan_and_split_once(spark, sample):
     plan = final_plan(conform_order_exports(spark, sample).where("order_id IS NOT NULL"))
     assert "EqualTo(table_name,Orders)" in plan
@@ -78,13 +103,13 @@ def test_a_hot_product_and_a_hot_order_are_split_when_nothing_can_be_broadcast(s
         }
     )
     sources = landing_sources(spark, sample_data("sf0.01"))
-    sound = StarPlan(sources).kept_lines(SALES_A).first()
+    sound = StarPlan(sources).repaired(SALES_A).with_attributes().first()
     hot = {
         "product_id": F.expr(f"if(id % 3 = 0, {sound.product_key}, product_id)"),
         "order_id": F.expr(f"if(id % 3 = 1, {sound.order_id}, order_id)"),
     }
     details = sources.raw(A_ORDER_DETAILS).repartition(16).withColumns(hot)
-    lines = StarPlan(sources.replacing({A_ORDER_DETAILS: details})).kept_lines(SALES_A)
+    lines = StarPlan(sources.replacing({A_ORDER_DETAILS: details})).repaired(SALES_A).with_attributes()
     plan = final_plan(lines.groupBy("order_id").sum("total_revenue"))
-    assert re.search(r"Join\(skew=true\) \[product_key", plan)
+    assert re.search(r"Join\(skew=true\) \[shiftright\(product_key", plan)
     assert re.search(r"Join\(skew=true\) \[order_id", plan)

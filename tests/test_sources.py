@@ -6,12 +6,14 @@ from decimal import Decimal
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.operators.conform import MissingColumnError
 from starmart.plans.star import StarPlan
 from starmart.schema import DIM_CUSTOMER, DIM_EMPLOYEE, DIM_PRODUCT
 from starmart.session import scratch_folder, small_table
 from starmart.sources import layouts
+from starmart.sources.csv_files import read_csv
 from starmart.sources.csv_folders import csv_sources, read_source_csv
 from starmart.sources.jdbc import embedded_database, jdbc_read, jdbc_write
 from starmart.sources.landing import landing_sources
@@ -36,6 +38,28 @@ def test_any_text_that_a_csv_writer_quotes_comes_back_exactly(spark, tmp_path):
     assert rows(read_source_csv(spark, str(tmp_path / "texts.csv"))) == records
 
 
+@pytest.mark.parametrize(("line_end", "encoding"), [("\n", "utf-8"), ("\r\n", "latin1")])
+def test_a_large_file_with_quoted_line_breaks_is_read_in_blocks(spark, tmp_path, configure, line_end, encoding):
+    texts = ["".join(text) for text in product(["é", "\n", "\r\n", '"', ",", "\\"], repeat=3)]
+    texts += ["longer than several blocks\n" * 60, '1,"looks like records"\n' * 60]
+    records = [(f"{n:04d}", text, texts[-n]) for n, text in enumerate(texts)]
+    for part in (0, 1):
+        with open(tmp_path / f"{part}.csv", "w", newline="", encoding=encoding) as file:
+            csv.writer(file, lineterminator=line_end).writerows([("ID", "A Text", "Other"), *records[part::2]])
+            file.write(f'{line_end}x{part},5" nail,"and{line_end}more"')
+    records += [(f"x{part}", '5" nail', f"and{line_end}more") for part in (0, 1)]
+    configure({"spark.sql.files.maxPartitionBytes": "300"})
+    assert rows(read_csv(spark, str(tmp_path), encoding, one_task_bytes=300)) == records
+
+
+def test_a_large_file_without_quoted_line_breaks_is_simply_split(spark, tmp_path, configure):
+    (tmp_path / "lines.csv").write_text("ID,Text\n" + "".join(f'{n:04d},"a,""b"""\n' for n in range(200)))
+    configure({"spark.sql.files.maxPartitionBytes": "300"})
+    frame = read_csv(spark, str(tmp_path), one_task_bytes=300)
+    assert rows(frame) == [(f"{n:04d}", 'a,"b"') for n in range(200)]
+    assert frame.select(F.spark_partition_id()).distinct().count() >= 10
+
+
 def test_csv_in_another_encoding(spark, tmp_path):
     path = tmp_path / "old.csv"
     path.write_text("Name\r\nZoë\r\n", encoding="latin1", newline="")

@@ -7,12 +7,12 @@ import pytest
 from starmart.dashboard.filters import Selection
 from starmart.dashboard.revenue import top_customers
 from starmart.definitions import sql_definition
+from starmart.plans.flat import purchases_view, sales_view
 from starmart.plans.star import StarPlan, landed_star
-from starmart.plans.views import FactView, purchases_view, sales_view
-from starmart.schema import DIM_CUSTOMER, DIM_EMPLOYEE, DIM_PRODUCT, FACT_PURCHASES, FACT_SALES, TABLES
+from starmart.schema import DIM_CUSTOMER, DIM_EMPLOYEE, DIM_PRODUCT, FACT_PURCHASES, FACT_SALES, FACTS, TABLES
 from starmart.sources.jdbc import embedded_database
 from starmart.sources.landing import landing_sources
-from starmart.sources.layouts import A_ORDERS, B_ORDERS
+from starmart.sources.layouts import A_ORDERS, A_PURCHASE_ORDERS, B_ORDERS
 from starmart.sources.store import Transaction
 from starmart.warehouse.incremental import MONTHLY_SALES, KeyRangeError, load_new_orders
 from starmart.warehouse.publish import database_star, publish_warehouse
@@ -140,6 +140,17 @@ def test_two_increments_give_the_whole_fact_even_after_a_stop(spark, awkward, st
     assert totals == rows(spark.sql(by_month, fact=fact))
 
 
+def test_purchases_can_be_extended_too(spark, awkward, store):
+    sources = landing_sources(spark, awkward)
+    earlier = {A_PURCHASE_ORDERS: sources.raw(A_PURCHASE_ORDERS).where("purchase_order_id < 10")}
+    rebuild_tables(StarPlan(sources.replacing(earlier)), store)
+    load_new_orders(sources, store, FACTS)
+    fact = store.read(FACT_PURCHASES.name)
+    assert sorted(row.purchase_key for row in fact.collect()) == list(range(1, fact.count() + 1))
+    assert_matches_sql(fact.select(*FACT_PURCHASES.value_names), sql_definition("fact_purchases"), awkward)
+    assert_matches_sql(store.read(DIM_EMPLOYEE.name), sql_definition("dim_employee"), awkward)
+
+
 def test_an_increment_takes_new_members_without_moving_those_of_b(spark, shop, store):
     def later(product_id: int) -> str:
         tables = small_shop()
@@ -164,5 +175,5 @@ def test_publishing_again_replaces_the_tables_and_reports_can_read_them(spark, s
     rebuild_tables(landed_star(spark, shop()), store)
     with embedded_database(spark) as url:
         assert rows(publish_warehouse(store, url)) == rows(publish_warehouse(store, url))
-        sales = FactView.of(database_star(spark, url), FACT_SALES)
+        sales = database_star(spark, url).view(FACT_SALES)
         assert rows(top_customers(Selection(sales))) == [("Alder", 20, 1, 1), ("Birch", 9, 1, 2)]
