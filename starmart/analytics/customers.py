@@ -1,4 +1,4 @@
-"""How concentrated sales are among customers, and how long customers keep buying."""
+"""How concentrated sales are among customers, how long they keep buying, and who moves revenue between years."""
 
 from __future__ import annotations
 
@@ -14,6 +14,16 @@ from starmart.plans.views import FactView
 # A customer is in the first class whose percentage of all revenue those ranked before it have not reached.
 ABC_LIMITS = {"A": 80, "B": 95}
 
+# What one customer adds to each step of the revenue bridge, from its revenue `now` and what it `was` a year before.
+_BRIDGE = {
+    "revenue_year_before": "was",
+    "won": "if(was IS NULL, now, NULL)",
+    "grown": "if(now > was, now - was, NULL)",
+    "shrunk": "if(now < was, now - was, NULL)",
+    "lost": "if(now IS NULL, -was, NULL)",
+    "revenue": "now",
+}
+
 
 def customer_abc_classes(sales: FactView) -> DataFrame:
     """Customers with revenue above 0, ranked, with their cumulative revenue and class A, B or C."""
@@ -48,3 +58,20 @@ def customer_cohort_retention(sales: FactView) -> DataFrame:
     )
     retention = safe_ratio(F.col("active_customers"), F.col("cohort_size"), 100).alias("retention_pct")
     return cohorts.select("cohort_month", "months_since", "cohort_size", "active_customers", retention, "revenue")
+
+
+def customer_revenue_bridge(sales: FactView) -> DataFrame:
+    """Per year with sales, the steps from `revenue_year_before` to its own `revenue`.
+
+    Customers without lines in the year before are `won` and those without lines now are `lost`. The others have
+    `grown` or `shrunk`. Decreases are negative, so the steps add up.
+    """
+    years = sales.totals(["customer_key", "year"], {"revenue": REVENUE})
+    in_both_roles = "stack(2, year, NULL, revenue, year + 1, revenue, NULL) AS (year, was, now)"
+    customers = (
+        years.selectExpr("customer_key", in_both_roles)
+        .groupBy("customer_key", "year")
+        .agg(F.max("was").alias("was"), F.max("now").alias("now"))
+    )
+    steps = (total(F.expr(amount)).alias(name) for name, amount in _BRIDGE.items())
+    return customers.groupBy("year").agg(*steps, F.count("now").alias("buyers")).where("buyers > 0").drop("buyers")

@@ -128,7 +128,8 @@ def _costed_within_months(star: Star) -> DataFrame:
 def products_bought_together(sales: FeedView, min_orders: int = 3) -> DataFrame:
     """The pairs of products that share at least `min_orders` orders, with each one's orders and the lift."""
     distinct = sales.select("source_system", "order_id", "product_key").distinct()
-    contents = stage(distinct.selectExpr("concat(source_system, order_id) AS basket", "product_key AS item"))
+    basket = "shiftleft(order_id, 1) + int(source_system = 'B') AS basket"
+    contents = stage(distinct.selectExpr(basket, "product_key AS item"))
     all_orders = contents.select("basket").distinct().count()
     per_product = splittable(contents.groupBy("item").count(), "item").select("item", "count")
     return (

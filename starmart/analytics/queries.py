@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.analytics import customers, duplicates, estimates, products, revenue, teams
+from starmart.analytics import customers, duplicates, estimates, products, revenue, suppliers, teams
 from starmart.operators.conform import shift_keys
 from starmart.plans.dimensions import members_of_b, merged_dimension
 from starmart.plans.star import landed_sales, landed_star
-from starmart.schema import DIM_CUSTOMER, DIM_EMPLOYEE, FACT_SALES
+from starmart.schema import DIM_CUSTOMER, DIM_EMPLOYEE, FACT_PURCHASES, FACT_SALES
 from starmart.sources.layouts import A_CUSTOMERS
 from starmart.sources.store import open_store
 
@@ -43,6 +43,16 @@ def customer_cohort_retention(spark: SparkSession, landing: str) -> DataFrame:
     return customers.customer_cohort_retention(landed_sales(spark, landing))
 
 
+def customer_revenue_bridge(spark: SparkSession, landing: str) -> DataFrame:
+    """Each year's change in revenue, split into customers won, grown, shrunk and lost."""
+    return customers.customer_revenue_bridge(landed_sales(spark, landing))
+
+
+def supplier_scorecard(spark: SparkSession, landing: str) -> DataFrame:
+    """Spend, prices against standard cost, lead time and punctuality per supplier and year."""
+    return suppliers.supplier_scorecard(landed_star(spark, landing).view(FACT_PURCHASES))
+
+
 def top_products_per_category(spark: SparkSession, landing: str) -> DataFrame:
     """The five best-selling products of each category and year."""
     return products.top_products_per_category(landed_sales(spark, landing))

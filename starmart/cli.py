@@ -4,20 +4,24 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 from collections import defaultdict
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.catalog import ready_made_queries
 from starmart.cube.processing import open_cube, process_cube
 from starmart.cube.requests import CubeRequest, all_levels, rollup_levels
 from starmart.dashboard.filters import ALL_CATEGORIES
-from starmart.dashboard.refresh import Dashboard
+from starmart.dashboard.refresh import CachedView, Dashboard
 from starmart.errors import StarmartError
+from starmart.plans.views import Star
 from starmart.schema import FACT_SALES, FACTS
-from starmart.session import build_session
+from starmart.session import build_session, small_table
 from starmart.sources.csv_folders import csv_sources
 from starmart.sources.exports import Sources
 from starmart.sources.landing import landing_sources
@@ -25,7 +29,7 @@ from starmart.sources.store import TableStore
 from starmart.streaming import products, purchases, sales
 from starmart.streaming.batches import Inbox
 from starmart.warehouse.incremental import load_new_orders
-from starmart.warehouse.publish import publish_warehouse
+from starmart.warehouse.publish import database_star, publish_warehouse
 from starmart.warehouse.refresh import closing_summary, refresh_warehouse
 from starmart.warehouse.tables import reset_warehouse, stored_star
 
@@ -73,18 +77,19 @@ def reset(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Copy the warehouse to a SQL database."""
-    return publish_warehouse(TableStore(spark, args.warehouse), args.url)
+    return publish_warehouse(TableStore(spark, args.warehouse), args.url, options=args.options)
 
 
 def dashboard(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Store the dashboard's reports for one choice of filters."""
-    board = Dashboard(TableStore(spark, args.warehouse), TableStore(spark, args.reports))
-    return board.refresh(args.years, args.category)
+    kept = StorageLevel.MEMORY_AND_DISK if args.url else None
+    sales = CachedView(lambda: _star(spark, args).view(FACT_SALES), storage_level=kept)
+    return Dashboard(sales, TableStore(spark, args.reports)).refresh(args.years, args.category)
 
 
 def process(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Process the cube from the warehouse."""
-    return process_cube(stored_star(TableStore(spark, args.warehouse)), TableStore(spark, args.cube))
+    return process_cube(_star(spark, args), TableStore(spark, args.cube), args.aggregate)
 
 
 def ask(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -113,6 +118,16 @@ def sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return spark.sql(args.statement)
 
 
+def compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Merge each table's appended folders into one, and list the folders that are no longer needed."""
+    store = TableStore(spark, args.tables)
+    with store.transaction() as transaction:
+        for name in transaction.table_names():
+            if len(transaction.folders(name)) > 1:
+                transaction.compact(name)
+    return small_table(spark, zip(store.superseded_folders()), "superseded_folder string")
+
+
 def query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run one ready-made query straight from the landing tables."""
     run = ready_made_queries()[args.name]
@@ -131,6 +146,18 @@ def _sources(spark: SparkSession, args: argparse.Namespace) -> Sources:
     return csv_sources(spark, args.csv_a, args.csv_b, args.encoding)
 
 
+def _star(spark: SparkSession, args: argparse.Namespace) -> Star:
+    if bool(args.warehouse) == bool(args.url):
+        raise SystemExit("Give either --warehouse or --url.")
+    if args.url:
+        return database_star(spark, args.url, options=args.options)
+    return stored_star(TableStore(spark, args.warehouse))
+
+
+def _json_file(path: str) -> dict[str, str]:
+    return json.loads(Path(path).read_text(encoding="utf-8"))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starmart", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -150,13 +177,20 @@ def _parser() -> argparse.ArgumentParser:
         loading.add_argument("--csv-b", help="folder of system B's CSV exports")
         loading.add_argument("--encoding", default="UTF-8", help="encoding of the CSV exports")
     command(reset, "warehouse")
-    command(publish, "warehouse").add_argument("--url", required=True, help="JDBC URL of the database")
 
-    filters = command(dashboard, "warehouse", "reports")
+    publishing = command(publish, "warehouse")
+    filters, processing = command(dashboard, "reports"), command(process, "cube")
+    for connecting in (publishing, filters, processing):
+        connecting.add_argument("--url", required=connecting is publishing, help="JDBC URL of the database")
+        connecting.add_argument("--options", type=_json_file, help="JSON file of JDBC options, such as credentials")
+    for reading in (filters, processing):
+        reading.add_argument("--warehouse", help="folder of the stored warehouse, to read instead of a database")
     filters.add_argument("--years", type=int, nargs="*", help="default: the latest three; no value: all")
     filters.add_argument("--category", default=ALL_CATEGORIES)
+    processing.add_argument(
+        "--aggregate", nargs="+", action="append", default=[], metavar="ATTRIBUTE", help="also store totals by these"
+    )
 
-    command(process, "warehouse", "cube")
     request = command(ask, "cube")
     request.add_argument("--measures", nargs="+", required=True)
     request.add_argument("--by", nargs="+", default=[], metavar="ATTRIBUTE")
@@ -171,6 +205,7 @@ def _parser() -> argparse.ArgumentParser:
     arrivals.add_argument("--every", help="keep running at this interval, such as '1 minute'")
 
     command(sql, "tables").add_argument("statement")
+    command(compact, "tables")
 
     queries = ready_made_queries()
     ready_made = command(query)

@@ -1,14 +1,16 @@
-"""Store the cube: its dimensions, its calendar and the leaf cells of both measure groups."""
+"""Store the cube: its dimensions, its calendar, the leaf cells of both measure groups, and coarser aggregations."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.cube.calendar import DIM_DATE, HIERARCHY, dim_date, fact_days
 from starmart.cube.members import UNKNOWN_KEY, StarWithUnknowns
 from starmart.cube.model import MEASURE_GROUPS, MeasureGroup
-from starmart.cube.requests import LeafCellCube
+from starmart.cube.requests import CubeRequest, CubeRequestError, ProcessedCube
 from starmart.errors import StarmartError
 from starmart.functions.aggregates import total
 from starmart.operators.conform import union_all
@@ -16,7 +18,7 @@ from starmart.plans.views import Star
 from starmart.quality.constraints import constraint_violations
 from starmart.schema import DIMENSIONS, FACTS
 from starmart.session import in_parallel
-from starmart.sources.store import Snapshot, TableStore
+from starmart.sources.store import Snapshot, TableStore, Transaction
 from starmart.warehouse.tables import StoredStar
 
 
@@ -24,23 +26,30 @@ class CubeKeyError(StarmartError):
     """A dimension key is null, duplicated or missing, so the cube's totals would be wrong."""
 
 
-def process_cube(star: Star, store: TableStore) -> DataFrame:
-    """Replace the stored cube by that of `star`, all at once, and return `leaf_cell_summary` of it."""
+def process_cube(star: Star, store: TableStore, aggregations: Sequence[Sequence[str]] = ()) -> DataFrame:
+    """Replace the stored cube by that of `star`, all at once, and return `leaf_cell_summary` of it.
+
+    Leaf cells are nearly as many as the lines. Each of `aggregations` lists attributes by which totals are
+    stored as well, for every measure group that has them, so that common requests read far fewer rows.
+    """
+    designs = [(group, by) for by in aggregations for group in _groups_with(by)]
     check_keys(star)
     complete = StarWithUnknowns(star)
-    lookups = {each.name: complete.dimension(each) for each in DIMENSIONS} | {DIM_DATE: dim_date(fact_days(star))}
     cells = {group.name: leaf_cells(complete, group) for group in MEASURE_GROUPS}
-    writes = [(name, rows, "year" if name in cells else None) for name, rows in (cells | lookups).items()]
+    lookups = {each.name: complete.dimension(each) for each in DIMENSIONS} | {DIM_DATE: dim_date(fact_days(star))}
     with store.transaction() as transaction:
-        in_parallel(store.spark, lambda write: transaction.replace(_stored_name(write[0]), *write[1:]), writes)
+
+        def write(name: str) -> None:
+            transaction.replace(_stored_name(name), (cells | lookups)[name], "year" if name in cells else None)
+
+        in_parallel(store.spark, write, cells | lookups)
+        in_parallel(store.spark, lambda design: _store_aggregation(transaction, *design), designs)
     return leaf_cell_summary(transaction)
 
 
-def open_cube(store: TableStore) -> LeafCellCube:
+def open_cube(store: TableStore) -> ProcessedCube:
     """The stored cube, ready for requests."""
-    snapshot = store.snapshot()
-    cells = {group: snapshot.read(_stored_name(group.name)) for group in MEASURE_GROUPS}
-    return LeafCellCube(StoredStar(lambda name: snapshot.read(_stored_name(name))), cells)
+    return _cube_in(store.snapshot())
 
 
 def check_keys(star: Star) -> None:
@@ -72,6 +81,31 @@ def leaf_cell_summary(cube: Snapshot) -> DataFrame:
     )
 
 
+def _groups_with(attributes: Sequence[str]) -> list[MeasureGroup]:
+    groups = [group for group in MEASURE_GROUPS if group.attributes.issuperset(attributes)]
+    if not groups:
+        raise CubeRequestError(f"No measure group can be aggregated by {', '.join(attributes)}.")
+    return groups
+
+
+def _store_aggregation(transaction: Transaction, group: MeasureGroup, by: Sequence[str]) -> None:
+    """The leaf cells' marks list the aggregations, so that replacing the cells also retires them."""
+    name = _stored_name(f"{group.name}_by_{'_'.join(by)}")
+    totals = _cube_in(transaction).answer(CubeRequest(list(group.measures), by))
+    size = transaction.replace(name, totals).count()
+    transaction.marks(_stored_name(group.name)).setdefault("aggregation_sizes", {})[name] = size
+
+
+def _cube_in(snapshot: Snapshot) -> ProcessedCube:
+    def smallest_first(group: MeasureGroup) -> list[DataFrame]:
+        leaves = _stored_name(group.name)
+        sizes = dict(snapshot.marks(leaves).get("aggregation_sizes", {}))
+        return [snapshot.read(name) for name in (*sorted(sizes, key=sizes.get), leaves)]
+
+    dimensions = StoredStar(lambda name: snapshot.read(_stored_name(name)))
+    return ProcessedCube(dimensions, {group: smallest_first(group) for group in MEASURE_GROUPS})
+
+
 def _stored_name(name: str) -> str:
     """Prefixed, so that the cube can share a location with the warehouse."""
     return f"cube_{name}"

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.cube import calendar, members
 from starmart.cube.model import MEASURE_GROUPS, PURCHASES, SALES
-from starmart.cube.processing import process_cube
-from starmart.cube.requests import Cube, CubeRequest, rollup_levels
+from starmart.cube.processing import open_cube, process_cube
+from starmart.cube.requests import Cube, CubeRequest, drill_through, rollup_levels
 from starmart.operators.conform import union_all
 from starmart.plans.star import landed_star
 from starmart.schema import FACT_SALES
@@ -21,6 +21,8 @@ SAMPLE_REQUEST = CubeRequest(
     where={"quarter_of_year": (3, 4)},
     levels=rollup_levels(("year", "category", "job_title")),
 )
+SAMPLE_AGGREGATION = ("year", "quarter_of_year", "category", "job_title")
+SAMPLE_SLICE = {"quarter_of_year": [4], "category": ["Cordials", "Flatbreads"]}
 
 # Column titles for results that show one measure group only.
 _SALES_TITLES = {"sales_lines": "line_count", "sold_quantity": "quantity", "customer_country": "country_region"}
@@ -38,6 +40,15 @@ def cube_adhoc_request(spark: SparkSession, landing: str, request: CubeRequest =
     return _cube(spark, landing).answer(request)
 
 
+def cube_aggregated_request(
+    spark: SparkSession, landing: str, location: str | None = None, request: CubeRequest = SAMPLE_REQUEST
+) -> DataFrame:
+    """Process the cube with quarterly totals per category and job title, and answer a request from what is stored."""
+    store = rebuild_tables(landed_star(spark, landing), open_store(spark, location))
+    process_cube(stored_star(store), store, [SAMPLE_AGGREGATION])
+    return open_cube(store).answer(request)
+
+
 def dim_date(spark: SparkSession, landing: str) -> DataFrame:
     """The daily calendar over the date range of both facts."""
     return calendar.dim_date(calendar.fact_days(landed_star(spark, landing)))
@@ -45,11 +56,15 @@ def dim_date(spark: SparkSession, landing: str) -> DataFrame:
 
 def cube_sales_slice(spark: SparkSession, landing: str) -> DataFrame:
     """Fourth-quarter sales of cordials and flatbreads by year, customer country and job title."""
-    where = {"quarter_of_year": [4], "category": ["Cordials", "Flatbreads"]}
-    cells = _cube(spark, landing).group_measures(SALES, ["year", "customer_country", "job_title"], where)
+    cells = _cube(spark, landing).group_measures(SALES, ["year", "customer_country", "job_title"], SAMPLE_SLICE)
     return cells.withColumnsRenamed(_SALES_TITLES)
 
 
+def cube_drill_through(spark: SparkSession, landing: str) -> DataFrame:
+    """The sales lines behind the fourth-quarter sales of cordials and flatbreads, with customer and product."""
+    return drill_through(landed_star(spark, landing), SALES, SAMPLE_SLICE, ["customer_company", "product_name"])
+
+
 def cube_purchase_measures(spark: SparkSession, landing: str) -> DataFrame:
     """The purchase measures by supplier, product category and year."""
     cells = _cube(spark, landing).group_measures(PURCHASES, ["supplier_key", "category", "year", "supplier_company"])

@@ -19,7 +19,7 @@ from starmart.cube.model import CALCULATIONS, MEASURE_GROUPS, MeasureGroup
 from starmart.errors import StarmartError
 from starmart.functions.aggregates import exact_sum
 from starmart.operators.conform import union_all
-from starmart.plans.measures import Measures, measures_in
+from starmart.plans.measures import measures_in
 from starmart.plans.views import FactView, Star, TableView
 
 Levels = Sequence[Sequence[str]]
@@ -102,26 +102,37 @@ class Cube:
         return cells.withColumns(periods).select(*within, *periods, *measures)
 
     def _totals(self, group: MeasureGroup, names: Sequence[str], request: CubeRequest) -> DataFrame:
-        view, aggregates = self._ingredients(group, names)
-        for attribute, values in request.where.items():
-            view = view.slice(attribute, values)
-        return view.totals(request.by, aggregates)
+        lines = _sliced(self.star.view(group.fact), request.where)
+        return lines.totals(request.by, {name: group.measures[name] for name in names})
 
-    def _ingredients(self, group: MeasureGroup, names: Sequence[str]) -> tuple[FactView, Measures]:
-        """The rows that a group's cells are made of, and how the named measures follow from them."""
-        return self.star.view(group.fact), {name: group.measures[name] for name in names}
 
+class ProcessedCube(Cube):
+    """The cube over stored cells. It gives the same answers without reading the facts.
 
-class LeafCellCube(Cube):
-    """The cube over stored leaf cells. It gives the same answers without reading the facts."""
+    `cells` has each group's tables from the smallest to the leaf cells. A request reads the first that suffices.
+    """
 
-    def __init__(self, dimensions: Star, leaf_cells: Mapping[MeasureGroup, DataFrame]) -> None:
+    def __init__(self, dimensions: Star, cells: Mapping[MeasureGroup, Sequence[DataFrame]]) -> None:
         super().__init__(dimensions)
-        self._leaf_cells = leaf_cells
+        self._cells = cells
+
+    def _totals(self, group: MeasureGroup, names: Sequence[str], request: CubeRequest) -> DataFrame:
+        tables = (TableView(self.star, cells, HIERARCHY["date"]) for cells in self._cells[group])
+        table = next(table for table in tables if all(map(table.knows, [*request.by, *request.where])))
+        return _sliced(table, request.where).totals(request.by, measures_in(table.rows, names))
+
 
-    def _ingredients(self, group: MeasureGroup, names: Sequence[str]) -> tuple[FactView, Measures]:
-        cells = self._leaf_cells[group]
-        return TableView(self.star, cells, HIERARCHY["date"]), measures_in(cells, names)
+def drill_through(star: Star, group: MeasureGroup, where: Slices, attributes: Sequence[str] = ()) -> DataFrame:
+    """The fact lines behind a cell or slice, with further `attributes`. Stored lines come with their key."""
+    _check_related(group, [*where, *attributes])
+    lines = _sliced(StarWithUnknowns(star).view(group.fact), where)
+    return lines.select(*(name for name in group.fact.column_names if name in lines.columns), *attributes)
+
+
+def _sliced(view: FactView, where: Slices) -> FactView:
+    for attribute, values in where.items():
+        view = view.slice(attribute, values)
+    return view
 
 
 def _finished(measure: str) -> Column | str:
@@ -141,10 +152,14 @@ def _measures_by_group(request: CubeRequest) -> dict[MeasureGroup, list[str]]:
     wanted = {group: [name for name in bases if name in group.measures] for group in MEASURE_GROUPS}
     wanted = {group: names for group, names in wanted.items() if names}
     for group in wanted:
-        unrelated = sorted({*request.by, *request.where} - group.attributes)
-        if unrelated:
-            raise CubeRequestError(
-                f"The {group.name} measures are not related to {', '.join(unrelated)}. "
-                f"Their attributes are {', '.join(sorted(group.attributes))}."
-            )
+        _check_related(group, [*request.by, *request.where])
     return wanted
+
+
+def _check_related(group: MeasureGroup, attributes: Sequence[str]) -> None:
+    unrelated = sorted(set(attributes) - group.attributes)
+    if unrelated:
+        raise CubeRequestError(
+            f"The {group.name} measures are not related to {', '.join(unrelated)}. "
+            f"Their attributes are {', '.join(sorted(group.attributes))}."
+        )

@@ -56,9 +56,16 @@ class Selection:
         self._years = years
         self._prepared: list[TableView] = []
 
+    @property
+    def years(self) -> Sequence[int]:
+        """The chosen years; none stands for all."""
+        if self._years is None:
+            self._years = default_years(self._in_any_year)
+        return self._years
+
     @property
     def lines(self) -> FactView:
-        return self._chosen_years_of(self._in_any_year)
+        return filter_years(self._in_any_year, self.years)
 
     def prepare(self, by: Sequence[str], figures: Sequence[str]) -> TableView:
         """Compute totals now and keep them, so that later `totals` which follow from them read no lines.
@@ -73,7 +80,7 @@ class Selection:
     def totals(self, by: Sequence[str], figures: Sequence[str]) -> DataFrame:
         """The named measures of the selected lines, per combination of the attributes `by`."""
         for prepared in self._prepared:
-            if all(map(prepared.knows, by)) and set(figures) <= set(prepared.rows.columns):
+            if all(map(prepared.knows, by)) and prepared.columns.issuperset(figures):
                 return prepared.roll_up(by, figures)
         if self._years is None:
             return self.prepare(by, figures).roll_up(by, figures)

@@ -33,7 +33,7 @@ def dashboard_refresh(
 ) -> DataFrame:
     """Store the sales star and all fourteen reports on it; return each report's size and control total."""
     store = rebuild_tables(landed_star(spark, landing), open_store(spark, location), SALES_STAR)
-    return Dashboard(warehouse=store, reports=store).refresh(years, category)
+    return Dashboard.over(warehouse=store, reports=store).refresh(years, category)
 
 
 def filter_options(spark: SparkSession, landing: str) -> DataFrame:
@@ -57,6 +57,11 @@ def sales_kpis(spark: SparkSession, landing: str) -> DataFrame:
     return kpis.sales_kpis(_default_choice(spark, landing))
 
 
+def kpi_cards(spark: SparkSession, landing: str) -> DataFrame:
+    """The headline figures, formatted as the five cards at the top of the dashboard."""
+    return kpis.kpi_cards(_default_choice(spark, landing))
+
+
 def revenue_by_year(spark: SparkSession, landing: str) -> DataFrame:
     """Revenue and order lines per year."""
     return revenue.revenue_by_year(_default_choice(spark, landing))

@@ -31,6 +31,10 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._root))
 
+    def size(self) -> int:
+        """The bytes of all files in the folder, at any depth."""
+        return self._fs.getContentSummary(self._root).getLength() if self.exists() else 0
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._path(self.path(name)))
         try:

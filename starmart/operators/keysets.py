@@ -61,7 +61,8 @@ class KeySet:
         placed = keys.selectExpr(f"{_word(key)} AS _word", f"{_bit(key)} AS _bit")
         words = placed.groupBy("_word").agg(F.expr("bit_or(_bit) AS _bits"))
         size = float("inf") if ranges is None else BYTES_PER_WORD * sum(each.max_words for each in ranges)
-        self._words = F.broadcast(words) if size <= broadcast_limit(keys.sparkSession) else splittable(words, "_word")
+        self.is_broadcast = size <= broadcast_limit(keys.sparkSession)
+        self._words = F.broadcast(words) if self.is_broadcast else splittable(words, "_word")
 
     def keep(self, rows: DataFrame, key: str) -> DataFrame:
         """The rows whose `key` is in the set."""
@@ -85,13 +86,15 @@ def key_sets(tables: Mapping[Name, DataFrame]) -> dict[Name, KeySet]:
     return {name: KeySet(tables[name], [found]) for name, found in key_ranges(tables).items()}
 
 
-def with_key_among(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
-    """Pick from a large table the rows whose `key` is in the first column of the far smaller `wanted`.
+def narrow_for_join(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """Thin out a large table before it is joined on `key` to the first column of the far smaller `wanted`.
 
-    The range of the wanted keys becomes a filter too, which lets the scan skip whole files and row groups.
+    The range of the wanted keys lets the scan skip files and row groups. If their set can be broadcast, all
+    other rows without a partner go too. Nothing is shuffled for this.
     """
     found = key_ranges({key: wanted})[key]
-    return KeySet(wanted, [found]).keep(rows.where(F.col(key).between(found.lowest, found.highest)), key)
+    in_range, keys = rows.where(F.col(key).between(found.lowest, found.highest)), KeySet(wanted, [found])
+    return keys.keep(in_range, key) if keys.is_broadcast else in_range
 
 
 def _word(key: str) -> str:

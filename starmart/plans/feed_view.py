@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.conform import join_lines_to_headers, union_all
-from starmart.operators.keysets import with_key_among
+from starmart.operators.keysets import narrow_for_join
 from starmart.operators.skew import splittable
 from starmart.plans.feeds import Feed
 from starmart.plans.measures import Measures, sums
@@ -38,7 +38,7 @@ class FeedTables:
 
     def contributions(self, grain: Sequence[str], measures: Measures) -> DataFrame:
         line_grain, order_grain = self._by_side(grain)
-        of_line = {name: measure for name, measure in measures.items() if measure.column in self.details.rows.columns}
+        of_line = {name: measure for name, measure in measures.items() if measure.column in self.details.columns}
         of_order = {name: measure for name, measure in measures.items() if name not in of_line}
         details = self.details.contributions(["order_id", *line_grain], of_line)
         headers = self.headers.contributions(["order_id", *order_grain], of_order)
@@ -60,7 +60,7 @@ class FeedTables:
         if not few:
             return replace(self, headers=headers)
         orders = checkpoint(headers.rows)
-        their_lines = with_key_among(self.details.rows, "order_id", orders.select("order_id"))
+        their_lines = narrow_for_join(self.details.rows, "order_id", orders.select("order_id"))
         return replace(self, details=self.details.over(their_lines), headers=headers.over(orders))
 
     def _by_side(self, attributes: Sequence[str]) -> tuple[list[str], list[str]]:
@@ -86,6 +86,10 @@ class FeedView(FactView):
     def rows(self) -> DataFrame:
         return self.with_attributes()
 
+    @property
+    def columns(self) -> set[str]:
+        return self._feeds[0].details.columns | self._feeds[0].headers.columns
+
     def with_attributes(self, *names: str) -> DataFrame:
         return union_all(feed.with_attributes(*names) for feed in self._feeds)
 

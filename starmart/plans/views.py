@@ -56,6 +56,11 @@ class FactView(ABC):
     rows: DataFrame
     date_column: str
 
+    @property
+    @abstractmethod
+    def columns(self) -> set[str]:
+        """What the rows have without any further lookup."""
+
     @abstractmethod
     def with_attributes(self, *names: str) -> DataFrame:
         """The rows with at least the named dimension, calendar, delivery and freight tax attributes."""
@@ -98,7 +103,7 @@ class FactView(ABC):
         dimension is involved. Combinations of several keys are nearly as many as the lines, so adding up
         by them first would only cost a shuffle.
         """
-        key_of = {name: DIMENSION_OF[name].foreign_key for name in by if name in DIMENSION_OF}
+        key_of = {name: DIMENSION_OF[name].foreign_key for name in by if name in DIMENSION_OF.keys() - self.columns}
         keys = {*key_of.values(), *(name for name in by if name.endswith("_key"))}
         stand_in = {name: key for name, key in key_of.items() if len(keys) == 1 or key in by}
         grain = list(dict.fromkeys(stand_in.get(name, name) for name in by))
@@ -124,6 +129,10 @@ class TableView(FactView):
     rows: DataFrame
     date_column: str
 
+    @property
+    def columns(self) -> set[str]:
+        return set(self.rows.columns)
+
     def knows(self, attribute: str) -> bool:
         """Whether the rows have the attribute, or the column from which it follows."""
         if attribute in DIMENSION_OF:
@@ -132,7 +141,7 @@ class TableView(FactView):
             source = _DERIVED[attribute][0]
         else:
             source = self.date_column if attribute in CALENDAR_ATTRIBUTES else attribute
-        return not {attribute, source}.isdisjoint(self.rows.columns)
+        return attribute in self.columns or source in self.columns
 
     def with_attributes(self, *names: str) -> DataFrame:
         rows = self.rows
@@ -156,7 +165,7 @@ class TableView(FactView):
 
     def roll_up(self, by: Sequence[str], measures: Sequence[str]) -> DataFrame:
         """The second half of `totals`: add up condensed rows per combination of the attributes `by`."""
-        if set(self.rows.columns) <= {*by, *measures}:
+        if self.columns <= {*by, *measures}:
             return self.select(*by, *measures)
         return add_up(self.with_attributes(*by), by, measures)
 

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans.star import landed_star
-from starmart.quality import coercion, constraints, orphans, rejects
+from starmart.plans.star import landed_sales, landed_star
+from starmart.quality import coercion, constraints, labels, orphans, rejects
 from starmart.schema import DIMENSIONS, FACTS
 from starmart.sources.landing import read_landing_table
 from starmart.sources.store import open_store
@@ -47,3 +47,13 @@ def constraint_violations(spark: SparkSession, landing: str) -> DataFrame:
     plan = landed_star(spark, landing)
     members = {dimension: plan.members(dimension) for dimension in DIMENSIONS}
     return constraints.constraint_violations(members | {fact: plan.unrepaired(fact) for fact in FACTS})
+
+
+def spelling_variants(spark: SparkSession, landing: str) -> DataFrame:
+    """The names that the reports keep apart only because of case or spaces, with their usual spelling."""
+    return labels.spelling_variants(landed_star(spark, landing))
+
+
+def order_status_audit(spark: SparkSession, landing: str) -> DataFrame:
+    """Lines and revenue per order status, marking those that count as delivered although they say otherwise."""
+    return labels.order_status_audit(landed_sales(spark, landing))

@@ -24,11 +24,18 @@ Result = TypeVar("Result")
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 16
 
+# Stored input per shuffle partition. Beyond the maximum, partitions grow and spill rather than multiply.
+BYTES_PER_PARTITION = 64 << 20
+MAX_PARTITIONS = 200_000
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_INITIAL_PARTITIONS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 # Split a hot join key even where that costs another shuffle. Spark spots it by compressed size, and rows that
-# share a key compress well, so the usual factor of 5 over the median would miss it.
+# share a key compress well, so the usual limits of 5 times the median and 256 MB would miss it.
 SKEW_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
 }
 
 # Settings that only take effect when the application starts.
@@ -56,6 +63,17 @@ def split_skewed_joins(spark: SparkSession) -> None:
             spark.conf.set(name, value)
 
 
+def fit_shuffles_to(spark: SparkSession, paths: Iterable[str]) -> None:
+    """Start shuffles with enough partitions for the input at `paths`, unless the session names a number itself.
+
+    Spark merges the partitions of smaller shuffles again.
+    """
+    if spark.conf.get(_PARTITIONS_SETTING, None) is None:
+        needed = min(sum(Folder(spark, path).size() for path in paths) // BYTES_PER_PARTITION, MAX_PARTITIONS)
+        if needed > int(spark.conf.get(_INITIAL_PARTITIONS_SETTING, None) or spark.conf.get(_PARTITIONS_SETTING)):
+            spark.conf.set(_INITIAL_PARTITIONS_SETTING, needed)
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that the session allows a broadcast to have; negative if it allows none."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()

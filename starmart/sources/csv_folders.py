@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from starmart.files import Folder
 from starmart.operators.conform import quoted
-from starmart.session import in_parallel, stage
+from starmart.session import fit_shuffles_to, in_parallel, stage
 from starmart.sources.csv_files import read_csv
 from starmart.sources.exports import Sources
 from starmart.sources.layouts import EXPORTS, ID, TEXT, Export
@@ -48,6 +48,7 @@ def csv_sources(
     for folder in filter(None, folders.values()):
         if not Folder(spark, folder).exists():
             raise FileNotFoundError(f"There is no export folder {folder}")
+    fit_shuffles_to(spark, filter(None, folders.values()))
 
     def land(export: Export) -> DataFrame | None:
         if folders[export.system] is None:

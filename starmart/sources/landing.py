@@ -7,6 +7,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.files import Folder
+from starmart.session import fit_shuffles_to
 from starmart.sources.exports import Sources
 from starmart.sources.layouts import Export
 
@@ -72,6 +73,7 @@ def landing_sources(spark: SparkSession, folder: str) -> Sources:
     landing = Folder(spark, folder)
     if not landing.exists():
         raise FileNotFoundError(f"There is no landing folder {folder}")
+    fit_shuffles_to(spark, (landing.path(f"{name}.parquet") for name in LANDING_SCHEMAS if name.endswith("details")))
 
     @cache
     def open_table(name: str) -> DataFrame | None:

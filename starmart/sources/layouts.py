@@ -137,6 +137,7 @@ A_PURCHASE_ORDERS = Export(
         Field("creation_date", MOMENT, ("Creation Date",)),
         Field("supplier_key", ID, ("Supplier ID",), landed="supplier_id"),
         Field("employee_key", ID, ("Created By",), landed="created_by"),
+        Field("expected_date", MOMENT, ("Expected Date",), None),
     ),
     "a_purchase_orders",
 )
@@ -149,6 +150,7 @@ A_PURCHASE_DETAILS = Export(
         Field("product_key", ID, ("Product ID",), landed="product_id"),
         Field("quantity", COUNT, ("Quantity",)),
         Field("unit_cost", NUMBER, ("Unit Cost",)),
+        Field("date_received", MOMENT, ("Date Received",), None),
     ),
     "a_purchase_details",
 )

@@ -7,9 +7,10 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart.operators.conform import union_all
+from starmart.operators.conform import select_renamed, union_all
 from starmart.sources.exports import Sources
 from starmart.sources.landing import LANDING_SCHEMAS
 from starmart.sources.layouts import Export
@@ -86,18 +87,27 @@ def apply_arrivals(
     `apply` gets `sources` with each streamed export replaced by its newly arrived rows, so it can use the
     same plans as a batch job. Those read their input several times, so the rows are cached meanwhile.
     """
-    tags = {export: export.landing_table for export in exports}
-    tagged = union_all(inbox.stream(tag).selectExpr(f"struct(*) AS {tag}") for tag in tags.values())
+    columns = {
+        export: {field.landed_name: f"{export.landing_table}_{field.landed_name}" for field in export.fields}
+        for export in exports
+    }
 
-    def unpack(transaction: Transaction, batch: DataFrame) -> None:
-        arrived = {export: batch.where(f"{tag} IS NOT NULL").select(f"{tag}.*") for export, tag in tags.items()}
+    def packed(export: Export) -> DataFrame:
+        used = select_renamed(inbox.stream(export.landing_table), columns[export])
+        return used.withColumn("origin", F.lit(export.landing_table))
+
+    def unpacked(batch: DataFrame, export: Export) -> DataFrame:
+        own = batch.where(F.col("origin") == export.landing_table)
+        return own.select(*columns[export].values()).toDF(*columns[export])
+
+    def apply_unpacked(transaction: Transaction, batch: DataFrame) -> None:
+        batch.persist()
         try:
-            apply(transaction, sources.replacing({export: rows.persist() for export, rows in arrived.items()}))
+            apply(transaction, sources.replacing({export: unpacked(batch, export) for export in columns}))
         finally:
-            for rows in arrived.values():
-                rows.unpersist()
+            batch.unpersist()
 
-    return apply_batches(tagged, store, table, unpack, inbox.every)
+    return apply_batches(union_all(map(packed, columns)), store, table, apply_unpacked, inbox.every)
 
 
 @contextmanager

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.operators.conform import drop_incomplete, join_lines_to_headers
-from starmart.operators.keysets import with_key_among
+from starmart.operators.keysets import narrow_for_join
 from starmart.plans.feeds import PURCHASES, order_details, order_headers
 from starmart.schema import FACT_PURCHASES
 from starmart.sources.exports import Sources
@@ -33,7 +33,7 @@ def _match(transaction: Transaction, arrived: Sources) -> None:
     lines = drop_incomplete(order_details(arrived, PURCHASES), ["order_id"])
     if transaction.has(WAITING_LINES):
         lines = lines.unionByName(transaction.read(WAITING_LINES))
-    headers = with_key_among(transaction.read(SEEN_HEADERS), "order_id", lines.select("order_id"))
+    headers = narrow_for_join(transaction.read(SEEN_HEADERS), "order_id", lines.select("order_id"))
     matched = join_lines_to_headers(lines, headers, "order_id")
     columns = ("line_id", "order_id AS purchase_order_id", *FACT_PURCHASES.value_names)
     transaction.append(MATCHED_LINES, matched.selectExpr(*columns))

@@ -10,7 +10,7 @@ from starmart.dashboard.measures import measures
 from starmart.functions.aggregates import total
 from starmart.functions.money import freight_tax, is_high_freight
 from starmart.operators.conform import resolve_columns, union_all
-from starmart.operators.keysets import with_key_among
+from starmart.operators.keysets import narrow_for_join
 from starmart.operators.skew import first_copies
 from starmart.plans.dimensions import listed_keys
 from starmart.plans.feeds import SALES_A, Feed, feeds_of
@@ -66,7 +66,7 @@ def _with_relevant_headers(arrived: Sources) -> Sources:
 
     def relevant(feed: Feed) -> DataFrame:
         headers = arrived.raw(feed.headers).withColumn("_order", arrived.field(feed.headers, "order_id"))
-        return with_key_among(headers, "_order", arrived.read(feed.details, "order_id"))
+        return narrow_for_join(headers, "_order", arrived.read(feed.details, "order_id"))
 
     return arrived.replacing(dict(zip(_HEADERS, in_parallel(arrived.spark, relevant, feeds_of(FACT_SALES)))))
 

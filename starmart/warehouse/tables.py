@@ -11,8 +11,8 @@ from starmart.functions.aggregates import safe_ratio, total
 from starmart.operators.conform import union_all
 from starmart.operators.numbering import assign_surrogate_keys
 from starmart.plans.views import TableView
-from starmart.schema import DIMENSIONS, FACTS, MONEY_TOTAL, TABLES, Dimension, Fact, Table
-from starmart.session import small_table
+from starmart.schema import DIMENSIONS, FACT_SALES, FACTS, MONEY_TOTAL, TABLES, Dimension, Fact, Table
+from starmart.session import fit_shuffles_to, small_table
 from starmart.sources.store import Snapshot, TableStore, Transaction
 
 
@@ -20,16 +20,16 @@ class StoredStar:
     """A star schema whose finished tables `read` returns by name."""
 
     def __init__(self, read: Callable[[str], DataFrame]) -> None:
-        self._read = read
+        self.read = read
 
     def dimension(self, dimension: Dimension) -> DataFrame:
-        return self._read(dimension.name)
+        return self.read(dimension.name)
 
     def members(self, dimension: Dimension) -> DataFrame:
-        return self._read(dimension.name)
+        return self.read(dimension.name)
 
     def fact(self, fact: Fact) -> DataFrame:
-        return self._read(fact.name)
+        return self.read(fact.name)
 
     def view(self, fact: Fact) -> TableView:
         return TableView(self, self.fact(fact), fact.date_column)
@@ -37,7 +37,10 @@ class StoredStar:
 
 def stored_star(store: TableStore) -> StoredStar:
     """The warehouse as it is now. A load that finishes later does not change it."""
-    return StoredStar(store.snapshot().read)
+    snapshot = store.snapshot()
+    if snapshot.has(FACT_SALES.name):
+        fit_shuffles_to(store.spark, snapshot.folders(FACT_SALES.name))
+    return StoredStar(snapshot.read)
 
 
 def create_table(transaction: Transaction, table: Table) -> None:

@@ -3,6 +3,9 @@
 import pytest
 
 from starmart.cli import main
+from starmart.plans.star import landed_star
+from starmart.sources.jdbc import embedded_database
+from starmart.warehouse.refresh import rebuild_tables
 from tests.comparing import rows
 from tests.landings import line, write_table
 
@@ -18,7 +21,7 @@ def test_from_landing_tables_to_reports_and_cube(spark, shop, tmp_path):
     assert len(result("load-new", warehouse, "--landing", shop())) == 2
     assert len(result("dashboard", warehouse, reports, "--years", "2024", "--category", "Drinks")) == 14
     assert result("sql", "SELECT revenue FROM sales_kpis", f"--tables={tmp_path / 'reports'}") == [(29,)]
-    assert len(result("process", warehouse, cube)) == 2
+    assert len(result("process", warehouse, cube, "--aggregate", "year", "month")) == 2
     request = "--measures total_revenue --by month --where year=2023 year=2024 --subtotals rollup".split()
     assert result("ask", cube, *request) == [(0, 1, 20), (0, 2, 9), (1, None, 29)]
     assert ("fact_sales", "kept", 2, 0) in result("reset", warehouse)
@@ -41,6 +44,23 @@ def test_a_stream_catches_up_and_shows_its_table(spark, tmp_path, capsys):
     assert capsys.readouterr().out.count("4711") == 1
 
 
+def test_compacting_names_the_folders_that_can_go(spark, store, tmp_path):
+    with store.transaction() as transaction:
+        for size in (1, 2):
+            transaction.append("numbers", spark.range(size))
+    main(["compact", "--tables", store.location, "--output", str(tmp_path / "result")])
+    assert rows(spark.read.parquet(str(tmp_path / "result"))) == sorted(zip(transaction.folders("numbers")))
+    assert rows(store.read("numbers")) == [(0,), (0,), (1,)]
+
+
+def test_the_dashboard_can_read_a_published_database(spark, shop, store):
+    rebuild_tables(landed_star(spark, shop()), store)
+    with embedded_database(spark) as url:
+        main(["publish", "--warehouse", store.location, "--url", url])
+        main(["dashboard", "--url", url, "--reports", store.location])
+    assert store.read("sales_kpis").first().revenue == 29
+
+
 def test_a_blocked_refresh_fails_the_command(spark, shop, tmp_path, capsys):
     landing = shop(a_order_details=[line(1, 1, unit_price=None)])
     with pytest.raises(SystemExit, match="blocked"):

@@ -1,11 +1,13 @@
 """The cube's rules, and the processed cube against the one over fact lines."""
 
+import re
+
 import pytest
 
 from starmart.cube.model import PURCHASES, SALES
 from starmart.cube.processing import CubeKeyError, open_cube, process_cube
 from starmart.cube.queries import SAMPLE_REQUEST
-from starmart.cube.requests import Cube, CubeRequest, CubeRequestError
+from starmart.cube.requests import Cube, CubeRequest, CubeRequestError, drill_through
 from starmart.plans.star import landed_star
 from starmart.schema import DIM_CUSTOMER, DIMENSIONS
 from starmart.sources.store import TableStore
@@ -69,6 +71,37 @@ def test_the_processed_cube_answers_like_the_facts(spark, awkward, store, tmp_pa
         assert processed.read(f"cube_{dimension.name}").count() == star.dimension(dimension).count() + 1
 
 
+def test_a_request_reads_the_smallest_aggregation_that_suffices(spark, awkward, store):
+    star = stored_star(rebuild_tables(landed_star(spark, awkward), store))
+
+    def source_of(request: CubeRequest) -> str:
+        answer = open_cube(store).answer(request)
+        assert rows(answer) == rows(Cube(star).answer(request))
+        (table,) = set(re.findall(r"/cube_(sales\w*)/", " ".join(answer.inputFiles())))
+        return table
+
+    process_cube(star, store, [["calendar_date", "customer_key"], ["year"]])
+    measures = [*SALES.measures, "freight_with_tax"]
+    assert source_of(CubeRequest(measures, ["year"])) == "sales_by_year"
+    by_city = CubeRequest(measures, ["customer_city"], {"month": [10]})
+    assert source_of(by_city) == "sales_by_calendar_date_customer_key"
+    assert source_of(CubeRequest(measures, ["year"], {"category": ["Cordials"]})) == "sales"
+    process_cube(star, store)
+    assert source_of(CubeRequest(measures, ["year"])) == "sales"
+    with pytest.raises(CubeRequestError, match="No measure group"):
+        process_cube(star, store, [["customer_key", "supplier_key"]])
+
+
+def test_drilling_through_gives_the_stored_lines_behind_a_cell(spark, shop, store):
+    landing = shop(a_orders=[order(1, employee_id=None)], a_order_details=[line(1, 1), line(2, 1, product_id=5)])
+    star = stored_star(rebuild_tables(landed_star(spark, landing), store))
+    lines = drill_through(star, SALES, {"job_title": ["Unknown"]}, ["product_name"])
+    assert rows(lines.select("product_name", "employee_key")) == [("Bread", -1), ("Tea", -1)]
+    assert lines.columns == [*SALES.fact.column_names, "product_name"]
+    with pytest.raises(CubeRequestError, match="supplier_city"):
+        drill_through(star, SALES, {}, ["supplier_city"])
+
+
 @pytest.mark.parametrize(
     ("keys", "complaint"),
     [("1, 1, 1002", "primary_key"), ("1, 1002, NULL", "primary_key"), ("1", "foreign_key fact_sales.customer_key")],

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starmart.operators import conform, integrity
 from starmart.operators.conform import Field, MissingColumnError
 from starmart.operators.graph import connected_components, hierarchy_totals
-from starmart.operators.keysets import KeySet, key_sets, with_key_among
+from starmart.operators.keysets import KeySet, key_sets, narrow_for_join
 from starmart.operators.numbering import assign_surrogate_keys, sort_evenly, with_running_total
 from starmart.operators.pairs import frequent_pairs
 from starmart.operators.ranking import top_n
@@ -70,9 +70,10 @@ def test_key_sets_are_exact_for_negative_scattered_and_extreme_keys(spark, confi
 
     expected = {key: key in chosen for key in candidates} | {None: None}
     assert dict(rows(keys.flag(table, "key", "found"))) == expected
-    assert rows(keys.keep(table, "key")) == rows(with_key_among(table, "key", wanted)) == sorted(zip(chosen))
+    assert rows(keys.keep(table, "key")) == sorted(zip(chosen))
+    assert rows(narrow_for_join(table, "key", wanted)) == sorted(zip(chosen if keys.is_broadcast else candidates))
     assert {key for (key,) in rows(keys.drop(table, "key"))} == expected.keys() - chosen
-    assert with_key_among(table, "key", wanted.where("false")).isEmpty()
+    assert narrow_for_join(table, "key", wanted.where("false")).isEmpty()
 
 
 def test_a_tie_at_the_cut_goes_by_the_next_sort_key(spark):

@@ -1,7 +1,7 @@
 """Data quality reports on hand-made faults."""
 
-from starmart.plans.star import landed_star
-from starmart.quality import orphans, rejects
+from starmart.plans.star import landed_sales, landed_star
+from starmart.quality import labels, orphans, rejects
 from tests.comparing import rows
 from tests.landings import line, order, small_shop
 
@@ -41,3 +41,16 @@ def test_each_repair_sees_only_what_the_earlier_ones_left(spark, shop):
         ("sales", "employee_key", 1, [0], 0, 14),
         ("sales", "product_key", 12, list(range(89, 99)), 12, 1),
     ]
+
+
+def test_rarer_spellings_point_to_the_usual_one(spark, shop):
+    spellings = ["Drinks", "drinks", " DRINKS ", "Drink", None, "", " "]
+    products = [{"id": n, "category": spelling} for n, spelling in enumerate(spellings)]
+    variants = labels.spelling_variants(landed_star(spark, shop(a_products=products)))
+    assert rows(variants) == [("dim_product", "category", rare, 1, "Drinks") for rare in (" DRINKS ", "drinks")]
+
+
+def test_a_status_that_takes_delivery_back_is_doubtful(spark, shop):
+    landing = shop(b_orders=[small_shop()["b_orders"][0] | {"status": "Not Shipped"}])
+    audited = labels.order_status_audit(landed_sales(spark, landing))
+    assert rows(audited) == [("Not Shipped", 1, 9, 1, True), ("Shipped", 1, 20, 1, False)]

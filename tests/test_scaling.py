@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether a job holds up on large, skewed tables."""
 
 import re
+from unittest import mock
 
 import pytest
 from pyspark.sql import DataFrame
@@ -113,3 +114,14 @@ def test_a_hot_product_and_a_hot_order_are_split_when_nothing_can_be_broadcast(s
     plan = final_plan(lines.groupBy("order_id").sum("total_revenue"))
     assert re.search(r"Join\(skew=true\) \[shiftright\(product_key", plan)
     assert re.search(r"Join\(skew=true\) \[order_id", plan)
+
+
+def test_shuffles_are_sized_to_the_input_unless_the_session_says_otherwise(spark, tmp_path):
+    with open(tmp_path / "a_order_details.parquet", "wb") as hollow:
+        hollow.truncate(300 * 1024)
+    setting, undecided = "spark.sql.adaptive.coalescePartitions.initialPartitionNum", spark.newSession()
+    undecided.conf.unset("spark.sql.shuffle.partitions")
+    with mock.patch("starmart.session.BYTES_PER_PARTITION", 1024):
+        for session in (spark, undecided):
+            landing_sources(session, str(tmp_path))
+    assert (spark.conf.get(setting, None), undecided.conf.get(setting)) == (None, "300")

@@ -171,9 +171,11 @@ def test_an_increment_takes_new_members_without_moving_those_of_b(spark, shop, s
         load_new_orders(landing_sources(spark, later(1005)), store)
 
 
-def test_publishing_again_replaces_the_tables_and_reports_can_read_them(spark, shop, store):
+def test_publishing_again_replaces_the_tables_and_reports_can_read_them(spark, shop, store, monkeypatch):
+    monkeypatch.setattr("starmart.warehouse.publish.ROWS_PER_CONNECTION", 1)
     rebuild_tables(landed_star(spark, shop()), store)
     with embedded_database(spark) as url:
         assert rows(publish_warehouse(store, url)) == rows(publish_warehouse(store, url))
         sales = database_star(spark, url).view(FACT_SALES)
         assert rows(top_customers(Selection(sales))) == [("Alder", 20, 1, 1), ("Birch", 9, 1, 2)]
+        assert sales.star.dimension(DIM_PRODUCT).rdd.getNumPartitions() > 1
