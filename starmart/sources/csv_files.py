@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starmart.functions.csv_text import ends_inside_quotes
+from starmart.session import checkpoint, stage
 
 # Files up to this size are each left to one task.
-ONE_TASK_BYTES = 64 << 20
+ONE_TASK_BYTES = 128 << 20
 
 _DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 # Spark's spelling of the encodings for which Python's canonical name differs.
@@ -24,6 +25,11 @@ _CHARSETS = {"iso8859-1": "iso-8859-1", "ascii": "us-ascii", "utf-16-le": "utf-1
 _SPLITTABLE_CHARSETS = {"utf-8", "iso-8859-1", "us-ascii"}
 _BLOCK = ["file", "block"]
 
+# A line or block either decides whether the text is inside quotes, flips that state, or leaves it as it is. So the
+# state anywhere is the last decision, flipped as often as has happened since.
+_DECIDES = "from_outside = from_inside"
+_FLIPS = "from_outside > from_inside"
+
 
 def read_csv(
     spark: SparkSession, path: str, encoding: str = "UTF-8", one_task_bytes: int = ONE_TASK_BYTES
@@ -40,10 +46,11 @@ def read_csv(
     if charset not in _SPLITTABLE_CHARSETS or large_files.isEmpty():
         return file_by_file
     lines = _lines(spark, path, charset)
-    if lines.where("from_outside = 1").isEmpty():
+    blocks = stage(_block_summaries(lines))
+    if blocks.where("opens_quotes").isEmpty():
         return read_natively(multi_line=False)
     schema = ", ".join(f"field{place} string" for place in range(len(file_by_file.columns)))
-    fields = _records(lines).select(F.from_csv("record", schema, _DIALECT).alias("fields"))
+    fields = _records(lines, blocks).select(F.from_csv("record", schema, _DIALECT).alias("fields"))
     return fields.select("fields.*").toDF(*file_by_file.columns)
 
 
@@ -60,38 +67,38 @@ def _lines(spark: SparkSession, path: str, charset: str) -> DataFrame:
     return lines.withColumns({name: inside.cast("int") for name, inside in ends.items()})
 
 
-def _inside_after(rows: WindowSpec, at_start: int) -> Column:
-    """1 if `rows` end inside quotes, given whether they start there.
-
-    A row either decides the matter, leaves it as it is, or flips it. So the answer is that of the last
-    deciding row, flipped as often as the rows after it do.
-    """
-    last_decision = F.last(F.expr("if(from_outside = from_inside, from_outside + flips, NULL)"), ignorenulls=True)
-    return (F.coalesce(last_decision.over(rows), F.lit(at_start)) + F.last("flips").over(rows)) % 2
+def _block_summaries(lines: DataFrame) -> DataFrame:
+    """The same two outcomes for each block as a whole, and whether any of its lines `opens_quotes`."""
+    gathered = lines.groupBy(*_BLOCK).agg(
+        F.expr(f"max(position) FILTER (WHERE {_DECIDES}) AS decided_at"),
+        F.expr(f"max_by(from_outside, position) FILTER (WHERE {_DECIDES}) AS decision"),
+        F.expr(f"collect_list(position) FILTER (WHERE {_FLIPS}) AS flips"),
+        F.expr("max(from_outside) = 1 AS opens_quotes"),
+    )
+    later_flips = "size(filter(flips, position -> position > coalesce(decided_at, -1)))"
+    return gathered.selectExpr(
+        *_BLOCK,
+        f"(coalesce(decision, 0) + {later_flips}) % 2 AS from_outside",
+        f"(coalesce(decision, 1) + {later_flips}) % 2 AS from_inside",
+        "opens_quotes",
+    )
 
 
-def _with_flips(rows: DataFrame, order: WindowSpec) -> DataFrame:
+def _followed(rows: DataFrame, order: WindowSpec, at_start: Column) -> DataFrame:
+    """Add `ends_inside`, 1 or 0, to lines or blocks that follow one another in `order`."""
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return rows.withColumn("flips", F.count_if(F.expr("from_outside > from_inside")).over(so_far))
-
-
-def _with_record_ends(lines: DataFrame) -> DataFrame:
-    """Add `ends_record`: whether the line ends outside quotes."""
-    in_block, in_file = Window.partitionBy(*_BLOCK).orderBy("position"), Window.partitionBy("file").orderBy("block")
-    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cases = {"from_outside": _inside_after(so_far, 0), "from_inside": _inside_after(so_far, 1)}
-    since_block_start = _with_flips(lines, in_block).withColumns(cases)
-
-    blocks = since_block_start.groupBy(*_BLOCK).agg(*(F.max_by(case, "position").alias(case) for case in cases))
-    starts_inside = _inside_after(in_file.rowsBetween(Window.unboundedPreceding, -1), 0)
-    openings = _with_flips(blocks, in_file).select(*_BLOCK, starts_inside.alias("starts_inside"))
-    ends_record = F.expr("if(starts_inside = 1, from_inside, from_outside) = 0")
-    return since_block_start.join(openings, _BLOCK).withColumn("ends_record", ends_record)
+    counted = rows.withColumn("flips", F.count_if(F.expr(_FLIPS)).over(so_far))
+    last_decision = F.last(F.expr(f"if({_DECIDES}, from_outside - flips, NULL)"), ignorenulls=True).over(so_far)
+    return counted.withColumn("ends_inside", (F.coalesce(last_decision, at_start) + F.col("flips")) % 2)
 
 
-def _records(lines: DataFrame) -> DataFrame:
+def _records(lines: DataFrame, blocks: DataFrame) -> DataFrame:
     """The text of every `record` but the files' headers. Empty lines are skipped."""
-    pieces = _glued(_with_record_ends(lines), _BLOCK, "position")
+    in_file, in_block = Window.partitionBy("file").orderBy("block"), Window.partitionBy(*_BLOCK).orderBy("position")
+    starts_inside = F.lag("ends_inside", default=0).over(in_file).alias("starts_inside")
+    openings = _followed(blocks, in_file, F.lit(0)).select(*_BLOCK, starts_inside)
+    followed = _followed(lines.join(openings, _BLOCK), in_block, F.col("starts_inside"))
+    pieces = checkpoint(_glued(followed.withColumn("ends_record", F.expr("ends_inside = 0")), _BLOCK, "position"))
     # Only a block's first and last piece can belong to a record that crosses into another block.
     is_whole = F.expr("number > 0 AND ends_record")
     at_edges = _glued(pieces.where(~is_whole).withColumn("place", F.struct("block", "number")), ["file"], "place")
