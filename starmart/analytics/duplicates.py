@@ -9,7 +9,7 @@ from starmart.functions.text import name_key, phone_key
 from starmart.operators.graph import connected_components
 from starmart.operators.similarity import within_one_edit
 from starmart.operators.skew import splittable
-from starmart.session import stage
+from starmart.scratch import stage
 
 
 def cross_source_matches(from_a: DataFrame, from_b: DataFrame) -> DataFrame:

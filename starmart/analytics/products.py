@@ -14,7 +14,7 @@ from starmart.plans.feed_view import FeedView
 from starmart.plans.measures import QUANTITY, REVENUE
 from starmart.plans.views import FactView, Star, TableView
 from starmart.schema import FACT_PURCHASES, FACT_SALES, MONEY_TOTAL
-from starmart.session import checkpoint, stage
+from starmart.scratch import checkpoint, stage
 
 
 def top_products_per_category(sales: FactView, n: int = 5) -> DataFrame:

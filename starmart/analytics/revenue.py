@@ -11,7 +11,7 @@ from starmart.plans.feed_view import FeedView
 from starmart.plans.measures import LINES, REVENUE, sums
 from starmart.plans.views import FactView
 from starmart.schema import MONEY_TOTAL, TAX_TOTAL
-from starmart.session import checkpoint
+from starmart.scratch import checkpoint
 
 STANDARD_REPORTS = {
     "category": "category",

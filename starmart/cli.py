@@ -14,13 +14,15 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.catalog import ready_made_queries
+from starmart.cube.model import MEASURE_GROUPS
 from starmart.cube.processing import open_cube, process_cube
-from starmart.cube.requests import CubeRequest, all_levels, rollup_levels
+from starmart.cube.requests import CubeRequest, all_levels, drill_through, rollup_levels
 from starmart.dashboard.filters import ALL_CATEGORIES
 from starmart.dashboard.refresh import CachedView, Dashboard
 from starmart.errors import StarmartError
+from starmart.plans.flat import purchases_view, sales_view
 from starmart.plans.views import Star
-from starmart.schema import FACT_SALES, FACTS
+from starmart.schema import FACT_SALES, FACTS, TABLES
 from starmart.session import build_session, small_table
 from starmart.sources.csv_folders import csv_sources
 from starmart.sources.exports import Sources
@@ -31,10 +33,12 @@ from starmart.streaming.batches import Inbox
 from starmart.warehouse.incremental import load_new_orders
 from starmart.warehouse.publish import database_star, publish_warehouse
 from starmart.warehouse.refresh import closing_summary, refresh_warehouse
-from starmart.warehouse.tables import reset_warehouse, stored_star
+from starmart.warehouse.tables import StoredStar, reset_warehouse, stored_star
 
 Job = Callable[[SparkSession, argparse.Namespace], DataFrame]
+AddCommand = Callable[..., argparse.ArgumentParser]
 
+_GROUPS = {group.name: group for group in MEASURE_GROUPS}
 _SUBTOTALS = {"rollup": rollup_levels, "all": all_levels}
 # Each stream's start function, the table that it keeps, and whether it also reads landing tables.
 _STREAMS = {
@@ -46,6 +50,7 @@ _STREAMS = {
     "product-master": (products.keep_product_master_current, products.PRODUCT_MASTER, True),
 }
 _LOCATIONS = {
+    "landing": "folder of Parquet landing tables",
     "warehouse": "folder of the stored warehouse",
     "reports": "folder of the stored reports",
     "cube": "folder of the stored cube",
@@ -94,11 +99,13 @@ def process(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def ask(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Put a request to the processed cube."""
-    slices = defaultdict(list)
-    for attribute, _, value in (condition.partition("=") for condition in args.where):
-        slices[attribute].append(value)
     levels = _SUBTOTALS[args.subtotals](args.by) if args.subtotals else None
-    return open_cube(TableStore(spark, args.cube)).answer(CubeRequest(args.measures, args.by, slices, levels))
+    return open_cube(TableStore(spark, args.cube)).answer(CubeRequest(args.measures, args.by, _slices(args), levels))
+
+
+def drill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """List the warehouse's lines behind a cell or slice of the cube."""
+    return drill_through(_star(spark, args), _GROUPS[args.group], _slices(args), args.show)
 
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -113,8 +120,12 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Run Spark SQL over the tables stored in a warehouse, reports or cube folder."""
-    TableStore(spark, args.tables).snapshot().create_views()
+    """Run Spark SQL over the tables stored in a folder. A warehouse also offers sales_view and purchases_view."""
+    snapshot = TableStore(spark, args.tables).snapshot()
+    snapshot.create_views()
+    if all(snapshot.has(table.name) for table in TABLES):
+        for flat in (sales_view, purchases_view):
+            flat(StoredStar(snapshot.read)).createOrReplaceTempView(flat.__name__)
     return spark.sql(args.statement)
 
 
@@ -143,7 +154,7 @@ def _sources(spark: SparkSession, args: argparse.Namespace) -> Sources:
         raise SystemExit("Give either --landing, or --csv-a and --csv-b.")
     if args.landing:
         return landing_sources(spark, args.landing)
-    return csv_sources(spark, args.csv_a, args.csv_b, args.encoding)
+    return csv_sources(spark, args.csv_a, args.csv_b, args.encoding, args.null_markers)
 
 
 def _star(spark: SparkSession, args: argparse.Namespace) -> Star:
@@ -154,6 +165,13 @@ def _star(spark: SparkSession, args: argparse.Namespace) -> Star:
     return stored_star(TableStore(spark, args.warehouse))
 
 
+def _slices(args: argparse.Namespace) -> dict[str, list[str]]:
+    slices = defaultdict(list)
+    for attribute, _, value in (condition.partition("=") for condition in args.where):
+        slices[attribute].append(value)
+    return slices
+
+
 def _json_file(path: str) -> dict[str, str]:
     return json.loads(Path(path).read_text(encoding="utf-8"))
 
@@ -171,50 +189,64 @@ def _parser() -> argparse.ArgumentParser:
         added.add_argument("--output", help="write the whole result to this new Parquet folder instead")
         return added
 
+    _add_loading_commands(command)
+    _add_reading_commands(command)
+    return parser
+
+
+def _add_loading_commands(command: AddCommand) -> None:
     for loading in (command(refresh, "warehouse"), command(load_new, "warehouse")):
-        loading.add_argument("--landing", help="folder of Parquet landing tables")
+        loading.add_argument("--landing", help=_LOCATIONS["landing"])
         loading.add_argument("--csv-a", help="folder of system A's CSV exports")
         loading.add_argument("--csv-b", help="folder of system B's CSV exports")
         loading.add_argument("--encoding", default="UTF-8", help="encoding of the CSV exports")
+        loading.add_argument("--null-markers", nargs="+", default=[], help="CSV texts that stand for no value")
+
+    arrivals = command(stream, "tables")
+    arrivals.add_argument("name", choices=_STREAMS)
+    arrivals.add_argument("--inbox", required=True, help="folder with one subfolder of files per landing table")
+    arrivals.add_argument("--landing", help="folder of the landing tables that are not streamed")
+    arrivals.add_argument("--files-per-batch", type=int, default=Inbox.files_per_batch)
+    arrivals.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+
+    _with_database(command(publish, "warehouse"), required=True)
     command(reset, "warehouse")
+    command(compact, "tables")
+
+
+def _add_reading_commands(command: AddCommand) -> None:
+    filters, processing, drilling = command(dashboard, "reports"), command(process, "cube"), command(drill)
+    for reading in (filters, processing, drilling):
+        reading.add_argument("--warehouse", help=f"{_LOCATIONS['warehouse']}, unless a database is read")
+        _with_database(reading, required=False)
 
-    publishing = command(publish, "warehouse")
-    filters, processing = command(dashboard, "reports"), command(process, "cube")
-    for connecting in (publishing, filters, processing):
-        connecting.add_argument("--url", required=connecting is publishing, help="JDBC URL of the database")
-        connecting.add_argument("--options", type=_json_file, help="JSON file of JDBC options, such as credentials")
-    for reading in (filters, processing):
-        reading.add_argument("--warehouse", help="folder of the stored warehouse, to read instead of a database")
     filters.add_argument("--years", type=int, nargs="*", help="default: the latest three; no value: all")
     filters.add_argument("--category", default=ALL_CATEGORIES)
-    processing.add_argument(
-        "--aggregate", nargs="+", action="append", default=[], metavar="ATTRIBUTE", help="also store totals by these"
-    )
+    attributes = {"nargs": "+", "default": [], "metavar": "ATTRIBUTE"}
+    processing.add_argument("--aggregate", **attributes, action="append", help="also store totals by these")
+    drilling.add_argument("group", choices=_GROUPS)
+    drilling.add_argument("--show", **attributes, help="what to add to each line")
 
     request = command(ask, "cube")
     request.add_argument("--measures", nargs="+", required=True)
-    request.add_argument("--by", nargs="+", default=[], metavar="ATTRIBUTE")
-    request.add_argument("--where", nargs="+", default=[], metavar="ATTRIBUTE=VALUE")
+    request.add_argument("--by", **attributes)
     request.add_argument("--subtotals", choices=_SUBTOTALS)
-
-    arrivals = command(stream, "tables")
-    arrivals.add_argument("name", choices=_STREAMS)
-    arrivals.add_argument("--inbox", required=True, help="folder with one subfolder of files per landing table")
-    arrivals.add_argument("--landing", help="folder of the landing tables that are not streamed")
-    arrivals.add_argument("--files-per-batch", type=int, default=Inbox.files_per_batch)
-    arrivals.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    for slicing in (request, drilling):
+        slicing.add_argument("--where", nargs="+", default=[], metavar="ATTRIBUTE=VALUE")
 
     command(sql, "tables").add_argument("statement")
-    command(compact, "tables")
 
     queries = ready_made_queries()
-    ready_made = command(query)
+    ready_made = command(query, "landing")
     ready_made.formatter_class = argparse.RawDescriptionHelpFormatter
     ready_made.epilog = "\n".join(f"{name}: {inspect.getdoc(run).splitlines()[0]}" for name, run in queries.items())
     ready_made.add_argument("name", choices=queries, metavar="name", help="one of the queries listed below")
-    ready_made.add_argument("--landing", required=True, help="folder of Parquet landing tables")
     ready_made.add_argument("--location", help="where a query that stores tables keeps them")
-    return parser
+
+
+def _with_database(command: argparse.ArgumentParser, required: bool) -> None:
+    command.add_argument("--url", required=required, help="JDBC URL of the database")
+    command.add_argument("--options", type=_json_file, help="JSON file of JDBC options, such as credentials")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

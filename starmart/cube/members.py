@@ -13,7 +13,8 @@ from starmart.operators.numbering import assign_surrogate_keys
 from starmart.plans.dimensions import UNKNOWN
 from starmart.plans.views import FactView, Star, TableView
 from starmart.schema import DIMENSIONS, FACT_SALES, Dimension, Fact
-from starmart.session import checkpoint, small_table
+from starmart.scratch import checkpoint
+from starmart.session import small_table
 
 # 0 is taken: it stands for purchases without a creator.
 UNKNOWN_KEY = -1

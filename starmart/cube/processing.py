@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.concurrency import in_parallel
 from starmart.cube.calendar import DIM_DATE, HIERARCHY, dim_date, fact_days
 from starmart.cube.members import UNKNOWN_KEY, StarWithUnknowns
 from starmart.cube.model import MEASURE_GROUPS, MeasureGroup
@@ -17,7 +18,6 @@ from starmart.operators.conform import union_all
 from starmart.plans.views import Star
 from starmart.quality.constraints import constraint_violations
 from starmart.schema import DIMENSIONS, FACTS
-from starmart.session import in_parallel
 from starmart.sources.store import Snapshot, TableStore, Transaction
 from starmart.warehouse.tables import StoredStar
 
@@ -32,7 +32,7 @@ def process_cube(star: Star, store: TableStore, aggregations: Sequence[Sequence[
     Leaf cells are nearly as many as the lines. Each of `aggregations` lists attributes by which totals are
     stored as well, for every measure group that has them, so that common requests read far fewer rows.
     """
-    designs = [(group, by) for by in aggregations for group in _groups_with(by)]
+    designs = [(group, tuple(by)) for by in aggregations for group in _groups_with(by)]
     check_keys(star)
     complete = StarWithUnknowns(star)
     cells = {group.name: leaf_cells(complete, group) for group in MEASURE_GROUPS}

@@ -14,7 +14,8 @@ from starmart.operators.conform import union_all
 from starmart.operators.numbering import assign_surrogate_keys
 from starmart.plans.measures import add_up
 from starmart.plans.views import FactView, TableView
-from starmart.session import checkpoint, small_table
+from starmart.scratch import checkpoint
+from starmart.session import small_table
 
 View = TypeVar("View", bound=FactView)
 

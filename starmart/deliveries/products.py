@@ -15,7 +15,7 @@ from starmart.operators.ranking import first_per_key
 from starmart.plans.dimensions import lookup_category, members_of_b
 from starmart.quality.constraints import row_rules
 from starmart.schema import DIM_PRODUCT
-from starmart.session import checkpoint
+from starmart.scratch import checkpoint
 from starmart.sources.exports import Sources
 from starmart.sources.layouts import A_PRODUCTS, B_PRODUCTS
 from starmart.sources.store import TableStore, Transaction

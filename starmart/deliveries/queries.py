@@ -10,9 +10,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.deliveries import customers, extract, orders, products
+from starmart.operators.skew import spread
 from starmart.plans.star import landed_star
 from starmart.schema import DIM_CUSTOMER
-from starmart.session import spread
 from starmart.sources.landing import landing_sources, read_landing_table
 from starmart.sources.layouts import A_PRODUCTS
 from starmart.sources.store import open_store

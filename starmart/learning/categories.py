@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.skew import splittable
-from starmart.session import checkpoint
+from starmart.scratch import checkpoint
 
 # The chance of a word in a category is (its count + SMOOTHING) / (the category's examples + PRIOR_EXAMPLES).
 SMOOTHING = 0.5

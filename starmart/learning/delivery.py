@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.text import is_delivered
-from starmart.session import checkpoint
+from starmart.scratch import checkpoint
 
 # Values are hashed into this many weights, so unseen ones need no vocabulary and the model has a fixed size.
 FEATURE_SLOTS = 1 << 12

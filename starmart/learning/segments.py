@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starmart.plans.measures import LINES, REVENUE, sums
 from starmart.plans.views import FactView
-from starmart.session import checkpoint
+from starmart.scratch import checkpoint
 
 FIGURES = ("recency_days", "line_count", "revenue")
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.skew import splittable
-from starmart.session import stage
+from starmart.scratch import stage
 
 
 def connected_components(links: DataFrame) -> DataFrame:

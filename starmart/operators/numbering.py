@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.ranking import Ordering
-from starmart.session import checkpoint
+from starmart.scratch import checkpoint
 
 # `monotonically_increasing_id` keeps a row's position within its partition in the low 33 bits.
 _POSITION_MASK = (1 << 33) - 1

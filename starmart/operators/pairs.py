@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.ranking import top_n_per_group
-from starmart.session import stage
+from starmart.scratch import stage
 
 BLOCK_SIZE = 512
 

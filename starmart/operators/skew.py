@@ -1,4 +1,4 @@
-"""Help for the two cases in which Spark does not deal with a hot key by itself."""
+"""Help for the cases in which Spark would leave most of the work to one task."""
 
 from __future__ import annotations
 
@@ -11,6 +11,15 @@ from pyspark.sql import DataFrame
 from starmart.operators.conform import evaluated_once
 
 
+def spread(scan: DataFrame, key: str) -> DataFrame:
+    """Share a table among all cores if it is stored in too few pieces to keep them busy.
+
+    Meant for rows that cost far more to process than to move. A large table is left as it is.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() <= cores else scan
+
+
 def splittable(per_key: DataFrame, key: str) -> DataFrame:
     """Prepare a table that was aggregated on `key` for a join to rows in which that key may be hot.
 

@@ -20,7 +20,7 @@ from starmart.operators.skew import splittable
 from starmart.plans.feeds import Feed
 from starmart.plans.measures import Measures, sums
 from starmart.plans.views import FactView, TableView
-from starmart.session import checkpoint
+from starmart.scratch import checkpoint
 
 
 @dataclass(frozen=True)

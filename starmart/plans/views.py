@@ -22,7 +22,7 @@ from starmart.operators.conform import union_all
 from starmart.plans.attributes import DIMENSION_OF, dimensions_of, look_up
 from starmart.plans.measures import Measures, add_up, sums
 from starmart.schema import Dimension, Fact
-from starmart.session import checkpoint
+from starmart.scratch import checkpoint
 
 # Attributes that follow from one column of a fact: that column, and the function that gives them.
 _DERIVED = {

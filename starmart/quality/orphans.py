@@ -13,7 +13,8 @@ from starmart.plans.dimensions import MEMBER_EXPORTS
 from starmart.plans.feeds import FEEDS, Feed
 from starmart.plans.star import StarPlan
 from starmart.schema import DIM_EMPLOYEE, DIM_PRODUCT, DIMENSIONS, FACT_SALES, FACTS, Dimension
-from starmart.session import checkpoint, small_table
+from starmart.scratch import checkpoint
+from starmart.session import small_table
 
 _CHECK = ("fact_name", "key_column")
 

@@ -1,29 +1,17 @@
-"""Session settings, the shared scratch folder, and helpers for running Spark actions."""
+"""Starting and tuning a Spark session."""
 
 from __future__ import annotations
 
 import re
-import tempfile
-import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from functools import partial
-from typing import TypeVar
+from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starmart.files import Folder
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
-
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
-MAX_CONCURRENT_ACTIONS = 16
-
 # Stored input per shuffle partition. Beyond the maximum, partitions grow and spill rather than multiply.
 BYTES_PER_PARTITION = 64 << 20
 MAX_PARTITIONS = 200_000
@@ -53,11 +41,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     builder = SparkSession.builder.appName("starmart")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**STARTUP_SETTINGS, **SKEW_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    split_skewed_joins(spark)
+    return spark
 
 
 def split_skewed_joins(spark: SparkSession) -> None:
-    """Make a session that was started elsewhere split hot join keys, unless it decides that itself."""
+    """Fill in those of `SKEW_SETTINGS` that the session leaves open."""
     for name, value in SKEW_SETTINGS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
@@ -81,75 +71,8 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
-
-    Only a single-machine session may do without the setting; it gets a temporary folder.
-    """
-    context = spark.sparkContext
-    in_use = context.getCheckpointDir()
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="starmart-")
-    if not in_use:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
-
-
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, unused path in the shared folder."""
-    return f"{shared_folder(spark)}/starmart/{purpose}-{uuid.uuid4().hex}"
-
-
-def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute `frame` once into the shared folder. Its partitions and row order survive lost executors.
-
-    Spark would leave the checkpoint behind when the application ends, so it is marked for removal then.
-    """
-    shared_folder(frame.sparkSession)
-    settled = frame.checkpoint()
-    just_written = settled._jdf.logicalPlan().rdd().getCheckpointFile().get()
-    Folder(frame.sparkSession, just_written).remove_on_exit()
-    return settled
-
-
-def stage(frame: DataFrame) -> DataFrame:
-    """Compute `frame` once into a scratch Parquet table that lasts until the application ends.
-
-    Unlike a checkpoint, the table can be read column by column and tells the planner its true size.
-    """
-    spark = frame.sparkSession
-    path = scratch_folder(spark, "stage")
-    frame.write.parquet(path)
-    Folder(spark, path).remove_on_exit()
-    return spark.read.schema(frame.schema).parquet(path)
-
-
-def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Share a table among all cores if it is stored in too few pieces to keep them busy.
-
-    Meant for rows that cost far more to process than to move. A large table is left as it is.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() <= cores else scan
-
-
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A few literal rows as a local relation, which needs no Python worker to be read."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
-
-
-def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
-    """Run Spark actions side by side, so that small jobs do not leave the cluster idle."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [job.result() for job in running]
-
-
-def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Run one Spark action per item, side by side."""
-    return together(spark, *(partial(action, item) for item in items))

@@ -12,8 +12,9 @@ import codecs
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from starmart.files import Folder
 from starmart.functions.csv_text import ends_inside_quotes
-from starmart.session import checkpoint, stage
+from starmart.scratch import checkpoint, stage
 
 # Files up to this size are each left to one task.
 ONE_TASK_BYTES = 128 << 20
@@ -42,8 +43,7 @@ def read_csv(
         return spark.read.options(**_DIALECT).csv(path, header=True, multiLine=multi_line, encoding=charset)
 
     file_by_file = read_natively(multi_line=True)
-    large_files = spark.read.format("binaryFile").load(path).where(F.col("length") > one_task_bytes)
-    if charset not in _SPLITTABLE_CHARSETS or large_files.isEmpty():
+    if charset not in _SPLITTABLE_CHARSETS or not _has_file_larger_than(spark, path, one_task_bytes):
         return file_by_file
     lines = _lines(spark, path, charset)
     blocks = stage(_block_summaries(lines))
@@ -54,6 +54,12 @@ def read_csv(
     return fields.select("fields.*").toDF(*file_by_file.columns)
 
 
+def _has_file_larger_than(spark: SparkSession, path: str, size: int) -> bool:
+    if Folder(spark, path).size() <= size:
+        return False
+    return not spark.read.format("binaryFile").load(path).where(F.col("length") > size).isEmpty()
+
+
 def _lines(spark: SparkSession, path: str, charset: str) -> DataFrame:
     """Each line's `text` and place, and whether it ends inside quotes if entered `from_outside` or `from_inside`."""
     text = F.col("value") if charset == "utf-8" else F.decode(F.col("value").cast("binary"), charset)

@@ -6,9 +6,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from starmart.concurrency import in_parallel
 from starmart.files import Folder
 from starmart.operators.conform import quoted
-from starmart.session import fit_shuffles_to, in_parallel, stage
+from starmart.scratch import stage
+from starmart.session import fit_shuffles_to
 from starmart.sources.csv_files import read_csv
 from starmart.sources.exports import Sources
 from starmart.sources.layouts import EXPORTS, ID, TEXT, Export
@@ -56,7 +58,7 @@ def csv_sources(
         frame = read_source_csv(spark, f"{folders[export.system]}/{export.title}.csv", encoding, null_markers)
         return None if frame is None else stage(frame.select(_used_columns(export, frame.columns) or "*"))
 
-    return Sources(spark, dict(zip(EXPORTS, in_parallel(spark, land, EXPORTS))).get)
+    return Sources(spark, in_parallel(spark, land, EXPORTS).get)
 
 
 def _used_columns(export: Export, headers: Sequence[str]) -> list[Column]:

@@ -26,7 +26,8 @@ from pyspark.sql.types import StructType
 
 from starmart.errors import StarmartError
 from starmart.files import Folder
-from starmart.session import scratch_folder, small_table, split_skewed_joins
+from starmart.scratch import scratch_folder
+from starmart.session import small_table, split_skewed_joins
 
 
 class MissingTableError(StarmartError):

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starmart.errors import StarmartError
 from starmart.operators.conform import select_renamed, union_all
 from starmart.sources.exports import Sources
 from starmart.sources.landing import LANDING_SCHEMAS
@@ -58,10 +59,14 @@ def apply_batches(
     recognised and not applied again. `every`, such as `1 minute`, keeps the stream running; without it the
     stream ends once it has caught up.
     """
+    progress = f"{store.location}/_streams/{table}"
 
     def apply_once(batch: DataFrame, number: int) -> None:
         with store.transaction() as transaction:
-            if transaction.has(table) and transaction.marks(table).get("last_batch", -1) >= number:
+            applied = transaction.marks(table).get("last_batch", -1) if transaction.has(table) else -1
+            if number < applied:
+                raise StarmartError(f"The progress in {progress} is older than {table}; restore it or start anew.")
+            if number == applied:
                 # Stateful operators save their state only when their output is read.
                 batch.write.format("noop").mode("append").save()
                 return
@@ -71,7 +76,7 @@ def apply_batches(
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply_once)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     with _default_settings(stream.sparkSession, STATE_SETTINGS):
-        return writer.option("checkpointLocation", f"{store.location}/_streams/{table}").start()
+        return writer.option("checkpointLocation", progress).start()
 
 
 def apply_arrivals(

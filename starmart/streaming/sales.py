@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starmart.concurrency import in_parallel
 from starmart.dashboard.measures import measures
 from starmart.functions.aggregates import total
 from starmart.functions.money import freight_tax, is_high_freight
@@ -13,11 +14,10 @@ from starmart.operators.conform import resolve_columns, union_all
 from starmart.operators.keysets import narrow_for_join
 from starmart.operators.skew import first_copies
 from starmart.plans.dimensions import listed_keys
-from starmart.plans.feeds import SALES_A, Feed, feeds_of
+from starmart.plans.feeds import SALES_A, feeds_of
 from starmart.plans.measures import add_up
 from starmart.plans.star import StarPlan
 from starmart.schema import FACT_SALES, TAX_TOTAL
-from starmart.session import in_parallel
 from starmart.sources.exports import Sources
 from starmart.sources.layouts import Export
 from starmart.sources.store import TableStore, Transaction
@@ -28,8 +28,8 @@ MONTHLY_KPIS = "monthly_kpis"
 DAILY_FREIGHT_TAX = "daily_freight_tax"
 UNIQUE_ORDER_LINES = "unique_order_lines"
 
-_DETAILS = [feed.details for feed in feeds_of(FACT_SALES)]
-_HEADERS = [feed.headers for feed in feeds_of(FACT_SALES)]
+_DETAILS_OF = {feed.headers: feed.details for feed in feeds_of(FACT_SALES)}
+_HEADERS, _DETAILS = _DETAILS_OF.keys(), _DETAILS_OF.values()
 
 
 def keep_sales_fact_current(inbox: Inbox, store: TableStore, sources: Sources) -> StreamingQuery:
@@ -64,11 +64,11 @@ def keep_monthly_kpis_current(inbox: Inbox, store: TableStore, sources: Sources)
 def _with_relevant_headers(arrived: Sources) -> Sources:
     """Keep only the headers of the orders in a batch, so that the others are neither parsed nor shuffled."""
 
-    def relevant(feed: Feed) -> DataFrame:
-        headers = arrived.raw(feed.headers).withColumn("_order", arrived.field(feed.headers, "order_id"))
-        return narrow_for_join(headers, "_order", arrived.read(feed.details, "order_id"))
+    def relevant(headers: Export) -> DataFrame:
+        rows = arrived.raw(headers).withColumn("_order", arrived.field(headers, "order_id"))
+        return narrow_for_join(rows, "_order", arrived.read(_DETAILS_OF[headers], "order_id"))
 
-    return arrived.replacing(dict(zip(_HEADERS, in_parallel(arrived.spark, relevant, feeds_of(FACT_SALES)))))
+    return arrived.replacing(in_parallel(arrived.spark, relevant, _HEADERS))
 
 
 def keep_daily_freight_tax_current(inbox: Inbox, store: TableStore) -> StreamingQuery:

@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.concurrency import in_parallel
 from starmart.errors import StarmartError
 from starmart.operators.keysets import key_sets
 from starmart.plans.dimensions import MemberKeys, listed_keys
@@ -17,7 +18,6 @@ from starmart.plans.feeds import feeds_of
 from starmart.plans.measures import LINES, REVENUE, add_up
 from starmart.plans.star import StarPlan
 from starmart.schema import DIM_EMPLOYEE, FACT_SALES, Dimension, Fact, Table
-from starmart.session import in_parallel
 from starmart.sources.exports import Sources
 from starmart.sources.store import Snapshot, TableStore, Transaction
 from starmart.warehouse.refresh import last_order_ids

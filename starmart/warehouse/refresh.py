@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.concurrency import in_parallel, together
 from starmart.errors import StarmartError
 from starmart.operators.keysets import key_ranges
 from starmart.operators.numbering import assign_surrogate_keys
@@ -18,7 +19,8 @@ from starmart.plans.feeds import feeds_of
 from starmart.plans.star import StarPlan
 from starmart.quality.constraints import audit
 from starmart.schema import DIMENSIONS, FACT_PURCHASES, FACT_SALES, FACTS, TABLES, Fact, Table
-from starmart.session import checkpoint, in_parallel, small_table, together
+from starmart.scratch import checkpoint
+from starmart.session import small_table
 from starmart.sources.csv_folders import csv_sources
 from starmart.sources.exports import Sources
 from starmart.sources.layouts import EXPORTS, Export
@@ -60,7 +62,7 @@ def refresh_warehouse(sources: Sources, store: TableStore) -> RefreshReport:
     spark, plan = sources.spark, StarPlan(sources)
     ensure_warehouse(store)
     planned = {table: _planned(plan, table) for table in TABLES}
-    prepared = dict(zip(TABLES, in_parallel(spark, lambda table: _settled(table, planned[table]), TABLES)))
+    prepared = in_parallel(spark, lambda table: _settled(table, planned[table]), TABLES)
 
     checks, inventory = audit(prepared), sources.inventory()
     findings, exports = together(spark, checks.collect, inventory.collect)

@@ -1,5 +1,7 @@
 """The command line, from raw tables to answers."""
 
+from itertools import count
+
 import pytest
 
 from starmart.cli import main
@@ -12,10 +14,12 @@ from tests.landings import line, write_table
 
 def test_from_landing_tables_to_reports_and_cube(spark, shop, tmp_path):
     warehouse, reports, cube = (f"--{name}={tmp_path / name}" for name in ("warehouse", "reports", "cube"))
+    runs = count()
 
     def result(*arguments: str) -> list[tuple]:
-        main([*arguments, f"--output={tmp_path / arguments[0]}"])
-        return rows(spark.read.parquet(str(tmp_path / arguments[0])))
+        output = str(tmp_path / f"result{next(runs)}")
+        main([*arguments, f"--output={output}"])
+        return rows(spark.read.parquet(output))
 
     assert result("refresh", warehouse, "--landing", shop()) == [("loaded", 3, 2, 1, 3, 2, 1, 29, 14.5, 1)]
     assert len(result("load-new", warehouse, "--landing", shop())) == 2
@@ -24,6 +28,9 @@ def test_from_landing_tables_to_reports_and_cube(spark, shop, tmp_path):
     assert len(result("process", warehouse, cube, "--aggregate", "year", "month")) == 2
     request = "--measures total_revenue --by month --where year=2023 year=2024 --subtotals rollup".split()
     assert result("ask", cube, *request) == [(0, 1, 20), (0, 2, 9), (1, None, 29)]
+    (behind,) = result("drill", "sales", warehouse, "--where", "month=2", "--show", "customer_company")
+    assert behind[-1] == "Birch"
+    assert result("sql", "SELECT max(freight_tax) FROM sales_view", f"--tables={tmp_path / 'warehouse'}") == [(50,)]
     assert ("fact_sales", "kept", 2, 0) in result("reset", warehouse)
 
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from starmart.operators.conform import MissingColumnError
 from starmart.plans.star import StarPlan
 from starmart.schema import DIM_CUSTOMER, DIM_EMPLOYEE, DIM_PRODUCT
-from starmart.session import scratch_folder, small_table
+from starmart.scratch import scratch_folder
+from starmart.session import small_table
 from starmart.sources import layouts
 from starmart.sources.csv_files import read_csv
 from starmart.sources.csv_folders import csv_sources, read_source_csv
@@ -66,6 +67,14 @@ def test_csv_in_another_encoding(spark, tmp_path):
     assert rows(read_source_csv(spark, str(path), "latin1")) == [("Zoë",)]
 
 
+@pytest.mark.parametrize("one_task_bytes", [1, 1000])
+@pytest.mark.parametrize(("header", "text"), [("ID", "a"), ('"ID"', "a"), ('"ID"', "a\nb")])
+def test_a_byte_order_mark_is_no_part_of_the_first_header(spark, tmp_path, header, text, one_task_bytes):
+    (tmp_path / "marked.csv").write_text(f'{header},Text\n1,"{text}"\n', encoding="utf-8-sig")
+    frame = read_csv(spark, str(tmp_path), one_task_bytes=one_task_bytes)
+    assert (frame.columns, rows(frame)) == (["ID", "Text"], [("1", text)])
+
+
 def test_missing_exports_are_reported_and_header_only_ones_are_empty(spark, tmp_path):
     (tmp_path / "Categories.csv").write_text("CategoryID,CategoryName\n1,Ices\n")
     (tmp_path / "Orders.csv").write_text("OrderID,CustomerID\n")

@@ -90,6 +90,15 @@ def test_copies_are_recognised_across_stops(awkward, store, run_with_stops):
     assert_matches_sql(store.read(sales.UNIQUE_ORDER_LINES), "SELECT DISTINCT * FROM a_order_details", awkward)
 
 
+def test_a_stream_whose_progress_is_lost_stops_instead_of_skipping_batches(spark, store, tmp_path):
+    with store.transaction() as transaction:
+        transaction.create(sales.UNIQUE_ORDER_LINES, "id bigint")
+        transaction.marks(sales.UNIQUE_ORDER_LINES)["last_batch"] = 7
+    write_table(tmp_path / "a_order_details" / "new.parquet", "a_order_details", [{"id": 1}])
+    with pytest.raises(StreamingQueryException, match="is older than"):
+        sales.drop_repeated_lines(Inbox(spark, str(tmp_path)), store).awaitTermination()
+
+
 def test_lines_and_headers_match_whichever_comes_first(awkward, store, run_with_stops):
     run_with_stops(
         lambda inbox: purchases.match_purchase_lines(inbox, store),
