@@ -14,7 +14,7 @@ from starmart.operators.conform import union_all
 from starmart.operators.ranking import top_n_per_group
 from starmart.operators.sampling import repeatable_sample
 from starmart.plans.views import FactView
-from starmart.schema import FACT_SALES, MONEY_TOTAL
+from starmart.schema import MONEY_TOTAL
 from starmart.session import small_table
 from starmart.sources.store import TableStore
 
@@ -95,8 +95,7 @@ def frequent_keys(
 
 def revenue_preview(sales: FactView, store: TableStore, one_in: int = 10, seed: int = 0) -> DataFrame:
     """Store a repeatable sample of the sales lines and estimate every year's revenue from it."""
-    lines = sales.select(*FACT_SALES.value_names)
-    sample = store.replace(SALES_SAMPLE, repeatable_sample(lines, 1 / one_in, seed))
+    sample = store.replace(SALES_SAMPLE, repeatable_sample(sales.rows, 1 / one_in, seed))
     sampled = sample.selectExpr("year(order_date) AS year", "total_revenue", "true AS is_sampled")
     return (
         union_all([sampled, sales.contributions(["year"], {})])

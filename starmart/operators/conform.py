@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from starmart.errors import StarmartError
 
 REQUIRED = object()
+MAX_INLINED_CODES = 100
 
 
 class MissingColumnError(StarmartError):
@@ -123,8 +125,27 @@ def join_lines_to_headers(
 
 
 def lookup_label(frame: DataFrame, labels: DataFrame, code: str) -> DataFrame:
-    """Replace the column `code` by the other columns of `labels`; they are null without a match."""
-    return frame.join(labels, code, "left").drop(code)
+    """Replace the column `code` by the other columns of `labels`; they are null without a match.
+
+    A code that is listed twice has its smallest label. Spark then knows that the join multiplies no rows, and
+    leaves it out where no label is read.
+    """
+    once_each = labels.groupBy(code).agg(*(F.min(name).alias(name) for name in labels.columns if name != code))
+    return frame.join(once_each, code, "left").drop(code)
+
+
+def inline_label(frame: DataFrame, labels: DataFrame, max_codes: int = MAX_INLINED_CODES) -> DataFrame:
+    """Like `lookup_label` for a table of codes and one label, but a short one is read now and becomes a constant.
+
+    Behind a join, Spark takes a dimension for larger than the order lines and would broadcast those instead.
+    """
+    (code, code_type), (label, label_type) = labels.dtypes
+    listed = labels.dropna().take(max_codes + 1)
+    if len(listed) > max_codes:
+        return lookup_label(frame, labels, code)
+    entries = chain.from_iterable(dict(sorted(listed, reverse=True)).items())
+    by_code = F.create_map(*map(F.lit, entries)).cast(f"map<{code_type},{label_type}>")
+    return frame.withColumn(label, F.try_element_at(by_code, code)).drop(code)
 
 
 def shift_keys(frame: DataFrame, offsets: Mapping[str, int]) -> DataFrame:

@@ -64,6 +64,11 @@ class KeySet:
         self.is_broadcast = size <= broadcast_limit(keys.sparkSession)
         self._words = F.broadcast(words) if self.is_broadcast else splittable(words, "_word")
 
+    @classmethod
+    def measured(cls, keys: DataFrame) -> KeySet:
+        """The set of `keys`, whose range is measured now."""
+        return cls(keys, key_ranges({"keys": keys}).values())
+
     def keep(self, rows: DataFrame, key: str) -> DataFrame:
         """The rows whose `key` is in the set."""
         return self._join(rows, key, "left_semi")
@@ -82,7 +87,7 @@ class KeySet:
 
 
 def key_sets(tables: Mapping[Name, DataFrame]) -> dict[Name, KeySet]:
-    """The set of each table's first column, measured so that it is broadcast if it fits."""
+    """The set of each table's first column. All their ranges are measured in one job."""
     return {name: KeySet(tables[name], [found]) for name, found in key_ranges(tables).items()}
 
 

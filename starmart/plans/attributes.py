@@ -37,21 +37,27 @@ def dimensions_of(attributes: Iterable[str]) -> list[Dimension]:
     return sorted(asked, key=asked.get)
 
 
+def member_attributes(dimension: Dimension, members: DataFrame) -> DataFrame:
+    """Each member's key, named like the foreign key, and all of its attributes."""
+    if "name" in DIMENSION_ATTRIBUTES[dimension].values():
+        members = members.withColumn("name", full_name("first_name", "last_name"))
+    attributes = (f"{column} AS {name}" for name, column in DIMENSION_ATTRIBUTES[dimension].items())
+    return members.selectExpr(f"{dimension.key} AS {dimension.foreign_key}", *attributes)
+
+
 def look_up(rows: DataFrame, dimension: Dimension, members: DataFrame) -> DataFrame:
     """Add all of a dimension's attributes; Spark prunes those that nobody reads.
 
     An employee who is not among `members` gets the attributes of a placeholder.
     """
-    names = {column: name for name, column in DIMENSION_ATTRIBUTES[dimension].items()}
-    attributes = (f"{column} AS {names[column]}" for column in dimension.value_names)
-    renamed = members.selectExpr(f"{dimension.key} AS _member", *attributes)
-    rows = rows.join(renamed, F.expr(f"{dimension.foreign_key} = _member"), "left")
-    if dimension is DIM_EMPLOYEE:
-        unlisted = F.expr(f"_member IS NULL AND {dimension.foreign_key} IS NOT NULL")
-        stand_ins = placeholder_employee(F.col(dimension.foreign_key))
-        rows = rows.withColumns(
-            {names[c]: F.when(unlisted, value).otherwise(F.col(names[c])) for c, value in stand_ins.items()}
-        )
-    if "name" in names:
-        rows = rows.withColumn(names["name"], full_name(names["first_name"], names["last_name"]))
-    return rows.drop("_member")
+    key, attributes = dimension.foreign_key, member_attributes(dimension, members)
+    if dimension is not DIM_EMPLOYEE:
+        return rows.join(attributes, key, "left")
+    stand_ins = placeholder_employee(F.col(key))
+    stand_ins["name"] = full_name(stand_ins["first_name"], stand_ins["last_name"])
+    unlisted = F.expr(f"_listed IS NULL AND {key} IS NOT NULL")
+    completed = {
+        name: F.when(unlisted, stand_ins[column]).otherwise(F.col(name))
+        for name, column in DIMENSION_ATTRIBUTES[dimension].items()
+    }
+    return rows.join(attributes.withColumn("_listed", F.lit(True)), key, "left").withColumns(completed).drop("_listed")

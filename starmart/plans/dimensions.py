@@ -13,7 +13,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.conform import drop_incomplete, lookup_label, union_with_key_offset
+from starmart.operators.conform import drop_incomplete, inline_label, union_with_key_offset
 from starmart.operators.keysets import KeySet, key_ranges
 from starmart.operators.ranking import first_per_key
 from starmart.schema import DIM_CUSTOMER, DIM_EMPLOYEE, DIM_PRODUCT, DIM_SUPPLIER, DIMENSIONS, Dimension
@@ -88,7 +88,7 @@ def lookup_category(products: DataFrame, sources: Sources) -> DataFrame:
     Without a category list, the products keep the name that they came with, or `Unknown`.
     """
     if sources.has(layouts.B_CATEGORIES):
-        labelled = lookup_label(products, sources.read(layouts.B_CATEGORIES), "category_id")
+        labelled = inline_label(products, sources.read(layouts.B_CATEGORIES))
         products = labelled.withColumn("category", F.expr("if(category_is_coded, category_label, category)"))
     return products.drop("category_id", "category_is_coded", "category_label")
 

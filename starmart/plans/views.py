@@ -19,9 +19,10 @@ from starmart.functions.dates import CALENDAR_ATTRIBUTES, date_parts
 from starmart.functions.money import freight_tax_amounts
 from starmart.functions.text import delivery_status
 from starmart.operators.conform import union_all
-from starmart.plans.attributes import DIMENSION_OF, dimensions_of, look_up
+from starmart.operators.keysets import KeySet
+from starmart.plans.attributes import DIMENSION_OF, dimensions_of, look_up, member_attributes
 from starmart.plans.measures import Measures, add_up, sums
-from starmart.schema import Dimension, Fact
+from starmart.schema import DIM_EMPLOYEE, Dimension, Fact
 from starmart.scratch import checkpoint
 
 # Attributes that follow from one column of a fact: that column, and the function that gives them.
@@ -85,12 +86,19 @@ class FactView(ABC):
         return self.with_attributes(*names).selectExpr(*names)
 
     def slice(self, attribute: str, values: Iterable[object]) -> FactView:
-        """Keep the rows whose attribute has one of `values`, among which None stands for null."""
-        wanted = list(values)
+        """Keep the rows whose attribute has one of `values`, among which None stands for null.
+
+        Where only listed members can qualify, their key set is enough and the dimension is not joined.
+        """
+        wanted, dimension = list(values), DIMENSION_OF.get(attribute)
         condition = F.col(attribute).isin([value for value in wanted if value is not None])
         if None in wanted:
-            condition |= F.isnull(attribute)
-        return self.where(attribute, condition)
+            return self.where(attribute, condition | F.isnull(attribute))
+        if dimension in (None, DIM_EMPLOYEE) or attribute in self.columns:
+            return self.where(attribute, condition)
+        key = dimension.foreign_key
+        chosen = KeySet.measured(member_attributes(dimension, self.star.members(dimension)).where(condition))
+        return self.each_table(lambda table: table.over(chosen.keep(table.rows, key)) if table.knows(key) else table)
 
     def totals(self, by: Sequence[str], measures: Measures) -> DataFrame:
         """The measures per combination of the attributes `by` that has rows."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.aggregates import total
@@ -33,36 +33,33 @@ def coercion_losses(
 ) -> DataFrame:
     """Per table and column: its rows, the null and the unreadable ones, and the commonest unreadable text.
 
-    Each table is read once. Readable values lose their text before the shuffle, so they collapse into one
-    row per task and column.
+    Each table is read once. Readable values lose their text before the shuffle, so all sound rows of a task
+    collapse into one.
     """
-    values = union_all(
-        tables[table].select(
-            F.lit(table).alias("table_name"),
-            F.inline(F.array(*(_verdict(name, reading) for name, reading in readings.items()))),
-        )
-        for table, readings in columns.items()
+    counts = union_all(_counted(tables[table], table, readings) for table, readings in columns.items())
+    texts = counts.groupBy("table_name", "column_name", "unreadable").agg(
+        F.sum("occurrences").alias("occurrences"), F.sum("nulls").alias("nulls")
     )
-    counts = values.groupBy(*values.columns).agg(F.count("*").alias("occurrences"))
     names = [(table, name) for table, readings in columns.items() for name in readings]
-    every_column = small_table(values.sparkSession, names, "table_name string, column_name string")
+    every_column = small_table(texts.sparkSession, names, "table_name string, column_name string")
     commonest_first = F.expr("if(unreadable IS NULL, NULL, struct(-occurrences, unreadable))")
     return (
-        union_all([every_column, counts])
+        union_all([every_column, texts])
         .groupBy("table_name", "column_name")
         .agg(
             total("occurrences", "bigint").alias("total_rows"),
-            total(F.expr("if(is_null, occurrences, 0)"), "bigint").alias("null_rows"),
+            total("nulls", "bigint").alias("null_rows"),
             total(F.expr("if(unreadable IS NULL, 0, occurrences)"), "bigint").alias("unreadable_rows"),
             F.min(commonest_first)["unreadable"].alias("commonest_unreadable"),
         )
     )
 
 
-def _verdict(name: str, reading: Reading) -> Column:
-    text = F.col(name)
-    return F.struct(
-        F.lit(name).alias("column_name"),
-        text.isNull().alias("is_null"),
-        F.when(reading.parse(name).isNull(), text).alias("unreadable"),
-    )
+def _counted(rows: DataFrame, table: str, readings: Mapping[str, Reading]) -> DataFrame:
+    """Per column, the `occurrences` of `unreadable` texts. All other values count under null, with their `nulls`."""
+    lost = (F.when(reading.parse(name).isNull(), F.col(name)).alias(name) for name, reading in readings.items())
+    nulls = (F.count_if(F.isnull(name)).alias(f"null_{name}") for name in readings)
+    alike = rows.groupBy(*lost).agg(F.count("*").alias("occurrences"), *nulls)
+    per_column = ", ".join(f"'{name}', {name}, null_{name}" for name in readings)
+    stacked = f"stack({len(readings)}, {per_column}) AS (column_name, unreadable, nulls)"
+    return alike.selectExpr(f"'{table}' AS table_name", "occurrences", stacked)

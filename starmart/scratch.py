@@ -44,7 +44,8 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     settled = frame.checkpoint()
     just_written = settled._jdf.logicalPlan().rdd().getCheckpointFile().get()
     Folder(frame.sparkSession, just_written).remove_on_exit()
-    return settled
+    # Fresh column identities, since Spark can fail to tell them apart in a join with what `frame` was made from.
+    return settled.toDF(*settled.columns)
 
 
 def stage(frame: DataFrame) -> DataFrame:

@@ -49,6 +49,14 @@ def test_lines_join_their_headers_and_clashing_columns_get_suffixes(spark):
     assert rows(joined) == [(1, "line", "head")] * 2
 
 
+@pytest.mark.parametrize("max_codes", [0, 100])
+def test_a_code_list_never_multiplies_rows_whether_it_is_joined_or_inlined(spark, max_codes):
+    frame = small_table(spark, [("a", 1), ("b", 2), ("c", 3), ("d", None)], "name string, code bigint")
+    labels = small_table(spark, [(1, "Tea"), (1, "Ale"), (2, None), (None, "None")], "code bigint, label string")
+    assert rows(conform.inline_label(frame, labels, max_codes)) == [("a", "Ale"), ("b", None), ("c", None), ("d", None)]
+    assert conform.inline_label(frame, labels.limit(0), max_codes).where("label IS NULL").count() == 4
+
+
 def test_orphans_are_non_null_keys_without_a_member(spark):
     fact = small_table(spark, [(1,), (9,), (9,), (None,)], "fk bigint")
     members = KeySet(small_table(spark, [(1,), (1,), (None,)], "pk bigint"))

@@ -75,6 +75,17 @@ def test_lines_are_checked_without_a_shuffle_although_no_dimension_can_be_broadc
     assert shuffle_keys(plan) <= {"order_id", "status_id", "_word"}
 
 
+def test_a_category_filter_shuffles_no_stored_line(warehouse, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    assert shuffle_keys(final_plan(warehouse.view(FACT_SALES).slice("category", ["Cordials"]).rows)) == {"_word"}
+
+
+def test_it_is_the_dimension_that_is_broadcast_and_not_the_lines(spark, sample_data):
+    categorised = landed_sales(spark, sample_data("sf0.01")).select("category").where("category IS NOT NULL")
+    plan = final_plan(categorised)
+    assert "BuildLeft" not in plan and "status_id" not in plan
+
+
 def test_a_key_set_is_broadcast_only_if_its_size_is_proven(spark, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "100k", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"})
     ids = spark.range(100_000)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starmart.operators.conform import MissingColumnError
 from starmart.plans.star import StarPlan
 from starmart.schema import DIM_CUSTOMER, DIM_EMPLOYEE, DIM_PRODUCT
-from starmart.scratch import scratch_folder
+from starmart.scratch import checkpoint, scratch_folder
 from starmart.session import small_table
 from starmart.sources import layouts
 from starmart.sources.csv_files import read_csv
@@ -113,6 +113,13 @@ def test_scratch_lies_in_the_folder_that_the_session_names(spark):
     assert scratch.startswith(named)
 
 
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_a_checkpoint_can_be_joined_to_its_own_source(spark, configure, ansi):
+    configure({"spark.sql.ansi.enabled": ansi})
+    source = spark.range(3).selectExpr("id % 2 AS parity")
+    assert rows(source.join(checkpoint(source.groupBy("parity").count()), "parity")) == [(0, 2), (0, 2), (1, 1)]
+
+
 def test_a_failed_transaction_publishes_nothing(spark, store):
     store.replace("kept", spark.range(2))
     with pytest.raises(ZeroDivisionError), store.transaction() as transaction:
