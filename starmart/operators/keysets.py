@@ -1,16 +1,12 @@
-"""Sets of integer keys, packed into bitmaps.
-
-Ids are counted upwards, so one 64-bit word holds up to 64 of them. A table that is far too large to broadcast
-thus has a key set that is not, and other rows can be tested against it where they are read, without a shuffle.
-"""
+"""Sets of integer keys against which the rows of other tables are tested."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import TypeVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.conform import union_all
@@ -20,8 +16,10 @@ from starmart.session import broadcast_limit
 Name = TypeVar("Name")
 
 KEYS_PER_WORD = 64
-# What one word takes in a broadcast hash table.
-BYTES_PER_WORD = 48
+# What one key or word takes in a broadcast hash table.
+BYTES_PER_ENTRY = 48
+# Up to this many keys, packing them takes longer than it saves.
+MAX_PLAIN_KEYS = 200_000
 
 
 @dataclass(frozen=True)
@@ -32,9 +30,13 @@ class KeyRange:
     lowest: int | None = None
     highest: int | None = None
 
+    @property
+    def is_small(self) -> bool:
+        return self.count <= MAX_PLAIN_KEYS
+
     @property
     def max_words(self) -> int:
-        """The most words that the keys can need, also after they are all moved by one offset."""
+        """The most words that a bitmap of the keys can need."""
         return min(self.count, (self.highest - self.lowest) // KEYS_PER_WORD + 2) if self.count else 0
 
 
@@ -49,46 +51,72 @@ def key_ranges(tables: Mapping[Name, DataFrame]) -> dict[Name, KeyRange]:
     return {name: KeyRange(*found.get(place, ())) for place, name in enumerate(tables)}
 
 
+def key_range(table: DataFrame) -> KeyRange:
+    return key_ranges({"only": table})["only"]
+
+
 class KeySet:
     """The values in the first column of `keys`, which may hold repeats and nulls.
 
-    The set is broadcast if `ranges`, which must cover all keys, prove it to be within the session's limit.
-    Otherwise it is joined like any table, in a way that lets Spark split hot keys.
+    Ask to `broadcast` only a set of known size, as `key_set` does. Any other is joined as Spark sees fit, in a
+    way that lets it split hot keys.
     """
 
-    def __init__(self, keys: DataFrame, ranges: Iterable[KeyRange] | None = None) -> None:
-        key = keys.columns[0]
-        placed = keys.selectExpr(f"{_word(key)} AS _word", f"{_bit(key)} AS _bit")
-        words = placed.groupBy("_word").agg(F.expr("bit_or(_bit) AS _bits"))
-        size = float("inf") if ranges is None else BYTES_PER_WORD * sum(each.max_words for each in ranges)
-        self.is_broadcast = size <= broadcast_limit(keys.sparkSession)
-        self._words = F.broadcast(words) if self.is_broadcast else splittable(words, "_word")
-
-    @classmethod
-    def measured(cls, keys: DataFrame) -> KeySet:
-        """The set of `keys`, whose range is measured now."""
-        return cls(keys, key_ranges({"keys": keys}).values())
+    def __init__(self, keys: DataFrame, broadcast: bool = False) -> None:
+        entries = self._entries_for(keys.selectExpr(f"{keys.columns[0]} AS _entry"))
+        self._entries = F.broadcast(entries) if broadcast else entries
+        self.is_broadcast = broadcast
 
     def keep(self, rows: DataFrame, key: str) -> DataFrame:
         """The rows whose `key` is in the set."""
-        return self._join(rows, key, "left_semi")
+        return rows.join(self._entries, self._entry_holds(key), "left_semi")
 
     def drop(self, rows: DataFrame, key: str) -> DataFrame:
         """The rows whose `key` is null or not in the set."""
-        return self._join(rows, key, "left_anti")
+        return rows.join(self._entries, self._entry_holds(key), "left_anti")
 
     def flag(self, rows: DataFrame, key: str, name: str) -> DataFrame:
         """Add a boolean column `name`: whether the row's `key` is in the set. It is null for a null key."""
-        found = f"if({key} IS NULL, NULL, _word IS NOT NULL) AS {name}"
-        return self._join(rows, key, "left").selectExpr("* EXCEPT (_word, _bits)", found)
+        found = F.expr(f"if({key} IS NULL, NULL, _entry IS NOT NULL)")
+        matched = rows.join(self._unique_entries(), self._entry_holds(key), "left")
+        return matched.withColumn(name, found).drop(*self._entries.columns)
+
+    def _entries_for(self, keys: DataFrame) -> DataFrame:
+        return keys
+
+    def _entry_holds(self, key: str) -> Column:
+        return F.expr(f"{key} = _entry")
 
-    def _join(self, rows: DataFrame, key: str, how: str) -> DataFrame:
-        return rows.join(self._words, F.expr(f"{_word(key)} = _word AND (_bits & {_bit(key)}) <> 0"), how)
+    def _unique_entries(self) -> DataFrame:
+        return splittable(self._entries.distinct(), "_entry")
+
+
+class PackedKeySet(KeySet):
+    """A key set as a bitmap, whose entries are 64-bit words.
+
+    Ids are counted upwards, so most words hold nearly 64 of them. A table that is far too large to broadcast
+    thus has a key set that is not, and rows are tested against it where they are read, without a shuffle.
+    """
+
+    def _entries_for(self, keys: DataFrame) -> DataFrame:
+        placed = keys.selectExpr(f"{_word('_entry')} AS _entry", f"{_bit('_entry')} AS _bit")
+        return splittable(placed.groupBy("_entry").agg(F.expr("bit_or(_bit) AS _bits")), "_entry")
+
+    def _entry_holds(self, key: str) -> Column:
+        return F.expr(f"{_word(key)} = _entry AND (_bits & {_bit(key)}) <> 0")
+
+    def _unique_entries(self) -> DataFrame:
+        return self._entries
 
 
 def key_sets(tables: Mapping[Name, DataFrame]) -> dict[Name, KeySet]:
-    """The set of each table's first column. All their ranges are measured in one job."""
-    return {name: KeySet(tables[name], [found]) for name, found in key_ranges(tables).items()}
+    """The set of each table's first column, in the form that suits its size. One job measures them all."""
+    return {name: _suited_to(measured, tables[name]) for name, measured in key_ranges(tables).items()}
+
+
+def key_set(keys: DataFrame) -> KeySet:
+    """The set of the first column of `keys`, in the form that suits its size."""
+    return _suited_to(key_range(keys), keys)
 
 
 def narrow_for_join(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
@@ -97,11 +125,19 @@ def narrow_for_join(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     The range of the wanted keys lets the scan skip files and row groups. If their set can be broadcast, all
     other rows without a partner go too. Nothing is shuffled for this.
     """
-    found = key_ranges({key: wanted})[key]
-    in_range, keys = rows.where(F.col(key).between(found.lowest, found.highest)), KeySet(wanted, [found])
+    measured = key_range(wanted)
+    in_range = rows.where(F.col(key).between(measured.lowest, measured.highest))
+    keys = _suited_to(measured, wanted)
     return keys.keep(in_range, key) if keys.is_broadcast else in_range
 
 
+def _suited_to(measured: KeyRange, keys: DataFrame) -> KeySet:
+    most_entries = broadcast_limit(keys.sparkSession) // BYTES_PER_ENTRY
+    if measured.is_small and measured.count <= most_entries:
+        return KeySet(keys, broadcast=True)
+    return PackedKeySet(keys, broadcast=measured.max_words <= most_entries)
+
+
 def _word(key: str) -> str:
     return f"shiftright({key}, 6)"
 

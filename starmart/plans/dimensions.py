@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.conform import drop_incomplete, inline_label, union_with_key_offset
-from starmart.operators.keysets import KeySet, key_ranges
+from starmart.operators.keysets import KeySet, key_ranges, key_set
 from starmart.operators.ranking import first_per_key
 from starmart.schema import DIM_CUSTOMER, DIM_EMPLOYEE, DIM_PRODUCT, DIM_SUPPLIER, DIMENSIONS, Dimension
 from starmart.sources import layouts
@@ -42,20 +42,20 @@ class MemberKeys:
 def listed_keys(sources: Sources, gap: int = KEY_GAP) -> MemberKeys:
     """The keys of the members that `sources` list. An offset is A's largest id plus `gap`, or 0 if A has none.
 
-    The ids are measured once, so that later plans hold constants instead of joins to a maximum.
+    A's ids are measured once, so that later plans hold constants instead of joins to a maximum.
     """
-    ids = {export: sources.read(export, each.key) for each in DIMENSIONS for export in MEMBER_EXPORTS[each]}
-    ranges = key_ranges(ids)
-    of_a = {each: ranges[MEMBER_EXPORTS[each][0]] for each in DIMENSIONS}
-    offsets = {each: found.highest + gap if found.count else 0 for each, found in of_a.items()}
+    ids_of_a = {each: sources.read(MEMBER_EXPORTS[each][0], each.key) for each in DIMENSIONS}
+    ranges = key_ranges(ids_of_a)
+    offsets = {each: ids.highest + gap if ids.count else 0 for each, ids in ranges.items()}
 
     @cache
-    def key_set(dimension: Dimension) -> KeySet:
-        a, b = MEMBER_EXPORTS[dimension]
-        keys = union_with_key_offset(ids[a], ids[b], dimension.key, offsets[dimension])
-        return KeySet(keys, [ranges[a], ranges[b]])
+    def keys_of(dimension: Dimension) -> KeySet:
+        ids_of_b = sources.read(MEMBER_EXPORTS[dimension][1], dimension.key)
+        keys = union_with_key_offset(ids_of_a[dimension], ids_of_b, dimension.key, offsets[dimension])
+        # Where A has a few members, B will hardly have many, and measuring them is not worth a job.
+        return KeySet(keys) if ranges[dimension].count and ranges[dimension].is_small else key_set(keys)
 
-    return MemberKeys(offsets, key_set)
+    return MemberKeys(offsets, keys_of)
 
 
 def merged_dimension(sources: Sources, dimension: Dimension, offset: int, columns: Sequence[str] = ()) -> DataFrame:

@@ -42,16 +42,14 @@ class FeedTables:
         of_order = {name: measure for name, measure in measures.items() if name not in of_line}
         details = self.details.contributions(["order_id", *line_grain], of_line)
         headers = self.headers.contributions(["order_id", *order_grain], of_order)
+        if line_grain:
+            return join_lines_to_headers(details, headers, "order_id").selectExpr(*grain, *measures)
 
-        # Where one side's rows are merged, each row of the other side counts once for every one of them.
-        worths = {name: name for name in measures}
-        if not line_grain:
-            details = _merged(details, ["order_id"], of_line, "_lines")
-            worths |= {name: f"{name} * _lines AS {name}" for name in of_order}
+        orders = details.groupBy("order_id").agg(F.count("*").alias("_lines"), *sums(of_line))
         if self.feed.repeats_headers:
-            headers = splittable(_merged(headers, ["order_id", *order_grain], of_order, "_copies"), "order_id")
-            worths |= {name: f"if(_copies = 1, {name}, {name} * _copies) AS {name}" for name in of_line}
-        return join_lines_to_headers(details, headers, "order_id").selectExpr(*grain, *worths.values())
+            orders = splittable(orders, "order_id")
+        worths = (name if name in of_line else f"{name} * _lines AS {name}" for name in measures)
+        return join_lines_to_headers(orders, headers, "order_id").selectExpr(*grain, *worths)
 
     def where(self, attribute: str, condition: Column, few: bool) -> FeedTables:
         if not self.headers.knows(attribute):
@@ -70,10 +68,6 @@ class FeedTables:
         return [name for name in others if name not in of_order], of_order
 
 
-def _merged(rows: DataFrame, by: Sequence[str], measures: Measures, count: str) -> DataFrame:
-    return rows.groupBy(*by).agg(F.count("*").alias(count), *sums(measures))
-
-
 class FeedView(FactView):
     """The lines of several feeds. Besides the fact's attributes they have `source_system` and `order_id`."""
 

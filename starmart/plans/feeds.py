@@ -25,7 +25,7 @@ NO_CREATOR = 0
 
 @dataclass(frozen=True)
 class Feed:
-    """`repeats_headers` says that the system exports some headers more than once, which repeats their lines."""
+    """`repeats_headers` says that the system may export a header any number of times, and so its lines."""
 
     name: str
     fact: Fact

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.conform import drop_incomplete, evaluated_once, join_lines_to_headers, shift_keys, union_all
 from starmart.operators.integrity import drop_orphans, orphan_rows, placeholder_members
-from starmart.operators.keysets import KeySet
+from starmart.operators.keysets import PackedKeySet
 from starmart.plans.dimensions import MemberKeys, listed_keys, merged_dimension, placeholder_employee
 from starmart.plans.feed_view import FeedTables, FeedView
 from starmart.plans.feeds import FEEDS, Feed, feeds_of, order_details, order_headers
@@ -54,7 +54,7 @@ class StarPlan:
 
         def orphaned(feed: Feed) -> DataFrame:
             orders = evaluated_once(self.headers(feed).select("order_id", key), key)
-            with_lines = KeySet(self.sources.read(feed.details, "order_id"))
+            with_lines = PackedKeySet(self.sources.read(feed.details, "order_id"))
             return with_lines.keep(orphan_rows(orders, key, self.keys.of(DIM_EMPLOYEE)), "order_id")
 
         return placeholder_members(union_all(map(orphaned, feeds)), key, DIM_EMPLOYEE.key, placeholder_employee)

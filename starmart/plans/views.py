@@ -19,7 +19,7 @@ from starmart.functions.dates import CALENDAR_ATTRIBUTES, date_parts
 from starmart.functions.money import freight_tax_amounts
 from starmart.functions.text import delivery_status
 from starmart.operators.conform import union_all
-from starmart.operators.keysets import KeySet
+from starmart.operators.keysets import key_set
 from starmart.plans.attributes import DIMENSION_OF, dimensions_of, look_up, member_attributes
 from starmart.plans.measures import Measures, add_up, sums
 from starmart.schema import DIM_EMPLOYEE, Dimension, Fact
@@ -97,7 +97,7 @@ class FactView(ABC):
         if dimension in (None, DIM_EMPLOYEE) or attribute in self.columns:
             return self.where(attribute, condition)
         key = dimension.foreign_key
-        chosen = KeySet.measured(member_attributes(dimension, self.star.members(dimension)).where(condition))
+        chosen = key_set(member_attributes(dimension, self.star.members(dimension)).where(condition))
         return self.each_table(lambda table: table.over(chosen.keep(table.rows, key)) if table.knows(key) else table)
 
     def totals(self, by: Sequence[str], measures: Measures) -> DataFrame:

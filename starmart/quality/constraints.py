@@ -36,7 +36,7 @@ def audit(tables: Mapping[Table, DataFrame], keys_only: bool = False) -> DataFra
     checked against its dimensions, which must be among `tables`; its generated key is not checked.
     `keys_only` skips the row rules, so that nothing but key columns is read.
     """
-    members = key_sets({each: rows.select(each.key) for each, rows in tables.items() if isinstance(each, Dimension)})
+    members = key_sets({each: tables[each].select(each.key) for each in tables if isinstance(each, Dimension)})
 
     def findings(table: Table) -> DataFrame:
         rules = {} if keys_only else row_rules(table)

@@ -1,9 +1,11 @@
-"""Intermediate results, kept in a folder that all executors share so that they outlive any one of them."""
+"""Ways to keep an intermediate result, all of which survive the loss of an executor."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,3 +60,12 @@ def stage(frame: DataFrame) -> DataFrame:
     frame.write.parquet(path)
     Folder(spark, path).remove_on_exit()
     return spark.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep `frame` on the executors during a block that reads it several times. Lost parts are computed again."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()

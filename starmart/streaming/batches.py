@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starmart.errors import StarmartError
 from starmart.operators.conform import select_renamed, union_all
+from starmart.scratch import cached
 from starmart.sources.exports import Sources
 from starmart.sources.landing import LANDING_SCHEMAS
 from starmart.sources.layouts import Export
@@ -106,11 +107,8 @@ def apply_arrivals(
         return own.select(*columns[export].values()).toDF(*columns[export])
 
     def apply_unpacked(transaction: Transaction, batch: DataFrame) -> None:
-        batch.persist()
-        try:
+        with cached(batch):
             apply(transaction, sources.replacing({export: unpacked(batch, export) for export in columns}))
-        finally:
-            batch.unpersist()
 
     return apply_batches(union_all(map(packed, columns)), store, table, apply_unpacked, inbox.every)
 

@@ -7,12 +7,14 @@ matched, and each batch is an ordinary join whose hot keys Spark splits.
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart.operators.conform import drop_incomplete, join_lines_to_headers
+from starmart.operators.conform import drop_incomplete
 from starmart.operators.keysets import narrow_for_join
 from starmart.plans.feeds import PURCHASES, order_details, order_headers
 from starmart.schema import FACT_PURCHASES
+from starmart.scratch import cached
 from starmart.sources.exports import Sources
 from starmart.sources.store import TableStore, Transaction
 from starmart.streaming.batches import Inbox, apply_arrivals
@@ -34,7 +36,8 @@ def _match(transaction: Transaction, arrived: Sources) -> None:
     if transaction.has(WAITING_LINES):
         lines = lines.unionByName(transaction.read(WAITING_LINES))
     headers = narrow_for_join(transaction.read(SEEN_HEADERS), "order_id", lines.select("order_id"))
-    matched = join_lines_to_headers(lines, headers, "order_id")
-    columns = ("line_id", "order_id AS purchase_order_id", *FACT_PURCHASES.value_names)
-    transaction.append(MATCHED_LINES, matched.selectExpr(*columns))
-    transaction.replace(WAITING_LINES, lines.join(headers, "order_id", "left_anti"))
+    marked = headers.withColumn("has_header", F.lit(True))
+    with cached(lines.join(marked.hint("merge"), "order_id", "left")) as joined:
+        columns = ("line_id", "order_id AS purchase_order_id", *FACT_PURCHASES.value_names)
+        transaction.append(MATCHED_LINES, joined.where("has_header").selectExpr(*columns))
+        transaction.replace(WAITING_LINES, joined.where("has_header IS NULL").select(*lines.columns))

@@ -43,6 +43,12 @@ def many_partitions(configure) -> None:
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
+@pytest.fixture
+def packed_keys(monkeypatch) -> None:
+    """Check foreign keys in the way that is otherwise kept for large dimensions."""
+    monkeypatch.setattr("starmart.operators.keysets.MAX_PLAIN_KEYS", 0)
+
+
 @pytest.fixture(scope="session")
 def sample_data() -> Callable[[str], str]:
     """The landing folder of the sample tables at a scale such as `sf0.001`."""

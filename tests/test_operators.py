@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starmart.operators import conform, integrity
 from starmart.operators.conform import Field, MissingColumnError
 from starmart.operators.graph import connected_components, hierarchy_totals
-from starmart.operators.keysets import KeySet, key_sets, narrow_for_join
+from starmart.operators.keysets import KeySet, key_set, narrow_for_join
 from starmart.operators.numbering import assign_surrogate_keys, sort_evenly, with_running_total
 from starmart.operators.pairs import frequent_pairs
 from starmart.operators.ranking import top_n
@@ -67,14 +67,15 @@ def test_orphans_are_non_null_keys_without_a_member(spark):
     assert rows(integrity.placeholder_members(orphaned, "fk", "pk", lambda key: {"twice": key * 2})) == [(9, 18)]
 
 
-@pytest.mark.parametrize("limit", ["10m", "-1"])
-def test_key_sets_are_exact_for_negative_scattered_and_extreme_keys(spark, configure, limit):
+@pytest.mark.parametrize(("limit", "max_plain"), [("10m", 1000), ("10m", 0), ("-1", 0)])
+def test_key_sets_are_exact_for_negative_scattered_and_extreme_keys(spark, configure, monkeypatch, limit, max_plain):
+    monkeypatch.setattr("starmart.operators.keysets.MAX_PLAIN_KEYS", max_plain)
     configure({"spark.sql.autoBroadcastJoinThreshold": limit})
     candidates = [*range(-130, 130), -(2**63), -(2**63) + 1, 2**63 - 2, 2**63 - 1, 2**40, 2**40 + 64]
     chosen = {*random.Random(5).sample(range(-130, 130), 130), -(2**63), 2**63 - 1, 2**40}
     table = small_table(spark, [(key,) for key in [*candidates, None]], "key bigint")
     wanted = small_table(spark, [(key,) for key in [*chosen, *chosen, None]], "id bigint")
-    keys = key_sets({"wanted": wanted})["wanted"]
+    keys = key_set(wanted)
 
     expected = {key: key in chosen for key in candidates} | {None: None}
     assert dict(rows(keys.flag(table, "key", "found"))) == expected

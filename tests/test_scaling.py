@@ -69,15 +69,17 @@ def shuffle_keys(plan: str) -> set[str]:
     return set(re.findall(r"Exchange hashpartitioning\((\w+)", plan))
 
 
+@pytest.mark.usefixtures("packed_keys")
 def test_lines_are_checked_without_a_shuffle_although_no_dimension_can_be_broadcast(spark, sample_data, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "2k"})
     plan = final_plan(landed_star(spark, sample_data("sf0.01")).fact(FACT_SALES))
-    assert shuffle_keys(plan) <= {"order_id", "status_id", "_word"}
+    assert shuffle_keys(plan) <= {"order_id", "status_id", "_entry"}
 
 
+@pytest.mark.usefixtures("packed_keys")
 def test_a_category_filter_shuffles_no_stored_line(warehouse, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "1k"})
-    assert shuffle_keys(final_plan(warehouse.view(FACT_SALES).slice("category", ["Cordials"]).rows)) == {"_word"}
+    assert shuffle_keys(final_plan(warehouse.view(FACT_SALES).slice("category", ["Cordials"]).rows)) == {"_entry"}
 
 
 def test_it_is_the_dimension_that_is_broadcast_and_not_the_lines(spark, sample_data):
@@ -105,7 +107,11 @@ def test_delivered_files_are_filtered_at_the_scan_and_split_once(spark, sample):
     assert len(re.findall(r"regexp_extract_all\(content", plan)) == 1
 
 
-def test_a_hot_product_and_a_hot_order_are_split_when_nothing_can_be_broadcast(spark, sample_data, configure):
+@pytest.mark.parametrize(("max_plain", "product"), [(1000, "product_key"), (0, "shiftright(product_key")])
+def test_a_hot_product_and_a_hot_order_are_split_when_nothing_can_be_broadcast(
+    spark, sample_data, configure, monkeypatch, max_plain, product
+):
+    monkeypatch.setattr("starmart.operators.keysets.MAX_PLAIN_KEYS", max_plain)
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -123,7 +129,7 @@ def test_a_hot_product_and_a_hot_order_are_split_when_nothing_can_be_broadcast(s
     details = sources.raw(A_ORDER_DETAILS).repartition(16).withColumns(hot)
     lines = StarPlan(sources.replacing({A_ORDER_DETAILS: details})).repaired(SALES_A).with_attributes()
     plan = final_plan(lines.groupBy("order_id").sum("total_revenue"))
-    assert re.search(r"Join\(skew=true\) \[shiftright\(product_key", plan)
+    assert f"Join(skew=true) [{product}" in plan
     assert re.search(r"Join\(skew=true\) \[order_id", plan)
 
 
