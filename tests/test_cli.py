@@ -1,9 +1,11 @@
 """The command line, from raw tables to answers."""
 
 from itertools import count
+from pathlib import Path
 
 import pytest
 
+from starmart.catalog import ready_made_queries
 from starmart.cli import main
 from starmart.plans.star import landed_star
 from starmart.sources.jdbc import embedded_database
@@ -39,6 +41,11 @@ def test_a_ready_made_query_is_shown(spark, shop, capsys):
     assert "Alder" in capsys.readouterr().out
 
 
+def test_every_ready_made_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in ready_made_queries() if f"`{name}`" not in listing] == []
+
+
 def test_a_folder_without_any_export_does_not_empty_the_warehouse(spark, tmp_path):
     with pytest.raises(SystemExit, match="Not one export"):
         main(["refresh", "--landing", str(tmp_path), "--warehouse", str(tmp_path / "warehouse")])
