@@ -1,4 +1,4 @@
-"""Best sellers, margins, stock and products that sell together."""
+"""Best sellers, stock and products that sell together."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ from starmart.operators.skew import splittable
 from starmart.plans.feed_view import FeedView
 from starmart.plans.measures import QUANTITY, REVENUE
 from starmart.plans.views import FactView, Star, TableView
-from starmart.schema import FACT_PURCHASES, FACT_SALES, MONEY_TOTAL
+from starmart.schema import FACT_PURCHASES, FACT_SALES
 from starmart.scratch import checkpoint, stage
 
 
@@ -53,78 +53,6 @@ def stock_balance_by_month(star: Star) -> DataFrame:
     )
 
 
-def product_margin_at_last_cost(star: Star) -> DataFrame:
-    """Per product and year: revenue, cost and margin of the sales lines that can be costed.
-
-    A line is costed at the product's latest purchase up to its own moment, else at a standard cost above 0.
-    This as-of join is done in two short steps, so that a hot product never forms one long window: first
-    within each month, and then across a product's months for the sales before a month's first purchase.
-    """
-    earlier_months = Window.partitionBy("product_key").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
-    months = _costed_within_months(star).withColumn(
-        "opening_cost", F.last("closing_cost", ignorenulls=True).over(earlier_months)
-    )
-    with_standard_cost = TableView(star, months, "month").with_attributes("standard_cost")
-    early_cost = F.expr("coalesce(opening_cost, if(standard_cost > 0, standard_cost, NULL))")
-
-    def sum_of(value: str, dtype: str = MONEY_TOTAL):
-        return total(F.expr(value), dtype)
-
-    years = (
-        with_standard_cost.withColumn("early_cost", early_cost)
-        .groupBy(F.col("product_key").alias("product_id"), F.year("month").alias("year"))
-        .agg(
-            sum_of("lines + nvl2(opening_cost, early_lines, 0)", "bigint").alias("purchase_costed_lines"),
-            sum_of("nvl2(opening_cost, 0, nvl2(early_cost, early_lines, 0))", "bigint").alias(
-                "standard_costed_lines"
-            ),
-            sum_of("nvl2(early_cost, 0, early_lines)", "bigint").alias("uncosted_lines"),
-            sum_of("revenue + nvl2(early_cost, early_revenue, 0)").alias("revenue"),
-            sum_of("cost + coalesce(early_cost * early_quantity, 0)").alias("cost"),
-        )
-    )
-    with_sales = years.where("purchase_costed_lines + standard_costed_lines + uncosted_lines > 0")
-    return with_sales.withColumn("margin", F.expr("revenue - cost").cast(MONEY_TOTAL))
-
-
-def _costed_within_months(star: Star) -> DataFrame:
-    """Per product and month: the sales costed by that month's purchases, the `early` rest, and the last cost.
-
-    Events are merged per moment first, so the seconds in a month bound the size of a window.
-    """
-    sales = star.fact(FACT_SALES).where("total_revenue IS NOT NULL")
-    purchases = star.fact(FACT_PURCHASES).where("unit_cost IS NOT NULL")
-    events = union_all(
-        [
-            sales.selectExpr("product_key", "order_date AS moment", "quantity", "total_revenue"),
-            purchases.selectExpr("product_key", "creation_date AS moment", "unit_cost"),
-        ]
-    )
-    moments = events.groupBy("product_key", "moment").agg(
-        F.count("total_revenue").alias("lines"),
-        F.sum("quantity").alias("quantity"),
-        F.sum("total_revenue").alias("revenue"),
-        F.max("unit_cost").alias("unit_cost"),
-    )
-    so_far = Window.partitionBy("product_key", "month").orderBy("moment").rowsBetween(Window.unboundedPreceding, 0)
-    last_cost = F.col("last_cost")
-    costed, early = last_cost.isNotNull(), last_cost.isNull()
-    return (
-        moments.withColumn("month", F.trunc("moment", "month"))
-        .withColumn("last_cost", F.last("unit_cost", ignorenulls=True).over(so_far))
-        .groupBy("product_key", "month")
-        .agg(
-            total(F.when(costed, F.col("lines")), "bigint").alias("lines"),
-            total(F.when(costed, F.col("revenue"))).alias("revenue"),
-            total(last_cost * F.col("quantity")).alias("cost"),
-            total(F.when(early, F.col("lines")), "bigint").alias("early_lines"),
-            total(F.when(early, F.col("revenue"))).alias("early_revenue"),
-            total(F.when(early, F.col("quantity")), "bigint").alias("early_quantity"),
-            F.max_by(last_cost, "moment").alias("closing_cost"),
-        )
-    )
-
-
 def products_bought_together(sales: FeedView, min_orders: int = 3) -> DataFrame:
     """The pairs of products that share at least `min_orders` orders, with each one's orders and the lift."""
     distinct = sales.select("source_system", "order_id", "product_key").distinct()

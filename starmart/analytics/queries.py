@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.analytics import customers, duplicates, estimates, products, revenue, suppliers, teams
+from starmart.analytics import customers, duplicates, estimates, margins, products, revenue, suppliers, teams
 from starmart.operators.conform import shift_keys
 from starmart.plans.dimensions import members_of_b, merged_dimension
 from starmart.plans.star import landed_sales, landed_star
@@ -60,7 +60,7 @@ def top_products_per_category(spark: SparkSession, landing: str) -> DataFrame:
 
 def product_margin_at_last_cost(spark: SparkSession, landing: str) -> DataFrame:
     """Gross margin per product and year, with each sale costed at the latest purchase price."""
-    return products.product_margin_at_last_cost(landed_star(spark, landing))
+    return margins.product_margin_at_last_cost(landed_star(spark, landing))
 
 
 def stock_balance_by_month(spark: SparkSession, landing: str) -> DataFrame:

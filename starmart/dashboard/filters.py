@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from typing import TypeVar
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.dashboard.measures import measures
 from starmart.functions.money import FREIGHT_TAX_THRESHOLD, is_high_freight
 from starmart.operators.conform import union_all
 from starmart.operators.numbering import assign_surrogate_keys
+from starmart.operators.ranking import number_few
 from starmart.plans.measures import add_up
 from starmart.plans.views import FactView, TableView
 from starmart.scratch import checkpoint
@@ -105,15 +106,11 @@ class Selection:
 def filter_options(sales: FactView) -> DataFrame:
     """The years and categories on offer, each numbered from 1, with the default choice marked."""
     occurring = checkpoint(sales.totals(["year", "category"], measures("orders")))
-    years = (
-        occurring.select("year")
-        .distinct()
-        .select(
-            F.lit("year").alias("filter_name"),
-            F.row_number().over(Window.orderBy("year")).alias("option_no"),
-            F.col("year").cast("string").alias("option_text"),
-            F.isnull(F.lead("year", DEFAULT_YEAR_COUNT).over(Window.orderBy("year"))).alias("is_default"),
-        )
+    years = number_few(occurring.select("year").distinct(), "option_no", ["year"]).select(
+        F.lit("year").alias("filter_name"),
+        "option_no",
+        F.col("year").cast("string").alias("option_text"),
+        F.col("year").isin(default_years(sales.over(occurring))).alias("is_default"),
     )
     no_filter = small_table(occurring.sparkSession, [("category", 1, ALL_CATEGORIES, True)], years.schema)
     named = occurring.where("category IS NOT NULL").select("category").distinct()

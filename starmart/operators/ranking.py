@@ -14,10 +14,19 @@ from pyspark.sql import functions as F
 Ordering = Sequence[Column | str]
 
 
+def sort_few(frame: DataFrame, order_by: Ordering) -> DataFrame:
+    """Sort in one task. Only for rows whose number a limit or the calendar bounds; see `numbering` for others."""
+    return frame.coalesce(1).sortWithinPartitions(*order_by)
+
+
+def number_few(frame: DataFrame, name: str, order_by: Ordering) -> DataFrame:
+    """Like `sort_few`, and add a column `name` that numbers the rows from 1."""
+    return sort_few(frame, order_by).withColumn(name, F.monotonically_increasing_id().cast("int") + 1)
+
+
 def top_n(frame: DataFrame, n: int, order_by: Ordering) -> DataFrame:
     """The first `n` rows, with their `rank` from 1."""
-    best = frame.orderBy(*order_by).limit(n)
-    return best.withColumn("rank", F.row_number().over(Window.orderBy(*order_by)))
+    return number_few(frame.orderBy(*order_by).limit(n), "rank", order_by)
 
 
 def top_n_per_group(frame: DataFrame, n: int, group_by: Sequence[str], order_by: Ordering) -> DataFrame:

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.concurrency import in_parallel, together
@@ -66,29 +66,16 @@ def refresh_warehouse(sources: Sources, store: TableStore) -> RefreshReport:
 
     checks, inventory = audit(prepared), sources.inventory()
     findings, exports = together(spark, checks.collect, inventory.collect)
-    for export in exports:
-        log.info("Export %(source_system)s/%(export_name)s: %(status)s, %(row_count)d rows.", export.asDict())
     broken = [finding for finding in findings if finding.violations]
-    for finding in broken:
-        log.warning("Refresh blocked: %(violations)d rows break %(rule)s on %(column_name)s.", finding.asDict())
+    _log(exports, broken)
     if not broken:
         with store.transaction() as transaction:
             for group in (DIMENSIONS, FACTS):
                 _replace(transaction, plan, {table: prepared[table] for table in group})
 
-    offered = {(row.source_system, row.export_name): row.row_count for row in exports}
-    audited = {finding.table_name: finding for finding in findings}
-    stored = row_counts(store.snapshot())
-
-    def outcome(table: Table) -> tuple:
-        found = audited[table.name]
-        source_rows = sum(offered[export.system, export.title] for export in _raw_exports(table))
-        status = "blocked" if broken else "loaded" if found.row_count else "empty"
-        return table.name, source_rows, found.row_count, found.bad_rows, status, stored[table.name]
-
     return RefreshReport(
         blocked=bool(broken),
-        tables=small_table(spark, map(outcome, TABLES), _OUTCOME),
+        tables=small_table(spark, _outcomes(exports, findings, row_counts(store.snapshot())), _OUTCOME),
         violations=small_table(spark, broken, checks.schema).drop("row_count", "bad_rows"),
         exports=small_table(spark, exports, inventory.schema),
     )
@@ -143,10 +130,13 @@ def _settled(table: Table, rows: DataFrame) -> DataFrame:
 
 def _replace(transaction: Transaction, plan: StarPlan, tables: Mapping[Table, DataFrame]) -> None:
     """Store tables side by side, with the marks that later incremental loads continue from."""
-    writes = [partial(load_table, transaction, table, rows) for table, rows in tables.items()]
-    marks = together(plan.spark, *(partial(_marks, plan, table) for table in tables), *writes)
-    for table, found in zip(tables, marks):
-        transaction.marks(table.name).update(found)
+
+    def replace(table: Table) -> None:
+        write = partial(load_table, transaction, table, tables[table])
+        _, marks = together(plan.spark, write, partial(_marks, plan, table))
+        transaction.marks(table.name).update(marks)
+
+    in_parallel(plan.spark, replace, tables)
 
 
 def _marks(plan: StarPlan, table: Table) -> dict[str, object]:
@@ -155,5 +145,25 @@ def _marks(plan: StarPlan, table: Table) -> dict[str, object]:
     return {"key_offset": plan.keys.offsets[table]}
 
 
+def _log(exports: Sequence[Row], broken: Sequence[Row]) -> None:
+    for export in exports:
+        log.info("Export %(source_system)s/%(export_name)s: %(status)s, %(row_count)d rows.", export.asDict())
+    for finding in broken:
+        message = "Refresh blocked: %(violations)d rows break %(rule)s on %(table_name)s.%(column_name)s."
+        log.warning(message, finding.asDict())
+
+
+def _outcomes(exports: Sequence[Row], findings: Sequence[Row], stored: Mapping[str, int]) -> Iterator[tuple]:
+    """The rows of `RefreshReport.tables`, from the inventory, the audit and the counts read back."""
+    offered = {(export.source_system, export.export_name): export.row_count for export in exports}
+    audited = {finding.table_name: finding for finding in findings}
+    blocked = any(finding.violations for finding in findings)
+    for table in TABLES:
+        found = audited[table.name]
+        source_rows = sum(offered[export.system, export.title] for export in _raw_exports(table))
+        status = "blocked" if blocked else "loaded" if found.row_count else "empty"
+        yield table.name, source_rows, found.row_count, found.bad_rows, status, stored[table.name]
+
+
 def _raw_exports(table: Table) -> Sequence[Export]:
     return [feed.details for feed in feeds_of(table)] if isinstance(table, Fact) else MEMBER_EXPORTS[table]
