@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
@@ -56,3 +57,8 @@ class Folder:
     def remove_on_exit(self) -> None:
         """Remove the folder when the application ends. Meant for scratch that this application wrote."""
         self._fs.deleteOnExit(self._root)
+
+
+def stored_bytes(spark: SparkSession, paths: Iterable[str]) -> int:
+    """The size of all the files and folders, of which some may be missing."""
+    return sum(Folder(spark, path).size() for path in paths)

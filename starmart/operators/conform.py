@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.errors import StarmartError
+from starmart.operators.salting import Shares, salt
 
 REQUIRED = object()
 MAX_INLINED_CODES = 100
@@ -106,7 +107,11 @@ def drop_incomplete(frame: DataFrame, required: Sequence[str]) -> DataFrame:
 
 
 def join_lines_to_headers(
-    lines: DataFrame, headers: DataFrame, key: str, header_key: str | None = None
+    lines: DataFrame,
+    headers: DataFrame,
+    key: str,
+    header_key: str | None = None,
+    hot: tuple[Shares, Shares] = ({}, {}),
 ) -> DataFrame:
     """Each line with its order's header. Lines without a header go, and a repeated header repeats its lines.
 
@@ -114,6 +119,7 @@ def join_lines_to_headers(
 
     Both sides grow with sales and compress so well that Spark's estimate would have it broadcast one of
     them. They are merged instead, which spills to disk and lets Spark split a hot order on either side.
+    The keys that are known to be `hot`, among the lines and among the headers, are shared out beforehand.
     """
     if header_key:
         headers = headers.withColumnRenamed(header_key, key)
@@ -121,7 +127,9 @@ def join_lines_to_headers(
     if clashing:
         lines = lines.withColumnsRenamed({name: f"{name}_detail" for name in clashing})
         headers = headers.withColumnsRenamed({name: f"{name}_order" for name in clashing})
-    return lines.join(headers.hint("merge"), key)
+    lines, headers, keys = salt(lines, headers, [key], hot[0])
+    headers, lines, keys = salt(headers, lines, keys, hot[1])
+    return lines.join(headers.hint("merge"), keys).drop(*keys[1:])
 
 
 def lookup_label(frame: DataFrame, labels: DataFrame, code: str) -> DataFrame:

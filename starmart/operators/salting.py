@@ -1,0 +1,47 @@
+"""Share the rows of a hot join key among many tasks.
+
+Spark spots a hot key by its compressed bytes. Exact copies of a row compress to almost nothing, so it overlooks
+them or splits them far too coarsely. Here hot keys are found by their number of rows instead.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from math import ceil
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# By hot key, the number of shares into which its rows are to be dealt.
+Shares = Mapping[int, int]
+
+ROWS_PER_SHARE = 50_000
+SAMPLED_PER_SHARE = 20
+MAX_SHARES = 100_000
+MAX_HOT_KEYS = 50
+
+
+def hot_keys(keys: DataFrame, rows_per_share: int = ROWS_PER_SHARE) -> Shares:
+    """The values of the first column that fill more than two shares, estimated from a sample.
+
+    The estimate decides only how work is shared, never a result. Any keys beyond the hottest are left to Spark.
+    """
+    sampled = keys.dropna().sample(min(1.0, SAMPLED_PER_SHARE / rows_per_share), seed=0)
+    counts = sampled.groupBy(keys.columns[0]).count().where(F.col("count") > 2 * SAMPLED_PER_SHARE)
+    hottest = counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+    return {key: min(ceil(count / SAMPLED_PER_SHARE), MAX_SHARES) for key, count in hottest}
+
+
+def salt(crowded: DataFrame, other: DataFrame, on: list[str], hot: Shares) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides of a join, and the columns to join them `on`, with the `hot` values of the first column shared out.
+
+    Each crowded row gets one share, and the other side's rows are copied to all shares of their key. The share
+    goes by the row's partition, which, unlike its position, is the same when a lost task is run again.
+    """
+    if not hot:
+        return crowded, other, on
+    name = f"_share{len(on)}"
+    shares = f"CASE {on[0]} {' '.join(f'WHEN {key:d} THEN {count:d}' for key, count in hot.items())} ELSE 1 END"
+    dealt = crowded.withColumn(name, F.expr(f"spark_partition_id() % {shares}"))
+    copied = other.withColumn(name, F.expr(f"explode(sequence(0, {shares} - 1))"))
+    return dealt, copied, [*on, name]

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.conform import join_lines_to_headers, union_all
 from starmart.operators.keysets import narrow_for_join
+from starmart.operators.salting import Shares
 from starmart.operators.skew import splittable
 from starmart.plans.feeds import Feed
 from starmart.plans.measures import Measures, sums
@@ -25,16 +26,20 @@ from starmart.scratch import checkpoint
 
 @dataclass(frozen=True)
 class FeedTables:
-    """The `details` and `headers` of one feed, which share only their `order_id`."""
+    """The `details` and `headers` of one feed, which share only their `order_id`.
+
+    `hot_orders` finds the orders that have very many rows in either. It is asked only if single lines are joined.
+    """
 
     feed: Feed
     details: TableView
     headers: TableView
+    hot_orders: Callable[[], tuple[Shares, Shares]]
 
     def with_attributes(self, *names: str) -> DataFrame:
         of_line, of_order = self._by_side(names)
         details, headers = self.details.with_attributes(*of_line), self.headers.with_attributes(*of_order)
-        return join_lines_to_headers(details, headers, "order_id")
+        return self._line_by_line(details, headers)
 
     def contributions(self, grain: Sequence[str], measures: Measures) -> DataFrame:
         line_grain, order_grain = self._by_side(grain)
@@ -43,7 +48,7 @@ class FeedTables:
         details = self.details.contributions(["order_id", *line_grain], of_line)
         headers = self.headers.contributions(["order_id", *order_grain], of_order)
         if line_grain:
-            return join_lines_to_headers(details, headers, "order_id").selectExpr(*grain, *measures)
+            return self._line_by_line(details, headers).selectExpr(*grain, *measures)
 
         orders = details.groupBy("order_id").agg(F.count("*").alias("_lines"), *sums(of_line))
         if self.feed.repeats_headers:
@@ -61,6 +66,9 @@ class FeedTables:
         their_lines = narrow_for_join(self.details.rows, "order_id", orders.select("order_id"))
         return replace(self, details=self.details.over(their_lines), headers=headers.over(orders))
 
+    def _line_by_line(self, details: DataFrame, headers: DataFrame) -> DataFrame:
+        return join_lines_to_headers(details, headers, "order_id", hot=self.hot_orders())
+
     def _by_side(self, attributes: Sequence[str]) -> tuple[list[str], list[str]]:
         """The attributes of a line and those of its order."""
         others = [name for name in attributes if name != "order_id"]

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.concurrency import in_parallel
 from starmart.operators.conform import drop_incomplete, evaluated_once, join_lines_to_headers, shift_keys, union_all
 from starmart.operators.integrity import drop_orphans, orphan_rows, placeholder_members
 from starmart.operators.keysets import PackedKeySet
+from starmart.operators.salting import Shares, hot_keys
 from starmart.plans.dimensions import MemberKeys, listed_keys, merged_dimension, placeholder_employee
 from starmart.plans.feed_view import FeedTables, FeedView
 from starmart.plans.feeds import FEEDS, Feed, feeds_of, order_details, order_headers
@@ -18,6 +20,10 @@ from starmart.plans.views import TableView
 from starmart.schema import DIM_EMPLOYEE, DIM_PRODUCT, FACT_SALES, Dimension, Fact
 from starmart.sources.exports import Sources
 from starmart.sources.landing import landing_sources
+from starmart.sources.layouts import Export
+
+# In smaller sources, looking for hot orders takes longer than joining one of them in a single task.
+MIN_BYTES_TO_SALT = 16 << 20
 
 
 class StarPlan:
@@ -32,6 +38,7 @@ class StarPlan:
         self._given_keys = keys
         self._members: dict[Dimension, DataFrame] = {}
         self._headers: dict[Feed, DataFrame] = {}
+        self._hot_orders: dict[Export, Shares] = {}
 
     @cached_property
     def keys(self) -> MemberKeys:
@@ -73,9 +80,21 @@ class StarPlan:
     def details(self, feed: Feed) -> DataFrame:
         return self.with_warehouse_keys(order_details(self.sources, feed), feed)
 
+    def hot_orders(self, feed: Feed) -> tuple[Shares, Shares]:
+        """The orders with very many lines, and those with very many copies of their header."""
+
+        def search(export: Export) -> Shares:
+            may_be_hot = self.sources.size >= MIN_BYTES_TO_SALT and (export is feed.details or feed.repeats_headers)
+            return hot_keys(self.sources.read(export, "order_id")) if may_be_hot else {}
+
+        if feed.details not in self._hot_orders:
+            exports = (export for each in feeds_of(feed.fact) for export in (each.details, each.headers))
+            self._hot_orders |= in_parallel(self.spark, search, exports)
+        return self._hot_orders[feed.details], self._hot_orders[feed.headers]
+
     def lines(self, feed: Feed) -> DataFrame:
         """Every line that has a header, before any repair: `order_id` and the fact's columns."""
-        joined = join_lines_to_headers(self.details(feed), self.headers(feed), "order_id")
+        joined = join_lines_to_headers(self.details(feed), self.headers(feed), "order_id", hot=self.hot_orders(feed))
         return joined.selectExpr("order_id", *feed.fact.value_names)
 
     def unrepaired(self, fact: Fact) -> DataFrame:
@@ -99,6 +118,7 @@ class StarPlan:
             feed,
             details=TableView(self, self._with_known(DIM_PRODUCT, self.details(feed)), date),
             headers=TableView(self, headers.withColumn("source_system", F.lit(feed.system)), date),
+            hot_orders=partial(self.hot_orders, feed),
         )
 
     def _with_known(self, dimension: Dimension, rows: DataFrame) -> DataFrame:

@@ -10,8 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from starmart.files import Folder
-
 # Stored input per shuffle partition. Beyond the maximum, partitions grow and spill rather than multiply.
 BYTES_PER_PARTITION = 64 << 20
 MAX_PARTITIONS = 200_000
@@ -53,13 +51,13 @@ def split_skewed_joins(spark: SparkSession) -> None:
             spark.conf.set(name, value)
 
 
-def fit_shuffles_to(spark: SparkSession, paths: Iterable[str]) -> None:
-    """Start shuffles with enough partitions for the input at `paths`, unless the session names a number itself.
+def fit_shuffles_to(spark: SparkSession, input_bytes: int) -> None:
+    """Start shuffles with enough partitions for so much input, unless the session names a number itself.
 
     Spark merges the partitions of smaller shuffles again.
     """
     if spark.conf.get(_PARTITIONS_SETTING, None) is None:
-        needed = min(sum(Folder(spark, path).size() for path in paths) // BYTES_PER_PARTITION, MAX_PARTITIONS)
+        needed = min(input_bytes // BYTES_PER_PARTITION, MAX_PARTITIONS)
         if needed > int(spark.conf.get(_INITIAL_PARTITIONS_SETTING, None) or spark.conf.get(_PARTITIONS_SETTING)):
             spark.conf.set(_INITIAL_PARTITIONS_SETTING, needed)
 

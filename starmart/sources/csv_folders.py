@@ -7,10 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from starmart.concurrency import in_parallel
-from starmart.files import Folder
+from starmart.files import Folder, stored_bytes
 from starmart.operators.conform import quoted
 from starmart.scratch import stage
-from starmart.session import fit_shuffles_to
 from starmart.sources.csv_files import read_csv
 from starmart.sources.exports import Sources
 from starmart.sources.layouts import EXPORTS, ID, TEXT, Export
@@ -50,7 +49,6 @@ def csv_sources(
     for folder in filter(None, folders.values()):
         if not Folder(spark, folder).exists():
             raise FileNotFoundError(f"There is no export folder {folder}")
-    fit_shuffles_to(spark, filter(None, folders.values()))
 
     def land(export: Export) -> DataFrame | None:
         if folders[export.system] is None:
@@ -58,7 +56,7 @@ def csv_sources(
         frame = read_source_csv(spark, f"{folders[export.system]}/{export.title}.csv", encoding, null_markers)
         return None if frame is None else stage(frame.select(_used_columns(export, frame.columns) or "*"))
 
-    return Sources(spark, in_parallel(spark, land, EXPORTS).get)
+    return Sources(spark, in_parallel(spark, land, EXPORTS).get, stored_bytes(spark, filter(None, folders.values())))
 
 
 def _used_columns(export: Export, headers: Sequence[str]) -> list[Column]:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from starmart.operators.conform import Field, MissingColumnError, resolve_column, resolve_columns, union_all
-from starmart.session import small_table, split_skewed_joins
+from starmart.session import fit_shuffles_to, small_table, split_skewed_joins
 from starmart.sources.layouts import EXPORTS, Export
 
 log = logging.getLogger(__name__)
@@ -20,12 +20,15 @@ log = logging.getLogger(__name__)
 class Sources:
     """Both systems' exports, opened on first use. An absent export is logged and acts as one without rows.
 
-    `open_export` returns an export's raw rows, or None if it was not delivered.
+    `open_export` returns an export's raw rows, or None if it was not delivered. `size` is about how many bytes
+    the order lines take where they are stored; it only guides how work is shared out.
     """
 
-    def __init__(self, spark: SparkSession, open_export: Callable[[Export], DataFrame | None]) -> None:
+    def __init__(self, spark: SparkSession, open_export: Callable[[Export], DataFrame | None], size: int = 0) -> None:
         split_skewed_joins(spark)
+        fit_shuffles_to(spark, size)
         self.spark = spark
+        self.size = size
         self._open = cache(open_export)
         self._stand_ins: dict[Export, DataFrame] = {}
 
@@ -50,7 +53,7 @@ class Sources:
 
     def replacing(self, frames: Mapping[Export, DataFrame | None]) -> Sources:
         """The same sources with other raw rows for some exports; None makes an export absent."""
-        return Sources(self.spark, lambda export: frames[export] if export in frames else self._open(export))
+        return Sources(self.spark, lambda each: frames[each] if each in frames else self._open(each), self.size)
 
     def only_system(self, system: str) -> Sources:
         """The sources as they are when no other system delivers anything."""

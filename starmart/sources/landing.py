@@ -6,8 +6,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.files import Folder
-from starmart.session import fit_shuffles_to
+from starmart.files import Folder, stored_bytes
 from starmart.sources.exports import Sources
 from starmart.sources.layouts import Export
 
@@ -73,7 +72,6 @@ def landing_sources(spark: SparkSession, folder: str) -> Sources:
     landing = Folder(spark, folder)
     if not landing.exists():
         raise FileNotFoundError(f"There is no landing folder {folder}")
-    fit_shuffles_to(spark, (landing.path(f"{name}.parquet") for name in LANDING_SCHEMAS if name.endswith("details")))
 
     @cache
     def open_table(name: str) -> DataFrame | None:
@@ -83,4 +81,5 @@ def landing_sources(spark: SparkSession, folder: str) -> Sources:
         table = open_table(export.landing_table)
         return table.where(export.landing_filter) if table is not None and export.landing_filter else table
 
-    return Sources(spark, open_export)
+    line_tables = (landing.path(f"{name}.parquet") for name in LANDING_SCHEMAS if name.endswith("_details"))
+    return Sources(spark, open_export, stored_bytes(spark, line_tables))

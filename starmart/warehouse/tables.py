@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.files import stored_bytes
 from starmart.functions.aggregates import safe_ratio, total
 from starmart.operators.conform import union_all
 from starmart.operators.numbering import assign_surrogate_keys
@@ -39,7 +40,7 @@ def stored_star(store: TableStore) -> StoredStar:
     """The warehouse as it is now. A load that finishes later does not change it."""
     snapshot = store.snapshot()
     if snapshot.has(FACT_SALES.name):
-        fit_shuffles_to(store.spark, snapshot.folders(FACT_SALES.name))
+        fit_shuffles_to(store.spark, stored_bytes(store.spark, snapshot.folders(FACT_SALES.name)))
     return StoredStar(snapshot.read)
 
 

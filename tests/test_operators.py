@@ -15,6 +15,7 @@ from starmart.operators.keysets import KeySet, key_set, narrow_for_join
 from starmart.operators.numbering import assign_surrogate_keys, sort_evenly, with_running_total
 from starmart.operators.pairs import frequent_pairs
 from starmart.operators.ranking import top_n
+from starmart.operators.salting import hot_keys
 from starmart.operators.sampling import repeatable_sample
 from starmart.operators.similarity import within_one_edit
 from starmart.session import small_table
@@ -49,6 +50,14 @@ def test_lines_join_their_headers_and_clashing_columns_get_suffixes(spark):
     assert rows(joined) == [(1, "line", "head")] * 2
 
 
+def test_sharing_out_hot_keys_on_both_sides_changes_no_joined_row(spark):
+    lines = spark.range(0, 900, numPartitions=6).selectExpr("elt(id % 3 + 1, -7, id, NULL)::bigint AS key", "id line")
+    headers = spark.range(0, 400, numPartitions=5).selectExpr("elt(id % 3 + 1, -7, id, 1)::bigint AS key", "id head")
+    hot = tuple(hot_keys(side.select("key"), rows_per_share=20) for side in (lines, headers))
+    assert hot == ({-7: 15}, {-7: 7, 1: 7})
+    assert rows(conform.join_lines_to_headers(lines, headers, "key", hot=hot)) == rows(lines.join(headers, "key"))
+
+
 @pytest.mark.parametrize("max_codes", [0, 100])
 def test_a_code_list_never_multiplies_rows_whether_it_is_joined_or_inlined(spark, max_codes):
     frame = small_table(spark, [("a", 1), ("b", 2), ("c", 3), ("d", None)], "name string, code bigint")

@@ -14,13 +14,16 @@ from starmart.deliveries.queries import conform_order_exports
 from starmart.operators.keysets import key_sets
 from starmart.plans.feeds import SALES_A, SALES_B
 from starmart.plans.measures import REVENUE
-from starmart.plans.star import StarPlan, landed_sales, landed_star
+from starmart.plans.star import MIN_BYTES_TO_SALT, StarPlan, landed_sales, landed_star
+from starmart.quality.rejects import judged_lines
 from starmart.schema import FACT_SALES
 from starmart.sources.landing import landing_sources
 from starmart.sources.layouts import A_ORDER_DETAILS
 from starmart.sources.store import TableStore
 from starmart.warehouse.refresh import SALES_STAR, rebuild_tables
 from starmart.warehouse.tables import stored_star
+from tests.comparing import rows
+from tests.landings import line
 
 
 def final_plan(frame: DataFrame) -> str:
@@ -133,6 +136,16 @@ def test_a_hot_product_and_a_hot_order_are_split_when_nothing_can_be_broadcast(
     assert re.search(r"Join\(skew=true\) \[order_id", plan)
 
 
+def test_a_flood_of_copies_is_shared_among_tasks(spark, shop, many_partitions):
+    sources = landing_sources(spark, shop())
+    sources.size = MIN_BYTES_TO_SALT
+    copies = spark.range(0, 600_000, numPartitions=12).withColumns({k: F.lit(v) for k, v in line(1, 1).items()})
+    plan = StarPlan(sources.replacing({A_ORDER_DETAILS: copies}))
+    per_task = [size for _, size in plan.fact(FACT_SALES).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 600_001 and max(per_task) <= 200_000
+    assert rows(judged_lines(plan, SALES_A).groupBy("reason").count()) == [(None, 600_000)]
+
+
 def test_shuffles_are_sized_to_the_input_unless_the_session_says_otherwise(spark, tmp_path):
     with open(tmp_path / "a_order_details.parquet", "wb") as hollow:
         hollow.truncate(300 * 1024)
