@@ -15,7 +15,7 @@ SELECT
         format('${:,.2f}', avg_order_value), dollars[2]
     ]) AS value,
     unnest([
-        (SELECT count(*) FROM default_years) || ' year(s)', format('{:,} delivered', delivered_orders), NULL, NULL,
-        format('{:,} orders taxed', high_freight_orders)
+        (SELECT if(count(*) = 0, 'all years', count(*) || ' year(s)') FROM default_years),
+        format('{:,} delivered', delivered_orders), NULL, NULL, format('{:,} orders taxed', high_freight_orders)
     ]) AS note
 FROM shown

@@ -46,11 +46,12 @@ def member_attributes(dimension: Dimension, members: DataFrame) -> DataFrame:
 
 
 def look_up(rows: DataFrame, dimension: Dimension, members: DataFrame) -> DataFrame:
-    """Add all of a dimension's attributes; Spark prunes those that nobody reads.
+    """Add or replace all of a dimension's attributes; Spark prunes those that nobody reads.
 
     An employee who is not among `members` gets the attributes of a placeholder.
     """
     key, attributes = dimension.foreign_key, member_attributes(dimension, members)
+    rows = rows.drop(*DIMENSION_ATTRIBUTES[dimension])
     if dimension is not DIM_EMPLOYEE:
         return rows.join(attributes, key, "left")
     stand_ins = placeholder_employee(F.col(key))

@@ -55,3 +55,9 @@ def test_headers_that_share_an_id_but_differ_each_get_all_lines(spark, shop):
 def test_expecting_few_rows_changes_no_result(spark, awkward, since):
     sales, recent = landed_sales(spark, awkward), F.expr(f"order_date >= TIMESTAMP_NTZ '{since}'")
     assert rows(sales.where("order_date", recent, few=True).rows) == rows(sales.rows.where(recent))
+
+
+def test_totals_that_have_a_key_and_one_of_its_attributes_can_be_given_another(spark, shop):
+    sales = landed_sales(spark, shop())
+    totals = sales.over(sales.totals(["product_key", "category"], {"total_revenue": REVENUE}))
+    assert rows(totals.totals(["category", "product_name"], {"revenue": REVENUE})) == [("Drinks", "Tea", 29)]
