@@ -20,6 +20,10 @@ class Folder:
     def path(self, name: str) -> str:
         return f"{self.location}/{name}"
 
+    def uri(self) -> str:
+        """The location with its scheme, which means the same on every machine."""
+        return self._fs.makeQualified(self._root).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._root)
 

@@ -58,10 +58,15 @@ def fit_shuffles_to(spark: SparkSession, input_bytes: int) -> None:
     """
     if spark.conf.get(_PARTITIONS_SETTING, None) is None:
         needed = min(input_bytes // BYTES_PER_PARTITION, MAX_PARTITIONS)
-        if needed > int(spark.conf.get(_INITIAL_PARTITIONS_SETTING, None) or spark.conf.get(_PARTITIONS_SETTING)):
+        if needed > shuffle_partitions(spark):
             spark.conf.set(_INITIAL_PARTITIONS_SETTING, needed)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions with which the session starts a shuffle."""
+    return int(spark.conf.get(_INITIAL_PARTITIONS_SETTING, None) or spark.conf.get(_PARTITIONS_SETTING))
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that the session allows a broadcast to have; negative if it allows none."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
