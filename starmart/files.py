@@ -66,3 +66,16 @@ class Folder:
 def stored_bytes(spark: SparkSession, paths: Iterable[str]) -> int:
     """The size of all the files and folders, of which some may be missing."""
     return sum(Folder(spark, path).size() for path in paths)
+
+
+def first_bytes(spark: SparkSession, uri: str, count: int) -> bytes:
+    """The beginning of a file, unpacked if its name says that it is compressed."""
+    hadoop, settings = spark._jvm.org.apache.hadoop, spark._jsc.hadoopConfiguration()
+    path = hadoop.fs.Path(spark._jvm.java.net.URI(uri))
+    codec = hadoop.io.compress.CompressionCodecFactory(settings).getCodec(path)
+    stream = path.getFileSystem(settings).open(path)
+    try:
+        stream = codec.createInputStream(stream) if codec else stream
+        return bytes(stream.readNBytes(count))
+    finally:
+        stream.close()

@@ -1,120 +1,125 @@
-"""Read CSV files of any size with many tasks, even if quoted fields hold line breaks.
+"""Read a CSV file, or a folder of part files, by header name. It comes back right or is refused, at any size.
 
-Spark reads such a file in a single task, because a task that starts in the middle cannot tell whether it is inside
-quotes. Here every block of a large file is worked out for both cases. One summary row per block then settles which
-case holds, and the lines are put back together into records.
+Spark reads every part of a folder by the positions of one header, and its guess at the line ends alters the line
+breaks within values. So parts are grouped by their own header and line end, and Spark is told both.
 """
 
 from __future__ import annotations
 
 import codecs
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+import csv
+import re
+from collections import defaultdict
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.files import Folder
-from starmart.functions.csv_text import ends_inside_quotes
-from starmart.scratch import checkpoint, stage
+from starmart.concurrency import in_parallel
+from starmart.errors import StarmartError
+from starmart.files import first_bytes
+from starmart.operators.conform import quoted, union_all
+from starmart.scratch import stage
+
+MAX_HEADER_BYTES = 1 << 16
 
-# Files up to this size are each left to one task.
-ONE_TASK_BYTES = 128 << 20
+# Picks and converts the columns to keep, given the names in a header.
+Selector = Callable[[Sequence[str]], Sequence[Column]]
 
-_DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 # Spark's spelling of the encodings for which Python's canonical name differs.
 _CHARSETS = {"iso8859-1": "iso-8859-1", "ascii": "us-ascii", "utf-16-le": "utf-16le", "utf-16-be": "utf-16be"}
-# The encodings in which a line feed can be told by its byte alone.
-_SPLITTABLE_CHARSETS = {"utf-8", "iso-8859-1", "us-ascii"}
-_BLOCK = ["file", "block"]
+_FIRST_RECORD = re.compile(r'﻿?[\r\n]*((?:"[^"]*"|[^\r\n])*)(\r\n?|\n|\Z)')
+_FAULT, _RAW = "_fault", "_raw"
+_TOO_WIDE = "has a record with more fields than its header, or mixes its line ends"
+_TORN = "has a quoted field that is not closed; one that spans lines needs multi_line"
+_MIXED = "mixes its line ends"
 
-# A line or block either decides whether the text is inside quotes, flips that state, or leaves it as it is. So the
-# state anywhere is the last decision, flipped as often as has happened since.
-_DECIDES = "from_outside = from_inside"
-_FLIPS = "from_outside > from_inside"
 
+class CsvError(StarmartError):
+    """A file cannot be read without losing or altering values."""
 
-def read_csv(
-    spark: SparkSession, path: str, encoding: str = "UTF-8", one_task_bytes: int = ONE_TASK_BYTES
-) -> DataFrame:
-    """A file with a header, or a folder of such files, as text columns. Empty fields are null."""
-    canonical = codecs.lookup(encoding).name
-    charset = _CHARSETS.get(canonical, canonical)
-
-    def read_natively(multi_line: bool) -> DataFrame:
-        return spark.read.options(**_DIALECT).csv(path, header=True, multiLine=multi_line, encoding=charset)
-
-    file_by_file = read_natively(multi_line=True)
-    if charset not in _SPLITTABLE_CHARSETS or not _has_file_larger_than(spark, path, one_task_bytes):
-        return file_by_file
-    lines = _lines(spark, path, charset)
-    blocks = stage(_block_summaries(lines))
-    if blocks.where("opens_quotes").isEmpty():
-        return read_natively(multi_line=False)
-    schema = ", ".join(f"field{place} string" for place in range(len(file_by_file.columns)))
-    fields = _records(lines, blocks).select(F.from_csv("record", schema, _DIALECT).alias("fields"))
-    return fields.select("fields.*").toDF(*file_by_file.columns)
-
-
-def _has_file_larger_than(spark: SparkSession, path: str, size: int) -> bool:
-    if Folder(spark, path).size() <= size:
-        return False
-    return not spark.read.format("binaryFile").load(path).where(F.col("length") > size).isEmpty()
-
-
-def _lines(spark: SparkSession, path: str, charset: str) -> DataFrame:
-    """Each line's `text` and place, and whether it ends inside quotes if entered `from_outside` or `from_inside`."""
-    text = F.col("value") if charset == "utf-8" else F.decode(F.col("value").cast("binary"), charset)
-    lines = spark.read.text(path, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("position"),
-        text.alias("text"),
-    )
-    ends = {"from_outside": ends_inside_quotes("text"), "from_inside": ends_inside_quotes("""concat('"', text)""")}
-    return lines.withColumns({name: inside.cast("int") for name, inside in ends.items()})
 
+@dataclass(frozen=True)
+class _Heading:
+    """`names` has None for a column that is unnamed or repeats an earlier name."""
 
-def _block_summaries(lines: DataFrame) -> DataFrame:
-    """The same two outcomes for each block as a whole, and whether any of its lines `opens_quotes`."""
-    gathered = lines.groupBy(*_BLOCK).agg(
-        F.expr(f"max(position) FILTER (WHERE {_DECIDES}) AS decided_at"),
-        F.expr(f"max_by(from_outside, position) FILTER (WHERE {_DECIDES}) AS decision"),
-        F.expr(f"collect_list(position) FILTER (WHERE {_FLIPS}) AS flips"),
-        F.expr("max(from_outside) = 1 AS opens_quotes"),
-    )
-    later_flips = "size(filter(flips, position -> position > coalesce(decided_at, -1)))"
-    return gathered.selectExpr(
-        *_BLOCK,
-        f"(coalesce(decision, 0) + {later_flips}) % 2 AS from_outside",
-        f"(coalesce(decision, 1) + {later_flips}) % 2 AS from_inside",
-        "opens_quotes",
-    )
+    names: tuple[str | None, ...]
+    line_end: str
 
 
-def _followed(rows: DataFrame, order: WindowSpec, at_start: Column) -> DataFrame:
-    """Add `ends_inside`, 1 or 0, to lines or blocks that follow one another in `order`."""
-    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    counted = rows.withColumn("flips", F.count_if(F.expr(_FLIPS)).over(so_far))
-    last_decision = F.last(F.expr(f"if({_DECIDES}, from_outside - flips, NULL)"), ignorenulls=True).over(so_far)
-    return counted.withColumn("ends_inside", (F.coalesce(last_decision, at_start) + F.col("flips")) % 2)
-
-
-def _records(lines: DataFrame, blocks: DataFrame) -> DataFrame:
-    """The text of every `record` but the files' headers. Empty lines are skipped."""
-    in_file, in_block = Window.partitionBy("file").orderBy("block"), Window.partitionBy(*_BLOCK).orderBy("position")
-    starts_inside = F.lag("ends_inside", default=0).over(in_file).alias("starts_inside")
-    openings = _followed(blocks, in_file, F.lit(0)).select(*_BLOCK, starts_inside)
-    followed = _followed(lines.join(openings, _BLOCK), in_block, F.col("starts_inside"))
-    pieces = checkpoint(_glued(followed.withColumn("ends_record", F.expr("ends_inside = 0")), _BLOCK, "position"))
-    # Only a block's first and last piece can belong to a record that crosses into another block.
-    is_whole = F.expr("number > 0 AND ends_record")
-    at_edges = _glued(pieces.where(~is_whole).withColumn("place", F.struct("block", "number")), ["file"], "place")
-    texts = pieces.where(is_whole).select("text").union(at_edges.where("number > 0").select("text"))
-    return texts.selectExpr(r"trim(TRAILING '\r' FROM text) AS record").where("record <> ''")
-
-
-def _glued(parts: DataFrame, within: list[str], order: str) -> DataFrame:
-    """Join each run of parts up to one that `ends_record`. The runs get a `number` from 0."""
-    earlier = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    text = F.expr(rf"array_join(sort_array(collect_list(struct({order}, text))).text, '\n') AS text")
-    numbered = parts.withColumn("number", F.count_if("ends_record").over(earlier))
-    return numbered.groupBy(*within, "number").agg(text, F.bool_or("ends_record").alias("ends_record"))
+def read_csv(
+    spark: SparkSession, path: str, encoding: str = "UTF-8", multi_line: bool = True, keep: Selector | None = None
+) -> DataFrame | None:
+    """Parse the named columns once into a scratch table, as text; None if no file has a header.
+
+    Empty fields and those that a short record lacks are null, and blank lines are skipped. With `multi_line`,
+    quoted fields may hold line breaks and each file is one task. Without it they may not, and Spark shares even
+    a single file among many tasks. All parts must give the same columns, in any order.
+    """
+    files = spark.read.text(path).inputFiles()
+    parts = defaultdict(list)
+    for file, heading in in_parallel(spark, lambda file: _heading(spark, file, encoding), sorted(files)).items():
+        if any(heading.names):
+            parts[heading].append(file)
+    if not parts:
+        return None
+    groups = [_records(spark, alike, heading, encoding, multi_line, keep) for heading, alike in parts.items()]
+    if differing := {name for group in groups for name in set(group.columns) ^ set(groups[0].columns)}:
+        raise CsvError(f"Only some parts of {path} have the columns {', '.join(sorted(differing))}.")
+    records = stage(union_all(groups))
+    _refuse_faults(records, path)
+    return records.drop(_FAULT)
+
+
+def _heading(spark: SparkSession, file: str, encoding: str) -> _Heading:
+    start = first_bytes(spark, file, MAX_HEADER_BYTES)
+    header, line_end = _FIRST_RECORD.match(start.decode(encoding, "replace")).groups()
+    if not line_end and len(start) == MAX_HEADER_BYTES:
+        raise CsvError(f"{file} does not begin with a header.")
+    names = next(csv.reader([header]))
+    firsts = (name if name and name not in names[:place] else None for place, name in enumerate(names))
+    return _Heading(tuple(firsts), line_end or "\n")
+
+
+def _records(
+    spark: SparkSession, files: list[str], heading: _Heading, encoding: str, multi_line: bool, keep: Selector | None
+) -> DataFrame:
+    """The kept columns of files with one heading, and each record's `_FAULT` if it has one."""
+    fields, canonical = [f"_field{place}" for place in range(len(heading.names))], codecs.lookup(encoding).name
+    reader = spark.read.schema(", ".join(f"{name} string" for name in [*fields, _RAW]))
+    reader = reader.options(**_DIALECT, columnNameOfCorruptRecord=_RAW, columnPruning=False)
+    if multi_line or canonical.startswith(("utf-16", "utf-32")):
+        reader = reader.option("lineSep", heading.line_end)
+    records = reader.csv(_as_paths(files), multiLine=multi_line, encoding=_CHARSETS.get(canonical, canonical))
+
+    # Only a record with another number of fields than the header has a raw text.
+    raw, last = F.col(_RAW), F.col(fields[-1])
+    unquoted = F.regexp_replace(raw, r'(?<![^,\r\n])"[^"]*+(?:""[^"]*+)*+"', "")
+    fault = (
+        F.when(unquoted.rlike(r'(?<![^,\r\n])"|"(?![^,\r\n])'), _TORN)
+        .when(F.regexp_count(unquoted, F.lit(",")) >= len(fields), _TOO_WIDE)
+        .when(last.endswith("\r") & F.lit(heading.line_end == "\n"), _MIXED)
+    )
+    named = (F.col(field).alias(name) for field, name in zip(fields, heading.names) if name)
+    judged = records.where(raw.isNull() | raw.rlike(r"\S")).select(*named, fault.alias(_FAULT))
+    names = judged.columns[:-1]
+    return judged.select(*(keep(names) if keep else map(quoted, names)), _FAULT)
+
+
+def _as_paths(uris: list[str]) -> list[str]:
+    """Spark lists files as URIs but reads paths, in which it would take some characters for wildcards."""
+    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri)) for uri in uris]
+
+
+def _refuse_faults(records: DataFrame, path: str) -> None:
+    faults = dict(records.where(F.isnotnull(_FAULT)).groupBy(_FAULT).count().collect())
+    if _MIXED in faults:
+        # A last value may rightly end in a carriage return if it is quoted, which only the raw lines show.
+        lines = records.sparkSession.read.text(path, lineSep="\n")
+        faults[_MIXED] -= lines.where(F.col("value").rlike(r'\r\x00*"\x00*\z')).count()
+    for fault, count in sorted(faults.items()):
+        if count > 0:
+            raise CsvError(f"{path} {fault}.")

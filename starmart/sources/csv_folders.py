@@ -3,35 +3,32 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from starmart.concurrency import in_parallel
 from starmart.files import Folder, stored_bytes
 from starmart.operators.conform import quoted
-from starmart.scratch import stage
-from starmart.sources.csv_files import read_csv
+from starmart.sources.csv_files import Selector, read_csv
 from starmart.sources.exports import Sources
 from starmart.sources.layouts import EXPORTS, ID, TEXT, Export
 
-_UNNAMED_FIRST_COLUMN = "_c0"
-
 
 def read_source_csv(
-    spark: SparkSession, path: str, encoding: str = "UTF-8", null_markers: Sequence[str] = ()
+    spark: SparkSession,
+    path: str,
+    encoding: str = "UTF-8",
+    null_markers: Sequence[str] = (),
+    multi_line: bool = True,
+    keep: Selector | None = None,
 ) -> DataFrame | None:
     """One export as text columns, without its unnamed leading index; None if it is missing or has no header.
 
-    Empty fields and `null_markers` read as null.
+    Empty fields and `null_markers` read as null. See `read_csv` for `multi_line` and `keep`.
     """
-    if not Folder(spark, path).exists():
-        return None
-    frame = read_csv(spark, path, encoding)
-    if not frame.columns:
-        return None
-    if frame.columns[0] == _UNNAMED_FIRST_COLUMN:
-        frame = frame.drop(_UNNAMED_FIRST_COLUMN)
-    return frame.replace(list(null_markers), None) if null_markers else frame
+    frame = read_csv(spark, path, encoding, multi_line, keep) if Folder(spark, path).exists() else None
+    return frame.replace(list(null_markers), None) if null_markers and frame is not None else frame
 
 
 def csv_sources(
@@ -40,6 +37,7 @@ def csv_sources(
     folder_b: str | None,
     encoding: str = "UTF-8",
     null_markers: Sequence[str] = (),
+    multi_line: bool = True,
 ) -> Sources:
     """The exports in the two systems' folders, where None stands for a system that delivers nothing.
 
@@ -53,14 +51,20 @@ def csv_sources(
     def land(export: Export) -> DataFrame | None:
         if folders[export.system] is None:
             return None
-        frame = read_source_csv(spark, f"{folders[export.system]}/{export.title}.csv", encoding, null_markers)
-        return None if frame is None else stage(frame.select(_used_columns(export, frame.columns) or "*"))
+        path = f"{folders[export.system]}/{export.title}.csv"
+        return read_source_csv(spark, path, encoding, null_markers, multi_line, partial(_used_columns, export))
 
     return Sources(spark, in_parallel(spark, land, EXPORTS).get, stored_bytes(spark, filter(None, folders.values())))
 
 
 def _used_columns(export: Export, headers: Sequence[str]) -> list[Column]:
-    """The columns that any field reads. Ids, which every join needs, are typed; other text stays as written."""
-    readings = {header: {field.reading for field in export.fields if header in field.headers} for header in headers}
-    used = {header: ID if found == {ID} else TEXT for header, found in readings.items() if found}
-    return [reading.parse(quoted(header)).alias(header) for header, reading in used.items()]
+    """The columns that any field reads, each under its first spelling, so that parts may spell them differently.
+
+    Ids, which every join needs, are typed; other text stays as written.
+    """
+    columns = {}
+    for field in export.fields:
+        if found := field.found_in(headers):
+            only_as_id = all(other.reading is ID for other in export.fields if other.headers == field.headers)
+            columns[field.headers[0]] = (ID if only_as_id else TEXT).parse(quoted(found))
+    return [column.alias(name) for name, column in columns.items()]
