@@ -12,11 +12,10 @@ from starmart.functions.aggregates import ratio, safe_ratio
 from starmart.functions.dates import month_number
 
 HORIZON_MONTHS = 12
-HISTORY_MONTHS = 60
 
 
 def backtest_forecast(months: DataFrame) -> DataFrame:
-    """Forecast the last twelve months from those before, next to the actual and the year-earlier revenue.
+    """Forecast the last twelve months from all those before, next to the actual and the year-earlier revenue.
 
     `months` has `revenue` and `line_count` for every `category` and `month_start`, without gaps. Categories
     with no line before the last twelve months are left out.
@@ -30,8 +29,7 @@ def backtest_forecast(months: DataFrame) -> DataFrame:
         }
     )
     first_sale = F.min(F.expr("if(line_count > 0, time, NULL)")).over(category)
-    in_use = f"first_sale < 0 AND time >= greatest(first_sale, -{HISTORY_MONTHS})"
-    trended = _with_trend(timed.withColumn("first_sale", first_sale).where(in_use))
+    trended = _with_trend(timed.withColumn("first_sale", first_sale).where("first_sale < 0 AND time >= first_sale"))
 
     season = ratio(F.sum(_past("revenue")).over(same_month), F.sum(_past("trend")).over(same_month))
     return (

@@ -65,6 +65,19 @@ def test_the_forecast_learns_trend_and_season_from_the_past_alone(spark):
     assert forecast(1) == forecast(50) == pytest.approx(expected, rel=0.02)
 
 
+def test_months_older_than_five_years_move_the_forecast(spark):
+    def forecast(early_revenue: int) -> float:
+        months = spark.range(120).selectExpr(
+            "'only' AS category",
+            "add_months(DATE '2010-01-01', int(id)) AS month_start",
+            f"CAST(if(id < 12, {early_revenue}, 100) AS decimal(28,4)) AS revenue",
+            "1L AS line_count",
+        )
+        return backtest_forecast(months).agg(F.avg("forecast_revenue")).first()[0]
+
+    assert forecast(100) == pytest.approx(100) and forecast(10) > 110
+
+
 def test_forecast_rows_on_awkward_input(spark, awkward):
     truth = exact(
         awkward,
