@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,11 +11,15 @@ from pyspark.sql import functions as F
 from starmart.cube.calendar import period_columns
 from starmart.cube.requests import rollup_levels
 from starmart.functions.aggregates import total
-from starmart.operators.conform import union_all
+from starmart.operators.conform import join_lines_to_headers, union_all
+from starmart.operators.keysets import key_set
 from starmart.operators.ranking import top_n_per_group
-from starmart.operators.sampling import repeatable_sample
+from starmart.operators.sampling import repeatable_sample, sample_at_scan
+from starmart.plans.feeds import Feed, feeds_of
+from starmart.plans.star import StarPlan
 from starmart.plans.views import FactView
-from starmart.schema import MONEY_TOTAL
+from starmart.schema import FACT_SALES, MONEY_TOTAL
+from starmart.scratch import stage
 from starmart.session import small_table
 from starmart.sources.store import TableStore
 
@@ -93,15 +98,35 @@ def frequent_keys(
     return ranked.select("key_column", "rank", "key_value", "estimated_lines")
 
 
-def revenue_preview(sales: FactView, store: TableStore, one_in: int = 10, seed: int = 0) -> DataFrame:
-    """Store a repeatable sample of the sales lines and estimate every year's revenue from it."""
-    sample = store.replace(SALES_SAMPLE, repeatable_sample(sales.rows, 1 / one_in, seed))
-    sampled = sample.selectExpr("year(order_date) AS year", "total_revenue", "true AS is_sampled")
-    return (
-        union_all([sampled, sales.contributions(["year"], {})])
-        .groupBy("year")
-        .agg(
-            F.count("is_sampled").alias("sample_lines"),
-            (total("total_revenue") * one_in).cast(MONEY_TOTAL).alias("estimated_revenue"),
-        )
-    )
+def revenue_preview(plan: StarPlan, store: TableStore, one_in: int = 10, seed: int = 0) -> DataFrame:
+    """Store a repeatable sample of the sales lines and estimate every year's revenue from it.
+
+    A year without a sampled line is listed too. Only if orders name such a year are its lines looked for.
+    """
+    feeds = feeds_of(FACT_SALES)
+    sample = store.replace(SALES_SAMPLE, union_all(_sampled_lines(plan, feed, 1 / one_in, seed) for feed in feeds))
+    dated = union_all([sample.withColumn("is_sampled", F.lit(True)), *map(plan.headers, feeds)])
+    estimate = (total("total_revenue") * one_in).cast(MONEY_TOTAL).alias("estimated_revenue")
+    lines = F.count("is_sampled").alias("sample_lines")
+    per_year = dated.groupBy(F.year("order_date").alias("year")).agg(lines, estimate)
+    years = per_year.collect()
+
+    sold_in = {row.year for row in years if row.sample_lines}
+    if unsampled := {row.year for row in years} - sold_in - {None}:
+        their_lines = plan.view(FACT_SALES).where("year", F.col("year").isin(unsampled), few=True)
+        sold_in |= {row.year for row in their_lines.contributions(["year"], {}).distinct().collect()}
+    return small_table(plan.spark, [row for row in years if row.year in sold_in], per_year.schema)
+
+
+def _sampled_lines(plan: StarPlan, feed: Feed, fraction: float, seed: int) -> DataFrame:
+    """Details are drawn before the join. A repeated header makes several lines of one, which are drawn after it."""
+    kept = plan.repaired(feed)
+    details, headers = kept.details.rows, kept.headers.rows
+    join = partial(join_lines_to_headers, key="order_id", hot=kept.hot_orders())
+    drawn = sample_at_scan(details, "order_id", fraction, seed)
+    if not feed.repeats_headers:
+        return join(drawn, headers)
+    copies = plan.sources.read(feed.headers, "order_id").groupBy("order_id").count()
+    repeated = key_set(stage(copies.where("count > 1")))
+    multiplied = join(repeated.keep(details, "order_id"), repeated.keep(headers, "order_id"))
+    return join(drawn, repeated.drop(headers, "order_id")).unionByName(repeatable_sample(multiplied, fraction, seed))

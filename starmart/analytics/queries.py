@@ -4,12 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.analytics import customers, duplicates, estimates, margins, products, revenue, suppliers, teams
+from starmart.analytics import (
+    customers,
+    duplicates,
+    estimates,
+    margins,
+    products,
+    restatement,
+    revenue,
+    suppliers,
+    teams,
+)
 from starmart.operators.conform import shift_keys
 from starmart.plans.dimensions import members_of_b, merged_dimension
-from starmart.plans.star import landed_sales, landed_star
+from starmart.plans.star import StarPlan, landed_sales, landed_star
 from starmart.schema import DIM_CUSTOMER, DIM_EMPLOYEE, FACT_PURCHASES, FACT_SALES
 from starmart.sources.layouts import A_CUSTOMERS
+from starmart.sources.snapshots import later_sources
 from starmart.sources.store import open_store
 
 
@@ -23,6 +34,11 @@ def ordered_and_realised_revenue(spark: SparkSession, landing: str) -> DataFrame
     return revenue.ordered_and_realised_revenue(landed_sales(spark, landing))
 
 
+def revenue_restatement(spark: SparkSession, landing: str) -> DataFrame:
+    """How the later snapshot changes each category's monthly revenue: sales added, removed, moved and corrected."""
+    return restatement.revenue_restatement(landed_star(spark, landing), StarPlan(later_sources(spark, landing)))
+
+
 def revenue_period_comparison(spark: SparkSession, landing: str) -> DataFrame:
     """Each category's monthly revenue against the year before, with year-to-date and trailing totals."""
     return revenue.revenue_period_comparison(landed_sales(spark, landing))
@@ -114,4 +130,4 @@ def approx_frequent_keys(spark: SparkSession, landing: str) -> DataFrame:
 
 def approx_revenue_preview(spark: SparkSession, landing: str, location: str | None = None) -> DataFrame:
     """Store a repeatable tenth of the sales lines for previews and estimate yearly revenue from it."""
-    return estimates.revenue_preview(landed_sales(spark, landing), open_store(spark, location))
+    return estimates.revenue_preview(landed_star(spark, landing), open_store(spark, location))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.catalog import ready_made_queries
 from starmart.cube.model import MEASURE_GROUPS
 from starmart.cube.processing import open_cube, process_cube
-from starmart.cube.requests import CubeRequest, all_levels, drill_through, rollup_levels
+from starmart.cube.requests import Cube, CubeRequest, all_levels, drill_through, rollup_levels
 from starmart.dashboard.filters import ALL_CATEGORIES
 from starmart.dashboard.refresh import CachedView, Dashboard
 from starmart.errors import StarmartError
@@ -27,9 +27,11 @@ from starmart.session import build_session, small_table
 from starmart.sources.csv_folders import csv_sources
 from starmart.sources.exports import Sources
 from starmart.sources.landing import landing_sources
+from starmart.sources.snapshots import later_sources
 from starmart.sources.store import TableStore
 from starmart.streaming import products, purchases, sales
 from starmart.streaming.batches import Inbox
+from starmart.warehouse.catch_up import catch_up_warehouse
 from starmart.warehouse.incremental import load_new_orders
 from starmart.warehouse.publish import database_star, publish_warehouse
 from starmart.warehouse.refresh import closing_summary, refresh_warehouse
@@ -75,6 +77,14 @@ def load_new(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return load_new_orders(_sources(spark, args), TableStore(spark, args.warehouse), FACTS).orderBy("month_start")
 
 
+def catch_up(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Bring the warehouse up to a later, complete export without re-keying it, and list what changed."""
+    later = later_sources(spark, args.snapshot) if args.snapshot else _sources(spark, args)
+    store = TableStore(spark, args.warehouse)
+    changes = catch_up_warehouse(later.with_date_formats(args.date_formats), store, args.block_on_bad_rows)
+    return changes.where("action <> 'unchanged' OR lines_added + lines_removed > 0")
+
+
 def reset(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Create the missing warehouse tables and empty all six."""
     return reset_warehouse(TableStore(spark, args.warehouse))
@@ -98,9 +108,10 @@ def process(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def ask(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Put a request to the processed cube."""
+    """Put a request to the processed cube, or to the warehouse, where it can also address single sales lines."""
     levels = _SUBTOTALS[args.subtotals](args.by) if args.subtotals else None
-    return open_cube(TableStore(spark, args.cube)).answer(CubeRequest(args.measures, args.by, _slices(args), levels))
+    cube = open_cube(TableStore(spark, args.cube)) if args.cube else Cube(_star(spark, args))
+    return cube.answer(CubeRequest(args.measures, args.by, _slices(args), levels))
 
 
 def drill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -153,8 +164,10 @@ def _sources(spark: SparkSession, args: argparse.Namespace) -> Sources:
     if bool(args.landing) == bool(args.csv_a or args.csv_b):
         raise SystemExit("Give either --landing, or --csv-a and --csv-b.")
     if args.landing:
-        return landing_sources(spark, args.landing)
-    return csv_sources(spark, args.csv_a, args.csv_b, args.encoding, args.null_markers)
+        sources = landing_sources(spark, args.landing)
+    else:
+        sources = csv_sources(spark, args.csv_a, args.csv_b, args.encoding, args.null_markers, args.multi_line)
+    return sources.with_date_formats(args.date_formats)
 
 
 def _star(spark: SparkSession, args: argparse.Namespace) -> Star:
@@ -195,12 +208,22 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _add_loading_commands(command: AddCommand) -> None:
-    for loading in (command(refresh, "warehouse"), command(load_new, "warehouse")):
+    catching_up = command(catch_up, "warehouse")
+    catching_up.add_argument("--snapshot", help="folder of the stacked later_ tables, in place of other sources")
+    catching_up.add_argument("--block-on-bad-rows", action="store_true", help="store nothing if a rule is broken")
+    for loading in (command(refresh, "warehouse"), command(load_new, "warehouse"), catching_up):
         loading.add_argument("--landing", help=_LOCATIONS["landing"])
         loading.add_argument("--csv-a", help="folder of system A's CSV exports")
         loading.add_argument("--csv-b", help="folder of system B's CSV exports")
         loading.add_argument("--encoding", default="UTF-8", help="encoding of the CSV exports")
         loading.add_argument("--null-markers", nargs="+", default=[], help="CSV texts that stand for no value")
+        loading.add_argument("--date-formats", nargs="+", default=[], help="more date layouts, such as MM/dd/yyyy")
+        loading.add_argument(
+            "--multi-line",
+            action=argparse.BooleanOptionalAction,
+            default=True,
+            help="whether quoted CSV fields may hold line breaks; if not, many tasks can share one file",
+        )
 
     arrivals = command(stream, "tables")
     arrivals.add_argument("name", choices=_STREAMS)
@@ -216,7 +239,8 @@ def _add_loading_commands(command: AddCommand) -> None:
 
 def _add_reading_commands(command: AddCommand) -> None:
     filters, processing, drilling = command(dashboard, "reports"), command(process, "cube"), command(drill)
-    for reading in (filters, processing, drilling):
+    request = command(ask)
+    for reading in (filters, processing, drilling, request):
         reading.add_argument("--warehouse", help=f"{_LOCATIONS['warehouse']}, unless a database is read")
         _with_database(reading, required=False)
 
@@ -227,7 +251,7 @@ def _add_reading_commands(command: AddCommand) -> None:
     drilling.add_argument("group", choices=_GROUPS)
     drilling.add_argument("--show", **attributes, help="what to add to each line")
 
-    request = command(ask, "cube")
+    request.add_argument("--cube", help=f"{_LOCATIONS['cube']}, in place of the warehouse")
     request.add_argument("--measures", nargs="+", required=True)
     request.add_argument("--by", **attributes)
     request.add_argument("--subtotals", choices=_SUBTOTALS)

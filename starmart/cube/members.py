@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.cube.model import SALES_LINE_ATTRIBUTES
 from starmart.functions.parsing import fill_default
 from starmart.operators.conform import union_all
 from starmart.operators.numbering import assign_surrogate_keys
@@ -44,7 +45,10 @@ class StarWithUnknowns:
 
     def view(self, fact: Fact) -> FactView:
         def complete(table: TableView) -> TableView:
-            return TableView(self, _without_null_keys(table.rows), table.date_column)
+            rows = table.rows
+            if FACT_SALES.key in table.columns:
+                rows = rows.withColumns({name: F.col(column) for name, column in SALES_LINE_ATTRIBUTES.items()})
+            return TableView(self, _without_null_keys(rows), table.date_column)
 
         return self._star.view(fact).each_table(complete)
 

@@ -14,12 +14,21 @@ from starmart.plans.attributes import DIMENSION_ATTRIBUTES
 from starmart.plans.measures import LINES, QUANTITY, REVENUE, Measure, Measures, lines_where
 from starmart.schema import FACT_PURCHASES, FACT_SALES, TAX_TOTAL, Fact
 
+# The sales line dimension and the columns behind it. Its keys are the line's own, so a null one stays null.
+SALES_LINE_ATTRIBUTES = {
+    "sales_key": "sales_key",
+    "line_customer_key": "customer_key",
+    "line_employee_key": "employee_key",
+    "line_product_key": "product_key",
+}
+
 
 @dataclass(frozen=True, eq=False)
 class MeasureGroup:
     """The additive measures of one fact.
 
-    `line_count`, `quantity` and `unit_value` name the measures that play these parts in every group.
+    `line_count`, `quantity` and `unit_value` name the measures that play these parts in every group. A group
+    whose lines are a dimension of their own has its `line_attributes`.
     """
 
     fact: Fact
@@ -27,6 +36,7 @@ class MeasureGroup:
     line_count: str
     quantity: str
     unit_value: str
+    line_attributes: tuple[str, ...] = ()
 
     @property
     def name(self) -> str:
@@ -44,7 +54,7 @@ class MeasureGroup:
     @property
     def attributes(self) -> set[str]:
         described = (name for dimension in self.fact.dimensions for name in DIMENSION_ATTRIBUTES[dimension])
-        return {*self.keys, *described, *CALENDAR_ATTRIBUTES}
+        return {*self.keys, *described, *CALENDAR_ATTRIBUTES, *self.line_attributes}
 
 
 @dataclass(frozen=True)
@@ -70,6 +80,7 @@ SALES = MeasureGroup(
     line_count="sales_lines",
     quantity="sold_quantity",
     unit_value="sum_unit_price",
+    line_attributes=tuple(SALES_LINE_ATTRIBUTES),
 )
 PURCHASES = MeasureGroup(
     FACT_PURCHASES,

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.concurrency import in_parallel
-from starmart.cube.calendar import DIM_DATE, HIERARCHY, dim_date, fact_days
+from starmart.cube.calendar import DIM_DATE, HIERARCHY, dim_date
 from starmart.cube.members import UNKNOWN_KEY, StarWithUnknowns
 from starmart.cube.model import MEASURE_GROUPS, MeasureGroup
 from starmart.cube.requests import CubeRequest, CubeRequestError, ProcessedCube
@@ -16,8 +16,9 @@ from starmart.errors import StarmartError
 from starmart.functions.aggregates import total
 from starmart.operators.conform import union_all
 from starmart.plans.views import Star
-from starmart.quality.constraints import constraint_violations
+from starmart.quality.constraints import audit, complaints
 from starmart.schema import DIMENSIONS, FACTS
+from starmart.session import small_table
 from starmart.sources.store import Snapshot, TableStore, Transaction
 from starmart.warehouse.tables import StoredStar
 
@@ -27,7 +28,7 @@ class CubeKeyError(StarmartError):
 
 
 def process_cube(star: Star, store: TableStore, aggregations: Sequence[Sequence[str]] = ()) -> DataFrame:
-    """Replace the stored cube by that of `star`, all at once, and return `leaf_cell_summary` of it.
+    """Replace the stored cube by that of `star`, all at once, and return its cells' totals per group and year.
 
     Leaf cells are nearly as many as the lines. Each of `aggregations` lists attributes by which totals are
     stored as well, for every measure group that has them, so that common requests read far fewer rows.
@@ -36,15 +37,19 @@ def process_cube(star: Star, store: TableStore, aggregations: Sequence[Sequence[
     check_keys(star)
     complete = StarWithUnknowns(star)
     cells = {group.name: leaf_cells(complete, group) for group in MEASURE_GROUPS}
-    lookups = {each.name: complete.dimension(each) for each in DIMENSIONS} | {DIM_DATE: dim_date(fact_days(star))}
+    tables = cells | {each.name: complete.dimension(each) for each in DIMENSIONS}
     with store.transaction() as transaction:
 
         def write(name: str) -> None:
-            transaction.replace(_stored_name(name), (cells | lookups)[name], "year" if name in cells else None)
+            transaction.replace(_stored_name(name), tables[name], "year" if name in cells else None)
 
-        in_parallel(store.spark, write, cells | lookups)
+        in_parallel(store.spark, write, tables)
+        summary = leaf_cell_summary(transaction)
+        years = small_table(store.spark, summary.collect(), summary.schema)
+        days = years.coalesce(1).select(F.explode(F.array("first_day", "last_day")))
+        transaction.replace(_stored_name(DIM_DATE), dim_date(days))
         in_parallel(store.spark, lambda design: _store_aggregation(transaction, *design), designs)
-    return leaf_cell_summary(transaction)
+    return years.drop("first_day", "last_day")
 
 
 def open_cube(store: TableStore) -> ProcessedCube:
@@ -54,10 +59,8 @@ def open_cube(store: TableStore) -> ProcessedCube:
 
 def check_keys(star: Star) -> None:
     tables = {each: star.dimension(each) for each in DIMENSIONS} | {fact: star.fact(fact) for fact in FACTS}
-    errors = constraint_violations(tables, keys_only=True).where("violations > 0").collect()
-    if errors:
-        listed = (f"{e.violations} rows break the {e.rule} {e.table_name}.{e.column_name}" for e in errors)
-        raise CubeKeyError(f"The cube was not processed: {'; '.join(listed)}.")
+    if errors := complaints(audit(tables, keys_only=True)):
+        raise CubeKeyError(f"The cube was not processed: {'; '.join(errors)}.")
 
 
 def leaf_cells(star: Star, group: MeasureGroup) -> DataFrame:
@@ -66,7 +69,7 @@ def leaf_cells(star: Star, group: MeasureGroup) -> DataFrame:
 
 
 def leaf_cell_summary(cube: Snapshot) -> DataFrame:
-    """Per measure group and year: the stored cells, those of the Unknown employee, and what they add up to."""
+    """Per measure group and year: the stored cells, those of the Unknown employee, their totals and days."""
     return union_all(
         cube.read(_stored_name(group.name))
         .groupBy(F.lit(group.name).alias("measure_group"), "year")
@@ -76,6 +79,8 @@ def leaf_cell_summary(cube: Snapshot) -> DataFrame:
             total(group.line_count, "bigint").alias("line_count"),
             total(group.quantity, "bigint").alias("quantity"),
             total(group.fact.amount).alias("amount"),
+            F.min(HIERARCHY["date"]).alias("first_day"),
+            F.max(HIERARCHY["date"]).alias("last_day"),
         )
         for group in MEASURE_GROUPS
     )

@@ -1,18 +1,20 @@
-"""Cube requests, straight from a folder of landing tables."""
+"""Cube requests, straight from a folder of landing tables.
+
+Those that need a stored warehouse use the one at `location`, and build only the tables that it lacks.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.cube import calendar, members
-from starmart.cube.model import MEASURE_GROUPS, PURCHASES, SALES
+from starmart.cube.model import MEASURE_GROUPS, PURCHASES, SALES, SALES_LINE_ATTRIBUTES
 from starmart.cube.processing import open_cube, process_cube
 from starmart.cube.requests import Cube, CubeRequest, drill_through, rollup_levels
 from starmart.operators.conform import union_all
 from starmart.plans.star import landed_star
 from starmart.schema import FACT_SALES
-from starmart.sources.store import open_store
-from starmart.warehouse.refresh import rebuild_tables
+from starmart.warehouse.refresh import SALES_STAR, warehouse_at
 from starmart.warehouse.tables import stored_star
 
 SAMPLE_REQUEST = CubeRequest(
@@ -30,8 +32,8 @@ _PURCHASE_TITLES = {"purchase_lines": "line_count", "purchased_quantity": "quant
 
 
 def cube_process(spark: SparkSession, landing: str, location: str | None = None) -> DataFrame:
-    """Store the warehouse, process the cube from it, and summarise the stored leaf cells."""
-    store = rebuild_tables(landed_star(spark, landing), open_store(spark, location))
+    """Process the cube from the stored warehouse, and summarise the stored leaf cells."""
+    store = warehouse_at(spark, landing, location)
     return process_cube(stored_star(store), store)
 
 
@@ -44,7 +46,7 @@ def cube_aggregated_request(
     spark: SparkSession, landing: str, location: str | None = None, request: CubeRequest = SAMPLE_REQUEST
 ) -> DataFrame:
     """Process the cube with quarterly totals per category and job title, and answer a request from what is stored."""
-    store = rebuild_tables(landed_star(spark, landing), open_store(spark, location))
+    store = warehouse_at(spark, landing, location)
     process_cube(stored_star(store), store, [SAMPLE_AGGREGATION])
     return open_cube(store).answer(request)
 
@@ -104,6 +106,15 @@ def cube_sales_line_members(spark: SparkSession, landing: str) -> DataFrame:
     return members.sales_line_members(landed_star(spark, landing).fact(FACT_SALES))
 
 
+def cube_sales_line_measures(spark: SparkSession, landing: str, location: str | None = None) -> DataFrame:
+    """All sales measures for each stored line under its own key, and for all lines together."""
+    cube = Cube(stored_star(warehouse_at(spark, landing, location, SALES_STAR)))
+    measures = [*SALES.measures, "freight_with_tax"]
+    lines = cube.answer(CubeRequest(measures, list(SALES_LINE_ATTRIBUTES))).selectExpr("'line' AS level", "*")
+    together = cube.answer(CubeRequest(measures)).selectExpr("'all' AS level", "*")
+    return union_all([lines, together]).withColumnsRenamed(_SALES_TITLES | SALES_LINE_ATTRIBUTES)
+
+
 def cube_drill_across(spark: SparkSession, landing: str) -> DataFrame:
     """Sales and purchases side by side per product, job title and year."""
     cells = _cube(spark, landing).drill_across(["product_key", "job_title", "year", "product_name"])

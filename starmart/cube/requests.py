@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starmart.cube.calendar import HIERARCHY, period_columns
 from starmart.cube.members import StarWithUnknowns
-from starmart.cube.model import CALCULATIONS, MEASURE_GROUPS, MeasureGroup
+from starmart.cube.model import CALCULATIONS, MEASURE_GROUPS, SALES_LINE_ATTRIBUTES, MeasureGroup
 from starmart.errors import StarmartError
 from starmart.functions.aggregates import exact_sum
 from starmart.operators.conform import union_all
@@ -68,7 +68,7 @@ class Cube:
         """
         wanted = _measures_by_group(request)
         by = list(request.by)
-        cells = union_all(self._totals(group, names, request) for group, names in wanted.items())
+        cells = union_all(self._filled_cells(group, names, request) for group, names in wanted.items())
         dtypes = dict(cells.dtypes)
         sums = [exact_sum(name, dtypes[name]).alias(name) for names in wanted.values() for name in names]
         if request.levels is not None:
@@ -76,7 +76,7 @@ class Cube:
             cells = cells.groupingSets(request.levels, *by).agg(mask, *sums)
             by.insert(0, "all_mask")
         elif len(wanted) > 1:
-            cells = cells.groupBy(*by).agg(*sums)
+            cells = cells.groupBy(*by or [F.lit(True)]).agg(*sums)
         return cells.select(*by, *map(_finished, request.measures))
 
     def group_measures(self, group: MeasureGroup, by: Sequence[str], where: Slices | None = None) -> DataFrame:
@@ -101,9 +101,21 @@ class Cube:
         periods = period_columns(*levels)
         return cells.withColumns(periods).select(*within, *periods, *measures)
 
+    def _filled_cells(self, group: MeasureGroup, names: Sequence[str], request: CubeRequest) -> DataFrame:
+        """Spark gives a grand total even of no lines, so that one is counted and checked."""
+        if request.by:
+            return self._totals(group, names, request)
+        counted = self._totals(group, list(dict.fromkeys([*names, group.line_count])), request)
+        return counted.where(F.col(group.line_count) > 0).select(*names)
+
     def _totals(self, group: MeasureGroup, names: Sequence[str], request: CubeRequest) -> DataFrame:
-        lines = _sliced(self.star.view(group.fact), request.where)
-        return lines.totals(request.by, {name: group.measures[name] for name in names})
+        lines = _sliced(self.star.view(group.fact), request.where, request.by)
+        measures = {name: group.measures[name] for name in names}
+        if group.fact.key not in request.by:
+            return lines.totals(request.by, measures)
+        # Every line is a cell of its own, so there is nothing to add up or shuffle.
+        worths = {name: F.coalesce(name, F.lit(0)).cast(measure.dtype) for name, measure in measures.items()}
+        return lines.contributions(request.by, measures).withColumns(worths)
 
 
 class ProcessedCube(Cube):
@@ -117,19 +129,21 @@ class ProcessedCube(Cube):
         self._cells = cells
 
     def _totals(self, group: MeasureGroup, names: Sequence[str], request: CubeRequest) -> DataFrame:
-        tables = (TableView(self.star, cells, HIERARCHY["date"]) for cells in self._cells[group])
-        table = next(table for table in tables if all(map(table.knows, [*request.by, *request.where])))
-        return _sliced(table, request.where).totals(request.by, measures_in(table.rows, names))
+        tables = [TableView(self.star, cells, HIERARCHY["date"]) for cells in self._cells[group]]
+        table = next((table for table in tables if all(map(table.knows, [*request.by, *request.where]))), tables[-1])
+        return _sliced(table, request.where, request.by).totals(request.by, measures_in(table.rows, names))
 
 
 def drill_through(star: Star, group: MeasureGroup, where: Slices, attributes: Sequence[str] = ()) -> DataFrame:
     """The fact lines behind a cell or slice, with further `attributes`. Stored lines come with their key."""
     _check_related(group, [*where, *attributes])
-    lines = _sliced(StarWithUnknowns(star).view(group.fact), where)
+    lines = _sliced(StarWithUnknowns(star).view(group.fact), where, attributes)
     return lines.select(*(name for name in group.fact.column_names if name in lines.columns), *attributes)
 
 
-def _sliced(view: FactView, where: Slices) -> FactView:
+def _sliced(view: FactView, where: Slices, shown: Sequence[str]) -> FactView:
+    if unnumbered := sorted(SALES_LINE_ATTRIBUTES.keys() & {*where, *shown} - view.columns):
+        raise CubeRequestError(f"Only the lines of a stored warehouse can be addressed by {', '.join(unnumbered)}.")
     for attribute, values in where.items():
         view = view.slice(attribute, values)
     return view

@@ -13,9 +13,9 @@ from starmart.functions.money import FREIGHT_TAX_THRESHOLD, is_high_freight
 from starmart.operators.conform import union_all
 from starmart.operators.numbering import assign_surrogate_keys
 from starmart.operators.ranking import number_few
-from starmart.plans.measures import add_up
+from starmart.plans.measures import add_up, sums
 from starmart.plans.views import FactView, TableView
-from starmart.scratch import checkpoint
+from starmart.scratch import checkpoint, stage
 from starmart.session import small_table
 
 View = TypeVar("View", bound=FactView)
@@ -70,21 +70,27 @@ class Selection:
         return filter_years(self._in_any_year, self.years)
 
     def prepare(self, by: Sequence[str], figures: Sequence[str]) -> TableView:
-        """Compute totals now and keep them, so that later `totals` which follow from them read no lines.
+        """Totals that are computed once and kept, so that later `totals` which follow from them read no lines.
 
         While the default years are still unknown they are read off these totals, which saves a pass.
         """
+        if prepared := self._prepared_for(by, figures):
+            return prepared
         condensed = self._candidates().condense(["year", *by], measures(*figures))
-        prepared = self._chosen_years_of(TableView(condensed.star, checkpoint(condensed.rows), "calendar_date"))
-        self._prepared.append(prepared)
-        return prepared
+        return self._keep(checkpoint(condensed.rows))
+
+    def prepare_each(self, attributes: Sequence[str], figures: Sequence[str]) -> None:
+        """`prepare` the totals by each of the attributes in turn, all from one pass over the lines."""
+        lines = self._candidates().contributions(["year", *attributes], measures(*figures))
+        grouped = lines.groupingSets([["year", name] for name in attributes], "year", *attributes)
+        grain = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in attributes)).alias("grain")
+        totals = stage(grouped.agg(*sums(measures(*figures)), grain), partition_by="grain")
+        for name in attributes:
+            self._keep(totals.where(F.col("grain") == name).select("year", name, *figures))
 
     def totals(self, by: Sequence[str], figures: Sequence[str]) -> DataFrame:
         """The named measures of the selected lines, per combination of the attributes `by`."""
-        for prepared in self._prepared:
-            if all(map(prepared.knows, by)) and prepared.columns.issuperset(figures):
-                return prepared.roll_up(by, figures)
-        if self._years is None:
+        if self._years is None or self._prepared_for(by, figures):
             return self.prepare(by, figures).roll_up(by, figures)
         return self.lines.totals(by, measures(*figures))
 
@@ -93,6 +99,15 @@ class Selection:
         per_year = self._candidates().condense_each(groupings.values(), ["year"], measures(*figures))
         return add_up(self._chosen_years_of(per_year).by_each(groupings, figures), ["grouping", "member"], figures)
 
+    def _prepared_for(self, by: Sequence[str], figures: Sequence[str]) -> TableView | None:
+        sufficient = (each for each in self._prepared if all(map(each.knows, by)) and each.columns.issuperset(figures))
+        return next(sufficient, None)
+
+    def _keep(self, totals: DataFrame) -> TableView:
+        prepared = self._chosen_years_of(TableView(self._in_any_year.star, totals, "calendar_date"))
+        self._prepared.append(prepared)
+        return prepared
+
     def _candidates(self) -> FactView:
         """The selected lines, but of all years while the default ones are unknown."""
         return filter_years(self._in_any_year, self._years or ())

@@ -11,11 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.dashboard import delivery, filters, freight, kpis, revenue
 from starmart.dashboard.filters import ALL_CATEGORIES, Selection
-from starmart.dashboard.refresh import Dashboard
+from starmart.dashboard.refresh import dashboard_at
 from starmart.plans.star import landed_sales, landed_star
 from starmart.schema import FACT_PURCHASES, FACT_SALES
-from starmart.sources.store import open_store
-from starmart.warehouse.refresh import SALES_STAR, rebuild_tables
+from starmart.warehouse.refresh import SALES_STAR, warehouse_at
 
 SAMPLE_CHOICES = {
     "none": ((), ALL_CATEGORIES),
@@ -30,10 +29,15 @@ def dashboard_refresh(
     location: str | None = None,
     years: Sequence[int] | None = None,
     category: str = ALL_CATEGORIES,
+    reload: bool = False,
 ) -> DataFrame:
-    """Store the sales star and all fourteen reports on it; return each report's size and control total."""
-    store = rebuild_tables(landed_star(spark, landing), open_store(spark, location), SALES_STAR)
-    return Dashboard.over(warehouse=store, reports=store).refresh(years, category)
+    """Store all fourteen reports on the warehouse; return each report's size and control total.
+
+    The landing tables are read only if `location` has no sales star yet. The view of it is kept for 300 seconds,
+    unless `reload` asks for a new one.
+    """
+    store = warehouse_at(spark, landing, location, SALES_STAR)
+    return dashboard_at(spark, store.location).refresh(years, category, reload)
 
 
 def filter_options(spark: SparkSession, landing: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Each package keeps these statements in its `sql` folder. They are written for reading and not for scale, and
 the tests hold the Spark jobs against them. A statement may select from any other by its file name, and may
-read a raw text column with `read_number`, `read_id`, `read_count` or `read_moment`.
+read a raw text column with `read_number`, `read_id`, `read_count` or `read_moment`. `later(name)` is the named
+statement over the later snapshot.
 """
 
 from __future__ import annotations
@@ -51,9 +52,17 @@ def self_contained(statement: str) -> str:
         pending += inputs
     steps = [f"{name} AS (\n{_statements()[name]})" for name in order.static_order()]
     whole = ",\n".join([*steps, f"result AS (\n{statement}\n)"])
+    whole = re.sub(r"\blater\((\w+)\)", lambda call: _over_later_snapshot(call[1]), whole)
     expanded = re.sub(r"\bread_(\w+)\(([\w.]+)\)", lambda call: _READERS[call[1]].format(call[2]), whole)
     return f"WITH {expanded}\nSELECT * FROM result"
 
 
+def _over_later_snapshot(name: str) -> str:
+    """Each `snapshot_<table>` statement stands in for the landing table of that name."""
+    stand_ins = (each for each in _statements() if each.startswith("snapshot_"))
+    tables = ",\n".join(f"{each.removeprefix('snapshot_')} AS (\n{_statements()[each]})" for each in stand_ins)
+    return f"(WITH {tables}\nSELECT * FROM ({sql_definition(name)}))"
+
+
 def _selected_from(statement: str) -> list[str]:
     return sorted(set(re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", statement, re.IGNORECASE)) & _statements().keys())

@@ -15,9 +15,10 @@ from starmart.operators.ranking import first_per_key
 from starmart.plans.dimensions import lookup_category, members_of_b
 from starmart.quality.constraints import row_rules
 from starmart.schema import DIM_PRODUCT
-from starmart.scratch import checkpoint
+from starmart.scratch import cached, checkpoint
 from starmart.sources.exports import Sources
 from starmart.sources.layouts import A_PRODUCTS, B_PRODUCTS
+from starmart.sources.ranges import RangedTable
 from starmart.sources.store import TableStore, Transaction
 
 PRODUCT_KEY = ("source_system", "source_id")
@@ -131,10 +132,20 @@ def start_product_master(transaction: Transaction, sources: Sources) -> None:
         return
     from_b = members_of_b(sources, DIM_PRODUCT, DIM_PRODUCT.column_names)
     unversioned = ("CAST(NULL AS timestamp_ntz) exported_at", "bigint(NULL) file_id", "int(NULL) record_no")
-    transaction.replace(PRODUCT_MASTER, _keyed_by_source({"A": sources.read(A_PRODUCTS), "B": from_b}, *unversioned))
+    listed = _keyed_by_source({"A": sources.read(A_PRODUCTS), "B": from_b}, *unversioned)
+    RangedTable.like(listed, transaction, PRODUCT_MASTER, "source_id").lay_out(listed)
 
 
 def merge_into_master(transaction: Transaction, records: DataFrame) -> None:
-    """Keep each product's newest record. The master stores versions, so a late file overwrites nothing newer."""
-    candidates = transaction.read(PRODUCT_MASTER).unionByName(records)
-    transaction.replace(PRODUCT_MASTER, first_per_key(candidates, PRODUCT_KEY, newest_first()))
+    """Keep each product's newest record. The master stores versions, so a late file overwrites nothing newer.
+
+    Only the records' products are ranked, and only their ranges of ids are rewritten.
+    """
+    with cached(first_per_key(records, PRODUCT_KEY, newest_first())) as changes:
+
+        def merged(stored: DataFrame) -> DataFrame:
+            contested = stored.join(changes, list(PRODUCT_KEY), "left_semi").unionByName(changes)
+            unaffected = stored.join(changes, list(PRODUCT_KEY), "left_anti")
+            return unaffected.unionByName(first_per_key(contested, PRODUCT_KEY, newest_first()))
+
+        RangedTable(transaction, PRODUCT_MASTER, "source_id").change(changes, merged)

@@ -11,12 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.deliveries import customers, extract, orders, products
 from starmart.operators.skew import spread
-from starmart.plans.star import landed_star
 from starmart.schema import DIM_CUSTOMER
 from starmart.sources.landing import landing_sources, read_landing_table
 from starmart.sources.layouts import A_PRODUCTS
 from starmart.sources.store import open_store
-from starmart.warehouse.refresh import rebuild_tables
+from starmart.warehouse.refresh import warehouse_at
 
 log = logging.getLogger(__name__)
 
@@ -65,9 +64,7 @@ def product_price_history(spark: SparkSession, landing: str, location: str | Non
 
 def customer_dimension_upsert(spark: SparkSession, landing: str, location: str | None = None) -> DataFrame:
     """Store the customer dimension unless it is there, merge B's later files into it, and return it."""
-    store = open_store(spark, location)
-    if not store.snapshot().has(DIM_CUSTOMER.name):
-        rebuild_tables(landed_star(spark, landing), store, [DIM_CUSTOMER])
+    store = warehouse_at(spark, landing, location, [DIM_CUSTOMER])
     return customers.merge_customer_files(_files(spark, landing), store)
 
 

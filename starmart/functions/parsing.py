@@ -54,12 +54,13 @@ def lenient_integer(text: str, dtype: str = "bigint") -> Column:
 
 
 def lenient_timestamp(text: str, formats: Sequence[str] = ()) -> Column:
-    """Read `yyyy-MM-dd` or `yyyy-MM-dd HH:mm:ss` in the years 1753 to 9999, or else one of `formats`."""
+    """Read `yyyy-MM-dd`, `yyyy-MM-dd HH:mm:ss` or else one of `formats`, in the years 1753 to 9999."""
     moment = F.expr(f"if({text} RLIKE r'{MOMENT}', try_cast({text} AS timestamp_ntz), NULL)")
     for layout in map(F.lit, formats):
         trimmed = F.expr(f"trim({text})")
         fits = F.try_to_timestamp(trimmed, layout).isNotNull()
-        moment = F.coalesce(moment, F.when(fits, F.to_timestamp_ntz(trimmed, layout)))
+        declared = F.when(fits, F.to_timestamp_ntz(trimmed, layout))
+        moment = F.coalesce(moment, F.when(F.year(declared).between(1753, 9999), declared))
     return moment
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import chain
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.errors import StarmartError
-from starmart.operators.salting import Shares, salt
+from starmart.operators.hot_keys import Shares, join_in_shares
 
 REQUIRED = object()
 MAX_INLINED_CODES = 100
@@ -51,6 +51,10 @@ class Field:
     def landed_name(self) -> str:
         return self.landed or self.name
 
+    def found_in(self, columns: Collection[str]) -> str | None:
+        """The first of the field's spellings that is among `columns`."""
+        return next((name for name in (*self.headers, self.landed_name) if name in columns), None)
+
     def default_value(self) -> Column:
         return F.lit(self.default).cast(self.reading.dtype)
 
@@ -73,7 +77,7 @@ def resolve_column(dtypes: Mapping[str, str], field: Field) -> Column:
 
     The choice is between columns, not values: a null in the chosen column does not fall through.
     """
-    found = next((name for name in (*field.headers, field.landed_name) if name in dtypes), None)
+    found = field.found_in(dtypes)
     if found is None:
         if field.required:
             raise MissingColumnError(f"None of the columns {field.headers} is among {list(dtypes)}")
@@ -111,15 +115,15 @@ def join_lines_to_headers(
     headers: DataFrame,
     key: str,
     header_key: str | None = None,
-    hot: tuple[Shares, Shares] = ({}, {}),
+    hot: tuple[Shares, Shares] = (None, None),
 ) -> DataFrame:
     """Each line with its order's header. Lines without a header go, and a repeated header repeats its lines.
 
     Other columns that both sides have get the suffixes `_detail` and `_order`.
 
     Both sides grow with sales and compress so well that Spark's estimate would have it broadcast one of
-    them. They are merged instead, which spills to disk and lets Spark split a hot order on either side.
-    The keys that are known to be `hot`, among the lines and among the headers, are shared out beforehand.
+    them. They are merged instead, which spills to disk. `hot` has the shares of the orders with very many rows,
+    among the lines and among the headers.
     """
     if header_key:
         headers = headers.withColumnRenamed(header_key, key)
@@ -127,9 +131,7 @@ def join_lines_to_headers(
     if clashing:
         lines = lines.withColumnsRenamed({name: f"{name}_detail" for name in clashing})
         headers = headers.withColumnsRenamed({name: f"{name}_order" for name in clashing})
-    lines, headers, keys = salt(lines, headers, [key], hot[0])
-    headers, lines, keys = salt(headers, lines, keys, hot[1])
-    return lines.join(headers.hint("merge"), keys).drop(*keys[1:])
+    return join_in_shares(lines, headers, key, hot)
 
 
 def lookup_label(frame: DataFrame, labels: DataFrame, code: str) -> DataFrame:

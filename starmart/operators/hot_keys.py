@@ -8,30 +8,45 @@ once per share. A slot holds only a sliver of the other side's keys, so that sid
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.session import broadcast_limit, shuffle_partitions
 
 SLOTS_PER_PARTITION = 16
 MAX_SLOTS = 1 << 16
-MIN_SHARE_ROWS = 100
-
-
-def share_counts(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """Into how many shares each key's rows should be dealt, or None if no key fills half of a partition."""
-    partitions = shuffle_partitions(rows.sparkSession)
-    slots = min(SLOTS_PER_PARTITION * partitions, MAX_SLOTS)
-    slot = F.pmod(F.xxhash64(*keys), F.lit(slots)).cast("int")
-    sizes = dict(rows.groupBy(slot).count().collect())
-    total = sum(sizes.values())
-    share_rows = max(total / (2 * partitions), 4 * total / slots, MIN_SHARE_ROWS)
-    if all(size <= share_rows for size in sizes.values()):
+# Shares are hashed to partitions, so they must be a good deal smaller than those to fill them evenly.
+SHARES_PER_CROWD = 4
+# A key with no more rows than this is never hot. Counting copies costs a scan, so there it takes more.
+MIN_CROWD = 100
+MIN_COUNTED_CROWD = 10_000
+COPIES_AT_A_TIME = 100_000
+
+# Into how many shares the rows of each key are dealt; None if no key is hot.
+Shares = Column | None
+
+
+def slot_of(spark: SparkSession, keys: Sequence[Column | str]) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(_slots(spark))).cast("int")
+
+
+def shares_for(spark: SparkSession, keys: Sequence[str], slot_rows: Mapping[int, int], min_crowd: int) -> Shares:
+    """The shares that follow from the rows per `slot_of` the keys. A slot is crowded if it fills half a partition."""
+    total, slots = sum(slot_rows.values()), _slots(spark)
+    crowd = max(total / (2 * shuffle_partitions(spark)), 4 * total / slots, min_crowd)
+    shares = {slot: ceil(SHARES_PER_CROWD * rows / crowd) for slot, rows in slot_rows.items() if rows > crowd}
+    if not shares:
         return None
-    return F.get(constant_array([ceil(sizes.get(index, 1) / share_rows) for index in range(slots)], "int"), slot)
+    return F.get(constant_array([shares.get(slot, 1) for slot in range(slots)], "int"), slot_of(spark, keys))
+
+
+def share_counts(rows: DataFrame, keys: Sequence[str], min_crowd: int = MIN_CROWD) -> Shares:
+    """Count the rows, and give the shares for their keys."""
+    spark = rows.sparkSession
+    return shares_for(spark, keys, dict(rows.groupBy(slot_of(spark, keys)).count().collect()), min_crowd)
 
 
 def spread_join(
@@ -53,8 +68,38 @@ def spread_join(
         return rows.join(table, list(keys), how)
     share = unused_name("_share", rows, table)
     dealt = rows.withColumn(share, F.pmod(F.xxhash64(spread_by), shares).cast("int"))
-    repeated = table.withColumn(share, F.explode(F.sequence(F.lit(0), shares - 1)))
-    return dealt.join(repeated, [*keys, share], how).drop(share)
+    return dealt.join(_in_every_share(table, shares, share), [*keys, share], how).drop(share)
+
+
+def join_in_shares(
+    left: DataFrame, right: DataFrame, key: str, shares: tuple[Shares, Shares], how: str = "inner"
+) -> DataFrame:
+    """Merge two tables, of which either may have hot keys and any number of exact copies of a row.
+
+    Nothing tells copies apart, so those of a hot key are counted. The count is divided among the key's shares,
+    and each task makes its copies again after the join. A left join may have shares only on the left.
+    """
+    sides = [left, right]
+    crowded = {side: each for side, each in enumerate(shares) if each is not None}
+    keys = [key, *(f"_share{side}" for side in crowded)]
+    for side, each in crowded.items():
+        sides[side] = _dealt_by_count(sides[side], each, f"_share{side}", f"_copies{side}")
+    for side, each in crowded.items():
+        sides[1 - side] = _in_every_share(sides[1 - side], each, f"_share{side}")
+    if crowded:
+        # Counted copies take hardly any bytes, so Spark would merge their partitions again unless told how many.
+        sides = [rows.repartition(shuffle_partitions(left.sparkSession), *keys) for rows in sides]
+    joined = sides[0].join(sides[1].hint("merge"), keys, how)
+    for side in crowded:
+        joined = _repeated(_in_runs(joined.drop(f"_share{side}"), f"_copies{side}"), f"_copies{side}")
+    return joined
+
+
+def repeat_rows(frame: DataFrame, copies: str) -> DataFrame:
+    """Each row as often as its column `copies` says, without that column. Many tasks share a flood of copies."""
+    few = frame.where(F.col(copies).between(1, COPIES_AT_A_TIME))
+    floods = _in_runs(frame.where(F.col(copies) > COPIES_AT_A_TIME), copies)
+    return _repeated(few.union(floods.repartition(shuffle_partitions(frame.sparkSession), *frame.columns)), copies)
 
 
 def constant_array(numbers: Sequence[int], dtype: str) -> Column:
@@ -73,3 +118,35 @@ def unused_name(name: str, *frames: DataFrame) -> str:
 def _is_broadcast(table: DataFrame) -> bool:
     estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return int(str(estimate)) <= broadcast_limit(table.sparkSession)
+
+
+def _slots(spark: SparkSession) -> int:
+    return min(SLOTS_PER_PARTITION * shuffle_partitions(spark), MAX_SLOTS)
+
+
+def _in_every_share(table: DataFrame, shares: Column, share: str) -> DataFrame:
+    return table.withColumn(share, F.explode(F.sequence(F.lit(0), shares - 1)))
+
+
+def _dealt_by_count(rows: DataFrame, shares: Column, share: str, copies: str) -> DataFrame:
+    """Add each row's `share`, and the number of `copies` that it stands for there."""
+    calm = rows.where(shares == 1).withColumns({share: F.lit(0), copies: F.lit(1).cast("bigint")})
+    counted = rows.where(shares > 1).groupBy(*rows.columns).agg(F.count("*").alias(copies))
+    parts, part = F.least(copies, shares), F.col(share)
+    divided = counted.withColumn(share, F.explode(F.sequence(F.lit(0), parts - 1))).withColumns(
+        {
+            share: ((F.pmod(F.xxhash64(*rows.columns), shares) + part) % shares).cast("int"),
+            copies: F.call_function("div", F.col(copies) + part, parts),
+        }
+    )
+    return calm.unionByName(divided)
+
+
+def _in_runs(frame: DataFrame, copies: str) -> DataFrame:
+    left_to_make = F.explode(F.sequence(F.col(copies), F.lit(1), F.lit(-COPIES_AT_A_TIME)))
+    return frame.withColumn(copies, left_to_make)
+
+
+def _repeated(runs: DataFrame, copies: str) -> DataFrame:
+    run = F.array_repeat(F.lit(True), F.least(copies, F.lit(COPIES_AT_A_TIME)).cast("int"))
+    return runs.withColumn(copies, F.explode(run)).drop(copies)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,8 +29,15 @@ def drop_orphans(fact: DataFrame, foreign_key: str, members: KeySet, keep_null:
 
 
 def placeholder_members(
-    orphaned: DataFrame, foreign_key: str, primary_key: str, template: Callable[[Column], Mapping[str, Column]]
+    orphaned: DataFrame,
+    foreign_key: str,
+    primary_key: str,
+    template: Callable[[Column], Mapping[str, Column]],
+    aggregates: Sequence[Column] = (),
 ) -> DataFrame:
-    """One new member per distinct key of the `orphaned` rows. `template` gives its other columns from the key."""
+    """One new member per distinct key of the `orphaned` rows.
+
+    `template` gives its other columns from the key, and `aggregates` add any that come from the rows.
+    """
     values = (value.alias(name) for name, value in template(F.col(primary_key)).items())
-    return orphaned.selectExpr(f"{foreign_key} AS {primary_key}").distinct().select(primary_key, *values)
+    return orphaned.withColumnRenamed(foreign_key, primary_key).groupBy(primary_key).agg(*values, *aggregates)

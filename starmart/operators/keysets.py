@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import TypeVar
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.conform import union_all
 from starmart.operators.skew import splittable
+from starmart.scratch import stage
 from starmart.session import broadcast_limit
 
 Name = TypeVar("Name")
@@ -24,31 +26,38 @@ MAX_PLAIN_KEYS = 200_000
 
 @dataclass(frozen=True)
 class KeyRange:
-    """How many non-null keys a table has, and their extremes."""
+    """How many non-null keys a table has, their extremes, and the most words that a bitmap of them can need."""
 
     count: int = 0
     lowest: int | None = None
     highest: int | None = None
+    max_words: int = 0
 
     @property
     def is_small(self) -> bool:
         return self.count <= MAX_PLAIN_KEYS
 
-    @property
-    def max_words(self) -> int:
-        """The most words that a bitmap of the keys can need."""
-        return min(self.count, (self.highest - self.lowest) // KEYS_PER_WORD + 2) if self.count else 0
-
 
 def key_ranges(tables: Mapping[Name, DataFrame]) -> dict[Name, KeyRange]:
-    """The range of each table's first column, all from one job."""
+    """The range of each table's first column, all from one job.
+
+    Keys are measured by their leading byte, so that two dense runs which lie far apart still count as dense.
+    """
     keys = union_all(
-        table.selectExpr(f"{place} AS place", f"{table.columns[0]} AS key")
+        table.selectExpr(f"{place} AS place", f"bigint({table.columns[0]}) AS key")
         for place, table in enumerate(tables.values())
     )
-    measured = keys.groupBy("place").agg(F.expr("struct(count(key), min(key), max(key))"))
-    found = dict(measured.collect())
-    return {name: KeyRange(*found.get(place, ())) for place, name in enumerate(tables)}
+    runs = keys.groupBy("place", F.shiftright("key", 56)).agg(F.count("key"), F.min("key"), F.max("key")).collect()
+
+    def combined(place: int) -> KeyRange:
+        own = [(count, lowest, highest) for owner, _, count, lowest, highest in runs if owner == place and count]
+        if not own:
+            return KeyRange()
+        counts, lowests, highests = zip(*own)
+        words = sum(min(count, (highest - lowest) // KEYS_PER_WORD + 2) for count, lowest, highest in own)
+        return KeyRange(sum(counts), min(lowests), max(highests), words)
+
+    return {name: combined(place) for place, name in enumerate(tables)}
 
 
 def key_range(table: DataFrame) -> KeyRange:
@@ -63,10 +72,15 @@ class KeySet:
     """
 
     def __init__(self, keys: DataFrame, broadcast: bool = False) -> None:
-        entries = self._entries_for(keys.selectExpr(f"{keys.columns[0]} AS _entry"))
-        self._entries = F.broadcast(entries) if broadcast else entries
+        self._plain_entries = self._entries_for(keys.selectExpr(f"{keys.columns[0]} AS _entry"))
         self.is_broadcast = broadcast
 
+    def staged(self) -> KeySet:
+        """The same set, worked out now and kept in the shared folder, for use in many jobs."""
+        kept = copy.copy(self)
+        kept._plain_entries = stage(self._plain_entries)
+        return kept
+
     def keep(self, rows: DataFrame, key: str) -> DataFrame:
         """The rows whose `key` is in the set."""
         return rows.join(self._entries, self._entry_holds(key), "left_semi")
@@ -79,7 +93,11 @@ class KeySet:
         """Add a boolean column `name`: whether the row's `key` is in the set. It is null for a null key."""
         found = F.expr(f"if({key} IS NULL, NULL, _entry IS NOT NULL)")
         matched = rows.join(self._unique_entries(), self._entry_holds(key), "left")
-        return matched.withColumn(name, found).drop(*self._entries.columns)
+        return matched.withColumn(name, found).drop(*self._plain_entries.columns)
+
+    @property
+    def _entries(self) -> DataFrame:
+        return F.broadcast(self._plain_entries) if self.is_broadcast else self._plain_entries
 
     def _entries_for(self, keys: DataFrame) -> DataFrame:
         return keys
@@ -111,12 +129,12 @@ class PackedKeySet(KeySet):
 
 def key_sets(tables: Mapping[Name, DataFrame]) -> dict[Name, KeySet]:
     """The set of each table's first column, in the form that suits its size. One job measures them all."""
-    return {name: _suited_to(measured, tables[name]) for name, measured in key_ranges(tables).items()}
+    return {name: suited_to(measured, tables[name]) for name, measured in key_ranges(tables).items()}
 
 
 def key_set(keys: DataFrame) -> KeySet:
     """The set of the first column of `keys`, in the form that suits its size."""
-    return _suited_to(key_range(keys), keys)
+    return suited_to(key_range(keys), keys)
 
 
 def narrow_for_join(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
@@ -127,11 +145,12 @@ def narrow_for_join(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     """
     measured = key_range(wanted)
     in_range = rows.where(F.col(key).between(measured.lowest, measured.highest))
-    keys = _suited_to(measured, wanted)
+    keys = suited_to(measured, wanted)
     return keys.keep(in_range, key) if keys.is_broadcast else in_range
 
 
-def _suited_to(measured: KeyRange, keys: DataFrame) -> KeySet:
+def suited_to(measured: KeyRange, keys: DataFrame) -> KeySet:
+    """The set of the first column of `keys`, in the form that suits their `measured` range."""
     most_entries = broadcast_limit(keys.sparkSession) // BYTES_PER_ENTRY
     if measured.is_small and measured.count <= most_entries:
         return KeySet(keys, broadcast=True)

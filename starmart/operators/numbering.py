@@ -1,22 +1,26 @@
 """Row numbers and running totals over a whole table, without passing it through one task.
 
-The rows are checkpointed first, which fixes their partitions even if executors are lost. Each partition
-then counts on from the total of those before it. Only one number per partition is ever collected.
+The rows are written to the shared folder first, each with its place, which fixes their partitions even if
+executors are lost. Each partition then counts on from the total of those before it. Only one number per
+partition is ever collected.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.operators.hot_keys import constant_array
 from starmart.operators.ranking import Ordering
-from starmart.scratch import checkpoint
+from starmart.scratch import checkpoint, stage
 
-# `monotonically_increasing_id` keeps a row's position within its partition in the low 33 bits.
-_POSITION_MASK = (1 << 33) - 1
+# A place is a `monotonically_increasing_id`: the partition, and in the low 33 bits the position within it.
+PLACE = "_place"
+PARTITION = f"int(shiftright({PLACE}, 33))"
+_POSITION = f"{PLACE} & {(1 << 33) - 1}"
 
 
 def assign_surrogate_keys(frame: DataFrame, name: str, order_by: Ordering = (), after: int = 0) -> DataFrame:
@@ -24,31 +28,40 @@ def assign_surrogate_keys(frame: DataFrame, name: str, order_by: Ordering = (),
 
     Without `order_by` nothing is shuffled and it is open which row gets which number.
     """
-    settled = checkpoint(sort_evenly(frame, order_by) if order_by else frame)
-    sizes = _by_partition(settled).count().collect()
-    return settled.select((_row_number(sizes) + after).alias(name), "*")
+    placed = with_places(frame, order_by)
+    return numbered(placed, name, dict(placed.groupBy(F.expr(PARTITION)).count().collect()), after)
+
+
+def with_places(frame: DataFrame, order_by: Ordering = ()) -> DataFrame:
+    """The first half of `assign_surrogate_keys`: compute the rows once, each with its `PLACE`.
+
+    Parquet is smaller and can be read by column, but only a checkpoint hands sorted rows back in their order.
+    """
+    if order_by:
+        return checkpoint(sort_evenly(frame, order_by)).withColumn(PLACE, F.monotonically_increasing_id())
+    return stage(frame.withColumn(PLACE, F.monotonically_increasing_id()))
+
+
+def numbered(placed: DataFrame, name: str, partition_rows: Mapping[int, int], after: int = 0) -> DataFrame:
+    """The second half, for callers that have counted the rows of each `PARTITION` in a pass of their own."""
+    return placed.select((_row_number(partition_rows) + after).alias(name), "*").drop(PLACE)
 
 
 def with_running_total(frame: DataFrame, value: str, order_by: Ordering) -> DataFrame:
     """Add each row's `rank` from 1, the `running_total` of `value` through it, and the `grand_total`."""
-    settled = checkpoint(sort_evenly(frame, order_by))
+    placed = with_places(frame, order_by)
     dtype = dict(frame.dtypes)[value]
     amount = F.coalesce(value, F.lit(0))
-    sums = _by_partition(settled).agg(F.count("*").alias("count"), F.sum(amount).alias("sum")).collect()
-    placed = settled.withColumns(
-        {
-            "_partition": F.spark_partition_id(),
-            "_opening": _sum_of_earlier_partitions(sums, "sum", dtype),
-            "rank": _row_number(sums),
-        }
-    )
-    so_far = Window.partitionBy("_partition").orderBy("rank").rowsBetween(Window.unboundedPreceding, 0)
+    partitions = placed.groupBy(F.expr(PARTITION)).agg(F.count("*"), F.sum(amount)).collect()
+    counts, sums = ({row[0]: row[figure] for row in partitions} for figure in (1, 2))
+    so_far = Window.partitionBy(F.expr(PARTITION)).orderBy(PLACE).rowsBetween(Window.unboundedPreceding, 0)
     return placed.withColumns(
         {
-            "running_total": (F.col("_opening") + F.sum(amount).over(so_far)).cast(dtype),
-            "grand_total": F.lit(sum(row["sum"] for row in sums)).cast(dtype),
+            "rank": _row_number(counts),
+            "running_total": (_sum_of_earlier_partitions(sums, dtype) + F.sum(amount).over(so_far)).cast(dtype),
+            "grand_total": F.lit(sum(sums.values())).cast(dtype),
         }
-    ).drop("_partition", "_opening")
+    ).drop(PLACE)
 
 
 def sort_evenly(frame: DataFrame, order_by: Ordering) -> DataFrame:
@@ -56,17 +69,10 @@ def sort_evenly(frame: DataFrame, order_by: Ordering) -> DataFrame:
     return frame.withColumn("_origin", F.spark_partition_id()).orderBy(*order_by, "_origin").drop("_origin")
 
 
-def _by_partition(frame: DataFrame):
-    return frame.select(F.spark_partition_id().alias("_partition"), "*").groupBy("_partition")
-
-
-def _row_number(sizes: Sequence[Row]) -> Column:
-    position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
-    return _sum_of_earlier_partitions(sizes, "count", "bigint") + position + 1
+def _row_number(partition_rows: Mapping[int, int]) -> Column:
+    return _sum_of_earlier_partitions(partition_rows, "bigint") + F.expr(_POSITION) + 1
 
 
-def _sum_of_earlier_partitions(partitions: Sequence[Row], figure: str, dtype: str) -> Column:
-    figures = {row["_partition"]: row[figure] for row in partitions}
+def _sum_of_earlier_partitions(figures: Mapping[int, int], dtype: str) -> Column:
     openings = accumulate((figures.get(index, 0) for index in range(max(figures, default=0))), initial=0)
-    as_array = F.split(F.lit(",".join(map(str, openings))), ",").cast(f"array<{dtype}>")
-    return F.get(as_array, F.spark_partition_id())
+    return F.get(constant_array(list(openings), dtype), F.expr(PARTITION))

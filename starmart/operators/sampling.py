@@ -1,4 +1,4 @@
-"""A sample that depends only on the rows and the seed, not on their order or partitioning."""
+"""Samples that depend only on their input and a seed, not on the cluster, its partitions or a retried task."""
 
 from __future__ import annotations
 
@@ -9,6 +9,15 @@ COPIES_PER_TASK = 100_000
 _HASH_RANGE = 1 << 30
 
 
+def sample_at_scan(scan: DataFrame, key: str, fraction: float, seed: int) -> DataFrame:
+    """Give every row that comes straight from Parquet files its own chance of `fraction`, without a shuffle.
+
+    A row is drawn by a hash of its `key` and its position in its file, which tells copies apart.
+    """
+    position = scan.metadataColumn("_metadata")["row_index"]
+    return scan.where(F.pmod(F.xxhash64(F.lit(seed), key, position), _HASH_RANGE) < fraction * _HASH_RANGE)
+
+
 def repeatable_sample(
     frame: DataFrame, fraction: float, seed: int, copies_per_task: int = COPIES_PER_TASK
 ) -> DataFrame:

@@ -2,12 +2,15 @@
 
 The systems number their rows independently, so B's ids are moved clear of A's. Members are never matched
 across the systems: a firm that both know stays two members.
+
+A stored warehouse keeps the offsets of its first load. Should A's ids grow up to one of them, those ids become
+keys far above B's instead. Every key thus follows from its system and id, and no load needs to look it up.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -21,7 +24,10 @@ from starmart.sources import layouts
 from starmart.sources.exports import Sources
 
 KEY_GAP = 1000
+OVERFLOW = 10**18
 UNKNOWN = "Unknown"
+# The columns that say who a member is, whatever its key.
+ORIGIN = ["source_system", "source_id"]
 
 MEMBER_EXPORTS = {
     DIM_PRODUCT: (layouts.A_PRODUCTS, layouts.B_PRODUCTS),
@@ -33,41 +39,66 @@ MEMBER_EXPORTS = {
 
 @dataclass(frozen=True)
 class MemberKeys:
-    """Per dimension, the offset that is added to B's ids and the set `of` the keys that have a member."""
+    """Per dimension, the offset that is added to B's ids and the set `of` the keys that have a member.
+
+    In the `outgrown` dimensions A's ids have reached the offset.
+    """
 
     offsets: Mapping[Dimension, int]
     of: Callable[[Dimension], KeySet]
+    outgrown: Collection[Dimension] = ()
 
+    def staged(self) -> MemberKeys:
+        """The same keys for use in many jobs. Each set is worked out once, when it is first needed."""
+        return replace(self, of=cache(lambda dimension: self.of(dimension).staged()))
 
-def listed_keys(sources: Sources, gap: int = KEY_GAP) -> MemberKeys:
-    """The keys of the members that `sources` list. An offset is A's largest id plus `gap`, or 0 if A has none.
+    def with_set(self, changed: Dimension, keys: KeySet) -> MemberKeys:
+        return replace(self, of=lambda dimension: keys if dimension is changed else self.of(dimension))
+
+
+def listed_keys(sources: Sources, kept_offsets: Mapping[Dimension, int] | None = None) -> MemberKeys:
+    """The keys of the members that `sources` list. A new offset is A's largest id plus a gap, or 0 if A has none.
 
     A's ids are measured once, so that later plans hold constants instead of joins to a maximum.
     """
     ids_of_a = {each: sources.read(MEMBER_EXPORTS[each][0], each.key) for each in DIMENSIONS}
     ranges = key_ranges(ids_of_a)
-    offsets = {each: ids.highest + gap if ids.count else 0 for each, ids in ranges.items()}
+    offsets = {each: ids.highest + KEY_GAP if ids.count else 0 for each, ids in ranges.items()} | (kept_offsets or {})
 
     @cache
     def keys_of(dimension: Dimension) -> KeySet:
         ids_of_b = sources.read(MEMBER_EXPORTS[dimension][1], dimension.key)
-        keys = union_with_key_offset(ids_of_a[dimension], ids_of_b, dimension.key, offsets[dimension])
+        keys = _merged(ids_of_a[dimension], ids_of_b, dimension.key, offsets[dimension])
         # Where A has a few members, B will hardly have many, and measuring them is not worth a job.
         return KeySet(keys) if ranges[dimension].count and ranges[dimension].is_small else key_set(keys)
 
-    return MemberKeys(offsets, keys_of)
+    outgrown = [each for each, ids in ranges.items() if ids.count and ids.highest >= offsets[each]]
+    return MemberKeys(offsets, keys_of, outgrown)
+
+
+def key_of_a(source_id: str, offset: int) -> Column:
+    """The key for an id of system A."""
+    return F.expr(f"if({source_id} < {offset:d}, {source_id}, try_add({source_id}, {OVERFLOW}))")
 
 
 def merged_dimension(sources: Sources, dimension: Dimension, offset: int, columns: Sequence[str] = ()) -> DataFrame:
-    """The members from both systems, with the given fields or else the dimension's columns.
+    """The members from both systems, with the given fields or else the dimension's columns."""
+    return traced_members(sources, dimension, offset, columns).drop(*ORIGIN)
 
-    Rows without a readable id are dropped.
-    """
+
+def traced_members(sources: Sources, dimension: Dimension, offset: int, columns: Sequence[str] = ()) -> DataFrame:
+    """`merged_dimension` with each member's `ORIGIN`. Rows without a readable id are dropped."""
     names = list(columns) or dimension.column_names
-    from_a = sources.read(MEMBER_EXPORTS[dimension][0], *names)
-    from_b = members_of_b(sources, dimension, names)
-    merged = union_with_key_offset(from_a, from_b, dimension.key, offset)
-    return drop_incomplete(merged, [dimension.key])
+    listed = {"A": sources.read(MEMBER_EXPORTS[dimension][0], *names), "B": members_of_b(sources, dimension, names)}
+    from_a, from_b = (
+        members.selectExpr("*", f"'{system}' AS source_system", f"{dimension.key} AS source_id")
+        for system, members in listed.items()
+    )
+    return drop_incomplete(_merged(from_a, from_b, dimension.key, offset), [dimension.key])
+
+
+def _merged(from_a: DataFrame, from_b: DataFrame, key: str, offset: int) -> DataFrame:
+    return union_with_key_offset(from_a.withColumn(key, key_of_a(key, offset)), from_b, key, offset)
 
 
 def members_of_b(sources: Sources, dimension: Dimension, names: Sequence[str]) -> DataFrame:

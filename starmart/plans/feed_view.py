@@ -15,10 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.conform import join_lines_to_headers, union_all
+from starmart.operators.hot_keys import Shares
 from starmart.operators.keysets import narrow_for_join
-from starmart.operators.salting import Shares
-from starmart.operators.skew import splittable
-from starmart.plans.feeds import Feed
+from starmart.plans.feeds import Feed, counted_headers
 from starmart.plans.measures import Measures, sums
 from starmart.plans.views import FactView, TableView
 from starmart.scratch import checkpoint
@@ -51,10 +50,9 @@ class FeedTables:
             return self._line_by_line(details, headers).selectExpr(*grain, *measures)
 
         orders = details.groupBy("order_id").agg(F.count("*").alias("_lines"), *sums(of_line))
-        if self.feed.repeats_headers:
-            orders = splittable(orders, "order_id")
-        worths = (name if name in of_line else f"{name} * _lines AS {name}" for name in measures)
-        return join_lines_to_headers(orders, headers, "order_id").selectExpr(*grain, *worths)
+        joined = join_lines_to_headers(orders, counted_headers(self.feed, headers), "order_id")
+        times = {name: "header_copies" if name in of_line else "(_lines * header_copies)" for name in measures}
+        return joined.selectExpr(*grain, *(f"{name} * {times[name]} AS {name}" for name in measures))
 
     def where(self, attribute: str, condition: Column, few: bool) -> FeedTables:
         if not self.headers.knows(attribute):

@@ -37,6 +37,10 @@ class Feed:
     def system(self) -> str:
         return self.headers.system
 
+    @property
+    def exports(self) -> tuple[Export, Export]:
+        return self.headers, self.details
+
 
 SALES_A = Feed("sales_a", FACT_SALES, layouts.A_ORDERS, layouts.A_ORDER_DETAILS)
 SALES_B = Feed("sales_b", FACT_SALES, layouts.B_ORDERS, layouts.B_ORDER_DETAILS, repeats_headers=True)
@@ -62,6 +66,13 @@ def order_headers(sources: Sources, feed: Feed) -> DataFrame:
     return headers.withColumn("tax_rate", freight_tax_rate("freight_cost"))
 
 
+def counted_headers(feed: Feed, headers: DataFrame) -> DataFrame:
+    """Each header once, with the number of its `header_copies`. A flood of them is then no hot key."""
+    if not feed.repeats_headers:
+        return headers.withColumn("header_copies", F.lit(1))
+    return headers.groupBy(*headers.columns).agg(F.count("*").alias("header_copies"))
+
+
 def lookup_order_status(headers: DataFrame, sources: Sources) -> DataFrame:
     """Replace the `status_id` of A's orders by its name, `order_status`; null if it is not listed."""
     return lookup_label(headers, sources.read(layouts.A_ORDER_STATUSES), "status_id")

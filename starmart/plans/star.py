@@ -2,43 +2,46 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.concurrency import in_parallel
-from starmart.operators.conform import drop_incomplete, evaluated_once, join_lines_to_headers, shift_keys, union_all
+from starmart.operators.conform import drop_incomplete, evaluated_once, shift_keys, union_all
+from starmart.operators.hot_keys import Shares
 from starmart.operators.integrity import drop_orphans, orphan_rows, placeholder_members
 from starmart.operators.keysets import PackedKeySet
-from starmart.operators.salting import Shares, hot_keys
-from starmart.plans.dimensions import MemberKeys, listed_keys, merged_dimension, placeholder_employee
+from starmart.plans.dimensions import (
+    MemberKeys,
+    key_of_a,
+    listed_keys,
+    merged_dimension,
+    placeholder_employee,
+    traced_members,
+)
 from starmart.plans.feed_view import FeedTables, FeedView
 from starmart.plans.feeds import FEEDS, Feed, feeds_of, order_details, order_headers
 from starmart.plans.views import TableView
 from starmart.schema import DIM_EMPLOYEE, DIM_PRODUCT, FACT_SALES, Dimension, Fact
 from starmart.sources.exports import Sources
 from starmart.sources.landing import landing_sources
-from starmart.sources.layouts import Export
-
-# In smaller sources, looking for hot orders takes longer than joining one of them in a single task.
-MIN_BYTES_TO_SALT = 16 << 20
 
 
 class StarPlan:
     """The warehouse that `sources` give, and the steps on the way to it.
 
-    Lines are conformed against `keys`; by default these are the keys of the members that `sources` list.
+    Lines are conformed against `keys` and described by `members`; by default both are those that `sources` list.
     """
 
-    def __init__(self, sources: Sources, keys: MemberKeys | None = None) -> None:
+    def __init__(
+        self, sources: Sources, keys: MemberKeys | None = None, members: Mapping[Dimension, DataFrame] | None = None
+    ) -> None:
         self.sources = sources
         self.spark = sources.spark
         self._given_keys = keys
-        self._members: dict[Dimension, DataFrame] = {}
+        self._members = dict(members or {})
         self._headers: dict[Feed, DataFrame] = {}
-        self._hot_orders: dict[Export, Shares] = {}
 
     @cached_property
     def keys(self) -> MemberKeys:
@@ -52,25 +55,44 @@ class StarPlan:
 
     def dimension(self, dimension: Dimension) -> DataFrame:
         """The members, plus a placeholder for every unlisted employee of any line, even a rejected one."""
-        members = self.members(dimension)
-        return members.unionByName(self.placeholders(FEEDS)) if dimension is DIM_EMPLOYEE else members
+        return self.traced(dimension).select(*dimension.column_names)
+
+    def traced(self, dimension: Dimension) -> DataFrame:
+        """The `dimension` with each row's `source_system` and `source_id`, and whether it `is_placeholder`."""
+        listed = traced_members(self.sources, dimension, self.keys.offsets[dimension])
+        listed = listed.withColumn("is_placeholder", F.lit(False))
+        return listed.unionByName(self.placeholders(FEEDS)) if dimension is DIM_EMPLOYEE else listed
 
     def placeholders(self, feeds: Iterable[Feed]) -> DataFrame:
-        """A member for each unlisted employee of the feeds' orders. An order without lines names nobody."""
+        """A `traced` member for each unlisted employee of the feeds' orders. An order without lines names nobody.
+
+        A key that the orders of both systems name counts as A's.
+        """
         key = DIM_EMPLOYEE.foreign_key
 
         def orphaned(feed: Feed) -> DataFrame:
-            orders = evaluated_once(self.headers(feed).select("order_id", key), key)
+            named = order_headers(self.sources, feed).selectExpr("order_id", key)
+            orders = self.with_warehouse_keys(evaluated_once(named, key).withColumn("source_id", F.col(key)), feed)
             with_lines = PackedKeySet(self.sources.read(feed.details, "order_id"))
-            return with_lines.keep(orphan_rows(orders, key, self.keys.of(DIM_EMPLOYEE)), "order_id")
+            unlisted = with_lines.keep(orphan_rows(orders, key, self.keys.of(DIM_EMPLOYEE)), "order_id")
+            return unlisted.withColumn("is_of_a", F.lit(feed.system == "A"))
 
-        return placeholder_members(union_all(map(orphaned, feeds)), key, DIM_EMPLOYEE.key, placeholder_employee)
+        origin = (
+            F.when(F.bool_or("is_of_a"), "A").otherwise("B").alias("source_system"),
+            F.max_by("source_id", "is_of_a").alias("source_id"),
+            F.lit(True).alias("is_placeholder"),
+        )
+        return placeholder_members(union_all(map(orphaned, feeds)), key, DIM_EMPLOYEE.key, placeholder_employee, origin)
 
     def with_warehouse_keys(self, frame: DataFrame, feed: Feed) -> DataFrame:
-        """Move the foreign keys of B's rows by the same offsets as B's members."""
-        if feed.system == "A":
-            return frame
-        return shift_keys(frame, {each.foreign_key: self.keys.offsets[each] for each in feed.fact.dimensions})
+        """Turn the ids in a feed's rows into keys, in the same way as those of its system's members."""
+        offsets = {each: self.keys.offsets[each] for each in feed.fact.dimensions}
+        if feed.system == "B":
+            return shift_keys(frame, {each.foreign_key: offset for each, offset in offsets.items()})
+        for each in offsets.keys() & self.keys.outgrown:
+            if each.foreign_key in frame.columns:
+                frame = frame.withColumn(each.foreign_key, key_of_a(each.foreign_key, offsets[each]))
+        return frame
 
     def headers(self, feed: Feed) -> DataFrame:
         if feed not in self._headers:
@@ -81,25 +103,18 @@ class StarPlan:
         return self.with_warehouse_keys(order_details(self.sources, feed), feed)
 
     def hot_orders(self, feed: Feed) -> tuple[Shares, Shares]:
-        """The orders with very many lines, and those with very many copies of their header."""
-
-        def search(export: Export) -> Shares:
-            may_be_hot = self.sources.size >= MIN_BYTES_TO_SALT and (export is feed.details or feed.repeats_headers)
-            return hot_keys(self.sources.read(export, "order_id")) if may_be_hot else {}
-
-        if feed.details not in self._hot_orders:
-            exports = (export for each in feeds_of(feed.fact) for export in (each.details, each.headers))
-            self._hot_orders |= in_parallel(self.spark, search, exports)
-        return self._hot_orders[feed.details], self._hot_orders[feed.headers]
+        """The shares of the orders with very many lines, and of those with very many copies of their header."""
+        counted = self.sources.census([export for each in feeds_of(feed.fact) for export in each.exports])
+        return counted[feed.details].hot_orders, counted[feed.headers].hot_orders
 
     def lines(self, feed: Feed) -> DataFrame:
         """Every line that has a header, before any repair: `order_id` and the fact's columns."""
-        joined = join_lines_to_headers(self.details(feed), self.headers(feed), "order_id", hot=self.hot_orders(feed))
+        joined = self._tables(feed, self.details(feed), self.headers(feed)).with_attributes()
         return joined.selectExpr("order_id", *feed.fact.value_names)
 
-    def unrepaired(self, fact: Fact) -> DataFrame:
+    def unrepaired(self, fact: Fact) -> FeedView:
         """The lines of all the fact's feeds, before any repair."""
-        return union_all(self.lines(feed) for feed in feeds_of(fact))
+        return FeedView(self._tables(feed, self.details(feed), self.headers(feed)) for feed in feeds_of(fact))
 
     def view(self, fact: Fact) -> FeedView:
         """The lines that reach the fact, as yet apart from their headers."""
@@ -114,9 +129,13 @@ class StarPlan:
         date, party = feed.fact.date_column, feed.fact.party
         parsed = evaluated_once(self.headers(feed), date, party.foreign_key)
         headers = self._with_known(party, drop_incomplete(parsed, [date]))
+        return self._tables(feed, self._with_known(DIM_PRODUCT, self.details(feed)), headers)
+
+    def _tables(self, feed: Feed, details: DataFrame, headers: DataFrame) -> FeedTables:
+        date = feed.fact.date_column
         return FeedTables(
             feed,
-            details=TableView(self, self._with_known(DIM_PRODUCT, self.details(feed)), date),
+            details=TableView(self, details, date),
             headers=TableView(self, headers.withColumn("source_system", F.lit(feed.system)), date),
             hot_orders=partial(self.hot_orders, feed),
         )

@@ -1,27 +1,48 @@
 """Check the rules that a database would enforce and Parquet does not.
 
-Each fact is read once and checked against the key sets of its dimensions. Only a dimension is shuffled, to find
-repeated keys.
+All tables are counted together, each in one pass. A fact is checked against the key sets of its dimensions, so only
+a dimension is shuffled, to find repeated keys.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.conform import union_all
 from starmart.operators.integrity import flag_orphans
 from starmart.operators.keysets import KeySet, key_sets
+from starmart.operators.numbering import PARTITION, PLACE
+from starmart.plans.measures import LINES, Measure, lines_where
+from starmart.plans.views import FactView, TableView
 from starmart.schema import Dimension, Fact, Table
+from starmart.session import small_table
 
-# By rule and column, the SQL condition under which the rule is broken.
-Rules = dict[tuple[str, str], str]
+# A rule and the column that it is about.
+Check = tuple[str, str]
 
 
-def row_rules(table: Table) -> Rules:
-    """The rules that a single row can break: `not_null` and `length`."""
+@dataclass(frozen=True)
+class Findings:
+    """A table's `violations` by check, zeros included, and its `bad_rows`: those that break any row rule.
+
+    Facts that come `with_places` are counted per partition, which is all that numbering them still needs.
+    """
+
+    violations: dict[Check, int]
+    bad_rows: int
+    partition_rows: dict[int, int]
+
+    @property
+    def rows(self) -> int:
+        return sum(self.partition_rows.values())
+
+
+def row_rules(table: Table) -> dict[Check, str]:
+    """The rules that a single row can break, `not_null` and `length`, each as the SQL condition of a breach."""
     values = table.columns[1:]
     return {
         **{("not_null", c.name): f"{c.name} IS NULL" for c in values if c.required},
@@ -29,60 +50,91 @@ def row_rules(table: Table) -> Rules:
     }
 
 
-def audit(tables: Mapping[Table, DataFrame], keys_only: bool = False) -> DataFrame:
-    """One row per `table_name`, `rule` and `column_name` with the number of `violations`, zeros included.
+def is_bad_row(table: Table) -> str:
+    """The SQL condition under which a row breaks any row rule."""
+    return f"({' OR '.join(row_rules(table).values())}) IS TRUE"
 
-    Each row repeats its table's `row_count` and `bad_rows`, the rows that break any row rule. A fact is
-    checked against its dimensions, which must be among `tables`; its generated key is not checked.
-    `keys_only` skips the row rules, so that nothing but key columns is read.
-    """
-    members = key_sets({each: tables[each].select(each.key) for each in tables if isinstance(each, Dimension)})
 
-    def findings(table: Table) -> DataFrame:
-        rules = {} if keys_only else row_rules(table)
-        if isinstance(table, Fact):
-            return _audit_fact(table, tables[table], rules, members)
-        return _audit_dimension(table, tables[table], rules)
+def audit(tables: Mapping[Table, DataFrame | FactView], keys_only: bool = False) -> dict[Table, Findings]:
+    """Check all rules, or with `keys_only` those that need nothing but key columns.
 
-    return union_all(map(findings, tables))
+    A fact is checked against those of its dimensions that are among `tables`; its generated key is not checked.
+    Given as a view, its lines may be counted before they meet their headers, and `bad_rows` is then left at 0.
+    """
+    members = key_sets({each: tables[each].select(each.key) for each in tables if isinstance(each, Dimension)})
+    checks = {table: _checks(table, members, keys_only) for table in tables}
+    counts = union_all(_breaches(table, tables[table], checks[table], members, keys_only) for table in tables)
+    sums = [F.sum(name).alias(name) for name in counts.columns if name.startswith("n_")]
+    per_key = counts.groupBy("table_name", "partition", "member").agg(*sums)
+    repeated = F.expr("sum(if(member IS NULL OR n_rows > 1, n_rows, 0)) AS n_repeated")
+    found = per_key.groupBy("table_name", "partition").agg(*sums, repeated).collect()
+    return {each: _findings(each, checks[each], [row for row in found if row[0] == each.name]) for each in tables}
 
 
-def constraint_violations(tables: Mapping[Table, DataFrame], keys_only: bool = False) -> DataFrame:
+def violations_table(spark: SparkSession, findings: Mapping[Table, Findings]) -> DataFrame:
     """The number of offending rows per table, rule and column."""
-    return audit(tables, keys_only).select("table_name", "rule", "column_name", "violations")
-
-
-def _audit_fact(fact: Fact, rows: DataFrame, rules: Rules, members: Mapping[Dimension, KeySet]) -> DataFrame:
-    breaches = dict(rules)
-    for dimension in fact.dimensions:
-        flag = f"unknown_{dimension.role}"
-        rows = flag_orphans(rows, dimension.foreign_key, members[dimension], flag)
-        breaches["foreign_key", dimension.foreign_key] = flag
-    violations = {check: f"count_if({breach})" for check, breach in breaches.items()}
-    return _findings(fact, rows, violations, row_count="count(*)", bad_rows=f"count_if({_any_of(rules)})")
+    listed = [(each.name, *check, count) for each in findings for check, count in findings[each].violations.items()]
+    return small_table(spark, listed, "table_name string, rule string, column_name string, violations bigint")
 
 
-def _audit_dimension(dimension: Dimension, rows: DataFrame, rules: Rules) -> DataFrame:
-    counts = {f"{rule}_{column}": breach for (rule, column), breach in rules.items()}
-    counts |= {"bad": _any_of(rules), "members": "true"}
-    per_key = rows.groupBy(dimension.key).agg(*(F.expr(f"count_if({test}) AS {name}") for name, test in counts.items()))
-    violations = {(rule, column): f"sum({rule}_{column})" for rule, column in rules}
-    violations["primary_key", dimension.key] = f"sum(if({dimension.key} IS NULL OR members > 1, members, 0))"
-    return _findings(dimension, per_key, violations, row_count="sum(members)", bad_rows="sum(bad)")
+def complaints(findings: Mapping[Table, Findings]) -> list[str]:
+    """One sentence for each broken rule."""
+    return [
+        f"{count} rows break the {rule} {table.name}.{column}"
+        for table, found in findings.items()
+        for (rule, column), count in found.violations.items()
+        if count
+    ]
 
 
-def _any_of(rules: Rules) -> str:
-    return " OR ".join(rules.values()) or "false"
+def _checks(table: Table, members: Mapping[Dimension, KeySet], keys_only: bool) -> dict[Check, str]:
+    related = (each for each in table.dimensions if each in members) if isinstance(table, Fact) else ()
+    references = {("foreign_key", each.foreign_key): f"unknown_{each.role}" for each in related}
+    return references if keys_only else row_rules(table) | references
 
 
-def _findings(
-    table: Table, rows: DataFrame, violations: Mapping[tuple[str, str], str], row_count: str, bad_rows: str
+def _breaches(
+    table: Table,
+    rows: DataFrame | FactView,
+    checks: Mapping[Check, str],
+    members: Mapping[Dimension, KeySet],
+    keys_only: bool,
 ) -> DataFrame:
-    """Evaluate the SQL aggregates over `rows` in one pass, and give each of the `violations` a row."""
-    results = ", ".join(f"('{rule}', '{column}', coalesce({count}, 0))" for (rule, column), count in violations.items())
-    summary = rows.selectExpr(
-        f"array({results}) AS results", f"coalesce({row_count}, 0) AS row_count", f"coalesce({bad_rows}, 0) AS bad_rows"
-    )
-    return summary.selectExpr(
-        f"'{table.name}' AS table_name", "inline(results) AS (rule, column_name, violations)", "row_count", "bad_rows"
+    """Rows whose `n_` columns add up to the table's rows, its bad rows and the breaches of each check in turn."""
+
+    def breaking(column: str | None, condition: str) -> Measure:
+        return lines_where(column, lambda _: F.expr(condition))
+
+    def with_orphans(part: TableView) -> TableView:
+        flagged = part.rows
+        for each in (each for each in members if each.foreign_key in part.columns):
+            flagged = flag_orphans(flagged, each.foreign_key, members[each], f"unknown_{each.role}")
+        return part.over(flagged)
+
+    measures = {f"n_{number}": breaking(check[1], checks[check]) for number, check in enumerate(checks)}
+    if isinstance(rows, DataFrame):
+        rows = TableView(None, rows, "")
+        measures["n_bad"] = breaking(None, "false" if keys_only else is_bad_row(table))
+    member = table.key if isinstance(table, Dimension) else None
+    grain = [name for name in (member, PLACE) if name in rows.columns]
+    return (
+        rows.each_table(with_orphans)
+        .contributions(grain, measures | {"n_rows": LINES})
+        .selectExpr(
+            f"'{table.name}' AS table_name",
+            f"{PARTITION if PLACE in grain else 0} AS partition",
+            f"bigint({member or 'NULL'}) AS member",
+            "n_rows",
+            *measures,
+        )
     )
+
+
+def _findings(table: Table, checks: Mapping[Check, str], partitions: list[Row]) -> Findings:
+    def total(name: str) -> int:
+        return sum(row[name] or 0 for row in partitions)
+
+    violations = {check: total(f"n_{number}") for number, check in enumerate(checks)}
+    if isinstance(table, Dimension):
+        violations["primary_key", table.key] = total("n_repeated")
+    return Findings(violations, total("n_bad"), {row.partition: row.n_rows for row in partitions})

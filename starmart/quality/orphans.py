@@ -10,7 +10,7 @@ from starmart.operators.conform import join_lines_to_headers, union_all
 from starmart.operators.integrity import flag_orphans
 from starmart.operators.ranking import top_n_per_group
 from starmart.plans.dimensions import MEMBER_EXPORTS
-from starmart.plans.feeds import FEEDS, Feed
+from starmart.plans.feeds import FEEDS, Feed, counted_headers
 from starmart.plans.star import StarPlan
 from starmart.schema import DIM_EMPLOYEE, DIM_PRODUCT, DIMENSIONS, FACT_SALES, FACTS, Dimension
 from starmart.scratch import checkpoint
@@ -81,6 +81,7 @@ def _orphans_per_order(plan: StarPlan, feed: Feed) -> DataFrame:
         return flagged.withColumn(key, F.expr(f"if(is_orphan, {key}, NULL)")).drop("is_orphan")
 
     headers = blank_if_sound(blank_if_sound(plan.headers(feed), DIM_EMPLOYEE), party)
+    headers = counted_headers(feed, headers.select("order_id", "employee_key", party.foreign_key))
     details = blank_if_sound(plan.details(feed), DIM_PRODUCT).groupBy("order_id", "product_key").count()
     return join_lines_to_headers(details, headers, "order_id").selectExpr(
         f"'{feed.fact.role}' AS fact_name",
@@ -88,7 +89,7 @@ def _orphans_per_order(plan: StarPlan, feed: Feed) -> DataFrame:
         "employee_key AS employee",
         f"{party.foreign_key} AS party",
         "product_key AS product",
-        "count AS lines",
+        "count * header_copies AS lines",
     )
 
 

@@ -46,7 +46,8 @@ def constraint_violations(spark: SparkSession, landing: str) -> DataFrame:
     """The breaches of each key, not-null and length rule in the tables as they are before any repair."""
     plan = landed_star(spark, landing)
     members = {dimension: plan.members(dimension) for dimension in DIMENSIONS}
-    return constraints.constraint_violations(members | {fact: plan.unrepaired(fact) for fact in FACTS})
+    findings = constraints.audit(members | {fact: plan.unrepaired(fact) for fact in FACTS})
+    return constraints.violations_table(spark, findings)
 
 
 def spelling_variants(spark: SparkSession, landing: str) -> DataFrame:

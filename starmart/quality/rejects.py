@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from starmart.functions.aggregates import total
 from starmart.operators.conform import Field, join_lines_to_headers, quoted, union_all
+from starmart.operators.hot_keys import join_in_shares
 from starmart.operators.integrity import flag_orphans
-from starmart.operators.salting import salt
-from starmart.operators.skew import splittable
 from starmart.plans.feeds import FEEDS, Feed, order_details
 from starmart.plans.measures import LINES, Measure
 from starmart.plans.star import StarPlan
@@ -46,8 +45,8 @@ def judged_lines(plan: StarPlan, feed: Feed) -> DataFrame:
     )
     details = plan.with_warehouse_keys(order_details(plan.sources, feed, _raw_fields(feed)), feed)
     lines = flag_orphans(details, DIM_PRODUCT.foreign_key, plan.keys.of(DIM_PRODUCT), "unknown_product")
-    lines, orders, keys = salt(lines, splittable(orders, "order_id"), ["order_id"], plan.hot_orders(feed)[0])
-    return lines.join(orders, keys, "left").drop(*keys[1:]).withColumn("reason", F.expr(_REASON))
+    joined = join_in_shares(lines, orders, "order_id", (plan.hot_orders(feed)[0], None), "left")
+    return joined.withColumn("reason", F.expr(_REASON))
 
 
 def _raw_fields(feed: Feed) -> list[Field]:

@@ -50,14 +50,14 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return settled.toDF(*settled.columns)
 
 
-def stage(frame: DataFrame) -> DataFrame:
+def stage(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute `frame` once into a scratch Parquet table that lasts until the application ends.
 
     Unlike a checkpoint, the table can be read column by column and tells the planner its true size.
     """
     spark = frame.sparkSession
     path = scratch_folder(spark, "stage")
-    frame.write.parquet(path)
+    frame.write.parquet(path, partitionBy=partition_by)
     Folder(spark, path).remove_on_exit()
     return spark.read.schema(frame.schema).parquet(path)
 

@@ -3,37 +3,69 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Mapping
-from functools import cache
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from starmart.functions.parsing import lenient_timestamp
 from starmart.operators.conform import Field, MissingColumnError, resolve_column, resolve_columns, union_all
+from starmart.operators.hot_keys import MIN_COUNTED_CROWD, Shares, shares_for, slot_of
 from starmart.session import fit_shuffles_to, small_table, split_skewed_joins
-from starmart.sources.layouts import EXPORTS, Export
+from starmart.sources.layouts import EXPORTS, MOMENT, Export
 
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class Census:
+    """An export's `rows`. One with orders also has its `last_order_id` and the shares of its `hot_orders`."""
+
+    rows: int
+    last_order_id: int | None
+    hot_orders: Shares
+
+
 class Sources:
-    """Both systems' exports, opened on first use. An absent export is logged and acts as one without rows.
+    """Both systems' exports, opened on first use. An absent or skipped one is logged and acts as one without rows.
 
     `open_export` returns an export's raw rows, or None if it was not delivered. `size` is about how many bytes
-    the order lines take where they are stored; it only guides how work is shared out.
+    the order lines take where they are stored; shuffles are sized to it. `date_formats` are Spark datetime
+    patterns in which dates may be written besides the usual two.
     """
 
-    def __init__(self, spark: SparkSession, open_export: Callable[[Export], DataFrame | None], size: int = 0) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        open_export: Callable[[Export], DataFrame | None],
+        size: int = 0,
+        date_formats: Sequence[str] = (),
+    ) -> None:
         split_skewed_joins(spark)
         fit_shuffles_to(spark, size)
         self.spark = spark
-        self.size = size
         self._open = cache(open_export)
+        self._date_formats = tuple(date_formats)
         self._stand_ins: dict[Export, DataFrame] = {}
+        self._censuses: dict[Export, Census] = {}
 
     def has(self, export: Export) -> bool:
-        return self._open(export) is not None
+        return self.status(export) == "read"
+
+    def status(self, export: Export) -> str:
+        """`missing`, `read`, or `skipped` if a load can do without it and it lacks a required column."""
+        if self._open(export) is None:
+            return "missing"
+        return "skipped" if export.skippable and self.missing_columns(export) else "read"
+
+    def missing_columns(self, export: Export) -> list[str]:
+        """The required columns that a delivered export lacks."""
+        delivered = self._open(export)
+        required = (field for field in export.fields if field.required and delivered is not None)
+        return [" or ".join(field.headers) for field in required if not field.found_in(delivered.columns)]
 
     def raw(self, export: Export) -> DataFrame:
         """The export's rows as they were delivered."""
@@ -43,37 +75,66 @@ class Sources:
         """The export's fields as typed columns: the named ones or all, and then the `extra` ones."""
         fields = map(export.field, names) if names else export.fields
         try:
-            return resolve_columns(self.raw(export), [*fields, *extra])
+            return resolve_columns(self.raw(export), [*map(self._as_declared, fields), *extra])
         except MissingColumnError as error:
             raise MissingColumnError(f"Export {export}: {error}") from None
 
     def field(self, export: Export, name: str) -> Column:
         """One field's typed value as an expression over the export's raw rows."""
-        return resolve_column(dict(self.raw(export).dtypes), export.field(name))
+        return resolve_column(dict(self.raw(export).dtypes), self._as_declared(export.field(name)))
 
     def replacing(self, frames: Mapping[Export, DataFrame | None]) -> Sources:
         """The same sources with other raw rows for some exports; None makes an export absent."""
-        return Sources(self.spark, lambda each: frames[each] if each in frames else self._open(each), self.size)
+
+        def open_export(export: Export) -> DataFrame | None:
+            return frames[export] if export in frames else self._open(export)
+
+        return Sources(self.spark, open_export, date_formats=self._date_formats)
+
+    def with_date_formats(self, date_formats: Sequence[str]) -> Sources:
+        """The same sources, with dates that may also be written in one of these layouts."""
+        return Sources(self.spark, self._open, date_formats=date_formats)
 
     def only_system(self, system: str) -> Sources:
         """The sources as they are when no other system delivers anything."""
         return self.replacing({export: None for export in EXPORTS if export.system != system})
 
-    def inventory(self, exports: Iterable[Export] = EXPORTS) -> DataFrame:
-        """Per export: `source_system`, `export_name`, `status` (`read` or `missing`) and `row_count`."""
-        return union_all(
-            self.raw(export).select(
-                F.lit(export.system).alias("source_system"),
-                F.lit(export.title).alias("export_name"),
-                F.lit("read" if self.has(export) else "missing").alias("status"),
-                F.count("*").alias("row_count"),
-            )
-            for export in exports
-        )
+    def census(self, exports: Sequence[Export] = EXPORTS) -> dict[Export, Census]:
+        """The census of each export. One job reads the order ids of all those that have not been counted yet."""
+        if new := [export for export in exports if export not in self._censuses]:
+            ids = union_all(self._order_ids(export).withColumn("place", F.lit(n)) for n, export in enumerate(new))
+            slots = ids.groupBy("place", slot_of(self.spark, ["order_id"])).agg(F.count("*"), F.max("order_id"))
+            counted = slots.collect()
+            for number, export in enumerate(new):
+                rows = {slot: count for place, slot, count, _ in counted if place == number}
+                last = max((top for place, _, _, top in counted if place == number and top is not None), default=None)
+                hot = None if last is None else shares_for(self.spark, ["order_id"], rows, MIN_COUNTED_CROWD)
+                self._censuses[export] = Census(sum(rows.values()), last, hot)
+        return {export: self._censuses[export] for export in exports}
+
+    def inventory(self, exports: Sequence[Export] = EXPORTS) -> DataFrame:
+        """Per export: `source_system`, `export_name`, its `status` and its `row_count`."""
+        counted = self.census(exports)
+        listed = [(each.system, each.title, self.status(each), counted[each].rows) for each in exports]
+        columns = "source_system string, export_name string, status string, row_count bigint"
+        return small_table(self.spark, listed, columns)
+
+    def _order_ids(self, export: Export) -> DataFrame:
+        """One `order_id` per delivered row, which is null if the export has none or cannot be read."""
+        if any(field.name == "order_id" for field in export.fields) and not self.missing_columns(export):
+            return self.read(export, "order_id")
+        rows = self._stand_in(export) if self._open(export) is None else self._open(export)
+        return rows.selectExpr("bigint(NULL) AS order_id")
+
+    def _as_declared(self, field: Field) -> Field:
+        if field.reading is not MOMENT:
+            return field
+        return replace(field, reading=replace(MOMENT, parse=partial(lenient_timestamp, formats=self._date_formats)))
 
     def _stand_in(self, export: Export) -> DataFrame:
         if export not in self._stand_ins:
-            log.warning("Export %s is missing and is skipped.", export)
+            lacking = ", ".join(self.missing_columns(export))
+            log.warning("Export %s %s and is skipped.", export, f"lacks {lacking}" if lacking else "is missing")
             headers = dict.fromkeys(field.headers[0] for field in export.fields)
             schema = StructType([StructField(header, StringType()) for header in headers])
             self._stand_ins[export] = small_table(self.spark, [], schema)

@@ -59,6 +59,27 @@ LANDING_SCHEMAS = {
     "export_files": (
         "file_id bigint, source_system string, table_name string, exported_at timestamp_ntz, content string"
     ),
+    "later_products": (
+        "row_id bigint, table_name string, id bigint, b_product_id bigint, product_code string, "
+        "product_name string, category string, category_id bigint, standard_cost string, list_price string, "
+        "unit_price string, reorder_level string"
+    ),
+    "later_contacts": (
+        "row_id bigint, table_name string, id bigint, b_id string, kind string, company string, "
+        "company_name string, contact_name string, last_name string, first_name string, job_title string, "
+        "title string, city string, country_region string, country string"
+    ),
+    "later_orders": (
+        "row_id bigint, table_name string, order_id bigint, purchase_order_id bigint, b_order_id bigint, "
+        "employee_id bigint, customer_id bigint, supplier_id bigint, created_by bigint, b_customer_id string, "
+        "b_employee_id string, order_date string, creation_date string, shipping_fee string, freight string, "
+        "status_id bigint, status string"
+    ),
+    "later_lines": (
+        "row_id bigint, table_name string, id bigint, purchase_line_id bigint, order_id bigint, "
+        "purchase_order_id bigint, b_order_id bigint, product_id bigint, b_product_id bigint, quantity string, "
+        "unit_price string, unit_cost string, discount string"
+    ),
 }
 
 

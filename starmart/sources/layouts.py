@@ -34,7 +34,8 @@ class Export:
     """One table of a source system.
 
     `title` is its name in the system and of its CSV file. `landing_table` is the Parquet table that holds
-    it, and `landing_filter` picks its rows where several exports share that table.
+    it, and `landing_filter` picks its rows where several exports share that table. A load stops at an export
+    that lacks a required column, unless that export is `skippable`.
     """
 
     system: str
@@ -42,6 +43,7 @@ class Export:
     fields: tuple[Field, ...]
     landing_table: str
     landing_filter: str | None = None
+    skippable: bool = False
 
     def field(self, name: str) -> Field:
         return {field.name: field for field in self.fields}[name]
@@ -140,6 +142,7 @@ A_PURCHASE_ORDERS = Export(
         Field("expected_date", MOMENT, ("Expected Date",), None),
     ),
     "a_purchase_orders",
+    skippable=True,
 )
 A_PURCHASE_DETAILS = Export(
     "A",
@@ -153,6 +156,7 @@ A_PURCHASE_DETAILS = Export(
         Field("date_received", MOMENT, ("Date Received",), None),
     ),
     "a_purchase_details",
+    skippable=True,
 )
 
 _B_FIRM = (

@@ -17,7 +17,7 @@ from __future__ import annotations
 import copy
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from typing import Any
 
@@ -29,6 +29,9 @@ from starmart.files import Folder
 from starmart.scratch import scratch_folder
 from starmart.session import small_table, split_skewed_joins
 
+# A table that appends have scattered over more folders than this has its small ones merged.
+MAX_APPENDED_FOLDERS = 32
+
 
 class MissingTableError(StarmartError):
     """The store has no table of that name."""
@@ -63,11 +66,11 @@ class Snapshot:
         return [f"{self.location}/{name}/{folder}" for folder in self._table(name)["folders"]]
 
     def read(self, name: str) -> DataFrame:
-        schema, folders = self.schema(name), self.folders(name)
-        if not folders:
-            return small_table(self.spark, [], schema)
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.location}/{name}")
-        return reader.parquet(*folders).selectExpr(*schema.names)
+        return self._rows_in(name, self._table(name)["folders"])
+
+    def read_partitions(self, name: str, values: Collection[int]) -> DataFrame:
+        """The rows with these values in the partition column. The files of the others are not even listed."""
+        return self._rows_in(name, [folder for folder, value in self._partitions(name).items() if value in values])
 
     def create_views(self) -> None:
         """Make every table a temporary view under its own name, for use from SQL."""
@@ -79,6 +82,24 @@ class Snapshot:
             raise MissingTableError(f"There is no table {name} in {self.location}")
         return self._tables[name]
 
+    def _rows_in(self, name: str, folders: list[str]) -> DataFrame:
+        schema, base = self.schema(name), f"{self.location}/{name}"
+        if not folders:
+            return small_table(self.spark, [], schema)
+        reader = self.spark.read.schema(schema).option("basePath", base)
+        return reader.parquet(*(f"{base}/{folder}" for folder in folders)).selectExpr(*schema.names)
+
+    def _partitions(self, name: str) -> dict[str, int]:
+        """Each partition folder in use, with its value. A table lists whole writes or single partitions of them."""
+        table, parts = self._table(name), []
+        for folder in table["folders"]:
+            if "/" in folder:
+                parts.append(folder)
+            else:
+                inside = Folder(self.spark, f"{self.location}/{name}/{folder}").names()
+                parts += [f"{folder}/{each}" for each in inside if each.startswith(f"{table['partition_by']}=")]
+        return {part: int(part.rpartition("=")[2]) for part in parts}
+
 
 class Transaction(Snapshot):
     """A snapshot being changed. It sees its own writes. Different tables may be written side by side."""
@@ -89,21 +110,16 @@ class Transaction(Snapshot):
         definition = {"schema": struct.toNullable().jsonValue(), "partition_by": partition_by}
         self._tables[name] = {**definition, "folders": [], "marks": {}}
 
-    def truncate(self, name: str) -> None:
-        self._table(name).update(folders=[], marks={})
-
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add `rows`, cast to the table's types, and return them as stored. A missing table is created."""
         if not self.has(name):
             self.create(name, rows.schema)
-        table, schema = self._table(name), self.schema(name)
-        folder = f"write=w{uuid.uuid4().hex}"
-        path = f"{self.location}/{name}/{folder}"
-        typed = rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) {f.name}" for f in schema))
-        typed.write.parquet(path, partitionBy=table["partition_by"])
-        written = self.spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
-        if not table["folders"] or not written.isEmpty():
-            table["folders"].append(folder)
+        folders, folder = self._table(name)["folders"], self._write(name, rows)
+        written = self._rows_in(name, [folder])
+        if not folders or not written.isEmpty():
+            folders.append(folder)
+        if len(folders) > MAX_APPENDED_FOLDERS:
+            self._merge_small_folders(name)
         return written
 
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
@@ -111,11 +127,29 @@ class Transaction(Snapshot):
         self.create(name, rows.schema, partition_by)
         return self.append(name, rows)
 
-    def compact(self, name: str) -> None:
-        """Rewrite a table that many small appends have scattered."""
-        rows = self.read(name)
-        self._table(name)["folders"] = []
-        self.append(name, rows)
+    def replace_partitions(self, name: str, values: Collection[int], rows: DataFrame) -> None:
+        """Put `rows` in place of those with these values in the partition column. No other file is touched."""
+        table = self._table(name)
+        staying = [folder for folder, value in self._partitions(name).items() if value not in values]
+        table["folders"] = [*staying, self._write(name, rows)]
+        table["folders"] = list(self._partitions(name))
+
+    def compact(self, name: str, spared: int = 0) -> None:
+        """Rewrite a table that many small appends have scattered, but for its `spared` oldest folders."""
+        folders = self._table(name)["folders"]
+        folders[spared:] = [self._write(name, self._rows_in(name, folders[spared:]))]
+
+    def _merge_small_folders(self, name: str) -> None:
+        """A folder is rewritten only with as much newer data again, so a row is rewritten only a few times."""
+        sizes = [Folder(self.spark, folder).size() for folder in self.folders(name)]
+        outgrown = (place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :]))
+        self.compact(name, next(outgrown, len(sizes) - 2))
+
+    def _write(self, name: str, rows: DataFrame) -> str:
+        folder = f"write=w{uuid.uuid4().hex}"
+        typed = rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) {f.name}" for f in self.schema(name)))
+        typed.write.parquet(f"{self.location}/{name}/{folder}", partitionBy=self._table(name)["partition_by"])
+        return folder
 
 
 class TableStore:
@@ -155,10 +189,17 @@ class TableStore:
         latest = self.snapshot()
         unused = []
         for name in latest.table_names():
-            table = Folder(self.spark, f"{self.location}/{name}")
-            unused += sorted(set(map(table.path, table.names())) - set(latest.folders(name)))
+            unused += self._unused_in(f"{self.location}/{name}", set(latest.folders(name)))
         return unused
 
+    def _unused_in(self, location: str, used: set[str]) -> Iterator[str]:
+        folder, partly_used = Folder(self.spark, location), {path.rpartition("/")[0] for path in used}
+        for path in (folder.path(name) for name in folder.names() if "=" in name):
+            if path in partly_used:
+                yield from self._unused_in(path, used)
+            elif path not in used:
+                yield path
+
     def _latest(self) -> tuple[int, dict[str, Any]]:
         version = self._last_seen
         while self._versions.has(_version_file(version + 1)):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.errors import StarmartError
+from starmart.files import Folder
 from starmart.operators.conform import select_renamed, union_all
 from starmart.scratch import cached
 from starmart.sources.exports import Sources
@@ -56,23 +58,26 @@ def apply_batches(
 ) -> StreamingQuery:
     """Start calling `apply` for each batch, in a transaction that must leave `table` existing.
 
-    The batch number is published with the batch's changes. A batch that Spark replays after a stop is thus
-    recognised and not applied again. `every`, such as `1 minute`, keeps the stream running; without it the
-    stream ends once it has caught up.
+    The batch number and the stream's id are published with the batch's changes. A batch that Spark replays after
+    a stop is thus recognised and not applied again. A stream that has lost its progress has a new id and counts
+    from 0 again, so it is stopped. `every`, such as `1 minute`, keeps the stream running; without it the stream
+    ends once it has caught up.
     """
     progress = f"{store.location}/_streams/{table}"
 
     def apply_once(batch: DataFrame, number: int) -> None:
+        stream_id = json.loads(Folder(store.spark, progress).read_text("metadata"))["id"]
         with store.transaction() as transaction:
-            applied = transaction.marks(table).get("last_batch", -1) if transaction.has(table) else -1
-            if number < applied:
-                raise StarmartError(f"The progress in {progress} is older than {table}; restore it or start anew.")
+            marks = transaction.marks(table) if transaction.has(table) else {}
+            applied = marks.get("last_batch", -1)
+            if number < applied or (applied >= 0 and marks.get("stream_id") != stream_id):
+                raise StarmartError(f"The progress in {progress} is lost or is older than {table}; restore it.")
             if number == applied:
                 # Stateful operators save their state only when their output is read.
                 batch.write.format("noop").mode("append").save()
                 return
             apply(transaction, batch)
-            transaction.marks(table)["last_batch"] = number
+            transaction.marks(table).update(last_batch=number, stream_id=stream_id)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply_once)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

@@ -1,8 +1,8 @@
 """Match purchase lines with their headers when both arrive as streams and either may come first.
 
 A line may wait any length of time, so Spark's own join of two streams would keep every line in its state
-for ever, and all lines of a large order in one task. Here a line leaves the waiting table once it is
-matched, and each batch is an ordinary join whose hot keys Spark splits.
+for ever, and all lines of a large order in one task. Here headers and waiting lines are stored by ranges of order
+ids. A batch reads only the ranges of its own orders, and a waiting line is looked at again only when its header comes.
 """
 
 from __future__ import annotations
@@ -10,12 +10,15 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starmart.concurrency import together
 from starmart.operators.conform import drop_incomplete
-from starmart.operators.keysets import narrow_for_join
+from starmart.operators.hot_keys import MIN_COUNTED_CROWD, join_in_shares, share_counts
+from starmart.operators.keysets import key_set
 from starmart.plans.feeds import PURCHASES, order_details, order_headers
 from starmart.schema import FACT_PURCHASES
 from starmart.scratch import cached
 from starmart.sources.exports import Sources
+from starmart.sources.ranges import RangedTable
 from starmart.sources.store import TableStore, Transaction
 from starmart.streaming.batches import Inbox, apply_arrivals
 
@@ -31,13 +34,23 @@ def match_purchase_lines(inbox: Inbox, store: TableStore) -> StreamingQuery:
 
 
 def _match(transaction: Transaction, arrived: Sources) -> None:
-    transaction.append(SEEN_HEADERS, order_headers(arrived, PURCHASES))
-    lines = drop_incomplete(order_details(arrived, PURCHASES), ["order_id"])
-    if transaction.has(WAITING_LINES):
-        lines = lines.unionByName(transaction.read(WAITING_LINES))
-    headers = narrow_for_join(transaction.read(SEEN_HEADERS), "order_id", lines.select("order_id"))
-    marked = headers.withColumn("has_header", F.lit(True))
-    with cached(lines.join(marked.hint("merge"), "order_id", "left")) as joined:
+    new_headers = drop_incomplete(order_headers(arrived, PURCHASES), ["order_id"])
+    new_lines = drop_incomplete(order_details(arrived, PURCHASES), ["order_id"])
+    headers = RangedTable.like(new_headers, transaction, SEEN_HEADERS, "order_id")
+    waiting = RangedTable.like(new_lines, transaction, WAITING_LINES, "order_id")
+    new_orders, nearby_lines, _ = together(
+        arrived.spark,
+        lambda: key_set(new_headers.select("order_id")),
+        lambda: waiting.near(new_headers),
+        lambda: headers.change(new_headers, new_headers.unionByName),
+    )
+
+    woken = new_orders.keep(nearby_lines, "order_id")
+    lines = new_lines.unionByName(woken)
+    known = headers.near(lines).withColumn("has_header", F.lit(True))
+    hot_orders = share_counts(lines, ["order_id"], MIN_COUNTED_CROWD)
+    with cached(join_in_shares(lines, known, "order_id", (hot_orders, None), "left")) as joined:
         columns = ("line_id", "order_id AS purchase_order_id", *FACT_PURCHASES.value_names)
         transaction.append(MATCHED_LINES, joined.where("has_header").selectExpr(*columns))
-        transaction.replace(WAITING_LINES, joined.where("has_header IS NULL").select(*lines.columns))
+        early = joined.where("has_header IS NULL").select(*lines.columns)
+        waiting.change(early.unionByName(woken), lambda stored: new_orders.drop(stored, "order_id").unionByName(early))

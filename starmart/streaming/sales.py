@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache, partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,18 +13,19 @@ from starmart.dashboard.measures import measures
 from starmart.functions.aggregates import total
 from starmart.functions.money import freight_tax, is_high_freight
 from starmart.operators.conform import resolve_columns, union_all
-from starmart.operators.keysets import narrow_for_join
+from starmart.operators.keysets import key_set, narrow_for_join
 from starmart.operators.skew import first_copies
 from starmart.plans.dimensions import listed_keys
 from starmart.plans.feeds import SALES_A, feeds_of
 from starmart.plans.measures import add_up
 from starmart.plans.star import StarPlan
-from starmart.schema import FACT_SALES, TAX_TOTAL
+from starmart.schema import DIM_EMPLOYEE, DIM_PRODUCT, FACT_SALES, TAX_TOTAL
 from starmart.sources.exports import Sources
 from starmart.sources.layouts import Export
+from starmart.sources.ranges import RangedTable
 from starmart.sources.store import TableStore, Transaction
 from starmart.streaming.batches import Inbox, apply_arrivals, apply_batches
-from starmart.warehouse.incremental import append_lines
+from starmart.warehouse.incremental import append_lines, stored_keys
 
 MONTHLY_KPIS = "monthly_kpis"
 DAILY_FREIGHT_TAX = "daily_freight_tax"
@@ -37,9 +40,12 @@ def keep_sales_fact_current(inbox: Inbox, store: TableStore, sources: Sources) -
 
     `sources` has the order headers. The store must hold the customer, employee and product dimensions.
     """
+    headers = _HeaderLookup(sources)
+    keys_at_start = cache(lambda: stored_keys(store.snapshot(), FACT_SALES.dimensions).staged())
 
     def append_sales(transaction: Transaction, arrived: Sources) -> None:
-        append_lines(transaction, _with_relevant_headers(arrived), FACT_SALES)
+        keys = keys_at_start().with_set(DIM_EMPLOYEE, key_set(transaction.read(DIM_EMPLOYEE.name)))
+        append_lines(transaction, StarPlan(headers.completing(arrived), keys), FACT_SALES)
 
     return apply_arrivals(inbox, _DETAILS, sources, store, FACT_SALES.name, append_sales)
 
@@ -49,11 +55,15 @@ def keep_monthly_kpis_current(inbox: Inbox, store: TableStore, sources: Sources)
 
     `sources` has the order headers and the members.
     """
-    keys = listed_keys(sources)
+    headers, keys = _HeaderLookup(sources), listed_keys(sources).staged()
+    products = cache(lambda: RangedTable.staged(StarPlan(sources, keys).members(DIM_PRODUCT), DIM_PRODUCT.key))
     by, figures = ["month_start", "category"], ["revenue", "orders", "delivered_orders", "freight_tax"]
 
     def add_lines(transaction: Transaction, arrived: Sources) -> None:
-        totals = StarPlan(_with_relevant_headers(arrived), keys).view(FACT_SALES).totals(by, measures(*figures))
+        details = union_all(map(StarPlan(arrived, keys).details, feeds_of(FACT_SALES)))
+        sold = products().near(details.withColumnRenamed(DIM_PRODUCT.foreign_key, DIM_PRODUCT.key))
+        sales = StarPlan(headers.completing(arrived), keys, {DIM_PRODUCT: sold}).view(FACT_SALES)
+        totals = sales.totals(by, measures(*figures))
         if transaction.has(MONTHLY_KPIS):
             totals = add_up(totals.unionByName(transaction.read(MONTHLY_KPIS)), by, figures)
         transaction.replace(MONTHLY_KPIS, totals)
@@ -61,14 +71,23 @@ def keep_monthly_kpis_current(inbox: Inbox, store: TableStore, sources: Sources)
     return apply_arrivals(inbox, _DETAILS, sources, store, MONTHLY_KPIS, add_lines)
 
 
-def _with_relevant_headers(arrived: Sources) -> Sources:
-    """Keep only the headers of the orders in a batch, so that the others are neither parsed nor shuffled."""
+class _HeaderLookup:
+    """The sales headers of `sources`. The first batch parses them, and each reads only the ranges of its orders."""
+
+    def __init__(self, sources: Sources) -> None:
+        self._sources = sources
+        self._parsed: dict[Export, RangedTable] = {}
 
-    def relevant(headers: Export) -> DataFrame:
-        rows = arrived.raw(headers).withColumn("_order", arrived.field(headers, "order_id"))
-        return narrow_for_join(rows, "_order", arrived.read(_DETAILS_OF[headers], "order_id"))
+    def completing(self, arrived: Sources) -> Sources:
+        """A batch of lines with their headers and few others."""
+        return arrived.replacing(in_parallel(arrived.spark, partial(self._headers_for, arrived), _HEADERS))
 
-    return arrived.replacing(in_parallel(arrived.spark, relevant, _HEADERS))
+    def _headers_for(self, arrived: Sources, export: Export) -> DataFrame:
+        if export not in self._parsed:
+            typed = self._sources.read(export).toDF(*(field.landed_name for field in export.fields))
+            self._parsed[export] = RangedTable.staged(typed, "order_id")
+        orders = arrived.read(_DETAILS_OF[export], "order_id")
+        return narrow_for_join(self._parsed[export].near(orders), "order_id", orders)
 
 
 def keep_daily_freight_tax_current(inbox: Inbox, store: TableStore) -> StreamingQuery:

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from starmart.concurrency import in_parallel
 from starmart.errors import StarmartError
-from starmart.operators.keysets import key_sets
-from starmart.plans.dimensions import MemberKeys, listed_keys
+from starmart.operators.keysets import key_ranges, key_sets, suited_to
+from starmart.plans.dimensions import OVERFLOW, MemberKeys, listed_keys
 from starmart.plans.feeds import feeds_of
 from starmart.plans.measures import LINES, REVENUE, add_up
 from starmart.plans.star import StarPlan
@@ -21,42 +21,49 @@ from starmart.schema import DIM_EMPLOYEE, FACT_SALES, Dimension, Fact, Table
 from starmart.sources.exports import Sources
 from starmart.sources.store import Snapshot, TableStore, Transaction
 from starmart.warehouse.refresh import last_order_ids
-from starmart.warehouse.tables import StoredStar, create_table, last_fact_key, load_table
+from starmart.warehouse.tables import StoredStar, create_table, last_fact_key, load_table, stored_offsets
 
 MONTHLY_SALES = "monthly_sales"
 
 _MONTHLY_FIGURES = {"line_count": LINES, "revenue": REVENUE}
 
 
-class KeyRangeError(StarmartError):
-    """System A's ids have grown into the range that the stored warehouse gives to B's members."""
-
-
-def stored_keys(warehouse: Snapshot, dimensions: Sequence[Dimension]) -> MemberKeys:
-    """The keys of stored dimensions, with the offsets that those were built on.
+def loaded_offsets(warehouse: Snapshot, dimensions: Sequence[Dimension]) -> dict[Dimension, int]:
+    """The offsets that the stored dimensions were built on.
 
     Offsets worked out afresh would move whenever A gains a member, and B's sales would go to the wrong ones.
     """
-    offsets = {each: warehouse.marks(each.name).get("key_offset") for each in dimensions}
-    if None in offsets.values():
+    offsets = stored_offsets(warehouse, dimensions)
+    if len(offsets) < len(dimensions):
         raise StarmartError(f"The dimensions in {warehouse.location} are not loaded; run a full refresh first.")
-    return MemberKeys(offsets, key_sets({each: warehouse.read(each.name) for each in dimensions}).get)
+    return offsets
+
+
+def stored_keys(warehouse: Snapshot, dimensions: Sequence[Dimension]) -> MemberKeys:
+    """The keys of stored dimensions."""
+    offsets = loaded_offsets(warehouse, dimensions)
+    members = {each: warehouse.read(each.name) for each in dimensions}
+    ranges = key_ranges(members)
+    sets = {each: suited_to(ranges[each], members[each]) for each in dimensions}
+    return MemberKeys(offsets, sets.get, [each for each in dimensions if (ranges[each].highest or 0) >= OVERFLOW])
+
+
+def refuse_if_streamed(warehouse: Snapshot, fact: Fact) -> None:
+    if "last_batch" in warehouse.marks(fact.name):
+        raise StarmartError(f"A stream feeds {fact.name}; loading it from exports too would double its lines.")
 
 
 def append_new_members(transaction: Transaction, sources: Sources, dimensions: Sequence[Dimension]) -> None:
     """Append the members that `sources` list and the stored dimensions lack."""
-    plan = StarPlan(sources, stored_keys(transaction, dimensions))
-    first_free_keys = listed_keys(sources, gap=1).offsets
-    for each in dimensions:
-        if first_free_keys[each] > plan.keys.offsets[each]:
-            raise KeyRangeError(f"A's {each.role} ids have reached B's keys; the warehouse needs a full refresh.")
-    _append_all(transaction, {each: plan.keys.of(each).drop(plan.members(each), each.key) for each in dimensions})
+    plan = StarPlan(sources, listed_keys(sources, loaded_offsets(transaction, dimensions)))
+    stored = key_sets({each: transaction.read(each.name) for each in dimensions})
+    _append_all(transaction, {each: stored[each].drop(plan.members(each), each.key) for each in dimensions})
 
 
-def append_lines(transaction: Transaction, sources: Sources, fact: Fact) -> None:
-    """Append all of a fact's lines in `sources`, and a placeholder for each employee not yet stored."""
-    plan = StarPlan(sources, stored_keys(transaction, fact.dimensions))
+def append_lines(transaction: Transaction, plan: StarPlan, fact: Fact) -> None:
+    """Append all of a fact's lines in a plan on the stored keys, and a placeholder for each new employee."""
     _append_all(transaction, {DIM_EMPLOYEE: plan.placeholders(feeds_of(fact)), fact: plan.fact(fact)})
+    transaction.marks(fact.name)["key_offsets"] = {each.name: plan.keys.offsets[each] for each in fact.dimensions}
 
 
 def _append_all(transaction: Transaction, additions: Mapping[Table, DataFrame]) -> None:
@@ -75,22 +82,21 @@ def load_new_orders(sources: Sources, store: TableStore, facts: Sequence[Fact] =
     with store.transaction() as transaction:
         for fact in facts:
             _extend(transaction, sources, fact)
-        _update_monthly_totals(transaction)
+        update_monthly_totals(transaction)
     return transaction.read(MONTHLY_SALES)
 
 
 def _extend(transaction: Transaction, sources: Sources, fact: Fact) -> None:
     if not transaction.has(fact.name):
         create_table(transaction, fact)
-    marks = transaction.marks(fact.name)
-    if "last_batch" in marks:
-        raise StarmartError(f"A stream feeds {fact.name}; loading by order id too would double its lines.")
-    loaded = marks.setdefault("last_order_ids", {})
+    refuse_if_streamed(transaction, fact)
+    loaded = transaction.marks(fact.name).setdefault("last_order_ids", {})
     offered = last_order_ids(sources, fact)
     advanced = {system: last for system, last in offered.items() if system not in loaded or last > loaded[system]}
     if advanced:
         append_new_members(transaction, sources, fact.dimensions)
-        append_lines(transaction, _orders_after(sources, fact, loaded), fact)
+        keys = stored_keys(transaction, fact.dimensions)
+        append_lines(transaction, StarPlan(_orders_after(sources, fact, loaded), keys), fact)
         loaded.update(advanced)
 
 
@@ -100,12 +106,12 @@ def _orders_after(sources: Sources, fact: Fact, loaded: Mapping[str, int]) -> So
         export: sources.raw(export).where(sources.field(export, "order_id") > loaded[feed.system])
         for feed in feeds_of(fact)
         if feed.system in loaded
-        for export in (feed.headers, feed.details)
+        for export in feed.exports
     }
     return sources.replacing(newer)
 
 
-def _update_monthly_totals(transaction: Transaction) -> None:
+def update_monthly_totals(transaction: Transaction) -> None:
     """Merge in the fact rows not totalled yet. After a full reload of the fact, that is all of them."""
     marks = transaction.marks(FACT_SALES.name)
     totalled, last_key = marks.get("totalled_through_key"), last_fact_key(transaction, FACT_SALES)

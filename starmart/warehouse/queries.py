@@ -1,6 +1,7 @@
 """Warehouse loads, straight from a folder of landing tables.
 
-Each stores its tables at `location`, or in a new scratch folder if none is given.
+Each stores its tables at `location`, or in a new scratch folder if none is given. Those that only need a
+warehouse use the one that is there, and build only the tables that it lacks.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans.star import landed_star
+from starmart.plans.star import landed_sales, landed_star
 from starmart.schema import (
     DIM_CUSTOMER,
     DIM_EMPLOYEE,
@@ -21,15 +22,22 @@ from starmart.schema import (
 )
 from starmart.sources.jdbc import embedded_database
 from starmart.sources.landing import landing_sources
+from starmart.sources.snapshots import later_sources
 from starmart.sources.store import open_store
 from starmart.warehouse import tables
+from starmart.warehouse.catch_up import catch_up_warehouse
 from starmart.warehouse.publish import publish_warehouse
-from starmart.warehouse.refresh import rebuild_tables, refresh_warehouse
+from starmart.warehouse.refresh import rebuild_tables, refresh_warehouse, warehouse_at
 
 
 def warehouse_full_refresh(spark: SparkSession, landing: str, location: str | None = None) -> DataFrame:
     """Rebuild, validate and store the whole star schema, and report the outcome per table."""
-    return refresh_warehouse(landing_sources(spark, landing), open_store(spark, location)).tables
+    return refresh_warehouse(landing_sources(spark, landing), open_store(spark, location)).tables.drop("missing_column")
+
+
+def warehouse_catch_up(spark: SparkSession, landing: str, location: str | None = None) -> DataFrame:
+    """Bring the warehouse up to the later snapshot without re-keying it, and report what changed per member."""
+    return catch_up_warehouse(later_sources(spark, landing), warehouse_at(spark, landing, location))
 
 
 def dim_product(spark: SparkSession, landing: str, location: str | None = None) -> DataFrame:
@@ -69,19 +77,18 @@ def export_inventory(spark: SparkSession, landing: str) -> DataFrame:
 
 def sales_load_summary(spark: SparkSession, landing: str) -> DataFrame:
     """The control totals of the sales that a load would store: lines, revenue and taxed lines."""
-    return tables.sales_load_summary(landed_star(spark, landing).fact(FACT_SALES))
+    return tables.sales_load_summary(landed_sales(spark, landing))
 
 
 def sql_database_publish(
     spark: SparkSession, landing: str, location: str | None = None, url: str | None = None
 ) -> DataFrame:
-    """Build the six tables, publish them to the database at `url` and summarise them as read back.
+    """Publish the six tables to the database at `url` and summarise them as read back.
 
     Without a URL, an embedded database that only this process sees stands in.
     """
     with nullcontext(url) if url else embedded_database(spark) as target:
-        store = rebuild_tables(landed_star(spark, landing), open_store(spark, location))
-        return publish_warehouse(store, target)
+        return publish_warehouse(warehouse_at(spark, landing, location), target)
 
 
 def _rebuilt(spark: SparkSession, landing: str, location: str | None, table: Table) -> DataFrame:

@@ -5,99 +5,126 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.concurrency import in_parallel, together
 from starmart.errors import StarmartError
-from starmart.operators.keysets import key_ranges
-from starmart.operators.numbering import assign_surrogate_keys
-from starmart.plans.dimensions import MEMBER_EXPORTS
+from starmart.functions.aggregates import total
+from starmart.operators.numbering import numbered, with_places
+from starmart.plans.dimensions import MEMBER_EXPORTS, listed_keys
 from starmart.plans.feeds import feeds_of
-from starmart.plans.star import StarPlan
-from starmart.quality.constraints import audit
-from starmart.schema import DIMENSIONS, FACT_PURCHASES, FACT_SALES, FACTS, TABLES, Fact, Table
-from starmart.scratch import checkpoint
+from starmart.plans.star import StarPlan, landed_star
+from starmart.quality.constraints import Findings, audit, complaints, violations_table
+from starmart.schema import DIM_EMPLOYEE, DIMENSIONS, FACT_PURCHASES, FACT_SALES, FACTS, TABLES, Fact, Table
+from starmart.scratch import stage
 from starmart.session import small_table
 from starmart.sources.csv_folders import csv_sources
 from starmart.sources.exports import Sources
 from starmart.sources.layouts import EXPORTS, Export
-from starmart.sources.store import TableStore, Transaction
-from starmart.warehouse.tables import ensure_warehouse, load_table, row_counts, sales_load_summary
+from starmart.sources.store import Snapshot, TableStore, Transaction, open_store
+from starmart.warehouse.tables import (
+    ensure_warehouse,
+    load_table,
+    row_counts,
+    sales_load_summary,
+    stored_offsets,
+    stored_star,
+)
 
 log = logging.getLogger(__name__)
 
 SALES_STAR = (*FACT_SALES.dimensions, FACT_SALES)
+LOADED_EXPORTS = "loaded_exports"
 
 _OUTCOME = (
     "table_name string, source_rows bigint, prepared_rows bigint, bad_rows bigint, status string, "
-    "stored_rows bigint"
+    "stored_rows bigint, missing_column string"
 )
 
 
+class RebuildError(StarmartError):
+    """Rebuilding only some tables would leave stored lines without their members."""
+
+
 @dataclass(frozen=True)
 class RefreshReport:
     """What a refresh did.
 
-    `tables` has one row per table: `source_rows` offered, `prepared_rows` after repair, `bad_rows` that
-    break a not-null or length rule, `status` (`loaded`, `empty` or `blocked`) and `stored_rows` read back.
-    `violations` lists the broken rules, and `exports` the rows read per export.
+    `tables` has one row per table: `source_rows` offered, `prepared_rows` after repair, `bad_rows` that break a
+    not-null or length rule, `status` (`loaded`, `empty`, `blocked`, or `skipped` for a `missing_column`) and
+    `stored_rows` read back. `violations` lists the broken rules and `exports` the rows read per export.
+    `sales` has the prepared sales lines, whether they were stored or not.
     """
 
     blocked: bool
     tables: DataFrame
     violations: DataFrame
     exports: DataFrame
+    sales: DataFrame
 
 
 def refresh_warehouse(sources: Sources, store: TableStore) -> RefreshReport:
     """Rebuild all six tables. If any of them breaks a rule, none is stored and the old ones stay.
 
-    The tables are published together, so a run that stops anywhere can simply be started again.
+    The tables are published together with the rows read per export, so a run that stops anywhere can simply be
+    started again. Purchases whose exports lack a required column are skipped, and their fact ends empty.
     """
     if not any(map(sources.has, EXPORTS)):
         raise StarmartError("Not one export was found, so the warehouse is left as it is.")
     spark, plan = sources.spark, StarPlan(sources)
     ensure_warehouse(store)
-    planned = {table: _planned(plan, table) for table in TABLES}
-    prepared = in_parallel(spark, lambda table: _settled(table, planned[table]), TABLES)
-
-    checks, inventory = audit(prepared), sources.inventory()
-    findings, exports = together(spark, checks.collect, inventory.collect)
-    broken = [finding for finding in findings if finding.violations]
-    _log(exports, broken)
-    if not broken:
+    inventory, _ = together(spark, sources.inventory, lambda: plan.keys)
+    # Each table is computed once, so that the rows which are validated are the very ones which are stored.
+    prepared = in_parallel(spark, lambda each: (with_places if each in FACTS else stage)(_planned(plan, each)), TABLES)
+    findings = audit(prepared)
+    prepared |= {fact: numbered(prepared[fact], fact.key, findings[fact].partition_rows) for fact in FACTS}
+    _warn(sources, findings)
+
+    blocked = bool(complaints(findings))
+    if not blocked:
         with store.transaction() as transaction:
             for group in (DIMENSIONS, FACTS):
                 _replace(transaction, plan, {table: prepared[table] for table in group})
+            transaction.replace(LOADED_EXPORTS, inventory.coalesce(1))
 
     return RefreshReport(
-        blocked=bool(broken),
-        tables=small_table(spark, _outcomes(exports, findings, row_counts(store.snapshot())), _OUTCOME),
-        violations=small_table(spark, broken, checks.schema).drop("row_count", "bad_rows"),
-        exports=small_table(spark, exports, inventory.schema),
+        blocked,
+        tables=small_table(spark, _outcomes(sources, findings, row_counts(store.snapshot())), _OUTCOME),
+        violations=violations_table(spark, findings).where("violations > 0"),
+        exports=inventory,
+        sales=prepared[FACT_SALES],
     )
 
 
 def refresh_from_csv(
-    spark: SparkSession, folder_a: str | None, folder_b: str | None, location: str, encoding: str = "UTF-8"
+    spark: SparkSession,
+    folder_a: str | None,
+    folder_b: str | None,
+    location: str,
+    encoding: str = "UTF-8",
+    date_formats: Sequence[str] = (),
+    multi_line: bool = True,
 ) -> DataFrame:
-    """Refresh the warehouse at `location` from the systems' CSV folders and return the closing summary.
+    """Refresh the warehouse at `location` from the systems' CSV folders and return the `closing_summary`."""
+    store, sources = TableStore(spark, location), csv_sources(spark, folder_a, folder_b, encoding, (), multi_line)
+    return closing_summary(store, refresh_warehouse(sources.with_date_formats(date_formats), store))
 
-    Missing exports and the rows read from the others are logged.
-    """
-    store = TableStore(spark, location)
-    report = refresh_warehouse(csv_sources(spark, folder_a, folder_b, encoding), store)
-    return closing_summary(store, report)
+
+def load_drifted_exports(
+    spark: SparkSession, folder_a: str | None, folder_b: str | None, location: str, date_formats: Sequence[str] = ()
+) -> DataFrame:
+    """Like `refresh_from_csv`, for exports whose columns or date layouts are in doubt; returns the `drift_summary`."""
+    sources = csv_sources(spark, folder_a, folder_b).with_date_formats(date_formats)
+    return drift_summary(refresh_warehouse(sources, TableStore(spark, location)))
 
 
 def closing_summary(store: TableStore, report: RefreshReport) -> DataFrame:
     """One row on the stored warehouse after a refresh: its status, table sizes and sales totals."""
     stored = {row.table_name: row.stored_rows for row in report.tables.collect()}
     names = {**{each: each.role for each in DIMENSIONS}, FACT_SALES: "sales", FACT_PURCHASES: "purchase"}
-    return sales_load_summary(store.read(FACT_SALES.name)).select(
+    return sales_load_summary(stored_star(store).view(FACT_SALES)).select(
         F.lit("blocked" if report.blocked else "loaded").alias("status"),
         *(F.lit(stored[table.name]).cast("bigint").alias(f"{name}_rows") for table, name in names.items()),
         "total_revenue",
@@ -106,64 +133,103 @@ def closing_summary(store: TableStore, report: RefreshReport) -> DataFrame:
     )
 
 
+def drift_summary(report: RefreshReport) -> DataFrame:
+    """Each table's outcome and missing column. The sales also show how their dates were read, and their revenue."""
+    moments = report.sales.groupBy("order_date").agg(F.sum("total_revenue").alias("revenue"))
+    dates = moments.select(
+        F.lit(FACT_SALES.name).alias("table_name"),
+        F.min("order_date").alias("first_date"),
+        F.max("order_date").alias("last_date"),
+        F.count("*").alias("distinct_dates"),
+        total("revenue").alias("revenue"),
+    )
+    outcomes = report.tables.select("table_name", "status", "missing_column", "prepared_rows", "stored_rows")
+    return outcomes.join(stage(dates), "table_name", "left")
+
+
+def warehouse_at(
+    spark: SparkSession, landing: str, location: str | None, tables: Sequence[Table] = TABLES
+) -> TableStore:
+    """The store at `location`, with those of `tables` that it lacks built from a landing folder.
+
+    No table that is there is replaced, and if all are there the landing folder is not even opened.
+    """
+    store = open_store(spark, location)
+    present = store.snapshot()
+    absent = [table for table in tables if not present.has(table.name)]
+    return rebuild_tables(landed_star(spark, landing), store, absent) if absent else store
+
+
 def rebuild_tables(plan: StarPlan, store: TableStore, tables: Sequence[Table] = TABLES) -> TableStore:
-    """Replace the chosen tables together, without the refresh's validation. Returns `store`."""
+    """Replace the chosen tables together, without checking nulls and lengths. Returns `store`.
+
+    They are keyed like the loaded tables that stay. If a line would still lose its member, nothing is replaced.
+    """
     with store.transaction() as transaction:
+        staying = [table for table in TABLES if table not in tables and stored_offsets(transaction, [table])]
+        if staying:
+            plan = StarPlan(plan.sources, listed_keys(plan.sources, stored_offsets(transaction, staying)))
+        orders = [export for fact in FACTS if fact in tables for feed in feeds_of(fact) for export in feed.exports]
+        together(plan.spark, lambda: plan.sources.census(orders), lambda: plan.keys)
         _replace(transaction, plan, {table: _planned(plan, table) for table in tables})
+        _check_references(transaction, tables, staying)
     return store
 
 
-def last_order_ids(sources: Sources, fact: Fact) -> dict[str, int]:
-    """The highest id among a fact's orders, for each system that has any."""
-    ranges = key_ranges({feed.system: sources.read(feed.headers, "order_id") for feed in feeds_of(fact)})
-    return {system: ids.highest for system, ids in ranges.items() if ids.count}
+def fact_marks(plan: StarPlan, fact: Fact) -> dict[str, dict[str, int]]:
+    """What later loads continue from: the offsets of the fact's keys, and each system's highest order id."""
+    offsets = {each.name: plan.keys.offsets[each] for each in fact.dimensions}
+    return {"key_offsets": offsets, "last_order_ids": last_order_ids(plan.sources, fact)}
 
 
-def _planned(plan: StarPlan, table: Table) -> DataFrame:
-    return plan.fact(table) if isinstance(table, Fact) else plan.dimension(table)
+def last_order_ids(sources: Sources, fact: Fact) -> dict[str, int]:
+    """The highest id among a fact's orders, for each system that has any and whose lines could be read."""
+    headers = {feed.system: feed.headers for feed in feeds_of(fact) if sources.has(feed.details)}
+    counted = sources.census(list(headers.values()))
+    highest = {system: counted[export].last_order_id for system, export in headers.items()}
+    return {system: order_id for system, order_id in highest.items() if order_id is not None}
 
 
-def _settled(table: Table, rows: DataFrame) -> DataFrame:
-    """Compute the rows once, so that those which are validated are the very ones which are stored."""
-    return assign_surrogate_keys(rows, table.key) if isinstance(table, Fact) else checkpoint(rows)
+def _planned(plan: StarPlan, table: Table) -> DataFrame:
+    """Employees come with their origin, because a placeholder's key does not tell which system named it."""
+    if isinstance(table, Fact):
+        return plan.fact(table)
+    return plan.traced(table) if table is DIM_EMPLOYEE else plan.dimension(table)
 
 
 def _replace(transaction: Transaction, plan: StarPlan, tables: Mapping[Table, DataFrame]) -> None:
-    """Store tables side by side, with the marks that later incremental loads continue from."""
-
-    def replace(table: Table) -> None:
-        write = partial(load_table, transaction, table, tables[table])
-        _, marks = together(plan.spark, write, partial(_marks, plan, table))
+    in_parallel(plan.spark, lambda table: load_table(transaction, table, tables[table]), tables)
+    for table in tables:
+        marks = fact_marks(plan, table) if isinstance(table, Fact) else {"key_offset": plan.keys.offsets[table]}
         transaction.marks(table.name).update(marks)
 
-    in_parallel(plan.spark, replace, tables)
 
-
-def _marks(plan: StarPlan, table: Table) -> dict[str, object]:
-    if isinstance(table, Fact):
-        return {"last_order_ids": last_order_ids(plan.sources, table)}
-    return {"key_offset": plan.keys.offsets[table]}
+def _check_references(warehouse: Snapshot, rebuilt: Sequence[Table], staying: Sequence[Table]) -> None:
+    references = ({fact, dimension} for fact in FACTS for dimension in fact.dimensions)
+    affected = {table for ends in references if ends & set(rebuilt) and ends & set(staying) for table in ends}
+    if affected:
+        if broken := complaints(audit({table: warehouse.read(table.name) for table in affected}, keys_only=True)):
+            raise RebuildError(f"Nothing was replaced, since then {'; '.join(broken)}. Refresh or catch up instead.")
 
 
-def _log(exports: Sequence[Row], broken: Sequence[Row]) -> None:
-    for export in exports:
-        log.info("Export %(source_system)s/%(export_name)s: %(status)s, %(row_count)d rows.", export.asDict())
-    for finding in broken:
-        message = "Refresh blocked: %(violations)d rows break %(rule)s on %(table_name)s.%(column_name)s."
-        log.warning(message, finding.asDict())
+def _warn(sources: Sources, findings: Mapping[Table, Findings]) -> None:
+    for complaint in complaints(findings):
+        log.warning("Refresh blocked: %s.", complaint)
+    for fact in FACTS:
+        if (offered := _source_rows(sources, fact)) and not findings[fact].rows:
+            log.warning("None of the %d lines offered to %s was kept. Check their dates and keys.", offered, fact.name)
 
 
-def _outcomes(exports: Sequence[Row], findings: Sequence[Row], stored: Mapping[str, int]) -> Iterator[tuple]:
-    """The rows of `RefreshReport.tables`, from the inventory, the audit and the counts read back."""
-    offered = {(export.source_system, export.export_name): export.row_count for export in exports}
-    audited = {finding.table_name: finding for finding in findings}
-    blocked = any(finding.violations for finding in findings)
-    for table in TABLES:
-        found = audited[table.name]
-        source_rows = sum(offered[export.system, export.title] for export in _raw_exports(table))
-        status = "blocked" if blocked else "loaded" if found.row_count else "empty"
-        yield table.name, source_rows, found.row_count, found.bad_rows, status, stored[table.name]
+def _outcomes(sources: Sources, findings: Mapping[Table, Findings], stored: Mapping[str, int]) -> Iterator[tuple]:
+    """The rows of `RefreshReport.tables`."""
+    for table, found in findings.items():
+        feeds = feeds_of(table) if isinstance(table, Fact) else ()
+        missing = ", ".join(name for feed in feeds for each in feed.exports for name in sources.missing_columns(each))
+        status = "skipped" if missing else "blocked" if complaints(findings) else "loaded" if found.rows else "empty"
+        counts = _source_rows(sources, table), found.rows, found.bad_rows
+        yield table.name, *counts, status, stored[table.name], missing or None
 
 
-def _raw_exports(table: Table) -> Sequence[Export]:
-    return [feed.details for feed in feeds_of(table)] if isinstance(table, Fact) else MEMBER_EXPORTS[table]
+def _source_rows(sources: Sources, table: Table) -> int:
+    exports: Sequence[Export] = MEMBER_EXPORTS.get(table) or [feed.details for feed in feeds_of(table)]
+    return sum(census.rows for census in sources.census(exports).values())

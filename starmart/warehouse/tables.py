@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +11,11 @@ from starmart.files import stored_bytes
 from starmart.functions.aggregates import safe_ratio, total
 from starmart.operators.conform import union_all
 from starmart.operators.numbering import assign_surrogate_keys
-from starmart.plans.views import TableView
+from starmart.plans.dimensions import ORIGIN, OVERFLOW
+from starmart.plans.measures import LINES, REVENUE, lines_where
+from starmart.plans.views import FactView, TableView
 from starmart.schema import DIMENSIONS, FACT_SALES, FACTS, MONEY_TOTAL, TABLES, Dimension, Fact, Table
+from starmart.scratch import cached
 from starmart.session import fit_shuffles_to, small_table
 from starmart.sources.store import Snapshot, TableStore, Transaction
 
@@ -50,6 +53,7 @@ def create_table(transaction: Transaction, table: Table) -> None:
         transaction.create(table.name, f"{table.ddl}, year int", partition_by="year")
     else:
         transaction.create(table.name, table.ddl)
+        transaction.create(origins_name(table), f"{table.key} bigint, source_system string, source_id bigint")
 
 
 def ensure_warehouse(store: TableStore) -> list[Table]:
@@ -66,7 +70,7 @@ def clear_warehouse(store: TableStore) -> dict[str, int]:
     with store.transaction() as transaction:
         removed = row_counts(transaction)
         for table in (*FACTS, *DIMENSIONS):
-            transaction.truncate(table.name)
+            create_table(transaction, table)
     return removed
 
 
@@ -83,21 +87,57 @@ def reset_warehouse(store: TableStore) -> DataFrame:
 def load_table(transaction: Transaction, table: Table, rows: DataFrame, append: bool = False) -> DataFrame:
     """Replace or extend `table` with its declared types, and return the written rows as stored.
 
-    Fact rows that have no key yet are numbered on from the last stored one.
+    Fact rows that have no key yet are numbered on from the last stored one. Members that come with their origin
+    have it stored as well.
     """
     if not (append and transaction.has(table.name)):
         create_table(transaction, table)
     if not isinstance(table, Fact):
-        return transaction.append(table.name, rows)
+        return _append_members(transaction, table, rows)
     last_key = last_fact_key(transaction, table)
     if table.key not in rows.columns:
         rows = assign_surrogate_keys(rows, table.key, after=last_key)
-    written = transaction.append(table.name, rows.withColumn("year", F.year(table.date_column)))
+    by_year = rows.withColumn("year", F.year(table.date_column)).hint("rebalance", "year")
+    written = transaction.append(table.name, by_year)
     if append:
         transaction.marks(table.name)["last_key"] = max(last_key, _largest_key(written, table))
     return written
 
 
+def _append_members(transaction: Transaction, dimension: Dimension, members: DataFrame) -> DataFrame:
+    if not set(ORIGIN) <= set(members.columns):
+        return transaction.append(dimension.name, members)
+    with cached(members):
+        transaction.append(origins_name(dimension), members.select(dimension.key, *ORIGIN))
+        return transaction.append(dimension.name, members)
+
+
+def origins_name(dimension: Dimension) -> str:
+    """The table that has the `source_system` and `source_id` behind the dimension's keys."""
+    return f"{dimension.role}_origins"
+
+
+def stored_members(warehouse: Snapshot, dimension: Dimension) -> DataFrame:
+    """A stored dimension with each member's origin. Where none is stored, it follows from the key."""
+    key, offset = F.col(dimension.key), stored_offsets(warehouse, [dimension])[dimension]
+    members = warehouse.read(dimension.name).join(warehouse.read(origins_name(dimension)), dimension.key, "left")
+    is_of_b = key.between(offset, OVERFLOW - 1)
+    implied = {
+        "source_system": F.when(is_of_b, "B").otherwise("A"),
+        "source_id": key - F.when(is_of_b, offset).when(key >= OVERFLOW, OVERFLOW).otherwise(0),
+    }
+    return members.withColumns({name: F.coalesce(name, value) for name, value in implied.items()})
+
+
+def stored_offsets(warehouse: Snapshot, tables: Iterable[Table]) -> dict[Dimension, int]:
+    """The offsets of B's ids on which the loaded ones among `tables` were built."""
+    offsets = {}
+    for table in (table for table in tables if warehouse.has(table.name)):
+        marks = warehouse.marks(table.name)
+        offsets |= marks.get("key_offsets", {table.name: marks.get("key_offset")})
+    return {each: offsets[each.name] for each in DIMENSIONS if offsets.get(each.name) is not None}
+
+
 def last_fact_key(snapshot: Snapshot, fact: Fact) -> int:
     """The largest surrogate key given out, or 0. Appends note it, so that the next one need not scan."""
     noted = snapshot.marks(fact.name).get("last_key")
@@ -110,16 +150,12 @@ def _largest_key(rows: DataFrame, table: Table) -> int:
     return rows.agg(F.max(table.key)).collect()[0][0] or 0
 
 
-def table_counts(snapshot: Snapshot) -> DataFrame:
-    """The `row_count` of each of the six tables by `table_name`. No column is read for it."""
-    return union_all(
-        snapshot.read(table.name).selectExpr(f"'{table.name}' AS table_name", "count(*) AS row_count")
-        for table in TABLES
-    )
-
-
 def row_counts(snapshot: Snapshot) -> dict[str, int]:
-    return dict(table_counts(snapshot).collect())
+    """The rows of each of the six tables by name, from one job that reads no column."""
+    names = [table.name for table in TABLES]
+    rows = union_all(snapshot.read(name).select(F.lit(place).alias("place")) for place, name in enumerate(names))
+    counts = dict(rows.groupBy("place").count().collect())
+    return {name: counts.get(place, 0) for place, name in enumerate(names)}
 
 
 def table_summaries(read: Callable[[str], DataFrame]) -> DataFrame:
@@ -138,11 +174,13 @@ def table_summaries(read: Callable[[str], DataFrame]) -> DataFrame:
     return union_all(map(summary, TABLES))
 
 
-def sales_load_summary(sales: DataFrame) -> DataFrame:
+def sales_load_summary(sales: FactView) -> DataFrame:
     """One row on a sales fact: its lines, their total and mean revenue, and those that bear freight tax."""
-    return sales.agg(
-        F.count("*").alias("sales_rows"),
-        total("total_revenue").alias("total_revenue"),
-        safe_ratio(F.sum("total_revenue"), F.count("total_revenue")).alias("avg_revenue"),
-        F.count_if(F.col("tax_rate") > 0).alias("taxed_lines"),
-    )
+    figures = {
+        "sales_rows": LINES,
+        "total_revenue": REVENUE,
+        "priced_lines": lines_where("total_revenue", F.isnotnull),
+        "taxed_lines": lines_where("tax_rate", lambda rate: F.col(rate) > 0),
+    }
+    mean = safe_ratio(F.col("total_revenue"), F.col("priced_lines")).alias("avg_revenue")
+    return sales.totals([], figures).select("sales_rows", "total_revenue", mean, "taxed_lines")

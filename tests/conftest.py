@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from starmart.session import build_session
 from starmart.sources.store import TableStore
-from tests.landings import awkward_tables, small_shop, write_landing
+from tests.landings import awkward_snapshot, awkward_tables, small_shop, write_landing
 
 
 @pytest.fixture(scope="session")
@@ -52,8 +52,10 @@ def packed_keys(monkeypatch) -> None:
 @pytest.fixture(scope="session")
 def sample_data() -> Callable[[str], str]:
     """The landing folder of the sample tables at a scale such as `sf0.001`."""
-    root = Path(os.environ["TEST_DATA_DIR"])
-    return lambda scale: str(root / scale)
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return lambda scale: str(Path(root, scale))
 
 
 @pytest.fixture(scope="session")
@@ -63,7 +65,7 @@ def sample(sample_data) -> str:
 
 @pytest.fixture(scope="session")
 def awkward(tmp_path_factory) -> str:
-    return write_landing(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+    return write_landing(tmp_path_factory.mktemp("awkward"), **awkward_tables(), **awkward_snapshot())
 
 
 @pytest.fixture(scope="session")

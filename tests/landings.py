@@ -84,6 +84,33 @@ def small_shop(**replaced: Sequence[dict]) -> dict[str, Sequence[dict]]:
     }
 
 
+# Each landing table's stack in the later snapshot, and the columns that are named differently there.
+_STACKS = {
+    "a_products": ("later_products", {}),
+    "b_products": ("later_products", {"product_id": "b_product_id"}),
+    "a_contacts": ("later_contacts", {}),
+    "b_contacts": ("later_contacts", {"id": "b_id"}),
+    "a_orders": ("later_orders", {}),
+    "a_purchase_orders": ("later_orders", {}),
+    "b_orders": ("later_orders", {name: f"b_{name}" for name in ("order_id", "customer_id", "employee_id")}),
+    "a_order_details": ("later_lines", {}),
+    "a_purchase_details": ("later_lines", {"id": "purchase_line_id"}),
+    "b_order_details": ("later_lines", {"order_id": "b_order_id", "product_id": "b_product_id"}),
+}
+
+
+def as_snapshot(tables: dict[str, Sequence[dict]]) -> dict[str, list[dict]]:
+    """Landing tables as the four stacks of a later snapshot. Rows are numbered in their order."""
+    stacks = {stack: [] for stack, _ in _STACKS.values()}
+    for table, (stack, renamed) in _STACKS.items():
+        columns = {column.split()[0] for column in LANDING_SCHEMAS[stack].split(", ")}
+        for record in tables[table]:
+            values = {renamed.get(name, name): value for name, value in record.items()}
+            numbered = values | {"row_id": len(stacks[stack]), "table_name": table}
+            stacks[stack].append({name: numbered[name] for name in numbered.keys() & columns})
+    return stacks
+
+
 _ODD_NUMBERS = [None, "", " ", "NaN", "inf", "$1", "1,0", "\t1", "1\n", "١٢", "1e400", "0x10", "1_0", "1d", "."]
 _NUMBERS = ["500", "499.99995", "499.9999", " 12.5 ", ".5", "5.", "-3.005", "5e-02", "+7", "0", "1234.565", "2E3"]
 _COUNTS = ["1", "2.0", " 3", "0012", "-4", "0", "1e1", "25"]
@@ -226,3 +253,15 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         ],
         "export_files": [draw.file(n) for n in range(150)],
     }
+
+
+def awkward_snapshot() -> dict[str, list[dict]]:
+    """A later state of `awkward_tables`: some rows are gone, some come again with other values, and A has grown."""
+    draw, before, others = random.Random(1), awkward_tables(), awkward_tables(seed=1)
+    later = {
+        table: [*draw.sample(rows, len(rows) * 9 // 10), *draw.sample(others[table], len(rows) // 8), {}]
+        for table, rows in before.items()
+    }
+    later["a_products"].append({"id": 1011, "category": "Cordials"})
+    later["a_contacts"] += [{"id": 1017, "kind": "customer"}, {"id": 1030, "kind": "employee"}]
+    return as_snapshot(later)

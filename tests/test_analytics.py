@@ -1,8 +1,10 @@
 """Analyses on a tiny shop, with figures worked out by hand."""
 
+from datetime import date
+
 from starmart.analytics import queries
 from tests.comparing import rows
-from tests.landings import line, order, small_shop
+from tests.landings import as_snapshot, line, order, small_shop
 
 
 def purchase(number: int, created: str, **changes: object) -> tuple[dict, dict]:
@@ -17,6 +19,91 @@ def purchases(*made: tuple[dict, dict]) -> dict:
     return {"a_purchase_orders": headers, "a_purchase_details": details}
 
 
+def sales(*made: tuple[int, str, float | None]) -> dict:
+    """The tables for sales of one unit of the first product, each given by its customer, date and price."""
+    firms = {1: "Alder", 2: "Alder", 3: "alder", 4: None, 5: "Elm", 6: "Fir"}
+    return {
+        "a_contacts": [{"id": key, "kind": "customer", "company": name} for key, name in firms.items()],
+        "a_orders": [order(n, customer_id=customer, order_date=day) for n, (customer, day, _) in enumerate(made)],
+        "a_order_details": [line(n, n, quantity="1", unit_price=str(sale[2])) for n, sale in enumerate(made)],
+        "b_orders": [],
+    }
+
+
+def test_a_class_ends_where_those_before_hold_exactly_its_share(spark, shop):
+    revenues = {3: 50, 2: 30, 5: 15, 6: 2.5, 4: 2.5, 1: -7}
+    landing = shop(**sales(*((customer, "2024-01-01", price) for customer, price in revenues.items())))
+    assert sorted(rows(queries.customer_abc_classes(spark, landing)), key=lambda row: row[2]) == [
+        (3, 50, 1, 50, 50.0, "A"),
+        (2, 30, 2, 80, 80.0, "A"),
+        (5, 15, 3, 95, 95.0, "B"),
+        (4, 2.5, 4, 97.5, 97.5, "C"),
+        (6, 2.5, 5, 100, 100.0, "C"),
+    ]
+
+
+def test_a_cohort_counts_calendar_months_and_any_line_as_activity(spark, shop):
+    november = [(1, "2023-11-30", 5), (1, "2023-11-01", 1), (2, "2023-11-15", 4)]
+    landing = shop(**sales(*november, (1, "2023-12-01", 7), (2, "2024-02-01", None), (3, "2024-02-29", 2)))
+    assert rows(queries.customer_cohort_retention(spark, landing)) == [
+        (date(2023, 11, 1), 0, 2, 2, 100.0, 10),
+        (date(2023, 11, 1), 1, 2, 1, 50.0, 7),
+        (date(2023, 11, 1), 3, 2, 1, 50.0, 0),
+        (date(2024, 2, 1), 0, 1, 1, 100.0, 2),
+    ]
+
+
+def test_a_balance_right_at_the_reorder_level_needs_reordering(spark, shop):
+    sold = {"2024-01-20": "4", "2024-03-01": "1", "2024-04-01": "-1", "2024-07-01": "9"}
+    landing = shop(
+        a_orders=[order(n, order_date=day) for n, day in enumerate(sold)],
+        a_order_details=[line(n, n, quantity=quantity) for n, quantity in enumerate(sold.values())],
+        **purchases(purchase(1, "2024-01-31")),
+    )
+    assert rows(queries.stock_balance_by_month(spark, landing)) == [
+        (1, date(2024, 1, 1), 10, 4, 6, False),
+        (1, date(2024, 3, 1), 0, 1, 5, True),
+        (1, date(2024, 4, 1), 0, -1, 6, False),
+        (1, date(2024, 7, 1), 0, 9, -3, True),
+        (1006, date(2024, 2, 1), 0, 1, -1, False),
+    ]
+
+
+def test_gap_months_count_towards_the_year_before_and_the_trailing_total(spark, shop):
+    landing = shop(**sales((1, "2022-11-05", 40), (1, "2023-01-05", 8), (1, "2023-11-05", 50), (1, "2023-12-05", 3)))
+    months = {row[1]: row[2:] for row in rows(queries.revenue_period_comparison(spark, landing))}
+    assert len(months) == 14
+    assert months[date(2022, 12, 1)] == (0, 40, 40, None, None)
+    assert months[date(2023, 10, 1)] == (0, 8, 48, None, None)
+    assert months[date(2023, 11, 1)] == (50, 58, 58, 40, 25.0)
+    assert months[date(2023, 12, 1)] == (3, 61, 61, 0, None)
+
+
+def test_quarterly_reports_merge_namesakes_and_leave_out_the_nameless(spark, shop):
+    made = [(1, "2024-03-31 23:59:59", 1), (2, "2024-04-01", 2), (3, "2024-12-31", 4), (4, "2024-10-01", 8)]
+    assert rows(queries.quarterly_sales_reports(spark, shop(**sales(*made)))) == [
+        ("category", "Drinks", 2024, 1, 2, 0, 12, 15),
+        ("customer", "Alder", 2024, 1, 2, 0, 0, 3),
+        ("customer", "alder", 2024, 0, 0, 0, 4, 4),
+        ("employee", "Unknown ID_1", 2024, 1, 2, 0, 12, 15),
+        ("product", "Tea", 2024, 1, 2, 0, 12, 15),
+    ]
+
+
+def test_a_restatement_tells_added_removed_moved_and_corrected_sales_apart(spark, shop):
+    later = small_shop(
+        a_products=[{"id": 1}, {"id": 2000, "category": "Bakery"}],
+        a_order_details=[line(1, 1, quantity="3"), line(3, 1, product_id=2000, quantity="7")],
+    )
+    landing = shop(a_order_details=[line(1, 1), line(2, 1, product_id=5, quantity="4")], **as_snapshot(later))
+    assert rows(queries.revenue_restatement(spark, landing)) == [
+        (date(2024, 1, 1), "Bakery", 40, 70, 40, 0, 0, 0, 70),
+        (date(2024, 1, 1), "Drinks", 20, 0, 0, 0, 20, 0, 0),
+        (date(2024, 1, 1), None, 0, 0, 0, 20, 0, 10, 30),
+        (date(2024, 2, 1), "Drinks", 9, 0, 0, 0, 0, 0, 9),
+    ]
+
+
 def test_a_sale_is_costed_at_the_latest_purchase_up_to_its_moment(spark, shop):
     moments = ["2024-01-09 23:59:59", "2024-01-10", "2024-03-01", "2024-03-20"]
     landing = shop(

@@ -11,7 +11,7 @@ from starmart.plans.star import landed_star
 from starmart.sources.jdbc import embedded_database
 from starmart.warehouse.refresh import rebuild_tables
 from tests.comparing import rows
-from tests.landings import line, write_table
+from tests.landings import line, order, write_table
 
 
 def test_from_landing_tables_to_reports_and_cube(spark, shop, tmp_path):
@@ -33,6 +33,10 @@ def test_from_landing_tables_to_reports_and_cube(spark, shop, tmp_path):
     (behind,) = result("drill", "sales", warehouse, "--where", "month=2", "--show", "customer_company")
     assert behind[-1] == "Birch"
     assert result("sql", "SELECT max(freight_tax) FROM sales_view", f"--tables={tmp_path / 'warehouse'}") == [(50,)]
+    by_key = result("ask", warehouse, "--measures", "total_revenue", "--where", f"sales_key={behind[0]}")
+    assert by_key == [(9,)]
+    redated = ["--landing", shop(a_orders=[order(1, order_date="16.01.2024")]), "--date-formats", "dd.MM.yyyy"]
+    assert {row[6:9] for row in result("catch-up", warehouse, *redated)} == {(1, 1, 1)}
     assert ("fact_sales", "kept", 2, 0) in result("reset", warehouse)
 
 

@@ -4,9 +4,10 @@ import re
 
 import pytest
 
+from starmart.cube.calendar import dim_date, fact_days
 from starmart.cube.model import PURCHASES, SALES
 from starmart.cube.processing import CubeKeyError, open_cube, process_cube
-from starmart.cube.queries import SAMPLE_REQUEST
+from starmart.cube.queries import SAMPLE_REQUEST, cube_sales_line_measures
 from starmart.cube.requests import Cube, CubeRequest, CubeRequestError, drill_through
 from starmart.plans.star import landed_star
 from starmart.schema import DIM_CUSTOMER, DIMENSIONS
@@ -67,6 +68,7 @@ def test_the_processed_cube_answers_like_the_facts(spark, awkward, store, tmp_pa
     everything = [CubeRequest(list(group.measures), sorted(group.attributes)) for group in (SALES, PURCHASES)]
     for request in (SAMPLE_REQUEST, *everything):
         assert rows(open_cube(processed).answer(request)) == rows(Cube(plan).answer(request))
+    assert rows(processed.read("cube_dim_date")) == rows(dim_date(fact_days(plan)))
     for dimension in DIMENSIONS:
         assert processed.read(f"cube_{dimension.name}").count() == star.dimension(dimension).count() + 1
 
@@ -114,3 +116,21 @@ def test_processing_stops_before_writing_on_a_key_error(spark, shop, store, tmp_
     with pytest.raises(CubeKeyError, match=complaint):
         process_cube(stored_star(store), TableStore(spark, str(tmp_path / "cube")))
     assert not (tmp_path / "cube").exists()
+
+
+def test_a_stored_line_can_be_addressed_by_its_key(spark, shop, store):
+    landing = shop(a_orders=[order(1, employee_id=None)])
+    measured = cube_sales_line_measures(spark, landing, store.location)
+    star, shown = stored_star(store), ["sales_key", "employee_key", "total_revenue"]
+    assert rows(measured.select(*shown)) == [*rows(star.fact(SALES.fact).select(*shown)), (None, None, 29)]
+
+    key = star.fact(SALES.fact).where("total_revenue = 9").first().sales_key
+    by_company = CubeRequest(["freight_with_tax"], ["customer_company"], {"sales_key": [key]})
+    assert rows(Cube(star).answer(by_company)) == [("Birch", 550)]
+    assert drill_through(star, SALES, {"sales_key": [key]}).first().total_revenue == 9
+    for by in ([], ["sales_key"]):
+        assert Cube(star).answer(CubeRequest(["sales_lines"], by, {"sales_key": [99]})).isEmpty()
+    with pytest.raises(CubeRequestError, match="purchases measures are not related to sales_key"):
+        Cube(star).group_measures(PURCHASES, ["sales_key"])
+    with pytest.raises(CubeRequestError, match="stored warehouse"):
+        Cube(landed_star(spark, landing)).answer(by_company)

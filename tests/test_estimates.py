@@ -8,6 +8,7 @@ import pytest
 from starmart.analytics import queries
 from starmart.analytics.estimates import SALES_KEYS, SALES_SAMPLE, frequent_keys
 from tests.comparing import exact, rows
+from tests.landings import line, order, small_shop
 
 
 @pytest.fixture(params=["awkward", "sf0.1"])
@@ -73,6 +74,20 @@ def test_revenue_preview(spark, landing, store):
         assert abs(estimate - revenue) <= 18 * spread
 
 
+def test_the_preview_draws_copies_one_by_one_and_lists_every_year_with_sales(spark, shop, configure):
+    tables = small_shop()
+    landing = shop(
+        a_orders=[order(year, order_date=f"{year}-01-01") for year in range(2000, 2011)],
+        a_order_details=[*(line(year, year) for year in range(2000, 2009)), *[line(1, 2009)] * 10_000],
+        b_orders=tables["b_orders"] * 10_000,
+    )
+    found = rows(queries.approx_revenue_preview(spark, landing))
+    assert [year for year, _, _ in found] == [*range(2000, 2010), 2024] and (0, 0) in {row[1:] for row in found}
+    assert [lines for _, lines, _ in found[-2:]] == [pytest.approx(1000, abs=150)] * 2
+    configure({"spark.sql.shuffle.partitions": "3", "spark.sql.files.maxPartitionBytes": "500"})
+    assert rows(queries.approx_revenue_preview(spark, landing)) == found
+
+
 @pytest.mark.parametrize("name", [name for name in vars(queries) if name.startswith("approx_")])
 def test_no_sales_give_no_estimates(spark, empty, name):
     assert getattr(queries, name)(spark, empty).isEmpty()

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from starmart.operators import conform, integrity
 from starmart.operators.conform import Field, MissingColumnError
+from starmart.operators.differences import compare_copies, surplus_keys
 from starmart.operators.graph import connected_components, hierarchy_totals
+from starmart.operators.hot_keys import join_in_shares, repeat_rows, share_counts
 from starmart.operators.keysets import KeySet, key_set, narrow_for_join
 from starmart.operators.numbering import assign_surrogate_keys, sort_evenly, with_running_total
 from starmart.operators.pairs import frequent_pairs
 from starmart.operators.ranking import top_n
-from starmart.operators.salting import hot_keys
 from starmart.operators.sampling import repeatable_sample
 from starmart.operators.similarity import within_one_edit
 from starmart.session import small_table
@@ -50,12 +51,46 @@ def test_lines_join_their_headers_and_clashing_columns_get_suffixes(spark):
     assert rows(joined) == [(1, "line", "head")] * 2
 
 
-def test_sharing_out_hot_keys_on_both_sides_changes_no_joined_row(spark):
-    lines = spark.range(0, 900, numPartitions=6).selectExpr("elt(id % 3 + 1, -7, id, NULL)::bigint AS key", "id line")
-    headers = spark.range(0, 400, numPartitions=5).selectExpr("elt(id % 3 + 1, -7, id, 1)::bigint AS key", "id head")
-    hot = tuple(hot_keys(side.select("key"), rows_per_share=20) for side in (lines, headers))
-    assert hot == ({-7: 15}, {-7: 7, 1: 7})
+@pytest.mark.parametrize("distinct_rows", [1, 7, 1000])
+def test_sharing_out_hot_keys_on_both_sides_changes_no_joined_row(spark, monkeypatch, distinct_rows):
+    monkeypatch.setattr("starmart.operators.hot_keys.COPIES_AT_A_TIME", 4)
+    lines = spark.range(900).selectExpr("elt(id % 3 + 1, -7, id, NULL)::bigint AS key", f"id % {distinct_rows} line")
+    headers = spark.range(400).selectExpr("elt(id % 3 + 1, -7, id, 1)::bigint AS key", f"id % {distinct_rows} head")
+    hot = tuple(share_counts(side, ["key"], min_crowd=20) for side in (lines, headers))
+    assert all(shares is not None for shares in hot)
     assert rows(conform.join_lines_to_headers(lines, headers, "key", hot=hot)) == rows(lines.join(headers, "key"))
+    assert rows(join_in_shares(lines, headers, "key", (hot[0], None), "left")) == rows(lines.join(headers, "key", "left"))
+
+
+def test_any_number_of_keys_can_be_hot(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "100"})
+    lines = spark.range(120_000).selectExpr("id % 120 AS key")
+    assert lines.select(F.min(share_counts(lines, ["key"]))).first()[0] > 1
+
+
+def test_many_tasks_make_a_flood_of_copies(spark, monkeypatch):
+    monkeypatch.setattr("starmart.operators.hot_keys.COPIES_AT_A_TIME", 10)
+    counts = {"none": 0, "one": 1, "run": 10, "flood": 995}
+    repeated = repeat_rows(small_table(spark, counts.items(), "name string, copies bigint"), "copies")
+    made = repeated.select("name", F.spark_partition_id()).collect()
+    assert Counter(name for name, _ in made) == Counter(counts)
+    assert max(Counter(task for _, task in made).values()) < 333
+
+
+def test_of_surplus_copies_the_last_ones_go(spark, monkeypatch):
+    monkeypatch.setattr("starmart.operators.differences.BLOCK_BITS", 3)
+    stored = spark.range(200).selectExpr("id AS key", "nullif(id % 5, 4) AS value")
+    copies = {0: 40, 1: 39, 2: 45, None: 13, 9: 2}
+    wanted = small_table(spark, zip(Counter(copies).elements()), "value bigint")
+    compared = compare_copies(stored, wanted, "key")
+    assert rows(compared.select("value", "missing", "surplus").where("missing + surplus > 0")) == [
+        (1, 0, 1),
+        (2, 5, 0),
+        (3, 0, 40),
+        (9, 2, 0),
+        (None, 0, 27),
+    ]
+    assert rows(surplus_keys(stored, compared, "key")) == sorted(zip([196, *range(3, 200, 5), *range(69, 200, 5)]))
 
 
 @pytest.mark.parametrize("max_codes", [0, 100])

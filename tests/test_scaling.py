@@ -3,6 +3,8 @@
 import re
 from unittest import mock
 
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +16,8 @@ from starmart.deliveries.queries import conform_order_exports
 from starmart.operators.keysets import key_sets
 from starmart.plans.feeds import SALES_A, SALES_B
 from starmart.plans.measures import REVENUE
-from starmart.plans.star import MIN_BYTES_TO_SALT, StarPlan, landed_sales, landed_star
+from starmart.plans.star import StarPlan, landed_sales, landed_star
+from starmart.quality.orphans import orphan_report
 from starmart.quality.rejects import judged_lines
 from starmart.schema import FACT_SALES
 from starmart.sources.landing import landing_sources
@@ -23,7 +26,6 @@ from starmart.sources.store import TableStore
 from starmart.warehouse.refresh import SALES_STAR, rebuild_tables
 from starmart.warehouse.tables import stored_star
 from tests.comparing import rows
-from tests.landings import line
 
 
 def final_plan(frame: DataFrame) -> str:
@@ -136,14 +138,33 @@ def test_a_hot_product_and_a_hot_order_are_split_when_nothing_can_be_broadcast(
     assert re.search(r"Join\(skew=true\) \[order_id", plan)
 
 
-def test_a_flood_of_copies_is_shared_among_tasks(spark, shop, many_partitions):
-    sources = landing_sources(spark, shop())
-    sources.size = MIN_BYTES_TO_SALT
-    copies = spark.range(0, 600_000, numPartitions=12).withColumns({k: F.lit(v) for k, v in line(1, 1).items()})
-    plan = StarPlan(sources.replacing({A_ORDER_DETAILS: copies}))
-    per_task = [size for _, size in plan.fact(FACT_SALES).groupBy(F.spark_partition_id()).count().collect()]
+def flooded(landing: str, table: str, copies: int) -> str:
+    """Replace a table of one row by a single small file with very many copies of it."""
+    path = f"{landing}/{table}.parquet"
+    pq.write_table(pq.read_table(path).take(np.zeros(copies, int)), path)
+    return landing
+
+
+def rows_per_task(frame: DataFrame) -> list[int]:
+    return [size for _, size in frame.groupBy(F.spark_partition_id()).count().collect()]
+
+
+@pytest.mark.parametrize("table", ["a_order_details", "b_order_details", "b_orders"])
+def test_a_flood_of_copies_in_one_file_is_shared_among_tasks(spark, shop, table):
+    per_task = rows_per_task(landed_star(spark, flooded(shop(), table, 600_000)).fact(FACT_SALES))
     assert sum(per_task) == 600_001 and max(per_task) <= 200_000
-    assert rows(judged_lines(plan, SALES_A).groupBy("reason").count()) == [(None, 600_000)]
+
+
+def test_a_flood_of_lines_is_judged_by_many_tasks(spark, shop):
+    judged = judged_lines(landed_star(spark, flooded(shop(), "a_order_details", 600_000)), SALES_A)
+    assert max(rows_per_task(judged)) <= 200_000
+    assert rows(judged.groupBy("reason").count()) == [(None, 600_000)]
+
+
+def test_a_flood_of_headers_is_counted_before_totals_and_checks_join_it(spark, shop):
+    plan = landed_star(spark, flooded(shop(), "b_orders", 600_000))
+    assert rows(plan.view(FACT_SALES).contributions([], {"revenue": REVENUE})) == [(20,), (9 * 600_000,)]
+    assert orphan_report(plan).agg(F.max("lines_kept")).first()[0] == 600_001
 
 
 def test_shuffles_are_sized_to_the_input_unless_the_session_says_otherwise(spark, tmp_path):

@@ -1,12 +1,9 @@
 """CSV folders, landing tables, the table store and SQL databases. All file contents are made up."""
 
-import csv
 from datetime import datetime
 from decimal import Decimal
-from itertools import product
 
 import pytest
-from pyspark.sql import functions as F
 
 from starmart.operators.conform import MissingColumnError
 from starmart.plans.star import StarPlan
@@ -14,65 +11,14 @@ from starmart.schema import DIM_CUSTOMER, DIM_EMPLOYEE, DIM_PRODUCT
 from starmart.scratch import checkpoint, scratch_folder
 from starmart.session import small_table
 from starmart.sources import layouts
-from starmart.sources.csv_files import read_csv
-from starmart.sources.csv_folders import csv_sources, read_source_csv
+from starmart.sources.csv_folders import csv_sources
 from starmart.sources.jdbc import embedded_database, jdbc_read, jdbc_write
 from starmart.sources.landing import landing_sources
+from starmart.sources.ranges import RangedTable
+from starmart.sources.snapshots import later_sources
 from starmart.sources.store import ConcurrentWriteError, MissingTableError, TableStore
 from tests.comparing import rows
-
-
-def test_csv_text_survives_and_the_index_column_goes(spark, tmp_path):
-    path = tmp_path / "Customers.csv"
-    path.write_text(',ID,Company\n0,1,"Zoë, ""the"" one\nand only"\n1,2, NA \n2,3,NA\n3,4,\n', encoding="utf-8")
-    frame = read_source_csv(spark, str(path))
-    assert frame.columns == ["ID", "Company"]
-    assert rows(frame) == [("1", 'Zoë, "the" one\nand only'), ("2", " NA "), ("3", "NA"), ("4", None)]
-    assert rows(read_source_csv(spark, str(path), null_markers=["NA"]))[1:3] == [("2", " NA "), ("3", None)]
-
-
-def test_any_text_that_a_csv_writer_quotes_comes_back_exactly(spark, tmp_path):
-    pieces = ["a", " ", "\r", "\n", '"', ",", "\\", "#", "\0", "\t", "\U0001f600"]
-    records = [(f"{n:04d}", "".join(text)) for n, text in enumerate(product(pieces, repeat=3))]
-    with open(tmp_path / "texts.csv", "w", newline="", encoding="utf-8") as file:
-        csv.writer(file, quoting=csv.QUOTE_ALL, lineterminator="\n").writerows([("ID", "Text"), *records])
-    assert rows(read_source_csv(spark, str(tmp_path / "texts.csv"))) == records
-
-
-@pytest.mark.parametrize(("line_end", "encoding"), [("\n", "utf-8"), ("\r\n", "latin1")])
-def test_a_large_file_with_quoted_line_breaks_is_read_in_blocks(spark, tmp_path, configure, line_end, encoding):
-    texts = ["".join(text) for text in product(["é", "\n", "\r\n", '"', ",", "\\"], repeat=3)]
-    texts += ["longer than several blocks\n" * 60, '1,"looks like records"\n' * 60]
-    records = [(f"{n:04d}", text, texts[-n]) for n, text in enumerate(texts)]
-    for part in (0, 1):
-        with open(tmp_path / f"{part}.csv", "w", newline="", encoding=encoding) as file:
-            csv.writer(file, lineterminator=line_end).writerows([("ID", "A Text", "Other"), *records[part::2]])
-            file.write(f'{line_end}x{part},5" nail,"and{line_end}more"')
-    records += [(f"x{part}", '5" nail', f"and{line_end}more") for part in (0, 1)]
-    configure({"spark.sql.files.maxPartitionBytes": "300"})
-    assert rows(read_csv(spark, str(tmp_path), encoding, one_task_bytes=300)) == records
-
-
-def test_a_large_file_without_quoted_line_breaks_is_simply_split(spark, tmp_path, configure):
-    (tmp_path / "lines.csv").write_text("ID,Text\n" + "".join(f'{n:04d},"a,""b"""\n' for n in range(200)))
-    configure({"spark.sql.files.maxPartitionBytes": "300"})
-    frame = read_csv(spark, str(tmp_path), one_task_bytes=300)
-    assert rows(frame) == [(f"{n:04d}", 'a,"b"') for n in range(200)]
-    assert frame.select(F.spark_partition_id()).distinct().count() >= 10
-
-
-def test_csv_in_another_encoding(spark, tmp_path):
-    path = tmp_path / "old.csv"
-    path.write_text("Name\r\nZoë\r\n", encoding="latin1", newline="")
-    assert rows(read_source_csv(spark, str(path), "latin1")) == [("Zoë",)]
-
-
-@pytest.mark.parametrize("one_task_bytes", [1, 1000])
-@pytest.mark.parametrize(("header", "text"), [("ID", "a"), ('"ID"', "a"), ('"ID"', "a\nb")])
-def test_a_byte_order_mark_is_no_part_of_the_first_header(spark, tmp_path, header, text, one_task_bytes):
-    (tmp_path / "marked.csv").write_text(f'{header},Text\n1,"{text}"\n', encoding="utf-8-sig")
-    frame = read_csv(spark, str(tmp_path), one_task_bytes=one_task_bytes)
-    assert (frame.columns, rows(frame)) == (["ID", "Text"], [("1", text)])
+from tests.landings import as_snapshot, small_shop
 
 
 def test_missing_exports_are_reported_and_header_only_ones_are_empty(spark, tmp_path):
@@ -154,6 +100,45 @@ def test_appends_take_the_declared_types_and_can_be_compacted(spark, store):
     assert rows(compacted.read("lines")) == [(Decimal("1.5"), year) for year in (2020, 2020, 2021)]
 
 
+def test_small_appends_are_merged_and_large_ones_left_alone(spark, store, monkeypatch):
+    monkeypatch.setattr("starmart.sources.store.MAX_APPENDED_FOLDERS", 3)
+    with store.transaction() as transaction:
+        transaction.append("numbers", spark.range(100_000))
+        (large,) = transaction.folders("numbers")
+        for number in range(7):
+            transaction.append("numbers", spark.range(-number - 1, -number, numPartitions=1))
+    folders = store.snapshot().folders("numbers")
+    assert folders[0] == large and len(folders) <= 3
+    assert tuple(store.read("numbers").selectExpr("count(DISTINCT id)", "count(*)").first()) == (100_007, 100_007)
+
+
+def test_a_change_to_a_ranged_table_rewrites_only_its_ranges(spark, store):
+    ids, changed = spark.range(100_000), small_table(spark, [(7,), (10**15,), (None,)], "id bigint")
+    with store.transaction() as transaction:
+        RangedTable.like(ids, transaction, "ids", "id").change(ids, ids.union)
+    before = set(store.read("ids").inputFiles())
+    with store.transaction() as transaction:
+        table = RangedTable(transaction, "ids", "id")
+        assert table.near(changed).count() < 6000
+        table.change(changed, lambda stored: stored.where("id <> 7").union(changed))
+        table.change(changed.limit(0), lambda stored: stored.limit(0))
+    assert 1 <= len(before - set(store.read("ids").inputFiles())) == len(store.superseded_folders()) <= 2
+    assert tuple(store.read("ids").selectExpr("count(DISTINCT id)", "count(*)").first()) == (100_001, 100_002)
+
+
+def test_in_a_snapshot_the_last_row_of_an_id_holds_and_only_lines_and_headers_of_b_repeat(spark, shop):
+    tables = small_shop(
+        a_products=[{"id": 1, "product_name": "Old"}, {"id": 1, "product_name": "New"}, {"product_name": "No id"}],
+        b_orders=[{"order_id": 1, "status": "old"}, {"order_id": 1, "status": "new"}, {"status": "no id"}],
+        b_order_details=[{"order_id": 1}] * 2,
+    )
+    later = later_sources(spark, shop(**as_snapshot(tables)))
+    assert rows(later.read(layouts.A_PRODUCTS, "product_id", "product_name")) == [(1, "New")]
+    assert rows(later.read(layouts.A_CUSTOMERS, "company")) == [("Alder",)]
+    assert rows(later.read(layouts.B_ORDERS, "order_id", "order_status")) == [(1, "new")] * 2
+    assert rows(later.read(layouts.B_ORDER_DETAILS, "order_id")) == [(1,)] * 2
+
+
 def test_the_second_of_two_overlapping_writers_is_refused(spark, store):
     with pytest.raises(ConcurrentWriteError), store.transaction() as slow:
         slow.replace("numbers", spark.range(1))

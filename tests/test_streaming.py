@@ -4,6 +4,7 @@ import random
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
 
 from starmart.definitions import self_contained, sql_definition
 from starmart.files import Folder
@@ -90,15 +91,49 @@ def test_copies_are_recognised_across_stops(awkward, store, run_with_stops):
     assert_matches_sql(store.read(sales.UNIQUE_ORDER_LINES), "SELECT DISTINCT * FROM a_order_details", awkward)
 
 
-def test_a_stream_whose_progress_is_lost_stops_instead_of_skipping_batches(spark, store, tmp_path):
+@pytest.mark.parametrize("last_batch", [0, 7])
+def test_a_stream_whose_progress_is_lost_stops_instead_of_skipping_batches(spark, store, tmp_path, last_batch):
     with store.transaction() as transaction:
         transaction.create(sales.UNIQUE_ORDER_LINES, "id bigint")
-        transaction.marks(sales.UNIQUE_ORDER_LINES)["last_batch"] = 7
+        transaction.marks(sales.UNIQUE_ORDER_LINES).update(last_batch=last_batch, stream_id="an earlier one")
     write_table(tmp_path / "a_order_details" / "new.parquet", "a_order_details", [{"id": 1}])
     with pytest.raises(StreamingQueryException, match="is older than"):
         sales.drop_repeated_lines(Inbox(spark, str(tmp_path)), store).awaitTermination()
 
 
+def rewritten_share(before: DataFrame, after: DataFrame) -> float:
+    """The share of a stored table's rows that lie in new files."""
+    return after.sparkSession.read.parquet(*set(after.inputFiles()) - set(before.inputFiles())).count() / after.count()
+
+
+def test_one_header_rewrites_a_small_part_of_the_waiting_lines(spark, store, tmp_path):
+    def deliver(name: str, headers: range, lines: range) -> list[DataFrame]:
+        for table, ids in (("a_purchase_orders", headers), ("a_purchase_details", lines)):
+            write_table(tmp_path / table / f"{name}.parquet", table, [{"purchase_order_id": n} for n in ids])
+        purchases.match_purchase_lines(Inbox(spark, str(tmp_path)), store).awaitTermination()
+        return [store.read(table) for table in (purchases.WAITING_LINES, purchases.SEEN_HEADERS)]
+
+    before = deliver("many", range(0, 100_000, 2), range(1, 100_000, 2))
+    after = deliver("one", range(4711, 4712), range(0))
+    assert max(map(rewritten_share, before, after)) < 0.05
+    assert [table.count() for table in after] == [49_999, 50_001]
+    assert rows(store.read(purchases.MATCHED_LINES).select("purchase_order_id")) == [(4711,)]
+
+
+def test_one_product_rewrites_a_small_part_of_the_master_and_other_files_none(spark, shop, store, tmp_path):
+    sources = landing_sources(spark, shop(a_products=[{"id": n} for n in range(50_000)]))
+
+    def deliver(file: dict) -> DataFrame:
+        write_table(tmp_path / "export_files" / f"{file['file_id']}.parquet", "export_files", [file])
+        products.keep_product_master_current(Inbox(spark, str(tmp_path)), store, sources).awaitTermination()
+        return store.read(products.PRODUCT_MASTER)
+
+    first, second = (deliver(delivery(file_id, "OrderID\n1", "B/Orders")) for file_id in (1, 2))
+    assert set(first.inputFiles()) == set(second.inputFiles())
+    third = deliver(delivery(3, "ProductID\n4711"))
+    assert rewritten_share(second, third) < 0.05 and third.count() == 50_002
+
+
 def test_lines_and_headers_match_whichever_comes_first(awkward, store, run_with_stops):
     run_with_stops(
         lambda inbox: purchases.match_purchase_lines(inbox, store),

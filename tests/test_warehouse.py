@@ -1,12 +1,16 @@
 """The loads: their rules on a tiny shop, and what they leave behind when they fail or run again."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
+from starmart.cube.processing import check_keys
+from starmart.cube.queries import cube_process, cube_sales_line_measures
 from starmart.dashboard.filters import Selection
+from starmart.dashboard.queries import dashboard_refresh
 from starmart.dashboard.revenue import top_customers
 from starmart.definitions import sql_definition
+from starmart.plans.dimensions import OVERFLOW
 from starmart.plans.flat import purchases_view, sales_view
 from starmart.plans.star import StarPlan, landed_star
 from starmart.schema import DIM_CUSTOMER, DIM_EMPLOYEE, DIM_PRODUCT, FACT_PURCHASES, FACT_SALES, FACTS, TABLES
@@ -14,10 +18,18 @@ from starmart.sources.jdbc import embedded_database
 from starmart.sources.landing import landing_sources
 from starmart.sources.layouts import A_ORDERS, A_PURCHASE_ORDERS, B_ORDERS
 from starmart.sources.store import Transaction
-from starmart.warehouse.incremental import MONTHLY_SALES, KeyRangeError, load_new_orders
+from starmart.warehouse.incremental import MONTHLY_SALES, load_new_orders
 from starmart.warehouse.publish import database_star, publish_warehouse
-from starmart.warehouse.refresh import rebuild_tables, refresh_from_csv, refresh_warehouse
-from starmart.warehouse.tables import ensure_warehouse, reset_warehouse, row_counts
+from starmart.warehouse.queries import dim_product, sql_database_publish
+from starmart.warehouse.refresh import (
+    LOADED_EXPORTS,
+    RebuildError,
+    load_drifted_exports,
+    rebuild_tables,
+    refresh_from_csv,
+    refresh_warehouse,
+)
+from starmart.warehouse.tables import ensure_warehouse, reset_warehouse, row_counts, stored_star
 from tests.comparing import assert_matches_sql, rows
 from tests.landings import line, order, small_shop
 from tests.stopping import Stop, stopping_at
@@ -91,9 +103,11 @@ def test_a_refresh_that_stops_halfway_changes_nothing(spark, shop, store):
     assert row_counts(store.snapshot())[FACT_SALES.name] == 2
 
 
-def test_refresh_from_csv_folders(spark, tmp_path):
-    # These exports are made up for the test.
-    exports = {
+@pytest.fixture
+def csv_folders(tmp_path):
+    """Write both systems' folders, with any exports replaced. Gives their paths and that of a warehouse."""
+    # These exports are made up for the tests.
+    usual = {
         "a/Products.csv": ",ID,Product Code,Product Name,Category,Standard Cost,List Price,Reorder Level\n0,1,,T,,,,",
         "a/Customers.csv": ',ID,Company,First Name,Last Name,City,Country/Region\n0,4,"Oak,\nInc.",,,,',
         "a/Orders.csv": ",Order ID,Employee ID,Customer ID,Order Date,Shipping Fee,Status ID\n0,1,9,4,2024-01-01,500,",
@@ -103,11 +117,41 @@ def test_refresh_from_csv_folders(spark, tmp_path):
         "b/Orders.csv": "Order ID,CustomerID,OrderDate\n1,1,2024-02-02\n2,ABCDE,2024-02-02",
         "b/Order Details.csv": "OrderID,ProductID,Quantity,UnitPrice\n1,1,1,5\n2,1,1,5",
     }
-    for name, text in exports.items():
-        (tmp_path / name).parent.mkdir(exist_ok=True)
-        (tmp_path / name).write_text(text)
-    summary = refresh_from_csv(spark, str(tmp_path / "a"), str(tmp_path / "b"), str(tmp_path / "warehouse"))
-    assert rows(summary) == [("loaded", 2, 2, 0, 1, 2, 0, 32, 16.0, 1)]
+
+    def write(replaced: dict[str, str]) -> list[str]:
+        for name, text in (usual | replaced).items():
+            (tmp_path / name).parent.mkdir(exist_ok=True)
+            (tmp_path / name).write_text(text)
+        return [str(tmp_path / name) for name in ("a", "b", "store")]
+
+    return write
+
+
+def test_refresh_from_csv_folders(spark, csv_folders, store):
+    assert rows(refresh_from_csv(spark, *csv_folders({}))) == [("loaded", 2, 2, 0, 1, 2, 0, 32, 16.0, 1)]
+    assert ("B", "Customers", "read", 2) in rows(store.read(LOADED_EXPORTS))
+
+
+def test_dates_in_another_layout_need_to_be_declared(spark, csv_folders, store, caplog):
+    _, *folders = csv_folders({"b/Orders.csv": "OrderID,CustomerID,OrderDate\n1,1,2024-01-31 13:05:00.000"})
+    assert refresh_from_csv(spark, None, *folders).first().sales_rows == 0
+    assert "None of the 2 lines offered to fact_sales was kept" in caplog.text
+    refresh_from_csv(spark, None, *folders, date_formats=["MM/dd/yyyy", "yyyy-MM-dd HH:mm:ss.SSS"])
+    assert rows(store.read(FACT_SALES.name).select("order_date")) == [(datetime(2024, 1, 31, 13, 5),)]
+
+
+@pytest.mark.parametrize(
+    ("key", "cost", "missing"), [("ID", "Cost", "Unit Cost"), ("Number", "Unit Cost", "ID or Purchase Order ID")]
+)
+def test_purchases_that_lack_a_column_are_skipped_and_the_sales_load(spark, csv_folders, key, cost, missing):
+    purchases = {
+        "a/Purchase Orders.csv": f",{key},Supplier ID,Created By,Creation Date\n0,1,1,77,2024-01-01",
+        "a/Purchase Order Details.csv": f",Purchase Order ID,Product ID,Quantity,{cost}\n0,1,1,5,2",
+    }
+    outcomes = {name: rest for name, *rest in rows(load_drifted_exports(spark, *csv_folders(purchases)))}
+    assert outcomes["fact_purchases"] == ["skipped", missing, 0, 0, None, None, None, None]
+    assert outcomes["fact_sales"] == ["loaded", None, 2, 2, datetime(2024, 1, 1), datetime(2024, 2, 2), 2, 32]
+    assert outcomes["dim_employee"][:4] == ["loaded", None, 1, 1]
 
 
 def test_only_missing_tables_are_created_and_all_are_emptied(spark, shop, store):
@@ -167,8 +211,44 @@ def test_an_increment_takes_new_members_without_moving_those_of_b(spark, shop, s
     assert sorted(row.product_key for row in store.read(FACT_SALES.name).collect()) == [1, 9, 1006, 1006]
     months = [(date(2023, 5, 1), 1, 20), (date(2024, 1, 1), 1, 20), (date(2024, 2, 1), 2, 18)]
     assert rows(store.read(MONTHLY_SALES)) == months
-    with pytest.raises(KeyRangeError, match="product"):
-        load_new_orders(landing_sources(spark, later(1005)), store)
+    load_new_orders(landing_sources(spark, later(1006)), store)
+    sold = stored_star(store).view(FACT_SALES).select("product_key", "product_name")
+    assert rows(sold) == [(1, "Tea"), (9, None), (1006, "Tea"), (1006, "Tea"), (OVERFLOW + 1006, None)]
+
+
+def test_five_thousand_new_customers_load_and_the_sales_of_b_keep_theirs(spark, shop, store):
+    tables, new = small_shop(), range(2, 5002)
+    refresh_warehouse(landing_sources(spark, shop()), store)
+    grown = shop(
+        a_contacts=[*tables["a_contacts"], *({"id": n, "kind": "customer", "company": f"Firm {n}"} for n in new)],
+        a_orders=[order(1), *(order(n, customer_id=n) for n in new)],
+        a_order_details=[line(1, 1), *(line(n, n, quantity=str(n)) for n in new)],
+        b_orders=[tables["b_orders"][0] | {"order_id": n} for n in (1, 2)],
+        b_order_details=[tables["b_order_details"][0] | {"order_id": n} for n in (1, 2)],
+    )
+    load_new_orders(landing_sources(spark, grown), store)
+    sales = stored_star(store).view(FACT_SALES).select("customer_company", "quantity")
+    assert rows(sales) == sorted([("Alder", 2), ("Birch", 1), ("Birch", 1), *((f"Firm {n}", n) for n in new)])
+    check_keys(stored_star(store))
+
+
+@pytest.mark.parametrize("new_id", [6, 1006])
+def test_rebuilding_one_dimension_never_rekeys_the_stored_facts(spark, shop, store, new_id):
+    rebuild_tables(landed_star(spark, shop()), store)
+    dim_product(spark, shop(a_products=[*small_shop()["a_products"], {"id": new_id}]), store.location)
+    assert rows(stored_star(store).view(FACT_SALES).select("product_key", "list_price")) == [(1, None), (1006, 9)]
+    assert store.read(DIM_PRODUCT.name).select("product_id").distinct().count() == 4
+    with pytest.raises(RebuildError, match="fact_sales.product_key"):
+        dim_product(spark, shop(b_products=[]), store.location)
+    assert store.read(DIM_PRODUCT.name).count() == 4
+
+
+@pytest.mark.parametrize("query", [dashboard_refresh, cube_process, cube_sales_line_measures, sql_database_publish])
+def test_no_reader_stores_the_rows_that_blocked_a_refresh(spark, shop, store, query):
+    landing = shop(a_order_details=[line(1, 1, quantity=None)])
+    ensure_warehouse(store)
+    query(spark, landing, store.location).collect()
+    assert set(row_counts(store.snapshot()).values()) == {0}
 
 
 def test_publishing_again_replaces_the_tables_and_reports_can_read_them(spark, shop, store, monkeypatch):
