@@ -1,6 +1,6 @@
 """Language identification by compression: a text is shortest when it may quote its own language.
 
-Each language is a zstandard raw-content dictionary, which is simply a stretch of its text. A document is
+Each language is a zstandard raw-content dictionary, which is simply phrases of it end to end. A document is
 compressed with every dictionary, and the smallest result wins unless the runner-up is nearly as small.
 """
 
@@ -23,7 +23,8 @@ from starmart.llm.columns import as_struct, chunked, whole_text, with_fields
 UNDETERMINED = "und"
 # Dictionaries are sent to every executor, so all of them together may not be larger than this.
 MAX_MODEL_BYTES = 128 << 20
-PASSAGE_CHARS = 256
+# Up to three words, or as many stretches of a script without spaces.
+_PHRASE = r"(?:\S{1,16}\s?){1,3}"
 # A long text would mostly quote itself, so all of it is compressed in windows of this size.
 WINDOW_BYTES = 4096
 MIN_MATCH_BYTES = 5
@@ -35,9 +36,9 @@ def learn_dictionaries(
 ) -> dict[str, bytes]:
     """One dictionary per value of `lang`, from about `sample_documents` of its texts at most.
 
-    The sampled texts are cut into passages, and the dictionary is filled with distinct passages in the order
-    of their hashes. So it depends only on texts and labels, and neither copies nor boilerplate can crowd it.
-    Rows without a label or without a letter teach nothing; if there are no others, no language is learned.
+    The sampled texts are cut into short phrases, and the dictionary is filled with distinct ones in the order of
+    their hashes. So it depends only on texts and labels, and neither copies nor a licence that many texts quote
+    can crowd it. Rows without a label or without a letter teach nothing; without others, no language is learned.
     """
     usable = labelled.select(F.col("lang").cast("string"), whole_text().alias("text"))
     usable = usable.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
@@ -50,14 +51,14 @@ def learn_dictionaries(
 
     rates = F.create_map(*(F.lit(item) for lang, size in sizes for item in (lang, sample_documents / max(size, 1))))
     draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / float(1 << 53)
-    passage = F.explode(F.regexp_extract_all("text", F.lit(f"(?s).{{1,{PASSAGE_CHARS}}}"), 0))
-    passages = usable.where(draw < rates[F.col("lang")]).select("lang", passage.alias("passage")).distinct()
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("passage"), "passage"))
-    # Some passages are short and all shrink when reduced to letters, so more are fetched than would fit whole.
-    chosen = passages.withColumn("place", place).where(F.col("place") <= int(1.25 * dictionary_bytes / PASSAGE_CHARS) + 1)
-    fetched = chosen.toArrow().sort_by("place")
+    phrase = F.explode(F.regexp_extract_all("text", F.lit(_PHRASE), 0)).alias("phrase")
+    phrases = usable.where(draw < rates[F.col("lang")]).select("lang", phrase).distinct()
+    in_turn = Window.partitionBy("lang").orderBy(F.xxhash64("phrase"), "phrase")
+    # Phrases shrink when they are reduced to their letters, so more are fetched than would fit as they are.
+    placed = phrases.withColumn("end", F.sum(F.octet_length("phrase")).over(in_turn))
+    fetched = placed.where(F.col("end") <= 1.25 * dictionary_bytes).toArrow().sort_by("end")
     return {
-        lang: _letters(fetched.filter(pc.field("lang") == lang)["passage"].combine_chunks())[0][:dictionary_bytes]
+        lang: _letters(fetched.filter(pc.field("lang") == lang)["phrase"].combine_chunks())[0][:dictionary_bytes]
         for lang, _ in sorted(sizes)
     }
 
@@ -71,7 +72,8 @@ def identify_language(docs: DataFrame, dictionaries: Mapping[str, bytes], min_ma
     - `rejected`: whether that margin is below `min_margin`.
 
     A null text or one without a letter is `und`, scores 0 and is rejected; so is every text if there are no
-    dictionaries. Repeated rows get equal results, and an empty table stays empty.
+    dictionaries. A very long text counts in full, window by window. Repeated rows get equal results, an empty
+    table stays empty, and input columns with the results' names are replaced.
     """
     schema = "lang_pred string, score double"
     classified = with_fields(docs, chunked(partial(_Classifier, dict(dictionaries)), whole_text(), schema))
@@ -108,7 +110,7 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
         target_length=1,
         min_match=MIN_MATCH_BYTES,
         window_log=reach,
-        hash_log=reach - 3,
+        hash_log=reach - 2,
         format=zstandard.FORMAT_ZSTD1_MAGICLESS,
         write_content_size=False,
     )

@@ -20,7 +20,8 @@ def written(language: str, words: int, seed: int = 99) -> str:
 @pytest.fixture(scope="module")
 def labelled(spark):
     lessons = [(written(language, 200, seed), language) for language in SYLLABLES for seed in range(20)]
-    return small_table(spark, [*lessons, (None, "east"), ("123", "west"), ("unlabelled", None)], "text string, lang string")
+    unusable = [(None, "east"), ("123", "west"), ("unlabelled", None)]
+    return small_table(spark, lessons + unusable, "text string, lang string")
 
 
 @pytest.fixture(scope="module")
@@ -54,6 +55,14 @@ def test_the_whole_text_decides_and_narrow_margins_are_rejected(spark, dictionar
     assert all((score == 0) if rejected else (0 < score < 1) for _, rejected, score in found)
 
 
+def test_a_passage_that_one_language_has_seen_often_does_not_win_the_texts_that_quote_it(spark, labelled):
+    passage = " ".join("".join(random.Random(n).choices("cfjqvwy", k=4)) for n in range(120))
+    quoting = [(f"{written('north', 200 + seed, seed)} {passage}", "north") for seed in range(200)]
+    dictionaries = learn_dictionaries(labelled.union(small_table(spark, quoting, labelled.schema)), 2000, 16_000)
+    docs = documents(spark, [f"{passage} {written('south', 60)}"])
+    assert by_id(identify_language(docs, dictionaries), "lang_pred", "rejected") == [("south", False)]
+
+
 def test_one_language_and_none(spark, labelled, dictionaries):
     docs = documents(spark, [written("north", 50), "qqq xjw ffy"])
     assert by_id(identify_language(docs, {"north": dictionaries["north"]}), "rejected") == [False, True]
