@@ -1,8 +1,8 @@
 """Operators that turn a raw text corpus into training data for language models.
 
-They take DataFrames with the columns `doc_id` and `text`. Unless an operator says otherwise it returns every
-input row, repeats included, with its result columns added. These replace input columns of the same names, and
-all other columns pass through untouched.
+They take DataFrames with the columns `doc_id` and `text`, and read every text whole, however long it is. Unless
+an operator says otherwise it returns every input row, repeats included, with its result columns added. These
+replace input columns of the same names. All other columns pass through untouched, nulls included.
 """
 
 import sys

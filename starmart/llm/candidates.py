@@ -53,8 +53,8 @@ def list_entries(sets: DataFrame, threshold: Fraction, boundary: int) -> DataFra
     ).where(F.col("reach") >= F.when(F.col("probes"), _min_overlap(threshold)).otherwise(boundary))
     earlier = F.explode(F.slice("prefix", 1, F.col("position")))
     subsets = shingles.where(F.col("size") < boundary).withColumn("earlier", earlier)
-    light = subsets.select(F.xxhash64("earlier", "shingle"), "node", "size", _reach(overlap + 1, threshold), F.lit(True))
-    return heavy.union(light)
+    subset = F.xxhash64("earlier", "shingle")
+    return heavy.union(subsets.select(subset, "node", "size", _reach(overlap + 1, threshold), F.lit(True)))
 
 
 def may_match() -> Column:

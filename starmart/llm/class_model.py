@@ -99,7 +99,8 @@ def train_class_model(
     """Learn from all whole texts. A null text is empty and still has its end; repeated rows count each time.
 
     `max_own_units` is the number of words that are clustered one by one. `max_head_words` changes only how
-    much is joined during scoring. An empty table gives a model that knows no word.
+    much is joined during scoring. Words with equal counts are on the same side of either limit, and a word stays
+    in its class unless another is strictly better. An empty table gives a model that knows no word.
     """
     if n_classes < 2 or smoothing <= 0 or not 1 <= max_own_units <= max_head_words:
         raise ValueError("A model needs two classes, positive smoothing, and a head that holds its units")
@@ -114,7 +115,8 @@ def train_class_model(
 
     shards = bigram_shards(texts.mapInArrow(count_bigrams, BLOCK_SCHEMA), table)
     classes, pairs = exchange_clustering(shards, table, n_classes, sweeps)
-    return ClassModel(vocabulary, lexicon, classes, pairs, _class_types(vocabulary, units, classes, n_classes), smoothing)
+    class_types = _class_types(vocabulary, units, classes, n_classes)
+    return ClassModel(vocabulary, lexicon, classes, pairs, class_types, smoothing)
 
 
 def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
@@ -124,7 +126,8 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     - `score`: the model's log10 probability of the text, and the `perplexity` per token;
     - `base_score`: the same under a unigram model with add-one smoothing, to measure the classes against.
 
-    A null or empty text has one token, its end. Repeated rows get equal scores; an empty table stays empty.
+    A null or empty text has one token, its end, and a very long one is scored in full. Repeated rows get equal
+    scores, an empty table stays empty, and input columns with the results' names are replaced.
     """
     row, figures = unused_name("_row", docs), unused_name("_figures", docs)
     score = partial(_score_head, model.lexicon, model.classes, model.log_steps(), model.smoothing)

@@ -34,7 +34,8 @@ _ROWS_AT_A_TIME = 1024
 def with_fingerprints(docs: DataFrame, separator: str = "\n") -> DataFrame:
     """Add the `fingerprint` of every whole text and its `fingerprint_digest`, a short key for joins and groups.
 
-    Repeated rows get equal fingerprints, and an empty table stays empty.
+    A null or empty text has the fingerprint of zeros, and in a very long one every paragraph counts. Repeated rows
+    get equal fingerprints, an empty table stays empty, and input columns with the results' names are replaced.
     """
     marked = docs.withColumn("fingerprint", fingerprint("text", separator))
     return marked.withColumn("fingerprint_digest", digest("fingerprint"))

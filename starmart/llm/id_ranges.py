@@ -1,15 +1,15 @@
 """Work in the order of `doc_id` without passing the table through one task.
 
 Spark's own range partitioning computes the whole input an extra time to sample it. Here the bounds come from
-the id column alone, and because they are known, a row can also be sent to a neighbouring range.
+the id column alone, so costly columns are computed only once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.hot_keys import constant_array, unused_name
+from starmart.operators.hot_keys import constant_array
 from starmart.session import shuffle_partitions
 
 # Ranges differ in size, and several to a partition even that out.
@@ -34,22 +34,3 @@ def range_of(starts: list[int], doc_id: Column) -> Column:
     return F.aggregate(
         steps, F.lit(0), lambda at, step: F.when(F.get(bounds, at + step) <= doc_id, at + step).otherwise(at)
     )
-
-
-def with_next(docs: DataFrame, value: Column, name: str) -> DataFrame:
-    """Add as `name` the `value` of the row with the next `doc_id`; after the last row comes the first.
-
-    Rows with equal ids follow each other in the order of their values. A row without an id has no place in
-    that order and gets null. The table is shuffled once: each range's first row also visits the range before.
-    """
-    starts, doc_id = range_starts(docs), F.col("doc_id")
-    home, is_visitor = unused_name("_range", docs), unused_name("_is_visitor", docs)
-    opens_range = F.get(constant_array(starts, "bigint"), F.col(home)) == doc_id
-    placed = (
-        docs.withColumn(home, range_of(starts, doc_id))
-        .withColumn(is_visitor, F.explode(F.when(opens_range, F.lit([False, True])).otherwise(F.lit([False]))))
-        .withColumn(home, F.pmod(F.col(home) - F.col(is_visitor).cast("int"), F.lit(len(starts))))
-    )
-    following = F.lead(value).over(Window.partitionBy(home).orderBy(is_visitor, doc_id, value))
-    found = placed.withColumn(name, F.when(doc_id.isNotNull(), following))
-    return found.where(~F.col(is_visitor)).drop(home, is_visitor)

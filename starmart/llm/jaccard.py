@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from starmart.llm.candidates import ENTRY_COST, cheapest_boundary, list_entries, may_match
 from starmart.llm.columns import WORD, whole_text
 from starmart.llm.shingles import shared_shingles
+from starmart.operators.conform import evaluated_once
 from starmart.operators.graph import connected_components
 from starmart.operators.hot_keys import spread_join, unused_name
 from starmart.scratch import stage
@@ -31,9 +32,10 @@ class JaccardJoin:
 
     A set holds the distinct runs of `words` words, with A to Z lower-cased and identified by 63-bit hashes. A
     shorter text has its whole sequence as one shingle. A null text, or one without words, has an empty set and
-    links with nothing. Rows are told apart by their texts, so a `doc_id` may be null or repeated. Other columns
-    are ignored, and an empty table gives empty results. `boundary` overrides the size from which sets are
-    heavy; it changes only the work.
+    links with nothing; a very long one counts with all its shingles. A similarity exactly at the threshold links.
+    Rows are told apart by their texts, so a `doc_id` may be null or repeated. Other columns are ignored whatever
+    their names, and an empty table gives empty results. `boundary` overrides the size from which sets are heavy;
+    it changes only the work.
     """
 
     def __init__(self, docs: DataFrame, threshold: float = 0.75, words: int = 5, boundary: int | None = None) -> None:
@@ -58,7 +60,8 @@ class JaccardJoin:
     def one_per_component(self) -> DataFrame:
         """The input without near duplicates: of each component, one row with its smallest id stays."""
         digest, copy = unused_name("_digest", self.docs), unused_name("_copy", self.docs)
-        firsts = self._classes.where("first_id <=> component_id").groupBy("component").agg(F.min("digest").alias(digest))
+        leading = self._classes.where("first_id <=> component_id")
+        firsts = leading.groupBy("component").agg(F.min("digest").alias(digest))
         place = F.row_number().over(Window.partitionBy(digest).orderBy(F.col("doc_id").asc_nulls_last()))
         originals = self.docs.where(_has_words()).withColumn(digest, _digest()).withColumn(copy, place)
         kept = originals.where(F.col(copy) == 1).join(firsts, digest, "left_semi").drop(digest, copy)
@@ -72,7 +75,8 @@ class JaccardJoin:
         ids = self._first_ids().select("node", "first_id")
         named = spread_join(self._all_links, ids, ["node"], "other_node")
         named = spread_join(named, ids.toDF("other_node", "second_id"), ["other_node"], "node")
-        return named.selectExpr("least(first_id, second_id) doc_id", "greatest(first_id, second_id) other_id", "jaccard")
+        ends = "first_id", "second_id"
+        return named.select(F.least(*ends).alias("doc_id"), F.greatest(*ends).alias("other_id"), "jaccard")
 
     def link_counts(self) -> DataFrame:
         """Per row: `doc_id` and `n_links`, the number of other rows that it links with. It costs as `links` does."""
@@ -132,7 +136,8 @@ class JaccardJoin:
         others = sets.toDF("other_node", "other_size", "other_shared")
         with_one = spread_join(pairs, sets, ["node"], "other_node")
         with_both = spread_join(with_one, others, ["other_node"], "node", counted=pairs)
-        overlaps = with_both.withColumn("common", F.explode(F.array(F.size(F.array_intersect("shared", "other_shared")))))
+        overlap = F.size(F.array_intersect("shared", "other_shared"))
+        overlaps = evaluated_once(with_both.withColumn("common", overlap), "common")
         common, union = F.col("common").cast("bigint"), F.col("size") + F.col("other_size") - F.col("common")
         similar = overlaps.where(common * self.threshold.denominator >= union * self.threshold.numerator)
         return stage(similar.select(*pairs.columns, (common / union).alias("jaccard")))
@@ -166,7 +171,8 @@ def _unsettled_lists(entries: DataFrame, attempt: int) -> DataFrame:
         F.expr("min(component) < max(component) AND max(reach - size) >= 0 AND bool_or(probes) AS unsettled"),
     )
     listed = spread_join(entries, lists.where("unsettled"), ["key"], "node")
-    return stage(listed.where("size <= most_reach AND least_size <= reach").drop("least_size", "most_reach", "unsettled"))
+    in_reach = listed.where("size <= most_reach AND least_size <= reach")
+    return stage(in_reach.drop("least_size", "most_reach", "unsettled"))
 
 
 def _favourite_leaders(outsiders: DataFrame) -> DataFrame:

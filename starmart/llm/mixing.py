@@ -58,10 +58,12 @@ class Mix:
         """Add `size`, `source_size`, the source's `target`, `copies` and `taken` (their size) under a budget.
 
         `budget` is a position in the planned budgets. A source that the plan has not seen gets no copies.
+        Input columns with the results' names are replaced.
         """
         joined, cut = self._with_cut(docs, budget)
         copies, figures = self._copies(F.col(cut)), {name: F.col(cut)[name] for name in ("source_size", "target")}
-        return joined.withColumns({"size": self.size, **figures, "copies": copies, "taken": copies * self.size}).drop(cut)
+        results = {"size": self.size, **figures, "copies": copies, "taken": copies * self.size}
+        return joined.withColumns(results).drop(cut)
 
     def apply(self, docs: DataFrame, budget: int = 0) -> DataFrame:
         """The mix itself: each row as often as it is taken, with its columns unchanged."""
@@ -92,8 +94,10 @@ def plan_mix(
     words unless `size` gives other whole numbers, such as token counts.
 
     Null is a source like any other. Null or negative sizes and weights count as 0, and a source without size or
-    weight is left out. Rows with one `doc_id` have one draw and are taken together, as are rows without one.
-    An empty table gives an empty mix. The result depends on the seed but not on order or partitioning.
+    weight is left out. A null or empty text has no words, and a very long one is taken whole or not at all; if
+    both come equally near the target, it is taken. Rows with one `doc_id` have one draw and are taken together,
+    as are rows without one. An empty table gives an empty mix. The result depends on the seed but not on order or
+    partitioning.
     """
     if not budgets or min(budgets) < 0 or max_passes <= 0:
         raise ValueError("A mix needs budgets that are not negative, and a positive max_passes")

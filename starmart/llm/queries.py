@@ -45,7 +45,8 @@ def standard_mix(docs: DataFrame) -> Mix:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the standard mix takes of each document, beside its source's size and target."""
     docs = read_table(spark, folder)
-    return standard_mix(docs).annotate(docs).select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+    mixed = standard_mix(docs).annotate(docs)
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
 def repetition_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,7 +103,8 @@ def token_file_round_trip(
     Without a `location` the files go to the shared folder and last until the application ends.
     """
     target = location or scratch_folder(spark, "token-files")
-    write_token_files(encode_ids(read_table(spark, folder), read_model(WORD_TOKENIZER, tokenizer_folder), END_ID), target)
+    tokenizer = read_model(WORD_TOKENIZER, tokenizer_folder)
+    write_token_files(encode_ids(read_table(spark, folder), tokenizer, END_ID), target)
     if not location:
         Folder(spark, target).remove_on_exit()
     checksums = chunked(lambda: _checksums, F.col("ids"), "n_tokens bigint, ids_crc32 bigint")

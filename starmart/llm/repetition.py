@@ -50,12 +50,14 @@ def judge_repetition(docs: DataFrame, rules: RepetitionRules = RepetitionRules()
     - `failed_rule`: the first rule broken, or null; and `kept`.
 
     Case matters, and n-grams run across line ends. A null or empty text has zeros throughout and fails for
-    having too few words. Repeated rows get equal results, and an empty table stays empty.
+    having too few words. In a very long text, repeats are found however far apart. Repeated rows get equal
+    results, an empty table stays empty, and input columns with the results' names are replaced.
     """
     lengths = sorted(rules.max_ngram_shares)
     if min([rules.window_words, *lengths]) < 2:
         raise ValueError("Windows and n-grams need at least two words")
-    limits = {"dup_line_share": rules.max_line_share} | {f"dup_{n}gram_share": rules.max_ngram_shares[n] for n in lengths}
+    limits = {"dup_line_share": rules.max_line_share}
+    limits |= {f"dup_{length}gram_share": rules.max_ngram_shares[length] for length in lengths}
     schema = ", ".join([*(f"{name} bigint" for name in _COUNTS), *(f"{name} double" for name in limits)])
     measure = partial(_measure, window=rules.window_words, lengths=lengths)
     measured = with_fields(docs, chunked(lambda: measure, whole_text(), schema))

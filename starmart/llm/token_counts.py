@@ -32,7 +32,8 @@ def count_tokens(docs: DataFrame, scores: Mapping[str, float], byte_fallback: bo
     position, the one whose last piece is longest wins. A character that is no piece is unknown; it counts as
     its UTF-8 bytes with `byte_fallback`, and otherwise a run of them is one token.
 
-    A null or empty text has no tokens and scores 0. Repeated rows get equal counts; an empty table stays empty.
+    A null or empty text has no tokens and scores 0, and a very long one is counted in full. Repeated rows get
+    equal counts, an empty table stays empty, and input columns with the results' names are replaced.
     """
     counter = partial(_Counter, dict(scores), byte_fallback, lambda texts: texts)
     return with_fields(docs, chunked(counter, whole_text(), _SCHEMA))

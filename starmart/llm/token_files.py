@@ -13,6 +13,7 @@ repeated tasks are never read. All numbers are little-endian. A file consists of
 
 from __future__ import annotations
 
+import re
 import struct
 import uuid
 from collections.abc import Iterator
@@ -48,7 +49,7 @@ def write_token_files(
     Executors must reach `folder` through pyarrow, and it may not hold a manifest yet. A document is never
     divided, so a very long one makes its file exceed `tokens_per_file`. Null lists and null items hold no
     ids. Rows without a `doc_id` come first, and rows with the same one are all written, in the order of their
-    ids. Other columns are ignored. An empty table gives an empty manifest.
+    ids. Other columns are ignored whatever their names. An empty table gives an empty manifest.
     """
     spark = encoded.sparkSession
     target = Folder(spark, folder)
@@ -60,7 +61,8 @@ def write_token_files(
     write = partial(_write_files, folder=target.uri(), percentile=percentile, tokens_per_file=tokens_per_file)
     schema = "range int, part int, file string, n_documents bigint, n_tokens bigint, n_bytes bigint"
     files = with_running_total(stage(ordered.mapInArrow(write, schema)), "n_tokens", ["range", "part"])
-    manifest = files.selectExpr("rank", "file", "running_total - n_tokens AS start", "n_documents", "n_tokens", "n_bytes")
+    start = (F.col("running_total") - F.col("n_tokens")).alias("start")
+    manifest = files.select("rank", "file", start, "n_documents", "n_tokens", "n_bytes")
     manifest.write.parquet(target.path(MANIFEST))
     return spark.read.parquet(target.path(MANIFEST))
 
@@ -123,10 +125,15 @@ def file_content(doc_ids: pa.Array, lists: pa.Array, percentile: float) -> bytes
     return b"".join([header, *(section.tobytes() for section in sections)])
 
 
+def _file_system(folder: str) -> tuple[FileSystem, str]:
+    """Hadoop and Arrow name the same stores alike, except for S3."""
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", folder))
+
+
 def _write_files(
     batches: Iterator[pa.RecordBatch], folder: str, percentile: float, tokens_per_file: int
 ) -> Iterator[pa.RecordBatch]:
-    files, root = FileSystem.from_uri(folder)
+    files, root = _file_system(folder)
     files.create_dir(root)
     for part, rows in enumerate(_rows_per_file(batches, tokens_per_file)):
         content = file_content(rows["doc_id"], rows["ids"], percentile)
@@ -135,7 +142,8 @@ def _write_files(
             stream.write(content)
         ids = rows["ids"].flatten()
         sizes = {"n_documents": [len(rows)], "n_tokens": [len(ids) - ids.null_count], "n_bytes": [len(content)]}
-        yield pa.record_batch({"range": rows["range"][:1], "part": pa.array([part], pa.int32()), "file": [name]} | sizes)
+        place = {"range": rows["range"][:1], "part": pa.array([part], pa.int32()), "file": [name]}
+        yield pa.record_batch(place | sizes)
 
 
 def _rows_per_file(batches: Iterator[pa.RecordBatch], tokens_per_file: int) -> Iterator[pa.RecordBatch]:
@@ -154,7 +162,7 @@ def _rows_per_file(batches: Iterator[pa.RecordBatch], tokens_per_file: int) -> I
 
 
 def _read_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
-    files, root = FileSystem.from_uri(folder)
+    files, root = _file_system(folder)
     for listed in (row for batch in batches for row in batch.to_pylist()):
         with files.open_input_file(f"{root}/{listed['file']}") as source:
             file = TokenFile(source)

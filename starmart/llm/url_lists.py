@@ -60,8 +60,9 @@ def judge_captures(captures: DataFrame, intervals: DataFrame, id_column: str = "
 
     Adds the columns of that rule's interval, the number of `active_rules` that covered the URL then, and
     `blocked`. The most specific rule decides; of equals a block wins, then the first list by name. A capture
-    without a host or a readable time meets no rule and is not blocked, as with no intervals at all. Repeated
-    rows get equal results, and an empty table stays empty. `id_column` only spreads a much fetched URL.
+    without a host or a readable time meets no rule and is not blocked, as with no intervals at all. A very long
+    URL is matched as deep as any rule goes. Repeated rows get equal results, an empty table stays empty, and
+    input columns with the results' names are replaced. `id_column`, which may be null, only spreads a hot URL.
     """
     intervals = stage(intervals)
     address, day, outcome = (unused_name(name, captures) for name in ("_address", "_day", "_outcome"))

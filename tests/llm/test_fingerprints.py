@@ -1,4 +1,4 @@
-"""The algebra of the multiset hash, and the neighbours that documents are compared with."""
+"""The algebra of the multiset hash."""
 
 import random
 
@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.llm.fingerprints import LANES, fingerprint, likeness, updated, with_fingerprints
-from starmart.llm.id_ranges import with_next
 from starmart.session import small_table
 from tests.comparing import rows
 from tests.llm.corpus import by_id, documents, with_clashes
@@ -57,12 +56,3 @@ def test_repeated_rows_clashing_columns_and_no_rows(spark):
     first, second = by_id(with_fingerprints(docs.union(docs)), "fingerprint")
     assert first == second and len(first) == 2 * LANES
     assert with_fingerprints(documents(spark, [])).collect() == []
-
-
-@pytest.mark.parametrize("count", [0, 1, 500])
-def test_every_row_meets_the_next_and_the_last_the_first(spark, many_partitions, count):
-    ordered = sorted((2**60 + number**2 // 7, f"text {number:03d}") for number in range(count))
-    docs = with_clashes(small_table(spark, [*ordered, (None, "stray")], "doc_id bigint, text string"), "_range")
-    expected = [(*row, ordered[(place + 1) % count][1]) for place, row in enumerate(ordered)]
-    found = with_next(docs.repartition(3), F.col("text"), "next").select("doc_id", "text", "next")
-    assert rows(found) == [*expected, (None, "stray", None)]

@@ -14,12 +14,15 @@ from tests.llm.corpus import ODD_TEXTS, by_id, documents, lowered_words, prose,
 from tests.test_recovery import lose_the_executor
 
 
+def shingles(words: list[str], length: int) -> set[tuple]:
+    return {tuple(words[at : at + length]) for at in range(max(len(words) - length + 1, 1))} - {()}
+
+
 class AllPairs:
     def __init__(self, corpus: list, threshold: float = 0.75, length: int = 5) -> None:
-        split = map(lowered_words, corpus)
-        sets = [{tuple(words[at : at + length]) for at in range(max(len(words) - length + 1, 1))} - {()} for words in split]
+        sets = [shingles(lowered_words(text), length) for text in corpus]
         pairs = ((one, other) for one, other in combinations(range(len(sets)), 2) if sets[one] & sets[other])
-        scores = {(one, other): Fraction(len(sets[one] & sets[other]), len(sets[one] | sets[other])) for one, other in pairs}
+        scores = {(a, b): Fraction(len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in pairs}
         self.links = {pair: float(score) for pair, score in scores.items() if score >= Fraction(str(threshold))}
         labels = list(range(len(sets)))
         for pair in self.links:
@@ -53,7 +56,8 @@ def families(seed: int) -> list:
 @pytest.mark.parametrize(("threshold", "length", "boundary"), [(0.75, 5, 38), (0.4, 2, 7), (0.9, 3, 200), (0.75, 5, 0)])
 def test_links_and_components_equal_all_pairs(spark, threshold, length, boundary):
     corpus = families(boundary)
-    truth, join = AllPairs(corpus, threshold, length), JaccardJoin(documents(spark, corpus), threshold, length, boundary)
+    truth = AllPairs(corpus, threshold, length)
+    join = JaccardJoin(documents(spark, corpus), threshold, length, boundary)
     assert by_id(join.components(), "n_shingles", "component_id") == truth.components
 
     first = [corpus.index(text) for text in corpus]
@@ -63,11 +67,23 @@ def test_links_and_components_equal_all_pairs(spark, threshold, length, boundary
     assert by_id(join.link_counts(), "n_links") == counts
 
 
+def test_a_similarity_exactly_at_the_threshold_links(spark):
+    words = [f"w{number}" for number in range(104)]
+    corpus = [" ".join(words), " ".join(words[:79]), " ".join(words[-78:])]
+    found = by_id(JaccardJoin(documents(spark, corpus)).components(), "n_shingles", "component_id")
+    assert found == [(100, 0), (75, 0), (74, 2)]
+
+
 def test_large_groups_cost_about_one_comparison_per_text(spark, configure, many_partitions, monkeypatch):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr("starmart.llm.shingles.MIN_GROUP_BYTES", 1000)
     draw, compared, verify = random.Random(9), [], JaccardJoin._verified
-    monkeypatch.setattr(JaccardJoin, "_verified", lambda join, pairs: compared.append(pairs.count()) or verify(join, pairs))
+
+    def counting(join: JaccardJoin, pairs):
+        compared.append(pairs.count())
+        return verify(join, pairs)
+
+    monkeypatch.setattr(JaccardJoin, "_verified", counting)
     original, passage = prose(draw, 150), prose(draw, 80)
     near_copies = [original] * 1000 + [edited(draw, original, 2) for _ in range(1000)]
     quoting = [f"{passage} own{number} {prose(draw, 20)}" for number in range(1000)]
@@ -87,8 +103,8 @@ def test_small_sets_of_frequent_shingles_are_enumerated(spark):
 
 def test_null_and_repeated_ids_long_texts_and_clashing_columns(spark, texts):
     long, short = texts[-1], "one two three"
-    records = [(5, long), (2, f"{long} end"), (7, short), (7, short), (None, "ONE two  three"), (None, "alone"), (8, "")]
-    docs = small_table(spark, [*records, (9, ""), (10, None)], "doc_id bigint, text string")
+    records = [(5, long), (2, f"{long} end"), (7, short), (7, short), (None, "ONE two  three"), (None, "alone")]
+    docs = small_table(spark, [*records, (8, ""), (9, ""), (10, None)], "doc_id bigint, text string")
     join = JaccardJoin(with_clashes(docs, "digest", "_digest", "_copy", "size", "component_id"))
     expected = [(2, 2), (5, 2), (7, 7), (7, 7), (8, 8), (9, 9), (10, 10), (None, 7), (None, None)]
     assert rows(join.components().select("doc_id", "component_id")) == expected

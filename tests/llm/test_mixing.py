@@ -19,7 +19,8 @@ SOURCED = "doc_id bigint, source string, text string"
 def test_excess_is_shared_again_until_no_source_is_over_its_ceiling(spark):
     # The budget is 1500. B is full at once, and é only after it has been given a part of B's excess.
     sizes = {"B": 50, "a": 550, "é": 200, None: 200}
-    records = [(1000 * place + n, source, "a " * 10) for place, source in enumerate(sizes) for n in range(sizes[source] // 10)]
+    sources = [source for source, size in sizes.items() for _ in range(size // 10)]
+    records = [(number, source, "a " * 10) for number, source in enumerate(sources)]
     docs = small_table(spark, records, SOURCED)
     mixed = standard_mix(docs).annotate(docs).groupBy("source", "source_size", "target").sum("taken")
     assert rows(mixed) == [("B", 50, 100, 100), ("a", 550, 600, 600), ("é", 200, 400, 400), (None, 200, 400, 400)]
@@ -38,11 +39,13 @@ def test_nested_thresholds_equal_a_sort_even_for_a_hot_source(spark, configure,
         by_source = defaultdict(list)
         for row in sorted(mix.annotate(drawn, place).collect(), key=lambda row: row.draw):
             by_source[row.source].append(row)
-        assert sum(members[0].target for members in by_source.values()) == pytest.approx(budget * sum(r[2] for r in records))
+        targets = [members[0].target for members in by_source.values()]
+        assert sum(targets) == pytest.approx(budget * sum(tokens for _, _, tokens in records))
         for members in by_source.values():
             totals = list(accumulate((row.size for row in members * 3), initial=0))
             count = min(range(len(totals)), key=lambda taken: (abs(totals[taken] - members[0].target), -taken))
-            assert Counter({row.doc_id: row.copies for row in members}) == Counter(r.doc_id for r in (members * 3)[:count])
+            expected = Counter(row.doc_id for row in (members * 3)[:count])
+            assert Counter({row.doc_id: row.copies for row in members}) == expected
         copies.append(Counter({row.doc_id: row.copies for members in by_source.values() for row in members}))
     assert copies[0] < copies[1] == Counter(row.doc_id for row in mix.apply(docs.repartition(7), 1).collect())
 
@@ -57,6 +60,12 @@ def test_nulls_repeated_rows_long_texts_and_clashing_columns(spark):
     assert rows(mix.apply(docs)) == rows(docs.union(docs).where("source = 'a'"))
 
 
+def test_a_document_is_taken_if_that_misses_the_target_by_no_more_than_leaving_it(spark):
+    docs = small_table(spark, [(1, "a", "w x y z")], SOURCED)
+    mix = plan_mix(docs, repeating_weights([1]), [0.49, 0.5])
+    assert [mix.apply(docs, budget).count() for budget in (0, 1)] == [0, 1]
+
+
 def test_no_rows(spark):
     docs = small_table(spark, [], SOURCED)
     mix = standard_mix(docs)

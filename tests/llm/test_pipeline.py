@@ -3,12 +3,14 @@
 import random
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from starmart.scratch import stage
 from starmart.session import small_table
+from tests.comparing import rows
 from tests.llm.corpus import DOCUMENTS, prose, with_clashes
 
 CLASHES = ("kept", "rejected", "score", "row", "size", "copies", "component_id", "ids", "n_tokens")
@@ -23,7 +25,8 @@ def test_every_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tex
         "near_duplicates": [clean[0], clean[1].upper(), f"{clean[2]} kalo mi"],
     }
     corpus = [(None, text) for text in clean] + [(name, text) for name, cases in planted.items() for text in cases]
-    records = [(n, text, None if name else "xx", ["a", "b", None][n % 3], None) for n, (name, text) in enumerate(corpus)]
+    sources = ["a", "b", None]
+    records = [(n, text, None if name else "xx", sources[n % 3], None) for n, (name, text) in enumerate(corpus)]
     first = with_clashes(small_table(spark, [*records, records[3]], DOCUMENTS), *CLASHES)
 
     docs, left = first, Counter([*range(len(corpus)), 3])
@@ -40,6 +43,24 @@ def test_every_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tex
     assert all(row.ids == library.encode(corpus[row.doc_id][1], add_eos=True) for row in encoded)
 
 
+@pytest.mark.parametrize(
+    ("name", "ids"),
+    [
+        ("language_id", [1, 1, None]),
+        ("quality_rules", [1, 1, None]),
+        ("near_duplicates", [1, 2, 3, None, None]),
+        ("source_mix", [1, 1, 1, 1, None]),
+        ("sentencepiece", [1, 1, 2, 3, None, None]),
+    ],
+)
+def test_each_stage_alone_takes_nulls_and_repeated_rows(spark, name, ids):
+    one, other = (prose(random.Random(seed), 100) for seed in (1, 2))
+    records = [*[(1, one, "xx", "a", 1)] * 2, (2, "", "xx", "b", 0), (3, None, "xx", "b", None)]
+    records += [(None, other, None, None, None), (None, None, None, "b", None)]
+    docs = with_clashes(small_table(spark, records, DOCUMENTS), *CLASHES)
+    assert rows(dict(corpus_pipeline.STAGES)[name](spark, docs, "").select("doc_id")) == list(zip(ids))
+
+
 def test_an_empty_corpus(spark, tmp_path):
     small_table(spark, [], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()

@@ -9,7 +9,8 @@ from starmart.llm.queries import repetition_verdicts
 from starmart.llm.repetition import RepetitionRules, judge_repetition
 from tests.llm.corpus import by_id, documents, prose, with_clashes, words_of
 
-FIGURES = "n_words word_chars n_symbols n_dup_lines n_repeat_words dup_line_share dup_5gram_share dup_10gram_share".split()
+COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+FIGURES = [*COUNTS, "dup_line_share", "dup_5gram_share", "dup_10gram_share"]
 
 
 def counted(text: str | None) -> tuple:

@@ -45,7 +45,7 @@ def test_verdicts_equal_a_replay_of_the_lists_even_for_a_hot_host(spark, configu
     rules = ["example", "a.example", "x.a.example", "a.example/en", "a.example/en/1", "b.test", "0.1", "10.0.0.1"]
     hosts = [*["a.example"] * 5, "x.a.example", "z.y.x.a.example", "xa.example", "b.test", "c.test", "10.0.0.1"]
     paths = ["", "/en", "/english", "/en/1", "/en/12", "/en/1" + "/deep" * 2000]
-    entries = [(draw.choice("kl"), draw.choice(rules), draw.choice(ACTIONS), day(draw.randint(2, 20))) for _ in range(90)]
+    entries = [(*map(draw.choice, ("kl", rules, ACTIONS)), day(draw.randint(2, 20))) for _ in range(90)]
     moments = [datetime(2024, 1, 1) + timedelta(days=days, seconds=-early) for days in range(23) for early in (0, 1)]
     captures = [(number, draw.choice(hosts) + draw.choice(paths), draw.choice(moments)) for number in range(2000)]
 
@@ -55,7 +55,8 @@ def test_verdicts_equal_a_replay_of_the_lists_even_for_a_hot_host(spark, configu
             covers = f"{address}/".startswith(f"{rule}/") or host.endswith(f".{rule}") and not host[0].isdigit()
             if covers and dated <= moment.date():
                 state[name, rule] = action
-        active = sorted((-len(rule), act != "block", name, rule) for (name, rule), act in state.items() if act != "remove")
+        listed = {entry: action for entry, action in state.items() if action != "remove"}
+        active = sorted((-len(rule), action != "block", name, rule) for (name, rule), action in listed.items())
         return (number, *active[0][2:], not active[0][1], len(active)) if active else (number, None, None, False, 0)
 
     intervals = validity_intervals(small_table(spark, entries, ENTRIES))
@@ -68,7 +69,8 @@ def test_verdicts_equal_a_replay_of_the_lists_even_for_a_hot_host(spark, configu
 def test_nulls_repeated_rows_clashing_columns_and_no_rows(spark):
     noon = datetime(2024, 1, 2, 12)
     visits = [(1, "a.example", noon), (1, "a.example", noon), (2, None, noon), (3, "a.example", None)]
-    captures = with_clashes(small_table(spark, [*visits, (None, "a.example", noon)], CAPTURES), "rule", "_day", "blocked")
+    visits.append((None, "a.example", noon))
+    captures = with_clashes(small_table(spark, visits, CAPTURES), "rule", "_day", "blocked")
     intervals = validity_intervals(small_table(spark, [(None, "a.example", "block", day(1))], ENTRIES))
     judged = judge_captures(captures, intervals).select("page_id", "blocked", "_day")
     assert rows(judged) == [(number, number in (1, None), "theirs") for number in (1, 1, 2, 3, None)]
