@@ -23,22 +23,26 @@ PARTITION = f"int(shiftright({PLACE}, 33))"
 _POSITION = f"{PLACE} & {(1 << 33) - 1}"
 
 
-def assign_surrogate_keys(frame: DataFrame, name: str, order_by: Ordering = (), after: int = 0) -> DataFrame:
+def assign_surrogate_keys(
+    frame: DataFrame, name: str, order_by: Ordering = (), after: int = 0, short_lived: bool = False
+) -> DataFrame:
     """Put a column `name` in front that numbers the rows from `after + 1` without gaps.
 
     Without `order_by` nothing is shuffled and it is open which row gets which number.
     """
-    placed = with_places(frame, order_by)
+    placed = with_places(frame, order_by, short_lived)
     return numbered(placed, name, dict(placed.groupBy(F.expr(PARTITION)).count().collect()), after)
 
 
-def with_places(frame: DataFrame, order_by: Ordering = ()) -> DataFrame:
+def with_places(frame: DataFrame, order_by: Ordering = (), short_lived: bool = False) -> DataFrame:
     """The first half of `assign_surrogate_keys`: compute the rows once, each with its `PLACE`.
 
-    Parquet is smaller and can be read by column, but only a checkpoint hands sorted rows back in their order.
+    Parquet is smaller and can be read by column. But only a checkpoint hands sorted rows back in their order, and
+    is cleared away while the application runs, which matters for the `short_lived` batches of a stream.
     """
-    if order_by:
-        return checkpoint(sort_evenly(frame, order_by)).withColumn(PLACE, F.monotonically_increasing_id())
+    if order_by or short_lived:
+        settled = checkpoint(sort_evenly(frame, order_by) if order_by else frame)
+        return settled.withColumn(PLACE, F.monotonically_increasing_id())
     return stage(frame.withColumn(PLACE, F.monotonically_increasing_id()))
 
 

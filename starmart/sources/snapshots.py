@@ -36,7 +36,9 @@ class _Part:
 
 
 _PARTS = {
-    "a_products": _Part("later_products", "id product_code product_name category standard_cost list_price reorder_level"),
+    "a_products": _Part(
+        "later_products", "id product_code product_name category standard_cost list_price reorder_level"
+    ),
     "b_products": _Part(
         "later_products", "product_id product_name category_id unit_price reorder_level", {"product_id": "b_product_id"}
     ),
@@ -52,7 +54,9 @@ _PARTS = {
         {"order_id": "b_order_id", "customer_id": "b_customer_id", "employee_id": "b_employee_id"},
     ),
     "a_order_details": _Part(_LINES, "id order_id product_id quantity unit_price discount"),
-    "a_purchase_details": _Part(_LINES, "id purchase_order_id product_id quantity unit_cost", {"id": "purchase_line_id"}),
+    "a_purchase_details": _Part(
+        _LINES, "id purchase_order_id product_id quantity unit_cost", {"id": "purchase_line_id"}
+    ),
     "b_order_details": _Part(
         _LINES,
         "order_id product_id unit_price quantity discount",

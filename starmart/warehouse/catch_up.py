@@ -119,8 +119,8 @@ def _matched_members(warehouse: Snapshot, later: StarPlan, dimension: Dimension,
     unused_key = F.col("usual_key") + F.when(F.col("is_taken"), -2 * OVERFLOW).otherwise(0)
     keyed = both.withColumn(key, F.coalesce("stored_key", unused_key))
     if dimension is DIM_EMPLOYEE:
-        named_by_key = placeholder_employee(F.col(key))["last_name"]
-        keyed = keyed.withColumn("last_name", F.when(F.col("is_placeholder"), named_by_key).otherwise(F.col("last_name")))
+        named_by_key = F.when(F.col("is_placeholder"), placeholder_employee(F.col(key))["last_name"])
+        keyed = keyed.withColumn("last_name", F.coalesce(named_by_key, "last_name"))
 
     action = (
         F.when(F.isnull("stored_key"), "inserted")

@@ -14,7 +14,8 @@ lines (party, party_key, employee_key, product_key, content, revenue, purchase_c
         to_json((creation_date, quantity, unit_cost::VARCHAR)), NULL, total_purchase_cost
     FROM fact_purchases
 )
-SELECT [t.member, e.member, p.member] AS members, content::VARCHAR AS content, revenue, purchase_cost, count(*) AS copies
+SELECT
+    [t.member, e.member, p.member] AS members, content::VARCHAR AS content, revenue, purchase_cost, count(*) AS copies
 FROM lines
 JOIN named t ON t.dimension = party AND t.member_key = party_key
 JOIN named p ON p.dimension = 'dim_product' AND p.member_key = product_key

@@ -96,7 +96,7 @@ def load_table(transaction: Transaction, table: Table, rows: DataFrame, append:
         return _append_members(transaction, table, rows)
     last_key = last_fact_key(transaction, table)
     if table.key not in rows.columns:
-        rows = assign_surrogate_keys(rows, table.key, after=last_key)
+        rows = assign_surrogate_keys(rows, table.key, after=last_key, short_lived=append)
     by_year = rows.withColumn("year", F.year(table.date_column)).hint("rebalance", "year")
     written = transaction.append(table.name, by_year)
     if append:

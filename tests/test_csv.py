@@ -82,7 +82,7 @@ def test_files_that_would_lose_values_are_refused(spark, folder_of, parts, multi
 
 
 def test_parts_are_read_by_name_whatever_their_order_spelling_and_line_end(spark, folder_of, tmp_path):
-    path = folder_of("OrderID,CustomerID,EmployeeID\n1,10,100\n", "", "EmployeeID,Note,Customer ID,OrderID\r\n200,,20,2")
+    path = folder_of("OrderID,CustomerID,EmployeeID\n1,10,100\n", "", "EmployeeID,X,Customer ID,OrderID\r\n200,,20,2")
     with gzip.open(f"{path}/packed.csv.gz", "wt") as packed:
         packed.write("CustomerID,OrderID,EmployeeID\n30,3,300\n")
     orders = csv_sources(spark, None, str(tmp_path)).read(B_ORDERS, "order_id", "customer_key", "employee_key")

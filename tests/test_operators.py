@@ -59,7 +59,8 @@ def test_sharing_out_hot_keys_on_both_sides_changes_no_joined_row(spark, monkeyp
     hot = tuple(share_counts(side, ["key"], min_crowd=20) for side in (lines, headers))
     assert all(shares is not None for shares in hot)
     assert rows(conform.join_lines_to_headers(lines, headers, "key", hot=hot)) == rows(lines.join(headers, "key"))
-    assert rows(join_in_shares(lines, headers, "key", (hot[0], None), "left")) == rows(lines.join(headers, "key", "left"))
+    all_lines = join_in_shares(lines, headers, "key", (hot[0], None), "left")
+    assert rows(all_lines) == rows(lines.join(headers, "key", "left"))
 
 
 def test_any_number_of_keys_can_be_hot(spark, configure):
