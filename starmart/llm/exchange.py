@@ -162,7 +162,7 @@ class _Exchange:
         successors, predecessors = np.flatnonzero(after), np.flatnonzero(before)
         touched = np.concatenate([pairs.T[successors], pairs[predecessors]])
         added = np.concatenate([after[successors], before[predecessors]])[:, None]
-        own, sizes = pairs.diagonal(), pairs.sum(axis=1)
+        own, sizes = pairs.diagonal(), pairs.sum(axis=1) + before
         gains = (_x_log_x(touched + added) - _x_log_x(touched)).sum(axis=0)
         # Successors, predecessors and the unit's own loops all land in the cell on the diagonal.
         gains += _x_log_x(own + after + before + loops) - _x_log_x(own + after) - _x_log_x(own + before) + _x_log_x(own)
