@@ -49,7 +49,7 @@ def test_every_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tex
         ("language_id", [1, 1, None]),
         ("quality_rules", [1, 1, None]),
         ("near_duplicates", [1, 2, 3, None, None]),
-        ("source_mix", [1, 1, 1, 1, None]),
+        ("source_mix", [1, 1, None, None]),
         ("sentencepiece", [1, 1, 2, 3, None, None]),
     ],
 )
