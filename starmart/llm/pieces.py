@@ -115,7 +115,7 @@ class _Encoder:
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         parts = self.cut(self.model.normalised(texts))
-        ids, offsets = joined_ids(parts, self.ids_of(parts.distinct))
+        ids, offsets = joined_ids(parts, pa.array(self.ids_of(parts.distinct), pa.large_binary()))
         if not self.model.byte_ids:
             ids, offsets = _without_repeats_of(self.model.library.unk_id(), ids, offsets)
         for row in range(0, len(texts), self.check_every):

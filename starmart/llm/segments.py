@@ -72,9 +72,9 @@ class Memo:
         return results
 
 
-def joined_ids(parts: Parts, ids_per_segment: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of whole texts and their offsets, from the 32-bit ids of each distinct segment."""
-    spelled = pa.array(ids_per_segment, pa.large_binary()).take(parts.codes)
+def joined_ids(parts: Parts, ids_per_segment: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of whole texts and their offsets, from the bytes of each distinct segment's 32-bit ids."""
+    spelled = ids_per_segment.take(parts.codes)
     return utf8_bytes(spelled).view(np.int32), offsets_of(spelled)[parts.offsets] // 4
 
 

@@ -1,50 +1,64 @@
-"""Token ids from a tokenizer of the `tokenizers` library."""
+"""Token ids from a tokenizer of the `tokenizers` library.
+
+Most of the library's time goes into finding the same words again and again. A tokenizer that lower-cases its text
+and cuts it into runs of letters gives the same ids if it sees each distinct run only once, many times faster.
+"""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
 from functools import partial
+from itertools import chain
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from starmart.llm.arrays import as_binaries, offsets_of
+from starmart.llm.arrays import CHUNK_SIZE, as_binaries, chunks, offsets_from, offsets_of, utf8_bytes
 from starmart.llm.columns import chunked, whole_text
-from starmart.llm.segments import Memo, id_lists, joined_ids
+from starmart.llm.segments import id_lists, joined_ids
 from starmart.llm.words import split_words
 
-WORDS_PER_CALL = 256
-# Words are sent to the library as one text, each followed by this rare word to show where its ids end.
-_DIVIDER = "^"
-# Steps that work within words and drop the white space between them, as tokenizer files state them.
-_WORDWISE_NORMALISERS = [
-    {"type": "NFC"},
-    {"type": "NFD"},
-    {"type": "Lowercase"},
-    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-]
-_WORD_SPLITTERS = [
-    {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
-    {"type": "BertPreTokenizer"},
-    {
-        "type": "Split",
-        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
-        "behavior": "Removed",
-        "invert": True,
+# Distinct words are sought within so much text.
+WORDWISE_CHUNK_SIZE = 32 << 20
+
+# The steps of such a tokenizer, as its file states them.
+_WORDWISE_STEPS = {
+    "normalizer": {
+        "type": "Sequence",
+        "normalizers": [
+            {"type": "NFC"},
+            {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+            {"type": "Lowercase"},
+        ],
+    },
+    "pre_tokenizer": {
+        "type": "Sequence",
+        "pretokenizers": [
+            {
+                "type": "Split",
+                "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+                "behavior": "Removed",
+                "invert": True,
+            },
+            {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+        ],
     },
-]
+}
+# The Latin, Greek and Cyrillic blocks, in which no letter combines with the one before it.
+_ALPHABETS = range(0x500)
+# At byte level these bytes stand for themselves, and the others for the characters from U+0100 on.
+_PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
 
 def encode_ids(docs: DataFrame, tokenizer: bytes, end_id: int | None = None) -> DataFrame:
     """Add the `ids` of every whole text under the content of a tokenizer file, followed by `end_id` if given.
 
-    No special tokens are added, and nothing is padded or cut off. If the tokenizer is known not to look across
-    white space, the library sees each distinct word once instead of every text, which gives the same ids
-    several times faster. A null text is empty. Repeated rows get equal ids; an empty table stays empty.
+    No special tokens are added, and nothing is padded or cut off. A null text is empty. Repeated rows get equal
+    ids, and an empty table stays empty.
     """
     by_word = _works_word_by_word(json.loads(tokenizer))
 
@@ -52,44 +66,80 @@ def encode_ids(docs: DataFrame, tokenizer: bytes, end_id: int | None = None) ->
         library = Tokenizer.from_buffer(tokenizer)
         library.no_truncation()
         library.no_padding()
-        encode = partial(_by_word, Memo(partial(_word_ids, library))) if by_word else partial(_by_text, library)
-        return lambda texts: id_lists(*encode(texts), None, end_id)
+        return _WordEncoder(library, end_id) if by_word else partial(_encode_texts, library, end_id)
 
-    return docs.withColumn("ids", chunked(start_task, whole_text(), "array<int>"))
+    size = WORDWISE_CHUNK_SIZE if by_word else CHUNK_SIZE
+    return docs.withColumn("ids", chunked(start_task, whole_text(), "array<int>", size))
 
 
 def _works_word_by_word(description: dict) -> bool:
-    normaliser, splitter = description.get("normalizer"), description.get("pre_tokenizer") or {}
-    normalisers = normaliser.get("normalizers", [normaliser]) if normaliser else []
-    first, *later = splitter.get("pretokenizers") or [splitter]
+    model, added = description["model"], description.get("added_tokens", [])
     return (
-        all(step in _WORDWISE_NORMALISERS for step in normalisers)
-        and first in _WORD_SPLITTERS
-        and all(step["type"] == "ByteLevel" for step in later)
-        and all(token["content"].split() == [token["content"]] for token in description.get("added_tokens", []))
-        and not description["model"].get("dropout")
+        all(description.get(step) == value for step, value in _WORDWISE_STEPS.items())
+        and bool(model.get("end_of_word_suffix"))
+        and not model.get("dropout")
+        and all(token["content"].split() == [token["content"]] and not token["single_word"] for token in added)
+        and not any(token["content"][0].isalpha() for token in added)
     )
 
 
-def _by_text(library: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _encode_texts(library: Tokenizer, end_id: int | None, texts: pa.Array) -> pa.ListArray:
     encodings = (library.encode(text, add_special_tokens=False) for text in texts.to_pylist())
     lists = pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
-    return lists.flatten().to_numpy(), offsets_of(lists)
-
-
-def _by_word(ids_of: Memo, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    words = split_words(texts)
-    return joined_ids(words, ids_of(words.distinct))
-
-
-def _word_ids(library: Tokenizer, words: list[str]) -> Iterator[bytes]:
-    divider = library.encode(_DIVIDER, add_special_tokens=False).ids
-    for start in range(0, len(words), WORDS_PER_CALL):
-        some = words[start : start + WORDS_PER_CALL]
-        ids = np.array(library.encode(f" {_DIVIDER} ".join([*some, ""]), add_special_tokens=False).ids, np.int32)
-        ends = np.flatnonzero(ids == divider) if len(divider) == 1 else ()
-        if len(ends) == len(some):
-            ids, offsets = np.delete(ids, ends), np.append(0, ends - np.arange(len(some)))
-        else:
-            ids, offsets = _by_text(library, pa.array(some))
-        yield from as_binaries(ids.view(np.uint8), ids.itemsize * offsets).to_numpy(zero_copy_only=False)
+    return id_lists(lists.flatten().to_numpy(), offsets_of(lists), None, end_id)
+
+
+class _WordEncoder:
+    """A word's leading letters, its stem, go straight to the library's model. Only its tail needs all the steps."""
+
+    def __init__(self, library: Tokenizer, end_id: int | None) -> None:
+        self.library, self.end_id = library, end_id
+        letters = list(filter(str.isalpha, map(chr, _ALPHABETS)))
+        lowered = zip(letters, pc.utf8_lower(pa.array(letters)).to_pylist())
+        self.letters = "".join(each for each, lower in lowered if library.normalizer.normalize_str(each) == lower)
+        stand_ins = map(chr, range(0x100, 0x200))
+        self.byte_characters = pa.array([chr(n) if n in _PRINTABLE_BYTES else next(stand_ins) for n in range(256)])
+        vocabulary, suffix = library.get_vocab(), library.model.end_of_word_suffix
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[index for piece, index in vocabulary.items() if piece.endswith(suffix)]] = True
+
+    def __call__(self, texts: pa.Array) -> pa.ListArray:
+        runs = [split_words(run) for run in chunks([texts])]
+        stems, tails = zip(*(self._stems_and_tails(words.distinct) for words in runs))
+        stems, tails = (pa.concat_arrays(parts).dictionary_encode() for parts in (stems, tails))
+        known = pa.concat_arrays([*map(self._stem_ids, chunks([stems.dictionary])), self._tail_ids(tails.dictionary)])
+        halves = np.column_stack([stems.indices, tails.indices.to_numpy() + len(stems.dictionary)])
+
+        lists = []
+        for words, own in zip(runs, np.split(halves, np.cumsum([len(words.distinct) for words in runs]))):
+            in_halves = known.take(own.ravel())
+            word_ids = as_binaries(utf8_bytes(in_halves), offsets_of(in_halves)[::2].copy())
+            lists.append(id_lists(*joined_ids(words, word_ids), None, self.end_id))
+        return pa.concat_arrays(lists)
+
+    def _stems_and_tails(self, words: pa.Array) -> tuple[pa.Array, pa.Array]:
+        """A stem must be followed by ASCII or nothing, since other characters might belong to its run."""
+        data, offsets = utf8_bytes(words), offsets_of(words)
+        starts, stops = offsets[:-1], offsets[1:]
+        cuts = stops - pc.binary_length(pc.utf8_ltrim(words, self.letters)).to_numpy()
+        is_clean = (cuts == stops) | (np.append(data, np.uint8(0))[cuts] < 0x80)
+        bounds = np.append(np.column_stack([starts, np.where(is_clean, cuts, starts)]), len(data))
+        halves = as_binaries(data, bounds).view(pa.large_string())
+        return pc.utf8_lower(halves[::2]), halves[1::2]
+
+    def _stem_ids(self, stems: pa.Array) -> pa.Array:
+        """The 32-bit ids of each stem, as bytes."""
+        characters = self.byte_characters.take(utf8_bytes(stems))
+        spelled = as_binaries(utf8_bytes(characters), offsets_of(characters)[offsets_of(stems)])
+        tokens = map(self.library.model.tokenize, spelled.view(pa.large_string()).to_numpy(zero_copy_only=False))
+        ids = np.fromiter(map(attrgetter("id"), chain.from_iterable(tokens)), np.int32)
+        ends = np.append(0, np.flatnonzero(self.ends_word[ids]) + 1)
+        return _as_bytes(ids, ends[offsets_from(np.diff(offsets_of(stems)) > 0)])
+
+    def _tail_ids(self, tails: pa.Array) -> pa.Array:
+        lists = _encode_texts(self.library, None, tails)
+        return _as_bytes(lists.flatten().to_numpy(), offsets_of(lists))
+
+
+def _as_bytes(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return as_binaries(ids.view(np.uint8), ids.itemsize * offsets)

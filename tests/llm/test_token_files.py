@@ -50,7 +50,10 @@ def test_a_file_can_be_read_from_any_position_and_notices_damage():
 
 @pytest.mark.parametrize("name", [WORD_TOKENIZER, "byte_bpe_50k.json"])
 def test_ids_equal_the_librarys(spark, texts, name):
-    library = Tokenizer.from_buffer(read_model(name))
+    library, draw = Tokenizer.from_buffer(read_model(name)), random.Random(14)
+    pieces = [*"  aAsZ'.1éİıΣς×ǅ\u0301\u00a0\u037e", "'ll", "<|endoftext|>", "<|EndOfText|>", "</w>"]
+    jumbles = ["".join(draw.choices(pieces, k=draw.randint(0, 30))) for _ in range(500)]
+    texts = [*texts, *jumbles, " ".join(f"{chr(n)} a{chr(n)}b." for n in range(0x600))]
     expected = [[*library.encode(text or "", add_special_tokens=False).ids, 2] for text in texts]
     assert by_id(encode_ids(with_clashes(documents(spark, texts), "ids"), read_model(name), 2), "ids") == expected
 
