@@ -2,13 +2,12 @@
 
 A segment starts as single characters. All adjacent pairs that form a piece wait on an agenda, and the pair
 with the best score, of equals the leftmost, is merged until none is left. The sentencepiece library supplies
-the vocabulary and its normalisation, and serves as a check on every Arrow batch.
+the vocabulary and its normalisation. In every Arrow batch it also checks each segment that was merged anew.
 """
 
 from __future__ import annotations
 
 from array import array
-from functools import partial
 from heapq import heapify, heappop, heappush
 from operator import add
 
@@ -23,6 +22,9 @@ from starmart.llm.columns import as_struct, chunked, whole_text, with_fields
 from starmart.llm.segments import Cutter, Memo, id_lists, joined_ids
 
 SPACE_MARK = "▁"
+# Appended to a model file, these protocol buffer fields turn off its character map, dummy prefix and trimming.
+_NO_NORMALISATION = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
+_DISAGREEMENT = "The library encodes a text differently: the model is not a plain merge model"
 # Python's stand-ins for undecodable bytes, each mapped to the replacement character.
 _BROKEN_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
 
@@ -56,9 +58,12 @@ def encode_pieces(
 ) -> DataFrame:
     """Add the `ids` of every whole text under the content of a model file, and if asked their `decoded` text.
 
-    The first text of each batch and every `check_every`-th after it also go through the library, and any
-    difference stops the job; 1 checks all. That refuses unigram models and user-defined symbols. A null text is
-    empty and has only the start and end ids asked for. Repeated rows get equal ids; an empty table stays empty.
+    The library checks the merges of every distinct segment. The first text of each batch and every
+    `check_every`-th after it also go through it whole, which checks the cutting; 1 checks all. Any difference stops
+    the job, and so refuses unigram models and user-defined symbols.
+
+    A null or empty text has only the start and end ids asked for, and a very long one is encoded in full. Repeated
+    rows get equal ids, an empty table stays empty, and input columns with the results' names are replaced.
     """
 
     def start_task():
@@ -110,8 +115,7 @@ class _Encoder:
         self.first = model.library.bos_id() if add_start else None
         self.last = model.library.eos_id() if add_end else None
         self.cut = Cutter(model.ids)
-        costs = {piece: -score for piece, score in model.scores.items()}
-        self.ids_of = Memo(partial(map, partial(_segment_ids, model, costs)))
+        self.ids_of = Memo(_Merger(model))
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         parts = self.cut(self.model.normalised(texts))
@@ -120,20 +124,34 @@ class _Encoder:
             ids, offsets = _without_repeats_of(self.model.library.unk_id(), ids, offsets)
         for row in range(0, len(texts), self.check_every):
             if ids[offsets[row] : offsets[row + 1]].tolist() != self.model.library.encode(texts[row].as_py()):
-                raise ValueError("The library encodes a text differently: the model is not a plain merge model")
+                raise ValueError(_DISAGREEMENT)
         return id_lists(ids, offsets, self.first, self.last)
 
 
-def _segment_ids(model: PieceModel, costs: dict[str, float], segment: str) -> bytes:
-    ids = array("i")
-    for symbol in merge_symbols(segment, costs):
-        if symbol in costs:
-            ids.append(model.ids[symbol])
-        elif model.byte_ids:
-            ids.extend(model.byte_ids[byte] for byte in symbol.encode())
-        else:
-            ids.append(model.library.unk_id())
-    return ids.tobytes()
+class _Merger:
+    """Gives the 32-bit ids of each of some segments as bytes, once the library has agreed."""
+
+    def __init__(self, model: PieceModel) -> None:
+        self.model, self.unknown = model, model.library.unk_id()
+        self.costs = {piece: -score for piece, score in model.scores.items()}
+        self.library = SentencePieceProcessor(model_proto=model.library.serialized_model_proto() + _NO_NORMALISATION)
+
+    def __call__(self, segments: list[str]) -> list[bytes]:
+        merged = list(map(self._ids, segments))
+        if segments and merged != [array("i", ids).tobytes() for ids in self.library.encode(segments, num_threads=1)]:
+            raise ValueError(_DISAGREEMENT)
+        return merged
+
+    def _ids(self, segment: str) -> bytes:
+        ids, known, byte_ids = array("i"), self.model.ids, self.model.byte_ids
+        for symbol in merge_symbols(segment, self.costs):
+            if symbol in known:
+                ids.append(known[symbol])
+            elif byte_ids:
+                ids.extend(byte_ids[byte] for byte in symbol.encode())
+            elif self.unknown not in ids[-1:]:
+                ids.append(self.unknown)
+        return ids.tobytes()
 
 
 def _without_repeats_of(value: int, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
