@@ -1,8 +1,10 @@
 """From raw documents to token ids: language ID, quality rules, near duplicates, mixing and encoding.
 
 Each stage works on all that the one before it kept. Its result is written as Parquet to the shared folder and
-read again, so a lost executor repeats only a part of one stage. All stages but the last return the columns
-that they were given.
+read again, so a lost executor repeats only a part of one stage.
+
+Every stage reads very long texts whole, and turns an empty table into an empty table. All but the last return the
+columns that they were given, untouched, even if these hold nulls or are named like an operator's results.
 """
 
 from __future__ import annotations
@@ -22,29 +24,42 @@ from starmart.scratch import stage
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are clearly in one of the languages learned from the labelled ones.
 
-    Null texts and texts without a letter go. A null `lang` only means that the row teaches nothing.
+    Null texts, texts without a letter and ties between languages go. A null `lang` only means that the row teaches
+    nothing. Repeated rows stay or go together.
     """
     dictionaries = learn_dictionaries(docs)
     return rows_where(docs, lambda texts: identify_language(texts, dictionaries), "NOT rejected")
 
 
 def keep_unrepetitive(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that pass the repetition rules. Null, empty and very short texts go."""
+    """Keep the documents that pass the repetition rules, which one exactly at a limit does.
+
+    Null, empty and very short texts go. Repeated rows stay or go together.
+    """
     return rows_where(docs, judge_repetition, "kept")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest id, of each group of copies and near copies. Texts without words stay."""
+    """Keep one row of each group of repeated rows, copies and near copies.
+
+    It has the group's smallest id, with null last. Null texts and those without words resemble nothing and stay.
+    """
     return JaccardJoin(docs).one_per_component()
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop and repeat documents until each source, null included, has its weight. A repeat keeps its id."""
+    """Drop and repeat documents until each source, null included, has its weight. A repeat keeps its id.
+
+    Null and empty texts weigh nothing. Rows with the same id, or with none, are taken together.
+    """
     return standard_mix(docs).apply(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row's `doc_id`, `source`, `lang` and SentencePiece `ids`. A null text has only the end id."""
+    """Give the `doc_id`, `source`, `lang`, `n_tokens` and SentencePiece `ids` of each row, repeats included.
+
+    A null or empty text has only the end id. Other columns are left out.
+    """
     encoded = encode_pieces(docs, read_model(PIECE_MODEL), add_end=True)
     return encoded.selectExpr("doc_id", "source", "lang", "bigint(size(ids)) AS n_tokens", "ids")
 
