@@ -22,8 +22,9 @@ def purchases(*made: tuple[dict, dict]) -> dict:
 def sales(*made: tuple[int, str, float | None]) -> dict:
     """The tables for sales of one unit of the first product, each given by its customer, date and price."""
     firms = {1: "Alder", 2: "Alder", 3: "alder", 4: None, 5: "Elm", 6: "Fir"}
+    customers = [{"id": key, "kind": "customer", "company": name} for key, name in firms.items()]
     return {
-        "a_contacts": [{"id": key, "kind": "customer", "company": name} for key, name in firms.items()],
+        "a_contacts": [*customers, {"id": 1, "kind": "employee", "first_name": "Ada", "last_name": "Ash"}],
         "a_orders": [order(n, customer_id=customer, order_date=day) for n, (customer, day, _) in enumerate(made)],
         "a_order_details": [line(n, n, quantity="1", unit_price=str(sale[2])) for n, sale in enumerate(made)],
         "b_orders": [],
@@ -85,7 +86,7 @@ def test_quarterly_reports_merge_namesakes_and_leave_out_the_nameless(spark, sho
         ("category", "Drinks", 2024, 1, 2, 0, 12, 15),
         ("customer", "Alder", 2024, 1, 2, 0, 0, 3),
         ("customer", "alder", 2024, 0, 0, 0, 4, 4),
-        ("employee", "Unknown ID_1", 2024, 1, 2, 0, 12, 15),
+        ("employee", "Ada Ash", 2024, 1, 2, 0, 12, 15),
         ("product", "Tea", 2024, 1, 2, 0, 12, 15),
     ]
 

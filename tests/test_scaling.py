@@ -135,7 +135,9 @@ def test_a_hot_product_and_a_hot_order_are_split_when_nothing_can_be_broadcast(
     lines = StarPlan(sources.replacing({A_ORDER_DETAILS: details})).repaired(SALES_A).with_attributes()
     plan = final_plan(lines.groupBy("order_id").sum("total_revenue"))
     assert f"Join(skew=true) [{product}" in plan
-    assert re.search(r"Join\(skew=true\) \[order_id", plan)
+    assert re.search(r"SortMergeJoin \[order_id#\w+, _share", plan)
+    per_task = rows_per_task(lines)
+    assert max(per_task) < sum(per_task) / 8
 
 
 def flooded(landing: str, table: str, copies: int) -> str:
