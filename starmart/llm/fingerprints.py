@@ -4,8 +4,9 @@ Each paragraph is hashed to a wide vector of 16-bit lanes, and vectors are added
 Micciancio, 1997; the 1,024 lanes follow Lewi et al., 2019). So fingerprints are equal when documents have the
 same paragraphs equally often, in whatever order, and a stored fingerprint follows an edit without its text.
 
-A paragraph fills the first 1,024 lanes with noise, which decides equality. To one of 512 further lanes it adds
-1 or -1. Those are a count sketch, from which the overlap of two documents can be estimated.
+A paragraph fills the first 1,024 lanes with noise, which decides equality. The other 512 are a count sketch: the
+paragraph adds 1 or -1 to one of them, and so does each short phrase within it. From those the overlap of two
+documents can be estimated, even where their paragraphs differ a little.
 """
 
 from __future__ import annotations
@@ -18,15 +19,18 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.arrays import as_binaries, utf8_bytes
+from starmart.llm.arrays import as_binaries, chunk_slices, offsets_of, scrambled, utf8_bytes
 from starmart.llm.columns import whole_text
 
 EQUALITY_LANES = 1024
 SKETCH_LANES = 512
 LANES = EQUALITY_LANES + SKETCH_LANES
+PHRASE_BYTES = 16
 _LANE = np.dtype("<u2")
 _ROWS_AT_A_TIME = 1024
 
@@ -60,7 +64,7 @@ def updated(stored: Column | str, inserted: Column | str, deleted: Column | str,
 
 
 def likeness(one: Column | str, other: Column | str) -> Column:
-    """The estimated share of paragraphs in common (Tanimoto), from 0 to 1, given two fingerprints.
+    """The estimated share of phrases in common (Tanimoto), from 0 to 1, given two fingerprints.
 
     It is 1 only for equal fingerprints. A null is the fingerprint of an empty text.
     """
@@ -101,9 +105,24 @@ def _sums(texts: pa.Array, separator: bytes) -> np.ndarray:
             copies, picks = np.array(list(some.values())).astype(_LANE), hashed[:, -1]
             vector[:EQUALITY_LANES] += (hashed[:, :-1] * copies[:, None]).sum(axis=0, dtype=_LANE)
             np.add.at(vector, EQUALITY_LANES + picks % SKETCH_LANES, np.where(picks >> 15, copies, -copies))
+    for part in chunk_slices(offsets_of(texts)):
+        rows, hashes = _phrases(texts[part], separator)
+        signs = (hashes >> 63).astype(_LANE) * 2 - 1
+        np.add.at(vectors[part].ravel(), rows * LANES + EQUALITY_LANES + (hashes % SKETCH_LANES).astype(int), signs)
     return vectors
 
 
+def _phrases(texts: pa.Array, separator: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the hash of every phrase: `PHRASE_BYTES` within one paragraph, from the space before a word on."""
+    lists = pc.split_pattern(texts, separator)
+    data, offsets = utf8_bytes(lists.flatten()), offsets_of(lists.flatten())
+    starts = np.flatnonzero((data[:-1] == ord(" ")) & (data[1:] > ord(" ")))
+    starts = starts[starts + PHRASE_BYTES <= offsets[np.searchsorted(offsets, starts, "right")]]
+    halves = sliding_window_view(np.pad(data, (0, PHRASE_BYTES)), PHRASE_BYTES)[starts].view("<u8")
+    rows = np.searchsorted(offsets[offsets_of(lists)], starts, "right") - 1
+    return rows, scrambled(scrambled(halves[:, 0]) ^ halves[:, 1])
+
+
 def _likeness(one: pa.Array, other: pa.Array) -> pa.Array:
     left, right = (_as_vectors(column)[:, EQUALITY_LANES:].view("<i2") for column in (one, other))
     product = partial(np.einsum, "ij,ij->i", dtype=np.int64)

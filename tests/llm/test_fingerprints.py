@@ -27,6 +27,7 @@ def test_fingerprints_are_equal_exactly_for_equal_multisets(spark, texts):
 def test_a_fingerprint_follows_insertions_and_deletions(spark):
     edits = [
         ("a\nb\nb", "c", "b", "b\nc\na"),
+        ("a b c d e f g h i j\nk l m n o p q r s t", None, "a b c d e f g h i j", "k l m n o p q r s t"),
         (None, "x", None, "x"),
         ("x", None, "x", ""),
         ("a\n" * 70_000, "b", "a\n" * 69_999, "a\nb"),
@@ -37,8 +38,10 @@ def test_a_fingerprint_follows_insertions_and_deletions(spark):
     assert rows(frame.select(updated(stored, "inserted", "deleted") == fingerprint("after"))) == [(True,)] * len(edits)
 
 
-def test_likeness_estimates_the_share_of_common_paragraphs(spark):
+def test_likeness_estimates_the_share_of_common_paragraphs_and_phrases(spark):
+    one_paragraph = [" ".join(f"word{number}" for number in range(first, first + 200)) for first in (0, 100)]
     pairs = {
+        tuple(one_paragraph): pytest.approx(1 / 3, abs=0.1),
         ("a\nb", "b\na"): 1,
         (None, ""): 1,
         ("a", None): 0,
