@@ -36,8 +36,9 @@ def slot_of(spark: SparkSession, keys: Sequence[Column | str]) -> Column:
 def shares_for(spark: SparkSession, keys: Sequence[str], slot_rows: Mapping[int, int], min_crowd: int) -> Shares:
     """The shares that follow from the rows per `slot_of` the keys. A slot is crowded if it fills half a partition."""
     total, slots = sum(slot_rows.values()), _slots(spark)
-    crowd = max(total / (2 * shuffle_partitions(spark)), 4 * total / slots, min_crowd)
-    shares = {slot: ceil(SHARES_PER_CROWD * rows / crowd) for slot, rows in slot_rows.items() if rows > crowd}
+    crowd = max(total / (2 * shuffle_partitions(spark)), 4 * total / slots, MIN_CROWD)
+    crowded = (slot for slot, rows in slot_rows.items() if rows > max(crowd, min_crowd))
+    shares = {slot: ceil(SHARES_PER_CROWD * slot_rows[slot] / crowd) for slot in crowded}
     if not shares:
         return None
     return F.get(constant_array([shares.get(slot, 1) for slot in range(slots)], "int"), slot_of(spark, keys))

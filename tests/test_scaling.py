@@ -14,12 +14,13 @@ from starmart.dashboard.filters import Selection
 from starmart.dashboard.revenue import top_customers
 from starmart.deliveries.queries import conform_order_exports
 from starmart.operators.keysets import key_sets
+from starmart.plans.attributes import look_up
 from starmart.plans.feeds import SALES_A, SALES_B
 from starmart.plans.measures import REVENUE
 from starmart.plans.star import StarPlan, landed_sales, landed_star
 from starmart.quality.orphans import orphan_report
 from starmart.quality.rejects import judged_lines
-from starmart.schema import FACT_SALES
+from starmart.schema import DIM_PRODUCT, FACT_SALES
 from starmart.sources.landing import landing_sources
 from starmart.sources.layouts import A_ORDER_DETAILS
 from starmart.sources.store import TableStore
@@ -178,3 +179,17 @@ def test_shuffles_are_sized_to_the_input_unless_the_session_says_otherwise(spark
         for session in (spark, undecided):
             landing_sources(session, str(tmp_path))
     assert (spark.conf.get(setting, None), undecided.conf.get(setting)) == (None, "300")
+
+
+def test_a_hot_product_is_split_when_its_dimension_cannot_be_broadcast(spark, sample, configure, many_partitions):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        }
+    )
+    lines = spark.range(0, 300_000, numPartitions=16).selectExpr("if(id % 3 = 0, 1, id) AS product_key", "hash(id) x")
+    named = look_up(lines, DIM_PRODUCT, landed_star(spark, sample).members(DIM_PRODUCT))
+    per_task = named.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("x"), F.max("product_name")).collect()
+    assert max(task[1] for task in per_task) < 50_000
