@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from heapq import nlargest
+from itertools import chain
 from typing import TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.dashboard.measures import measures
+from starmart.functions.dates import CALENDAR_ATTRIBUTES
 from starmart.functions.money import FREIGHT_TAX_THRESHOLD, is_high_freight
 from starmart.operators.conform import union_all
 from starmart.operators.numbering import assign_surrogate_keys
@@ -41,6 +44,8 @@ def filter_high_freight(view: FactView, threshold: float = FREIGHT_TAX_THRESHOLD
 
 def default_years(view: FactView, count: int = DEFAULT_YEAR_COUNT) -> list[int]:
     """The latest years that have any rows, consecutive or not, in ascending order."""
+    if view.years:
+        return sorted(nlargest(count, view.years))
     latest = view.contributions(["year"], {}).distinct().orderBy(F.desc("year")).limit(count)
     return sorted(row.year for row in latest.collect())
 
@@ -79,14 +84,19 @@ class Selection:
         condensed = self._candidates().condense(["year", *by], measures(*figures))
         return self._keep(checkpoint(condensed.rows))
 
-    def prepare_each(self, attributes: Sequence[str], figures: Sequence[str]) -> None:
-        """`prepare` the totals by each of the attributes in turn, all from one pass over the lines."""
-        lines = self._candidates().contributions(["year", *attributes], measures(*figures))
-        grouped = lines.groupingSets([["year", name] for name in attributes], "year", *attributes)
-        grain = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in attributes)).alias("grain")
-        totals = stage(grouped.agg(*sums(measures(*figures)), grain), partition_by="grain")
-        for name in attributes:
-            self._keep(totals.where(F.col("grain") == name).select("year", name, *figures))
+    def prepare_each(self, wanted: Mapping[str, Sequence[str]]) -> None:
+        """`prepare` totals by each of several attributes, with the figures `wanted` for it, all from one pass."""
+        figures, grain = measures(*chain(*wanted.values())), F.col("grain")
+        users = {name: [by for by in wanted if name in (by, *wanted[by])] for name in (*wanted, *figures)}
+        lines = self._candidates().contributions(["year", *wanted], figures)
+        once_per_grain = lines.withColumn("grain", F.explode(F.lit(list(wanted)))).withColumns(
+            {name: F.when(grain.isin(grains), F.col(name)) for name, grains in users.items()}
+        )
+        totals = stage(once_per_grain.groupBy("year", *wanted, "grain").agg(*sums(figures)), partition_by="grain")
+        for by, names in wanted.items():
+            own = totals.where(grain == by).select("year", by, *names)
+            # The calendar bounds these rows, and in one partition they can be added up without a shuffle.
+            self._keep(own.coalesce(1) if by in CALENDAR_ATTRIBUTES else own)
 
     def totals(self, by: Sequence[str], figures: Sequence[str]) -> DataFrame:
         """The named measures of the selected lines, per combination of the attributes `by`."""

@@ -1,8 +1,7 @@
 """Row numbers and running totals over a whole table, without passing it through one task.
 
-The rows are written to the shared folder first, each with its place, which fixes their partitions even if
-executors are lost. Each partition then counts on from the total of those before it. Only one number per
-partition is ever collected.
+The rows are checkpointed first, which fixes their partitions even if executors are lost. Each partition
+then counts on from the total of those before it. Only one number per partition is ever collected.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.hot_keys import constant_array
 from starmart.operators.ranking import Ordering
-from starmart.scratch import checkpoint, stage
+from starmart.scratch import checkpoint
 
 # A place is a `monotonically_increasing_id`: the partition, and in the low 33 bits the position within it.
 PLACE = "_place"
@@ -23,27 +22,19 @@ PARTITION = f"int(shiftright({PLACE}, 33))"
 _POSITION = f"{PLACE} & {(1 << 33) - 1}"
 
 
-def assign_surrogate_keys(
-    frame: DataFrame, name: str, order_by: Ordering = (), after: int = 0, short_lived: bool = False
-) -> DataFrame:
+def assign_surrogate_keys(frame: DataFrame, name: str, order_by: Ordering = (), after: int = 0) -> DataFrame:
     """Put a column `name` in front that numbers the rows from `after + 1` without gaps.
 
     Without `order_by` nothing is shuffled and it is open which row gets which number.
     """
-    placed = with_places(frame, order_by, short_lived)
+    placed = with_places(frame, order_by)
     return numbered(placed, name, dict(placed.groupBy(F.expr(PARTITION)).count().collect()), after)
 
 
-def with_places(frame: DataFrame, order_by: Ordering = (), short_lived: bool = False) -> DataFrame:
-    """The first half of `assign_surrogate_keys`: compute the rows once, each with its `PLACE`.
-
-    Parquet is smaller and can be read by column. But only a checkpoint hands sorted rows back in their order, and
-    is cleared away while the application runs, which matters for the `short_lived` batches of a stream.
-    """
-    if order_by or short_lived:
-        settled = checkpoint(sort_evenly(frame, order_by) if order_by else frame)
-        return settled.withColumn(PLACE, F.monotonically_increasing_id())
-    return stage(frame.withColumn(PLACE, F.monotonically_increasing_id()))
+def with_places(frame: DataFrame, order_by: Ordering = ()) -> DataFrame:
+    """The first half of `assign_surrogate_keys`: compute the rows once, and give each its `PLACE`."""
+    settled = checkpoint(sort_evenly(frame, order_by) if order_by else frame)
+    return settled.withColumn(PLACE, F.monotonically_increasing_id())
 
 
 def numbered(placed: DataFrame, name: str, partition_rows: Mapping[int, int], after: int = 0) -> DataFrame:

@@ -8,6 +8,7 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.concurrency import together
 from starmart.operators.conform import drop_incomplete, evaluated_once, shift_keys, union_all
 from starmart.operators.hot_keys import Shares
 from starmart.operators.integrity import drop_orphans, orphan_rows, placeholder_members
@@ -24,8 +25,9 @@ from starmart.plans.feed_view import FeedTables, FeedView
 from starmart.plans.feeds import FEEDS, Feed, feeds_of, order_details, order_headers
 from starmart.plans.views import TableView
 from starmart.schema import DIM_EMPLOYEE, DIM_PRODUCT, FACT_SALES, Dimension, Fact
-from starmart.sources.exports import Sources
+from starmart.sources.exports import Census, Sources
 from starmart.sources.landing import landing_sources
+from starmart.sources.layouts import Export
 
 
 class StarPlan:
@@ -104,7 +106,7 @@ class StarPlan:
 
     def hot_orders(self, feed: Feed) -> tuple[Shares, Shares]:
         """The shares of the orders with very many lines, and of those with very many copies of their header."""
-        counted = self.sources.census([export for each in feeds_of(feed.fact) for export in each.exports])
+        counted = self._census(feed.fact)
         return counted[feed.details].hot_orders, counted[feed.headers].hot_orders
 
     def lines(self, feed: Feed) -> DataFrame:
@@ -122,6 +124,7 @@ class StarPlan:
 
     def fact(self, fact: Fact) -> DataFrame:
         """The fact's rows, not yet numbered. Repeated lines stay, and so do null and unlisted employees."""
+        together(self.spark, lambda: self._census(fact), lambda: self.keys)
         return self.view(fact).select(*fact.value_names)
 
     def repaired(self, feed: Feed) -> FeedTables:
@@ -131,6 +134,9 @@ class StarPlan:
         headers = self._with_known(party, drop_incomplete(parsed, [date]))
         return self._tables(feed, self._with_known(DIM_PRODUCT, self.details(feed)), headers)
 
+    def _census(self, fact: Fact) -> dict[Export, Census]:
+        return self.sources.census([export for feed in feeds_of(fact) for export in feed.exports])
+
     def _tables(self, feed: Feed, details: DataFrame, headers: DataFrame) -> FeedTables:
         date = feed.fact.date_column
         return FeedTables(

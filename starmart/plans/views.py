@@ -51,11 +51,12 @@ class Star(Protocol):
 
 
 class FactView(ABC):
-    """`rows` that carry foreign keys into `star` and are dated by `date_column`."""
+    """`rows` that carry foreign keys into `star` and are dated by `date_column`. Their `years` may be known."""
 
     star: Star
     rows: DataFrame
     date_column: str
+    years: Collection[int] | None = None
 
     @property
     @abstractmethod
@@ -136,6 +137,7 @@ class TableView(FactView):
     star: Star
     rows: DataFrame
     date_column: str
+    years: Collection[int] | None = None
 
     @property
     def columns(self) -> set[str]:

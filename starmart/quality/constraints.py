@@ -55,13 +55,19 @@ def is_bad_row(table: Table) -> str:
     return f"({' OR '.join(row_rules(table).values())}) IS TRUE"
 
 
-def audit(tables: Mapping[Table, DataFrame | FactView], keys_only: bool = False) -> dict[Table, Findings]:
+def audit(
+    tables: Mapping[Table, DataFrame | FactView],
+    keys_only: bool = False,
+    members: Mapping[Dimension, KeySet] | None = None,
+) -> dict[Table, Findings]:
     """Check all rules, or with `keys_only` those that need nothing but key columns.
 
-    A fact is checked against those of its dimensions that are among `tables`; its generated key is not checked.
-    Given as a view, its lines may be counted before they meet their headers, and `bad_rows` is then left at 0.
+    A fact is checked against those of its dimensions that are among `tables`, whose key sets may be given as
+    `members`; its generated key is not checked. Given as a view, its lines may be counted before they meet their
+    headers, and `bad_rows` is then left at 0.
     """
-    members = key_sets({each: tables[each].select(each.key) for each in tables if isinstance(each, Dimension)})
+    dimensions = (table for table in tables if isinstance(table, Dimension))
+    members = members or key_sets({each: tables[each].select(each.key) for each in dimensions})
     checks = {table: _checks(table, members, keys_only) for table in tables}
     counts = union_all(_breaches(table, tables[table], checks[table], members, keys_only) for table in tables)
     sums = [F.sum(name).alias(name) for name in counts.columns if name.startswith("n_")]

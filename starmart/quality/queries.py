@@ -45,8 +45,8 @@ def load_reconciliation(spark: SparkSession, landing: str) -> DataFrame:
 def constraint_violations(spark: SparkSession, landing: str) -> DataFrame:
     """The breaches of each key, not-null and length rule in the tables as they are before any repair."""
     plan = landed_star(spark, landing)
-    members = {dimension: plan.members(dimension) for dimension in DIMENSIONS}
-    findings = constraints.audit(members | {fact: plan.unrepaired(fact) for fact in FACTS})
+    tables = {each: plan.members(each) for each in DIMENSIONS} | {fact: plan.unrepaired(fact) for fact in FACTS}
+    findings = constraints.audit(tables, members={each: plan.keys.of(each) for each in DIMENSIONS})
     return constraints.violations_table(spark, findings)
 
 

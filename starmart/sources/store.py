@@ -65,8 +65,13 @@ class Snapshot:
     def folders(self, name: str) -> list[str]:
         return [f"{self.location}/{name}/{folder}" for folder in self._table(name)["folders"]]
 
-    def read(self, name: str) -> DataFrame:
-        return self._rows_in(name, self._table(name)["folders"])
+    def read(self, name: str, with_hidden: bool = False) -> DataFrame:
+        rows, hidden = self._rows_in(name, self._table(name)["folders"]), self._table(name).get("hidden")
+        return rows.drop(*hidden) if hidden and not with_hidden else rows
+
+    def partition_values(self, name: str) -> set[int]:
+        """The values that occur in the partition column. No row is read for them."""
+        return set(self._partitions(name).values())
 
     def read_partitions(self, name: str, values: Collection[int]) -> DataFrame:
         """The rows with these values in the partition column. The files of the others are not even listed."""
@@ -104,10 +109,12 @@ class Snapshot:
 class Transaction(Snapshot):
     """A snapshot being changed. It sees its own writes. Different tables may be written side by side."""
 
-    def create(self, name: str, schema: StructType | str, partition_by: str | None = None) -> None:
-        """Define an empty table, in place of any that has this name."""
+    def create(
+        self, name: str, schema: StructType | str, partition_by: str | None = None, hidden: Collection[str] = ()
+    ) -> None:
+        """Define an empty table, in place of any that has this name. Its `hidden` columns are read only on request."""
         struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        definition = {"schema": struct.toNullable().jsonValue(), "partition_by": partition_by}
+        definition = {"schema": struct.toNullable().jsonValue(), "partition_by": partition_by, "hidden": list(hidden)}
         self._tables[name] = {**definition, "folders": [], "marks": {}}
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:

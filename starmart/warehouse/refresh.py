@@ -17,8 +17,8 @@ from starmart.plans.dimensions import MEMBER_EXPORTS, listed_keys
 from starmart.plans.feeds import feeds_of
 from starmart.plans.star import StarPlan, landed_star
 from starmart.quality.constraints import Findings, audit, complaints, violations_table
-from starmart.schema import DIM_EMPLOYEE, DIMENSIONS, FACT_PURCHASES, FACT_SALES, FACTS, TABLES, Fact, Table
-from starmart.scratch import stage
+from starmart.schema import DIMENSIONS, FACT_PURCHASES, FACT_SALES, FACTS, TABLES, Fact, Table
+from starmart.scratch import checkpoint, stage
 from starmart.session import small_table
 from starmart.sources.csv_folders import csv_sources
 from starmart.sources.exports import Sources
@@ -77,7 +77,8 @@ def refresh_warehouse(sources: Sources, store: TableStore) -> RefreshReport:
     ensure_warehouse(store)
     inventory, _ = together(spark, sources.inventory, lambda: plan.keys)
     # Each table is computed once, so that the rows which are validated are the very ones which are stored.
-    prepared = in_parallel(spark, lambda each: (with_places if each in FACTS else stage)(_planned(plan, each)), TABLES)
+    settle = {table: with_places if table in FACTS else checkpoint for table in TABLES}
+    prepared = in_parallel(spark, lambda table: settle[table](_planned(plan, table)), TABLES)
     findings = audit(prepared)
     prepared |= {fact: numbered(prepared[fact], fact.key, findings[fact].partition_rows) for fact in FACTS}
     _warn(sources, findings)
@@ -85,9 +86,12 @@ def refresh_warehouse(sources: Sources, store: TableStore) -> RefreshReport:
     blocked = bool(complaints(findings))
     if not blocked:
         with store.transaction() as transaction:
-            for group in (DIMENSIONS, FACTS):
-                _replace(transaction, plan, {table: prepared[table] for table in group})
-            transaction.replace(LOADED_EXPORTS, inventory.coalesce(1))
+            together(
+                spark,
+                lambda: transaction.replace(LOADED_EXPORTS, inventory.coalesce(1)),
+                lambda: _replace(transaction, plan, {each: prepared[each] for each in DIMENSIONS}),
+            )
+            _replace(transaction, plan, {fact: prepared[fact] for fact in FACTS})
 
     return RefreshReport(
         blocked,
@@ -191,10 +195,7 @@ def last_order_ids(sources: Sources, fact: Fact) -> dict[str, int]:
 
 
 def _planned(plan: StarPlan, table: Table) -> DataFrame:
-    """Employees come with their origin, because a placeholder's key does not tell which system named it."""
-    if isinstance(table, Fact):
-        return plan.fact(table)
-    return plan.traced(table) if table is DIM_EMPLOYEE else plan.dimension(table)
+    return plan.fact(table) if isinstance(table, Fact) else plan.traced(table)
 
 
 def _replace(transaction: Transaction, plan: StarPlan, tables: Mapping[Table, DataFrame]) -> None:

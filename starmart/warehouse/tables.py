@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,16 +16,21 @@ from starmart.plans.dimensions import ORIGIN, OVERFLOW
 from starmart.plans.measures import LINES, REVENUE, lines_where
 from starmart.plans.views import FactView, TableView
 from starmart.schema import DIMENSIONS, FACT_SALES, FACTS, MONEY_TOTAL, TABLES, Dimension, Fact, Table
-from starmart.scratch import cached
-from starmart.session import fit_shuffles_to, small_table
+from starmart.session import fit_shuffles_to, shuffle_partitions, small_table
 from starmart.sources.store import Snapshot, TableStore, Transaction
 
+# A task writes one file per year. Taking several partitions keeps those files large, without a shuffle.
+PARTITIONS_PER_WRITER = 8
+
 
 class StoredStar:
-    """A star schema whose finished tables `read` returns by name."""
+    """A star schema whose finished tables `read` returns by name. `years_of` may know the years of a fact."""
 
-    def __init__(self, read: Callable[[str], DataFrame]) -> None:
+    def __init__(
+        self, read: Callable[[str], DataFrame], years_of: Callable[[str], set[int] | None] = lambda name: None
+    ) -> None:
         self.read = read
+        self._years_of = years_of
 
     def dimension(self, dimension: Dimension) -> DataFrame:
         return self.read(dimension.name)
@@ -36,7 +42,7 @@ class StoredStar:
         return self.read(fact.name)
 
     def view(self, fact: Fact) -> TableView:
-        return TableView(self, self.fact(fact), fact.date_column)
+        return TableView(self, self.fact(fact), fact.date_column, self._years_of(fact.name))
 
 
 def stored_star(store: TableStore) -> StoredStar:
@@ -44,16 +50,18 @@ def stored_star(store: TableStore) -> StoredStar:
     snapshot = store.snapshot()
     if snapshot.has(FACT_SALES.name):
         fit_shuffles_to(store.spark, stored_bytes(store.spark, snapshot.folders(FACT_SALES.name)))
-    return StoredStar(snapshot.read)
+    return StoredStar(cache(snapshot.read), snapshot.partition_values)
 
 
 def create_table(transaction: Transaction, table: Table) -> None:
-    """Define `table` anew and empty. Facts are partitioned by `year`, the filter of nearly every report."""
+    """Define `table` anew and empty.
+
+    Facts are partitioned by `year`, the filter of nearly every report. Dimensions keep the origin of each key.
+    """
     if isinstance(table, Fact):
         transaction.create(table.name, f"{table.ddl}, year int", partition_by="year")
     else:
-        transaction.create(table.name, table.ddl)
-        transaction.create(origins_name(table), f"{table.key} bigint, source_system string, source_id bigint")
+        transaction.create(table.name, f"{table.ddl}, source_system string, source_id bigint", hidden=ORIGIN)
 
 
 def ensure_warehouse(store: TableStore) -> list[Table]:
@@ -93,34 +101,23 @@ def load_table(transaction: Transaction, table: Table, rows: DataFrame, append:
     if not (append and transaction.has(table.name)):
         create_table(transaction, table)
     if not isinstance(table, Fact):
-        return _append_members(transaction, table, rows)
+        unknown_origin = {name: F.lit(None) for name in ORIGIN if name not in rows.columns}
+        return transaction.append(table.name, rows.withColumns(unknown_origin)).drop(*ORIGIN)
     last_key = last_fact_key(transaction, table)
     if table.key not in rows.columns:
-        rows = assign_surrogate_keys(rows, table.key, after=last_key, short_lived=append)
-    by_year = rows.withColumn("year", F.year(table.date_column)).hint("rebalance", "year")
-    written = transaction.append(table.name, by_year)
+        rows = assign_surrogate_keys(rows, table.key, after=last_key)
+    spark = transaction.spark
+    writers = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark) // PARTITIONS_PER_WRITER)
+    written = transaction.append(table.name, rows.withColumn("year", F.year(table.date_column)).coalesce(writers))
     if append:
         transaction.marks(table.name)["last_key"] = max(last_key, _largest_key(written, table))
     return written
 
 
-def _append_members(transaction: Transaction, dimension: Dimension, members: DataFrame) -> DataFrame:
-    if not set(ORIGIN) <= set(members.columns):
-        return transaction.append(dimension.name, members)
-    with cached(members):
-        transaction.append(origins_name(dimension), members.select(dimension.key, *ORIGIN))
-        return transaction.append(dimension.name, members)
-
-
-def origins_name(dimension: Dimension) -> str:
-    """The table that has the `source_system` and `source_id` behind the dimension's keys."""
-    return f"{dimension.role}_origins"
-
-
 def stored_members(warehouse: Snapshot, dimension: Dimension) -> DataFrame:
     """A stored dimension with each member's origin. Where none is stored, it follows from the key."""
     key, offset = F.col(dimension.key), stored_offsets(warehouse, [dimension])[dimension]
-    members = warehouse.read(dimension.name).join(warehouse.read(origins_name(dimension)), dimension.key, "left")
+    members = warehouse.read(dimension.name, with_hidden=True)
     is_of_b = key.between(offset, OVERFLOW - 1)
     implied = {
         "source_system": F.when(is_of_b, "B").otherwise("A"),

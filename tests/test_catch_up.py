@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from starmart.cube.processing import check_keys
-from starmart.plans.dimensions import OVERFLOW
+from starmart.plans.dimensions import ORIGIN, OVERFLOW
 from starmart.plans.star import StarPlan, landed_star
 from starmart.schema import DIM_EMPLOYEE, DIM_PRODUCT, FACT_SALES, FACTS, TABLES
 from starmart.sources.landing import landing_sources
@@ -14,7 +14,7 @@ from starmart.sources.store import Transaction
 from starmart.warehouse.catch_up import BadRowsError, catch_up_warehouse
 from starmart.warehouse.incremental import MONTHLY_SALES, load_new_orders
 from starmart.warehouse.refresh import rebuild_tables
-from starmart.warehouse.tables import origins_name, stored_star
+from starmart.warehouse.tables import stored_star
 from tests.comparing import rows
 from tests.landings import line, order, small_shop
 from tests.stopping import Stop, stopping_at
@@ -40,7 +40,8 @@ def test_members_and_matched_lines_keep_their_keys(spark, shop, store):
         ("A", 1006, "inserted", None, "Jam", 1, 0, 1, 20, 0),
         ("B", 1, "unchanged", 1006, "Tea", 0, 0, 1, 9, 0),
     ]
-    assert rows(store.read(origins_name(DIM_PRODUCT))) == [(1, "A", 1), (1006, "B", 1), (OVERFLOW + 1006, "A", 1006)]
+    origins = store.snapshot().read(DIM_PRODUCT.name, with_hidden=True).select(DIM_PRODUCT.key, *ORIGIN)
+    assert rows(origins) == [(1, "A", 1), (1006, "B", 1), (OVERFLOW + 1006, "A", 1006)]
 
     after = store.read(FACT_SALES.name)
     assert rows(after.where("year = 2023").select("sales_key")) == [(4,), (5,)]
