@@ -1,4 +1,4 @@
-"""Read a CSV file, or a folder of part files, by header name. It comes back right or is refused, at any size.
+"""Read a CSV file, or a folder of part files, by header name and in the same way at every size.
 
 Spark reads every part of a folder by the positions of one header, and its guess at the line ends alters the line
 breaks within values. So parts are grouped by their own header and line end, and Spark is told both.
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from starmart.concurrency import in_parallel
 from starmart.errors import StarmartError
-from starmart.files import first_bytes
+from starmart.files import Folder, first_bytes
 from starmart.operators.conform import quoted, union_all
 from starmart.scratch import stage
 
@@ -31,7 +31,7 @@ Selector = Callable[[Sequence[str]], Sequence[Column]]
 _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 # Spark's spelling of the encodings for which Python's canonical name differs.
 _CHARSETS = {"iso8859-1": "iso-8859-1", "ascii": "us-ascii", "utf-16-le": "utf-16le", "utf-16-be": "utf-16be"}
-_FIRST_RECORD = re.compile(r'﻿?[\r\n]*((?:"[^"]*"|[^\r\n])*)(\r\n?|\n|\Z)')
+_FIRST_RECORD = re.compile(r'\ufeff?[\r\n]*((?:"[^"]*"|[^\r\n])*)(\r\n?|\n|\Z)')
 _FAULT, _RAW = "_fault", "_raw"
 _TOO_WIDE = "has a record with more fields than its header, or mixes its line ends"
 _TORN = "has a quoted field that is not closed; one that spans lines needs multi_line"
@@ -50,23 +50,35 @@ class _Heading:
     line_end: str
 
 
-def read_csv(
-    spark: SparkSession, path: str, encoding: str = "UTF-8", multi_line: bool = True, keep: Selector | None = None
+def read_source_csv(
+    spark: SparkSession,
+    path: str,
+    encoding: str = "UTF-8",
+    null_markers: Sequence[str] = (),
+    multi_line: bool = True,
+    keep: Selector | None = None,
 ) -> DataFrame | None:
-    """Parse the named columns once into a scratch table, as text; None if no file has a header.
+    """Parse an export once into a scratch table of text columns; None if it is missing or has no header.
 
-    Empty fields and those that a short record lacks are null, and blank lines are skipped. With `multi_line`,
-    quoted fields may hold line breaks and each file is one task. Without it they may not, and Spark shares even
-    a single file among many tasks. All parts must give the same columns, in any order.
+    Unnamed columns, such as a leading index, and blank lines are left out. Empty fields, `null_markers` and the
+    fields that a short record lacks are null. With `multi_line`, quoted fields may hold line breaks and each file
+    is one task. Without it they may not, and Spark shares even a single file among many tasks. All parts must give
+    the same columns, in any order.
     """
-    files = spark.read.text(path).inputFiles()
+
+    def kept(records: DataFrame) -> DataFrame:
+        names = records.columns[:-1]
+        values = records.replace(list(null_markers), None) if null_markers else records
+        return values.select(*(keep(names) if keep else map(quoted, names)), _FAULT)
+
+    files = spark.read.text(path).inputFiles() if Folder(spark, path).exists() else []
     parts = defaultdict(list)
     for file, heading in in_parallel(spark, lambda file: _heading(spark, file, encoding), sorted(files)).items():
         if any(heading.names):
             parts[heading].append(file)
     if not parts:
         return None
-    groups = [_records(spark, alike, heading, encoding, multi_line, keep) for heading, alike in parts.items()]
+    groups = [kept(_records(spark, alike, heading, encoding, multi_line)) for heading, alike in parts.items()]
     if differing := {name for group in groups for name in set(group.columns) ^ set(groups[0].columns)}:
         raise CsvError(f"Only some parts of {path} have the columns {', '.join(sorted(differing))}.")
     records = stage(union_all(groups))
@@ -84,10 +96,8 @@ def _heading(spark: SparkSession, file: str, encoding: str) -> _Heading:
     return _Heading(tuple(firsts), line_end or "\n")
 
 
-def _records(
-    spark: SparkSession, files: list[str], heading: _Heading, encoding: str, multi_line: bool, keep: Selector | None
-) -> DataFrame:
-    """The kept columns of files with one heading, and each record's `_FAULT` if it has one."""
+def _records(spark: SparkSession, files: list[str], heading: _Heading, encoding: str, multi_line: bool) -> DataFrame:
+    """The named columns of files with one heading, and each record's `_FAULT` if it has one."""
     fields, canonical = [f"_field{place}" for place in range(len(heading.names))], codecs.lookup(encoding).name
     reader = spark.read.schema(", ".join(f"{name} string" for name in [*fields, _RAW]))
     reader = reader.options(**_DIALECT, columnNameOfCorruptRecord=_RAW, columnPruning=False)
@@ -104,9 +114,7 @@ def _records(
         .when(last.endswith("\r") & F.lit(heading.line_end == "\n"), _MIXED)
     )
     named = (F.col(field).alias(name) for field, name in zip(fields, heading.names) if name)
-    judged = records.where(raw.isNull() | raw.rlike(r"\S")).select(*named, fault.alias(_FAULT))
-    names = judged.columns[:-1]
-    return judged.select(*(keep(names) if keep else map(quoted, names)), _FAULT)
+    return records.where(raw.isNull() | raw.rlike(r"\S")).select(*named, fault.alias(_FAULT))
 
 
 def _as_paths(uris: list[str]) -> list[str]:

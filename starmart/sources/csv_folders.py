@@ -10,27 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from starmart.concurrency import in_parallel
 from starmart.files import Folder, stored_bytes
 from starmart.operators.conform import quoted
-from starmart.sources.csv_files import Selector, read_csv
+from starmart.sources.csv_files import read_source_csv
 from starmart.sources.exports import Sources
 from starmart.sources.layouts import EXPORTS, ID, TEXT, Export
 
 
-def read_source_csv(
-    spark: SparkSession,
-    path: str,
-    encoding: str = "UTF-8",
-    null_markers: Sequence[str] = (),
-    multi_line: bool = True,
-    keep: Selector | None = None,
-) -> DataFrame | None:
-    """One export as text columns, without its unnamed leading index; None if it is missing or has no header.
-
-    Empty fields and `null_markers` read as null. See `read_csv` for `multi_line` and `keep`.
-    """
-    frame = read_csv(spark, path, encoding, multi_line, keep) if Folder(spark, path).exists() else None
-    return frame.replace(list(null_markers), None) if null_markers and frame is not None else frame
-
-
 def csv_sources(
     spark: SparkSession,
     folder_a: str | None,

@@ -6,8 +6,8 @@ from itertools import product
 
 import pytest
 
-from starmart.sources.csv_files import CsvError, read_csv
-from starmart.sources.csv_folders import csv_sources, read_source_csv
+from starmart.sources.csv_files import CsvError, read_source_csv
+from starmart.sources.csv_folders import csv_sources
 from starmart.sources.layouts import B_ORDERS
 from tests.comparing import rows
 
@@ -55,15 +55,15 @@ def test_any_text_that_a_csv_writer_quotes_comes_back_exactly(spark, tmp_path, c
     ids=["quoted CR", "CR line ends", "quoted CRLF", "blank lines", "short records and a repeated name"],
 )
 def test_odd_files_come_back_right(spark, folder_of, content, names):
-    assert rows(read_csv(spark, folder_of(content))) == [(str(n), name) for n, name in enumerate(names, 1)]
+    assert rows(read_source_csv(spark, folder_of(content))) == [(str(n), name) for n, name in enumerate(names, 1)]
 
 
 @pytest.mark.parametrize("content", ["ID,Name\r\n1,Oak\n2,Elm\n", "ID,Name\n1,Oak\r\n2,Elm\r\n"])
 def test_mixed_line_ends_are_refused_unless_every_line_is_a_record(spark, folder_of, content):
     path = folder_of(content)
     with pytest.raises(CsvError, match="mixes its line ends"):
-        read_csv(spark, path)
-    assert rows(read_csv(spark, path, multi_line=False)) == [("1", "Oak"), ("2", "Elm")]
+        read_source_csv(spark, path)
+    assert rows(read_source_csv(spark, path, multi_line=False)) == [("1", "Oak"), ("2", "Elm")]
 
 
 @pytest.mark.parametrize(
@@ -78,7 +78,7 @@ def test_mixed_line_ends_are_refused_unless_every_line_is_a_record(spark, folder
 )
 def test_files_that_would_lose_values_are_refused(spark, folder_of, parts, multi_line, complaint):
     with pytest.raises(CsvError, match=complaint):
-        read_csv(spark, folder_of(*parts), multi_line=multi_line)
+        read_source_csv(spark, folder_of(*parts), multi_line=multi_line)
 
 
 def test_parts_are_read_by_name_whatever_their_order_spelling_and_line_end(spark, folder_of, tmp_path):
@@ -92,7 +92,7 @@ def test_parts_are_read_by_name_whatever_their_order_spelling_and_line_end(spark
 def test_many_tasks_share_a_file_whose_lines_are_records(spark, folder_of, configure):
     path = folder_of("ID,Text\n" + "".join(f'{n:04d},"a,""b"""\n' for n in range(200)))
     configure({"spark.sql.files.maxPartitionBytes": "300"})
-    frame = read_csv(spark, path, multi_line=False)
+    frame = read_source_csv(spark, path, multi_line=False)
     assert rows(frame) == [(f"{n:04d}", 'a,"b"') for n in range(200)]
     assert len(frame.inputFiles()) >= 10
 
@@ -106,5 +106,5 @@ def test_other_encodings(spark, folder_of, encoding):
 @pytest.mark.parametrize("multi_line", [True, False])
 @pytest.mark.parametrize("header", ["ID", '"ID"'])
 def test_a_byte_order_mark_is_no_part_of_the_first_header(spark, folder_of, header, multi_line):
-    frame = read_csv(spark, folder_of(f'{header},Text\n1,"a"\n', encoding="utf-8-sig"), multi_line=multi_line)
+    frame = read_source_csv(spark, folder_of(f'{header},Text\n1,"a"\n', encoding="utf-8-sig"), multi_line=multi_line)
     assert (frame.columns, rows(frame)) == (["ID", "Text"], [("1", "a")])
