@@ -109,7 +109,11 @@ class JaccardJoin:
         return list_entries(self._sets, self.threshold, self.boundary).withColumn("component", F.col("node"))
 
     def _labels(self) -> DataFrame:
-        """The `component` of every `node` that could have a link."""
+        """The `component` of every `node` that could have a link.
+
+        `work` is the number of pairs that a scan would have to look at. Leaders are tried for as long as that
+        halves it and is the cheaper step. The scan then settles all that is left.
+        """
         labels, entries, work_before = self._sets.selectExpr("node", "node AS component"), self._entries(), inf
         for attempt in count():
             entries = _unsettled_lists(entries, attempt)

@@ -102,7 +102,8 @@ def plan_mix(
     if not budgets or min(budgets) < 0 or max_passes <= 0:
         raise ValueError("A mix needs budgets that are not negative, and a positive max_passes")
     size = F.greatest((word_count() if size is None else size).cast("bigint"), F.lit(0))
-    drawn = stage(docs.select("source", _source_key().alias("key"), _draw(seed).alias("draw"), size.alias("size")))
+    source = F.col("source").cast("string")
+    drawn = stage(docs.select(source, _source_key().alias("key"), _draw(seed).alias("draw"), size.alias("size")))
     sources = stage(drawn.groupBy("source", "key").agg(F.sum("size").alias("source_size")))
     weighted = weighting(sources).select("key", "source_size", F.greatest("weight", F.lit(0.0)).alias("weight"))
     targets = stage(_targets(stage(weighted), budgets, max_passes))
