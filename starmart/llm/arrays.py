@@ -7,7 +7,6 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 
 # Tasks work on about so many bytes or list items at a time, which bounds their temporary arrays.
 CHUNK_SIZE = 2 << 20
@@ -91,16 +90,29 @@ def scrambled(numbers: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> 31)
 
 
-def packed(numbers: np.ndarray) -> bytes:
-    """Non-negative numbers in few bytes, for a shuffle. Bytes of like significance are compressed together."""
-    width = max(1, (int(numbers.max(initial=0)).bit_length() + 7) // 8)
-    planes = numbers.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T
-    return bytes([width]) + zstandard.compress(planes.tobytes(), 1)
-
-
-def unpacked(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(data[1:]), np.uint8).reshape(data[0], -1)
-    numbers = planes[0].astype(np.int64)
-    for significance in range(1, len(planes)):
-        numbers |= planes[significance].astype(np.int64) << 8 * significance
-    return numbers
+def packed(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Rows of non-negative numbers as binaries, at seven bits a byte. A set top bit says that more bytes follow."""
+    lengths = np.ones(len(numbers), np.uint8)
+    for bits in range(7, int(numbers.max(initial=0)).bit_length(), 7):
+        lengths += numbers >= 1 << bits
+    bounds = offsets_from(lengths)
+    data = np.empty(bounds[-1], np.uint8)
+    places, mark = bounds[1:] - 1, 0
+    while len(places):
+        data[places] = numbers.astype(np.uint8) & 0x7F | mark
+        longer = np.flatnonzero(numbers > 0x7F)
+        places, numbers, mark = places[longer] - 1, numbers[longer] >> 7, 0x80
+    return as_binaries(data, bounds[offsets]).cast(pa.binary())
+
+
+def unpacked(rows: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers in `packed` rows, and their offsets."""
+    data = utf8_bytes(rows)
+    last_bytes = np.flatnonzero(data < 0x80)
+    numbers = data[last_bytes].astype(np.int64)
+    longer, back = np.flatnonzero(data[last_bytes - 1] >= 0x80), 1
+    while len(longer):
+        places = last_bytes[longer] - back
+        numbers[longer] |= (data[places] & 0x7F).astype(np.int64) << 7 * back
+        longer, back = longer[data[places - 1] >= 0x80], back + 1
+    return numbers, np.searchsorted(last_bytes, offsets_of(rows))

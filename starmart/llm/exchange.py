@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.arrays import runs
-from starmart.llm.tallies import BLOCK_SCHEMA, Tally, as_blocks, from_blocks
+from starmart.llm.tallies import BLOCK_SCHEMA, Tally, from_blocks
 from starmart.scratch import stage
 from starmart.session import shuffle_partitions
 
@@ -40,6 +40,7 @@ class BigramTable:
     def __init__(self, units: int) -> None:
         self.units = units
         self.shards = -(-units // UNITS_PER_SHARD)
+        self.keys_per_shard = UNITS_PER_SHARD * 2 * units
 
     def blocks(self, sequences: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
         """The bigram counts of runs of texts, each text followed by `BOUNDARY`."""
@@ -64,7 +65,7 @@ class BigramTable:
         origins = (number * UNITS_PER_SHARD + place) * 2 * self.units
         for unit, neighbour in ((first, second), (second, first + self.units)):
             listed = Tally(origins[unit] + neighbour, bigrams.counts)
-            yield as_blocks(listed[np.argsort(listed.keys)].by_shard(UNITS_PER_SHARD * 2 * self.units))
+            yield listed[np.argsort(listed.keys)].blocks(self.keys_per_shard)
 
 
 def bigram_shards(blocks: DataFrame, table: BigramTable) -> DataFrame:
@@ -73,8 +74,8 @@ def bigram_shards(blocks: DataFrame, table: BigramTable) -> DataFrame:
     Where the session has many more partitions than there are shards, each shard is first added up in parts.
     """
 
-    def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield as_blocks([(key[0].as_py(), Tally.total(_shards(batches)))])
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield Tally.total(_shards(batches)).blocks(table.keys_per_shard)
 
     partitions = shuffle_partitions(blocks.sparkSession)
     if (parts := partitions // table.shards) > 1:

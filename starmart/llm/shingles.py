@@ -22,14 +22,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.arrays import as_lists, chunks, offsets_from, owners, row_sums, scrambled
-from starmart.llm.tallies import BLOCK_SCHEMA, Tally, as_blocks, from_blocks
+from starmart.llm.tallies import BLOCK_SCHEMA, Tally, as_blocks, block_entries
 from starmart.llm.words import ROLLING_BASE, hashes_of, split_words
 from starmart.session import shuffle_partitions
 
 HASH_BITS = 63
 # Text per group. Between these bounds there is one group per shuffle partition.
 MIN_GROUP_BYTES = 256 << 10
-MAX_GROUP_BYTES = 64 << 20
+MAX_GROUP_BYTES = 32 << 20
 # Frequencies are counted under a hash prefix with this many more bits than the corpus has bytes. A clash
 # only makes a shingle look more frequent than it is, which costs a little work and loses no match.
 SPARE_KEY_BITS = 4
@@ -97,19 +97,22 @@ class _Census:
     def count(self, rows: pa.Table) -> pa.Table:
         """For each shard, how many of a group's texts have each of its keys."""
         tally = Tally.of(np.concatenate([self._keys(hashes) for _, hashes, _ in self._sets(rows)]))
-        blocks = as_blocks(tally.by_shard((1 << self.key_bits) // self.shards + 1))
+        blocks = tally.blocks((1 << self.key_bits) // self.shards + 1)
         return pa.table(blocks).append_column("group", pa.repeat(rows["group"][0], len(blocks)))
 
     def answer(self, blocks: pa.Table) -> pa.Table:
         """For each group, the total of every key that it has and that more than one text has."""
-        totals = Tally.total(from_blocks(blocks))
-        frequent, shard = totals[totals.counts > 1], blocks["shard"][0].as_py()
-        asked = (Tally(tally.keys, frequent.counts_of(tally.keys, 1)) for tally in from_blocks(blocks))
-        answers = as_blocks([(shard, tally[tally.counts > 1]) for tally in asked])
-        return pa.table(answers).append_column("group", blocks["group"])
+        keys, counts, offsets = block_entries(blocks)
+        totals = Tally.of_counted(keys, counts)
+        totals = totals[totals.counts > 1]
+        counts = totals.counts_of(keys, 1)
+        frequent = np.flatnonzero(counts > 1)
+        offsets = np.searchsorted(frequent, offsets)
+        answers = as_blocks(blocks["shard"].to_numpy(), keys[frequent], counts[frequent], offsets)
+        return pa.table(answers).append_column("group", blocks["group"]).filter(np.diff(offsets) > 0)
 
     def reduce(self, rows: pa.Table, blocks: pa.Table) -> pa.Table:
-        frequent = Tally.total(from_blocks(blocks))
+        frequent = Tally.of_counted(*block_entries(blocks)[:2])
         return pa.concat_tables(self._reduced(*sets, frequent) for sets in self._sets(rows))
 
     def _reduced(self, digests: list[bytes], hashes: np.ndarray, offsets: np.ndarray, frequent: Tally) -> pa.Table:

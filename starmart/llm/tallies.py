@@ -1,14 +1,17 @@
-"""Counts of whole-number keys that travel through a shuffle in packed blocks and not as one row per key."""
+"""Counts of whole-number keys that travel through a shuffle in packed blocks and not as one row per key.
+
+All blocks of a task are packed and unpacked together, so the work follows the keys however small the blocks get.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
-from starmart.llm.arrays import packed, run_starts, runs, unpacked
+from starmart.llm.arrays import offsets_from, packed, run_starts, unpacked
 
 BLOCK_SCHEMA = "shard bigint, keys binary, counts binary"
 
@@ -26,6 +29,12 @@ class Tally:
         starts = run_starts(ordered)
         return Tally(ordered[starts], np.diff(starts, append=len(ordered)))
 
+    @staticmethod
+    def of_counted(keys: np.ndarray, counts: np.ndarray) -> Tally:
+        order = np.argsort(keys, kind="stable")
+        starts = run_starts(keys[order])
+        return Tally(keys[order[starts]], np.add.reduceat(counts[order], starts))
+
     @staticmethod
     def total(tallies: Iterable[Tally]) -> Tally:
         """The sum of any number of tallies, in memory proportional to its distinct keys."""
@@ -46,30 +55,33 @@ class Tally:
     def __getitem__(self, selection: slice | np.ndarray) -> Tally:
         return Tally(self.keys[selection], self.counts[selection])
 
-    def by_shard(self, keys_per_shard: int) -> list[tuple[int, Tally]]:
-        """Cut into equally wide ranges of keys; empty ranges are left out."""
-        return [(shard, self[extent]) for shard, extent in runs(self.keys // keys_per_shard)]
+    def blocks(self, keys_per_shard: int) -> pa.RecordBatch:
+        """One block for each equally wide range of keys that has any."""
+        shards = self.keys // keys_per_shard
+        starts = run_starts(shards)
+        return as_blocks(shards[starts], self.keys, self.counts, np.append(starts, len(shards)))
+
+
+def as_blocks(shards: Sequence[int], keys: np.ndarray, counts: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:
+    """Rows of `BLOCK_SCHEMA`, each with the ascending keys between two offsets, as steps from one to the next."""
+    steps, firsts = np.diff(keys, prepend=0), offsets[offsets < len(keys)]
+    steps[firsts] = keys[firsts]
+    return pa.record_batch({"shard": shards, "keys": packed(steps, offsets), "counts": packed(counts, offsets)})
 
 
-def as_blocks(shards: list[tuple[int, Tally]]) -> pa.RecordBatch:
-    """Rows of `BLOCK_SCHEMA`."""
-    return pa.record_batch(
-        {
-            "shard": pa.array([shard for shard, _ in shards], pa.int64()),
-            "keys": pa.array([packed(np.diff(tally.keys, prepend=0)) for _, tally in shards], pa.binary()),
-            "counts": pa.array([packed(tally.counts) for _, tally in shards], pa.binary()),
-        }
-    )
+def block_entries(blocks: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The keys, counts and offsets that `as_blocks` was given."""
+    columns = (pa.table(blocks)[name].combine_chunks() for name in ("keys", "counts"))
+    (steps, offsets), (counts, _) = map(unpacked, columns)
+    running = offsets_from(steps)
+    return running[1:] - np.repeat(running[offsets[:-1]], np.diff(offsets)), counts, offsets
 
 
-def from_blocks(blocks: pa.RecordBatch | pa.Table) -> Iterator[Tally]:
-    for keys, counts in zip(blocks["keys"], blocks["counts"]):
-        yield Tally(np.cumsum(unpacked(keys.as_py())), unpacked(counts.as_py()))
+def from_blocks(blocks: pa.RecordBatch) -> Iterator[Tally]:
+    """One block at a time, for blocks that may be large."""
+    return (Tally(*block_entries(blocks[row : row + 1])[:2]) for row in range(len(blocks)))
 
 
 def _merged(tallies: list[Tally]) -> Tally:
-    keys = np.concatenate([tally.keys for tally in tallies])
-    order = np.argsort(keys, kind="stable")
-    keys = keys[order]
-    starts = run_starts(keys)
-    return Tally(keys[starts], np.add.reduceat(np.concatenate([tally.counts for tally in tallies])[order], starts))
+    keys, counts = zip(*((tally.keys, tally.counts) for tally in tallies))
+    return Tally.of_counted(np.concatenate(keys), np.concatenate(counts))
