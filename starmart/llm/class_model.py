@@ -37,8 +37,8 @@ ENDING_UNITS = 1 << 13
 MIN_UNIT_COUNT = 8
 # Longer words stay out of the head, which bounds its size.
 MAX_HEAD_WORD_BYTES = 64
-# A task sends on its word counts whenever it has this many.
-MAX_HELD_WORDS = 1 << 21
+# A task adds up its word counts whenever it has this many, and sends them on if that frees too little.
+MAX_HELD_WORDS = 600_000
 
 
 @dataclass(frozen=True)
@@ -173,18 +173,19 @@ def _positions(words: pa.Array, listed: pa.Array) -> np.ndarray:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def added_up(tables: list[pa.Table]) -> list[pa.RecordBatch]:
+    def added_up(tables: list[pa.Table]) -> pa.Table:
         totals = pa.concat_tables(tables).group_by("word", use_threads=False).aggregate([("count", "sum")])
-        return totals.rename_columns({"count_sum": "count"}).filter(pc.field("count") > 0).to_batches(1 << 16)
+        return totals.rename_columns({"count_sum": "count"}).filter(pc.field("count") > 0)
 
     held = []
     for tokens in _tokenised(batches):
         held.append(pa.table({"word": tokens.distinct, "count": np.bincount(tokens.codes)}))
         if sum(map(len, held)) > MAX_HELD_WORDS:
-            yield from added_up(held)
-            held = []
+            held = [added_up(held)]
+            if len(held[0]) > 0.75 * MAX_HELD_WORDS:
+                yield from held.pop().to_batches(1 << 16)
     if held:
-        yield from added_up(held)
+        yield from added_up(held).to_batches(1 << 16)
 
 
 def _head(vocabulary: DataFrame, size: int, max_own_units: int) -> Lexicon:

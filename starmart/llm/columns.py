@@ -42,6 +42,8 @@ def chunked(start_task: Callable[[], ChunkFunction], values: Column, schema: str
         for chunk in chunks(batches, size):
             function = function or start_task()
             yield function(chunk)
+        # Python workers outlive their tasks, and Arrow would keep what this one has freed.
+        pa.default_memory_pool().release_unused()
 
     # The mark keeps Spark from evaluating the function once for a filter and again for the output.
     return F.arrow_udf(apply, schema).asNondeterministic()(values)

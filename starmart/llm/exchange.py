@@ -27,7 +27,7 @@ BOUNDARY = 0
 UNITS_PER_SHARD = 256
 SWEEPS_PER_CYCLE = 2
 # A task sends on its bigram counts whenever it has this many.
-MAX_HELD_BIGRAMS = 1 << 21
+MAX_HELD_BIGRAMS = 1 << 20
 
 
 class BigramTable:
