@@ -23,7 +23,7 @@ from starmart.llm.segments import id_lists, joined_ids
 from starmart.llm.words import split_words
 
 # Distinct words are sought within so much text.
-WORDWISE_CHUNK_SIZE = 32 << 20
+WORDWISE_CHUNK_SIZE = 16 << 20
 
 # The steps of such a tokenizer, as its file states them.
 _WORDWISE_STEPS = {
