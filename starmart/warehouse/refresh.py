@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,9 +90,9 @@ def refresh_warehouse(sources: Sources, store: TableStore) -> RefreshReport:
             together(
                 spark,
                 lambda: transaction.replace(LOADED_EXPORTS, inventory.coalesce(1)),
-                lambda: _replace(transaction, plan, {each: prepared[each] for each in DIMENSIONS}),
+                lambda: _replace(transaction, plan, DIMENSIONS, prepared.get),
             )
-            _replace(transaction, plan, {fact: prepared[fact] for fact in FACTS})
+            _replace(transaction, plan, FACTS, prepared.get)
 
     return RefreshReport(
         blocked,
@@ -175,7 +176,7 @@ def rebuild_tables(plan: StarPlan, store: TableStore, tables: Sequence[Table] =
             plan = StarPlan(plan.sources, listed_keys(plan.sources, stored_offsets(transaction, staying)))
         orders = [export for fact in FACTS if fact in tables for feed in feeds_of(fact) for export in feed.exports]
         together(plan.spark, lambda: plan.sources.census(orders), lambda: plan.keys)
-        _replace(transaction, plan, {table: _planned(plan, table) for table in tables})
+        _replace(transaction, plan, tables, partial(_planned, plan))
         _check_references(transaction, tables, staying)
     return store
 
@@ -198,8 +199,11 @@ def _planned(plan: StarPlan, table: Table) -> DataFrame:
     return plan.fact(table) if isinstance(table, Fact) else plan.traced(table)
 
 
-def _replace(transaction: Transaction, plan: StarPlan, tables: Mapping[Table, DataFrame]) -> None:
-    in_parallel(plan.spark, lambda table: load_table(transaction, table, tables[table]), tables)
+def _replace(
+    transaction: Transaction, plan: StarPlan, tables: Sequence[Table], rows_of: Callable[[Table], DataFrame]
+) -> None:
+    """Store tables side by side, with the marks that later loads continue from."""
+    in_parallel(plan.spark, lambda table: load_table(transaction, table, rows_of(table)), tables)
     for table in tables:
         marks = fact_marks(plan, table) if isinstance(table, Fact) else {"key_offset": plan.keys.offsets[table]}
         transaction.marks(table.name).update(marks)
