@@ -3,11 +3,9 @@
 import random
 from collections import Counter
 
-import pytest
-
 from starmart.llm.queries import repetition_verdicts
 from starmart.llm.repetition import RepetitionRules, judge_repetition
-from tests.llm.corpus import by_id, documents, prose, with_clashes, words_of
+from tests.llm.corpus import by_id, documents, with_clashes, words_of
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 FIGURES = [*COUNTS, "dup_line_share", "dup_5gram_share", "dup_10gram_share"]
