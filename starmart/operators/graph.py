@@ -6,46 +6,74 @@ Nodes with very many neighbours are only ever aggregated or joined, never gather
 
 from __future__ import annotations
 
+import random
+from collections.abc import Iterator
+from math import ceil
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.hot_keys import spread_join
 from starmart.operators.skew import splittable
 from starmart.scratch import stage
 
+LINKS_PER_TASK = 1 << 20
+
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Label each linked `node` with a `component`, which is the id of some node that it is connected to.
 
-    `links` has two bigint columns. In every pass each node merges into the neighbour with the lowest hash,
-    and links within a merged node vanish, so the graph shrinks by a constant factor whatever its shape.
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020).
+    `links` has two bigint columns. In every pass each node merges into the node with the lowest hash that it is
+    connected to within some task's share of the links. Links within a merged node vanish, so the graph shrinks by
+    a constant factor at least, whatever its shape. This is randomised contraction (Bögeholz, Brand and Todor, 2020).
     """
-    edges = stage(_undirected(links.toDF("node", "neighbour")))
+    edges = stage(links.toDF("node", "neighbour").where("node <> neighbour"))
     mergers: list[DataFrame] = []
-    while not mergers or not edges.isEmpty():
-        merger = _merger(edges, seed=len(mergers))
+    while size := edges.count():
+        merger = _merger(edges.coalesce(ceil(size / links_per_task)), len(mergers), links_per_task)
         mergers.append(merger)
-        merged = edges.join(merger, "node").join(merger.toDF("neighbour", "other"), "neighbour")
-        edges = stage(merged.where("component <> other").selectExpr("component node", "other neighbour").distinct())
+        merged = spread_join(edges, merger, ["node"], "neighbour")
+        merged = spread_join(merged, merger.toDF("neighbour", "other"), ["neighbour"], "node", counted=edges)
+        ends = "least(component, other) AS node", "greatest(component, other) AS neighbour"
+        edges = stage(merged.where("component <> other").selectExpr(*ends).distinct())
 
-    labels = mergers.pop()
+    labels = mergers.pop() if mergers else edges.toDF("node", "component")
     for merger in reversed(mergers):
-        later = merger.join(labels.toDF("component", "later"), "component", "left")
-        labels = later.selectExpr("node", "coalesce(later, component) AS component")
+        later = spread_join(merger, labels.toDF("component", "later"), ["component"], "node", "left")
+        labels = stage(later.selectExpr("node", "coalesce(later, component) AS component"))
     return labels
 
 
-def _merger(edges: DataFrame, seed: int) -> DataFrame:
-    """For each `node`, the `component` that it merges into: itself or a neighbour, whichever hashes lowest."""
-    lower_end = f"if(xxhash64({seed}, node) < xxhash64({seed}, neighbour), node, neighbour) AS lower_end"
-    lowest = F.expr(f"min_by(lower_end, xxhash64({seed}, lower_end)) AS component")
-    chosen = edges.selectExpr("node", lower_end).groupBy("node").agg(lowest)
-    return splittable(chosen, "node").select("node", "component")
-
-
-def _undirected(edges: DataFrame) -> DataFrame:
-    both_ways = "stack(2, node, neighbour, neighbour, node) AS (node, neighbour)"
-    return edges.where("node <> neighbour").selectExpr(both_ways)
+def _merger(edges: DataFrame, seed: int, links_at_a_time: int) -> DataFrame:
+    """For each `node`, the `component` that it merges into. Its hash is its product with an odd number."""
+    multiplier = np.int64(random.Random(seed).getrandbits(63) | 1)
+
+    def lowest_connected(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        ends = np.concatenate([batch[side].to_numpy() for side in (0, 1) for batch in held])
+        hashes, firsts, places = np.unique(ends * multiplier, return_index=True, return_inverse=True)
+        lowest, pairs = np.arange(len(hashes)), places.reshape(2, -1)
+        while pairs.size:
+            np.minimum.at(lowest, pairs.max(axis=0), pairs.min(axis=0))
+            while (lowest != lowest[lowest]).any():
+                lowest = lowest[lowest]
+            pairs = lowest[pairs]
+            pairs = pairs[:, pairs[0] != pairs[1]]
+        return pa.record_batch({"node": ends[firsts], "lowest": ends[firsts[lowest]], "hash": hashes[lowest]})
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= links_at_a_time:
+                yield lowest_connected(held)
+                held = []
+        if held:
+            yield lowest_connected(held)
+
+    offers = edges.mapInArrow(contract, "node bigint, lowest bigint, hash bigint")
+    return stage(offers.groupBy("node").agg(F.min_by("lowest", "hash").alias("component")))
 
 
 def hierarchy_totals(nodes: DataFrame) -> DataFrame:

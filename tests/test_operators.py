@@ -162,7 +162,9 @@ def test_running_totals(spark):
     assert sorted(rows(with_running_total(frame, "value", ["id"]))) == expected
 
 
-def test_connected_components_of_a_long_chain_a_hub_and_random_links(spark):
+@pytest.mark.parametrize("links_per_task", [10, 10_000])
+def test_connected_components_of_a_long_chain_a_hub_and_random_links(spark, configure, links_per_task):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "10", "spark.sql.autoBroadcastJoinThreshold": "-1"})
     draw = random.Random(3)
     links = [(n, n + 1) for n in range(300)] + [(1000, n) for n in range(1001, 1200)] + [(5, 5), (7, 6)]
     links += [(draw.randrange(2000, 2150), draw.randrange(2150, 2300)) for _ in range(160)]
@@ -171,7 +173,7 @@ def test_connected_components_of_a_long_chain_a_hub_and_random_links(spark):
         touched = [group for group in expected if group.intersection(link)]
         expected = [group for group in expected if group not in touched] + [set(link).union(*touched)]
 
-    labels = connected_components(small_table(spark, links, "a bigint, b bigint"))
+    labels = connected_components(small_table(spark, links, "a bigint, b bigint").repartition(5), links_per_task)
     found = labels.groupBy("component").agg(F.collect_list("node")).collect()
     assert sorted(sorted(nodes) for _, nodes in found) == sorted(map(sorted, expected))
 
