@@ -21,7 +21,7 @@ from starmart.llm.repetition import judge_repetition
 from starmart.llm.segments import read_model
 from starmart.llm.token_counts import count_model_tokens
 from starmart.llm.token_files import read_token_files, write_token_files
-from starmart.llm.token_ids import encode_ids
+from starmart.llm.token_ids import id_encoder
 from starmart.scratch import scratch_folder
 from starmart.session import fit_shuffles_to
 
@@ -104,7 +104,7 @@ def token_file_round_trip(
     """
     target = location or scratch_folder(spark, "token-files")
     tokenizer = read_model(WORD_TOKENIZER, tokenizer_folder)
-    write_token_files(encode_ids(read_table(spark, folder), tokenizer, END_ID), target)
+    write_token_files(read_table(spark, folder), target, id_encoder(tokenizer, END_ID))
     if not location:
         Folder(spark, target).remove_on_exit()
     checksums = chunked(lambda: _checksums, F.col("ids"), "n_tokens bigint, ids_crc32 bigint")

@@ -16,7 +16,7 @@ from __future__ import annotations
 import re
 import struct
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -28,8 +28,10 @@ from pyspark.sql import functions as F
 from starmart.errors import StarmartError
 from starmart.files import Folder
 from starmart.llm.arrays import as_lists, chunk_slices, offsets_of
+from starmart.llm.columns import ChunkFunction, whole_text
 from starmart.llm.id_ranges import range_of, range_starts
 from starmart.llm.pfor import BLOCK_SIZE, INDEX_ENTRY, PLANE, Blocks, decode_blocks, encode_blocks
+from starmart.llm.token_ids import TEXT_AT_A_TIME
 from starmart.operators.numbering import with_running_total
 from starmart.scratch import stage
 from starmart.session import shuffle_partitions
@@ -42,23 +44,34 @@ MANIFEST = "manifest"
 
 
 def write_token_files(
-    encoded: DataFrame, folder: str, percentile: float = 90.0, tokens_per_file: int = 1 << 23
+    docs: DataFrame,
+    folder: str,
+    encoder: Callable[[], ChunkFunction] | None = None,
+    percentile: float = 90.0,
+    tokens_per_file: int = 1 << 23,
 ) -> DataFrame:
     """Write the `ids` of all rows in ascending order of `doc_id`, and return the manifest.
 
+    With an `id_encoder`, the ids are made from `text` in the writing tasks. Texts are cheaper to shuffle than ids.
+
     Executors must reach `folder` through pyarrow, and it may not hold a manifest yet. A document is never
-    divided, so a very long one makes its file exceed `tokens_per_file`. Null lists and null items hold no
-    ids. Rows without a `doc_id` come first, and rows with the same one are all written, in the order of their
-    ids. Other columns are ignored whatever their names. An empty table gives an empty manifest.
+    divided, so a very long one makes its file exceed `tokens_per_file`. Null lists and null items hold no ids,
+    and a null text is empty. Rows without a `doc_id` come first, and rows with the same one are all written, in the
+    order of their content. Other columns are ignored whatever their names. An empty table gives an empty manifest.
     """
-    spark = encoded.sparkSession
+    spark = docs.sparkSession
     target = Folder(spark, folder)
     if target.has(MANIFEST):
         raise StarmartError(f"{folder} holds token files already")
-    rows = encoded.select(F.col("doc_id").cast("bigint"), F.col("ids").cast("array<int>"))
+    content = whole_text().alias("text") if encoder else F.col("ids").cast("array<int>")
+    rows = docs.select(F.col("doc_id").cast("bigint"), content)
     ranged = rows.withColumn("range", range_of(range_starts(rows), F.col("doc_id")))
-    ordered = ranged.repartition(shuffle_partitions(spark), "range").sortWithinPartitions("range", "doc_id", "ids")
-    write = partial(_write_files, folder=target.uri(), percentile=percentile, tokens_per_file=tokens_per_file)
+    ordered = ranged.repartition(shuffle_partitions(spark), "range").sortWithinPartitions("range", *rows.columns)
+    uri = target.uri()
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _write_files(_with_ids(batches, encoder) if encoder else batches, uri, percentile, tokens_per_file)
+
     schema = "range int, part int, file string, n_documents bigint, n_tokens bigint, n_bytes bigint"
     files = with_running_total(stage(ordered.mapInArrow(write, schema)), "n_tokens", ["range", "part"])
     start = (F.col("running_total") - F.col("n_tokens")).alias("start")
@@ -130,6 +143,14 @@ def _file_system(folder: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(re.sub("^s3a:", "s3:", folder))
 
 
+def _with_ids(batches: Iterator[pa.RecordBatch], encoder: Callable[[], ChunkFunction]) -> Iterator[pa.RecordBatch]:
+    encode = None
+    for batch in batches:
+        encode = encode or encoder()
+        for part in chunk_slices(offsets_of(batch["text"]), TEXT_AT_A_TIME):
+            yield batch[part].drop_columns("text").append_column("ids", encode(batch["text"][part]))
+
+
 def _write_files(
     batches: Iterator[pa.RecordBatch], folder: str, percentile: float, tokens_per_file: int
 ) -> Iterator[pa.RecordBatch]:

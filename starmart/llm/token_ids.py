@@ -7,6 +7,7 @@ and cuts it into runs of letters gives the same ids if it sees each distinct run
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from functools import partial
 from itertools import chain
 from operator import attrgetter
@@ -17,13 +18,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from starmart.llm.arrays import CHUNK_SIZE, as_binaries, chunks, offsets_from, offsets_of, utf8_bytes
-from starmart.llm.columns import chunked, whole_text
+from starmart.llm.arrays import as_binaries, chunks, offsets_from, offsets_of, utf8_bytes
+from starmart.llm.columns import ChunkFunction, chunked, whole_text
 from starmart.llm.segments import id_lists, joined_ids
 from starmart.llm.words import split_words
 
 # Distinct words are sought within so much text.
-WORDWISE_CHUNK_SIZE = 16 << 20
+TEXT_AT_A_TIME = 16 << 20
 
 # The steps of such a tokenizer, as its file states them.
 _WORDWISE_STEPS = {
@@ -60,16 +61,20 @@ def encode_ids(docs: DataFrame, tokenizer: bytes, end_id: int | None = None) ->
     No special tokens are added, and nothing is padded or cut off. A null text is empty. Repeated rows get equal
     ids, and an empty table stays empty.
     """
+    return docs.withColumn("ids", chunked(id_encoder(tokenizer, end_id), whole_text(), "array<int>", TEXT_AT_A_TIME))
+
+
+def id_encoder(tokenizer: bytes, end_id: int | None = None) -> Callable[[], ChunkFunction]:
+    """What a task calls to get the function behind `encode_ids`."""
     by_word = _works_word_by_word(json.loads(tokenizer))
 
-    def start_task():
+    def start_task() -> ChunkFunction:
         library = Tokenizer.from_buffer(tokenizer)
         library.no_truncation()
         library.no_padding()
         return _WordEncoder(library, end_id) if by_word else partial(_encode_texts, library, end_id)
 
-    size = WORDWISE_CHUNK_SIZE if by_word else CHUNK_SIZE
-    return docs.withColumn("ids", chunked(start_task, whole_text(), "array<int>", size))
+    return start_task
 
 
 def _works_word_by_word(description: dict) -> bool:

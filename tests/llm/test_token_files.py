@@ -14,7 +14,7 @@ from starmart.llm.pfor import BLOCK_SIZE, decode_blocks, encode_blocks
 from starmart.llm.queries import END_ID, WORD_TOKENIZER, read_table, token_file_round_trip
 from starmart.llm.segments import read_model
 from starmart.llm.token_files import TokenFile, file_content, read_token_files, write_token_files
-from starmart.llm.token_ids import encode_ids
+from starmart.llm.token_ids import encode_ids, id_encoder
 from starmart.session import small_table
 from tests.llm.corpus import by_id, documents, with_clashes
 
@@ -75,6 +75,12 @@ def test_documents_are_written_in_order_and_stray_files_are_ignored(spark, tmp_p
         write_token_files(encoded, str(folder))
 
 
+def test_texts_can_be_encoded_while_they_are_written(spark, texts, tmp_path):
+    tokenizer, docs = read_model(WORD_TOKENIZER), with_clashes(documents(spark, texts), "ids", "range")
+    write_token_files(docs, str(tmp_path), id_encoder(tokenizer, END_ID))
+    assert by_id(read_token_files(spark, str(tmp_path)), "ids") == by_id(encode_ids(docs, tokenizer, END_ID), "ids")
+
+
 def test_no_documents(spark, tmp_path):
     assert write_token_files(small_table(spark, [], ENCODED), str(tmp_path)).isEmpty()
     assert read_token_files(spark, str(tmp_path)).isEmpty()
