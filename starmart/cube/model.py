@@ -28,7 +28,7 @@ class MeasureGroup:
     """The additive measures of one fact.
 
     `line_count`, `quantity` and `unit_value` name the measures that play these parts in every group. A group
-    whose lines are a dimension of their own has its `line_attributes`.
+    whose lines are a dimension of their own has its `line_attributes`, which stored cells lack.
     """
 
     fact: Fact
@@ -54,7 +54,7 @@ class MeasureGroup:
     @property
     def attributes(self) -> set[str]:
         described = (name for dimension in self.fact.dimensions for name in DIMENSION_ATTRIBUTES[dimension])
-        return {*self.keys, *described, *CALENDAR_ATTRIBUTES, *self.line_attributes}
+        return {*self.keys, *described, *CALENDAR_ATTRIBUTES}
 
 
 @dataclass(frozen=True)

@@ -171,9 +171,10 @@ def _measures_by_group(request: CubeRequest) -> dict[MeasureGroup, list[str]]:
 
 
 def _check_related(group: MeasureGroup, attributes: Sequence[str]) -> None:
-    unrelated = sorted(set(attributes) - group.attributes)
+    related = group.attributes.union(group.line_attributes)
+    unrelated = sorted(set(attributes) - related)
     if unrelated:
         raise CubeRequestError(
             f"The {group.name} measures are not related to {', '.join(unrelated)}. "
-            f"Their attributes are {', '.join(sorted(group.attributes))}."
+            f"Their attributes are {', '.join(sorted(related))}."
         )
