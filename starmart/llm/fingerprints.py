@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import hashlib
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import islice
 
@@ -32,7 +32,8 @@ SKETCH_LANES = 512
 LANES = EQUALITY_LANES + SKETCH_LANES
 PHRASE_BYTES = 16
 _LANE = np.dtype("<u2")
-_ROWS_AT_A_TIME = 1024
+# Vectors are wide, so only this many documents or paragraphs are worked on together.
+_VECTORS_AT_A_TIME = 128
 
 
 def with_fingerprints(docs: DataFrame, separator: str = "\n") -> DataFrame:
@@ -77,10 +78,13 @@ def digest(stored: Column | str) -> Column:
 
 
 def _vectorised(function: Callable[..., pa.Array], dtype: str, *arguments: Column | str) -> Column:
-    def apply(*arrays: pa.Array) -> pa.Array:
-        return function(*arrays)
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for start in range(0, len(batch), _VECTORS_AT_A_TIME):
+                yield function(*batch[start : start + _VECTORS_AT_A_TIME].flatten())
 
-    return F.arrow_udf(apply, dtype)(*arguments)
+    columns = (F.col(each) if isinstance(each, str) else each for each in arguments)
+    return F.arrow_udf(apply, dtype)(F.struct(*(each.alias(f"_{place}") for place, each in enumerate(columns))))
 
 
 def _fingerprints(texts: pa.Array, separator: bytes) -> pa.Array:
@@ -98,7 +102,7 @@ def _sums(texts: pa.Array, separator: bytes) -> np.ndarray:
     vectors = np.zeros((len(texts), LANES), _LANE)
     for vector, text in zip(vectors, texts.cast(pa.large_binary())):
         paragraphs = iter(Counter(filter(bytes.strip, text.as_py().split(separator))).items())
-        while some := dict(islice(paragraphs, _ROWS_AT_A_TIME)):
+        while some := dict(islice(paragraphs, _VECTORS_AT_A_TIME)):
             # One more lane of noise picks the paragraph's sketch lane and its sign.
             noise = b"".join(hashlib.shake_128(paragraph).digest(2 * EQUALITY_LANES + 2) for paragraph in some)
             hashed = np.frombuffer(noise, _LANE).reshape(len(some), -1)
