@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -12,6 +13,13 @@ import pyarrow.compute as pc
 CHUNK_SIZE = 2 << 20
 
 
+def release_memory() -> None:
+    """Hand freed memory back. Python workers outlive their tasks, and both Arrow and the C library would keep it."""
+    pa.default_memory_pool().release_unused()
+    if hasattr(ctypes.pythonapi, "malloc_trim"):
+        ctypes.pythonapi.malloc_trim(0)
+
+
 def offsets_from(lengths: np.ndarray) -> np.ndarray:
     """Running totals with a leading zero."""
     offsets = np.zeros(len(lengths) + 1, np.int64)

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.arrays import CHUNK_SIZE, chunks
+from starmart.llm.arrays import CHUNK_SIZE, chunks, release_memory
 from starmart.operators.hot_keys import unused_name
 
 # A word is a run of anything but ASCII white space.
@@ -42,8 +42,8 @@ def chunked(start_task: Callable[[], ChunkFunction], values: Column, schema: str
         for chunk in chunks(batches, size):
             function = function or start_task()
             yield function(chunk)
-        # Python workers outlive their tasks, and Arrow would keep what this one has freed.
-        pa.default_memory_pool().release_unused()
+        del function
+        release_memory()
 
     # The mark keeps Spark from evaluating the function once for a filter and again for the output.
     return F.arrow_udf(apply, schema).asNondeterministic()(values)

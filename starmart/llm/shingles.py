@@ -21,7 +21,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.arrays import as_lists, chunks, offsets_from, owners, row_sums, scrambled
+from starmart.llm.arrays import as_lists, chunks, offsets_from, owners, release_memory, row_sums, scrambled
 from starmart.llm.tallies import BLOCK_SCHEMA, Tally, as_blocks, block_entries
 from starmart.llm.words import ROLLING_BASE, hashes_of, split_words
 from starmart.session import shuffle_partitions
@@ -113,7 +113,9 @@ class _Census:
 
     def reduce(self, rows: pa.Table, blocks: pa.Table) -> pa.Table:
         frequent = Tally.of_counted(*block_entries(blocks)[:2])
-        return pa.concat_tables(self._reduced(*sets, frequent) for sets in self._sets(rows))
+        reduced = pa.concat_tables(self._reduced(*sets, frequent) for sets in self._sets(rows))
+        release_memory()
+        return reduced
 
     def _reduced(self, digests: list[bytes], hashes: np.ndarray, offsets: np.ndarray, frequent: Tally) -> pa.Table:
         sizes, owner = np.diff(offsets), owners(offsets)
