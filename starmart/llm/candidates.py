@@ -21,21 +21,28 @@ from pyspark.sql import functions as F
 ENTRY_COST = 16
 # No set of this size is ever cheaper as subsets than as a scan that follows the leaders of its lists.
 MAX_LIGHT_SIZE = 512
+# All subsets together may make so many times the entries that all prefixes would.
+MAX_INDEX_GROWTH = 3
 
 
 def cheapest_boundary(sets: DataFrame, threshold: Fraction) -> int:
     """The size from which sets are heavy, chosen for the least estimated work over all of them.
 
     A scan looks at as many entries as its shingles are frequent. A subset's list is taken to be as long as if
-    its two shingles occurred independently among the sets.
+    its two shingles occurred independently among the sets. Those of near copies do not, and the larger their group
+    is, the more that overrates subsets. So a boundary is passed over if it would multiply the index.
     """
     length, frequency = _prefix_length(threshold), F.col("prefix_frequency")
+    count, prefix_entries = sets.agg(F.count("*"), F.sum(length)).first()
     scan = ENTRY_COST * length + frequency
-    subset_partners = (frequency * frequency - F.col("prefix_squares")) / (2 * max(sets.count(), 1))
-    subsets = ENTRY_COST * length * (length + 1) / 2 + subset_partners
-    by_size = sorted(sets.where(F.col("size") < MAX_LIGHT_SIZE).groupBy("size").agg(F.sum(subsets - scan)).collect())
-    extra_costs = accumulate((extra for _, extra in by_size), initial=0.0)
-    return min(zip(extra_costs, [0, *(size + 1 for size, _ in by_size)]))[1]
+    subset_partners = (frequency * frequency - F.col("prefix_squares")) / (2 * max(count, 1))
+    subsets = length * (length + 1) / 2
+    figures = F.sum(ENTRY_COST * subsets + subset_partners - scan), F.sum(subsets)
+    by_size = sorted(sets.where(F.col("size") < MAX_LIGHT_SIZE).groupBy("size").agg(*figures).collect())
+    entries = accumulate(made for _, _, made in by_size)
+    affordable = [row for row, made in zip(by_size, entries) if made <= MAX_INDEX_GROWTH * prefix_entries]
+    extra_costs = accumulate((extra for _, extra, _ in affordable), initial=0.0)
+    return min(zip(extra_costs, [0, *(size + 1 for size, _, _ in affordable)]))[1]
 
 
 def list_entries(sets: DataFrame, threshold: Fraction, boundary: int) -> DataFrame:

@@ -11,20 +11,24 @@ from __future__ import annotations
 from fractions import Fraction
 from functools import cached_property
 from itertools import count
-from math import inf
+from math import ceil, inf
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.candidates import ENTRY_COST, cheapest_boundary, list_entries, may_match
 from starmart.llm.columns import WORD, whole_text
+from starmart.llm.overlaps import with_overlaps
 from starmart.llm.shingles import shared_shingles
-from starmart.operators.conform import evaluated_once
 from starmart.operators.graph import connected_components
 from starmart.operators.hot_keys import spread_join, unused_name
 from starmart.scratch import stage
+from starmart.session import MAX_PARTITIONS
 
 _ENTRY = ("node", "component", "size", "reach", "probes")
+_PAIR = ("node", "component", "size", "other_node", "other_component", "other_size")
+# Few entries can make very many pairs, so a scan is divided by the pairs that it looks at and not by its bytes.
+SCANNED_PER_TASK = 1 << 23
 
 
 class JaccardJoin:
@@ -91,7 +95,7 @@ class JaccardJoin:
     def _all_links(self) -> DataFrame:
         entries = stage(self._entries())
         pairs = spread_join(entries, _as_other(entries), ["key"], "node").where(may_match())
-        return self._verified(pairs.where("node < other_node").select("node", "other_node").distinct())
+        return self._verified(pairs.where("node < other_node").select(*_PAIR).distinct())
 
     @cached_property
     def _classes(self) -> DataFrame:
@@ -122,7 +126,7 @@ class JaccardJoin:
             if not work:
                 return labels
             if attempt and (work <= ENTRY_COST * total or 2 * work > work_before):
-                return self._merged(labels, _scan(entries, outsiders))
+                return self._merged(labels, _scan(entries, outsiders, work))
             labels, work_before = self._merged(labels, _favourite_leaders(outsiders)), work
             entries = entries.select("key", *_ENTRY).drop("component").join(labels, "node")
 
@@ -136,13 +140,9 @@ class JaccardJoin:
 
     def _verified(self, candidates: DataFrame) -> DataFrame:
         """Those pairs of `node` and `other_node` that are similar enough, with their `jaccard`."""
-        pairs, sets = stage(candidates), self._sets.select("node", "size", "shared")
-        others = sets.toDF("other_node", "other_size", "other_shared")
-        with_one = spread_join(pairs, sets, ["node"], "other_node")
-        with_both = spread_join(with_one, others, ["other_node"], "node", counted=pairs)
-        overlap = F.size(F.array_intersect("shared", "other_shared"))
-        overlaps = evaluated_once(with_both.withColumn("common", overlap), "common")
-        common, union = F.col("common").cast("bigint"), F.col("size") + F.col("other_size") - F.col("common")
+        pairs = stage(candidates)
+        overlaps = with_overlaps(pairs, self._sets)
+        common, union = F.col("common"), F.col("size") + F.col("other_size") - F.col("common")
         similar = overlaps.where(common * self.threshold.denominator >= union * self.threshold.numerator)
         return stage(similar.select(*pairs.columns, (common / union).alias("jaccard")))
 
@@ -181,15 +181,16 @@ def _unsettled_lists(entries: DataFrame, attempt: int) -> DataFrame:
 
 def _favourite_leaders(outsiders: DataFrame) -> DataFrame:
     """One candidate per set: the leader of another component that it meets in the most lists."""
-    meetings = outsiders.where(may_match()).groupBy("node", "component", "other_node", "other_component").count()
-    favourite = F.max(F.struct("count", "other_node", "other_component")).alias("favourite")
-    chosen = meetings.groupBy("node", "component").agg(favourite)
-    return chosen.select("node", "component", "favourite.other_node", "favourite.other_component")
+    meetings = outsiders.where(may_match()).groupBy(*_PAIR).count()
+    favourite = F.max(F.struct("count", "other_node", "other_component", "other_size")).alias("favourite")
+    chosen = meetings.groupBy("node", "component", "size").agg(favourite)
+    return chosen.select("*", "favourite.*").select(*_PAIR)
 
 
-def _scan(entries: DataFrame, outsiders: DataFrame) -> DataFrame:
+def _scan(entries: DataFrame, outsiders: DataFrame, work: int) -> DataFrame:
     """All candidates from different components. One of the two at least lies outside that of the leader."""
     members = entries.select("key", *_ENTRY, F.expr("component = other_component AS is_inside"))
-    pairs = spread_join(members, _as_other(outsiders), ["key"], "node").where(may_match())
+    dealt = members.repartition(min(ceil(work / SCANNED_PER_TASK), MAX_PARTITIONS), "node")
+    pairs = spread_join(dealt, _as_other(outsiders), ["key"], "node", counted=members).where(may_match())
     once = pairs.where("component <> other_component AND (is_inside OR node < other_node)")
-    return once.select("node", "component", "other_node", "other_component").distinct()
+    return once.select(*_PAIR).distinct()

@@ -6,6 +6,7 @@ from itertools import combinations
 
 import pytest
 
+from starmart.llm.candidates import cheapest_boundary
 from starmart.llm.jaccard import JaccardJoin
 from starmart.llm.queries import near_duplicate_components, read_table
 from starmart.session import small_table
@@ -101,6 +102,17 @@ def test_small_sets_of_frequent_shingles_are_enumerated(spark):
     assert JaccardJoin(documents(spark, [*tags, article, f"{article} more"]), words=1).boundary == 9
 
 
+def test_a_large_group_of_near_copies_does_not_turn_all_sets_into_subsets(spark):
+    frequencies = spark.range(300_000).selectExpr("if(id < 30000, 30000D, 2D) AS each")
+    sets = frequencies.selectExpr(
+        "400L AS size",
+        "sequence(1, 400) AS shared",
+        "101 * each AS prefix_frequency",
+        "101 * each * each AS prefix_squares",
+    )
+    assert cheapest_boundary(sets, Fraction(3, 4)) == 0
+
+
 def test_null_and_repeated_ids_long_texts_and_clashing_columns(spark, texts):
     long, short = texts[-1], "one two three"
     records = [(5, long), (2, f"{long} end"), (7, short), (7, short), (None, "ONE two  three"), (None, "alone")]
