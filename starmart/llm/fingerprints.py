@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import hashlib
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import partial
 from itertools import islice
 
@@ -78,13 +78,13 @@ def digest(stored: Column | str) -> Column:
 
 
 def _vectorised(function: Callable[..., pa.Array], dtype: str, *arguments: Column | str) -> Column:
-    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for start in range(0, len(batch), _VECTORS_AT_A_TIME):
-                yield function(*batch[start : start + _VECTORS_AT_A_TIME].flatten())
+    """Functions of single batches share one Python worker, whereas each iterator of batches needs its own."""
 
-    columns = (F.col(each) if isinstance(each, str) else each for each in arguments)
-    return F.arrow_udf(apply, dtype)(F.struct(*(each.alias(f"_{place}") for place, each in enumerate(columns))))
+    def apply(*columns: pa.Array) -> pa.Array:
+        parts = (slice(start, start + _VECTORS_AT_A_TIME) for start in range(0, len(columns[0]), _VECTORS_AT_A_TIME))
+        return pa.concat_arrays([function(*(column[part] for column in columns)) for part in parts])
+
+    return F.arrow_udf(apply, dtype)(*arguments)
 
 
 def _fingerprints(texts: pa.Array, separator: bytes) -> pa.Array:

@@ -2,9 +2,11 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.llm import columns
 from starmart.llm.fingerprints import LANES, fingerprint, likeness, updated, with_fingerprints
 from starmart.session import small_table
 from tests.comparing import rows
@@ -59,3 +61,18 @@ def test_repeated_rows_clashing_columns_and_no_rows(spark):
     first, second = by_id(with_fingerprints(docs.union(docs)), "fingerprint")
     assert first == second and len(first) == 2 * LANES
     assert with_fingerprints(documents(spark, [])).collect() == []
+
+
+def test_fingerprints_of_several_columns_share_one_python_worker(spark):
+    frame = small_table(spark, [("a", "b")], "one string, other string").select(*map(fingerprint, ("one", "other")))
+    assert frame._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
+def test_python_gets_small_batches_only_while_a_frame_is_staged(spark):
+    def batch_bytes(texts: pa.Array) -> pa.Array:
+        return pa.repeat(texts.nbytes, len(texts))
+
+    texts = spark.range(0, 2000, numPartitions=1).selectExpr("lpad(string(id), 1000) AS text")
+    sizes = texts.select(F.arrow_udf(batch_bytes, "bigint")("text"))
+    assert max(rows(columns.stage_in_chunks(sizes, 100_000))) < (110_000,)
+    assert min(rows(sizes)) > (2_000_000,)
