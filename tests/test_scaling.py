@@ -14,6 +14,7 @@ from starmart.dashboard.filters import Selection
 from starmart.dashboard.revenue import top_customers
 from starmart.deliveries.queries import conform_order_exports
 from starmart.operators.keysets import key_sets
+from starmart.plans import flat
 from starmart.plans.attributes import look_up
 from starmart.plans.feeds import SALES_A, SALES_B
 from starmart.plans.measures import REVENUE
@@ -102,6 +103,15 @@ def test_a_key_set_is_broadcast_only_if_its_size_is_proven(spark, configure):
     assert "Broadcast" not in final_plan(sets["scattered"].keep(ids, "id"))
 
 
+def test_the_flat_view_looks_up_its_dimensions_before_lines_meet_their_headers(spark, shop, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with mock.patch.object(flat, "assign_surrogate_keys", wraps=flat.assign_surrogate_keys) as numbering:
+        view = flat.sales_view(landed_star(spark, shop()))
+    assert not shuffle_keys(final_plan(view))
+    assert re.search(r"Join \[(\w+)", final_plan(numbering.call_args.args[0]))[1] == "order_id"
+    assert rows(view.select("sales_key", "product_name")) == [(1, "Tea"), (2, "Tea")]
+
+
 def test_each_order_is_added_up_before_it_meets_its_header(spark, sample):
     plan = final_plan(landed_sales(spark, sample).slice("category", ["Cordials"]).totals(["year"], {"sum": REVENUE}))
     assert len(re.findall(r"HashAggregate\(keys=\[order_id#\d+L\], functions=\[partial_sum", plan)) == 2
