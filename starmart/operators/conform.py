@@ -116,6 +116,7 @@ def join_lines_to_headers(
     key: str,
     header_key: str | None = None,
     hot: tuple[Shares, Shares] = (None, None),
+    size: int = 0,
 ) -> DataFrame:
     """Each line with its order's header. Lines without a header go, and a repeated header repeats its lines.
 
@@ -123,7 +124,7 @@ def join_lines_to_headers(
 
     Both sides grow with sales and compress so well that Spark's estimate would have it broadcast one of
     them. They are merged instead, which spills to disk. `hot` has the shares of the orders with very many rows,
-    among the lines and among the headers.
+    among the lines and among the headers. `size` is the number of rows on both sides, if it is known.
     """
     if header_key:
         headers = headers.withColumnRenamed(header_key, key)
@@ -131,7 +132,7 @@ def join_lines_to_headers(
     if clashing:
         lines = lines.withColumnsRenamed({name: f"{name}_detail" for name in clashing})
         headers = headers.withColumnsRenamed({name: f"{name}_order" for name in clashing})
-    return join_in_shares(lines, headers, key, hot)
+    return join_in_shares(lines, headers, key, hot, size=size)
 
 
 def lookup_label(frame: DataFrame, labels: DataFrame, code: str) -> DataFrame:

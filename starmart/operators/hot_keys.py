@@ -14,7 +14,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.session import broadcast_limit, shuffle_partitions
+from starmart.session import broadcast_limit, shuffle_partitions, tasks_for
 
 SLOTS_PER_PARTITION = 16
 MAX_SLOTS = 1 << 16
@@ -73,12 +73,13 @@ def spread_join(
 
 
 def join_in_shares(
-    left: DataFrame, right: DataFrame, key: str, shares: tuple[Shares, Shares], how: str = "inner"
+    left: DataFrame, right: DataFrame, key: str, shares: tuple[Shares, Shares], how: str = "inner", size: int = 0
 ) -> DataFrame:
     """Merge two tables, of which either may have hot keys and any number of exact copies of a row.
 
     Nothing tells copies apart, so those of a hot key are counted. The count is divided among the key's shares,
     and each task makes its copies again after the join. A left join may have shares only on the left.
+    `size` is the number of rows in both tables, if it is known; the tasks are sized to it.
     """
     sides = [left, right]
     crowded = {side: each for side, each in enumerate(shares) if each is not None}
@@ -87,9 +88,12 @@ def join_in_shares(
         sides[side] = _dealt_by_count(sides[side], each, f"_share{side}", f"_copies{side}")
     for side, each in crowded.items():
         sides[1 - side] = _in_every_share(sides[1 - side], each, f"_share{side}")
+    tasks = tasks_for(left.sparkSession, size)
     if crowded:
         # Counted copies take hardly any bytes, so Spark would merge their partitions again unless told how many.
-        sides = [rows.repartition(shuffle_partitions(left.sparkSession), *keys) for rows in sides]
+        tasks = max(tasks or 0, shuffle_partitions(left.sparkSession))
+    if tasks:
+        sides = [rows.repartition(tasks, *keys) for rows in sides]
     joined = sides[0].join(sides[1].hint("merge"), keys, how)
     for side in crowded:
         joined = _repeated(_in_runs(joined.drop(f"_share{side}"), f"_copies{side}"), f"_copies{side}")

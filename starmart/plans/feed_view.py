@@ -27,13 +27,15 @@ from starmart.scratch import checkpoint
 class FeedTables:
     """The `details` and `headers` of one feed, which share only their `order_id`.
 
-    `hot_orders` finds the orders that have very many rows in either. It is asked only if single lines are joined.
+    `hot_orders` finds the orders that have very many rows in either, and `size` counts the rows of both. They are
+    asked only if single lines are joined.
     """
 
     feed: Feed
     details: TableView
     headers: TableView
     hot_orders: Callable[[], tuple[Shares, Shares]]
+    size: Callable[[], int]
 
     def with_attributes(self, *names: str) -> DataFrame:
         of_line, of_order = self._by_side(names)
@@ -65,7 +67,7 @@ class FeedTables:
         return replace(self, details=self.details.over(their_lines), headers=headers.over(orders))
 
     def _line_by_line(self, details: DataFrame, headers: DataFrame) -> DataFrame:
-        return join_lines_to_headers(details, headers, "order_id", hot=self.hot_orders())
+        return join_lines_to_headers(details, headers, "order_id", hot=self.hot_orders(), size=self.size())
 
     def _by_side(self, attributes: Sequence[str]) -> tuple[list[str], list[str]]:
         """The attributes of a line and those of its order."""

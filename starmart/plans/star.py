@@ -144,6 +144,7 @@ class StarPlan:
             details=TableView(self, details, date),
             headers=TableView(self, headers.withColumn("source_system", F.lit(feed.system)), date),
             hot_orders=partial(self.hot_orders, feed),
+            size=lambda: sum(self._census(feed.fact)[export].rows for export in feed.exports),
         )
 
     def _with_known(self, dimension: Dimension, rows: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Mapping, Sequence
+from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from pyspark.sql.types import StructType
 # Stored input per shuffle partition. Beyond the maximum, partitions grow and spill rather than multiply.
 BYTES_PER_PARTITION = 64 << 20
 MAX_PARTITIONS = 200_000
+ROWS_PER_TASK = 1_000_000
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 _INITIAL_PARTITIONS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
@@ -62,6 +64,15 @@ def fit_shuffles_to(spark: SparkSession, input_bytes: int) -> None:
             spark.conf.set(_INITIAL_PARTITIONS_SETTING, needed)
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int | None:
+    """How many tasks should sort or group so many rows, or None if one per core will do.
+
+    Spark sizes tasks by compressed bytes, and narrow rows take ten times as much once they are in memory.
+    """
+    needed = min(ceil(rows / ROWS_PER_TASK), MAX_PARTITIONS)
+    return needed if needed > spark.sparkContext.defaultParallelism else None
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions with which the session starts a shuffle."""
     return int(spark.conf.get(_INITIAL_PARTITIONS_SETTING, None) or spark.conf.get(_PARTITIONS_SETTING))
