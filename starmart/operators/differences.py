@@ -2,24 +2,33 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.conform import union_all
 from starmart.operators.hot_keys import spread_join
 from starmart.scratch import stage
+from starmart.session import tasks_for
 
 # The copies of a row are ranked within blocks of 2 ** BLOCK_BITS keys, however many there are in all.
 BLOCK_BITS = 16
 
 
-def compare_copies(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+def compare_copies(stored: DataFrame, wanted: DataFrame, key: str, runs: Sequence[str] = ()) -> DataFrame:
     """Each distinct row of either table, in the columns of `wanted`, with null equal to null.
 
     It has the number of its `wanted` copies, how many of them are `missing` or stored in `surplus`, and the
     `last_key` among the stored ones. Copies are counted before the one shuffle.
+
+    `runs` may name columns in which neighbouring rows agree, but never a large part of all rows. Such neighbours
+    then cross the shuffle together, where they compress far better, and are counted after it.
     """
     both = union_all([stored.select(key, *wanted.columns), wanted])
+    if runs:
+        tasks = tasks_for(stored.sparkSession, 2 * stored.count())
+        both = both.repartition(tasks, *runs) if tasks else both.repartition(*runs)
     counted = both.groupBy(*wanted.columns).agg(
         F.count_if(F.isnull(key)).alias("wanted"), F.count(key).alias("stored"), F.max(key).alias("last_key")
     )

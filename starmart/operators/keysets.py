@@ -22,6 +22,8 @@ KEYS_PER_WORD = 64
 BYTES_PER_ENTRY = 48
 # Up to this many keys, packing them takes longer than it saves.
 MAX_PLAIN_KEYS = 200_000
+# Every range of keys opens all files of a table. With more ranges than this, one shuffle is the cheaper way.
+MAX_KEY_RANGES = 64
 
 
 @dataclass(frozen=True)
@@ -149,6 +151,29 @@ def narrow_for_join(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     return keys.keep(in_range, key) if keys.is_broadcast else in_range
 
 
+def parts_without(rows: DataFrame, key: str, unwanted: DataFrame) -> list[DataFrame]:
+    """The rows whose `key` is not in the first column of `unwanted`, in parts that are to be computed one by one.
+
+    For tables that are stored roughly in the order of their keys. A set that is too large to broadcast is cut
+    into ranges that are not. Each part skips the row groups of the other ranges, and no row is shuffled.
+    """
+    measured = key_range(unwanted)
+    whole = suited_to(measured, unwanted)
+    width = (broadcast_limit(rows.sparkSession) // BYTES_PER_ENTRY - 1) * KEYS_PER_WORD
+    if whole.is_broadcast or width <= 0 or measured.highest - measured.lowest >= MAX_KEY_RANGES * width:
+        return [whole.drop(rows, key)]
+
+    def within(table: DataFrame, name: str, start: int) -> DataFrame:
+        if start + width <= measured.highest:
+            table = table.where((F.col(name) < start + width) | F.isnull(name))
+        return table.where(F.col(name) >= start) if start > measured.lowest else table
+
+    return [
+        PackedKeySet(within(unwanted, unwanted.columns[0], start), broadcast=True).drop(within(rows, key, start), key)
+        for start in range(measured.lowest, measured.highest + 1, width)
+    ]
+
+
 def suited_to(measured: KeyRange, keys: DataFrame) -> KeySet:
     """The set of the first column of `keys`, in the form that suits their `measured` range."""
     most_entries = broadcast_limit(keys.sparkSession) // BYTES_PER_ENTRY

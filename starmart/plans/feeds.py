@@ -80,8 +80,12 @@ def lookup_order_status(headers: DataFrame, sources: Sources) -> DataFrame:
 
 def order_details(sources: Sources, feed: Feed, extra: Iterable[Field] = ()) -> DataFrame:
     """A feed's typed details under their system's own keys, with the amount of each line."""
-    details = sources.read(feed.details, extra=extra)
-    if feed.fact is FACT_PURCHASES:
+    return with_amount(sources.read(feed.details, extra=extra), feed.fact)
+
+
+def with_amount(details: DataFrame, fact: Fact) -> DataFrame:
+    """Add or replace the amount of each line. A sale's discount becomes a double, which is 0 in place of null."""
+    if fact is FACT_PURCHASES:
         return details.withColumn("total_purchase_cost", purchase_cost("unit_cost", "quantity"))
     revenue = line_revenue("unit_price", "quantity", "discount")
     return details.withColumns({"total_revenue": revenue, "discount": F.expr("coalesce(double(discount), 0)")})

@@ -22,7 +22,7 @@ from starmart.plans.dimensions import (
     traced_members,
 )
 from starmart.plans.feed_view import FeedTables, FeedView
-from starmart.plans.feeds import FEEDS, Feed, feeds_of, order_details, order_headers
+from starmart.plans.feeds import FEEDS, Feed, feeds_of, order_details, order_headers, with_amount
 from starmart.plans.views import TableView
 from starmart.schema import DIM_EMPLOYEE, DIM_PRODUCT, FACT_SALES, Dimension, Fact
 from starmart.sources.exports import Census, Sources
@@ -101,8 +101,10 @@ class StarPlan:
             self._headers[feed] = self.with_warehouse_keys(order_headers(self.sources, feed), feed)
         return self._headers[feed]
 
-    def details(self, feed: Feed) -> DataFrame:
-        return self.with_warehouse_keys(order_details(self.sources, feed), feed)
+    def details(self, feed: Feed, priced: bool = True) -> DataFrame:
+        """A feed's details under warehouse keys. Unless `priced`, they lack their amount."""
+        details = order_details(self.sources, feed) if priced else self.sources.read(feed.details)
+        return self.with_warehouse_keys(details, feed)
 
     def hot_orders(self, feed: Feed) -> tuple[Shares, Shares]:
         """The shares of the orders with very many lines, and of those with very many copies of their header."""
@@ -125,14 +127,16 @@ class StarPlan:
     def fact(self, fact: Fact) -> DataFrame:
         """The fact's rows, not yet numbered. Repeated lines stay, and so do null and unlisted employees."""
         together(self.spark, lambda: self._census(fact), lambda: self.keys)
-        return self.view(fact).select(*fact.value_names)
+        # The amount follows from columns that cross the shuffle anyway, so it is worked out behind it.
+        unpriced = FeedView(self.repaired(feed, priced=False) for feed in feeds_of(fact))
+        return with_amount(unpriced.rows, fact).select(*fact.value_names)
 
-    def repaired(self, feed: Feed) -> FeedTables:
+    def repaired(self, feed: Feed, priced: bool = True) -> FeedTables:
         """A feed's details that have a known product, and its headers that have a date and a known party."""
         date, party = feed.fact.date_column, feed.fact.party
         parsed = evaluated_once(self.headers(feed), date, party.foreign_key)
         headers = self._with_known(party, drop_incomplete(parsed, [date]))
-        return self._tables(feed, self._with_known(DIM_PRODUCT, self.details(feed)), headers)
+        return self._tables(feed, self._with_known(DIM_PRODUCT, self.details(feed, priced)), headers)
 
     def _census(self, fact: Fact) -> dict[Export, Census]:
         return self.sources.census([export for feed in feeds_of(fact) for export in feed.exports])

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from starmart.concurrency import in_parallel
 from starmart.files import Folder, stored_bytes
 from starmart.operators.hot_keys import repeat_rows
+from starmart.operators.keysets import key_set
 from starmart.scratch import stage
 from starmart.sources.exports import Sources
 from starmart.sources.landing import landing_sources, read_landing_table
@@ -93,11 +94,22 @@ def later_sources(spark: SparkSession, folder: str) -> Sources:
 
 
 def _latest_rows(spark: SparkSession, folder: str, stack: str) -> DataFrame:
-    """The last row of every export, kind and id in a stack, with the number of `copies` that had them."""
+    """The last row of every export, kind and id in a stack, with the number of `copies` that had them.
+
+    Mostly an id is there once, and its row needs no shuffle. Repeats are sought by hash and then grouped by value.
+    """
     rows = read_landing_table(spark, folder, stack)
     ids = {name: next(iter(part.stacked_names.values())) for name, part in _PARTS.items() if part.stack == stack}
     own_id = F.coalesce(*(F.when(F.col("table_name") == name, F.col(ids[name]).cast("string")) for name in ids))
     key = ["table_name", "own_id", *(name for name in rows.columns if name == "kind")]
-    alike = rows.withColumn("own_id", own_id).dropna(subset=key).groupBy(*key)
-    latest = alike.agg(F.max_by(F.struct(*rows.columns), "row_id").alias("latest"), F.count("*").alias("copies"))
-    return stage(latest.select("latest.*", "copies"), partition_by="table_name")
+    keyed = rows.withColumn("own_id", own_id).dropna(subset=key).withColumn("id_hash", F.xxhash64(*key))
+
+    def latest(some: DataFrame) -> DataFrame:
+        last = F.max_by(F.struct(*rows.columns), "row_id").alias("latest")
+        return some.groupBy(*key).agg(last, F.count("*").alias("copies")).select("latest.*", "copies")
+
+    repeated = key_set(stage(keyed.groupBy("id_hash").count().where("count > 1")))
+    if not repeated.is_broadcast:
+        return stage(latest(keyed), partition_by="table_name")
+    single = repeated.drop(keyed, "id_hash").selectExpr(*rows.columns, "1L AS copies")
+    return stage(single.union(latest(repeated.keep(keyed, "id_hash"))), partition_by="table_name")

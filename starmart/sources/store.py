@@ -19,11 +19,13 @@ import json
 import uuid
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from starmart.concurrency import together
 from starmart.errors import StarmartError
 from starmart.files import Folder
 from starmart.scratch import scratch_folder
@@ -31,6 +33,8 @@ from starmart.session import small_table, split_skewed_joins
 
 # A table that appends have scattered over more folders than this has its small ones merged.
 MAX_APPENDED_FOLDERS = 32
+# How files are compressed unless the session says otherwise.
+CODEC = "zstd"
 
 
 class MissingTableError(StarmartError):
@@ -134,11 +138,11 @@ class Transaction(Snapshot):
         self.create(name, rows.schema, partition_by)
         return self.append(name, rows)
 
-    def replace_partitions(self, name: str, values: Collection[int], rows: DataFrame) -> None:
-        """Put `rows` in place of those with these values in the partition column. No other file is touched."""
+    def replace_partitions(self, name: str, values: Collection[int], *parts: DataFrame) -> None:
+        """Put `parts` in place of the rows with these values in the partition column. No other file is touched."""
         table = self._table(name)
         staying = [folder for folder, value in self._partitions(name).items() if value not in values]
-        table["folders"] = [*staying, self._write(name, rows)]
+        table["folders"] = [*staying, *together(self.spark, *(partial(self._write, name, rows) for rows in parts))]
         table["folders"] = list(self._partitions(name))
 
     def compact(self, name: str, spared: int = 0) -> None:
@@ -155,7 +159,8 @@ class Transaction(Snapshot):
     def _write(self, name: str, rows: DataFrame) -> str:
         folder = f"write=w{uuid.uuid4().hex}"
         typed = rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) {f.name}" for f in self.schema(name)))
-        typed.write.parquet(f"{self.location}/{name}/{folder}", partitionBy=self._table(name)["partition_by"])
+        writer = typed.write.option("compression", self.spark.conf.get("spark.sql.parquet.compression.codec", CODEC))
+        writer.parquet(f"{self.location}/{name}/{folder}", partitionBy=self._table(name)["partition_by"])
         return folder
 
 

@@ -16,14 +16,26 @@ from pyspark.sql import functions as F
 from starmart.concurrency import in_parallel, together
 from starmart.errors import StarmartError
 from starmart.functions.aggregates import total
+from starmart.functions.money import line_revenue, purchase_cost
 from starmart.operators.conform import union_all
 from starmart.operators.differences import compare_copies, surplus_keys
-from starmart.operators.hot_keys import repeat_rows, spread_join
-from starmart.operators.keysets import KeySet, key_set
+from starmart.operators.hot_keys import MIN_COUNTED_CROWD, repeat_rows, share_counts, spread_join
+from starmart.operators.keysets import KeySet, parts_without
 from starmart.plans.dimensions import ORIGIN, OVERFLOW, key_of_a, placeholder_employee
+from starmart.plans.feeds import feeds_of
 from starmart.plans.star import StarPlan
 from starmart.quality.constraints import is_bad_row
-from starmart.schema import DIM_EMPLOYEE, DIM_PRODUCT, DIMENSIONS, FACT_PURCHASES, FACT_SALES, FACTS, Dimension, Fact
+from starmart.schema import (
+    DIM_EMPLOYEE,
+    DIM_PRODUCT,
+    DIMENSIONS,
+    FACT_PURCHASES,
+    FACT_SALES,
+    FACTS,
+    MONEY,
+    Dimension,
+    Fact,
+)
 from starmart.scratch import stage
 from starmart.sources.exports import Sources
 from starmart.sources.store import Snapshot, TableStore, Transaction
@@ -148,10 +160,38 @@ def _compared_lines(
     wanted = later.fact(fact)
     for each in fact.dimensions:
         wanted = _with_lasting_keys(wanted, each, members[each], later.keys.offsets[each], offsets[each])
-    compared = compare_copies(warehouse.read(fact.name), wanted.select(*fact.value_names), fact.key)
+    stored = warehouse.read(fact.name)
+    sides = (_without_usual_amounts(rows, fact) for rows in (stored, wanted.select(*fact.value_names)))
+    compared = _with_usual_amounts(compare_copies(*sides, fact.key, _order_columns(stored, later, fact)), fact)
     return stage(compared.where(f"missing + surplus > 0 OR {is_bad_row(fact)}"))
 
 
+def _without_usual_amounts(lines: DataFrame, fact: Fact) -> DataFrame:
+    """Where the amount follows exactly from the line's other values, a flag is shuffled in its place."""
+    flagged = lines.withColumn("is_usual", F.col(fact.amount).eqNullSafe(_usual_amount(fact)))
+    return flagged.withColumn(fact.amount, F.when(~F.col("is_usual"), F.col(fact.amount)))
+
+
+def _with_usual_amounts(lines: DataFrame, fact: Fact) -> DataFrame:
+    amount = F.when(F.col("is_usual"), _usual_amount(fact)).otherwise(F.col(fact.amount))
+    return lines.withColumn(fact.amount, amount).drop("is_usual")
+
+
+def _usual_amount(fact: Fact) -> Column:
+    if fact is FACT_PURCHASES:
+        return purchase_cost("unit_cost", "quantity")
+    return line_revenue("unit_price", "quantity", f"try_cast(discount AS {MONEY})")
+
+
+def _order_columns(stored: DataFrame, later: StarPlan, fact: Fact) -> list[str]:
+    """Columns in which the lines of an order agree, or none if too many lines would agree in them for one task."""
+    if any(shares is not None for feed in feeds_of(fact) for shares in later.hot_orders(feed)):
+        return []
+    columns = [fact.date_column, fact.party.foreign_key]
+    both = union_all(rows.select(*columns) for rows in (stored, *map(later.headers, feeds_of(fact))))
+    return columns if share_counts(both.dropna(), columns, MIN_COUNTED_CROWD) is None else []
+
+
 def _with_lasting_keys(
     lines: DataFrame, dimension: Dimension, members: DataFrame, later_offset: int, offset: int
 ) -> DataFrame:
@@ -195,6 +235,6 @@ def _exchange_lines(transaction: Transaction, fact: Fact, compared: DataFrame) -
     losing = compared.where("surplus > 0").select(F.year(fact.date_column)).distinct()
     if years := {year for (year,) in losing.collect()}:
         stored = transaction.read_partitions(fact.name, years)
-        removed = key_set(stage(surplus_keys(stored, compared, fact.key)))
-        transaction.replace_partitions(fact.name, years, removed.drop(stored, fact.key))
+        removed = stage(surplus_keys(stored, compared, fact.key))
+        transaction.replace_partitions(fact.name, years, *parts_without(stored, fact.key, removed))
     load_table(transaction, fact, repeat_rows(compared.select(*fact.value_names, "missing"), "missing"), append=True)

@@ -21,6 +21,8 @@ from starmart.sources.store import Snapshot, TableStore, Transaction
 
 # A task writes one file per year. Taking several partitions keeps those files large, without a shuffle.
 PARTITIONS_PER_WRITER = 8
+# It first sorts its rows by year, and would spill if it took many more than this.
+ROWS_PER_WRITER = 2_000_000
 
 
 class StoredStar:
@@ -108,6 +110,7 @@ def load_table(transaction: Transaction, table: Table, rows: DataFrame, append:
         rows = assign_surrogate_keys(rows, table.key, after=last_key)
     spark = transaction.spark
     writers = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark) // PARTITIONS_PER_WRITER)
+    writers = max(writers, rows.count() // ROWS_PER_WRITER)
     written = transaction.append(table.name, rows.withColumn("year", F.year(table.date_column)).coalesce(writers))
     if append:
         transaction.marks(table.name)["last_key"] = max(last_key, _largest_key(written, table))

@@ -1,6 +1,7 @@
 """Catching up with a later export: what keeps its key, and what is left after a stop."""
 
 from datetime import date
+from unittest import mock
 
 import pytest
 
@@ -11,13 +12,15 @@ from starmart.schema import DIM_EMPLOYEE, DIM_PRODUCT, FACT_SALES, FACTS, TABLES
 from starmart.sources.landing import landing_sources
 from starmart.sources.snapshots import later_sources
 from starmart.sources.store import Transaction
+from starmart.warehouse import catch_up
 from starmart.warehouse.catch_up import BadRowsError, catch_up_warehouse
 from starmart.warehouse.incremental import MONTHLY_SALES, load_new_orders
 from starmart.warehouse.refresh import rebuild_tables
-from starmart.warehouse.tables import stored_star
+from starmart.warehouse.tables import load_table, stored_star
 from tests.comparing import rows
 from tests.landings import line, order, small_shop
 from tests.stopping import Stop, stopping_at
+from tests.test_scaling import final_plan, flooded, shuffle_keys
 
 CHANGED = "action <> 'unchanged' OR lines_added + lines_removed > 0"
 
@@ -90,3 +93,36 @@ def test_a_stopped_or_repeated_run_ends_with_the_later_tables(spark, awkward, st
         stored, planned = (star.view(fact).select(*values) for star in (stored_star(store), StarPlan(later)))
         assert rows(stored) == rows(planned)
         assert store.read(fact.name).select(fact.key).distinct().count() == stored.count()
+
+
+def test_lines_are_compared_order_by_order_and_removed_without_a_shuffle(spark, shop, store, configure, monkeypatch):
+    lines = [line(number, 1, quantity=str(number)) for number in range(1, 400)]
+    rebuild_tables(landed_star(spark, shop(a_order_details=lines)), store)
+    expected = rows(store.read(FACT_SALES.name).where("product_key <> 1 OR quantity % 3 = 1"))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "150"})
+    replaced = mock.create_autospec(Transaction.replace_partitions, side_effect=Transaction.replace_partitions)
+    monkeypatch.setattr(Transaction, "replace_partitions", replaced)
+    with mock.patch.object(catch_up, "compare_copies", wraps=catch_up.compare_copies) as compared:
+        catch_up_warehouse(landing_sources(spark, shop(a_order_details=lines[::3])), store)
+    assert rows(store.read(FACT_SALES.name)) == expected
+    assert [shuffle_keys(final_plan(part)) for part in replaced.call_args.args[3:]] == [{"_entry"}] * 4
+    assert ["order_date", "customer_key"] in [call.args[3] for call in compared.call_args_list]
+
+
+def test_a_flood_of_copies_on_either_side_is_not_compared_in_one_task(spark, shop):
+    calm, flood = landed_star(spark, shop()), landed_star(spark, flooded(shop(), "a_order_details", 20_000))
+    assert catch_up._order_columns(calm.fact(FACT_SALES), flood, FACT_SALES) == []
+    assert catch_up._order_columns(flood.fact(FACT_SALES), calm, FACT_SALES) == []
+
+
+def test_a_line_that_differs_only_in_its_amount_is_exchanged(spark, shop, store):
+    rebuild_tables(landed_star(spark, shop()), store)
+    sound = store.read(FACT_SALES.name)
+    with store.transaction() as transaction:
+        marks = transaction.marks(FACT_SALES.name)
+        # The wrong amounts are made up for the test.
+        wrong = sound.selectExpr("* EXCEPT (total_revenue)", "nullif(total_revenue, 9) + 0.0001 AS total_revenue")
+        load_table(transaction, FACT_SALES, wrong)
+        transaction.marks(FACT_SALES.name).update(marks)
+    catch_up_warehouse(landing_sources(spark, shop()), store)
+    assert rows(store.read(FACT_SALES.name).drop("sales_key")) == rows(sound.drop("sales_key"))
